@@ -6,6 +6,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from nearkin.jobs.indexing import load_tokens
+from nearkin.jobs.preparation import file_by_month
 from nearkin.operators.decoding import as_queries, post_arrivals
 from nearkin.operators.lsh import MinHasher
 from nearkin.operators.preparation import searchable_titles
@@ -13,6 +15,7 @@ from nearkin.scratch import checkpoint, scratch_folder
 from nearkin.settings import DEFAULT_SETTING, PRIME, HashFamily, LshSetting
 from nearkin.sources.search_index import SearchIndex
 from nearkin.sources.tables import read_hash_family, read_posts, read_stop_words, read_table, table_path
+from nearkin.sources.token_store import TokenStore
 
 
 def stop_words(spark: SparkSession, data_dir: str) -> list[str]:
@@ -48,6 +51,20 @@ def stored_hasher(spark: SparkSession, data_dir: str) -> MinHasher:
     return MinHasher(DEFAULT_SETTING, stored_family(spark, data_dir, DEFAULT_SETTING.k))
 
 
+def month_folders(spark: SparkSession, data_dir: str) -> str:
+    """Lay the raw posts out by year and month, and return the folder."""
+    folder = scratch_folder(spark, "raw-posts")
+    file_by_month(spark, table_path(data_dir, "submissions"), folder)
+    return folder
+
+
+def archive_store(spark: SparkSession, data_dir: str) -> TokenStore:
+    """Load the archive into a token store and open that again."""
+    path = scratch_folder(spark, "token-store")
+    load_tokens(spark, table_path(data_dir, "post_tokens"), path)
+    return TokenStore.open(spark, path)
+
+
 def archive_index(spark: SparkSession, data_dir: str, hasher: MinHasher | None = None) -> SearchIndex:
     """Save an index of the archive and load it again, as a later run would."""
     path = scratch_folder(spark, "index")

@@ -7,29 +7,14 @@ from pyspark.sql import functions as F
 
 from nearkin.functions.hashing import token_hashes
 from nearkin.functions.text import token_list
-from nearkin.jobs import indexing, preparation
+from nearkin.jobs import preparation
 from nearkin.operators.preparation import audit_months, title_tokens
 from nearkin.plans import inputs
-from nearkin.plans.inputs import ARCHIVE_SQL, STOP_SQL, TITLES_SQL, tokens_sql
+from nearkin.plans.inputs import ARCHIVE_SQL, STOP_SQL, TITLES_SQL, archive_store, month_folders, tokens_sql
 from nearkin.scratch import scratch_folder
 from nearkin.settings import START_INDEX
 from nearkin.sources.feed import read_feed
 from nearkin.sources.tables import read_table, table_path
-from nearkin.sources.token_store import TokenStore
-
-
-def month_folders(spark: SparkSession, data_dir: str) -> str:
-    """Lay the raw posts out by year and month, and return the folder."""
-    folder = scratch_folder(spark, "raw-posts")
-    preparation.file_by_month(spark, table_path(data_dir, "submissions"), folder)
-    return folder
-
-
-def archive_store(spark: SparkSession, data_dir: str) -> TokenStore:
-    """Load the archive into a token store and open that again."""
-    path = scratch_folder(spark, "token-store")
-    indexing.load_tokens(spark, table_path(data_dir, "post_tokens"), path)
-    return TokenStore.open(spark, path)
 
 
 def prepare_month_titles(spark: SparkSession, data_dir: str, year: int = 2015, month: int = 1) -> DataFrame:

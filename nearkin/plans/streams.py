@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from nearkin.jobs.end_to_end import match_months
 from nearkin.jobs.indexing import fit_idf
 from nearkin.operators.lsh import MinHasher
-from nearkin.plans.inputs import ARCHIVE_SQL, ARRIVALS_SQL, archive_index, scored_sql, stop_words, stored_hasher
-from nearkin.plans.preparation import archive_store, month_folders
+from nearkin.plans import inputs
+from nearkin.plans.inputs import ARCHIVE_SQL, ARRIVALS_SQL, archive_index, archive_store, scored_sql
 from nearkin.scratch import scratch_folder
 from nearkin.settings import COPY_LEVEL
 from nearkin.sources.idf_store import load_idf_model
@@ -49,7 +49,7 @@ STREAM_DECODE_POSTS_SQL = f"""
 
 def stream_best_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main online search: each arriving post's most similar post in the frozen index of the archive."""
-    index = archive_index(spark, data_dir, stored_hasher(spark, data_dir))
+    index = archive_index(spark, data_dir, inputs.stored_hasher(spark, data_dir))
     return _replayed(spark, data_dir, FrozenIndexMatcher, index, archive_store(spark, data_dir)).log.read()
 
 
@@ -159,5 +159,5 @@ STREAM_SHARD_PROGRESS_SQL = """
 
 def raw_titles_to_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """From raw posts to matches: December 2014 is indexed, and January 2015 is streamed against it."""
-    source, output = month_folders(spark, data_dir), scratch_folder(spark, "end-to-end")
-    return match_months(spark, source, (2014, 12), (2015, 1), output, stop_words(spark, data_dir))
+    source, output = inputs.month_folders(spark, data_dir), scratch_folder(spark, "end-to-end")
+    return match_months(spark, source, (2014, 12), (2015, 1), output, inputs.stop_words(spark, data_dir))
