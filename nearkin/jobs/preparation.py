@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from nearkin.operators.numbering import first_posts
 from nearkin.operators.preparation import prepare_titles, stable_index_map
-from nearkin.scratch import checkpoint
+from nearkin.scratch import materialize
 from nearkin.settings import START_INDEX
 from nearkin.sources import schemas
 from nearkin.sources.feed import write_feed
@@ -52,7 +52,7 @@ def prepare_month(
     rows_read = raw.count()
     log.info("read %d raw rows of %d-%02d", rows_read, year, month)
     posts = prepare_titles(raw, stop_words, start_index)
-    return PreparedMonth(Folder(spark, output).write(posts) if output else checkpoint(posts), rows_read)
+    return PreparedMonth(Folder(spark, output).write(posts) if output else materialize(posts), rows_read)
 
 
 def prepare_months(

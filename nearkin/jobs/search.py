@@ -12,7 +12,7 @@ from nearkin.operators import evaluation
 from nearkin.operators.decoding import as_queries, post_arrivals
 from nearkin.operators.exact import exact_cross_graph, exact_graph
 from nearkin.operators.lsh import MinHasher, similar_pairs
-from nearkin.scratch import checkpoint
+from nearkin.scratch import materialize
 from nearkin.settings import COPY_LEVEL, DEFAULT_SETTING, SWEEP_SETTINGS, LshSetting
 from nearkin.sources import schemas
 from nearkin.sources.folders import Folder
@@ -54,7 +54,7 @@ def cross_pairs(spark: SparkSession, source: str, archive: str, output: str, thr
 def feed_pairs(spark: SparkSession, messages: str, archive: str, output: str, threshold: float = COPY_LEVEL) -> DataFrame:
     """Write every pair of a recorded message and another post of the archive that reaches the threshold."""
     target = _new_folder(spark, output)
-    queries = checkpoint(as_queries(post_arrivals(Folder(spark, messages).read(schemas.ENVELOPE))))
+    queries = materialize(as_queries(post_arrivals(Folder(spark, messages).read(schemas.ENVELOPE))))
     pairs = exact_cross_graph(queries, read_posts(spark, archive), threshold).pairs("sim")
     others = pairs.join(queries.selectExpr("id AS id_a", "post_index"), "id_a").where("post_index != id_b")
     return target.write(others.selectExpr("id_a AS msg_seq", "post_index", "id_b AS match_index", "sim"))
@@ -63,7 +63,7 @@ def feed_pairs(spark: SparkSession, messages: str, archive: str, output: str, th
 def sweep(spark: SparkSession, source: str, settings: Sequence[LshSetting] = SWEEP_SETTINGS) -> DataFrame:
     """Report the candidates of each setting, how many of them reach its threshold, and the time taken."""
     with measure() as usage:
-        report = checkpoint(evaluation.precision_by_setting(read_posts(spark, source), settings))
+        report = materialize(evaluation.precision_by_setting(read_posts(spark, source), settings))
     log.info("swept %d settings in %.1f s", len(settings), usage.seconds)
     return report
 

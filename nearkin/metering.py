@@ -24,7 +24,7 @@ _running: ContextVar[Usage | None] = ContextVar("usage", default=None)
 
 @contextmanager
 def measure() -> Iterator[Usage]:
-    """Time the block, and add up the shuffles of every DataFrame that it checkpoints."""
+    """Time the block, and add up the shuffles of every DataFrame that it materializes."""
     usage = Usage()
     token = _running.set(usage)
     started = time.perf_counter()
@@ -35,12 +35,16 @@ def measure() -> Iterator[Usage]:
         _running.reset(token)
 
 
-def record(executed: DataFrame) -> None:
-    """Add the SQL metrics of an executed plan to the running measurement, if there is one."""
+def write_parquet(df: DataFrame, path: str) -> None:
+    """Write ``df`` to a new folder, adding its shuffles to the running measurement if there is one."""
     usage = _running.get()
     if usage is None:
+        df.write.parquet(path)
         return
-    nodes = [executed._jdf.queryExecution().executedPlan()]
+    # Unlike the DataFrame writer, the SQL statement hands back its executed plan with the metrics.
+    quoted = path.replace("'", "\\'")
+    statement = df.sparkSession.sql(f"INSERT OVERWRITE DIRECTORY '{quoted}' USING parquet SELECT * FROM {{df}}", df=df)
+    nodes = [statement._jdf.queryExecution().executedPlan().commandPhysicalPlan()]
     while nodes:
         node = nodes.pop()
         name = node.nodeName()

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from nearkin.operators.graph import neighbour_rows
 from nearkin.operators.nearest import nearest_neighbours
 from nearkin.operators.tfidf import IdfModel, idf, term_counts
-from nearkin.scratch import checkpoint
+from nearkin.scratch import materialize
 
 # Weight of the "no evidence" outcome for every token, so that a token seen once does not decide alone.
 _SMOOTHING = 0.5
@@ -88,7 +88,7 @@ class TfIdfClassifier:
         # A token has one row per label here, however many posts hold it.
         share = F.col("mass") / (F.sum("mass").over(Window.partitionBy("token")) + _SMOOTHING)
         weight = F.round(share * idf("df", model.posts) * _WEIGHT_SCALE).cast("bigint")
-        return cls(checkpoint(masses.select("token", "label", weight.alias("weight"))), commonest_label(training))
+        return cls(materialize(masses.select("token", "label", weight.alias("weight"))), commonest_label(training))
 
     def predict(self, posts: DataFrame) -> DataFrame:
         """``(id, predicted)``: the label with the highest score, ties to the lowest."""

@@ -1,6 +1,6 @@
 """Iterative graph jobs: connected components and the roots of parent chains.
 
-Both need a number of passes that is logarithmic in the longest chain, and checkpoint after each.
+Both need a number of passes that is logarithmic in the longest chain, and cut their lineage after each.
 """
 
 import sys
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from nearkin.operators.graph import SimilarityGraph
 from nearkin.operators.skew import lookup
-from nearkin.scratch import checkpoint
+from nearkin.scratch import materialize
 
 # The helpers below travel with the tasks, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -40,14 +40,14 @@ def component_labels(edges: DataFrame) -> DataFrame:
         pieces = arcs.hint("rebalance", "u").sortWithinPartitions("u").mapInArrow(merge, "node bigint, piece bigint")
         # A node has at most one row per chunk, so this window is small even for a hub.
         label = F.min_by("piece", F.xxhash64("piece", F.lit(len(passes)))).over(Window.partitionBy("node"))
-        labelled = checkpoint(pieces.withColumn("label", label).distinct())
+        labelled = materialize(pieces.withColumn("label", label).distinct())
         passes.append(labelled.where("piece = label").select("node", "label"))
         edges = labelled.where("piece != label").selectExpr("piece AS u", "label AS v").distinct()
 
     labels = passes.pop()
     for earlier in reversed(passes):
         merged = earlier.join(labels.toDF("label", "final"), "label", "left")
-        labels = checkpoint(merged.selectExpr("node", "coalesce(final, label) AS label"))
+        labels = materialize(merged.selectExpr("node", "coalesce(final, label) AS label"))
     return labels
 
 
@@ -77,13 +77,13 @@ def chain_roots(parents: DataFrame) -> DataFrame:
     Each pass replaces a post's ancestor by that ancestor's own, doubling the distance covered. Posts
     that have reached their root take no further part on the probing side.
     """
-    chains = checkpoint(parents.toDF("id", "root").selectExpr("*", "1L AS hops", "false AS done"))
+    chains = materialize(parents.toDF("id", "root").selectExpr("*", "1L AS hops", "false AS done"))
     while not (climbing := chains.where("NOT done")).isEmpty():
         above = chains.toDF("root", "next_root", "next_hops", "next_done")
         jumped = climbing.join(above, "root", "left").selectExpr(
             "id", "coalesce(next_root, root)", "hops + coalesce(next_hops, 0)", "coalesce(next_done, true)"
         )
-        chains = checkpoint(chains.where("done").union(jumped).hint("rebalance"))
+        chains = materialize(chains.where("done").union(jumped).hint("rebalance"))
     return chains.drop("done")
 
 

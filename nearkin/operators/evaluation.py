@@ -12,12 +12,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from nearkin.functions.minhash import band_hashes, band_layout, equal_positions
+from nearkin.operators.collisions import colliding_entries
 from nearkin.operators.exact import exact_graph, exact_graph_of_sets
 from nearkin.operators.graph import SimilarityGraph, link_sets, pairs_among, post_pairs, self_pairs, with_jaccard
 from nearkin.operators.groups import Groups, group_equal_sets
 from nearkin.operators.lsh import MinHasher
 from nearkin.operators.skew import pairs_within, spread
-from nearkin.scratch import checkpoint
+from nearkin.scratch import materialize
 from nearkin.settings import HashFamily, LshSetting
 
 # The settings under which a pair is a candidate are the bits of one integer.
@@ -152,15 +153,15 @@ def _candidate_counts(
         raise ValueError(f"between 1 and {MAX_SETTINGS} settings can be compared at once")
     sets = spread(groups.sets)
     signature = MinHasher.of(max(settings, key=lambda setting: setting.k), family).signature(sets)
-    banded = checkpoint(sets.select("rep", band_hashes(signature, *settings).alias("band_hashes")))
+    banded = materialize(sets.select("rep", band_hashes(signature, *settings).alias("band_hashes")))
+    layout = band_layout(settings)
     users = (
         sum(1 << bit for bit, setting in enumerate(settings) if setting.r == width and number < setting.bands)
-        for width, number in band_layout(settings)
+        for width, number in layout
     )
     settings_of_band = f"array({', '.join(f'{bits}L' for bits in users)})"
 
-    entries = banded.selectExpr("rep", "posexplode(band_hashes) AS (band, bucket)")
-    hits = pairs_within(entries, ["bucket", "band"], "rep")
+    hits = pairs_within(colliding_entries(banded, len(layout)), ["bucket", "band"], "rep")
     pairs = hits.groupBy("rep_a", "rep_b").agg(F.expr(f"bit_or({settings_of_band}[band]) AS settings"))
     pairs = pairs.union(self_pairs(groups.sets).withColumn("settings", F.lit(-1)))
     links = with_jaccard(link_sets(pairs, groups.sets, groups.sets)).withColumn("pairs", post_pairs())
@@ -177,10 +178,10 @@ def _candidate_counts(
 def _signed_links(posts: DataFrame, hasher: MinHasher, level: float) -> SimilarityGraph:
     """The exact links, with both signatures and whether they ``collided``. Only linked sets are signed."""
     groups = group_equal_sets(posts)
-    links = checkpoint(exact_graph_of_sets(groups, level).links.drop("tokens_a", "tokens_b"))
+    links = materialize(exact_graph_of_sets(groups, level).links.drop("tokens_a", "tokens_b"))
     linked = groups.sets.join(links.selectExpr("explode(array(rep_a, rep_b)) AS rep"), "rep", "left_semi")
-    signed = linked.select("rep", hasher.signature(linked).alias("signature"))
-    signed = checkpoint(checkpoint(signed).withColumn("band_hashes", band_hashes("signature", hasher.setting)))
+    signed = materialize(linked.select("rep", hasher.signature(linked).alias("signature")))
+    signed = signed.withColumn("band_hashes", band_hashes("signature", hasher.setting))
     links = link_sets(links, signed, signed).withColumn("collided", F.arrays_overlap("band_hashes_a", "band_hashes_b"))
     return SimilarityGraph(groups, groups, links)
 

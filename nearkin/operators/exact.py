@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from nearkin.operators.graph import SimilarityGraph, link_sets, self_pairs, with_jaccard
 from nearkin.operators.groups import Groups
 from nearkin.operators.skew import pairs_across, pairs_within, spread, suffixed
-from nearkin.operators.vocabulary import codes_of_tokens_up_to, encode_within, group_across, group_within
-from nearkin.scratch import checkpoint
+from nearkin.operators.vocabulary import encode_within, frequency_of, group_across, group_within
+from nearkin.scratch import materialize
 
 # A token in at most this many posts is selective enough to be a key by itself.
 RARE_TOKEN_POSTS = 64
@@ -39,7 +39,7 @@ def exact_graph(posts: DataFrame, threshold: float, scope: Sequence[str] = ()) -
 def exact_graph_of_sets(groups: Groups, threshold: float) -> SimilarityGraph:
     """The same join between given groups of equal sets, with their own tokens on the links."""
     _check(threshold, ())
-    return _verified(groups, groups, _candidates_within(checkpoint(encode_within(groups.sets)), threshold), threshold)
+    return _verified(groups, groups, _candidates_within(materialize(encode_within(groups.sets)), threshold), threshold)
 
 
 def exact_cross_graph(left: DataFrame, right: DataFrame, threshold: float, scope: Sequence[str] = ()) -> SimilarityGraph:
@@ -88,10 +88,10 @@ def _prefix_keys(sets: DataFrame, threshold: float) -> DataFrame:
         return described.selectExpr("0L AS key", "length AS reach", *summary)
 
     firsts = described.selectExpr("*", "posexplode(slice(tokens, 1, greatest(0, length - need + 1))) AS (at, first)")
-    rare = f"first < {codes_of_tokens_up_to(RARE_TOKEN_POSTS)}"
+    firsts = firsts.withColumn("rare", frequency_of("first") <= RARE_TOKEN_POSTS)
     # A frequent token still stands alone where one shared token may do, or where the partner may be long.
-    alone = f"{rare} OR need = 1 OR set_size >= {int(SHORT_SET_TOKENS * threshold)}"
-    last = f"if({rare} OR set_size > {SHORT_SET_TOKENS}, at, least(length - 1, length - need + 1))"
+    alone = f"rare OR need = 1 OR set_size >= {int(SHORT_SET_TOKENS * threshold)}"
+    last = f"if(rare OR set_size > {SHORT_SET_TOKENS}, at, least(length - 1, length - need + 1))"
     keyed = firsts.selectExpr("*", f"explode(sequence(if({alone}, at, at + 1), {last})) AS second")
     return keyed.selectExpr(
         "if(second = at, first, xxhash64(first, tokens[second])) AS key",

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from nearkin.functions.hashing import token_hash
 from nearkin.operators.graph import SimilarityGraph, link_sets, pairs_among
 from nearkin.operators.skew import pairs_within, parallelism
-from nearkin.scratch import checkpoint
+from nearkin.scratch import materialize
 
 
 def pairs_by_forums(graph: SimilarityGraph) -> DataFrame:
@@ -16,7 +16,7 @@ def pairs_by_forums(graph: SimilarityGraph) -> DataFrame:
 
     Members carry ``forum``. Each group is reduced to its count per forum, and the counts are multiplied.
     """
-    counts = checkpoint(graph.left.members.groupBy("rep", "forum").agg(F.count("*").alias("posts")))
+    counts = materialize(graph.left.members.groupBy("rep", "forum").agg(F.count("*").alias("posts")))
     cells = link_sets(graph.links.select("rep_a", "rep_b", "sim"), counts, counts).where("rep_a != rep_b OR forum_a <= forum_b")
     same_cell = F.expr("rep_a = rep_b AND forum_a = forum_b")
     weighted = cells.withColumn("n", F.when(same_cell, pairs_among("posts_a")).otherwise(F.expr("posts_a * posts_b")))
@@ -38,10 +38,10 @@ def vocabulary_similarity(posts: DataFrame, bins: int = 2048) -> DataFrame:
     words = posts.select("forum", F.explode("tokens").alias("token")).dropna()
     hashed = words.select(F.col("forum").alias("rep"), token_hash("token").alias("hash"))
     minima = hashed.groupBy("rep", F.pmod("hash", F.lit(bins)).alias("bin")).agg(F.min("hash").alias("hash"))
-    sketches = checkpoint(minima.groupBy("rep").agg(F.collect_list("hash").alias("minima"), F.collect_list("bin").alias("bins")))
+    sketches = materialize(minima.groupBy("rep").agg(F.collect_list("hash").alias("minima"), F.collect_list("bin").alias("bins")))
 
     # The report has a row for every two forums; their names are paired in tiles, and the sketches follow.
-    pairs = pairs_within(checkpoint(sketches.selectExpr("rep", "0 AS site")), ["site"], "rep")
+    pairs = pairs_within(materialize(sketches.selectExpr("rep", "0 AS site")), ["site"], "rep")
     pairs = pairs.repartition(parallelism(posts.sparkSession), "rep_a")
     return link_sets(pairs, sketches, sketches).selectExpr(
         "rep_a AS forum_a",

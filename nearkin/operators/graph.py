@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from nearkin.operators.groups import Groups, lowest_ids
 from nearkin.operators.skew import lookup, parallelism, suffixed
-from nearkin.scratch import checkpoint
+from nearkin.scratch import materialize
 
 # Members of a group that are paired as one unit of work.
 SLICE_POSTS = 256
@@ -39,7 +39,7 @@ class SimilarityGraph:
 
     def stored(self, *scores: str) -> SimilarityGraph:
         """The same graph with its links and the given scores computed once, for several uses."""
-        return replace(self, links=checkpoint(self.links.select(*_ENDS, *scores)))
+        return replace(self, links=materialize(self.links.select(*_ENDS, *scores)))
 
     def directed(self, *scores: str) -> DataFrame:
         """``(rep_a, copies_a, rep_b, copies_b, *scores)`` as seen from every left group."""

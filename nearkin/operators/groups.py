@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from nearkin.functions.text import has_tokens, token_set
-from nearkin.scratch import checkpoint
+from nearkin.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -44,7 +44,7 @@ def group_alike(posts: DataFrame) -> Groups:
     execution can split, so no task sees the whole of a large group.
     """
     shape = ["tokens", "set_size"]
-    sets = checkpoint(posts.groupBy(*shape).agg(F.min("id").alias("rep"), F.count("*").alias("copies")))
+    sets = materialize(posts.groupBy(*shape).agg(F.min("id").alias("rep"), F.count("*").alias("copies")))
     members = posts.join(sets.where("copies > 1"), shape, "left").drop("tokens")
     return Groups(sets, members.withColumns({"rep": F.coalesce("rep", "id"), "copies": F.expr("coalesce(copies, 1)")}))
 

@@ -17,10 +17,11 @@ from pyspark.sql.types import LongType
 
 from nearkin.functions.hashing import token_hashes
 from nearkin.functions.minhash import band_hashes, equal_positions, minhash
+from nearkin.operators.collisions import bucket_entries, colliding_entries
 from nearkin.operators.graph import SimilarityGraph, best_match, link_sets, self_pairs, with_jaccard
 from nearkin.operators.groups import Groups, group_equal_sets, with_token_sets
 from nearkin.operators.skew import pairs_across, pairs_within, spread, suffixed, with_next
-from nearkin.scratch import checkpoint
+from nearkin.scratch import materialize
 from nearkin.settings import DEFAULT_SETTING, HashFamily, LshSetting
 
 
@@ -61,25 +62,18 @@ def band_keys(signed: DataFrame, setting: LshSetting) -> DataFrame:
 def band_table(groups: Groups, hasher: MinHasher) -> DataFrame:
     """``(rep, band_hashes)`` of every group, computed once."""
     sets = spread(groups.sets)
-    return checkpoint(sets.select("rep", hasher.band_hashes(sets).alias("band_hashes")))
-
-
-def bucket_entries(banded: DataFrame) -> DataFrame:
-    """``(rep, bucket)`` for every band of every group."""
-    return banded.select("rep", F.explode("band_hashes").alias("bucket"))
+    return materialize(sets.select("rep", hasher.band_hashes(sets).alias("band_hashes")))
 
 
 def post_buckets(groups: Groups, hasher: MinHasher) -> DataFrame:
     """``(id, band, band_hash)`` for every band of every post."""
-    banded = groups.members.join(band_table(groups, hasher), "rep")
-    return spread(checkpoint(banded.select("id", "band_hashes"))).select(
-        "id", F.posexplode("band_hashes").alias("band", "band_hash")
-    )
+    banded = band_table(groups, hasher).join(groups.members, "rep").select("id", "band_hashes")
+    return bucket_entries(spread(materialize(banded))).withColumnRenamed("bucket", "band_hash")
 
 
 def candidate_pairs(groups: Groups, banded: DataFrame, bands: int) -> DataFrame:
     """``(rep_a, rep_b, shared_bands)`` for the groups that share a bucket, each pair once."""
-    hits = pairs_within(bucket_entries(banded), ["bucket"], "rep")
+    hits = pairs_within(colliding_entries(banded, bands).drop("band"), ["bucket"], "rep")
     between = hits.groupBy("rep_a", "rep_b").agg(F.count("*").alias("shared_bands"))
     return between.unionByName(self_pairs(groups.sets).withColumn("shared_bands", F.lit(bands)))
 
@@ -100,8 +94,8 @@ def estimated_pairs(posts: DataFrame, hasher: MinHasher, threshold: float) -> Da
     """``(id_a, id_b, estimate)`` of the candidates whose signatures agree in at least that share of values."""
     groups, setting = group_equal_sets(posts), hasher.setting
     sets = spread(groups.sets)
-    signed = checkpoint(sets.select("rep", "copies", hasher.signature(sets).alias("signature")))
-    banded = checkpoint(signed.select("rep", band_hashes("signature", setting).alias("band_hashes")))
+    signed = materialize(sets.select("rep", "copies", hasher.signature(sets).alias("signature")))
+    banded = materialize(signed.select("rep", band_hashes("signature", setting).alias("band_hashes")))
     links = link_sets(candidate_pairs(groups, banded, setting.bands), signed, signed)
     links = links.withColumn("equal", F.explode(equal_positions("signature_a", "signature_b", [setting.k])))
     graph = SimilarityGraph(groups, groups, links.withColumn("estimate", F.col("equal") / setting.k))
@@ -137,20 +131,20 @@ def widening_matches(posts: DataFrame, settings: Sequence[LshSetting], family: H
     groups = group_equal_sets(posts)
     strictest, *looser = (MinHasher.of(setting, family) for setting in settings)
     graph = candidate_graph(groups, strictest).where(F.col("sim") >= strictest.setting.threshold)
-    first = checkpoint(best_match(graph.top_neighbours(1)).select("id", "match_id", "sim"))
+    first = materialize(best_match(graph.top_neighbours(1)).select("id", "match_id", "sim"))
     found = [first.where("match_id IS NOT NULL").withColumn("round_no", F.lit(1))]
     # A post with a copy is matched by now, so every open post is a group of its own.
     unmatched = first.where("match_id IS NULL").select("id")
     for number, hasher in enumerate(looser, start=2):
-        banded = band_table(groups, hasher)
-        probing = banded.join(unmatched.toDF("rep"), "rep", "left_semi")
-        sides = (suffixed(bucket_entries(side), suffix, ["bucket"]) for side, suffix in ((probing, "_a"), (banded, "_b")))
-        pairs = pairs_across(*sides, ["bucket"]).where("rep_a != rep_b").select("rep_a", "rep_b").distinct()
+        entries = colliding_entries(band_table(groups, hasher), hasher.setting.bands).drop("band")
+        probing = entries.join(unmatched.toDF("rep"), "rep", "left_semi")
+        hits = pairs_across(suffixed(probing, "_a", ["bucket"]), suffixed(entries, "_b", ["bucket"]), ["bucket"])
+        pairs = hits.where("rep_a != rep_b").select("rep_a", "rep_b").distinct()
         links = with_jaccard(link_sets(pairs, groups.sets, groups.sets)).where(F.col("sim") >= hasher.setting.threshold)
         best = links.groupBy(F.col("rep_a").alias("id")).agg(
             F.expr("min_by(rep_b, struct(-sim, rep_b))").alias("match_id"), F.max("sim").alias("sim")
         )
-        found.append(checkpoint(best).withColumn("round_no", F.lit(number)))
+        found.append(materialize(best).withColumn("round_no", F.lit(number)))
         unmatched = unmatched.join(found[-1], "id", "left_anti")
     rows = reduce(DataFrame.unionByName, found).unionByName(unmatched, allowMissingColumns=True)
     return rows.select("id", "round_no", "match_id", "sim")

@@ -1,28 +1,33 @@
 """Exact nearest neighbours without a threshold.
 
-Most posts that share a token with a query share only that one, and then the shortest is the most similar.
-So a token needs to offer only its few shortest posts, however frequent it is; everything that shares more
-is found through keys of two tokens. Long sets have too many token pairs and meet through single tokens.
-The number of keys on which two sets meet gives their overlap, so no token list is fetched.
+Of the posts that share exactly the same tokens with a query, the shortest is the most similar. So a key of
+one or two tokens needs to offer only its few shortest posts, however many hold it: whatever else can be
+near shares a further token, and is found under the longer key. A query thus meets a bounded number of
+posts per key, instead of every post with which it shares a frequent word.
+
+Long sets have too many token combinations. They meet others on single tokens, which are then counted.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nearkin.operators.graph import SimilarityGraph
-from nearkin.operators.skew import pairs_across, spread, suffixed
-from nearkin.operators.vocabulary import group_across
+from nearkin.operators.skew import pairs_across, restrict, spread, suffixed
+from nearkin.operators.vocabulary import frequency_of, group_across
+from nearkin.scratch import materialize
 
-# Sets up to this size are keyed by all their token pairs.
-SHORT_SET_TOKENS = 48
+# Sets up to this size are keyed by combinations of their tokens.
+SHORT_SET_TOKENS = 64
 
-# In place of a second token: the key on which short queries probe, and the one for long queries.
-_FOR_SHORT, _FOR_LONG = -1, -2
+# A key of two tokens offers all its posts unless they are expected to be this many times the neighbours wanted.
+CROWDED = 2
 
-_KEY = ["first", "second"]
-_SUMMARY = ["rep", "copies", "set_size"]
+# A key is a ``first`` token and a number for the ``rest``. These two stand for "no further token", on the
+# keys of short and of long queries.
+_KEY = ["first", "rest"]
+_FOR_SHORT, _FOR_LONG = -1, -2
 
 
 def nearest_neighbours(queries: DataFrame, corpus: DataFrame, count: int, own: str | None = None) -> DataFrame:
@@ -31,32 +36,71 @@ def nearest_neighbours(queries: DataFrame, corpus: DataFrame, count: int, own: s
     Ties go to the lowest id. The corpus post that a query's column ``own`` names is left out.
     """
     left, right = group_across(queries, corpus)
-    short = f"set_size <= {SHORT_SET_TOKENS}"
-    offered = spread(right.sets)
-    probes = _keys(spread(left.sets), f"if({short}, {_FOR_SHORT}, {_FOR_LONG})")
-    entries = _keys(offered, str(_FOR_LONG)).unionByName(_single_token_offers(offered, count + (own is not None)))
-
-    hits = pairs_across(suffixed(probes, "_a", _KEY), suffixed(entries, "_b", _KEY), _KEY)
-    met = hits.groupBy(*(name + side for name in _SUMMARY for side in ("_a", "_b"))).agg(
-        F.expr("count_if(second < 0)").alias("singles"), F.expr("count_if(second >= 0)").alias("doubles")
-    )
-    # Short sets that share n tokens meet on n(n-1)/2 keys of two.
-    links = met.withColumn("overlap", F.expr("if(doubles > 0, bigint((1 + sqrt(1 + 8 * doubles)) / 2), singles)"))
-    links = links.withColumn("sim", F.expr("overlap / (set_size_a + set_size_b - overlap)"))
-    return SimilarityGraph(left, right, links).top_neighbours(count, own)
+    wanted = count + (own is not None)
+    short = F.col("set_size") <= SHORT_SET_TOKENS
+    # Judged from the tokens alone, so that both sides agree on which keys of two are extended.
+    expected = frequency_of("first") * frequency_of("rest") / max(1, right.sets.count())
+    crowded = F.expr("depth = 1") | (F.expr("depth = 2") & (expected > CROWDED * wanted))
 
+    def all_keys(singles: DataFrame) -> DataFrame:
+        return _extended(_extended(singles, crowded), crowded & F.expr("depth = 2"))
 
-def _keys(sets: DataFrame, alone: str) -> DataFrame:
-    """Every token with the marker ``alone`` and, in short sets, with each later token."""
-    firsts = sets.selectExpr(*_SUMMARY, "tokens", "posexplode(tokens) AS (at, first)")
-    later = f"slice(tokens, at + 2, if(set_size <= {SHORT_SET_TOKENS}, set_size, 0))"
-    return firsts.selectExpr(*_SUMMARY, "first", f"explode(concat(array(bigint({alone})), {later})) AS second")
+    held = all_keys(_single_keys(spread(right.sets)))
+    leaders = materialize(_shortest(held.where(short & crowded), wanted))
+    asking = materialize(_with_floor(spread(left.sets), leaders.where("depth = 1"), wanted))
+    probes = all_keys(_single_keys(asking).withColumn("rest", F.when(short, F.col("rest")).otherwise(_FOR_LONG)))
 
+    asked_by_long = asking.where(~short).select(F.explode("tokens").alias("first"))
+    for_long = restrict(_single_keys(right.sets), asked_by_long).withColumn("rest", F.lit(_FOR_LONG))
+    offers = held.where(~(short & crowded)).unionByName(leaders).unionByName(for_long)
+    hits = pairs_across(suffixed(probes, "_a", _KEY), suffixed(offers, "_b", _KEY), _KEY)
+    return SimilarityGraph(left, right, _links(hits)).top_neighbours(count, own)
 
-def _single_token_offers(sets: DataFrame, count: int) -> DataFrame:
-    """What a token offers to short queries: its ``count`` shortest sets, and all long ones."""
-    tokens = sets.selectExpr(*_SUMMARY, "explode(tokens) AS first", f"bigint({_FOR_SHORT}) AS second")
-    rank = F.row_number().over(Window.partitionBy("first").orderBy("set_size", "rep"))
-    short = F.col("set_size") <= SHORT_SET_TOKENS
-    shortest = tokens.where(short).withColumn("rank", rank).where(F.col("rank") <= count).drop("rank")
-    return shortest.unionByName(tokens.where(~short))
+
+def _single_keys(sets: DataFrame) -> DataFrame:
+    """A key per token. In a short set, ``tail`` has the more frequent tokens, by which the key can be extended."""
+    keys = sets.selectExpr("*", "posexplode(tokens) AS (at, first)")
+    tail = f"slice(tokens, at + 2, if(set_size <= {SHORT_SET_TOKENS}, set_size, 0)) AS tail"
+    return keys.selectExpr("*", f"bigint({_FOR_SHORT}) AS rest", "1 AS depth", tail).drop("tokens", "at")
+
+
+def _extended(keys: DataFrame, condition: Column) -> DataFrame:
+    """All keys as they are, and those that meet the condition also with each token of their tail added."""
+    steps = keys.withColumn("step", F.explode(F.sequence(F.lit(0), F.when(condition, F.size("tail")).otherwise(0))))
+    longer = {
+        "rest": "CASE WHEN step = 0 THEN rest WHEN depth = 1 THEN tail[step - 1] ELSE xxhash64(rest, tail[step - 1]) END",
+        "depth": "depth + int(step > 0)",
+        "tail": "slice(tail, step + 1, set_size)",
+    }
+    return steps.withColumns({name: F.expr(value) for name, value in longer.items()}).drop("step")
+
+
+def _shortest(keys: DataFrame, count: int) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy(*_KEY).orderBy("set_size", "rep"))
+    return keys.withColumn("rank", rank).where(F.col("rank") <= count).drop("rank")
+
+
+def _with_floor(sets: DataFrame, leaders: DataFrame, count: int) -> DataFrame:
+    """Add ``floor``: a similarity that ``count`` leaders of one of the set's tokens are sure to reach."""
+    full = leaders.groupBy("first").agg(F.max("set_size").alias("longest"), F.count("*").alias("n")).where(F.col("n") == count)
+    tokens = sets.selectExpr("rep", "set_size", "explode(tokens) AS first").join(full.hint("rebalance"), "first")
+    floors = tokens.groupBy("rep").agg(F.expr("max(1 / (set_size + longest - 1)) AS floor"))
+    return sets.join(floors, "rep", "left").fillna({"floor": 0.0})
+
+
+def _links(hits: DataFrame) -> DataFrame:
+    """Score the sets that met. Under the key of their rarest shared tokens, the tails hold all the others."""
+    counted = f"greatest(set_size_a, set_size_b) > {SHORT_SET_TOKENS}"
+    in_tails = "if(size(tail_a) = 0 OR size(tail_b) = 0, 0, size(array_intersect(tail_a, tail_b)))"
+    sim = F.expr("overlap / (set_size_a + set_size_b - overlap)")
+    return (
+        hits.withColumn("overlap", F.expr(f"if({counted}, least(set_size_a, set_size_b), depth_a + {in_tails})"))
+        .where(sim >= F.col("floor_a"))
+        .groupBy("rep_a", "rep_b", "set_size_a", "set_size_b")
+        .agg(
+            F.expr(f"if({counted}, count(*), max(overlap)) AS overlap"),
+            F.max("copies_a").alias("copies_a"),
+            F.max("copies_b").alias("copies_b"),
+        )
+        .withColumn("sim", sim)
+    )

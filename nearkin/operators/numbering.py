@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from nearkin.scratch import checkpoint
+from nearkin.scratch import materialize
 
 # How far the approximate quantile that bounds a head may be off, as a share of all rows.
 _RANK_ERROR = 1e-4
@@ -19,7 +19,7 @@ def number_rows(rows: DataFrame, order: list[str], name: str, start: int = 0) ->
     the result are in order, and so are the files written from it.
     """
     ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    placed = checkpoint(ranges.withColumns({"_range": F.spark_partition_id(), "_at": F.monotonically_increasing_id()}))
+    placed = materialize(ranges.withColumns({"_range": F.spark_partition_id(), "_at": F.monotonically_increasing_id()}))
     before = F.sum("rows").over(Window.orderBy("_range")) - F.col("rows")
     offsets = (
         placed.groupBy("_range")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from nearkin.functions.text import DELETED, tokenize
 from nearkin.operators.numbering import number_rows
-from nearkin.scratch import checkpoint
+from nearkin.scratch import materialize
 
 MONTH = ("post_year", "post_month")
 
@@ -28,7 +28,7 @@ def title_tokens(submissions: DataFrame, stop_words: Collection[str], *columns:
 
 def searchable_titles(submissions: DataFrame, stop_words: Collection[str], *columns: str) -> DataFrame:
     """Those rows of :func:`title_tokens` that have tokens, computed once for the searches to share."""
-    return checkpoint(title_tokens(submissions, stop_words, *columns)).where("size(tokens) > 0")
+    return materialize(title_tokens(submissions, stop_words, *columns)).where("size(tokens) > 0")
 
 
 def prepare_titles(submissions: DataFrame, stop_words: Collection[str], start_index: int = 0) -> DataFrame:

@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 
 from nearkin.functions.hashing import set_key
 from nearkin.operators import skew
+from nearkin.operators.collisions import colliding_entries
 from nearkin.operators.graph import SimilarityGraph, best_match, choose_neighbours, link_sets, with_jaccard
 from nearkin.operators.groups import Groups, lowest_ids, with_token_sets
-from nearkin.operators.lsh import MinHasher, bucket_entries
+from nearkin.operators.lsh import MinHasher
 from nearkin.operators.nearest import nearest_neighbours
 from nearkin.operators.skew import pairs_across, spread, suffixed
-from nearkin.scratch import checkpoint
+from nearkin.scratch import materialize
 
 
 def sketch_sets(posts: DataFrame, hasher: MinHasher) -> DataFrame:
@@ -44,15 +45,18 @@ def probe(sketches: DataFrame, index: DataFrame, hasher: MinHasher) -> DataFrame
     """
     left, right = (side.withColumnRenamed("set_key", "rep") for side in (sketches, index))
     left_sets, right_sets = left.drop("band_hashes"), right.drop("band_hashes")
-    keys = suffixed(bucket_entries(left), "_a", ["bucket"])
     shared_bands = F.count("*").alias("shared_bands")
     if sketches.count() * hasher.setting.bands <= skew.BROADCAST_ROWS:
+        keys = left.selectExpr("rep AS rep_a", "explode(band_hashes) AS bucket")
         carried = [f"{name}_b" for name in right_sets.columns]
         entries = suffixed(spread(right), "_b").select(*carried, F.explode("band_hashes_b").alias("bucket"))
         found = entries.join(F.broadcast(keys), "bucket").groupBy("rep_a", *carried).agg(shared_bands)
         links = found.join(suffixed(left_sets, "_a"), "rep_a")
     else:
-        hits = pairs_across(keys, suffixed(bucket_entries(right), "_b", ["bucket"]), ["bucket"])
+        both = left.selectExpr("rep", "true AS probing", "band_hashes").union(right.selectExpr("rep", "false", "band_hashes"))
+        entries = colliding_entries(both, hasher.setting.bands)
+        keys = entries.where("probing").selectExpr("rep AS rep_a", "bucket")
+        hits = pairs_across(keys, entries.where("NOT probing").selectExpr("rep AS rep_b", "bucket"), ["bucket"])
         links = link_sets(hits.groupBy("rep_a", "rep_b").agg(shared_bands), left_sets, right_sets)
     return with_jaccard(links).where("overlap > 0").select("rep_a", "rep_b", "leaders_b", "shared_bands", "sim")
 
@@ -61,7 +65,7 @@ def linked_posts(links: DataFrame, left: DataFrame, right: DataFrame) -> DataFra
     """Unfold links between sets into ``(id_a, id_b, shared_bands, sim)``, given ``(id, rep)`` of both sides."""
 
     def grouped(members: DataFrame) -> Groups:
-        sets = checkpoint(members.groupBy("rep").agg(F.count("*").alias("copies"), F.min("id").alias("first")))
+        sets = materialize(members.groupBy("rep").agg(F.count("*").alias("copies"), F.min("id").alias("first")))
         return Groups(sets, members.join(sets, "rep").selectExpr("id", "first AS rep", "copies"))
 
     left_groups, right_groups = grouped(left), grouped(right)
@@ -74,15 +78,15 @@ def best_matches(posts: DataFrame, index: DataFrame, hasher: MinHasher, own: str
 
     No threshold applies. The indexed post that the column ``own`` names is never the match.
     """
-    links = probe(checkpoint(sketch_sets(posts, hasher)), index, hasher)
+    links = probe(materialize(sketch_sets(posts, hasher)), index, hasher)
     return best_match(choose_neighbours(sketch_members(posts), links, 1, own)).drop("rep")
 
 
 def with_exact_fallback(matches: DataFrame, posts: DataFrame, corpus: DataFrame, own: str | None = None) -> DataFrame:
     """Search ``corpus`` exactly for the posts without a match; ``found_by`` is 'index', 'scan' or 'none'."""
-    matches = checkpoint(matches)
+    matches = materialize(matches)
     unmatched = posts.join(matches.where("match_id IS NULL"), "id", "left_semi")
-    scanned = best_match(nearest_neighbours(checkpoint(unmatched), corpus, 1, own)).select(*matches.columns)
+    scanned = best_match(nearest_neighbours(materialize(unmatched), corpus, 1, own)).select(*matches.columns)
     return (
         matches.where("match_id IS NOT NULL")
         .withColumn("found_by", F.lit("index"))
@@ -92,7 +96,7 @@ def with_exact_fallback(matches: DataFrame, posts: DataFrame, corpus: DataFrame,
 
 def with_popular_fallback(matches: DataFrame, own: str | None = None) -> DataFrame:
     """Give the posts without a match the most often matched post; ``found_by`` is 'index' or 'popular'."""
-    matches = checkpoint(matches)
+    matches = materialize(matches)
     votes = matches.where("match_id IS NOT NULL").groupBy("match_id").count()
     favourites = [F.lit(row.match_id) for row in votes.orderBy(F.desc("count"), "match_id").take(2)]
     if own:

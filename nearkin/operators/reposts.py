@@ -18,7 +18,7 @@ from nearkin.operators.graph import best_earlier
 from nearkin.operators.lsh import MinHasher, similar_pairs
 from nearkin.operators.preparation import latest_fetch, without_deleted
 from nearkin.operators.skew import lookup, suffixed
-from nearkin.scratch import checkpoint
+from nearkin.scratch import materialize
 
 
 def earliest_sources(posts: DataFrame, threshold: float) -> DataFrame:
@@ -40,7 +40,7 @@ def closest_sources(posts: DataFrame, threshold: float, scope: Collection[str] =
 
 def repost_chains(posts: DataFrame, threshold: float) -> DataFrame:
     """``(id, parent_id, root_id, hops, root_sim)``: closest sources followed back to the first post."""
-    parents = checkpoint(closest_sources(posts, threshold).selectExpr("id", "source_id AS parent_id"))
+    parents = materialize(closest_sources(posts, threshold).selectExpr("id", "source_id AS parent_id"))
     dated = posts.where(F.col("created_at").isNotNull() & has_tokens("tokens")).select("id", "tokens")
     roots = chain_roots(parents).join(dated.toDF("root", "root_tokens"), "root").join(parents, "id")
     return dated.join(roots, "id", "left").select(
@@ -56,7 +56,7 @@ def copied_bodies(submissions: DataFrame, stop_words: Collection[str], hasher: M
     """``(id_a, id_b, body_sim, title_sim)`` of the posts with similar bodies, whatever their titles."""
     latest = without_deleted(latest_fetch(submissions, "title", "selftext"), "selftext").where("selftext != ''")
     texts = F.transform(F.array("selftext", "title"), lambda text: tokenize(text, stop_words))
-    posts = checkpoint(latest.select(F.col("post_id").alias("id"), texts.alias("texts")))
+    posts = materialize(latest.select(F.col("post_id").alias("id"), texts.alias("texts")))
     titles = posts.selectExpr("id", "texts[1] AS title")
     pairs = similar_pairs(posts.selectExpr("id", "texts[0] AS tokens"), hasher, threshold)
     titled = pairs.join(suffixed(titles, "_a"), "id_a").join(suffixed(titles, "_b"), "id_b")

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from nearkin.scratch import checkpoint
+from nearkin.scratch import materialize
 
 # Rows per side of one tile of a many-to-many join, and rows of one key that a window task may sort.
 TILE_ROWS = 1024
@@ -19,6 +19,7 @@ WINDOW_ROWS = 1 << 16
 
 # The most rows of bare keys, a few dozen bytes each, that are ever broadcast.
 BROADCAST_ROWS = 1 << 20
+FEW_HOT_KEYS = 1 << 16
 
 # Rows by which a key at the size limit is expected to show in the size estimate.
 _ROWS_SEEN_AT_LIMIT = 32
@@ -29,9 +30,10 @@ def parallelism(spark: SparkSession) -> int:
 
 
 def spread(stored: DataFrame) -> DataFrame:
-    """Give every core a share of a stored table that is small in bytes but costly per row."""
+    """Give every core a share of a stored table that has only a few small files but is costly per row."""
     cores = stored.sparkSession.sparkContext.defaultParallelism
-    return stored.repartition(cores) if 2 * stored.rdd.getNumPartitions() <= cores else stored
+    few_files = stored.rdd.getNumPartitions() <= cores and 2 * len(stored.inputFiles()) <= cores
+    return stored.repartition(cores) if few_files else stored
 
 
 def suffixed(df: DataFrame, suffix: str, keep: Sequence[str] = ()) -> DataFrame:
@@ -49,9 +51,11 @@ def lookup(facts: DataFrame, summary: DataFrame, on: str | list[str], how: str =
 
 
 def restrict(table: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows of a large table whose key is in ``keys``. While those are few, the table is not shuffled."""
-    keys = checkpoint(keys.distinct())
-    return table.join(_broadcast_if_few(keys, keys.count()), keys.columns, "left_semi")
+    """The rows of a large table that have one of the keys.
+
+    Keys that come from a stored table are broadcast while its files are small, which spares the shuffle.
+    """
+    return table.join(keys, keys.columns, "left_semi")
 
 
 def pairs_within(entries: DataFrame, key: Sequence[str], order: str, condition: Column | None = None) -> DataFrame:
@@ -74,12 +78,11 @@ def with_next(rows: DataFrame, key: str, order: str) -> DataFrame:
 
     A hot key is cut into ranges of ``order``; the last row of a range takes the first of the next range.
     """
-    hot = checkpoint(_hot_keys(rows, [key], WINDOW_ROWS))
-    hot_keys = hot.count()
-    if not hot_keys:
+    hot = _fixed(_hot_keys(rows, [key], WINDOW_ROWS))
+    if hot is None:
         return rows.withColumn("next", F.lead(order).over(Window.partitionBy(key).orderBy(order)))
 
-    marked = rows.join(_broadcast_if_few(hot, hot_keys), key, "left")
+    marked = rows.join(hot, key, "left")
     is_hot = F.col("stripes").isNotNull()
     ranges = parallelism(rows.sparkSession)
     cuts = marked.where(is_hot).approxQuantile(order, [i / ranges for i in range(ranges)], 0.1 / ranges)
@@ -94,10 +97,6 @@ def with_next(rows: DataFrame, key: str, order: str) -> DataFrame:
     return ranged.join(later, [key, "range"], "left").select(*rows.columns, F.coalesce(within, "later").alias("next"))
 
 
-def _broadcast_if_few(keys: DataFrame, count: int) -> DataFrame:
-    return F.broadcast(keys) if count <= BROADCAST_ROWS else keys.hint("merge")
-
-
 def _hot_keys(rows: DataFrame, key: Sequence[str], limit: int) -> DataFrame:
     """The keys with clearly more than ``limit`` rows, and the number of stripes to cut each into.
 
@@ -109,14 +108,21 @@ def _hot_keys(rows: DataFrame, key: Sequence[str], limit: int) -> DataFrame:
     return sizes.where(F.col("count") > 1.5 * fraction * limit).select(*key, stripes.cast("int").alias("stripes"))
 
 
+def _fixed(hot: DataFrame) -> DataFrame | None:
+    """Evaluate the hot keys once: nothing if there are none, a broadcast table if few, else a stored one."""
+    few = hot.limit(FEW_HOT_KEYS + 1).toArrow()
+    if few.num_rows > FEW_HOT_KEYS:
+        return materialize(hot)
+    return F.broadcast(hot.sparkSession.createDataFrame(few, hot.schema)) if few.num_rows else None
+
+
 def _tiled_join(left: DataFrame, right: DataFrame, key: Sequence[str], hot: DataFrame) -> DataFrame:
     """Join on ``key``; each stripe of a hot key's left rows meets each stripe of its right rows in a task.
 
     The sides are exploded rows, whose size Spark underestimates; the merge hint keeps them from being broadcast.
     """
-    hot = checkpoint(hot)
-    hot_keys = hot.count()
-    if not hot_keys:
+    hot = _fixed(hot)
+    if hot is None:
         return left.join(right.hint("merge"), list(key))
 
     tile = [*key, "stripe_a", "stripe_b"]
@@ -125,7 +131,7 @@ def _tiled_join(left: DataFrame, right: DataFrame, key: Sequence[str], hot: Data
         stripe = F.pmod(F.hash(*rows.columns), F.coalesce(f"stripes_{own}", F.lit(1)))
         facing = F.expr(f"explode(sequence(0, coalesce(stripes_{other}, 1) - 1))")
         return (
-            rows.join(_broadcast_if_few(hot, hot_keys), list(key), "left")
+            rows.join(hot, list(key), "left")
             .select(*rows.columns, stripe.alias(f"stripe_{own}"), facing.alias(f"stripe_{other}"))
             .repartition(4 * parallelism(rows.sparkSession), *tile)
         )

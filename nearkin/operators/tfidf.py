@@ -15,7 +15,7 @@ from nearkin.functions.text import distinct_tokens, token_list
 from nearkin.operators import skew
 from nearkin.operators.graph import pairs_among
 from nearkin.operators.skew import lookup
-from nearkin.scratch import checkpoint
+from nearkin.scratch import materialize
 
 
 def idf(posts_with_term: Column | str, posts: int) -> Column:
@@ -39,7 +39,7 @@ class IdfModel:
     @classmethod
     def fit(cls, posts: DataFrame) -> IdfModel:
         tokens = posts.select(F.explode(distinct_tokens("tokens")).alias("token"))
-        return cls(posts.count(), checkpoint(tokens.groupBy("token").agg(F.count("*").alias("df"))))
+        return cls(posts.count(), materialize(tokens.groupBy("token").agg(F.count("*").alias("df"))))
 
     def weigh(self, posts: DataFrame) -> DataFrame:
         """:func:`term_counts` with ``df`` and ``weight``. An unseen token counts as being in no post."""

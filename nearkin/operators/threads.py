@@ -14,7 +14,7 @@ from nearkin.operators.numbering import number_rows
 from nearkin.operators.preparation import without_deleted
 from nearkin.operators.reposts import closest_sources
 from nearkin.operators.skew import lookup, pairs_across
-from nearkin.scratch import checkpoint
+from nearkin.scratch import materialize
 
 # Comments are reduced to one row per thread before the join, and distinct authors are counted in two steps.
 _THREAD_SUMMARY = """
@@ -56,7 +56,7 @@ def copied_comments(comments: DataFrame, threshold: float) -> DataFrame:
     """
     usable = without_deleted(comments, "body").select("comment_id", "link_id", "created_at", "body").dropna().distinct()
     posts = usable.select(F.col("comment_id").alias("id"), "link_id", "created_at", split_words("body").alias("tokens"))
-    return closest_sources(checkpoint(posts), threshold, ["link_id"])
+    return closest_sources(materialize(posts), threshold, ["link_id"])
 
 
 def recommend_unseen(comments: DataFrame, graph: SimilarityGraph, count: int) -> DataFrame:
@@ -65,12 +65,12 @@ def recommend_unseen(comments: DataFrame, graph: SimilarityGraph, count: int) ->
     Authors are matched to groups. Of a group in which an author has seen ``n`` posts, only the lowest
     ``n + count`` can be recommended, so only those are fetched, by their position.
     """
-    members = number_rows(checkpoint(graph.left.members.select("rep", "id")), ["rep", "id"], "position")
+    members = number_rows(materialize(graph.left.members.select("rep", "id")), ["rep", "id"], "position")
     visits = comments.selectExpr("author_id", "link_id AS id").dropna().distinct()
-    seen = checkpoint(visits.join(members, "id").drop("id"))
-    seen_groups = checkpoint(seen.groupBy("author_id", "rep").agg(F.count("*").alias("n_seen")))
+    seen = materialize(visits.join(members, "id").drop("id"))
+    seen_groups = materialize(seen.groupBy("author_id", "rep").agg(F.count("*").alias("n_seen")))
 
-    reached = pairs_across(seen_groups.selectExpr("author_id", "rep AS rep_a"), checkpoint(graph.directed("sim")), ["rep_a"])
+    reached = pairs_across(seen_groups.selectExpr("author_id", "rep AS rep_a"), materialize(graph.directed("sim")), ["rep_a"])
     liked = reached.groupBy("author_id", F.col("rep_b").alias("rep"), "copies_b").agg(F.max("sim").alias("sim"))
     starts = members.where("id = rep").selectExpr("rep", "position AS start")
     wanted = f"least(copies_b, coalesce(n_seen, 0) + {count})"

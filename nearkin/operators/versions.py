@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nearkin.operators.skew import lookup, pairs_across, with_next
-from nearkin.scratch import checkpoint
+from nearkin.scratch import materialize
 
 
 def match_in_order(arrivals: DataFrame, links: DataFrame, stored: DataFrame) -> DataFrame:
@@ -20,36 +20,40 @@ def match_in_order(arrivals: DataFrame, links: DataFrame, stored: DataFrame) ->
     A version can be matched after it arrives and before the next version of its post does, which also
     keeps a post from matching itself.
     """
-    arrivals = checkpoint(arrivals)
-    first, last = arrivals.agg(F.coalesce(F.min("id"), F.lit(0)), F.coalesce(F.max("id"), F.lit(0))).first()
+    first, last = arrivals.selectExpr("coalesce(min(id), 0)", "coalesce(max(id), 0)").first()
     depth = (last - first).bit_length()
-    timed = arrivals.withColumn("tick", F.col("id") - first)
-
-    versions = timed.select("post_index", "rep", "tick").union(stored.selectExpr("post_index", "rep", "-1L"))
-    spans = with_next(checkpoint(versions), "post_index", "tick").selectExpr(
+    timed = arrivals.select("post_index", "rep", (F.col("id") - first).alias("tick"))
+    versions = materialize(timed.union(stored.selectExpr("post_index", "rep", "-1L")))
+    spans = with_next(versions, "post_index", "tick").selectExpr(
         "rep AS rep_b", "post_index AS match_id", "tick + 1 AS start", f"coalesce(next, {1 << depth}L) AS end"
     )
-    options = pairs_across(timed.selectExpr("rep AS rep_a", "id", "tick"), links.select("rep_a", "rep_b", "sim"), ["rep_a"])
-    best = _covering(options, spans, depth).groupBy("id").agg(
-        F.expr("min_by(match_id, struct(-sim, match_id)) AS match_id"), F.max("sim").alias("sim")
+    cells = materialize(_lowest_per_cell(spans, depth))
+
+    # A tick lies in exactly one cell per level, and most sets have cells on few levels.
+    levels = cells.groupBy("rep_b").agg(F.collect_set("level").alias("levels"))
+    new = versions.where("tick >= 0")
+    options = pairs_across(new.selectExpr("rep AS rep_a", "tick"), links.select("rep_a", "rep_b", "sim"), ["rep_a"])
+    best = (
+        lookup(options, levels, "rep_b")
+        .withColumn("level", F.explode("levels"))
+        .withColumn("cell", F.expr("shiftright(tick, level)"))
+        .join(cells, ["rep_b", "level", "cell"])
+        .groupBy("tick")
+        .agg(F.expr("min_by(match_id, struct(-sim, match_id)) AS match_id"), F.max("sim").alias("sim"))
     )
-    return arrivals.join(best, "id", "left").drop("rep")
+    return new.join(best, "tick", "left").select((F.col("tick") + first).alias("id"), "post_index", "match_id", "sim")
 
 
-def _covering(options: DataFrame, spans: DataFrame, depth: int) -> DataFrame:
-    """Join to each ``(rep_b, tick)`` a few of the spans that cover it, among them the one of the lowest post.
+def _lowest_per_cell(spans: DataFrame, depth: int) -> DataFrame:
+    """The lowest post that holds a set throughout each aligned cell of ``2^level`` ticks.
 
-    Joining all of them would pair every arrival of a hot set with every holder of that set. Instead each
-    span is cut into aligned cells of ``2^level`` ticks, at most two per level, and each cell keeps only
-    its lowest post. A tick lies in exactly one cell per level.
+    Joining arrivals to the spans themselves would pair every arrival of a hot set with every holder of
+    that set. A span is instead cut into at most two cells per level, as in a segment tree.
     """
-    levels = f"explode(sequence(0, {depth})) AS level"
-    inside = spans.selectExpr("*", levels).selectExpr(
+    inside = spans.selectExpr("*", f"explode(sequence(0, {depth})) AS level").selectExpr(
         "rep_b", "match_id", "level", "shiftright(start - 1, level) + 1 AS low", "shiftright(end, level) AS high"
     )
     # Cells low to high - 1 lie inside the span. Only one at either end can lack its sibling.
     unpaired = "explode(array(if(low % 2 = 1, low, NULL), if(high % 2 = 1, high - 1, NULL))) AS cell"
     cells = inside.where("low < high").selectExpr("*", unpaired).where("cell IS NOT NULL")
-    lowest = cells.groupBy("rep_b", "level", "cell").agg(F.min("match_id").alias("match_id"))
-    placed = options.selectExpr("*", levels).selectExpr("*", "shiftright(tick, level) AS cell")
-    return lookup(placed, lowest, ["rep_b", "level", "cell"])
+    return cells.groupBy("rep_b", "level", "cell").agg(F.min("match_id").alias("match_id"))

@@ -8,25 +8,26 @@ that differ in a name or a number into one group, just like exact copies.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nearkin.operators.groups import Groups, group_alike, with_token_sets
-from nearkin.scratch import checkpoint
+from nearkin.scratch import concurrently, materialize
 
 # A token's code holds twice the base-2 logarithm of its frequency above this bit, and a serial number below.
 _FREQUENCY_SHIFT = 56
 
 
 def token_code(frequency: str) -> Column:
-    """A unique non-negative number per row that sorts rarer tokens first. Checkpoint it before use."""
+    """A unique non-negative number per row that sorts rarer tokens first. Materialize it before use."""
     return F.expr(f"shiftleft(ceil(2 * log2({frequency})), {_FREQUENCY_SHIFT}) + monotonically_increasing_id()")
 
 
-def codes_of_tokens_up_to(frequency: int) -> int:
-    """The bound below which lie the codes of tokens in at most ``frequency`` posts, a power of two."""
-    return (2 * frequency.bit_length() - 1) << _FREQUENCY_SHIFT
+def frequency_of(code: str) -> Column:
+    """The frequency that a code was made from, rounded up by at most a factor of 1.42."""
+    return F.expr(f"pow(2, shiftright({code}, {_FREQUENCY_SHIFT}) / 2)")
 
 
 def encode_within(sets: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
@@ -37,24 +38,34 @@ def encode_within(sets: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
 
 def group_within(posts: DataFrame, scope: Sequence[str] = ()) -> Groups:
     """Group the posts that no other post of the collection can tell apart."""
-    return group_alike(checkpoint(encode_within(with_token_sets(posts), scope)))
+    return group_alike(materialize(encode_within(with_token_sets(posts), scope)))
 
 
-def group_across(left: DataFrame, right: DataFrame, scope: Sequence[str] = ()) -> tuple[Groups, Groups]:
-    """Group the posts of each collection that no post of the other can tell apart."""
+def group_across(left: DataFrame, right: DataFrame, scope: Sequence[str] = ()) -> list[Groups]:
+    """Group the posts of each collection that no post of the other can tell apart.
+
+    Tokens are ordered by their frequency on the right.
+    """
     sides = with_token_sets(left), with_token_sets(right)
-    first, second = (
-        sets.select(*scope, F.explode("tokens").alias("token"), F.lit(bit).alias("side"))
-        for sets, bit in zip(sides, (1, 2), strict=True)
+    from_left, from_right = (
+        sets.select(*scope, F.explode("tokens").alias("token"), F.lit(side).alias("side"))
+        for side, sets in enumerate(sides)
+    )
+    counts = (
+        from_left.union(from_right)
+        .groupBy(*scope, "token")
+        .agg(F.sum("side").alias("count"), F.min("side").alias("first_side"))
     )
-    counts = first.union(second).groupBy(*scope, "token").agg(F.count("*").alias("count"), F.bit_or("side").alias("sides"))
-    codes = _codes(counts.where("sides = 3"), scope)
-    left_groups, right_groups = (group_alike(checkpoint(_encode(sets, codes, scope))) for sets in sides)
-    return left_groups, right_groups
+    codes = _codes(counts.where("first_side = 0 AND count > 0"), scope)
+
+    def group(sets: DataFrame) -> Groups:
+        return group_alike(materialize(_encode(sets, codes, scope)))
+
+    return concurrently(left.sparkSession, *(partial(group, sets) for sets in sides))
 
 
 def _codes(counts: DataFrame, scope: Sequence[str]) -> DataFrame:
-    return checkpoint(counts.select(*scope, "token", token_code("count").alias("code")))
+    return materialize(counts.select(*scope, "token", token_code("count").alias("code")))
 
 
 def _encode(sets: DataFrame, codes: DataFrame, scope: Sequence[str]) -> DataFrame:

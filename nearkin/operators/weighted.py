@@ -11,8 +11,8 @@ from nearkin.operators.graph import SimilarityGraph, link_sets, self_pairs
 from nearkin.operators.groups import group_alike
 from nearkin.operators.skew import pairs_across, pairs_within, spread, suffixed
 from nearkin.operators.tfidf import IdfModel
-from nearkin.operators.vocabulary import codes_of_tokens_up_to, token_code
-from nearkin.scratch import checkpoint
+from nearkin.operators.vocabulary import token_code
+from nearkin.scratch import materialize
 
 # Keeps rounding in the filters on the side of checking a pair.
 _SLACK = 1e-9
@@ -25,7 +25,7 @@ def bag_overlap_pairs(posts: DataFrame, threshold: float) -> DataFrame:
     """
     if not 0 <= threshold <= 0.5:
         raise ValueError(f"a bag overlap lies between 0 and 0.5, unlike {threshold}")
-    sets = checkpoint(posts.withColumn("tokens", numbered_repeats("tokens")))
+    sets = materialize(posts.withColumn("tokens", numbered_repeats("tokens")))
     graph = exact.exact_graph(sets, max(0.0, threshold / (1 - threshold) - _SLACK))
     links = graph.links.withColumn("bag_overlap", F.expr("overlap / (set_size_a + set_size_b)"))
     return SimilarityGraph(graph.left, graph.left, links).where(F.col("bag_overlap") >= threshold).pairs("bag_overlap")
@@ -41,7 +41,7 @@ def cosine_pairs(posts: DataFrame, threshold: float) -> DataFrame:
         raise ValueError(f"a cosine threshold is positive and at most 1, unlike {threshold}")
     bags = posts.where(has_tokens("tokens")).select("id", F.sort_array(token_list("tokens")).alias("tokens"))
     groups = group_alike(bags.withColumn("set_size", F.size("tokens")))
-    vectors = checkpoint(_unit_vectors(groups.sets, IdfModel.fit(posts)))
+    vectors = materialize(_unit_vectors(groups.sets, IdfModel.fit(posts)))
     pairs = _cosine_candidates(spread(vectors), threshold).union(self_pairs(vectors))
 
     weights = vectors.selectExpr("rep", "copies", "map_from_arrays(terms.code, terms.weight) AS weights")
@@ -53,7 +53,7 @@ def cosine_pairs(posts: DataFrame, threshold: float) -> DataFrame:
 
 def _unit_vectors(bags: DataFrame, model: IdfModel) -> DataFrame:
     """``terms``, rarest first: each token's ``code``, its ``weight``, and the squared length from it on."""
-    coded = IdfModel(model.posts, checkpoint(model.frequencies.withColumn("code", token_code("df"))))
+    coded = IdfModel(model.posts, materialize(model.frequencies.withColumn("code", token_code("df"))))
     terms = coded.weigh(bags.select("rep", "copies", "tokens")).where("weight > 0")
     vector = Window.partitionBy("rep").orderBy(F.desc("code"))
     squares = F.sum(F.col("weight") ** 2)
@@ -64,34 +64,33 @@ def _unit_vectors(bags: DataFrame, model: IdfModel) -> DataFrame:
 
 
 def _cosine_candidates(vectors: DataFrame, threshold: float) -> DataFrame:
+    """``reach`` is the most squared length that the shared tokens can have if the key's are the rarest of them."""
     need = f"{threshold**2 - _SLACK!r}D"
-    firsts = vectors.selectExpr(
-        "rep",
-        "terms",
-        f"size(terms) > {exact.SHORT_SET_TOKENS} AS long",
-        "array_max(terms.weight) AS heaviest",
-        "aggregate(terms.weight, 0D, (total, weight) -> total + weight) AS total",
-    ).selectExpr("*", "posexplode(terms) AS (at, first)")
-    rare = f"first.code < {codes_of_tokens_up_to(exact.RARE_TOKEN_POSTS)}"
-    firsts = firsts.where(f"first.rest >= {need}")
+    # How many of its heaviest tokens a vector has to share at least.
+    width = (
+        "aggregate(sort_array(terms.weight, false), struct(0 AS n, 0D AS mass), "
+        f"(s, w) -> if(s.mass < {need}, struct(s.n + 1 AS n, s.mass + w * w AS mass), s)).n AS width"
+    )
+    firsts = (
+        vectors.selectExpr("rep", "terms", "size(terms) AS length", width)
+        .selectExpr("*", "posexplode(terms) AS (at, first)")
+        .where(f"first.rest >= {need}")
+    )
+    long = F.col("length") > exact.SHORT_SET_TOKENS
     enough = F.expr(f"reach_a * reach_b >= {need}")
 
-    # A rare token is a key. A frequent one is a key together with a second, or as the only shared token.
-    keyed = firsts.where(f"{rare} OR NOT long").selectExpr(
-        "*", f"explode(sequence(at, if({rare}, at, size(terms) - 1))) AS second"
-    )
+    # A key stands for the first two shared tokens, or for the only one.
+    keyed = firsts.where(~long).selectExpr("*", "explode(sequence(at, length - 1)) AS second")
     keys = keyed.selectExpr(
         "rep",
-        "if(second = at, first.code, xxhash64(first.code, terms[second].code)) AS key",
-        f"if({rare}, first.rest, pow(first.weight, 2) + if(second = at, 0D, terms[second].rest)) AS reach",
+        "xxhash64(first.code, terms[second].code) AS key",
+        "pow(first.weight, 2) + if(second = at, 0D, terms[second].rest) AS reach",
     )
     keyed_pairs = pairs_within(keys.where(f"reach >= {need}"), ["key"], "rep", enough)
 
-    # Long vectors have too many token pairs. They meet all others on single frequent tokens.
-    singles = firsts.where(f"NOT {rare}").selectExpr(
-        "rep", "first.code AS key", "first.rest AS reach", "long", "heaviest", "total"
-    )
-    long_pairs = pairs_across(suffixed(singles.where("long"), "_a", ["key"]), suffixed(singles, "_b", ["key"]), ["key"])
-    heavy = F.expr(f"rep_a != rep_b AND least(heaviest_a * total_b, heaviest_b * total_a) >= {threshold - _SLACK!r}D")
-    long_pairs = long_pairs.where(enough & heavy).selectExpr("least(rep_a, rep_b)", "greatest(rep_a, rep_b)")
-    return keyed_pairs.select("rep_a", "rep_b").union(long_pairs).distinct()
+    # Long vectors have too many token pairs. They meet all others on the first shared token.
+    singles = firsts.selectExpr("rep", "first.code AS key", "first.rest AS reach", "length", "width")
+    met = pairs_across(suffixed(singles.where(long), "_a", ["key"]), suffixed(singles, "_b", ["key"]), ["key"])
+    long_pairs = met.where(enough & F.expr("rep_a != rep_b AND length_b >= width_a"))
+    ordered = long_pairs.selectExpr("least(rep_a, rep_b)", "greatest(rep_a, rep_b)")
+    return keyed_pairs.select("rep_a", "rep_b").union(ordered).distinct()

@@ -11,7 +11,7 @@ from nearkin.jobs.preparation import file_by_month
 from nearkin.operators.decoding import as_queries, post_arrivals
 from nearkin.operators.lsh import MinHasher
 from nearkin.operators.preparation import searchable_titles
-from nearkin.scratch import checkpoint, scratch_folder
+from nearkin.scratch import materialize, scratch_folder
 from nearkin.settings import DEFAULT_SETTING, PRIME, HashFamily, LshSetting
 from nearkin.sources.search_index import SearchIndex
 from nearkin.sources.tables import read_hash_family, read_posts, read_stop_words, read_table, table_path
@@ -39,7 +39,7 @@ def titles(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
 
 def new_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid messages of the recorded post topic, with ``msg_seq`` as their id."""
-    return checkpoint(as_queries(post_arrivals(read_table(spark, data_dir, "post_feed"))))
+    return materialize(as_queries(post_arrivals(read_table(spark, data_dir, "post_feed"))))
 
 
 def stored_family(spark: SparkSession, data_dir: str, k: int) -> HashFamily:

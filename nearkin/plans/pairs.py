@@ -15,7 +15,7 @@ from nearkin.operators.groups import group_alike, with_token_sets
 from nearkin.operators.lsh import MinHasher
 from nearkin.operators.skew import spread
 from nearkin.plans.inputs import ARCHIVE_SQL, archive, scored_sql, stop_words
-from nearkin.scratch import checkpoint, scratch_folder
+from nearkin.scratch import materialize, scratch_folder
 from nearkin.settings import COPY_LEVEL, LshSetting, lsh_settings
 from nearkin.sources.tables import read_table, table_path
 
@@ -82,7 +82,7 @@ TF_IDF_COSINE_PAIRS_SQL = f"""
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Similar long documents in any language, from their whole raw texts."""
     tokens = token_set(tokenize("text", stop_words(spark, data_dir))).alias("tokens")
-    documents = checkpoint(spread(read_table(spark, data_dir, "documents")).select(F.col("doc_id").alias("id"), tokens))
+    documents = materialize(spread(read_table(spark, data_dir, "documents")).select(F.col("doc_id").alias("id"), tokens))
     return lsh.similar_pairs(documents, MinHasher.of(DOCUMENT_SETTING))
 
 

@@ -10,7 +10,7 @@ from nearkin.operators.graph import neighbour_rows
 from nearkin.operators.lsh import MinHasher
 from nearkin.operators.nearest import nearest_neighbours
 from nearkin.plans.inputs import ARCHIVE_SQL, ARRIVALS_SQL, archive, archive_index, new_posts, scored_sql, stop_words
-from nearkin.scratch import checkpoint, scratch_folder
+from nearkin.scratch import materialize, scratch_folder
 from nearkin.settings import COPY_LEVEL, DEFAULT_SETTING
 from nearkin.sources.search_index import SearchIndex
 from nearkin.sources.tables import table_path
@@ -89,7 +89,7 @@ def merge_month_into_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _banded_matches(queries: DataFrame, corpus: DataFrame) -> DataFrame:
     hasher = MinHasher.of()
-    return probe.best_matches(queries, checkpoint(probe.sketch_sets(corpus, hasher)), hasher, own="post_index")
+    return probe.best_matches(queries, materialize(probe.sketch_sets(corpus, hasher)), hasher, own="post_index")
 
 
 def _match_columns(matches: DataFrame) -> DataFrame:

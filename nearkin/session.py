@@ -12,8 +12,12 @@ RECOMMENDED_CONF = {
     # Split a skewed join even where that costs the next step its partitioning.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Streams checkpoint in every batch; Spark drops the checkpoints that nothing refers to.
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A row of tokens is small but unfolds into many keys, so small shuffles are still worth several tasks.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Every adaptive step describes its whole plan again, which in full detail takes longer than a small stage.
+    "spark.sql.ui.explainMode": "simple",
+    # With isolation, each stream gets a class loader of its own, and executors ask it for every generated class.
+    "spark.sql.artifact.isolation.enabled": "false",
     # A micro-batch runs more generated classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "4000",
     # Recording the Python call site of each column makes building a plan several times slower.

@@ -1,6 +1,6 @@
 """Table folders on any file system that Spark can reach.
 
-A folder counts only once it holds Spark's ``_SUCCESS`` marker. Nothing here deletes data: a table is
+A folder counts only once it holds Spark's ``_SUCCESS`` marker. No stored table is ever deleted: it is
 replaced by writing its next version, and what an interrupted write left behind is set aside.
 """
 
@@ -107,3 +107,16 @@ class Folder:
     def _complete_versions(self) -> Iterator[Folder]:
         newest_first = (self / f"version={number}" for number in reversed(self.numbers("version")))
         return (version for version in newest_first if version.is_complete())
+
+
+class TemporaryFolder(Folder):
+    """A new, uniquely named folder in ``parent`` that goes when the application ends, or on :meth:`remove`."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        super().__init__(spark, f"{parent}/nearkin-{uuid.uuid4().hex}")
+        self.create()
+        self._files.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        self._files.delete(self._location, True)
+        self._files.cancelDeleteOnExit(self._location)

@@ -20,7 +20,7 @@ from nearkin.operators.groups import with_token_sets
 from nearkin.operators.lsh import MinHasher
 from nearkin.operators.probe import linked_posts, probe, sketch_members, sketch_sets
 from nearkin.operators.skew import restrict, spread
-from nearkin.scratch import checkpoint
+from nearkin.scratch import concurrently, materialize
 from nearkin.settings import PRIME, HashFamily, LshSetting
 from nearkin.sources.folders import Folder
 from nearkin.sources.part_log import PartLog
@@ -66,9 +66,9 @@ class SearchIndex:
         """Index ``posts``, which may be empty, in place of whatever index is at ``path``."""
         with Folder(posts.sparkSession, path).next_version() as version:
             save_hasher(version, hasher)
-            TokenStore.create(posts, version)
+            store = TokenStore.create(version, posts)
             index = cls(path, version, hasher)
-            index.bands.write(0, sketch_sets(posts, hasher))
+            concurrently(version.spark, lambda: store.fill(posts), lambda: index.bands.write(0, sketch_sets(posts, hasher)))
         return index
 
     @classmethod
@@ -88,7 +88,7 @@ class SearchIndex:
 
     def compact(self) -> SearchIndex:
         """Write a version with only the current bands and tokens of each post. Stop its stream first."""
-        return self.build(checkpoint(self.store.current()), self.path, self.hasher)
+        return self.build(materialize(self.store.current()), self.path, self.hasher)
 
     def post_bands(self) -> DataFrame:
         """``(id, band, band_hash, msg_seq, set_size)`` for the current version of every indexed post."""
@@ -98,7 +98,7 @@ class SearchIndex:
 
     def candidates(self, posts: DataFrame) -> DataFrame:
         """``(id_a, id_b, shared_bands, sim)`` for each of ``posts`` and each indexed post in its buckets."""
-        links = checkpoint(probe(checkpoint(sketch_sets(posts, self.hasher)), self.bands.read(), self.hasher))
+        links = materialize(probe(materialize(sketch_sets(posts, self.hasher)), self.bands.read(), self.hasher))
         return linked_posts(links, sketch_members(posts), self.store.holders(links.select("rep_b")).toDF("id", "rep"))
 
     def addition(self, label: str, posts: DataFrame) -> Addition:
@@ -115,7 +115,7 @@ class Addition:
     def __init__(self, index: SearchIndex, label: str, posts: DataFrame) -> None:
         self.index = index
         self.part = index.store.reserve(label)
-        self._sketches = checkpoint(sketch_sets(posts, index.hasher))
+        self._sketches = materialize(sketch_sets(posts, index.hasher))
         self._indexed = index.bands.read(self.part)
         self._unseen = self._sketches.join(self._known_keys(), "set_key", "left_anti")
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from nearkin.functions.hashing import set_key
 from nearkin.functions.text import has_tokens, token_list, token_set
 from nearkin.operators.skew import restrict
-from nearkin.scratch import checkpoint
+from nearkin.scratch import materialize
 from nearkin.sources.folders import Folder
 from nearkin.sources.part_log import PartLog
 
@@ -31,19 +31,23 @@ class TokenStore:
     def load(cls, posts: DataFrame, path: str) -> TokenStore:
         """Make ``posts`` the whole content of the store at ``path``."""
         with Folder(posts.sparkSession, path).next_version() as version:
-            return cls.create(posts, version)
+            store = cls.create(version, posts)
+            store.fill(posts)
+        return store
 
     @classmethod
-    def create(cls, posts: DataFrame, folder: Folder) -> TokenStore:
-        folder.write_note(_NOTE, {"id_type": posts.schema["id"].dataType.simpleString()})
-        store = cls(folder)
-        store.write(0, posts.repartitionByRange("id"))
-        return store
+    def create(cls, folder: Folder, like: DataFrame) -> TokenStore:
+        """A store for posts with ids like these, which :meth:`fill` has yet to load."""
+        folder.write_note(_NOTE, {"id_type": like.schema["id"].dataType.simpleString()})
+        return cls(folder)
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> TokenStore:
         return cls(Folder(spark, path).current_version())
 
+    def fill(self, posts: DataFrame) -> None:
+        self.write(0, posts.repartitionByRange("id"))
+
     def reserve(self, label: str) -> int:
         """The part for the addition called ``label``. Repeating the last addition gives its part again."""
         part = self.log.count()
@@ -86,7 +90,7 @@ class TokenStore:
     def holders(self, keys: DataFrame, before: int | None = None) -> DataFrame:
         """``(id, set_key)`` of the posts whose current token set, as of part ``before``, is among ``keys``."""
         versions = self.log.read(before).select("id", "set_key", "msg_seq")
-        held = checkpoint(restrict(versions, keys.toDF("set_key")))
+        held = materialize(restrict(versions, keys.toDF("set_key")))
         streamed = restrict(versions.where("msg_seq IS NOT NULL"), held.select("id"))
         latest = streamed.groupBy(F.col("id").alias("post")).agg(F.max("msg_seq").alias("latest"))
         replaced = F.expr("id = post AND NOT msg_seq <=> latest")

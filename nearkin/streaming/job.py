@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from nearkin.operators.decoding import decode_comments, decode_posts
-from nearkin.scratch import shared_folder
+from nearkin.scratch import concurrently, scratch_scope
 from nearkin.sources import schemas
 from nearkin.sources.folders import Folder
 from nearkin.sources.part_log import PartLog
@@ -32,10 +32,14 @@ class StreamJob(ABC):
 
     def start(self, messages: DataFrame, until_idle: bool = False) -> StreamingQuery:
         """Take new messages every ten seconds until stopped or, with ``until_idle``, until none are left."""
-        shared_folder(self.spark)
+
+        def run(batch: DataFrame, batch_id: int) -> None:
+            with scratch_scope(self.spark):
+                self.process_batch(batch, batch_id)
+
         trigger = {"availableNow": True} if until_idle else {"processingTime": f"{BATCH_SECONDS} seconds"}
         writer = messages.writeStream.option("checkpointLocation", (self.folder / "checkpoint").path)
-        return writer.trigger(**trigger).foreachBatch(self.process_batch).start()
+        return writer.trigger(**trigger).foreachBatch(run).start()
 
     def catch_up(self, messages: DataFrame) -> StreamingQuery:
         """Process what has arrived since the last run, and return the finished query."""
@@ -75,8 +79,11 @@ class MessageJob(StreamJob):
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         decoded = self.decode(unseen(batch, self.received, batch_id, ["msg_seq"]).distinct())
         received = self.received.write(batch_id, decoded.withColumn("payload", F.expr("if(status = 'corrupt', payload, NULL)")))
-        self.quarantine.write(batch_id, received.where("status = 'corrupt'").select(*batch.columns))
-        self.handle(received.where("status = 'ok'"), batch_id)
+        concurrently(
+            self.spark,
+            lambda: self.handle(received.where("status = 'ok'"), batch_id),
+            lambda: self.quarantine.write(batch_id, received.where("status = 'corrupt'").select(*batch.columns)),
+        )
 
 
 class PostJob(MessageJob):
