@@ -82,7 +82,7 @@ def export_feed(spark: SparkSession, source: str, output: str, first: int | None
     Folder(spark, output).require_absent()
     posts = read_posts(spark, source)
     exported = posts if first is None else first_posts(posts, first)
-    write_feed(exported, output)
+    write_feed(exported if first is None else exported.orderBy("line_no"), output)
     return exported
 
 

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from nearkin.operators.graph import neighbour_rows
 from nearkin.operators.nearest import nearest_neighbours
-from nearkin.operators.tfidf import IdfModel, idf, term_counts
+from nearkin.operators.skew import parallelism
+from nearkin.operators.tfidf import IdfModel, idf
 from nearkin.scratch import materialize
 
 # Weight of the "no evidence" outcome for every token, so that a token seen once does not decide alone.
@@ -69,7 +70,7 @@ def knn_accuracy(training: DataFrame, tests: DataFrame, sizes: Sequence[int]) ->
 
 @dataclass(frozen=True)
 class TfIdfClassifier:
-    """A sparse linear model, kept as the table ``weights``: ``(token, label, weight)``.
+    """A sparse linear model, kept as the table ``weights``: per ``token``, ``votes`` of ``(label, weight)``.
 
     A token speaks for a label by its IDF times the label's share of the token's weight in the unit-length
     TF-IDF vectors of the training posts. A post's score for a label is the sum over its tokens.
@@ -86,14 +87,17 @@ class TfIdfClassifier:
         unit = terms.withColumn("weight", (F.col("weight") / length).cast("decimal(12, 10)"))
         masses = unit.groupBy("token", "df", "label").agg(F.sum("weight").alias("mass"))
         # A token has one row per label here, however many posts hold it.
-        share = F.col("mass") / (F.sum("mass").over(Window.partitionBy("token")) + _SMOOTHING)
-        weight = F.round(share * idf("df", model.posts) * _WEIGHT_SCALE).cast("bigint")
-        return cls(materialize(masses.select("token", "label", weight.alias("weight"))), commonest_label(training))
+        tokens = masses.groupBy("token", "df").agg(F.expr("collect_list(struct(label, mass)) AS masses"), F.sum("mass").alias("total"))
+        scale = idf("df", model.posts) * _WEIGHT_SCALE / (F.col("total") + _SMOOTHING)
+        votes = F.transform("masses", lambda m: F.struct(m["label"].alias("label"), (m["mass"] * scale).cast("bigint").alias("weight")))
+        return cls(materialize(tokens.select("token", votes.alias("votes"))), commonest_label(training))
 
     def predict(self, posts: DataFrame) -> DataFrame:
         """``(id, predicted)``: the label with the highest score, ties to the lowest."""
-        evidence = term_counts(posts.select("id", "tokens")).join(self.weights, "token")
-        scores = evidence.groupBy("id", "label").agg(F.expr("sum(tf * weight) AS score"))
+        words = posts.select("id", F.explode("tokens").alias("token")).join(self.weights, "token")
+        # The votes are unfolded only after a post's words have met in one task.
+        votes = words.repartition(parallelism(posts.sparkSession), "id").select("id", F.inline("votes"))
+        scores = votes.groupBy("id", "label").agg(F.sum("weight").alias("score"))
         best = scores.groupBy("id").agg(F.expr("min_by(label, struct(-score, label)) AS predicted"))
         return _or_default(posts, best, self.default)
 

@@ -72,12 +72,12 @@ class SimilarityGraph:
 
     def top_neighbours(self, count: int, own: str | None = "id") -> DataFrame:
         """The left members with ``neighbours``, as :func:`choose_neighbours` describes."""
-        offers = count + (own is not None)
-        best_links = _first_per_group(self.directed("sim"), "rep_b", offers)
-        leaders = lowest_ids(self.right.members.where("copies > 1"), "rep", offers)
+        wanted = count + (own is not None)
+        best_links = _first_per_group(self.directed("sim"), "rep_b", wanted)
+        leaders = lowest_ids(self.right.members.where("copies > 1"), "rep", wanted)
         offered = lookup(best_links, suffixed(leaders, "_b"), "rep_b", "left")
-        offered = offered.withColumn("leaders_b", F.coalesce("leaders_b", F.array("rep_b")))
-        return choose_neighbours(self.left.members, offered, count, own)
+        posts = offered.selectExpr("rep_a", "explode(coalesce(leaders_b, array(rep_b))) AS id", "sim")
+        return choose_neighbours(self.left.members, posts, count, own)
 
     def neighbour_counts(self) -> DataFrame:
         """``(rep, copies, n_neighbours)``: the other posts linked to each member of a linked group."""
@@ -116,13 +116,12 @@ def with_jaccard(links: DataFrame) -> DataFrame:
     return counted.withColumn("sim", F.expr("overlap / (set_size_a + set_size_b - overlap)"))
 
 
-def choose_neighbours(members: DataFrame, links: DataFrame, count: int, own: str | None) -> DataFrame:
+def choose_neighbours(members: DataFrame, offers: DataFrame, count: int, own: str | None) -> DataFrame:
     """Add ``neighbours`` to members: up to ``count`` ``(id, sim)`` structs, best first, ties to the lowest id.
 
-    ``links`` offers each group ``rep_a`` the posts ``leaders_b`` at ``sim``. The post that a member's
+    ``offers`` has, for each group ``rep_a``, distinct posts ``id`` at ``sim``. The post that a member's
     column ``own`` names is passed over, so one more post than needed is kept per group.
     """
-    offers = links.select("rep_a", "sim", F.explode("leaders_b").alias("id"))
     best = (
         _first_per_group(offers, "id", count + (own is not None))
         .groupBy(F.col("rep_a").alias("rep"))

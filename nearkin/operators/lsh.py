@@ -7,9 +7,7 @@ Only a bucket and an id pass through the large shuffle; tokens are fetched for d
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,10 +15,10 @@ from pyspark.sql.types import LongType
 
 from nearkin.functions.hashing import token_hashes
 from nearkin.functions.minhash import band_hashes, equal_positions, minhash
-from nearkin.operators.collisions import bucket_entries, colliding_entries
+from nearkin.operators.collisions import colliding_entries
 from nearkin.operators.graph import SimilarityGraph, best_match, link_sets, self_pairs, with_jaccard
 from nearkin.operators.groups import Groups, group_equal_sets, with_token_sets
-from nearkin.operators.skew import pairs_across, pairs_within, spread, suffixed, with_next
+from nearkin.operators.skew import pairs_within, spread, with_next
 from nearkin.scratch import materialize
 from nearkin.settings import DEFAULT_SETTING, HashFamily, LshSetting
 
@@ -66,9 +64,9 @@ def band_table(groups: Groups, hasher: MinHasher) -> DataFrame:
 
 
 def post_buckets(groups: Groups, hasher: MinHasher) -> DataFrame:
-    """``(id, band, band_hash)`` for every band of every post."""
+    """``(id, band, band_hash)`` of single posts; buckets that hold only one may be left out."""
     banded = band_table(groups, hasher).join(groups.members, "rep").select("id", "band_hashes")
-    return bucket_entries(spread(materialize(banded))).withColumnRenamed("bucket", "band_hash")
+    return colliding_entries(spread(materialize(banded)), hasher.setting.bands).withColumnRenamed("bucket", "band_hash")
 
 
 def candidate_pairs(groups: Groups, banded: DataFrame, bands: int) -> DataFrame:
@@ -120,31 +118,3 @@ def one_partner(posts: DataFrame, hasher: MinHasher) -> DataFrame:
     partners = followers.groupBy(F.col("id").alias("rep_a")).agg(F.min("next").alias("rep_b"))
     sets = with_token_sets(posts).selectExpr("id AS rep", "tokens", "set_size")
     return with_jaccard(link_sets(partners, sets, sets)).selectExpr("rep_a AS id_a", "rep_b AS id_b", "sim")
-
-
-def widening_matches(posts: DataFrame, settings: Sequence[LshSetting], family: HashFamily | None = None) -> DataFrame:
-    """``(id, round_no, match_id, sim)``: the best match under the first setting that gives a post one.
-
-    A match has to reach the setting's threshold. Each looser, costlier setting is probed only by the
-    posts that are still unmatched.
-    """
-    groups = group_equal_sets(posts)
-    strictest, *looser = (MinHasher.of(setting, family) for setting in settings)
-    graph = candidate_graph(groups, strictest).where(F.col("sim") >= strictest.setting.threshold)
-    first = materialize(best_match(graph.top_neighbours(1)).select("id", "match_id", "sim"))
-    found = [first.where("match_id IS NOT NULL").withColumn("round_no", F.lit(1))]
-    # A post with a copy is matched by now, so every open post is a group of its own.
-    unmatched = first.where("match_id IS NULL").select("id")
-    for number, hasher in enumerate(looser, start=2):
-        entries = colliding_entries(band_table(groups, hasher), hasher.setting.bands).drop("band")
-        probing = entries.join(unmatched.toDF("rep"), "rep", "left_semi")
-        hits = pairs_across(suffixed(probing, "_a", ["bucket"]), suffixed(entries, "_b", ["bucket"]), ["bucket"])
-        pairs = hits.where("rep_a != rep_b").select("rep_a", "rep_b").distinct()
-        links = with_jaccard(link_sets(pairs, groups.sets, groups.sets)).where(F.col("sim") >= hasher.setting.threshold)
-        best = links.groupBy(F.col("rep_a").alias("id")).agg(
-            F.expr("min_by(rep_b, struct(-sim, rep_b))").alias("match_id"), F.max("sim").alias("sim")
-        )
-        found.append(materialize(best).withColumn("round_no", F.lit(number)))
-        unmatched = unmatched.join(found[-1], "id", "left_anti")
-    rows = reduce(DataFrame.unionByName, found).unionByName(unmatched, allowMissingColumns=True)
-    return rows.select("id", "round_no", "match_id", "sim")

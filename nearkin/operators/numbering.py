@@ -15,8 +15,7 @@ def number_rows(rows: DataFrame, order: list[str], name: str, start: int = 0) ->
     """Number the rows from ``start`` by the unique columns ``order``.
 
     Rows are sorted in ranges and counted within each; a range's offset is the size of those before it.
-    Only the offsets, one row per partition, pass through one task and are broadcast. The partitions of
-    the result are in order, and so are the files written from it.
+    Only the offsets, one row per partition, pass through one task and are broadcast.
     """
     ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     placed = materialize(ranges.withColumns({"_range": F.spark_partition_id(), "_at": F.monotonically_increasing_id()}))
@@ -31,7 +30,7 @@ def number_rows(rows: DataFrame, order: list[str], name: str, start: int = 0) ->
 
 
 def first_posts(posts: DataFrame, count: int) -> DataFrame:
-    """The ``count`` posts with the lowest integer ids, in order and numbered from 1 in ``line_no``.
+    """The ``count`` posts with the lowest integer ids, numbered from 1 in ``line_no``.
 
     ``orderBy().limit()`` would gather them in one task. A quantile that is sure to lie beyond the
     last of them keeps most of a large table out of the sort.

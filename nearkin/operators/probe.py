@@ -1,4 +1,4 @@
-"""Looking up new posts in a band index.
+"""Looking up token sets in a band index.
 
 An index is a table of *sketches*, one per distinct token set: ``set_key``, ``tokens``, ``set_size``,
 ``leaders`` (its two lowest post ids) and ``band_hashes``. New posts are sketched the same way.
@@ -6,18 +6,24 @@ An index is a table of *sketches*, one per distinct token set: ``set_key``, ``to
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nearkin.functions.hashing import set_key
 from nearkin.operators import skew
-from nearkin.operators.collisions import colliding_entries
-from nearkin.operators.graph import SimilarityGraph, best_match, choose_neighbours, link_sets, with_jaccard
+from nearkin.operators.collisions import bucket_entries, colliding_entries
+from nearkin.operators.graph import SimilarityGraph, link_sets, with_jaccard
 from nearkin.operators.groups import Groups, lowest_ids, with_token_sets
 from nearkin.operators.lsh import MinHasher
-from nearkin.operators.nearest import nearest_neighbours
-from nearkin.operators.skew import pairs_across, spread, suffixed
-from nearkin.scratch import materialize
+from nearkin.operators.skew import hot_keys, lookup, pairs_across, restrict, spread, suffixed
+from nearkin.scratch import concurrently, materialize
+
+# A bucket that more sets than this probe at once is searched through pools.
+CROWDED_BUCKET_SETS = 128
+
+_LINK = ["rep_a", "rep_b", "leaders_b", "sim"]
 
 
 def sketch_sets(posts: DataFrame, hasher: MinHasher) -> DataFrame:
@@ -37,28 +43,81 @@ def sketch_members(posts: DataFrame) -> DataFrame:
     return with_token_sets(posts).withColumn("rep", set_key("tokens")).drop("tokens", "set_size")
 
 
-def probe(sketches: DataFrame, index: DataFrame, hasher: MinHasher) -> DataFrame:
-    """Link stored ``sketches`` (``rep_a``) to the token-sharing index sets (``rep_b``) in their buckets.
+def probe(sketches: DataFrame, index: DataFrame, bands: int, skipped: DataFrame | None = None) -> DataFrame:
+    """Link stored ``sketches`` (``rep_a``) to all token-sharing index sets (``rep_b``) in their buckets.
 
-    Links have ``shared_bands``, the exact ``sim`` and ``leaders_b``. While the probing keys are few, they
-    are broadcast and the index is scanned once without a shuffle. Beyond that, both sides are shuffled.
+    Links have ``leaders_b``, the exact ``sim`` and ``shared_bands``. In ``skipped`` buckets only equal sets meet.
+    While the probing keys are few, they are broadcast and the index is scanned once without a shuffle.
     """
     left, right = (side.withColumnRenamed("set_key", "rep") for side in (sketches, index))
     left_sets, right_sets = left.drop("band_hashes"), right.drop("band_hashes")
     shared_bands = F.count("*").alias("shared_bands")
-    if sketches.count() * hasher.setting.bands <= skew.BROADCAST_ROWS:
-        keys = left.selectExpr("rep AS rep_a", "explode(band_hashes) AS bucket")
+
+    def probing_keys(entries: DataFrame) -> DataFrame:
+        keys = entries.selectExpr("rep AS rep_a", "bucket")
+        return keys if skipped is None else keys.join(skipped, "bucket", "left_anti")
+
+    few_keys = sketches.count() * bands <= skew.BROADCAST_ROWS
+    if few_keys:
         carried = [f"{name}_b" for name in right_sets.columns]
         entries = suffixed(spread(right), "_b").select(*carried, F.explode("band_hashes_b").alias("bucket"))
-        found = entries.join(F.broadcast(keys), "bucket").groupBy("rep_a", *carried).agg(shared_bands)
-        links = found.join(suffixed(left_sets, "_a"), "rep_a")
+        hits = entries.join(F.broadcast(probing_keys(bucket_entries(left))), "bucket")
+        pairs = hits.groupBy("rep_a", *carried).agg(shared_bands).join(suffixed(left_sets, "_a"), "rep_a")
     else:
-        both = left.selectExpr("rep", "true AS probing", "band_hashes").union(right.selectExpr("rep", "false", "band_hashes"))
-        entries = colliding_entries(both, hasher.setting.bands)
-        keys = entries.where("probing").selectExpr("rep AS rep_a", "bucket")
-        hits = pairs_across(keys, entries.where("NOT probing").selectExpr("rep AS rep_b", "bucket"), ["bucket"])
-        links = link_sets(hits.groupBy("rep_a", "rep_b").agg(shared_bands), left_sets, right_sets)
-    return with_jaccard(links).where("overlap > 0").select("rep_a", "rep_b", "leaders_b", "shared_bands", "sim")
+        entries = colliding_entries(_either_side(left, right), bands)
+        indexed = entries.where("indexed").selectExpr("rep AS rep_b", "bucket")
+        hits = pairs_across(probing_keys(entries.where("probing")), indexed, ["bucket"])
+        pairs = link_sets(hits.groupBy("rep_a", "rep_b").agg(shared_bands), left_sets, right_sets)
+    links = with_jaccard(pairs).where("overlap > 0").select(*_LINK, "shared_bands")
+    if few_keys and skipped is None:
+        return links
+    equal = restrict(right, left.select("rep")).selectExpr("rep", "rep", "leaders", "1D", f"{bands}L")
+    return links.where("rep_a != rep_b").union(equal)
+
+
+@dataclass(frozen=True)
+class Offers:
+    """Enough of the candidates to choose every best match.
+
+    ``links`` are those of :func:`probe`, except that ``rep_b`` may name a *pool* of interchangeable index sets.
+    ``pools`` has ``(rep, pool)`` for each set in a pool, and is ``None`` if there are no pools.
+    """
+
+    links: DataFrame
+    pools: DataFrame | None = None
+
+    def sets(self) -> DataFrame:
+        """The keys of the index sets on offer."""
+        linked = self.links.select("rep_b")
+        return linked if self.pools is None else linked.union(self.pools.select("rep"))
+
+    def as_offered(self, rows: DataFrame) -> DataFrame:
+        """Rows about the sets ``rep``, under each name ``rep_b`` by which their set is offered."""
+        direct = rows.withColumnRenamed("rep", "rep_b")
+        if self.pools is None:
+            return direct
+        return direct.unionByName(rows.join(self.pools, "rep").drop("rep").withColumnRenamed("pool", "rep_b"))
+
+
+def probe_for_best(sketches: DataFrame, index: DataFrame, bands: int) -> Offers:
+    """Like :func:`probe`, but without pairing all sets of a crowded bucket, such as a flood of form letters.
+
+    Index sets of one bucket that have the same size, and the same tokens in common with the other probing
+    sets, are equally similar to each of those. They are offered as one pool, so no best match changes.
+    """
+    keys = bucket_entries(sketches.select("set_key", "band_hashes"))
+    crowded = hot_keys(keys, ["bucket"], CROWDED_BUCKET_SETS)
+    links = probe(sketches, index, bands, crowded).select(*_LINK)
+    if crowded is None:
+        return Offers(links)
+
+    pooled = materialize(_pooled_sets(sketches, index, crowded))
+    leaders = lowest_ids(pooled.select("rep", F.explode("leaders").alias("id")), "rep", 2)
+    pools = materialize(pooled.select("rep", "bucket", "tokens", "set_size").distinct().join(leaders, "rep"))
+    asking = keys.join(crowded, "bucket").selectExpr("set_key AS rep_a", "bucket")
+    pairs = pairs_across(asking, pools.selectExpr("rep AS rep_b", "bucket"), ["bucket"])
+    pool_links = with_jaccard(link_sets(pairs, sketches.withColumnRenamed("set_key", "rep"), pools))
+    return Offers(links.union(pool_links.where("overlap > 0").select(*_LINK)), pooled.selectExpr("set_key AS rep", "rep AS pool"))
 
 
 def linked_posts(links: DataFrame, left: DataFrame, right: DataFrame) -> DataFrame:
@@ -68,38 +127,31 @@ def linked_posts(links: DataFrame, left: DataFrame, right: DataFrame) -> DataFra
         sets = materialize(members.groupBy("rep").agg(F.count("*").alias("copies"), F.min("id").alias("first")))
         return Groups(sets, members.join(sets, "rep").selectExpr("id", "first AS rep", "copies"))
 
-    left_groups, right_groups = grouped(left), grouped(right)
-    sized = link_sets(links, left_groups.sets, right_groups.sets).withColumns({"rep_a": F.col("first_a"), "rep_b": F.col("first_b")})
-    return SimilarityGraph(left_groups, right_groups, sized).pairs("shared_bands", "sim")
-
+    left_groups, right_groups = concurrently(links.sparkSession, lambda: grouped(left), lambda: grouped(right))
+    sized = link_sets(links, left_groups.sets, right_groups.sets)
+    renamed = sized.withColumns({"rep_a": F.col("first_a"), "rep_b": F.col("first_b")})
+    return SimilarityGraph(left_groups, right_groups, renamed).pairs("shared_bands", "sim")
 
-def best_matches(posts: DataFrame, index: DataFrame, hasher: MinHasher, own: str | None = None) -> DataFrame:
-    """Add ``match_id`` and ``sim`` to posts: their most similar candidate, ties to the lowest id.
 
-    No threshold applies. The indexed post that the column ``own`` names is never the match.
-    """
-    links = probe(materialize(sketch_sets(posts, hasher)), index, hasher)
-    return best_match(choose_neighbours(sketch_members(posts), links, 1, own)).drop("rep")
-
-
-def with_exact_fallback(matches: DataFrame, posts: DataFrame, corpus: DataFrame, own: str | None = None) -> DataFrame:
-    """Search ``corpus`` exactly for the posts without a match; ``found_by`` is 'index', 'scan' or 'none'."""
-    matches = materialize(matches)
-    unmatched = posts.join(matches.where("match_id IS NULL"), "id", "left_semi")
-    scanned = best_match(nearest_neighbours(materialize(unmatched), corpus, 1, own)).select(*matches.columns)
-    return (
-        matches.where("match_id IS NOT NULL")
-        .withColumn("found_by", F.lit("index"))
-        .unionByName(scanned.withColumn("found_by", F.expr("if(match_id IS NULL, 'none', 'scan')")))
+def _either_side(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Each set once, so that one that is on both sides does not make all its buckets look shared."""
+    probing, indexed = left.selectExpr("rep", "band_hashes AS ours"), right.selectExpr("rep", "band_hashes AS theirs")
+    return probing.join(indexed, "rep", "full").selectExpr(
+        "rep", "ours IS NOT NULL AS probing", "theirs IS NOT NULL AS indexed", "coalesce(ours, theirs) AS band_hashes"
     )
 
 
-def with_popular_fallback(matches: DataFrame, own: str | None = None) -> DataFrame:
-    """Give the posts without a match the most often matched post; ``found_by`` is 'index' or 'popular'."""
-    matches = materialize(matches)
-    votes = matches.where("match_id IS NOT NULL").groupBy("match_id").count()
-    favourites = [F.lit(row.match_id) for row in votes.orderBy(F.desc("count"), "match_id").take(2)]
-    if own:
-        favourites = [F.when(~F.col(own).eqNullSafe(post), post) for post in favourites]
-    found_by = F.expr("if(match_id IS NULL, 'popular', 'index')")
-    return matches.withColumns({"found_by": found_by, "match_id": F.coalesce("match_id", *favourites)})
+def _pooled_sets(sketches: DataFrame, index: DataFrame, crowded: DataFrame) -> DataFrame:
+    """Each index set in each crowded bucket, cut down to the tokens that another probing set has, with its pool."""
+    entries = materialize(restrict(bucket_entries(index.select("set_key", "band_hashes")), crowded.select("bucket")))
+    words = sketches.select("set_key", F.explode("tokens").alias("token"))
+    asked = words.groupBy("token").agg(F.min("set_key").alias("first"), F.max("set_key").alias("last"))
+    held = restrict(index, entries.select("set_key")).withColumn("token", F.explode("tokens"))
+    cut_down = (
+        lookup(held, asked, "token")
+        .where("set_key != first OR set_key != last")
+        .groupBy("set_key", "set_size", "leaders")
+        .agg(F.sort_array(F.collect_list("token")).alias("tokens"))
+    )
+    pool = F.concat(set_key("tokens"), F.concat_ws(":", "set_size", "bucket").cast("binary"))
+    return cut_down.join(entries, "set_key").withColumn("rep", pool)

@@ -58,9 +58,14 @@ def restrict(table: DataFrame, keys: DataFrame) -> DataFrame:
     return table.join(keys, keys.columns, "left_semi")
 
 
+def hot_keys(rows: DataFrame, key: Sequence[str], limit: int) -> DataFrame | None:
+    """The keys with clearly more than ``limit`` rows, or ``None`` if there are none."""
+    return _fixed(_stripes(rows, key, limit))
+
+
 def pairs_within(entries: DataFrame, key: Sequence[str], order: str, condition: Column | None = None) -> DataFrame:
     """Pair the entries that share a key, lower ``order`` first; columns get the suffixes ``_a`` and ``_b``."""
-    hot = _hot_keys(entries, key, TILE_ROWS).selectExpr(*key, "stripes AS stripes_a", "stripes AS stripes_b")
+    hot = _stripes(entries, key, TILE_ROWS).selectExpr(*key, "stripes AS stripes_a", "stripes AS stripes_b")
     pairs = _tiled_join(suffixed(entries, "_a", key), suffixed(entries, "_b", key), key, hot)
     ordered = F.col(f"{order}_a") < F.col(f"{order}_b")
     return pairs.where(ordered if condition is None else ordered & condition)
@@ -68,8 +73,8 @@ def pairs_within(entries: DataFrame, key: Sequence[str], order: str, condition:
 
 def pairs_across(left: DataFrame, right: DataFrame, key: Sequence[str]) -> DataFrame:
     """An inner join in which a key may be hot on either side or on both."""
-    hot_left = suffixed(_hot_keys(left, key, TILE_ROWS), "_a", key)
-    hot_right = suffixed(_hot_keys(right, key, TILE_ROWS), "_b", key)
+    hot_left = suffixed(_stripes(left, key, TILE_ROWS), "_a", key)
+    hot_right = suffixed(_stripes(right, key, TILE_ROWS), "_b", key)
     return _tiled_join(left, right, key, hot_left.join(hot_right, list(key), "full"))
 
 
@@ -78,7 +83,7 @@ def with_next(rows: DataFrame, key: str, order: str) -> DataFrame:
 
     A hot key is cut into ranges of ``order``; the last row of a range takes the first of the next range.
     """
-    hot = _fixed(_hot_keys(rows, [key], WINDOW_ROWS))
+    hot = hot_keys(rows, [key], WINDOW_ROWS)
     if hot is None:
         return rows.withColumn("next", F.lead(order).over(Window.partitionBy(key).orderBy(order)))
 
@@ -97,8 +102,8 @@ def with_next(rows: DataFrame, key: str, order: str) -> DataFrame:
     return ranged.join(later, [key, "range"], "left").select(*rows.columns, F.coalesce(within, "later").alias("next"))
 
 
-def _hot_keys(rows: DataFrame, key: Sequence[str], limit: int) -> DataFrame:
-    """The keys with clearly more than ``limit`` rows, and the number of stripes to cut each into.
+def _stripes(rows: DataFrame, key: Sequence[str], limit: int) -> DataFrame:
+    """The hot keys, and into how many ``stripes`` of about ``limit`` rows to cut each.
 
     Sizes are estimated, to spare a full shuffle. They decide where rows meet, never whether they do.
     """

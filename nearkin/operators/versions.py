@@ -5,17 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from nearkin.operators.probe import Offers
 from nearkin.operators.skew import lookup, pairs_across, with_next
 from nearkin.scratch import materialize
 
 
-def match_in_order(arrivals: DataFrame, links: DataFrame, stored: DataFrame) -> DataFrame:
+def match_in_order(arrivals: DataFrame, offers: Offers, stored: DataFrame) -> DataFrame:
     """Match each arrival as if the batch were handled one message at a time.
 
     ``arrivals`` has ``id`` (the order of arrival), ``post_index`` and ``rep``, the key of its token set;
-    ``stored`` has ``post_index`` and ``rep`` as of the start of the batch; ``links`` has ``rep_a``, ``rep_b``
-    and ``sim``. The result adds ``match_id`` and ``sim``: the most similar set that some post holds at
-    that moment, and the lowest such post.
+    ``stored`` has ``post_index`` and ``rep`` as of the start of the batch. The result adds ``match_id``
+    and ``sim``: the most similar offered set that some post holds at that moment, and the lowest such post.
 
     A version can be matched after it arrives and before the next version of its post does, which also
     keeps a post from matching itself.
@@ -25,14 +25,14 @@ def match_in_order(arrivals: DataFrame, links: DataFrame, stored: DataFrame) ->
     timed = arrivals.select("post_index", "rep", (F.col("id") - first).alias("tick"))
     versions = materialize(timed.union(stored.selectExpr("post_index", "rep", "-1L")))
     spans = with_next(versions, "post_index", "tick").selectExpr(
-        "rep AS rep_b", "post_index AS match_id", "tick + 1 AS start", f"coalesce(next, {1 << depth}L) AS end"
+        "rep", "post_index AS match_id", "tick + 1 AS start", f"coalesce(next, {1 << depth}L) AS end"
     )
-    cells = materialize(_lowest_per_cell(spans, depth))
+    cells = materialize(_lowest_per_cell(offers.as_offered(spans), depth))
 
     # A tick lies in exactly one cell per level, and most sets have cells on few levels.
     levels = cells.groupBy("rep_b").agg(F.collect_set("level").alias("levels"))
     new = versions.where("tick >= 0")
-    options = pairs_across(new.selectExpr("rep AS rep_a", "tick"), links.select("rep_a", "rep_b", "sim"), ["rep_a"])
+    options = pairs_across(new.selectExpr("rep AS rep_a", "tick"), offers.links.drop("leaders_b"), ["rep_a"])
     best = (
         lookup(options, levels, "rep_b")
         .withColumn("level", F.explode("levels"))

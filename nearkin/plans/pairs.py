@@ -13,6 +13,7 @@ from nearkin.operators.exact import exact_graph
 from nearkin.operators.graph import neighbour_rows
 from nearkin.operators.groups import group_alike, with_token_sets
 from nearkin.operators.lsh import MinHasher
+from nearkin.operators.matching import widening_matches
 from nearkin.operators.skew import spread
 from nearkin.plans.inputs import ARCHIVE_SQL, archive, scored_sql, stop_words
 from nearkin.scratch import materialize, scratch_folder
@@ -116,7 +117,7 @@ TOP_K_SIMILAR_POSTS_SQL = f"""
 
 def widening_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """A neighbour for each archive post, from ever looser searches for the posts that still lack one."""
-    matches = lsh.widening_matches(archive(spark, data_dir), WIDENING_SETTINGS)
+    matches = widening_matches(archive(spark, data_dir), WIDENING_SETTINGS)
     return matches.toDF("post_index", "round_no", "match_index", "sim")
 
 

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from nearkin.jobs import indexing, search
-from nearkin.operators import probe
+from nearkin.operators import matching
 from nearkin.operators.graph import neighbour_rows
 from nearkin.operators.lsh import MinHasher
 from nearkin.operators.nearest import nearest_neighbours
+from nearkin.operators.probe import sketch_sets
 from nearkin.plans.inputs import ARCHIVE_SQL, ARRIVALS_SQL, archive, archive_index, new_posts, scored_sql, stop_words
 from nearkin.scratch import materialize, scratch_folder
 from nearkin.settings import COPY_LEVEL, DEFAULT_SETTING
@@ -32,7 +33,7 @@ def compact_growing_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive's index after it grew by all new posts and was compacted to their latest versions."""
     index = archive_index(spark, data_dir)
     versions = new_posts(spark, data_dir).selectExpr("post_index AS id", "tokens", "id AS msg_seq")
-    index.addition("recorded post feed", versions).commit(versions)
+    index.add("recorded post feed", versions)
     bands = indexing.compact_index(spark, index.path).post_bands()
     return bands.selectExpr("id AS post_index", "band", "band_hash", "msg_seq AS last_seq", "bigint(set_size) AS set_size")
 
@@ -72,13 +73,13 @@ EXACT_NEAREST_POSTS_SQL = f"""
 def match_with_exact_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each new post's match from the bands or, where they propose none, from an exact search."""
     queries, corpus = new_posts(spark, data_dir), archive(spark, data_dir)
-    return _match_columns(probe.with_exact_fallback(_banded_matches(queries, corpus), queries, corpus, own="post_index"))
+    return _match_columns(matching.with_exact_fallback(_banded_matches(queries, corpus), queries, corpus, own="post_index"))
 
 
 def match_with_popular_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each new post's match from the bands or, where they propose none, the most often matched post."""
     matches = _banded_matches(new_posts(spark, data_dir), archive(spark, data_dir))
-    return _match_columns(probe.with_popular_fallback(matches, own="post_index"))
+    return _match_columns(matching.with_popular_fallback(matches, own="post_index"))
 
 
 def merge_month_into_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +90,7 @@ def merge_month_into_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _banded_matches(queries: DataFrame, corpus: DataFrame) -> DataFrame:
     hasher = MinHasher.of()
-    return probe.best_matches(queries, materialize(probe.sketch_sets(corpus, hasher)), hasher, own="post_index")
+    return matching.best_matches(queries, materialize(sketch_sets(corpus, hasher)), hasher, own="post_index")
 
 
 def _match_columns(matches: DataFrame) -> DataFrame:

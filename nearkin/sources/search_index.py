@@ -12,13 +12,15 @@ versions are left for running readers, and for their owner to remove. An index h
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nearkin.functions.hashing import TOKEN_HASH, set_key
 from nearkin.operators.groups import with_token_sets
 from nearkin.operators.lsh import MinHasher
-from nearkin.operators.probe import linked_posts, probe, sketch_members, sketch_sets
+from nearkin.operators.probe import Offers, linked_posts, probe, probe_for_best, sketch_members, sketch_sets
 from nearkin.operators.skew import restrict, spread
 from nearkin.scratch import concurrently, materialize
 from nearkin.settings import PRIME, HashFamily, LshSetting
@@ -98,40 +100,37 @@ class SearchIndex:
 
     def candidates(self, posts: DataFrame) -> DataFrame:
         """``(id_a, id_b, shared_bands, sim)`` for each of ``posts`` and each indexed post in its buckets."""
-        links = materialize(probe(materialize(sketch_sets(posts, self.hasher)), self.bands.read(), self.hasher))
-        return linked_posts(links, sketch_members(posts), self.store.holders(links.select("rep_b")).toDF("id", "rep"))
-
-    def addition(self, label: str, posts: DataFrame) -> Addition:
-        return Addition(self, label, posts)
-
-
+        sketches = materialize(sketch_sets(posts, self.hasher))
+        links = materialize(probe(sketches, self.bands.read(), self.hasher.setting.bands))
+        return linked_posts(links, sketch_members(posts), self.store.holders(links.select("rep_b")))
+
+    def add(self, label: str, posts: DataFrame) -> Addition:
+        """Add posts, or with ``msg_seq`` new versions of posts. Repeating the last label writes nothing twice."""
+        part = self.store.reserve(label)
+        sketches = materialize(sketch_sets(posts, self.hasher))
+        known = restrict(self.bands.read(part).select("set_key"), sketches.select("set_key"))
+        self.bands.write(part, sketches.join(known, "set_key", "left_anti"))
+        # The posts come last: until then the new sets have no holders, and so no effect.
+        self.store.write(part, posts)
+        return Addition(self, part, sketches)
+
+
+@dataclass(frozen=True)
 class Addition:
-    """New posts on their way into an index: first linked to it and to each other, then committed.
-
-    An addition sees only the parts before its own. Repeating it under the same label after a stop
-    therefore gives the same links and writes nothing twice.
-    """
+    """The index as it was right after some posts were added, for finding out what they are similar to."""
 
-    def __init__(self, index: SearchIndex, label: str, posts: DataFrame) -> None:
-        self.index = index
-        self.part = index.store.reserve(label)
-        self._sketches = materialize(sketch_sets(posts, index.hasher))
-        self._indexed = index.bands.read(self.part)
-        self._unseen = self._sketches.join(self._known_keys(), "set_key", "left_anti")
+    index: SearchIndex
+    part: int
+    sketches: DataFrame
 
     def links(self) -> DataFrame:
-        """The links of :func:`probe` from the new sets to the indexed and the new sets."""
-        fresh = self.index.bands.write(self.part, self._unseen)
-        return probe(self._sketches, self._indexed.unionByName(fresh), self.index.hasher)
-
-    def holders(self, links: DataFrame) -> DataFrame:
-        """``(id, rep)`` of the posts that held a linked set before this addition."""
-        return self.index.store.holders(links.select("rep_b"), self.part).toDF("id", "rep")
+        """All links from the added sets to the earlier sets and to each other."""
+        return probe(self.sketches, self.index.bands.read(self.part + 1), self.index.hasher.setting.bands)
 
-    def commit(self, versions: DataFrame) -> None:
-        """Save the sets that the index lacks, and ``versions`` in the token store."""
-        self.index.bands.write(self.part, self._unseen)
-        self.index.store.write(self.part, versions)
+    def offers(self) -> Offers:
+        """Those of the links that a choice of best matches needs."""
+        return probe_for_best(self.sketches, self.index.bands.read(self.part + 1), self.index.hasher.setting.bands)
 
-    def _known_keys(self) -> DataFrame:
-        return restrict(self._indexed.select("set_key"), self._sketches.select("set_key"))
+    def earlier_holders(self, keys: DataFrame) -> DataFrame:
+        """``(id, rep)`` of the posts that held one of these sets before the addition."""
+        return self.index.store.holders(keys, self.part)

@@ -88,13 +88,13 @@ class TokenStore:
         return self.current().where((F.col("id") >= first) & (F.col("id") < first + count))
 
     def holders(self, keys: DataFrame, before: int | None = None) -> DataFrame:
-        """``(id, set_key)`` of the posts whose current token set, as of part ``before``, is among ``keys``."""
+        """``(id, rep)`` of the posts whose current token set ``rep``, as of part ``before``, is among ``keys``."""
         versions = self.log.read(before).select("id", "set_key", "msg_seq")
         held = materialize(restrict(versions, keys.toDF("set_key")))
         streamed = restrict(versions.where("msg_seq IS NOT NULL"), held.select("id"))
         latest = streamed.groupBy(F.col("id").alias("post")).agg(F.max("msg_seq").alias("latest"))
         replaced = F.expr("id = post AND NOT msg_seq <=> latest")
-        return held.join(latest.hint("rebalance"), replaced, "left_anti").select("id", "set_key")
+        return held.join(latest.hint("rebalance"), replaced, "left_anti").selectExpr("id", "set_key AS rep")
 
     def _claim(self, part: int) -> Folder:
         return self.folder / f"additions/part={part}"

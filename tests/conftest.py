@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from nearkin import build_session
+from tests.frames import table
 
 pytest.register_assert_rewrite("tests.brute_force", "tests.query_checks")
 
@@ -17,6 +18,7 @@ def spark(tmp_path_factory):
     conf = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
@@ -28,3 +30,14 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def posts(spark):
+    """Build ``(id, tokens)`` rows from a mapping whose values are token lists or space-separated words."""
+
+    def build(texts, id_type="bigint"):
+        rows = [(key, text.split() if isinstance(text, str) else text) for key, text in texts.items()]
+        return table(spark, rows, f"id {id_type}, tokens array<string>")
+
+    return build
