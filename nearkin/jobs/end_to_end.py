@@ -37,7 +37,8 @@ def match_months(
     prepare_months(spark, source, prepared.root.path, stop_words, [indexed, streamed])
     old, new = prepared.read(indexed), prepared.read(streamed)
 
-    index = SearchIndex.open_or_build(old.selectExpr("post_index AS id", "filtered AS tokens"), (folder / "index").path, hasher)
+    archive = old.selectExpr("post_index AS id", "filtered AS tokens")
+    index = SearchIndex.open_or_build(archive, (folder / "index").path, hasher)
 
     # A post of both months is sent as a new version of the indexed one, so that it cannot match itself.
     sent = new.join(old.selectExpr("post_id", "post_index AS old_index"), "post_id", "left").selectExpr(

@@ -41,17 +41,22 @@ def lsh_pairs(
 def exact_pairs(spark: SparkSession, source: str, output: str, threshold: float = COPY_LEVEL) -> DataFrame:
     """Write every pair of posts whose similarity reaches the threshold; 0 gives all pairs."""
     target = _new_folder(spark, output)
-    return target.write(exact_graph(read_posts(spark, source), threshold).pairs("sim").toDF("index_a", "index_b", "sim"))
+    pairs = exact_graph(read_posts(spark, source), threshold).pairs("sim")
+    return target.write(pairs.toDF("index_a", "index_b", "sim"))
 
 
-def cross_pairs(spark: SparkSession, source: str, archive: str, output: str, threshold: float = COPY_LEVEL) -> DataFrame:
+def cross_pairs(
+    spark: SparkSession, source: str, archive: str, output: str, threshold: float = COPY_LEVEL
+) -> DataFrame:
     """Write every pair of a post of one table and a post of another whose similarity reaches the threshold."""
     target = _new_folder(spark, output)
     graph = exact_cross_graph(read_posts(spark, source), read_posts(spark, archive), threshold)
     return target.write(graph.pairs("sim").toDF("post_index", "match_index", "sim"))
 
 
-def feed_pairs(spark: SparkSession, messages: str, archive: str, output: str, threshold: float = COPY_LEVEL) -> DataFrame:
+def feed_pairs(
+    spark: SparkSession, messages: str, archive: str, output: str, threshold: float = COPY_LEVEL
+) -> DataFrame:
     """Write every pair of a recorded message and another post of the archive that reaches the threshold."""
     target = _new_folder(spark, output)
     queries = materialize(as_queries(post_arrivals(Folder(spark, messages).read(schemas.ENVELOPE))))

@@ -39,7 +39,8 @@ def match_posts(
 
 def grow_index(spark: SparkSession, topic: str, index: str, output: str, until_idle: bool = False) -> StreamingQuery:
     """Log each arriving post's best match, and then add the post to the index."""
-    return GrowingIndexMatcher(spark, output, SearchIndex.open(spark, index)).start(open_topic(spark, topic), until_idle)
+    job = GrowingIndexMatcher(spark, output, SearchIndex.open(spark, index))
+    return job.start(open_topic(spark, topic), until_idle)
 
 
 def upsert_tokens(spark: SparkSession, topic: str, store: str, output: str, until_idle: bool = False) -> StreamingQuery:
@@ -59,13 +60,20 @@ def count_words(
     return WordCounts(spark, output, seconds, slide).start(open_topic(spark, topic), until_idle)
 
 
-def watch_match_rate(spark: SparkSession, topic: str, index: str, output: str, until_idle: bool = False) -> StreamingQuery:
+def watch_match_rate(
+    spark: SparkSession, topic: str, index: str, output: str, until_idle: bool = False
+) -> StreamingQuery:
     """Match arriving posts, and count the processed and matched ones of every ten seconds."""
     return MatchRates(spark, output, SearchIndex.open(spark, index)).start(open_topic(spark, topic), until_idle)
 
 
 def watch_bursts(
-    spark: SparkSession, topic: str, output: str, seconds: int = 30, threshold: float = COPY_LEVEL, until_idle: bool = False
+    spark: SparkSession,
+    topic: str,
+    output: str,
+    seconds: int = 30,
+    threshold: float = COPY_LEVEL,
+    until_idle: bool = False,
 ) -> StreamingQuery:
     """Log the pairs of similar posts that were sent shortly after each other."""
     return RecentPairs(spark, output, seconds, threshold).start(open_topic(spark, topic), until_idle)
@@ -90,7 +98,9 @@ def match_comments(
     return CommentMatcher(spark, output, MinHasher.of(LshSetting(k, r))).start(open_topic(spark, topic), until_idle)
 
 
-def watch_shards(spark: SparkSession, posts: str, comments: str, output: str, until_idle: bool = False) -> StreamingQuery:
+def watch_shards(
+    spark: SparkSession, posts: str, comments: str, output: str, until_idle: bool = False
+) -> StreamingQuery:
     """Track deliveries, offsets and peak load of each shard of the post and comment topics."""
     topics = combine_topics({"posts": open_topic(spark, posts), "comments": open_topic(spark, comments)})
     return ShardProgress(spark, output).start(topics, until_idle)

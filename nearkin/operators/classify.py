@@ -87,10 +87,12 @@ class TfIdfClassifier:
         unit = terms.withColumn("weight", (F.col("weight") / length).cast("decimal(12, 10)"))
         masses = unit.groupBy("token", "df", "label").agg(F.sum("weight").alias("mass"))
         # A token has one row per label here, however many posts hold it.
-        tokens = masses.groupBy("token", "df").agg(F.expr("collect_list(struct(label, mass)) AS masses"), F.sum("mass").alias("total"))
-        scale = idf("df", model.posts) * _WEIGHT_SCALE / (F.col("total") + _SMOOTHING)
-        votes = F.transform("masses", lambda m: F.struct(m["label"].alias("label"), (m["mass"] * scale).cast("bigint").alias("weight")))
-        return cls(materialize(tokens.select("token", votes.alias("votes"))), commonest_label(training))
+        tokens = masses.groupBy("token", "df").agg(
+            F.collect_list(F.struct("label", "mass")).alias("masses"),
+            (idf("df", model.posts) * _WEIGHT_SCALE / (F.sum("mass") + _SMOOTHING)).alias("scale"),
+        )
+        votes = "transform(masses, m -> struct(m.label, bigint(m.mass * scale) AS weight)) AS votes"
+        return cls(materialize(tokens.selectExpr("token", votes)), commonest_label(training))
 
     def predict(self, posts: DataFrame) -> DataFrame:
         """``(id, predicted)``: the label with the highest score, ties to the lowest."""

@@ -26,7 +26,7 @@ def decode_comments(messages: DataFrame) -> DataFrame:
     """Add ``status`` ('ok', 'deleted' or 'corrupt'), ``link_id`` and ``body`` to comment messages."""
     return _parsed(messages, schemas.COMMENT_MESSAGE).selectExpr(
         *messages.columns,
-        f"CASE WHEN message IS NULL THEN 'corrupt' WHEN message.body = '{DELETED}' THEN 'deleted' ELSE 'ok' END AS status",
+        f"if(message IS NULL, 'corrupt', if(message.body = '{DELETED}', 'deleted', 'ok')) AS status",
         "message.link_id",
         "message.body",
     )

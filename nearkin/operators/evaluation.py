@@ -25,7 +25,9 @@ from nearkin.settings import HashFamily, LshSetting
 MAX_SETTINGS = 63
 
 
-def precision_by_setting(posts: DataFrame, settings: Sequence[LshSetting], family: HashFamily | None = None) -> DataFrame:
+def precision_by_setting(
+    posts: DataFrame, settings: Sequence[LshSetting], family: HashFamily | None = None
+) -> DataFrame:
     """Per setting, the distinct ``candidates`` and how many of them are ``passing`` its threshold."""
     levels = [setting.threshold for setting in settings]
     counts = _candidate_counts(group_equal_sets(posts), settings, levels, family)
@@ -41,10 +43,8 @@ def recall_by_setting(
     levels = [setting.threshold if level is None else level for setting in settings]
     candidates = _candidate_counts(group_equal_sets(posts), settings, levels, family)
     links = exact_graph(posts, min(levels)).links.withColumn("pairs", post_pairs())
-    truth = _rows(
-        links,
-        [f"{number} AS setting_no, {_pairs_if(f'sim >= {least!r}D')} AS true_pairs" for number, least in enumerate(levels)],
-    )
+    reaching = [_pairs_if(f"sim >= {least!r}D") for least in levels]
+    truth = _rows(links, [f"{number} AS setting_no, {pairs} AS true_pairs" for number, pairs in enumerate(reaching)])
     return candidates.join(truth, "setting_no").selectExpr(
         "k",
         "r",
@@ -75,7 +75,8 @@ def compare_with_brute_force(posts: DataFrame, hasher: MinHasher) -> DataFrame:
     approaches = measured.withColumn("all_pairs", pairs_among("posts")).selectExpr(
         "posts",
         "all_pairs",
-        "stack(2, 'brute_force', all_pairs, true_pairs, 'lsh', candidates, found) AS (approach, pairs_to_score, pairs_found)",
+        "stack(2, 'brute_force', all_pairs, true_pairs, 'lsh', candidates, found) "
+        "AS (approach, pairs_to_score, pairs_found)",
     )
     return approaches.selectExpr(
         "approach", "posts", "pairs_to_score", "pairs_found", "try_divide(all_pairs, pairs_to_score) AS reduction"
@@ -107,19 +108,21 @@ def collision_curve(posts: DataFrame, hasher: MinHasher, level: float, bins: int
     )
 
 
-def signature_errors(posts: DataFrame, lengths: Sequence[int], level: float, family: HashFamily | None = None) -> DataFrame:
+def signature_errors(
+    posts: DataFrame, lengths: Sequence[int], level: float, family: HashFamily | None = None
+) -> DataFrame:
     """Per signature length ``k``, how far its estimate is off for the unequal pairs that reach ``level``."""
     hasher = MinHasher.of(LshSetting(max(lengths), max(lengths)), family)
     links = _signed_links(posts, hasher, level).links.where("rep_a != rep_b")
-    agreeing = links.select("sim", post_pairs().alias("pairs"), equal_positions("signature_a", "signature_b", lengths).alias("equal"))
-    errors = [f"abs(equal[{at}] / {k} - sim)" for at, k in enumerate(lengths)]
-    return _rows(
-        agreeing,
-        [
-            f"{k} AS k, {_pairs_if('true')} AS pairs, sum(pairs * {error}) / sum(pairs) AS mean_error, max({error}) AS max_error"
-            for k, error in zip(lengths, errors, strict=True)
-        ],
-    )
+    equal = equal_positions("signature_a", "signature_b", lengths)
+    rows = []
+    for at, k in enumerate(lengths):
+        error = f"abs(equal[{at}] / {k} - sim)"
+        rows.append(
+            f"{k} AS k, coalesce(sum(pairs), 0) AS pairs, "
+            f"sum(pairs * {error}) / sum(pairs) AS mean_error, max({error}) AS max_error"
+        )
+    return _rows(links.withColumns({"pairs": post_pairs(), "equal": equal}), rows)
 
 
 def neighbours_by_level(posts: DataFrame, percents: Sequence[int]) -> DataFrame:
@@ -139,7 +142,23 @@ def neighbours_by_level(posts: DataFrame, percents: Sequence[int]) -> DataFrame:
             for percent in percents
         ],
     )
-    return levels.selectExpr("level_pct", "pairs", "posts_matched", f"{total} - posts_matched AS posts_alone", "most_neighbours")
+    alone = f"{total} - posts_matched AS posts_alone"
+    return levels.selectExpr("level_pct", "pairs", "posts_matched", alone, "most_neighbours")
+
+
+def match_quality(matches: DataFrame, truth: DataFrame, bins: int = 10) -> DataFrame:
+    """Compare ``(id, match_id, sim)`` from an index with the same from an exact search, by the true similarity.
+
+    Per bin: the ``posts``, those ``matched`` at all, those ``matched_best``, and the mean similarity given up.
+    """
+    paired = truth.where("match_id IS NOT NULL").selectExpr("id", "sim AS best").join(matches, "id")
+    # The tiny addend keeps a fraction that lies exactly on a boundary from being rounded below it.
+    return paired.groupBy(F.expr(f"int({bins} * best + 1e-12D) AS sim_bin")).agg(
+        F.count("*").alias("posts"),
+        F.count("match_id").alias("matched"),
+        F.expr("count_if(sim = best) AS matched_best"),
+        F.expr("avg(best - coalesce(sim, 0)) AS mean_loss"),
+    )
 
 
 def _candidate_counts(

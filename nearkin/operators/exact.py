@@ -42,7 +42,9 @@ def exact_graph_of_sets(groups: Groups, threshold: float) -> SimilarityGraph:
     return _verified(groups, groups, _candidates_within(materialize(encode_within(groups.sets)), threshold), threshold)
 
 
-def exact_cross_graph(left: DataFrame, right: DataFrame, threshold: float, scope: Sequence[str] = ()) -> SimilarityGraph:
+def exact_cross_graph(
+    left: DataFrame, right: DataFrame, threshold: float, scope: Sequence[str] = ()
+) -> SimilarityGraph:
     """Link each left post to all right posts with ``sim >= threshold`` that agree with it in ``scope``."""
     _check(threshold, scope)
     left_groups, right_groups = group_across(left, right, scope)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from nearkin.functions.hashing import token_hash
 from nearkin.operators.graph import SimilarityGraph, link_sets, pairs_among
+from nearkin.operators.groups import lowest_ids
 from nearkin.operators.skew import pairs_within, parallelism
 from nearkin.scratch import materialize
 
@@ -17,7 +18,8 @@ def pairs_by_forums(graph: SimilarityGraph) -> DataFrame:
     Members carry ``forum``. Each group is reduced to its count per forum, and the counts are multiplied.
     """
     counts = materialize(graph.left.members.groupBy("rep", "forum").agg(F.count("*").alias("posts")))
-    cells = link_sets(graph.links.select("rep_a", "rep_b", "sim"), counts, counts).where("rep_a != rep_b OR forum_a <= forum_b")
+    links = graph.links.select("rep_a", "rep_b", "sim")
+    cells = link_sets(links, counts, counts).where("rep_a != rep_b OR forum_a <= forum_b")
     same_cell = F.expr("rep_a = rep_b AND forum_a = forum_b")
     weighted = cells.withColumn("n", F.when(same_cell, pairs_among("posts_a")).otherwise(F.expr("posts_a * posts_b")))
     forums = F.least("forum_a", "forum_b").alias("forum_a"), F.greatest("forum_a", "forum_b").alias("forum_b")
@@ -28,23 +30,22 @@ def pairs_by_forums(graph: SimilarityGraph) -> DataFrame:
     )
 
 
-def vocabulary_similarity(posts: DataFrame, bins: int = 2048) -> DataFrame:
+def vocabulary_similarity(posts: DataFrame, size: int = 1000) -> DataFrame:
     """``(forum_a, forum_b, estimate)``: the Jaccard similarity of all title words, for every two forums.
 
-    One-permutation hashing (Li, Owen and Zhang 2012) keeps the least token hash in each of ``bins``
-    ranges. That is a plain aggregation, so a forum sends at most ``bins`` rows per task, whatever its size.
-    The estimate is the share of equal minima among the bins that either forum fills.
+    A forum is sketched by its ``size`` lowest token hashes. The lowest hashes of two sketches together are a
+    random draw from the union of both vocabularies, and the estimate is the share of them that is in both
+    (Broder 1997). It is exact where the union has no more than ``size`` words.
     """
-    words = posts.select("forum", F.explode("tokens").alias("token")).dropna()
-    hashed = words.select(F.col("forum").alias("rep"), token_hash("token").alias("hash"))
-    minima = hashed.groupBy("rep", F.pmod("hash", F.lit(bins)).alias("bin")).agg(F.min("hash").alias("hash"))
-    sketches = materialize(minima.groupBy("rep").agg(F.collect_list("hash").alias("minima"), F.collect_list("bin").alias("bins")))
+    words = posts.select(F.col("forum").alias("rep"), F.explode("tokens").alias("token")).dropna()
+    sketches = materialize(lowest_ids(words.select("rep", token_hash("token").alias("id")).distinct(), "rep", size))
 
     # The report has a row for every two forums; their names are paired in tiles, and the sketches follow.
-    pairs = pairs_within(materialize(sketches.selectExpr("rep", "0 AS site")), ["site"], "rep")
-    pairs = pairs.repartition(parallelism(posts.sparkSession), "rep_a")
-    return link_sets(pairs, sketches, sketches).selectExpr(
+    pairs = pairs_within(sketches.selectExpr("rep", "explode(array(0)) AS site"), ["site"], "rep")
+    paired = link_sets(pairs.repartition(parallelism(posts.sparkSession), "rep_a"), sketches, sketches)
+    drawn = paired.withColumn("draw", F.slice(F.sort_array(F.array_union("leaders_a", "leaders_b")), 1, size))
+    return drawn.selectExpr(
         "rep_a AS forum_a",
         "rep_b AS forum_b",
-        "size(array_intersect(minima_a, minima_b)) / size(array_union(bins_a, bins_b)) AS estimate",
+        "size(array_intersect(draw, array_intersect(leaders_a, leaders_b))) / size(draw) AS estimate",
     )

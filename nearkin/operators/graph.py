@@ -64,7 +64,7 @@ class SimilarityGraph:
             rows = lookup(rows, suffixed(slices, f"_{side}"), [f"rep_{side}", f"slice_{side}"], "left")
         rows = rows.repartition(parallelism(rows.sparkSession), "rep_a", "slice_a", "rep_b", "slice_b")
         for side in "ab":
-            rows = rows.withColumn(f"id_{side}", F.expr(f"explode(if(copies_{side} = 1, array(rep_{side}), ids_{side}))"))
+            rows = rows.selectExpr("*", f"explode(if(copies_{side} = 1, array(rep_{side}), ids_{side})) AS id_{side}")
         if not self.is_self_join:
             return rows.select("id_a", "id_b", *scores)
         once = rows.where("rep_a != rep_b OR id_a < id_b")

@@ -68,7 +68,7 @@ def _extended(keys: DataFrame, condition: Column) -> DataFrame:
     """All keys as they are, and those that meet the condition also with each token of their tail added."""
     steps = keys.withColumn("step", F.explode(F.sequence(F.lit(0), F.when(condition, F.size("tail")).otherwise(0))))
     longer = {
-        "rest": "CASE WHEN step = 0 THEN rest WHEN depth = 1 THEN tail[step - 1] ELSE xxhash64(rest, tail[step - 1]) END",
+        "rest": "if(step = 0, rest, if(depth = 1, tail[step - 1], xxhash64(rest, tail[step - 1])))",
         "depth": "depth + int(step > 0)",
         "tail": "slice(tail, step + 1, set_size)",
     }
@@ -82,7 +82,8 @@ def _shortest(keys: DataFrame, count: int) -> DataFrame:
 
 def _with_floor(sets: DataFrame, leaders: DataFrame, count: int) -> DataFrame:
     """Add ``floor``: a similarity that ``count`` leaders of one of the set's tokens are sure to reach."""
-    full = leaders.groupBy("first").agg(F.max("set_size").alias("longest"), F.count("*").alias("n")).where(F.col("n") == count)
+    longest = leaders.groupBy("first").agg(F.max("set_size").alias("longest"), F.count("*").alias("leaders"))
+    full = longest.where(F.col("leaders") == count)
     tokens = sets.selectExpr("rep", "set_size", "explode(tokens) AS first").join(full.hint("rebalance"), "first")
     floors = tokens.groupBy("rep").agg(F.expr("max(1 / (set_size + longest - 1)) AS floor"))
     return sets.join(floors, "rep", "left").fillna({"floor": 0.0})

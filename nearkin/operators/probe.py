@@ -117,7 +117,8 @@ def probe_for_best(sketches: DataFrame, index: DataFrame, bands: int) -> Offers:
     asking = keys.join(crowded, "bucket").selectExpr("set_key AS rep_a", "bucket")
     pairs = pairs_across(asking, pools.selectExpr("rep AS rep_b", "bucket"), ["bucket"])
     pool_links = with_jaccard(link_sets(pairs, sketches.withColumnRenamed("set_key", "rep"), pools))
-    return Offers(links.union(pool_links.where("overlap > 0").select(*_LINK)), pooled.selectExpr("set_key AS rep", "rep AS pool"))
+    links = links.union(pool_links.where("overlap > 0").select(*_LINK))
+    return Offers(links, pooled.selectExpr("set_key AS rep", "rep AS pool"))
 
 
 def linked_posts(links: DataFrame, left: DataFrame, right: DataFrame) -> DataFrame:

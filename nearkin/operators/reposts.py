@@ -24,7 +24,8 @@ from nearkin.scratch import materialize
 def earliest_sources(posts: DataFrame, threshold: float) -> DataFrame:
     """``(id, source_id, sim, same_author)``: for posts with ``author_id``, the earliest earlier similar post."""
     graph = exact_graph(_in_time_order(posts, inside=["author_id"]), threshold)
-    earliest = graph.directed("sim").groupBy(F.col("rep_a").alias("rep")).agg(F.expr("min(struct(rep_b AS post, sim)) AS source"))
+    source = F.expr("min(struct(rep_b AS post, sim)) AS source")
+    earliest = graph.directed("sim").groupBy(F.col("rep_a").alias("rep")).agg(source)
     copies = lookup(graph.left.members, earliest, "rep").where("source.post < id")
     return copies.selectExpr(
         "id.id", "source.post.id AS source_id", "source.sim", "id.author_id = source.post.author_id AS same_author"
@@ -52,7 +53,9 @@ def repost_chains(posts: DataFrame, threshold: float) -> DataFrame:
     )
 
 
-def copied_bodies(submissions: DataFrame, stop_words: Collection[str], hasher: MinHasher, threshold: float) -> DataFrame:
+def copied_bodies(
+    submissions: DataFrame, stop_words: Collection[str], hasher: MinHasher, threshold: float
+) -> DataFrame:
     """``(id_a, id_b, body_sim, title_sim)`` of the posts with similar bodies, whatever their titles."""
     latest = without_deleted(latest_fetch(submissions, "title", "selftext"), "selftext").where("selftext != ''")
     texts = F.transform(F.array("selftext", "title"), lambda text: tokenize(text, stop_words))
@@ -60,7 +63,8 @@ def copied_bodies(submissions: DataFrame, stop_words: Collection[str], hasher: M
     titles = posts.selectExpr("id", "texts[1] AS title")
     pairs = similar_pairs(posts.selectExpr("id", "texts[0] AS tokens"), hasher, threshold)
     titled = pairs.join(suffixed(titles, "_a"), "id_a").join(suffixed(titles, "_b"), "id_b")
-    return titled.select("id_a", "id_b", F.col("sim").alias("body_sim"), jaccard("title_a", "title_b").alias("title_sim"))
+    title_sim = jaccard("title_a", "title_b").alias("title_sim")
+    return titled.select("id_a", "id_b", F.col("sim").alias("body_sim"), title_sim)
 
 
 def _in_time_order(posts: DataFrame, inside: Collection[str] = (), beside: Collection[str] = ()) -> DataFrame:

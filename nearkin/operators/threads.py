@@ -44,9 +44,8 @@ def score_against_titles(comments: DataFrame, titles: DataFrame, stop_words: Col
     once = without_deleted(comments, "body").select("comment_id", "link_id", "body").distinct()
     bodies = once.select("comment_id", "link_id", tokenize("body", stop_words).alias("body"))
     paired = lookup(bodies, titles.selectExpr("id AS link_id", "tokens AS title"), "link_id")
-    return paired.select(
-        "comment_id", "link_id", jaccard("body", "title").alias("sim"), bag_overlap("body", "title").alias("bag_overlap")
-    )
+    scores = jaccard("body", "title").alias("sim"), bag_overlap("body", "title").alias("bag_overlap")
+    return paired.select("comment_id", "link_id", *scores)
 
 
 def copied_comments(comments: DataFrame, threshold: float) -> DataFrame:
@@ -70,7 +69,8 @@ def recommend_unseen(comments: DataFrame, graph: SimilarityGraph, count: int) ->
     seen = materialize(visits.join(members, "id").drop("id"))
     seen_groups = materialize(seen.groupBy("author_id", "rep").agg(F.count("*").alias("n_seen")))
 
-    reached = pairs_across(seen_groups.selectExpr("author_id", "rep AS rep_a"), materialize(graph.directed("sim")), ["rep_a"])
+    links = materialize(graph.directed("sim"))
+    reached = pairs_across(seen_groups.selectExpr("author_id", "rep AS rep_a"), links, ["rep_a"])
     liked = reached.groupBy("author_id", F.col("rep_b").alias("rep"), "copies_b").agg(F.max("sim").alias("sim"))
     starts = members.where("id = rep").selectExpr("rep", "position AS start")
     wanted = f"least(copies_b, coalesce(n_seen, 0) + {count})"

@@ -62,12 +62,14 @@ LSH_SCORED_CANDIDATES_SQL = f"""
 
 def one_partner_per_post(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cheap mode of batch search: only each post's lowest later candidate is scored."""
-    return lsh.one_partner(hashed_posts(spark, data_dir), stored_hasher(spark, data_dir)).toDF("index_a", "index_b", "sim")
+    partners = lsh.one_partner(hashed_posts(spark, data_dir), stored_hasher(spark, data_dir))
+    return partners.toDF("index_a", "index_b", "sim")
 
 
 ONE_PARTNER_PER_POST_SQL = f"""
     WITH {candidates_sql()}
-    SELECT id_a AS index_a, min(id_b) AS index_b, arg_min(sim, id_b) AS sim FROM candidates WHERE id_a < id_b GROUP BY id_a
+    SELECT id_a AS index_a, min(id_b) AS index_b, arg_min(sim, id_b) AS sim
+    FROM candidates WHERE id_a < id_b GROUP BY id_a
 """
 
 
@@ -79,7 +81,8 @@ def best_candidate_per_post(spark: SparkSession, data_dir: str) -> DataFrame:
 
 BEST_CANDIDATE_PER_POST_SQL = f"""
     WITH {candidates_sql()}
-    SELECT id AS post_index, count(id_b) AS n_candidates, first(id_b ORDER BY sim DESC, id_b) AS match_index, max(sim) AS sim
+    SELECT id AS post_index, count(id_b) AS n_candidates,
+           first(id_b ORDER BY sim DESC, id_b) AS match_index, max(sim) AS sim
     FROM posts LEFT JOIN candidates ON id = id_a GROUP BY id
 """
 

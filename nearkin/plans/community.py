@@ -43,7 +43,9 @@ def repost_chains(spark: SparkSession, data_dir: str) -> DataFrame:
 
 REPOST_CHAINS_SQL = f"""
     WITH RECURSIVE {_LINKS_SQL},
-    parents AS (SELECT a.id AS id, first(b.id ORDER BY sim DESC, b.created_at, b.id) AS parent_id FROM sources GROUP BY a.id),
+    parents AS (
+        SELECT a.id AS id, first(b.id ORDER BY sim DESC, b.created_at, b.id) AS parent_id FROM sources GROUP BY a.id
+    ),
     chains(id, parent_id, root_id, hops) AS (
         SELECT id, NULL::VARCHAR, id, 0::BIGINT FROM posts ANTI JOIN parents USING (id) WHERE created_at IS NOT NULL
         UNION ALL SELECT p.id, p.parent_id, root_id, hops + 1 FROM chains c JOIN parents p ON p.parent_id = c.id
@@ -145,7 +147,8 @@ COPIED_COMMENTS_IN_THREAD_SQL = f"""
 def recommend_posts_to_commenters(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
     """For each commenter, the unseen posts whose titles most resemble those they commented on."""
     graph = exact_graph(titles(spark, data_dir), COPY_LEVEL)
-    return threads.recommend_unseen(read_table(spark, data_dir, "post_comments"), graph, count).withColumnRenamed("id", "post_id")
+    comments = read_table(spark, data_dir, "post_comments")
+    return threads.recommend_unseen(comments, graph, count).withColumnRenamed("id", "post_id")
 
 
 RECOMMEND_POSTS_TO_COMMENTERS_SQL = f"""
@@ -155,6 +158,7 @@ RECOMMEND_POSTS_TO_COMMENTERS_SQL = f"""
         SELECT author_id, id_b AS post_id, max(sim) AS sim FROM seen JOIN scored ON post_id = id_a
         WHERE sim >= {COPY_LEVEL} GROUP BY ALL
     )
-    SELECT author_id, post_id, (row_number() OVER (PARTITION BY author_id ORDER BY sim DESC, post_id))::INT AS place, sim
+    SELECT author_id, post_id,
+           (row_number() OVER (PARTITION BY author_id ORDER BY sim DESC, post_id))::INT AS place, sim
     FROM liked ANTI JOIN seen USING (author_id, post_id) QUALIFY place <= 5
 """

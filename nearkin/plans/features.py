@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from nearkin.operators import classify, tfidf
 from nearkin.plans.inputs import ARCHIVE_SQL, TITLES_SQL, archive, scored_sql, titles
@@ -20,6 +22,13 @@ def hashed_tf_idf(spark: SparkSession, data_dir: str, features: int = 20) -> Dat
     return tfidf.hashed_tf_idf(posts, features).select("post_index", "feature_no", "post_id", "tokens", "tf", "weight")
 
 
+def tf_idf_vectors(spark: SparkSession, data_dir: str, features: int = 20) -> DataFrame:
+    """Each archive post's Spark ML vectors of hashed counts and of TF-IDF weights, shown as arrays."""
+    posts = read_table(spark, data_dir, "post_tokens").withColumnRenamed("filtered", "tokens")
+    arrays = (vector_to_array(F.col(name)).alias(name) for name in ("raw_features", "features"))
+    return tfidf.tf_idf_vectors(posts, features).select("post_index", "post_id", *arrays)
+
+
 def frequent_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tokens in at least one of a thousand archive posts, which act like stop words."""
     return tfidf.frequent_tokens(archive(spark, data_dir))
@@ -67,7 +76,8 @@ KNN_SIZE_SELECTION_SQL = f"""
         FROM sizes LEFT JOIN (SELECT * FROM winners SEMI JOIN tests USING (id, forum)) USING (n_neighbours)
         GROUP BY n_neighbours
     )
-    SELECT *, correct / nullif(tested, 0) AS accuracy, row_number() OVER (ORDER BY correct DESC, n_neighbours) = 1 AS chosen
+    SELECT *, correct / nullif(tested, 0) AS accuracy,
+           row_number() OVER (ORDER BY correct DESC, n_neighbours) = 1 AS chosen
     FROM scores
 """
 

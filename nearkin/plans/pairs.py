@@ -39,13 +39,15 @@ def exact_similar_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 EXACT_SIMILAR_PAIRS_SQL = f"""
-    WITH {_SCORED_SQL} SELECT id_a AS index_a, id_b AS index_b, sim FROM scored WHERE id_a < id_b AND sim >= {COPY_LEVEL}
+    WITH {_SCORED_SQL}
+    SELECT id_a AS index_a, id_b AS index_b, sim FROM scored WHERE id_a < id_b AND sim >= {COPY_LEVEL}
 """
 
 
 def signature_only_pairs(spark: SparkSession, data_dir: str, threshold: float = 0.7) -> DataFrame:
     """Similar archive posts as judged by their signatures, without fetching tokens."""
-    return lsh.estimated_pairs(archive(spark, data_dir), MinHasher.of(), threshold).toDF("index_a", "index_b", "estimate")
+    pairs = lsh.estimated_pairs(archive(spark, data_dir), MinHasher.of(), threshold)
+    return pairs.toDF("index_a", "index_b", "estimate")
 
 
 def bag_overlap_pairs(spark: SparkSession, data_dir: str, threshold: float = 0.375) -> DataFrame:
@@ -55,7 +57,8 @@ def bag_overlap_pairs(spark: SparkSession, data_dir: str, threshold: float = 0.3
 
 BAG_OVERLAP_PAIRS_SQL = f"""
     WITH {ARCHIVE_SQL},
-    terms AS (SELECT *, count(*) AS tf FROM (SELECT id, len(tokens) AS n, unnest(tokens) AS token FROM posts) GROUP BY ALL)
+    words AS (SELECT id, len(tokens) AS n, unnest(tokens) AS token FROM posts),
+    terms AS (SELECT *, count(*) AS tf FROM words GROUP BY ALL)
     SELECT a.id AS index_a, b.id AS index_b, sum(least(a.tf, b.tf)) / (a.n + b.n) AS bag_overlap
     FROM terms a JOIN terms b USING (token) WHERE a.id < b.id
     GROUP BY a.id, b.id, a.n, b.n HAVING bag_overlap >= 0.375
@@ -70,11 +73,9 @@ def tf_idf_cosine_pairs(spark: SparkSession, data_dir: str, threshold: float = 0
 TF_IDF_COSINE_PAIRS_SQL = f"""
     WITH {ARCHIVE_SQL},
     terms AS (SELECT *, count(*) AS tf FROM (SELECT id, unnest(tokens) AS token FROM posts) GROUP BY ALL),
-    weights AS (
-        SELECT id, token, tf * ln(((SELECT count(*) FROM stored) + 1) / (count(*) OVER (PARTITION BY token) + 1)) AS weight
-        FROM terms
-    ),
-    unit AS (SELECT id, token, weight / sqrt(sum(weight * weight) OVER (PARTITION BY id)) AS x FROM weights WHERE weight > 0)
+    counted AS (SELECT *, count(*) OVER (PARTITION BY token) AS df, (SELECT count(*) FROM stored) AS n FROM terms),
+    weights AS (SELECT id, token, tf * ln((n + 1) / (df + 1)) AS weight FROM counted WHERE df < n),
+    unit AS (SELECT id, token, weight / sqrt(sum(weight * weight) OVER (PARTITION BY id)) AS x FROM weights)
     SELECT a.id AS index_a, b.id AS index_b, sum(a.x * b.x) AS cosine
     FROM unit a JOIN unit b USING (token) WHERE a.id < b.id GROUP BY ALL HAVING cosine >= 0.8
 """
@@ -83,14 +84,17 @@ TF_IDF_COSINE_PAIRS_SQL = f"""
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Similar long documents in any language, from their whole raw texts."""
     tokens = token_set(tokenize("text", stop_words(spark, data_dir))).alias("tokens")
-    documents = materialize(spread(read_table(spark, data_dir, "documents")).select(F.col("doc_id").alias("id"), tokens))
+    texts = spread(read_table(spark, data_dir, "documents"))
+    documents = materialize(texts.select(F.col("doc_id").alias("id"), tokens))
     return lsh.similar_pairs(documents, MinHasher.of(DOCUMENT_SETTING))
 
 
 def equal_token_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each archive post, the group of posts with exactly its token set."""
     members = group_alike(with_token_sets(archive(spark, data_dir))).members
-    return members.selectExpr("id AS post_index", "rep AS first_index", "copies AS group_size", "bigint(set_size) AS set_size")
+    return members.selectExpr(
+        "id AS post_index", "rep AS first_index", "copies AS group_size", "bigint(set_size) AS set_size"
+    )
 
 
 EQUAL_TOKEN_SETS_SQL = f"""
@@ -123,7 +127,8 @@ def widening_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similar_post_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Families of archive posts: all those that a chain of similar pairs connects."""
-    return post_families(exact_graph(archive(spark, data_dir), COPY_LEVEL)).toDF("post_index", "group_index", "group_size")
+    families = post_families(exact_graph(archive(spark, data_dir), COPY_LEVEL))
+    return families.toDF("post_index", "group_index", "group_size")
 
 
 SIMILAR_POST_GROUPS_SQL = f"""

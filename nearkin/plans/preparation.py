@@ -60,13 +60,15 @@ def stable_post_index_map(spark: SparkSession, data_dir: str, start_index: int =
 
 STABLE_POST_INDEX_MAP_SQL = f"""
     WITH {TITLES_SQL}
-    SELECT post_id, {START_INDEX} + row_number() OVER (ORDER BY post_id) - 1 AS post_index, tokens AS filtered FROM latest
+    SELECT post_id, {START_INDEX} + row_number() OVER (ORDER BY post_id) - 1 AS post_index, tokens AS filtered
+    FROM latest
 """
 
 
 def load_token_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive's token lists as read back from the token store."""
-    return archive_store(spark, data_dir).current().selectExpr("id AS post_index", "tokens", "bigint(size(tokens)) AS n_tokens")
+    posts = archive_store(spark, data_dir).current()
+    return posts.selectExpr("id AS post_index", "tokens", "bigint(size(tokens)) AS n_tokens")
 
 
 LOAD_TOKEN_STORE_SQL = f"WITH {ARCHIVE_SQL} SELECT id AS post_index, tokens, len(tokens) AS n_tokens FROM stored"

@@ -6,27 +6,31 @@ from pyspark.sql import DataFrame, SparkSession
 
 from nearkin.jobs import indexing, search
 from nearkin.operators import matching
-from nearkin.operators.graph import neighbour_rows
+from nearkin.operators.evaluation import match_quality
+from nearkin.operators.graph import best_match, neighbour_rows
 from nearkin.operators.lsh import MinHasher
 from nearkin.operators.nearest import nearest_neighbours
 from nearkin.operators.probe import sketch_sets
 from nearkin.plans.inputs import ARCHIVE_SQL, ARRIVALS_SQL, archive, archive_index, new_posts, scored_sql, stop_words
-from nearkin.scratch import materialize, scratch_folder
+from nearkin.scratch import concurrently, materialize, scratch_folder
 from nearkin.settings import COPY_LEVEL, DEFAULT_SETTING
 from nearkin.sources.search_index import SearchIndex
 from nearkin.sources.tables import table_path
 
 _MATCHES_SQL = f"""{ARCHIVE_SQL}, {ARRIVALS_SQL}, {scored_sql("arrivals", "posts")},
     matches AS (
-        SELECT msg_seq, post_index, id_b AS match_index, sim FROM scored JOIN arrivals ON id = id_a WHERE id_b != post_index
+        SELECT msg_seq, post_index, id_b AS match_index, sim
+        FROM scored JOIN arrivals ON id = id_a WHERE id_b != post_index
     )"""
 
 
 def build_search_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every archive post's bucket in every band, from an index that was saved and loaded again."""
     path = scratch_folder(spark, "index")
-    indexing.build_index(spark, table_path(data_dir, "post_tokens"), path, hash_family=table_path(data_dir, "hash_family"))
-    return SearchIndex.open(spark, path, DEFAULT_SETTING).post_bands().selectExpr("id AS post_index", "band", "band_hash")
+    source, family = table_path(data_dir, "post_tokens"), table_path(data_dir, "hash_family")
+    indexing.build_index(spark, source, path, hash_family=family)
+    bands = SearchIndex.open(spark, path, DEFAULT_SETTING).post_bands()
+    return bands.selectExpr("id AS post_index", "band", "band_hash")
 
 
 def compact_growing_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,13 +39,16 @@ def compact_growing_index(spark: SparkSession, data_dir: str) -> DataFrame:
     versions = new_posts(spark, data_dir).selectExpr("post_index AS id", "tokens", "id AS msg_seq")
     index.add("recorded post feed", versions)
     bands = indexing.compact_index(spark, index.path).post_bands()
-    return bands.selectExpr("id AS post_index", "band", "band_hash", "msg_seq AS last_seq", "bigint(set_size) AS set_size")
+    return bands.selectExpr(
+        "id AS post_index", "band", "band_hash", "msg_seq AS last_seq", "bigint(set_size) AS set_size"
+    )
 
 
 def index_probe_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each new post, the other posts in its buckets of the saved index."""
     queries = new_posts(spark, data_dir)
-    pairs = archive_index(spark, data_dir).candidates(queries).join(queries.selectExpr("id AS id_a", "post_index"), "id_a")
+    candidates = archive_index(spark, data_dir).candidates(queries)
+    pairs = candidates.join(queries.selectExpr("id AS id_a", "post_index"), "id_a")
     return pairs.where("id_b != post_index").selectExpr(
         "id_a AS msg_seq", "post_index", "id_b AS candidate_index", "shared_bands AS bands_hit"
     )
@@ -73,7 +80,8 @@ EXACT_NEAREST_POSTS_SQL = f"""
 def match_with_exact_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each new post's match from the bands or, where they propose none, from an exact search."""
     queries, corpus = new_posts(spark, data_dir), archive(spark, data_dir)
-    return _match_columns(matching.with_exact_fallback(_banded_matches(queries, corpus), queries, corpus, own="post_index"))
+    matches = _banded_matches(queries, corpus)
+    return _match_columns(matching.with_exact_fallback(matches, queries, corpus, own="post_index"))
 
 
 def match_with_popular_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,6 +90,15 @@ def match_with_popular_fallback(spark: SparkSession, data_dir: str) -> DataFrame
     return _match_columns(matching.with_popular_fallback(matches, own="post_index"))
 
 
+def online_match_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the bands lead a new post to its true best match, by tenths of that match's similarity."""
+    queries, corpus = new_posts(spark, data_dir), archive(spark, data_dir)
+    matches, nearest = concurrently(
+        spark, lambda: _banded_matches(queries, corpus), lambda: nearest_neighbours(queries, corpus, 1, "post_index")
+    )
+    return match_quality(matches, best_match(nearest))
+
+
 def merge_month_into_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of similar titles after all months were merged into it, one at a time."""
     source, output = table_path(data_dir, "submissions"), scratch_folder(spark, "monthly-pairs")

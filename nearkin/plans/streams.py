@@ -47,6 +47,18 @@ STREAM_DECODE_POSTS_SQL = f"""
 """
 
 
+def stream_quarantined_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The corrupt messages of the post topic, as set aside for their sender to repair."""
+    return _replayed(spark, data_dir, PostJob).quarantine.read().select("msg_seq", "shard", "shard_offset", "payload")
+
+
+STREAM_QUARANTINED_POSTS_SQL = f"""
+    WITH {ARRIVALS_SQL}
+    SELECT DISTINCT msg_seq, shard, shard_offset, payload FROM post_feed JOIN decoded USING (msg_seq)
+    WHERE tokens IS NULL
+"""
+
+
 def stream_best_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main online search: each arriving post's most similar post in the frozen index of the archive."""
     index = archive_index(spark, data_dir, inputs.stored_hasher(spark, data_dir))
@@ -87,8 +99,10 @@ def stream_idf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 STREAM_IDF_WEIGHTS_SQL = f"""
     WITH {ARCHIVE_SQL}, {ARRIVALS_SQL},
-    model AS (SELECT token, count(*) AS df FROM (SELECT unnest(list_distinct(tokens)) AS token FROM stored) GROUP BY token),
-    terms AS (SELECT *, count(*) AS tf FROM (SELECT msg_seq, unnest(tokens) AS token, post_index FROM arrivals) GROUP BY ALL)
+    held AS (SELECT unnest(list_distinct(tokens)) AS token FROM stored),
+    model AS (SELECT token, count(*) AS df FROM held GROUP BY token),
+    words AS (SELECT msg_seq, unnest(tokens) AS token, post_index FROM arrivals),
+    terms AS (SELECT *, count(*) AS tf FROM words GROUP BY ALL)
     SELECT terms.*, tf * ln(((SELECT count(*) FROM stored) + 1) / (coalesce(df, 0) + 1)) AS weight
     FROM terms LEFT JOIN model USING (token)
 """
@@ -135,7 +149,8 @@ def stream_comment_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_shard_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per shard of both topics: deliveries, messages, offsets read and missing, and the peak load."""
     job = ShardProgress(spark, scratch_folder(spark, "stream"))
-    deliveries = (deliver(read_table(spark, data_dir, name), job.folder / name) for name in ("post_feed", "comment_feed"))
+    names = "post_feed", "comment_feed"
+    deliveries = (deliver(read_table(spark, data_dir, name), job.folder / name) for name in names)
     for posts, comments in zip(*deliveries, strict=True):
         job.catch_up(combine_topics({"posts": posts, "comments": comments}))
     return job.report()

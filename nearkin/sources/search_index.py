@@ -70,7 +70,8 @@ class SearchIndex:
             save_hasher(version, hasher)
             store = TokenStore.create(version, posts)
             index = cls(path, version, hasher)
-            concurrently(version.spark, lambda: store.fill(posts), lambda: index.bands.write(0, sketch_sets(posts, hasher)))
+            sketches = sketch_sets(posts, hasher)
+            concurrently(version.spark, lambda: store.fill(posts), lambda: index.bands.write(0, sketches))
         return index
 
     @classmethod

@@ -50,7 +50,8 @@ class SignatureIndex:
         sizes = self.groups.sets.select("rep", "copies")
         links = link_sets(candidate_pairs(self.groups, self.bands, self.hasher.setting.bands), sizes, sizes)
         counts = SimilarityGraph(self.groups, self.groups, links).neighbour_counts().drop("copies")
-        return self.groups.members.join(counts, "rep", "left").selectExpr("id", "coalesce(n_neighbours, 0) AS n_candidates")
+        counted = self.groups.members.join(counts, "rep", "left")
+        return counted.selectExpr("id", "coalesce(n_neighbours, 0) AS n_candidates")
 
     @classmethod
     def _save(cls, groups: Groups, path: str, hasher: MinHasher) -> SignatureIndex:
@@ -58,6 +59,7 @@ class SignatureIndex:
         with Folder(spark, path).next_version() as version:
             save_hasher(version, hasher)
             signed = (version / "signatures").write(groups.sets)
-            (version / "bands").write(signed.select("rep", band_hashes("signature", hasher.setting).alias("band_hashes")))
+            bands = band_hashes("signature", hasher.setting).alias("band_hashes")
+            (version / "bands").write(signed.select("rep", bands))
             (version / "members").write(groups.members)
         return cls.open(spark, path)

@@ -25,7 +25,8 @@ class TokenStore:
     def __init__(self, folder: Folder) -> None:
         self.folder = folder
         self.id_type = folder.read_note(_NOTE)["id_type"]
-        self.log = PartLog(folder / "tokens", f"id {self.id_type}, tokens array<string>, set_key binary, msg_seq bigint")
+        schema = f"id {self.id_type}, tokens array<string>, set_key binary, msg_seq bigint"
+        self.log = PartLog(folder / "tokens", schema)
 
     @classmethod
     def load(cls, posts: DataFrame, path: str) -> TokenStore:

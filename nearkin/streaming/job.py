@@ -78,7 +78,8 @@ class MessageJob(StreamJob):
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         decoded = self.decode(unseen(batch, self.received, batch_id, ["msg_seq"]).distinct())
-        received = self.received.write(batch_id, decoded.withColumn("payload", F.expr("if(status = 'corrupt', payload, NULL)")))
+        decoded = decoded.withColumn("payload", F.expr("if(status = 'corrupt', payload, NULL)"))
+        received = self.received.write(batch_id, decoded)
         concurrently(
             self.spark,
             lambda: self.handle(received.where("status = 'ok'"), batch_id),

@@ -14,7 +14,8 @@ from nearkin.streaming.windows import window_start
 
 def combine_topics(topics: Mapping[str, DataFrame]) -> DataFrame:
     """One stream of several named topics, with the name in ``topic``."""
-    return reduce(DataFrame.unionByName, (messages.withColumn("topic", F.lit(name)) for name, messages in topics.items()))
+    named = (messages.withColumn("topic", F.lit(name)) for name, messages in topics.items())
+    return reduce(DataFrame.unionByName, named)
 
 
 class ShardProgress(StreamJob):

@@ -21,7 +21,8 @@ def open_topic(spark: SparkSession, source: str, **options: str) -> DataFrame:
         servers, _, topic = source.removeprefix("kafka://").partition("/")
         if not servers or not topic:
             raise ValueError(f"expected kafka://<servers>/<topic>, not {source}")
-        return from_kafka(reader.format("kafka").option("kafka.bootstrap.servers", servers).option("subscribe", topic).load())
+        reader = reader.format("kafka").option("kafka.bootstrap.servers", servers).option("subscribe", topic)
+        return from_kafka(reader.load())
     reader = reader.option("recursiveFileLookup", "true")
     if source.startswith("lines:"):
         return from_lines(reader.text(source.removeprefix("lines:")))

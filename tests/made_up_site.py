@@ -85,10 +85,11 @@ def _archives(rng, size):
     lists = token_lists(size, 1)
     indexes = [0, -5, 2**40, 2**63 - 1, -(2**63), *rng.sample(range(1, 2 * len(lists)), len(lists) - 5)]
     hashes = {None: None, "free": -(2**63), "stuff": 2**63 - 1, "a": 5, "ab": 5 + 2**31 - 1, "a b": 5}
-    hashed = [tokens and [hashes.setdefault(token, rng.getrandbits(64) - 2**63) for token in tokens] for tokens in lists]
+    hashed = [words and [hashes.setdefault(word, rng.getrandbits(64) - 2**63) for word in words] for words in lists]
     buckets = [((band, 9), indexes[piece : size // 3 : 2]) for band in range(3) for piece in (0, 1, 1)]
     buckets += [((n % 40, n // 2), [1000 + n, 1001 + n, 1000 + n]) for n in range(size // 2)]
-    buckets += [((5, 5), None), ((5, 6), []), ((5, 7), [None]), ((None, 1), [1, 2]), ((1, None), [3]), ((6, -1), [7777])]
+    buckets += [((5, 5), None), ((5, 6), []), ((5, 7), [None]), ((None, 1), [1, 2]), ((1, None), [3])]
+    buckets += [((6, -1), [7777])]
     return {
         "post_tokens": [(index, f"a{index % 50}", tokens) for index, tokens in zip(indexes, lists, strict=True)],
         "hashed_posts": list(zip(indexes, hashed, strict=True)),
@@ -131,7 +132,7 @@ def _feeds(rng, size):
 
     indexes = [0, 2**63 - 1, 77] * (size // 6) + list(range(3 * size))
     posts = [
-        json.dumps({"text": tokens, "index": rng.choice(indexes), "extra": {}}, ensure_ascii=n % 2 == 0) + "\n" * (n % 2)
+        json.dumps({"text": tokens, "index": rng.choice(indexes), "x": {}}, ensure_ascii=n % 2 == 0) + "\n" * (n % 2)
         for n, tokens in enumerate(token_lists(size, 6))
     ]
     wrong = [{"index": index, "text": ["a"]} for index in ("7", 1.5, None, 2**63, True)]

@@ -229,7 +229,8 @@ def check_lsh_band_keys(rows, site):
 def check_lsh_parameter_sweep(rows, site):
     assert len(keyed(rows, 2)) == 9
     # Copies are proposed or missed together, so the counts vary with the square of each pair's weight.
-    weights = Counter((frozenset(site.archive.sets[key] for key in pair), sim) for pair, sim in site.archive_pairs.items())
+    sets = site.archive.sets
+    weights = Counter((frozenset([sets[a], sets[b]]), sim) for (a, b), sim in site.archive_pairs.items())
     shapes = Counter((sim, weight) for (_, sim), weight in weights.items())
     for k, r, threshold, candidates, passing, precision in rows:
         assert threshold == pytest.approx((r / k) ** (1 / r))
@@ -364,6 +365,23 @@ def check_hashed_tf_idf(rows, site):
         assert max(Counter(feature.values()).values()) <= len(feature) / 10
 
 
+def check_tf_idf_vectors(rows, site):
+    assert {row.post_index: sum(row.raw_features) for row in rows} == {i: len(bag) for i, bag in site.lists.items()}
+    posts_with = Counter(feature for row in rows for feature, count in enumerate(row.raw_features) if count)
+    idf = [math.log((len(rows) + 1) / (posts_with[feature] + 1)) for feature in range(20)]
+    for row in rows:
+        assert row.features == pytest.approx([tf * weight for tf, weight in zip(row.raw_features, idf, strict=True)])
+
+
+def check_online_match_quality(rows, site):
+    sims = [max(scores.values()) for scores in site.arrival_scores.values() if scores]
+    assert {row.sim_bin: row.posts for row in rows} == Counter(sum(sim >= n / 10 for n in range(1, 11)) for sim in sims)
+    for sim_bin, posts, matched, matched_best, mean_loss in rows:
+        assert matched_best <= matched <= posts and (mean_loss == 0) == (matched_best == posts)
+        least, most = (1 - (1 - min(1, tenths / 10) ** 10) ** 40 for tenths in (sim_bin, sim_bin + 1))
+        assert (least - 0.1) * posts - 5 <= matched_best and (most > 0.01 or matched <= 0.05 * posts + 5)
+
+
 def check_similar_forums(rows, site):
     posts, vocabularies = site.latest(), defaultdict(set)
     for key, tokens in site.title_sets(posts).items():
@@ -399,4 +417,5 @@ def check_tf_idf_forum_classifier(rows, site):
     assert keyed(rows).keys() == later.keys() and all(row.predicted_forum in forums for row in rows)
     known = [(predicted, *later[key]) for key, predicted in rows if later[key][0] is not None]
     if forums.total() >= 500:
-        assert sum(predicted == forum for predicted, forum, _ in known) >= sum([f] == nearest for _, f, nearest in known)
+        by_nearest = sum([forum] == nearest for _, forum, nearest in known)
+        assert sum(predicted == forum for predicted, forum, _ in known) >= by_nearest

@@ -103,7 +103,8 @@ def test_the_whole_run_skips_finished_stages_and_matches_no_post_with_itself(spa
 
 def test_the_replay_file_has_the_first_posts_in_order(spark, tokenized, tmp_path):
     preparation.export_feed(spark, tokenized, str(tmp_path / "feed"), first=3)
-    lines = [line for file in sorted((tmp_path / "feed").glob("part-*")) for line in file.read_text("utf-8").splitlines()]
+    files = sorted((tmp_path / "feed").glob("part-*"))
+    lines = [line for file in files for line in file.read_text("utf-8").splitlines()]
     texts = {1: ["a", "b", "c"], 2: ["a", "b", "é"], 3: ["a", "b", "c"]}
     assert [json.loads(line) for line in lines] == [{"index": index, "text": text} for index, text in texts.items()]
 

@@ -74,10 +74,8 @@ def test_bag_overlap_pairs(posts, threshold):
 def test_cosine_pairs(posts, threshold):
     lists = {key: [*tokens, "everywhere"] for key, tokens in LISTS.items()} | dict.fromkeys((200, 201), ["everywhere"])
     df = Counter(token for tokens in lists.values() for token in set(tokens))
-    vectors = {
-        key: Counter({token: tf * math.log((len(lists) + 1) / (df[token] + 1)) for token, tf in Counter(tokens).items()})
-        for key, tokens in LISTS.items()
-    }
+    idf = {token: math.log((len(lists) + 1) / (df[token] + 1)) for token in df}
+    vectors = {key: Counter({token: bag.count(token) * idf[token] for token in bag}) for key, bag in LISTS.items()}
 
     def cosine(a, b):
         return sum(a[token] * b[token] for token in a) / math.hypot(*a.values()) / math.hypot(*b.values())
@@ -101,7 +99,9 @@ def test_long_texts_count_to_their_end(posts):
     assert_rows(similar_pairs(posts(texts), MinHasher.of()), [(0, 1, 6000 / 6001)])
 
 
-@pytest.mark.parametrize("join, threshold", [(exact_graph, -0.1), (exact_graph, 2), (bag_overlap_pairs, 0.6), (cosine_pairs, 0)])
+@pytest.mark.parametrize(
+    "join, threshold", [(exact_graph, -0.1), (exact_graph, 2), (bag_overlap_pairs, 0.6), (cosine_pairs, 0)]
+)
 def test_impossible_thresholds_are_rejected(posts, join, threshold):
     with pytest.raises(ValueError):
         join(posts({}), threshold)

@@ -80,7 +80,7 @@ def test_size_limits_change_no_result(outcomes, query):
 def test_the_pairs_of_a_hot_key_are_spread_over_tasks(spark, monkeypatch):
     monkeypatch.setattr(skew, "TILE_ROWS", 20)
     entries = spark.range(600).selectExpr("id", "if(id < 200, -1, id div 2) AS key")
-    rows = skew.pairs_within(entries, ["key"], "id").select("id_a", "id_b", F.spark_partition_id().alias("task")).collect()
+    rows = skew.pairs_within(entries, ["key"], "id").select("id_a", "id_b", F.spark_partition_id()).collect()
     assert sorted(row[:2] for row in rows) == [*combinations(range(200), 2), *((n, n + 1) for n in range(200, 600, 2))]
     assert max(canonical(row[2:] for row in rows).values()) < len(rows) / 5
 

@@ -85,8 +85,9 @@ def test_reloading_a_token_store_replaces_its_entries(spark, posts, tmp_path):
 
 def test_the_highest_sequence_number_wins_in_any_order_of_upserts(spark, posts, tmp_path):
     store = TokenStore.load(posts({1: "loaded", 2: "loaded"}), tmp_path)
-    for label, versions in [("a", [(1, ["late"], 9)]), ("a", [(1, ["late"], 9)]), ("b", [(1, ["x"], 2), (3, ["y"], -4)])]:
-        store.upsert(label, table(spark, versions, VERSIONS))
+    versions = {"a": [(1, ["late"], 9)], "b": [(1, ["x"], 2), (3, ["y"], -4)]}
+    for label in "aab":
+        store.upsert(label, table(spark, versions[label], VERSIONS))
     assert_rows(store.current(), [(1, ["late"], 9, 2), (2, ["loaded"], None, 0), (3, ["y"], -4, 1)])
 
 

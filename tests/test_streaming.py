@@ -93,7 +93,8 @@ def test_a_growing_index_acts_like_one_message_at_a_time(spark, posts, send, tmp
         expected.append((seq, index, *brute.best(store.scores(text.split(), index))))
         store.put(index, text.split())
 
-    job = GrowingIndexMatcher(spark, tmp_path / "job", SearchIndex.build(posts(archive), tmp_path / "index", EXHAUSTIVE))
+    index = SearchIndex.build(posts(archive), tmp_path / "index", EXHAUSTIVE)
+    job = GrowingIndexMatcher(spark, tmp_path / "job", index)
     for start, end in zip([0, *cuts], [*cuts, None], strict=True):
         job.catch_up(send([post(*arrival) for arrival in arrivals[start:end]]))
     assert_rows(job.log.read(), expected)
@@ -150,7 +151,8 @@ def test_late_words_count_in_their_own_windows(spark, send, tmp_path):
     job = WordCounts(spark, tmp_path / "job")
     job.catch_up(send([post(1, 1, "a a", 0), post(2, 2, "z", 86400)]))
     job.catch_up(send([post(3, 3, "a", 10), post(1, 1, "a a", 0)]))
-    assert_rows(window_rows(job.counts().where("token = 'a'")), [(-20, "a", 2), (-10, "a", 3), (0, "a", 3), (10, "a", 1)])
+    counts = window_rows(job.counts().where("token = 'a'"))
+    assert_rows(counts, [(-20, "a", 2), (-10, "a", 3), (0, "a", 3), (10, "a", 1)])
 
 
 def test_word_counts_also_run_on_spark_state_with_a_watermark(spark, send, tmp_path):
