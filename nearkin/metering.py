@@ -10,6 +10,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from nearkin.sources.folders import Folder
+
 
 @dataclass
 class Usage:
@@ -35,15 +37,15 @@ def measure() -> Iterator[Usage]:
         _running.reset(token)
 
 
-def write_parquet(df: DataFrame, path: str) -> None:
+def write_parquet(df: DataFrame, folder: Folder) -> None:
     """Write ``df`` to a new folder, adding its shuffles to the running measurement if there is one."""
     usage = _running.get()
     if usage is None:
-        df.write.parquet(path)
+        df.write.parquet(folder.path)
         return
-    # Unlike the DataFrame writer, the SQL statement hands back its executed plan with the metrics.
-    quoted = path.replace("'", "\\'")
-    statement = df.sparkSession.sql(f"INSERT OVERWRITE DIRECTORY '{quoted}' USING parquet SELECT * FROM {{df}}", df=df)
+    # Unlike the DataFrame writer, an SQL insert hands back its executed plan with the metrics.
+    folder.create()
+    statement = df.sparkSession.sql("INSERT INTO {table} SELECT * FROM {df}", table=folder.read(df.schema), df=df)
     nodes = [statement._jdf.queryExecution().executedPlan().commandPhysicalPlan()]
     while nodes:
         node = nodes.pop()

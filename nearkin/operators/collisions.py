@@ -31,7 +31,10 @@ def bucket_entries(banded: DataFrame) -> DataFrame:
 
 
 def colliding_entries(banded: DataFrame, bands: int) -> DataFrame:
-    """A subset of a stored table's :func:`bucket_entries` that has all entries of the shared buckets."""
+    """A subset of :func:`bucket_entries` that has all entries of the shared buckets.
+
+    ``banded`` has to come straight from files: a retried task must see the same batches as its first attempt.
+    """
     entries, total = bucket_entries(banded), banded.count() * bands
     if total <= RANGE_ENTRIES:
         return entries

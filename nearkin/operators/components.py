@@ -37,7 +37,9 @@ def component_labels(edges: DataFrame) -> DataFrame:
     while not passes or not edges.isEmpty():
         arcs = edges.selectExpr("inline(array(struct(u, v), struct(v AS u, u AS v)))")
         merge = partial(_merge_chunks, chunk_edges=CHUNK_EDGES, seed=len(passes))
-        pieces = arcs.hint("rebalance", "u").sortWithinPartitions("u").mapInArrow(merge, "node bigint, piece bigint")
+        # The full sort gives a retried task the same chunks as its first attempt.
+        ordered = arcs.hint("rebalance", "u").sortWithinPartitions("u", "v")
+        pieces = ordered.mapInArrow(merge, "node bigint, piece bigint")
         # A node has at most one row per chunk, so this window is small even for a hub.
         label = F.min_by("piece", F.xxhash64("piece", F.lit(len(passes)))).over(Window.partitionBy("node"))
         labelled = materialize(pieces.withColumn("label", label).distinct())

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from nearkin.functions.hashing import token_hash
 from nearkin.operators.graph import SimilarityGraph, link_sets, pairs_among
 from nearkin.operators.groups import lowest_ids
-from nearkin.operators.skew import pairs_within, parallelism
+from nearkin.operators.skew import pairs_across, pairs_within, parallelism, suffixed
 from nearkin.scratch import materialize
 
 
@@ -18,8 +18,8 @@ def pairs_by_forums(graph: SimilarityGraph) -> DataFrame:
     Members carry ``forum``. Each group is reduced to its count per forum, and the counts are multiplied.
     """
     counts = materialize(graph.left.members.groupBy("rep", "forum").agg(F.count("*").alias("posts")))
-    links = graph.links.select("rep_a", "rep_b", "sim")
-    cells = link_sets(links, counts, counts).where("rep_a != rep_b OR forum_a <= forum_b")
+    halfway = materialize(graph.links.select("rep_a", "rep_b", "sim").join(suffixed(counts, "_a"), "rep_a"))
+    cells = pairs_across(halfway, suffixed(counts, "_b"), ["rep_b"]).where("rep_a != rep_b OR forum_a <= forum_b")
     same_cell = F.expr("rep_a = rep_b AND forum_a = forum_b")
     weighted = cells.withColumn("n", F.when(same_cell, pairs_among("posts_a")).otherwise(F.expr("posts_a * posts_b")))
     forums = F.least("forum_a", "forum_b").alias("forum_a"), F.greatest("forum_a", "forum_b").alias("forum_b")

@@ -66,7 +66,7 @@ def band_table(groups: Groups, hasher: MinHasher) -> DataFrame:
 def post_buckets(groups: Groups, hasher: MinHasher) -> DataFrame:
     """``(id, band, band_hash)`` of single posts; buckets that hold only one may be left out."""
     banded = band_table(groups, hasher).join(groups.members, "rep").select("id", "band_hashes")
-    return colliding_entries(spread(materialize(banded)), hasher.setting.bands).withColumnRenamed("bucket", "band_hash")
+    return colliding_entries(materialize(banded), hasher.setting.bands).withColumnRenamed("bucket", "band_hash")
 
 
 def candidate_pairs(groups: Groups, banded: DataFrame, bands: int) -> DataFrame:

@@ -61,7 +61,7 @@ def widening_matches(posts: DataFrame, settings: Sequence[LshSetting], family: H
     for number, hasher in enumerate(hashers, start=1):
         if found:
             index = materialize(spread(index).withColumn("band_hashes", hasher.band_hashes(index)))
-            probing = restrict(index, unmatched.selectExpr("rep AS set_key"))
+            probing = materialize(restrict(index, unmatched.selectExpr("rep AS set_key")))
         matches = materialize(_choose(unmatched, probing, index, hasher, "id"))
         good = F.coalesce(F.col("sim") >= hasher.setting.threshold, F.lit(False))
         found.append(matches.where(good).withColumn("search_no", F.lit(number)))

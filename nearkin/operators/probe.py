@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 from nearkin.functions.hashing import set_key
 from nearkin.operators import skew
 from nearkin.operators.collisions import bucket_entries, colliding_entries
-from nearkin.operators.graph import SimilarityGraph, link_sets, with_jaccard
-from nearkin.operators.groups import Groups, lowest_ids, with_token_sets
+from nearkin.operators.graph import link_sets, with_jaccard
+from nearkin.operators.groups import lowest_ids, with_token_sets
 from nearkin.operators.lsh import MinHasher
 from nearkin.operators.skew import hot_keys, lookup, pairs_across, restrict, spread, suffixed
-from nearkin.scratch import concurrently, materialize
+from nearkin.scratch import materialize
 
 # A bucket that more sets than this probe at once is searched through pools.
 CROWDED_BUCKET_SETS = 128
@@ -44,7 +44,7 @@ def sketch_members(posts: DataFrame) -> DataFrame:
 
 
 def probe(sketches: DataFrame, index: DataFrame, bands: int, skipped: DataFrame | None = None) -> DataFrame:
-    """Link stored ``sketches`` (``rep_a``) to all token-sharing index sets (``rep_b``) in their buckets.
+    """Link stored ``sketches`` (``rep_a``) to all token-sharing sets of a stored index (``rep_b``) in their buckets.
 
     Links have ``leaders_b``, the exact ``sim`` and ``shared_bands``. In ``skipped`` buckets only equal sets meet.
     While the probing keys are few, they are broadcast and the index is scanned once without a shuffle.
@@ -64,9 +64,11 @@ def probe(sketches: DataFrame, index: DataFrame, bands: int, skipped: DataFrame
         hits = entries.join(F.broadcast(probing_keys(bucket_entries(left))), "bucket")
         pairs = hits.groupBy("rep_a", *carried).agg(shared_bands).join(suffixed(left_sets, "_a"), "rep_a")
     else:
-        entries = colliding_entries(_either_side(left, right), bands)
+        # A set that is on both sides is entered once, or all its buckets would look shared.
+        unknown = materialize(left.join(right, "rep", "left_anti").selectExpr("rep", "false AS indexed", "band_hashes"))
+        entries = colliding_entries(unknown.union(right.selectExpr("rep", "true", "band_hashes")), bands)
         indexed = entries.where("indexed").selectExpr("rep AS rep_b", "bucket")
-        hits = pairs_across(probing_keys(entries.where("probing")), indexed, ["bucket"])
+        hits = pairs_across(probing_keys(restrict(entries, left.select("rep"))), indexed, ["bucket"])
         pairs = link_sets(hits.groupBy("rep_a", "rep_b").agg(shared_bands), left_sets, right_sets)
     links = with_jaccard(pairs).where("overlap > 0").select(*_LINK, "shared_bands")
     if few_keys and skipped is None:
@@ -122,24 +124,11 @@ def probe_for_best(sketches: DataFrame, index: DataFrame, bands: int) -> Offers:
 
 
 def linked_posts(links: DataFrame, left: DataFrame, right: DataFrame) -> DataFrame:
-    """Unfold links between sets into ``(id_a, id_b, shared_bands, sim)``, given ``(id, rep)`` of both sides."""
-
-    def grouped(members: DataFrame) -> Groups:
-        sets = materialize(members.groupBy("rep").agg(F.count("*").alias("copies"), F.min("id").alias("first")))
-        return Groups(sets, members.join(sets, "rep").selectExpr("id", "first AS rep", "copies"))
-
-    left_groups, right_groups = concurrently(links.sparkSession, lambda: grouped(left), lambda: grouped(right))
-    sized = link_sets(links, left_groups.sets, right_groups.sets)
-    renamed = sized.withColumns({"rep_a": F.col("first_a"), "rep_b": F.col("first_b")})
-    return SimilarityGraph(left_groups, right_groups, renamed).pairs("shared_bands", "sim")
-
-
-def _either_side(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Each set once, so that one that is on both sides does not make all its buckets look shared."""
-    probing, indexed = left.selectExpr("rep", "band_hashes AS ours"), right.selectExpr("rep", "band_hashes AS theirs")
-    return probing.join(indexed, "rep", "full").selectExpr(
-        "rep", "ours IS NOT NULL AS probing", "theirs IS NOT NULL AS indexed", "coalesce(ours, theirs) AS band_hashes"
-    )
+    """Unfold stored links between sets into ``(id_a, id_b, shared_bands, sim)``, given ``(id, rep)`` of both sides."""
+    scores = ["shared_bands", "sim"]
+    halfway = pairs_across(suffixed(left.select("id", "rep"), "_a"), links.select("rep_a", "rep_b", *scores), ["rep_a"])
+    pairs = pairs_across(materialize(halfway.drop("rep_a")), suffixed(right.select("id", "rep"), "_b"), ["rep_b"])
+    return pairs.select("id_a", "id_b", *scores)
 
 
 def _pooled_sets(sketches: DataFrame, index: DataFrame, crowded: DataFrame) -> DataFrame:

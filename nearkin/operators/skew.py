@@ -24,6 +24,9 @@ FEW_HOT_KEYS = 1 << 16
 # Rows by which a key at the size limit is expected to show in the size estimate.
 _ROWS_SEEN_AT_LIMIT = 32
 
+# Every row of a hot key is compared with the bounds of all its ranges.
+_MAX_RANGES = 256
+
 
 def parallelism(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
@@ -89,7 +92,7 @@ def with_next(rows: DataFrame, key: str, order: str) -> DataFrame:
 
     marked = rows.join(hot, key, "left")
     is_hot = F.col("stripes").isNotNull()
-    ranges = parallelism(rows.sparkSession)
+    ranges = min(parallelism(rows.sparkSession), _MAX_RANGES)
     cuts = marked.where(is_hot).approxQuantile(order, [i / ranges for i in range(ranges)], 0.1 / ranges)
     ranged = marked.withColumn("range", F.when(is_hot, F.size(F.filter(F.lit(cuts), lambda cut: cut <= F.col(order)))))
     later = (

@@ -61,24 +61,29 @@ def copied_comments(comments: DataFrame, threshold: float) -> DataFrame:
 def recommend_unseen(comments: DataFrame, graph: SimilarityGraph, count: int) -> DataFrame:
     """``(author_id, id, place, sim)``: the unseen posts that most resemble those an author commented on.
 
-    Authors are matched to groups. Of a group in which an author has seen ``n`` posts, only the lowest
-    ``n + count`` can be recommended, so only those are fetched, by their position.
+    Authors are matched to groups, whose members are numbered in order. The lowest ``count`` unseen members
+    come within ``count`` places after the group's start or after a seen member, so only those are fetched.
     """
     members = number_rows(materialize(graph.left.members.select("rep", "id")), ["rep", "id"], "position")
     visits = comments.selectExpr("author_id", "link_id AS id").dropna().distinct()
     seen = materialize(visits.join(members, "id").drop("id"))
-    seen_groups = materialize(seen.groupBy("author_id", "rep").agg(F.count("*").alias("n_seen")))
-
-    links = materialize(graph.directed("sim"))
-    reached = pairs_across(seen_groups.selectExpr("author_id", "rep AS rep_a"), links, ["rep_a"])
-    liked = reached.groupBy("author_id", F.col("rep_b").alias("rep"), "copies_b").agg(F.max("sim").alias("sim"))
-    starts = members.where("id = rep").selectExpr("rep", "position AS start")
-    wanted = f"least(copies_b, coalesce(n_seen, 0) + {count})"
-    positions = (
-        liked.join(seen_groups, ["author_id", "rep"], "left")
-        .join(starts, "rep")
-        .selectExpr("author_id", "sim", f"explode(sequence(start, start + {wanted} - 1)) AS position")
+
+    seen_groups = seen.selectExpr("author_id", "rep AS rep_a").distinct()
+    reached = pairs_across(seen_groups, materialize(graph.directed("sim")), ["rep_a"])
+    liked = materialize(
+        reached.groupBy("author_id", F.col("rep_b").alias("rep"), "copies_b")
+        .agg(F.max("sim").alias("sim"))
+        .join(members.where("id = rep"), "rep")
+        .selectExpr("author_id", "rep", "sim", "position - 1 AS position", "position + copies_b AS end")
+    )
+    anchors = liked.unionByName(liked.drop("position").join(seen, ["author_id", "rep"]))
+    following = anchors.withColumn("position", F.expr(f"explode(sequence(position + 1, position + {count}))"))
+    unseen = (
+        following.where("position < end")
+        .select("author_id", "position", "sim")
+        .distinct()
+        .join(seen, ["author_id", "position"], "left_anti")
+        .join(members, "position")
     )
-    unseen = positions.join(seen, ["author_id", "position"], "left_anti").join(members, "position")
     place = F.row_number().over(Window.partitionBy("author_id").orderBy(F.desc("sim"), "id"))
     return unseen.select("author_id", "id", place.alias("place"), "sim").where(F.col("place") <= count)

@@ -50,7 +50,8 @@ def _lowest_per_cell(spans: DataFrame, depth: int) -> DataFrame:
     Joining arrivals to the spans themselves would pair every arrival of a hot set with every holder of
     that set. A span is instead cut into at most two cells per level, as in a segment tree.
     """
-    inside = spans.selectExpr("*", f"explode(sequence(0, {depth})) AS level").selectExpr(
+    finest = f"if(start = 0 AND end = {1 << depth}L, {depth}, 0)"
+    inside = spans.selectExpr("*", f"explode(sequence({finest}, {depth})) AS level").selectExpr(
         "rep_b", "match_id", "level", "shiftright(start - 1, level) + 1 AS low", "shiftright(end, level) AS high"
     )
     # Cells low to high - 1 lie inside the span. Only one at either end can lack its sibling.

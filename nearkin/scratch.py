@@ -14,7 +14,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from nearkin import metering
-from nearkin.sources.folders import TemporaryFolder
+from nearkin.sources.folders import Folder, TemporaryFolder
 
 _scope: ContextVar[TemporaryFolder | None] = ContextVar("scratch scope", default=None)
 
@@ -54,9 +54,9 @@ def materialize(df: DataFrame) -> DataFrame:
     Unlike a checkpoint, a Parquet table can be read by column and counted from its footers, and Spark
     knows its true size when it decides whether to broadcast it.
     """
-    path = scratch_folder(df.sparkSession, "table")
-    metering.write_parquet(df, path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    folder = Folder(df.sparkSession, scratch_folder(df.sparkSession, "table"))
+    metering.write_parquet(df, folder)
+    return folder.read(df.schema)
 
 
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list:

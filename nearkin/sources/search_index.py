@@ -12,6 +12,8 @@ versions are left for running readers, and for their owner to remove. An index h
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -105,20 +107,25 @@ class SearchIndex:
         links = materialize(probe(sketches, self.bands.read(), self.hasher.setting.bands))
         return linked_posts(links, sketch_members(posts), self.store.holders(links.select("rep_b")))
 
-    def add(self, label: str, posts: DataFrame) -> Addition:
+    def add(self, label: str, posts: DataFrame) -> None:
         """Add posts, or with ``msg_seq`` new versions of posts. Repeating the last label writes nothing twice."""
+        with self.adding(label, posts):
+            pass
+
+    @contextmanager
+    def adding(self, label: str, posts: DataFrame) -> Iterator[Addition]:
+        """Like :meth:`add`, but the posts count as added only once the block has stored what it found out."""
         part = self.store.reserve(label)
         sketches = materialize(sketch_sets(posts, self.hasher))
         known = restrict(self.bands.read(part).select("set_key"), sketches.select("set_key"))
         self.bands.write(part, sketches.join(known, "set_key", "left_anti"))
-        # The posts come last: until then the new sets have no holders, and so no effect.
+        yield Addition(self, part, sketches)
         self.store.write(part, posts)
-        return Addition(self, part, sketches)
 
 
 @dataclass(frozen=True)
 class Addition:
-    """The index as it was right after some posts were added, for finding out what they are similar to."""
+    """The sets of some new posts, together with the index up to and including them."""
 
     index: SearchIndex
     part: int

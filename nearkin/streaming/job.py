@@ -56,7 +56,8 @@ class StreamJob(ABC):
 
     def label(self, batch_id: int) -> str:
         """The name under which a batch is added to a store outside the job's folder."""
-        return f"batch {batch_id} of {self.folder.path}"
+        stream_id = (self.folder / "checkpoint").read_note("metadata")["id"]
+        return f"batch {batch_id} of stream {stream_id}"
 
 
 class MessageJob(StreamJob):

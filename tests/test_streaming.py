@@ -65,6 +65,26 @@ def test_a_crash_and_a_redelivery_leave_the_log_as_it_would_be(spark, posts, sen
     assert job.matched_indexes().count() == 2 + (kind is GrowingIndexMatcher)
 
 
+@pytest.mark.parametrize("step", ["write_log", "process_batch"])
+def test_a_stream_stopped_within_a_batch_resumes_on_the_compacted_index(spark, posts, send, tmp_path, step):
+    index = SearchIndex.build(posts(ARCHIVE), tmp_path / "index", MinHasher.of())
+    job = GrowingIndexMatcher(spark, tmp_path / "job", index)
+    whole_batch = job.process_batch
+
+    def stop(*arguments):
+        if step == "process_batch":
+            whole_batch(*arguments)
+        raise RuntimeError("stopped before the log was written, or before the batch was committed")
+
+    setattr(job, step, stop)
+    with pytest.raises(StreamingQueryException):
+        job.catch_up(send([post(1, 50, "spark streams posts"), post(2, 60, "red herring"), post(3, 2, "red herring")]))
+
+    resumed = GrowingIndexMatcher(spark, tmp_path / "job", index.compact())
+    resumed.catch_up(send([post(4, 70, "spark streams posts"), post(5, 80, "red herring")]))
+    assert_rows(resumed.log.read().select("msg_seq", "match_index"), [(1, 2), (2, None), (3, 60), (4, 50), (5, 2)])
+
+
 def test_frozen_search_upserts_the_store_but_leaves_the_index_alone(spark, posts, send, tmp_path):
     index, store, output = (str(tmp_path / name) for name in ("index", "store", "job"))
     SearchIndex.build(posts(ARCHIVE), index, MinHasher.of())
