@@ -12,12 +12,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from nearkin.functions.minhash import band_hashes, band_layout, equal_positions
+from nearkin.operators.bucket_join import sharing_pairs
 from nearkin.operators.collisions import colliding_entries
 from nearkin.operators.exact import exact_graph, exact_graph_of_sets
 from nearkin.operators.graph import SimilarityGraph, link_sets, pairs_among, post_pairs, self_pairs, with_jaccard
 from nearkin.operators.groups import Groups, group_equal_sets
 from nearkin.operators.lsh import MinHasher
-from nearkin.operators.skew import pairs_within, spread
+from nearkin.operators.skew import spread
 from nearkin.scratch import materialize
 from nearkin.settings import HashFamily, LshSetting
 
@@ -178,10 +179,10 @@ def _candidate_counts(
         sum(1 << bit for bit, setting in enumerate(settings) if setting.r == width and number < setting.bands)
         for width, number in layout
     )
-    settings_of_band = f"array({', '.join(f'{bits}L' for bits in users)})"
+    settings_of_band = f"array({', '.join(f'{bits}L' for bits in users)})[band]"
 
-    hits = pairs_within(colliding_entries(banded, len(layout)), ["bucket", "band"], "rep")
-    pairs = hits.groupBy("rep_a", "rep_b").agg(F.expr(f"bit_or({settings_of_band}[band]) AS settings"))
+    pairs = sharing_pairs(colliding_entries(banded, len(layout)), ["bucket", "band"], settings_of_band)
+    pairs = pairs.selectExpr("rep_a", "rep_b", "flags AS settings")
     pairs = pairs.union(self_pairs(groups.sets).withColumn("settings", F.lit(-1)))
     links = with_jaccard(link_sets(pairs, groups.sets, groups.sets)).withColumn("pairs", post_pairs())
     rows = []

@@ -15,10 +15,11 @@ from pyspark.sql.types import LongType
 
 from nearkin.functions.hashing import token_hashes
 from nearkin.functions.minhash import band_hashes, equal_positions, minhash
+from nearkin.operators.bucket_join import sharing_pairs
 from nearkin.operators.collisions import colliding_entries
 from nearkin.operators.graph import SimilarityGraph, best_match, link_sets, self_pairs, with_jaccard
 from nearkin.operators.groups import Groups, group_equal_sets, with_token_sets
-from nearkin.operators.skew import pairs_within, spread, with_next
+from nearkin.operators.skew import spread, with_next
 from nearkin.scratch import materialize
 from nearkin.settings import DEFAULT_SETTING, HashFamily, LshSetting
 
@@ -71,8 +72,8 @@ def post_buckets(groups: Groups, hasher: MinHasher) -> DataFrame:
 
 def candidate_pairs(groups: Groups, banded: DataFrame, bands: int) -> DataFrame:
     """``(rep_a, rep_b, shared_bands)`` for the groups that share a bucket, each pair once."""
-    hits = pairs_within(colliding_entries(banded, bands).drop("band"), ["bucket"], "rep")
-    between = hits.groupBy("rep_a", "rep_b").agg(F.count("*").alias("shared_bands"))
+    sharing = sharing_pairs(colliding_entries(banded, bands), ["bucket"])
+    between = sharing.selectExpr("rep_a", "rep_b", "shared AS shared_bands")
     return between.unionByName(self_pairs(groups.sets).withColumn("shared_bands", F.lit(bands)))
 
 

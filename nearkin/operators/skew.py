@@ -19,6 +19,8 @@ WINDOW_ROWS = 1 << 16
 
 # The most rows of bare keys, a few dozen bytes each, that are ever broadcast.
 BROADCAST_ROWS = 1 << 20
+
+# Up to this many hot keys are held in memory and broadcast.
 FEW_HOT_KEYS = 1 << 16
 
 # Rows by which a key at the size limit is expected to show in the size estimate.
@@ -62,13 +64,17 @@ def restrict(table: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def hot_keys(rows: DataFrame, key: Sequence[str], limit: int) -> DataFrame | None:
-    """The keys with clearly more than ``limit`` rows, or ``None`` if there are none."""
+    """The keys with clearly more than ``limit`` rows and their size in ``stripes``, or ``None`` if there are none."""
     return _fixed(_stripes(rows, key, limit))
 
 
-def pairs_within(entries: DataFrame, key: Sequence[str], order: str, condition: Column | None = None) -> DataFrame:
+def pairs_within(
+    entries: DataFrame, key: Sequence[str], order: str, condition: Column | None = None, may_be_hot: bool = True
+) -> DataFrame:
     """Pair the entries that share a key, lower ``order`` first; columns get the suffixes ``_a`` and ``_b``."""
-    hot = _stripes(entries, key, TILE_ROWS).selectExpr(*key, "stripes AS stripes_a", "stripes AS stripes_b")
+    hot = hot_keys(entries, key, TILE_ROWS) if may_be_hot else None
+    if hot is not None:
+        hot = hot.selectExpr(*key, "stripes AS stripes_a", "stripes AS stripes_b")
     pairs = _tiled_join(suffixed(entries, "_a", key), suffixed(entries, "_b", key), key, hot)
     ordered = F.col(f"{order}_a") < F.col(f"{order}_b")
     return pairs.where(ordered if condition is None else ordered & condition)
@@ -78,7 +84,7 @@ def pairs_across(left: DataFrame, right: DataFrame, key: Sequence[str]) -> DataF
     """An inner join in which a key may be hot on either side or on both."""
     hot_left = suffixed(_stripes(left, key, TILE_ROWS), "_a", key)
     hot_right = suffixed(_stripes(right, key, TILE_ROWS), "_b", key)
-    return _tiled_join(left, right, key, hot_left.join(hot_right, list(key), "full"))
+    return _tiled_join(left, right, key, _fixed(hot_left.join(hot_right, list(key), "full")))
 
 
 def with_next(rows: DataFrame, key: str, order: str) -> DataFrame:
@@ -124,12 +130,11 @@ def _fixed(hot: DataFrame) -> DataFrame | None:
     return F.broadcast(hot.sparkSession.createDataFrame(few, hot.schema)) if few.num_rows else None
 
 
-def _tiled_join(left: DataFrame, right: DataFrame, key: Sequence[str], hot: DataFrame) -> DataFrame:
+def _tiled_join(left: DataFrame, right: DataFrame, key: Sequence[str], hot: DataFrame | None) -> DataFrame:
     """Join on ``key``; each stripe of a hot key's left rows meets each stripe of its right rows in a task.
 
     The sides are exploded rows, whose size Spark underestimates; the merge hint keeps them from being broadcast.
     """
-    hot = _fixed(hot)
     if hot is None:
         return left.join(right.hint("merge"), list(key))
 

@@ -78,7 +78,7 @@ class MessageJob(StreamJob):
         """Work on the valid new messages of a batch; must be safe to repeat. By default they are only stored."""
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        decoded = self.decode(unseen(batch, self.received, batch_id, ["msg_seq"]).distinct())
+        decoded = self.decode(unseen(batch, self.received, batch_id, ["msg_seq"], time="sent_at").distinct())
         decoded = decoded.withColumn("payload", F.expr("if(status = 'corrupt', payload, NULL)"))
         received = self.received.write(batch_id, decoded)
         concurrently(
@@ -106,15 +106,18 @@ class CommentJob(MessageJob):
         return decode_comments(messages)
 
 
-def unseen(rows: DataFrame, log: PartLog, batch_id: int, key: Sequence[str]) -> DataFrame:
+def unseen(rows: DataFrame, log: PartLog, batch_id: int, key: Sequence[str], time: str | None = None) -> DataFrame:
     """The rows whose key no earlier batch has logged.
 
-    The first key column is a position in the stream. Only the batch's range of it is read from the log, so
-    Parquet statistics skip nearly all of the history.
+    The first key column is a position in the stream, and ``time`` a column in which copies agree too. Only
+    the batch's range of both is read from the log, so Parquet statistics skip nearly all of the history.
     """
     if batch_id == 0:
         return rows
-    position = F.col(key[0])
-    lowest, highest = rows.agg(F.min(position), F.max(position)).first()
-    logged = log.read(batch_id).where(position.between(lowest, highest)).select(*key)
-    return rows.join(logged, list(key), "left_anti").select(*rows.columns)
+    ranged = [key[0], time] if time else [key[0]]
+    bounds = rows.agg(*(bound(name).cast("bigint") for name in ranged for bound in (F.min, F.max))).first()
+    logged = log.read(batch_id).where(F.col(key[0]).between(*bounds[:2]))
+    if time:
+        start, end = (F.timestamp_seconds(F.lit(second).cast("bigint") + up) for up, second in enumerate(bounds[2:]))
+        logged = logged.where(F.col(time).isNull() | F.col(time).between(start, end))
+    return rows.join(logged.select(*key), list(key), "left_anti").select(*rows.columns)

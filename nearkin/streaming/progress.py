@@ -32,7 +32,7 @@ class ShardProgress(StreamJob):
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         counted = batch.groupBy("topic", "shard", window_start(BATCH_SECONDS), "msg_seq", "shard_offset").count()
         delivered = self.deliveries.write(batch_id, counted.withColumnRenamed("count", "deliveries"))
-        messages = unseen(delivered, self.deliveries, batch_id, ["msg_seq", "topic"])
+        messages = unseen(delivered, self.deliveries, batch_id, ["msg_seq", "topic"], time="window_start")
         offsets = unseen(delivered, self.deliveries, batch_id, ["shard_offset", "topic", "shard"])
         events = (
             delivered,

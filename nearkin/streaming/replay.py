@@ -19,7 +19,7 @@ def deliver(recorded: DataFrame, inbox: Folder, shares: Sequence[float] = (0.5,)
     Yields the inbox as a stream at every pause and at the end. A stream that runs only then never sees
     half a delivery.
     """
-    cuts = recorded.approxQuantile("msg_seq", list(shares), 0.001) if shares else []
+    cuts = recorded.approxQuantile("msg_seq", list(shares), 1e-4) if shares else []
     bounds = [None, *(int(cut) for cut in cuts or [0] * len(shares)), None]
     for number, (after, through) in enumerate(pairwise(bounds)):
         messages = recorded if after is None else recorded.where(F.col("msg_seq") > after)

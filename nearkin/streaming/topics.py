@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from urllib.parse import parse_qsl
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,12 +13,13 @@ from nearkin.sources import schemas
 MAX_SHARDS = 4096
 
 
-def open_topic(spark: SparkSession, source: str, **options: str) -> DataFrame:
+def open_topic(spark: SparkSession, source: str) -> DataFrame:
     """Open ``kafka://<servers>/<topic>``, ``lines:<folder>`` of exported posts, or a folder of Parquet messages.
 
-    ``options`` go to Spark's reader, for example ``maxOffsetsPerTrigger`` or ``maxFilesPerTrigger``.
+    Options for Spark's reader may follow as in a URL: ``?startingOffsets=earliest&maxOffsetsPerTrigger=20000``.
     """
-    reader = spark.readStream.options(**options)
+    source, _, options = source.partition("?")
+    reader = spark.readStream.options(**dict(parse_qsl(options)))
     if source.startswith("kafka://"):
         servers, _, topic = source.removeprefix("kafka://").partition("/")
         if not servers or not topic:

@@ -12,6 +12,7 @@ from itertools import combinations, pairwise
 import pyarrow.parquet as pq
 import pytest
 
+from nearkin.operators.collisions import RANGE_ENTRIES
 from tests import brute_force as brute
 from tests.brute_force import Store, best, jaccard, token_list, token_sets
 
@@ -251,7 +252,10 @@ def check_batch_time_benchmark(rows, site):
     for row in banded:
         assert row.seconds > 0 and not row.projected
         assert row.pairs_found <= min(exact.pairs_found, row.pairs_to_score)
-        assert row.shuffle_rows >= len(set(site.archive.sets.values())) * row.k // row.r
+        # Every band entry shuffles its 8-byte hash; in a row of its own, unless the table is large enough to be packed.
+        entries = len(set(site.archive.sets.values())) * row.k // row.r
+        assert row.shuffle_bytes >= 8 * entries
+        assert row.shuffle_rows >= entries or entries > RANGE_ENTRIES
 
 
 def check_stream_peak_benchmark(rows, site):

@@ -1,5 +1,7 @@
 """What only large or skewed tables bring about, provoked on small ones by lowering the size limits."""
 
+import random
+from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from itertools import combinations
@@ -7,7 +9,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from nearkin.operators import buckets, collisions, components, exact, graph, nearest, probe, skew
+from nearkin.operators import bucket_join, buckets, collisions, components, exact, graph, nearest, probe, skew
 from nearkin.operators.lsh import MinHasher, similar_pairs
 from nearkin.plans import banding, community, evaluation, features, pairs, saved_buckets, search, streams
 from nearkin.scratch import materialize
@@ -17,6 +19,7 @@ from tests.made_up_site import write_site
 
 TINY_LIMITS = {
     skew: {"TILE_ROWS": 4, "WINDOW_ROWS": 8, "BROADCAST_ROWS": 0, "FEW_HOT_KEYS": 20},
+    bucket_join: {"LARGE_BUCKET_SETS": 2, "NUMBERED_BUCKETS": 70},
     collisions: {"RANGE_ENTRIES": 2000},
     graph: {"SLICE_POSTS": 7},
     components: {"CHUNK_EDGES": 16},
@@ -85,6 +88,20 @@ def test_the_pairs_of_a_hot_key_are_spread_over_tasks(spark, monkeypatch):
     assert max(canonical(row[2:] for row in rows).values()) < len(rows) / 5
 
 
+def test_pairs_of_numbered_and_plain_buckets_add_up(spark, monkeypatch):
+    monkeypatch.setattr(bucket_join, "LARGE_BUCKET_SETS", 2)
+    monkeypatch.setattr(bucket_join, "NUMBERED_BUCKETS", 130)
+    rng = random.Random(0)
+    members = {bucket: sorted(rng.sample(range(60), rng.randint(1, 12))) for bucket in range(220)}
+    shared = defaultdict(list)
+    for bucket, reps in members.items():
+        for pair in combinations(reps, 2):
+            shared[pair].append(1 << bucket % 9)
+    entries = table(spark, [(rep, bucket) for bucket in members for rep in members[bucket]], "rep int, bucket int")
+    found = bucket_join.sharing_pairs(entries, ["bucket"], "shiftleft(1L, bucket % 9)")
+    assert_rows(found, [(*pair, len(flags), sum(set(flags))) for pair, flags in shared.items()])
+
+
 def test_a_lookup_on_a_hot_key_is_split(spark):
     conf = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",

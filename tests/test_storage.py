@@ -4,6 +4,7 @@ from types import SimpleNamespace
 import pytest
 
 from nearkin import HashFamily, LshSetting
+from nearkin.jobs.indexing import compact_tokens
 from nearkin.operators.lsh import MinHasher
 from nearkin.scratch import concurrently, materialize, scratch_scope, shared_folder
 from nearkin.sources import search_index
@@ -89,6 +90,8 @@ def test_the_highest_sequence_number_wins_in_any_order_of_upserts(spark, posts,
     for label in "aab":
         store.upsert(label, table(spark, versions[label], VERSIONS))
     assert_rows(store.current(), [(1, ["late"], 9, 2), (2, ["loaded"], None, 0), (3, ["y"], -4, 1)])
+    compacted = compact_tokens(spark, tmp_path).log.read().drop("set_key")
+    assert_rows(compacted, [(1, ["late"], 9), (2, ["loaded"], None), (3, ["y"], -4)])
 
 
 def test_an_unfinished_addition_blocks_other_writers(posts, tmp_path):

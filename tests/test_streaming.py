@@ -54,7 +54,7 @@ def test_a_crash_and_a_redelivery_leave_the_log_as_it_would_be(spark, posts, sen
             raise RuntimeError("stopped after writing, before the batch was committed")
 
     index = SearchIndex.build(posts(ARCHIVE), tmp_path / "index", MinHasher.of())
-    first = [post(1, 100, "quick brown fox"), post(2, 0, "quick brown fox"), post(3, 102, "purple teapot")]
+    first = [post(1, 100, "quick brown fox", 0.9), post(2, 0, "quick brown fox"), post(3, 102, "purple teapot")]
     with pytest.raises(StreamingQueryException):
         Crashing(spark, tmp_path / "job", index).catch_up(send(first))
 
@@ -191,9 +191,11 @@ def test_shard_progress_sees_repeats_across_batches(spark, send, tmp_path):
 
 def test_a_folder_of_lines_is_a_topic(spark, tmp_path):
     (tmp_path / "feed").mkdir()
-    (tmp_path / "feed/posts.json").write_text('{"index": 4, "text": ["a"]}\n{bad\nping\n')
+    (tmp_path / "feed/posts.json").write_text('{"index": 4, "text": ["a"]}\n{bad\n')
+    (tmp_path / "feed/more.json").write_text('{"index": 4, "text": ["a"]}\nping\n')
     job = PostJob(spark, tmp_path / "job")
-    job.catch_up(open_topic(spark, f"lines:{tmp_path}/feed"))
+    job.catch_up(open_topic(spark, f"lines:{tmp_path}/feed?maxFilesPerTrigger=1"))
+    assert job.received.count() == 2
     assert_rows(job.received.read().where("status = 'ok'").select("msg_seq", "tokens"), [(4, ["a"])])
     assert_rows(job.quarantine.read().select("payload"), [("{bad",), ("ping",)])
 
