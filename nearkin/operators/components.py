@@ -20,7 +20,7 @@ from nearkin.scratch import materialize
 # The helpers below travel with the tasks, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# The most edges that a task merges in memory at a time.
+# A task merges its edges in memory whenever it holds this many.
 CHUNK_EDGES = 1 << 21
 
 
@@ -90,29 +90,35 @@ def chain_roots(parents: DataFrame) -> DataFrame:
 
 
 def _merge_chunks(batches: Iterator[pa.RecordBatch], chunk_edges: int, seed: int) -> Iterator[pa.RecordBatch]:
-    held = np.empty((2, 0), dtype=np.int64)
-    waiting: list[np.ndarray] = []
+    chunk: list[pa.RecordBatch] = []
     for batch in batches:
-        waiting.append(np.stack([column.to_numpy() for column in batch.columns]))
-        if sum(ends.shape[1] for ends in waiting) >= chunk_edges:
-            held, waiting = np.hstack([held, *waiting]), []
-            while held.shape[1] >= chunk_edges:
-                yield _merge(held[:, :chunk_edges], seed)
-                held = held[:, chunk_edges:]
-    yield _merge(np.hstack([held, *waiting]), seed)
+        for start in range(0, len(batch), chunk_edges):
+            chunk.append(batch.slice(start, chunk_edges))
+            if sum(map(len, chunk)) >= chunk_edges:
+                yield _merge(pa.Table.from_batches(chunk), seed)
+                chunk = []
+    if chunk:
+        yield _merge(pa.Table.from_batches(chunk), seed)
 
 
-def _merge(ends: np.ndarray, seed: int) -> pa.RecordBatch:
+def _merge(edges: pa.Table, seed: int) -> pa.RecordBatch:
     """Name each node's component within these edges after its member of the lowest scrambled id."""
-    multiplier = np.uint64(pow(0x9E3779B97F4A7C15, seed + 1, 1 << 64))
-    scrambled = ends.ravel().view(np.uint64) * multiplier
-    _, firsts, ranks = np.unique((scrambled ^ (scrambled >> 32)) * multiplier, return_index=True, return_inverse=True)
-    nodes, parent = ends.ravel()[firsts], np.arange(len(firsts))
-    u, v = ranks.reshape(2, len(ranks) // 2)
+    ends = np.concatenate([edges["u"].to_numpy(), edges["v"].to_numpy()])
+    _, firsts, ranks = np.unique(_scrambled(ends, seed), return_index=True, return_inverse=True)
+    nodes, parent = ends[firsts], np.arange(len(firsts))
+    u, v = np.split(ranks, 2)
     while len(u):
+        # Hook each root under its lowest neighbour, flatten the trees, and keep the edges between different ones.
         np.minimum.at(parent, np.maximum(u, v), np.minimum(u, v))
         while not np.array_equal(parent, grandparent := parent[parent]):
             parent = grandparent
         apart = parent[u] != parent[v]
         u, v = parent[u[apart]], parent[v[apart]]
     return pa.record_batch([nodes, nodes[parent]], names=["node", "piece"])
+
+
+def _scrambled(ids: np.ndarray, seed: int) -> np.ndarray:
+    """A one-to-one mapping of ids that orders them differently for every seed."""
+    odd = np.uint64(pow(0x9E3779B97F4A7C15, seed + 1, 1 << 64))
+    mixed = ids.view(np.uint64) * odd
+    return (mixed ^ (mixed >> 32)) * odd

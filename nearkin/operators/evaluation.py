@@ -19,7 +19,7 @@ from nearkin.operators.graph import SimilarityGraph, link_sets, pairs_among, pos
 from nearkin.operators.groups import Groups, group_equal_sets
 from nearkin.operators.lsh import MinHasher
 from nearkin.operators.skew import spread
-from nearkin.scratch import materialize
+from nearkin.scratch import concurrently, materialize
 from nearkin.settings import HashFamily, LshSetting
 
 # The settings under which a pair is a candidate are the bits of one integer.
@@ -42,8 +42,11 @@ def recall_by_setting(
 ) -> DataFrame:
     """Per setting, recall and precision for the pairs that reach ``level``, by default its own threshold."""
     levels = [setting.threshold if level is None else level for setting in settings]
-    candidates = _candidate_counts(group_equal_sets(posts), settings, levels, family)
-    links = exact_graph(posts, min(levels)).links.withColumn("pairs", post_pairs())
+    candidates, links = concurrently(
+        posts.sparkSession,
+        lambda: _candidate_counts(group_equal_sets(posts), settings, levels, family),
+        lambda: exact_graph(posts, min(levels)).links.withColumn("pairs", post_pairs()),
+    )
     reaching = [_pairs_if(f"sim >= {least!r}D") for least in levels]
     truth = _rows(links, [f"{number} AS setting_no, {pairs} AS true_pairs" for number, pairs in enumerate(reaching)])
     return candidates.join(truth, "setting_no").selectExpr(

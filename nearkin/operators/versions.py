@@ -14,8 +14,8 @@ def match_in_order(arrivals: DataFrame, offers: Offers, stored: DataFrame) -> Da
     """Match each arrival as if the batch were handled one message at a time.
 
     ``arrivals`` has ``id`` (the order of arrival), ``post_index`` and ``rep``, the key of its token set;
-    ``stored`` has ``post_index`` and ``rep`` as of the start of the batch. The result adds ``match_id``
-    and ``sim``: the most similar offered set that some post holds at that moment, and the lowest such post.
+    ``stored`` has ``post_index`` and ``rep`` as of the start of the batch. The result is
+    ``(id, post_index, match_id, sim)``: the lowest post that holds the most similar offered set at that moment.
 
     A version can be matched after it arrives and before the next version of its post does, which also
     keeps a post from matching itself.

@@ -35,9 +35,8 @@ def build_search_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compact_growing_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive's index after it grew by all new posts and was compacted to their latest versions."""
-    index = archive_index(spark, data_dir)
-    versions = new_posts(spark, data_dir).selectExpr("post_index AS id", "tokens", "id AS msg_seq")
-    index.add("recorded post feed", versions)
+    index, posts = concurrently(spark, lambda: archive_index(spark, data_dir), lambda: new_posts(spark, data_dir))
+    index.add("recorded post feed", posts.selectExpr("post_index AS id", "tokens", "id AS msg_seq"))
     bands = indexing.compact_index(spark, index.path).post_bands()
     return bands.selectExpr(
         "id AS post_index", "band", "band_hash", "msg_seq AS last_seq", "bigint(set_size) AS set_size"
@@ -46,9 +45,8 @@ def compact_growing_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def index_probe_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each new post, the other posts in its buckets of the saved index."""
-    queries = new_posts(spark, data_dir)
-    candidates = archive_index(spark, data_dir).candidates(queries)
-    pairs = candidates.join(queries.selectExpr("id AS id_a", "post_index"), "id_a")
+    index, queries = concurrently(spark, lambda: archive_index(spark, data_dir), lambda: new_posts(spark, data_dir))
+    pairs = index.candidates(queries).join(queries.selectExpr("id AS id_a", "post_index"), "id_a")
     return pairs.where("id_b != post_index").selectExpr(
         "id_a AS msg_seq", "post_index", "id_b AS candidate_index", "shared_bands AS bands_hit"
     )

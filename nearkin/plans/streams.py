@@ -14,7 +14,7 @@ from nearkin.jobs.indexing import fit_idf
 from nearkin.operators.lsh import MinHasher
 from nearkin.plans import inputs
 from nearkin.plans.inputs import ARCHIVE_SQL, ARRIVALS_SQL, archive_index, archive_store, scored_sql
-from nearkin.scratch import scratch_folder
+from nearkin.scratch import concurrently, scratch_folder
 from nearkin.settings import COPY_LEVEL
 from nearkin.sources.idf_store import load_idf_model
 from nearkin.sources.tables import read_table, table_path
@@ -61,8 +61,11 @@ STREAM_QUARANTINED_POSTS_SQL = f"""
 
 def stream_best_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main online search: each arriving post's most similar post in the frozen index of the archive."""
-    index = archive_index(spark, data_dir, inputs.stored_hasher(spark, data_dir))
-    return _replayed(spark, data_dir, FrozenIndexMatcher, index, archive_store(spark, data_dir)).log.read()
+    hasher = inputs.stored_hasher(spark, data_dir)
+    index, store = concurrently(
+        spark, lambda: archive_index(spark, data_dir, hasher), lambda: archive_store(spark, data_dir)
+    )
+    return _replayed(spark, data_dir, FrozenIndexMatcher, index, store).log.read()
 
 
 def stream_growing_index(spark: SparkSession, data_dir: str) -> DataFrame:
