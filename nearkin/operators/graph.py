@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nearkin.operators.groups import Groups, lowest_ids
-from nearkin.operators.skew import lookup, parallelism, suffixed
+from nearkin.operators.skew import lookup, pairs_across, parallelism, suffixed
 from nearkin.scratch import materialize
 
 # Members of a group that are paired as one unit of work.
@@ -89,6 +89,13 @@ class SimilarityGraph:
         return F.expr("copies_b - int(rep_a = rep_b)") if self.is_self_join else F.col("copies_b")
 
 
+def linked_posts(links: DataFrame, left: DataFrame, right: DataFrame, *scores: str) -> DataFrame:
+    """``(id_a, id_b, *scores)`` from stored links and ``(id, rep)`` members, for groups of unknown size."""
+    left, right = suffixed(left.select("id", "rep"), "_a"), suffixed(right.select("id", "rep"), "_b")
+    halfway = pairs_across(left, links.select("rep_a", "rep_b", *scores), ["rep_a"]).drop("rep_a")
+    return pairs_across(materialize(halfway), right, ["rep_b"]).select("id_a", "id_b", *scores)
+
+
 def post_pairs() -> Column:
     """How many pairs of posts a link within one collection stands for."""
     return F.when(F.expr("rep_a = rep_b"), pairs_among("copies_a")).otherwise(F.expr("copies_a * copies_b"))

@@ -123,14 +123,6 @@ def probe_for_best(sketches: DataFrame, index: DataFrame, bands: int) -> Offers:
     return Offers(links, pooled.selectExpr("set_key AS rep", "rep AS pool"))
 
 
-def linked_posts(links: DataFrame, left: DataFrame, right: DataFrame) -> DataFrame:
-    """Unfold stored links between sets into ``(id_a, id_b, shared_bands, sim)``, given ``(id, rep)`` of both sides."""
-    scores = ["shared_bands", "sim"]
-    halfway = pairs_across(suffixed(left.select("id", "rep"), "_a"), links.select("rep_a", "rep_b", *scores), ["rep_a"])
-    pairs = pairs_across(materialize(halfway.drop("rep_a")), suffixed(right.select("id", "rep"), "_b"), ["rep_b"])
-    return pairs.select("id_a", "id_b", *scores)
-
-
 def _pooled_sets(sketches: DataFrame, index: DataFrame, crowded: DataFrame) -> DataFrame:
     """Each index set in each crowded bucket, cut down to the tokens that another probing set has, with its pool."""
     entries = materialize(restrict(bucket_entries(index.select("set_key", "band_hashes")), crowded.select("bucket")))

@@ -20,9 +20,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nearkin.functions.hashing import TOKEN_HASH, set_key
+from nearkin.operators.graph import linked_posts
 from nearkin.operators.groups import with_token_sets
 from nearkin.operators.lsh import MinHasher
-from nearkin.operators.probe import Offers, linked_posts, probe, probe_for_best, sketch_members, sketch_sets
+from nearkin.operators.probe import Offers, probe, probe_for_best, sketch_members, sketch_sets
 from nearkin.operators.skew import restrict, spread
 from nearkin.scratch import concurrently, materialize
 from nearkin.settings import PRIME, HashFamily, LshSetting
@@ -105,7 +106,8 @@ class SearchIndex:
         """``(id_a, id_b, shared_bands, sim)`` for each of ``posts`` and each indexed post in its buckets."""
         sketches = materialize(sketch_sets(posts, self.hasher))
         links = materialize(probe(sketches, self.bands.read(), self.hasher.setting.bands))
-        return linked_posts(links, sketch_members(posts), self.store.holders(links.select("rep_b")))
+        holders = self.store.holders(links.select("rep_b"))
+        return linked_posts(links, sketch_members(posts), holders, "shared_bands", "sim")
 
     def add(self, label: str, posts: DataFrame) -> None:
         """Add posts, or with ``msg_seq`` new versions of posts. Repeating the last label writes nothing twice."""

@@ -163,6 +163,12 @@ def test_recent_pairs_ignore_the_order_of_delivery(spark, send, tmp_path):
     assert_rows(job.pairs.read(), [(1, 2, 10, 20, 2 / 3), (1, 5, 10, 50, 1.0)])
 
 
+def test_a_post_that_is_sent_over_and_over_pairs_only_with_other_posts(spark, send, tmp_path):
+    job = RecentPairs(spark, tmp_path / "job")
+    job.catch_up(send([post(0, 1, "a b"), *(post(seq, 2, "a b", seq % 30) for seq in range(1, 50_000))]))
+    assert_rows(job.pairs.read(), [(0, seq, 1, 2, 1.0) for seq in range(1, 50_000)])
+
+
 def window_rows(counts):
     return counts.selectExpr(f"unix_seconds(window_start) - {int(START.timestamp())}", "token", "occurrences")
 
