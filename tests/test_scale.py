@@ -1,10 +1,11 @@
-"""What only large or skewed tables bring about, provoked on small ones by lowering the size limits."""
+"""What only large tables and clusters bring about, provoked by low size limits and lost shuffle output."""
 
 import random
 from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from itertools import combinations
+from threading import Event
 
 import pytest
 from pyspark.sql import functions as F
@@ -58,6 +59,33 @@ def session_conf(spark, conf):
             spark.conf.unset(key)
 
 
+@contextmanager
+def losing_shuffle_output(spark, losses=12, every_seconds=2.5):
+    """Make Spark forget all shuffle output again and again, as it does when an executor is lost."""
+    tracker = spark.sparkContext._jsc.sc().env().mapOutputTracker()
+    finished = Event()
+
+    def lose():
+        for _ in range(losses):
+            if not finished.wait(every_seconds):
+                tracker.removeOutputsOnExecutor(spark.conf.get("spark.executor.id"))
+
+    with ThreadPoolExecutor(1) as pool:
+        losing = pool.submit(lose)
+        try:
+            yield
+        finally:
+            finished.set()
+    losing.result()
+
+
+def retried_stages(spark):
+    status = spark.sparkContext.statusTracker()
+    jobs = filter(None, map(status.getJobInfo, status.getJobIdsForGroup()))
+    stages = filter(None, (status.getStageInfo(stage) for job in jobs for stage in job.stageIds))
+    return sum(stage.currentAttemptId > 0 for stage in stages)
+
+
 @pytest.fixture(scope="module")
 def outcomes(spark, tmp_path_factory):
     site = str(write_site(tmp_path_factory.mktemp("site"), 270))
@@ -71,13 +99,16 @@ def outcomes(spark, tmp_path_factory):
         for module, limits in TINY_LIMITS.items():
             for name, limit in limits.items():
                 patch.setattr(module, name, limit)
-        return usual, run_all()
+        with losing_shuffle_output(spark):
+            strained = run_all()
+    assert retried_stages(spark) > 0
+    return usual, strained
 
 
 @pytest.mark.parametrize("query", QUERIES)
-def test_size_limits_change_no_result(outcomes, query):
-    usual, limited = outcomes
-    assert limited[query].result() == usual[query].result()
+def test_size_limits_and_lost_executors_change_no_result(outcomes, query):
+    usual, strained = outcomes
+    assert strained[query].result() == usual[query].result()
 
 
 def test_the_pairs_of_a_hot_key_are_spread_over_tasks(spark, monkeypatch):
