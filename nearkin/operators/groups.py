@@ -45,7 +45,8 @@ def group_alike(posts: DataFrame) -> Groups:
     """
     shape = ["tokens", "set_size"]
     sets = materialize(posts.groupBy(*shape).agg(F.min("id").alias("rep"), F.count("*").alias("copies")))
-    members = posts.join(sets.where("copies > 1"), shape, "left").drop("tokens")
+    # Copies compress so well that their file size says nothing about whether they fit in a broadcast.
+    members = posts.join(sets.where("copies > 1").hint("merge"), shape, "left").drop("tokens")
     return Groups(sets, members.withColumns({"rep": F.coalesce("rep", "id"), "copies": F.expr("coalesce(copies, 1)")}))
 
 

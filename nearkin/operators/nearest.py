@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nearkin.operators.graph import SimilarityGraph
-from nearkin.operators.skew import pairs_across, restrict, spread, suffixed
+from nearkin.operators.skew import hot_keys, pairs_across, restrict, spread, suffixed
 from nearkin.operators.vocabulary import frequency_of, group_across
 from nearkin.scratch import materialize
 
@@ -24,6 +24,10 @@ SHORT_SET_TOKENS = 64
 # A key of two tokens offers all its posts unless they are expected to be this many times the neighbours wanted.
 CROWDED = 2
 
+# A longer key with more holders than this is unfolded, unless a tail has too many subsets. Then it is joined in full.
+HOT_KEY_SETS = 512
+UNFOLDED_TAIL_TOKENS = 9
+
 # A key is a ``first`` token and a number for the ``rest``. These two stand for "no further token", on the
 # keys of short and of long queries.
 _KEY = ["first", "rest"]
@@ -52,7 +56,8 @@ def nearest_neighbours(queries: DataFrame, corpus: DataFrame, count: int, own: s
 
     asked_by_long = asking.where(~short).select(F.explode("tokens").alias("first"))
     for_long = restrict(_single_keys(right.sets), asked_by_long).withColumn("rest", F.lit(_FOR_LONG))
-    offers = held.where(~(short & crowded)).unionByName(leaders).unionByName(for_long)
+    probes, unranked = _unfold_hot_keys(probes, held.where(~(short & crowded)), wanted)
+    offers = unranked.unionByName(leaders).unionByName(for_long)
     hits = pairs_across(suffixed(probes, "_a", _KEY), suffixed(offers, "_b", _KEY), _KEY)
     return SimilarityGraph(left, right, _links(hits)).top_neighbours(count, own)
 
@@ -75,6 +80,33 @@ def _extended(keys: DataFrame, condition: Column) -> DataFrame:
     return steps.withColumns({name: F.expr(value) for name, value in longer.items()}).drop("step")
 
 
+def _unfold_hot_keys(probes: DataFrame, offers: DataFrame, count: int) -> tuple[DataFrame, DataFrame]:
+    """Replace a key that is still hot, as in a flood of edits of one title, by one for each subset of its tail.
+
+    Such a key stands for all the tokens that two sets share, so its ``count`` shortest holders are enough.
+    """
+    hot = hot_keys(offers.where("depth > 1"), _KEY, HOT_KEY_SETS)
+    if hot is None:
+        return probes, offers
+    tails = restrict(probes.select(*_KEY, "tail").union(offers.select(*_KEY, "tail")), hot.select(*_KEY))
+    longest = tails.groupBy(*_KEY).agg(F.max(F.size("tail")).alias("longest"))
+    chosen = materialize(longest.where(F.col("longest") <= UNFOLDED_TAIL_TOKENS).select(*_KEY))
+
+    def subsets(keys: DataFrame) -> DataFrame:
+        masked = restrict(keys, chosen).selectExpr("*", "explode(sequence(0, shiftleft(1, size(tail)) - 1)) AS mask")
+        whole = {
+            "rest": "xxhash64(rest, depth, filter(tail, (token, at) -> bit_get(mask, at) = 1))",
+            "depth": "depth + bit_count(mask)",
+            "tail": "slice(tail, 1, 0)",
+        }
+        return masked.withColumns({name: F.expr(value) for name, value in whole.items()}).drop("mask")
+
+    return (
+        probes.join(chosen, _KEY, "left_anti").unionByName(subsets(probes)),
+        offers.join(chosen, _KEY, "left_anti").unionByName(_shortest(subsets(offers), count)),
+    )
+
+
 def _shortest(keys: DataFrame, count: int) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy(*_KEY).orderBy("set_size", "rep"))
     return keys.withColumn("rank", rank).where(F.col("rank") <= count).drop("rank")

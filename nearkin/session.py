@@ -12,6 +12,8 @@ RECOMMENDED_CONF = {
     # Split a skewed join even where that costs the next step its partitioning.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Token lists take several times their file size in memory, which matters when Spark weighs a broadcast.
+    "spark.sql.sources.fileCompressionFactor": "4",
     # A row of tokens is small but unfolds into many keys, so small shuffles are still worth several tasks.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Every adaptive step describes its whole plan again, which in full detail takes longer than a small stage.

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from nearkin.functions.hashing import set_key
 from nearkin.functions.text import has_tokens, token_list, token_set
-from nearkin.operators.skew import restrict
+from nearkin.operators.skew import lookup, restrict
 from nearkin.scratch import materialize
 from nearkin.sources.folders import Folder
 from nearkin.sources.part_log import PartLog
@@ -91,7 +91,7 @@ class TokenStore:
     def holders(self, keys: DataFrame, before: int | None = None) -> DataFrame:
         """``(id, rep)`` of the posts whose current token set ``rep``, as of part ``before``, is among ``keys``."""
         versions = self.log.read(before).select("id", "set_key", "msg_seq")
-        held = materialize(restrict(versions, keys.toDF("set_key")))
+        held = materialize(lookup(versions, keys.toDF("set_key").distinct(), "set_key", "left_semi"))
         streamed = restrict(versions.where("msg_seq IS NOT NULL"), held.select("id"))
         latest = streamed.groupBy(F.col("id").alias("post")).agg(F.max("msg_seq").alias("latest"))
         replaced = F.expr("id = post AND NOT msg_seq <=> latest")

@@ -52,8 +52,10 @@ def test_exact_pairs_across_collections(posts, threshold):
     assert_rows(found, [row for row in scored if row[2] >= threshold])
 
 
-@pytest.mark.parametrize("count, own", [(1, None), (4, "id")])
-def test_nearest_neighbours(posts, count, own):
+@pytest.mark.parametrize("count, own, hot_key_sets", [(1, None, 1000), (4, "id", 1000), (2, "id", 2)])
+def test_nearest_neighbours(posts, monkeypatch, count, own, hot_key_sets):
+    monkeypatch.setattr(nearest, "HOT_KEY_SETS", hot_key_sets)
+    monkeypatch.setattr(nearest, "UNFOLDED_TAIL_TOKENS", 4)
     queries, store = dense_lists(60, 3) | {60: ["unheard"]}, brute.Store(SETS)
     expected = [
         (key, place, *neighbour)

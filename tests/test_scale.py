@@ -26,7 +26,7 @@ TINY_LIMITS = {
     components: {"CHUNK_EDGES": 16},
     probe: {"CROWDED_BUCKET_SETS": 1},
     exact: {"RARE_TOKEN_POSTS": 2, "SHORT_SET_TOKENS": 6},
-    nearest: {"SHORT_SET_TOKENS": 6},
+    nearest: {"SHORT_SET_TOKENS": 6, "HOT_KEY_SETS": 2},
     buckets: {"LIST_MEMBERS": 5},
 }
 QUERIES = [

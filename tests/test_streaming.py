@@ -7,7 +7,7 @@ from datetime import datetime, timedelta, timezone
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from nearkin import LshSetting
+from nearkin import LshSetting, cli
 from nearkin.jobs import streams
 from nearkin.operators import probe
 from nearkin.operators.decoding import decode_posts
@@ -145,6 +145,35 @@ def test_corrupt_messages_are_quarantined_once(spark, send, tmp_path):
     assert_rows(decoded, [(0, "empty", []), (1, "ok", ["a", "a"]), (2, "corrupt", None)])
 
 
+@pytest.mark.parametrize(
+    "command, prepare, result, rows",
+    [
+        ("decode-posts", None, "received", 2),
+        ("grow-index", ("build-index", "--index"), "matches", 2),
+        ("watch-match-rate", ("build-index", "--index"), "rates", 1),
+        ("upsert-tokens", ("load-tokens", "--store"), "../saved/version=1/tokens", 3),
+        ("weigh-words", ("fit-idf", "--model"), "weights", 4),
+        ("count-words", None, "counts", 6),
+        ("watch-bursts", None, "pairs", 1),
+        ("ingest-comments", None, "hashes", 2),
+        ("match-comments", None, "matches", 2),
+        ("watch-shards", None, "deliveries", 4),
+    ],
+)
+def test_each_stream_runs_as_a_command(spark, send, tmp_path, command, prepare, result, rows):
+    post_and_comment = {"text": ["a", "b"], "link_id": "p", "body": "a b"}
+    send([(seq, 0, seq, START, json.dumps(post_and_comment | {"index": seq})) for seq in (1, 2)])
+    topic, archive = str(tmp_path / "topic"), str(tmp_path / "archive")
+    options = ["--posts", topic, "--comments", topic] if command == "watch-shards" else ["--topic", topic]
+    if prepare:
+        table(spark, [(0, "p", ["a"])], schemas.POST_TOKENS).write.parquet(archive)
+        saved = [prepare[1], str(tmp_path / "saved")]
+        cli.main([prepare[0], "--source", archive, *saved])
+        options += saved
+    cli.main([command, *options, "--output", str(tmp_path / "job"), "--until-idle"])
+    assert spark.read.parquet(str(tmp_path / "job" / result)).count() == rows
+
+
 def test_a_job_runs_until_it_is_stopped(spark, send, tmp_path):
     job = PostJob(spark, tmp_path / "job")
     query = job.start(send([post(1, 7, "a")]))
