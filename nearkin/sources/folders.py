@@ -37,12 +37,21 @@ class Folder:
     def _files(self) -> Any:
         return self._location.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The path with its scheme, which means the same on every machine."""
+        return self._files.makeQualified(self._location).toString()
+
     def exists(self) -> bool:
         return self._files.exists(self._location)
 
     def create(self) -> None:
         self._files.mkdirs(self._location)
 
+    def move_to(self, target: Folder) -> None:
+        if not self._files.rename(self._location, target._location):
+            raise OSError(f"cannot move {self.path} to {target.path}")
+
     def require_absent(self) -> None:
         """Fail before any work is done, rather than when the result is about to be written."""
         if self.exists():
@@ -75,9 +84,7 @@ class Folder:
             return False
         if self.exists():
             parent, _, name = self.path.rpartition("/")
-            aside = Folder(self.spark, f"{parent or '.'}/.unfinished-{name}-{uuid.uuid4().hex}")
-            if not self._files.rename(self._location, aside._location):
-                raise OSError(f"cannot set the unfinished folder {self.path} aside")
+            self.move_to(Folder(self.spark, f"{parent or '.'}/.unfinished-{name}-{uuid.uuid4().hex}"))
         return True
 
     def write_note(self, name: str, content: dict) -> None:
