@@ -25,16 +25,16 @@ class Words(NamedTuple):
     offsets: np.ndarray
 
 
-def slices(column: pa.Array) -> Iterator[slice]:
-    """Cut a string or binary column into runs of about :data:`BATCH_BYTES`. No value is ever cut."""
+def slices(column: pa.Array, size: int = BATCH_BYTES) -> Iterator[slice]:
+    """Cut a string or binary column into runs of about ``size`` bytes. No value is ever cut."""
     starts = offsets_of(pc.binary_length(column).fill_null(0).to_numpy())[:-1]
-    cuts = np.flatnonzero(np.diff(starts // BATCH_BYTES, prepend=-1))
+    cuts = np.flatnonzero(np.diff(starts // size, prepend=-1))
     return (slice(start, stop) for start, stop in pairwise([*cuts.tolist(), len(column)]))
 
 
-def small_batches(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """The same rows in non-empty batches of about :data:`BATCH_BYTES` of ``column``."""
-    return (batch[run] for batch in batches for run in slices(batch[column]))
+def small_batches(batches: Iterable[pa.RecordBatch], column: str, size: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows in non-empty batches of about ``size`` bytes of ``column``."""
+    return (batch[run] for batch in batches for run in slices(batch[column], size))
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:

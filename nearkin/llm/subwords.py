@@ -14,6 +14,10 @@ from tokenizers import Tokenizer, pre_tokenizers
 
 from nearkin.llm.batches import Words, offsets_of, pack, unnest, unpack
 
+# The files of the public tokenizers that the ready-made queries use.
+BYTE_TOKENIZER = "byte_bpe_50k.json"
+WORD_TOKENIZER = "word_bpe_49k.json"
+
 # Packed ids are little-endian 32-bit integers.
 ID_TYPE = "<i4"
 
