@@ -2,17 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nearkin.llm import decontamination, simhash, token_files, vector_search, warc
+from nearkin.llm import (
+    bpe,
+    decontamination,
+    html_templates,
+    language_model,
+    line_dedup,
+    simhash,
+    token_files,
+    toxicity,
+    vector_search,
+    warc,
+    word_model,
+)
 from nearkin.llm.dataflow import stored
-from nearkin.llm.subwords import packed_ids, tokenizer_path
+from nearkin.llm.subwords import BYTE_TOKENIZER, WORD_TOKENIZER, packed_ids, tokenizer_path
 from nearkin.llm.tables import read_corpus_table
 from nearkin.scratch import scratch_folder
 
-BYTE_TOKENIZER = "byte_bpe_50k.json"
-
 
 def top_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every fiftieth embedding, the five others with the largest inner product, in steps of 1/256."""
@@ -37,6 +47,23 @@ QUALIFY rank <= 5
 """
 
 
+def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every page, found through the template of its host."""
+    texts = html_templates.main_texts(read_corpus_table(spark, data_dir, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under the attention model and the word model, learned from four folds."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    held_out = _in_fold(1)
+    base = stored(word_model.unigram_scores(docs, training=docs.where(~held_out)))
+    corpus = language_model.subword_corpus(docs, tokenizer_path(BYTE_TOKENIZER))
+    model = language_model.train(corpus._replace(rows=corpus.rows.where(~held_out)))
+    scores = base.join(language_model.score(corpus, model).hint("merge"), "doc_id")
+    return scores.select("doc_id", held_out.alias("held_out"), *base.columns[1:], "score", "n_subwords")
+
+
 def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive every page, then report from the archives its payload and whether it revisits another page."""
     folder = scratch_folder(spark, "archives")
@@ -80,6 +107,11 @@ def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return written.select("doc_id", "start", "n_tokens", F.crc32(packed_ids("ids")).alias("ids_crc32"))
 
 
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every text without the lines whose words have a Jaccard similarity of 0.8 with an earlier line."""
+    return line_dedup.remove_repeated_lines(read_corpus_table(spark, data_dir, "documents"), threshold=0.8)
+
+
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint of three-word shingles, and its group at a distance of two bits."""
     docs = read_corpus_table(spark, data_dir, "documents")
@@ -87,7 +119,31 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity under models learned from the labels of four folds."""
+    docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    held_out = _in_fold(0)
+    scores = toxicity.score_documents(docs, toxicity.fit(docs, labels.where(~held_out)))
+    predicted = (F.col("score") >= 0.5).cast("int")
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode every document and decode it again, with a digest of its ids and of the decoded text."""
+    tokenizer_file = tokenizer_path(WORD_TOKENIZER)
+    encoded = bpe.encode(read_corpus_table(spark, data_dir, "documents"), tokenizer_file)
+    n_tokens = F.size("ids").cast("bigint")
+    ids = encoded.select("doc_id", n_tokens.alias("n_tokens"), F.sha2(packed_ids("ids"), 256).alias("ids_sha256"))
+    texts = bpe.decode(encoded, tokenizer_file).select("doc_id", F.sha2("text", 256).alias("decoded_sha256"))
+    return ids.join(texts.hint("merge"), "doc_id")
+
+
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pair of a document and a benchmark item that it holds, with the place and the number of edits."""
     docs, items = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
     return decontamination.find_leaks(docs, items)
+
+
+def _in_fold(number: int) -> Column:
+    """Whether a document lies in this one of five folds."""
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == number
