@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Saved with an index, so that it is never probed with differently hashed tokens.
+# Saved with an index, so that it is never probed with differently hashed tokens or sets.
 TOKEN_HASH = "xxhash64"
+SET_KEY = "first half of sha256 of the sorted tokens joined by 0xFF"
 
 
 def token_hash(token: Column | str) -> Column:

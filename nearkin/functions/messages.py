@@ -4,26 +4,28 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructField, StructType
+from pyspark.sql.types import ArrayType, StructField, StructType, VariantType
 
 
 def parse_message(payload: Column | str, schema: StructType) -> Column:
     """The declared fields of a payload as a struct, or null unless the payload is well formed.
 
     Well formed means exactly one JSON object in which every declared field is present, not null and
-    of its declared JSON type. ``from_json`` is too lenient for that: it turns numbers into strings
-    and ignores whatever follows the first value.
+    of its declared JSON type. By itself ``from_json`` is too lenient for that: it turns numbers into
+    strings and ignores whatever follows the first value. Other fields only have to be valid JSON.
     """
     # As the first of two array elements, the payload has to end where the separating comma stands.
-    # The second element is its own hash, so a payload cannot close the array early and pass.
-    seal = F.xxhash64(payload)
-    framed = F.try_parse_json(F.concat(F.lit("["), payload, F.lit(","), seal.cast("string"), F.lit("]")))
+    # The second element holds its own hash, so a payload cannot close the array early and pass.
+    seal, sealed = F.xxhash64(payload), schema.names[0]
+    text = F.concat(F.lit("["), payload, F.lit(f',{{"{sealed}":'), seal.cast("string"), F.lit("}]"))
+    untyped = ArrayType(StructType([StructField(name, VariantType()) for name in schema.names]))
+    framed = F.from_json(text, untyped, {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
 
     def read(frame: Column) -> Column:
-        valid = F.try_variant_get(frame, "$[1]", "bigint") == seal
+        valid = F.get(frame, 1)[sealed].try_cast("bigint") == seal
         fields = []
         for field in schema:
-            raw = F.try_variant_get(frame, f"$[0].{field.name}", "variant")
+            raw = F.get(frame, 0)[field.name]
             value = raw.try_cast(field.dataType)
             valid = valid & _has_type(raw, value, field)
             fields.append(value.alias(field.name))

@@ -63,6 +63,11 @@ def band_hashes(signature: Column | str, *settings: LshSetting) -> Column:
     return bands(signature)
 
 
+def band_mixer_check() -> int:
+    """The hash of one fixed band. It is saved with an index, so that a change to the mixing is noticed."""
+    return int(_hash_bands(np.arange(4, dtype=np.uint64)[None], 2, 2)[0, 1])
+
+
 def equal_positions(a: Column | str, b: Column | str, lengths: Sequence[int]) -> Column:
     """For each length, at how many of that many leading positions two signatures agree."""
 

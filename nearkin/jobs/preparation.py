@@ -60,13 +60,15 @@ def prepare_months(
 ) -> DataFrame:
     """Prepare all months, or the given ones, into one table whose indexes rise from month to month.
 
-    A restart skips the finished months and does an unfinished one again.
+    A restart skips the finished months and does an unfinished one again. A month that is older than a
+    finished one is refused, since its indexes would be out of order.
     """
     prepared = prepared_posts(spark, output)
     next_index = _next_index(prepared.read(*prepared.finished_months()))
     for month in sorted(raw_posts(spark, source).months() if months is None else months):
         folder = prepared.folder(month)
         if folder.needs_writing():
+            prepared.require_in_order(month)
             posts, _ = prepare_month(spark, source, *month, folder.path, stop_words, next_index)
             next_index = max(next_index, _next_index(posts))
     return prepared.read(*prepared.finished_months())

@@ -1,4 +1,8 @@
-"""Batch searches for similar pairs in tables of tokenized posts. All fail if their output exists."""
+"""Batch searches for similar pairs in tables of tokenized posts. All fail if their output exists.
+
+``hash_family`` names stored hash functions, which are created there if missing. With ``hashed``, the source holds
+token hashes in place of tokens.
+"""
 
 from __future__ import annotations
 
@@ -13,10 +17,11 @@ from nearkin.operators.decoding import as_queries, post_arrivals
 from nearkin.operators.exact import exact_cross_graph, exact_graph
 from nearkin.operators.lsh import MinHasher, similar_pairs
 from nearkin.scratch import materialize
-from nearkin.settings import COPY_LEVEL, DEFAULT_SETTING, SWEEP_SETTINGS, LshSetting
+from nearkin.settings import COPY_LEVEL, DEFAULT_SETTING, SWEEP_SETTINGS, HashFamily, LshSetting
 from nearkin.sources import schemas
 from nearkin.sources.folders import Folder
-from nearkin.sources.tables import read_posts
+from nearkin.sources.signature_index import SignatureIndex
+from nearkin.sources.tables import read_posts, shared_hash_family
 
 log = logging.getLogger(__name__)
 
@@ -28,14 +33,17 @@ def lsh_pairs(
     k: int = DEFAULT_SETTING.k,
     r: int = DEFAULT_SETTING.r,
     threshold: float | None = None,
+    hash_family: str | None = None,
+    hashed: bool = False,
 ) -> DataFrame:
     """Find similar posts with ``k`` MinHash values in bands of ``r``, and write them with their exact similarity.
 
     The threshold defaults to the one that the bands imply.
     """
-    hasher = MinHasher.of(LshSetting(k, r))
     target = _new_folder(spark, output)
-    return target.write(similar_pairs(read_posts(spark, source), hasher, threshold).toDF("index_a", "index_b", "sim"))
+    hasher = MinHasher(LshSetting(k, r), shared_hash_family(spark, hash_family, k))
+    pairs = similar_pairs(read_posts(spark, source, hashed), hasher, threshold)
+    return target.write(pairs.toDF("index_a", "index_b", "sim"))
 
 
 def exact_pairs(spark: SparkSession, source: str, output: str, threshold: float = COPY_LEVEL) -> DataFrame:
@@ -65,10 +73,17 @@ def feed_pairs(
     return target.write(others.selectExpr("id_a AS msg_seq", "post_index", "id_b AS match_index", "sim"))
 
 
-def sweep(spark: SparkSession, source: str, settings: Sequence[LshSetting] = SWEEP_SETTINGS) -> DataFrame:
+def sweep(
+    spark: SparkSession,
+    source: str,
+    settings: Sequence[LshSetting] = SWEEP_SETTINGS,
+    hash_family: str | None = None,
+    hashed: bool = False,
+) -> DataFrame:
     """Report the candidates of each setting, how many of them reach its threshold, and the time taken."""
+    family = _family_for(spark, hash_family, settings)
     with measure() as usage:
-        report = materialize(evaluation.precision_by_setting(read_posts(spark, source), settings))
+        report = materialize(evaluation.precision_by_setting(read_posts(spark, source, hashed), settings, family))
     log.info("swept %d settings in %.1f s", len(settings), usage.seconds)
     return report
 
@@ -79,9 +94,44 @@ def tune(
     settings: Sequence[LshSetting] = SWEEP_SETTINGS,
     level: float = COPY_LEVEL,
     recall: float = 0.9,
+    hash_family: str | None = None,
+    hashed: bool = False,
 ) -> DataFrame:
     """Choose the setting that reaches a recall at a similarity level with the fewest candidates."""
-    return evaluation.choose_setting(read_posts(spark, source), settings, level, recall)
+    family = _family_for(spark, hash_family, settings)
+    return evaluation.choose_setting(read_posts(spark, source, hashed), settings, level, recall, family)
+
+
+def tune_and_search(
+    spark: SparkSession,
+    source: str,
+    hash_family: str,
+    output: str,
+    settings: Sequence[LshSetting] = SWEEP_SETTINGS,
+    level: float = COPY_LEVEL,
+    recall: float = 0.9,
+    hashed: bool = False,
+) -> DataFrame:
+    """Measure the settings, choose one, and save its index and its pairs from the similarity ``level`` up.
+
+    The choice is the cheapest setting that reaches the recall, or else the one that comes closest. ``output``
+    gets the tables ``settings``, ``index`` and ``pairs``.
+    """
+    target, posts = _new_folder(spark, output), read_posts(spark, source, hashed)
+    family = _family_for(spark, hash_family, settings)
+    report = (target / "settings").write(evaluation.recall_by_setting(posts, settings, family, level))
+    enough = F.coalesce(F.col("pair_recall") >= recall, F.lit(True))
+    best = report.orderBy(enough.desc(), F.when(enough, report.candidates).otherwise(-report.found), "k", "r").first()
+    log.info("chose k=%d, r=%d with a recall of %s", best.k, best.r, best.pair_recall)
+
+    index = SignatureIndex.build(posts, (target / "index").path, MinHasher.of(LshSetting(best.k, best.r), family))
+    pairs = index.candidate_graph(posts).where(F.col("sim") >= level).pairs("shared_bands", "sim")
+    columns = "id_a AS index_a", "id_b AS index_b", f"{best.k} AS k", f"{best.r} AS r", "shared_bands", "sim"
+    return (target / "pairs").write(pairs.selectExpr(*columns))
+
+
+def _family_for(spark: SparkSession, path: str | None, settings: Sequence[LshSetting]) -> HashFamily:
+    return shared_hash_family(spark, path, max((setting.k for setting in settings), default=1))
 
 
 def _new_folder(spark: SparkSession, path: str) -> Folder:

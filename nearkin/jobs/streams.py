@@ -14,11 +14,13 @@ from nearkin.operators.lsh import MinHasher
 from nearkin.settings import COPY_LEVEL, DEFAULT_SETTING, START_INDEX, LshSetting
 from nearkin.sources.idf_store import load_idf_model
 from nearkin.sources.search_index import SearchIndex
+from nearkin.sources.tables import shared_hash_family
 from nearkin.sources.token_store import TokenStore
 from nearkin.streaming.ingest import CommentIngest, IdfWeights, TokenUpserts
 from nearkin.streaming.job import PostJob
-from nearkin.streaming.matching import CommentMatcher, FrozenIndexMatcher, GrowingIndexMatcher
+from nearkin.streaming.matching import CommentMatcher, FrozenIndexMatcher, GrowingIndexMatcher, PublishedTableMatcher
 from nearkin.streaming.progress import ShardProgress, combine_topics
+from nearkin.streaming.recommendations import Recommendations
 from nearkin.streaming.topics import open_topic
 from nearkin.streaming.windows import MatchRates, RecentPairs, WordCounts
 
@@ -37,6 +39,37 @@ def match_posts(
     return job.start(open_topic(spark, topic), until_idle)
 
 
+def match_published(
+    spark: SparkSession,
+    topic: str,
+    bands: str,
+    store: str,
+    output: str,
+    k: int = DEFAULT_SETTING.k,
+    r: int = DEFAULT_SETTING.r,
+    hash_family: str | None = None,
+    until_idle: bool = False,
+) -> StreamingQuery:
+    """Log each arriving post's best match in a published band table, which has to have the same hashing."""
+    hasher = MinHasher(LshSetting(k, r), shared_hash_family(spark, hash_family, k))
+    job = PublishedTableMatcher(spark, output, bands, TokenStore.open(spark, store), hasher)
+    return job.start(open_topic(spark, topic), until_idle)
+
+
+def recommend_posts(
+    spark: SparkSession,
+    topic: str,
+    index: str,
+    output: str,
+    count: int = 5,
+    threshold: float = COPY_LEVEL,
+    until_idle: bool = False,
+) -> StreamingQuery:
+    """Store the most similar posts of every indexed post, and keep both index and lists current with the topic."""
+    job = Recommendations(spark, output, SearchIndex.open(spark, index), count, threshold)
+    return job.start(open_topic(spark, topic), until_idle)
+
+
 def grow_index(spark: SparkSession, topic: str, index: str, output: str, until_idle: bool = False) -> StreamingQuery:
     """Log each arriving post's best match, and then add the post to the index."""
     job = GrowingIndexMatcher(spark, output, SearchIndex.open(spark, index))

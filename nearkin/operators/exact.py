@@ -13,9 +13,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from nearkin.operators.crowds import Crowds, crowded_keys
 from nearkin.operators.graph import SimilarityGraph, link_sets, self_pairs, with_jaccard
 from nearkin.operators.groups import Groups
-from nearkin.operators.skew import pairs_across, pairs_within, spread, suffixed
+from nearkin.operators.skew import pairs_across, pairs_within, restrict, spread, suffixed
 from nearkin.operators.vocabulary import encode_within, frequency_of, group_across, group_within
 from nearkin.scratch import materialize
 
@@ -36,6 +37,34 @@ def exact_graph(posts: DataFrame, threshold: float, scope: Sequence[str] = ()) -
     return _verified(groups, groups, _candidates_within(groups.sets, threshold), threshold)
 
 
+def best_links(posts: DataFrame, threshold: float, count: int, scope: Sequence[str] = ()) -> SimilarityGraph:
+    """Enough of :func:`exact_graph` for each post's ``count`` best neighbours, and far less of it in a flood.
+
+    Each post's lowest neighbour and its best lower one are kept too, and families stay connected.
+    """
+    _check(threshold, scope)
+    groups = group_within(posts, scope)
+    keys = _prefix_keys(groups.sets, threshold)
+    crowded = crowded_keys(keys) if threshold else None
+    sparse = keys if crowded is None else keys.join(crowded, "key", "left_anti")
+    pairs = pairs_within(sparse, ["key"], "rep", _may_reach(threshold), may_be_hot=not threshold).select("rep_a", "rep_b")
+    if crowded is not None:
+        offered = _offers_in_crowds(groups.sets, groups.sets, crowded, threshold, count + 1).where("rep_a != rep_b")
+        pairs = pairs.union(offered.selectExpr("least(rep_a, rep_b)", "greatest(rep_a, rep_b)"))
+    return _verified(groups, groups, pairs.distinct().union(self_pairs(groups.sets)), threshold)
+
+
+def flood_links(left: Groups, right: Groups, threshold: float, count: int) -> SimilarityGraph | None:
+    """The ``count`` best links of each left group from a positive ``threshold`` up, if the right side has a flood."""
+    right_keys = _prefix_keys(right.sets, threshold)
+    if (crowded := crowded_keys(right_keys)) is None:
+        return None
+    sparse = _prefix_keys(left.sets, threshold).join(crowded, "key", "left_anti")
+    pairs = _pairs_of_keys(sparse, right_keys, threshold)
+    offered = _offers_in_crowds(left.sets, right.sets, crowded, threshold, count)
+    return _verified(left, right, pairs.union(offered).distinct(), threshold)
+
+
 def exact_graph_of_sets(groups: Groups, threshold: float) -> SimilarityGraph:
     """The same join between given groups of equal sets, with their own tokens on the links."""
     _check(threshold, ())
@@ -48,10 +77,8 @@ def exact_cross_graph(
     """Link each left post to all right posts with ``sim >= threshold`` that agree with it in ``scope``."""
     _check(threshold, scope)
     left_groups, right_groups = group_across(left, right, scope)
-    left_keys = suffixed(_prefix_keys(left_groups.sets, threshold), "_a", ["key"])
-    right_keys = suffixed(_prefix_keys(right_groups.sets, threshold), "_b", ["key"])
-    pairs = pairs_across(left_keys, right_keys, ["key"]).where(_may_reach(threshold))
-    return _verified(left_groups, right_groups, pairs.select("rep_a", "rep_b").distinct(), threshold)
+    pairs = _pairs_of_keys(*(_prefix_keys(groups.sets, threshold) for groups in (left_groups, right_groups)), threshold)
+    return _verified(left_groups, right_groups, pairs.distinct(), threshold)
 
 
 def _check(threshold: float, scope: Sequence[str]) -> None:
@@ -66,6 +93,22 @@ def _candidates_within(sets: DataFrame, threshold: float) -> DataFrame:
     return pairs.select("rep_a", "rep_b").distinct().union(self_pairs(sets))
 
 
+def _pairs_of_keys(left: DataFrame, right: DataFrame, threshold: float) -> DataFrame:
+    pairs = pairs_across(suffixed(left, "_a", ["key"]), suffixed(right, "_b", ["key"]), ["key"])
+    return pairs.where(_may_reach(threshold)).select("rep_a", "rep_b")
+
+
+def _offers_in_crowds(left: DataFrame, right: DataFrame, crowded: DataFrame, threshold: float, count: int) -> DataFrame:
+    def in_crowds(sets: DataFrame) -> DataFrame:
+        keys = restrict(_prefix_keys(sets, threshold), crowded)
+        return materialize(keys.join(sets.select("rep", "tokens"), "rep"))
+
+    holders = in_crowds(right)
+    askers, crowds = holders if left is right else in_crowds(left), Crowds.of(holders)
+    leaders = crowds.leaders(holders.drop("tokens"), count)
+    return _pairs_of_keys(askers.drop("tokens"), leaders, threshold).union(crowds.acquaintances(askers))
+
+
 def _verified(left: Groups, right: Groups, pairs: DataFrame, threshold: float) -> SimilarityGraph:
     links = with_jaccard(link_sets(pairs, left.sets, right.sets))
     return SimilarityGraph(left, right, links.where(F.col("sim") >= threshold))

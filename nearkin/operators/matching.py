@@ -8,11 +8,13 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from nearkin.functions.hashing import set_key
 from nearkin.operators.graph import best_match, choose_neighbours
+from nearkin.operators.groups import lowest_ids, with_token_sets
 from nearkin.operators.lsh import MinHasher
 from nearkin.operators.nearest import nearest_neighbours
 from nearkin.operators.probe import probe_for_best, sketch_members, sketch_sets
-from nearkin.operators.skew import restrict, spread
+from nearkin.operators.skew import lookup, restrict, spread
 from nearkin.scratch import materialize
 from nearkin.settings import HashFamily, LshSetting
 
@@ -26,6 +28,33 @@ def best_matches(posts: DataFrame, index: DataFrame, hasher: MinHasher, own: str
     return _choose(sketch_members(posts), sketches, index, hasher, own).drop("rep")
 
 
+def table_matches(posts: DataFrame, table: DataFrame, stored: DataFrame, hasher: MinHasher) -> DataFrame:
+    """:func:`best_matches` in a published band table, whose posts have their tokens in ``stored``.
+
+    ``posts`` also have a ``post_index``, which is never their match. ``hits`` counts the table's rows of other
+    posts in their buckets; a listed post without stored tokens counts there, but cannot be scored.
+    """
+    sketches = materialize(sketch_sets(posts, hasher))
+    asked = sketches.selectExpr("set_key AS rep", "explode(band_hashes) AS band_hash")
+    rows = materialize(restrict(table, materialize(asked.select("band_hash").distinct())))
+    listed = rows.groupBy("post_index").agg(F.expr("map_from_entries(collect_list(struct(band, band_hash))) AS hit"))
+    # In the bands that were not hit, a post gets a bucket that nothing asks for.
+    buckets = f"transform(sequence(0L, {hasher.setting.bands - 1}L), band -> coalesce(hit[band], band))"
+    listed = materialize(listed.selectExpr("post_index AS id", f"{buckets} AS band_hashes"))
+
+    candidates = with_token_sets(stored.join(listed, "id")).withColumn("sketch", F.struct("tokens", "band_hashes"))
+    key = set_key(F.concat("sketch.tokens", F.col("sketch.band_hashes").cast("array<string>"))).alias("set_key")
+    index = lowest_ids(candidates, "sketch", 2).select(key, "sketch.*", "leaders")
+    index = materialize(index.withColumn("set_size", F.size("tokens")))
+    matches = _choose(sketch_members(posts), sketches, index, hasher, "post_index")
+
+    sizes = lookup(asked, rows.select("band_hash", "bucket_size").distinct(), "band_hash")
+    totals = sizes.groupBy("rep").agg(F.sum("bucket_size").alias("total"), F.collect_list("band_hash").alias("asked"))
+    counted = lookup(matches, totals, "rep", "left").join(listed.toDF("post_index", "own"), "post_index", "left")
+    hits = F.expr("coalesce(total, 0) - coalesce(array_size(array_intersect(asked, own)), 0)")
+    return counted.withColumn("hits", hits).drop("rep", "total", "asked", "own")
+
+
 def with_exact_fallback(matches: DataFrame, posts: DataFrame, corpus: DataFrame, own: str | None = None) -> DataFrame:
     """Search ``corpus`` exactly for the posts without a match; ``found_by`` is 'index', 'scan' or 'none'."""
     matches = materialize(matches)

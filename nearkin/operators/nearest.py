@@ -6,6 +6,9 @@ near shares a further token, and is found under the longer key. A query thus mee
 posts per key, instead of every post with which it shares a frequent word.
 
 Long sets have too many token combinations. They meet others on single tokens, which are then counted.
+
+If the corpus has a flood of light edits, a join with a threshold comes first. It settles the queries that
+have enough close neighbours, and those are the ones that would meet the whole flood.
 """
 
 from __future__ import annotations
@@ -13,11 +16,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from nearkin.operators.exact import flood_links
 from nearkin.operators.graph import SimilarityGraph
 from nearkin.operators.skew import hot_keys, pairs_across, restrict, spread, suffixed
 from nearkin.operators.vocabulary import frequency_of, group_across
 from nearkin.scratch import materialize
 
+# The similarity from which the members of a flood are found as close neighbours.
+FLOOD_LEVEL = 0.6
+
 # Sets up to this size are keyed by combinations of their tokens.
 SHORT_SET_TOKENS = 64
 
@@ -41,25 +48,37 @@ def nearest_neighbours(queries: DataFrame, corpus: DataFrame, count: int, own: s
     """
     left, right = group_across(queries, corpus)
     wanted = count + (own is not None)
+    close = flood_links(left, right, FLOOD_LEVEL, wanted)
+    if close is None:
+        return SimilarityGraph(left, right, _nearest_links(left.sets, right.sets, wanted)).top_neighbours(count, own)
+    links = close.stored("sim").links
+    found = links.groupBy("rep_a").agg(F.sum("copies_b").alias("posts"))
+    settled = materialize(found.where(F.col("posts") >= wanted).select("rep_a"))
+    others = _nearest_links(materialize(left.sets.join(settled.toDF("rep"), "rep", "left_anti")), right.sets, wanted)
+    links = restrict(links, settled).unionByName(others.select(*links.columns))
+    return SimilarityGraph(left, right, links).top_neighbours(count, own)
+
+
+def _nearest_links(left: DataFrame, right: DataFrame, wanted: int) -> DataFrame:
     short = F.col("set_size") <= SHORT_SET_TOKENS
     # Judged from the tokens alone, so that both sides agree on which keys of two are extended.
-    expected = frequency_of("first") * frequency_of("rest") / max(1, right.sets.count())
+    expected = frequency_of("first") * frequency_of("rest") / max(1, right.count())
     crowded = F.expr("depth = 1") | (F.expr("depth = 2") & (expected > CROWDED * wanted))
 
     def all_keys(singles: DataFrame) -> DataFrame:
         return _extended(_extended(singles, crowded), crowded & F.expr("depth = 2"))
 
-    held = all_keys(_single_keys(spread(right.sets)))
+    held = all_keys(_single_keys(spread(right)))
     leaders = materialize(_shortest(held.where(short & crowded), wanted))
-    asking = materialize(_with_floor(spread(left.sets), leaders.where("depth = 1"), wanted))
+    asking = materialize(_with_floor(spread(left), leaders.where("depth = 1"), wanted))
     probes = all_keys(_single_keys(asking).withColumn("rest", F.when(short, F.col("rest")).otherwise(_FOR_LONG)))
 
     asked_by_long = asking.where(~short).select(F.explode("tokens").alias("first"))
-    for_long = restrict(_single_keys(right.sets), asked_by_long).withColumn("rest", F.lit(_FOR_LONG))
+    for_long = restrict(_single_keys(right), asked_by_long).withColumn("rest", F.lit(_FOR_LONG))
     probes, unranked = _unfold_hot_keys(probes, held.where(~(short & crowded)), wanted)
     offers = unranked.unionByName(leaders).unionByName(for_long)
     hits = pairs_across(suffixed(probes, "_a", _KEY), suffixed(offers, "_b", _KEY), _KEY)
-    return SimilarityGraph(left, right, _links(hits)).top_neighbours(count, own)
+    return _links(hits)
 
 
 def _single_keys(sets: DataFrame) -> DataFrame:

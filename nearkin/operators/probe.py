@@ -6,7 +6,9 @@ An index is a table of *sketches*, one per distinct token set: ``set_key``, ``to
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,14 +16,15 @@ from pyspark.sql import functions as F
 from nearkin.functions.hashing import set_key
 from nearkin.operators import skew
 from nearkin.operators.collisions import bucket_entries, colliding_entries
-from nearkin.operators.graph import link_sets, with_jaccard
+from nearkin.operators.crowds import Crowds, crowded_keys
+from nearkin.operators.graph import with_jaccard
 from nearkin.operators.groups import lowest_ids, with_token_sets
 from nearkin.operators.lsh import MinHasher
-from nearkin.operators.skew import hot_keys, lookup, pairs_across, restrict, spread, suffixed
-from nearkin.scratch import materialize
+from nearkin.operators.skew import pairs_across, restrict, spread, suffixed
+from nearkin.scratch import concurrently, materialize
 
-# A bucket that more sets than this probe at once is searched through pools.
-CROWDED_BUCKET_SETS = 128
+# Up to this many broadcasts of probing keys, each with a scan of the index, are cheaper than shuffling the index.
+MAX_INDEX_SCANS = 16
 
 _LINK = ["rep_a", "rep_b", "leaders_b", "sim"]
 
@@ -47,34 +50,28 @@ def probe(sketches: DataFrame, index: DataFrame, bands: int, skipped: DataFrame
     """Link stored ``sketches`` (``rep_a``) to all token-sharing sets of a stored index (``rep_b``) in their buckets.
 
     Links have ``leaders_b``, the exact ``sim`` and ``shared_bands``. In ``skipped`` buckets only equal sets meet.
-    While the probing keys are few, they are broadcast and the index is scanned once without a shuffle.
+    The index stays where it is: its band hashes are scanned for the keys, and its tokens fetched for the sets
+    that were hit. Only a bulk of probing sets, far beyond any micro-batch, is joined through a shuffle.
     """
     left, right = (side.withColumnRenamed("set_key", "rep") for side in (sketches, index))
-    left_sets, right_sets = left.drop("band_hashes"), right.drop("band_hashes")
-    shared_bands = F.count("*").alias("shared_bands")
 
     def probing_keys(entries: DataFrame) -> DataFrame:
         keys = entries.selectExpr("rep AS rep_a", "bucket")
         return keys if skipped is None else keys.join(skipped, "bucket", "left_anti")
 
-    few_keys = sketches.count() * bands <= skew.BROADCAST_ROWS
-    if few_keys:
-        carried = [f"{name}_b" for name in right_sets.columns]
-        entries = suffixed(spread(right), "_b").select(*carried, F.explode("band_hashes_b").alias("bucket"))
-        hits = entries.join(F.broadcast(probing_keys(bucket_entries(left))), "bucket")
-        pairs = hits.groupBy("rep_a", *carried).agg(shared_bands).join(suffixed(left_sets, "_a"), "rep_a")
+    if slices := _broadcast_slices(probing_keys(bucket_entries(left)), sketches.count() * bands):
+        postings = spread(right.select("rep", "band_hashes")).selectExpr("rep AS rep_b", "explode(band_hashes) AS bucket")
+        hits = reduce(DataFrame.union, (postings.join(keys, "bucket") for keys in slices))
     else:
         # A set that is on both sides is entered once, or all its buckets would look shared.
         unknown = materialize(left.join(right, "rep", "left_anti").selectExpr("rep", "false AS indexed", "band_hashes"))
         entries = colliding_entries(unknown.union(right.selectExpr("rep", "true", "band_hashes")), bands)
         indexed = entries.where("indexed").selectExpr("rep AS rep_b", "bucket")
         hits = pairs_across(probing_keys(restrict(entries, left.select("rep"))), indexed, ["bucket"])
-        pairs = link_sets(hits.groupBy("rep_a", "rep_b").agg(shared_bands), left_sets, right_sets)
-    links = with_jaccard(pairs).where("overlap > 0").select(*_LINK, "shared_bands")
-    if few_keys and skipped is None:
-        return links
-    equal = restrict(right, left.select("rep")).selectExpr("rep", "rep", "leaders", "1D", f"{bands}L")
-    return links.where("rep_a != rep_b").union(equal)
+    pairs = hits.groupBy("rep_a", "rep_b").agg(F.count("*").alias("shared_bands"))
+    if not slices or skipped is not None:
+        pairs = pairs.where("rep_a != rep_b").union(left.selectExpr("rep", "rep", f"{bands}L"))
+    return _scored(pairs, left, right).select(*_LINK, "shared_bands")
 
 
 @dataclass(frozen=True)
@@ -104,36 +101,46 @@ class Offers:
 def probe_for_best(sketches: DataFrame, index: DataFrame, bands: int) -> Offers:
     """Like :func:`probe`, but without pairing all sets of a crowded bucket, such as a flood of form letters.
 
-    Index sets of one bucket that have the same size, and the same tokens in common with the other probing
-    sets, are equally similar to each of those. They are offered as one pool, so no best match changes.
+    The index sets of such a bucket are offered as pools, at the similarity of their common tokens, and singly
+    to the probing sets with which they share another token.
     """
-    keys = bucket_entries(sketches.select("set_key", "band_hashes"))
-    crowded = hot_keys(keys, ["bucket"], CROWDED_BUCKET_SETS)
-    links = probe(sketches, index, bands, crowded).select(*_LINK)
+    left, right = (side.withColumnRenamed("set_key", "rep") for side in (sketches, index))
+    keys = left.select("rep", "tokens", F.explode("band_hashes").alias("key"))
+    crowded = crowded_keys(keys)
     if crowded is None:
-        return Offers(links)
-
-    pooled = materialize(_pooled_sets(sketches, index, crowded))
-    leaders = lowest_ids(pooled.select("rep", F.explode("leaders").alias("id")), "rep", 2)
-    pools = materialize(pooled.select("rep", "bucket", "tokens", "set_size").distinct().join(leaders, "rep"))
-    asking = keys.join(crowded, "bucket").selectExpr("set_key AS rep_a", "bucket")
-    pairs = pairs_across(asking, pools.selectExpr("rep AS rep_b", "bucket"), ["bucket"])
-    pool_links = with_jaccard(link_sets(pairs, sketches.withColumnRenamed("set_key", "rep"), pools))
-    links = links.union(pool_links.where("overlap > 0").select(*_LINK))
-    return Offers(links, pooled.selectExpr("set_key AS rep", "rep AS pool"))
-
-
-def _pooled_sets(sketches: DataFrame, index: DataFrame, crowded: DataFrame) -> DataFrame:
-    """Each index set in each crowded bucket, cut down to the tokens that another probing set has, with its pool."""
-    entries = materialize(restrict(bucket_entries(index.select("set_key", "band_hashes")), crowded.select("bucket")))
-    words = sketches.select("set_key", F.explode("tokens").alias("token"))
-    asked = words.groupBy("token").agg(F.min("set_key").alias("first"), F.max("set_key").alias("last"))
-    held = restrict(index, entries.select("set_key")).withColumn("token", F.explode("tokens"))
-    cut_down = (
-        lookup(held, asked, "token")
-        .where("set_key != first OR set_key != last")
-        .groupBy("set_key", "set_size", "leaders")
-        .agg(F.sort_array(F.collect_list("token")).alias("tokens"))
+        return Offers(probe(sketches, index, bands).select(*_LINK))
+
+    entries = materialize(restrict(right.select("rep", F.explode("band_hashes").alias("key")), crowded))
+    holders = materialize(right.drop("band_hashes").join(entries, "rep"))
+    askers, crowds = restrict(keys, crowded), Crowds.of(holders)
+    # Sets with equal common tokens are interchangeable only for those that ask for one of their buckets.
+    pool = F.concat(set_key("common"), F.concat_ws(":", F.size("common"), "set_size", "key").cast("binary"))
+    pooled = materialize(holders.drop("tokens").join(crowds.members, ["key", "rep"]).withColumn("pool", pool))
+    leaders = lowest_ids(pooled.select("pool", F.explode("leaders").alias("id")), "pool", 2)
+    pools = pooled.select("pool", "key", "common", "set_size").distinct().join(leaders, "pool")
+    pools = materialize(pools.withColumnsRenamed({"pool": "rep", "common": "tokens"}))
+
+    to_pools = pairs_across(askers.selectExpr("key", "rep AS rep_a"), pools.selectExpr("key", "rep AS rep_b"), ["key"])
+    links = concurrently(
+        index.sparkSession,
+        lambda: probe(sketches, index, bands, skipped=crowded.toDF("bucket")),
+        lambda: _scored(to_pools, left, pools),
+        lambda: _scored(crowds.acquaintances(askers).distinct(), left, right),
     )
-    pool = F.concat(set_key("tokens"), F.concat_ws(":", "set_size", "bucket").cast("binary"))
-    return cut_down.join(entries, "set_key").withColumn("rep", pool)
+    return Offers(reduce(DataFrame.union, (part.select(*_LINK) for part in links)), pooled.select("rep", "pool"))
+
+
+def _broadcast_slices(rows: DataFrame, count: int) -> list[DataFrame]:
+    """``count`` distinct narrow rows in parts that are each small enough to broadcast, or none if they are too many."""
+    parts = max(1, math.ceil(count / max(1, skew.BROADCAST_ROWS)))
+    if parts > MAX_INDEX_SCANS:
+        return []
+    return [F.broadcast(rows.where(F.pmod(F.hash(*rows.columns), F.lit(parts)) == part)) for part in range(parts)]
+
+
+def _scored(pairs: DataFrame, left: DataFrame, right: DataFrame) -> DataFrame:
+    """The token-sharing pairs among distinct ``(rep_a, rep_b, ...)`` rows, with both sets and their ``sim``."""
+    pairs, sets = materialize(pairs), suffixed(right.drop("band_hashes"), "_b")
+    slices = _broadcast_slices(pairs, pairs.count()) or [pairs]
+    fetched = reduce(DataFrame.union, (sets.join(some, "rep_b") for some in slices))
+    return with_jaccard(fetched.join(suffixed(left.drop("band_hashes"), "_a"), "rep_a")).where("overlap > 0")

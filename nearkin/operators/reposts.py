@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from nearkin.functions.similarity import jaccard
 from nearkin.functions.text import has_tokens, tokenize
 from nearkin.operators.components import chain_roots
-from nearkin.operators.exact import exact_graph
+from nearkin.operators.exact import best_links
 from nearkin.operators.graph import best_earlier
 from nearkin.operators.lsh import MinHasher, similar_pairs
 from nearkin.operators.preparation import latest_fetch, without_deleted
@@ -23,7 +23,7 @@ from nearkin.scratch import materialize
 
 def earliest_sources(posts: DataFrame, threshold: float) -> DataFrame:
     """``(id, source_id, sim, same_author)``: for posts with ``author_id``, the earliest earlier similar post."""
-    graph = exact_graph(_in_time_order(posts, inside=["author_id"]), threshold)
+    graph = best_links(_in_time_order(posts, inside=["author_id"]), threshold, 1)
     source = F.expr("min(struct(rep_b AS post, sim)) AS source")
     earliest = graph.directed("sim").groupBy(F.col("rep_a").alias("rep")).agg(source)
     copies = lookup(graph.left.members, earliest, "rep").where("source.post < id")
@@ -34,7 +34,7 @@ def earliest_sources(posts: DataFrame, threshold: float) -> DataFrame:
 
 def closest_sources(posts: DataFrame, threshold: float, scope: Collection[str] = ()) -> DataFrame:
     """``(id, *scope, source_id, sim)``: the most similar earlier post of the same scope, ties to the earliest."""
-    graph = exact_graph(_in_time_order(posts, beside=scope), threshold, list(scope))
+    graph = best_links(_in_time_order(posts, beside=scope), threshold, 1, list(scope))
     matched = best_earlier(graph.left.members, graph.directed("sim")).where("match_id IS NOT NULL")
     return matched.selectExpr("id.id", *scope, "match_id.id AS source_id", "sim")
 

@@ -56,10 +56,10 @@ def hashed_tf(posts: DataFrame, features: int = 20) -> DataFrame:
     def feature(token: Column) -> Column:
         return F.pmod(token_hash(token), F.lit(features)).cast("int")
 
-    lists = posts.withColumn("tokens", token_list("tokens"))
-    rows = lists.withColumn("feature_no", F.explode(F.array_distinct(F.transform("tokens", feature))))
-    rows = rows.withColumn("tokens", F.filter("tokens", lambda token: feature(token) == F.col("feature_no")))
-    return rows.withColumn("tf", F.size("tokens").cast("bigint"))
+    lists = posts.withColumn("tokens", token_list("tokens")).withColumn("hashed", F.transform("tokens", feature))
+    rows = lists.withColumn("feature_no", F.explode(F.array_distinct("hashed")))
+    rows = rows.withColumn("tokens", F.filter("tokens", lambda _, at: F.col("hashed")[at] == F.col("feature_no")))
+    return rows.withColumn("tf", F.size("tokens").cast("bigint")).drop("hashed")
 
 
 def hashed_tf_idf(posts: DataFrame, features: int = 20) -> DataFrame:

@@ -9,7 +9,7 @@ from nearkin.functions.text import token_set, tokenize
 from nearkin.jobs import search
 from nearkin.operators import lsh, weighted
 from nearkin.operators.components import post_families
-from nearkin.operators.exact import exact_graph
+from nearkin.operators.exact import best_links
 from nearkin.operators.graph import neighbour_rows
 from nearkin.operators.groups import group_alike, with_token_sets
 from nearkin.operators.lsh import MinHasher
@@ -107,7 +107,7 @@ EQUAL_TOKEN_SETS_SQL = f"""
 
 def top_k_similar_posts(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
     """For each archive post, its most similar other posts from a similarity of 0.6 up."""
-    rows = neighbour_rows(exact_graph(archive(spark, data_dir), COPY_LEVEL).top_neighbours(count))
+    rows = neighbour_rows(best_links(archive(spark, data_dir), COPY_LEVEL, count).top_neighbours(count))
     return rows.selectExpr("id AS post_index", "match_id AS match_index", "place", "sim")
 
 
@@ -127,7 +127,7 @@ def widening_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similar_post_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Families of archive posts: all those that a chain of similar pairs connects."""
-    families = post_families(exact_graph(archive(spark, data_dir), COPY_LEVEL))
+    families = post_families(best_links(archive(spark, data_dir), COPY_LEVEL, 1))
     return families.toDF("post_index", "group_index", "group_size")
 
 

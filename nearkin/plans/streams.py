@@ -9,21 +9,25 @@ from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from nearkin.jobs import reports
 from nearkin.jobs.end_to_end import match_months
-from nearkin.jobs.indexing import fit_idf
+from nearkin.jobs.indexing import compact_index, fit_idf, publish_bands, save_bands
 from nearkin.operators.lsh import MinHasher
+from nearkin.operators.skew import lookup
 from nearkin.plans import inputs
 from nearkin.plans.inputs import ARCHIVE_SQL, ARRIVALS_SQL, archive_index, archive_store, scored_sql
 from nearkin.scratch import concurrently, scratch_folder
-from nearkin.settings import COPY_LEVEL
+from nearkin.settings import COPY_LEVEL, COPY_SETTING
+from nearkin.sources.folders import Folder
 from nearkin.sources.idf_store import load_idf_model
 from nearkin.sources.tables import read_table, table_path
 from nearkin.streaming.ingest import CommentIngest, IdfWeights, TokenUpserts
 from nearkin.streaming.job import CommentJob, MessageJob, PostJob
-from nearkin.streaming.matching import CommentMatcher, FrozenIndexMatcher, GrowingIndexMatcher
+from nearkin.streaming.matching import CommentMatcher, FrozenIndexMatcher, GrowingIndexMatcher, PublishedTableMatcher
 from nearkin.streaming.progress import ShardProgress, combine_topics
+from nearkin.streaming.recommendations import Recommendations
 from nearkin.streaming.replay import deliver, replay
-from nearkin.streaming.windows import MatchRates, RecentPairs, WordCounts
+from nearkin.streaming.windows import MatchRates, RecentPairs, WordCounts, stored_match_rates
 
 Job = TypeVar("Job", bound=MessageJob)
 
@@ -75,7 +79,47 @@ def stream_growing_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_match_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The posts that online search processed and matched, per ten seconds of sending time."""
-    return _replayed(spark, data_dir, MatchRates, archive_index(spark, data_dir)).rates()
+    return stored_match_rates(_replayed(spark, data_dir, MatchRates, archive_index(spark, data_dir)).folder)
+
+
+def stream_run_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per shard, what became of every delivery to online search, added up from the job's stored batches."""
+    job = _replayed(spark, data_dir, FrozenIndexMatcher, archive_index(spark, data_dir))
+    return reports.report_totals(spark, job.folder.path)
+
+
+def lookup_post_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every archived or streamed post: whether the match log has it, and what it was matched with over time."""
+    job = _replayed(spark, data_dir, FrozenIndexMatcher, archive_index(spark, data_dir))
+    wanted = Folder(spark, scratch_folder(spark, "indexes"))
+    wanted.write(job.processed_indexes().select("post_index").union(inputs.archive(spark, data_dir).select("id")))
+    return reports.lookup_matches(spark, job.folder.path, posts=wanted.path)
+
+
+def stream_published_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each arriving post's hits and best match in the archive's buckets, after those were saved and published."""
+    lists, bands = scratch_folder(spark, "band-lists"), scratch_folder(spark, "band-table")
+    save_bands(spark, table_path(data_dir, "post_tokens"), lists, hash_family=table_path(data_dir, "hash_family"))
+    _, store = concurrently(spark, lambda: publish_bands(spark, lists, bands), lambda: archive_store(spark, data_dir))
+    hasher = inputs.stored_hasher(spark, data_dir)
+    return _replayed(spark, data_dir, PublishedTableMatcher, bands, store, hasher).log.read()
+
+
+def stream_compact_and_resume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log of a growing index that is compacted halfway, with how often each arrival's post was updated."""
+    index, path = archive_index(spark, data_dir), scratch_folder(spark, "stream")
+    deliveries = deliver(read_table(spark, data_dir, "post_feed"), Folder(spark, path) / "inbox")
+    GrowingIndexMatcher(spark, path, index).catch_up(next(deliveries))
+    resumed = GrowingIndexMatcher(spark, path, compact_index(spark, index.path))
+    resumed.catch_up(next(deliveries))
+    log, updates = resumed.log.read(), resumed.index.store.current().selectExpr("id AS post_index", "updates")
+    return lookup(log, updates, "post_index").select(*log.columns, "updates")
+
+
+def refresh_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each post's five most similar posts, stored for the archive and then kept current with the post topic."""
+    index = archive_index(spark, data_dir, MinHasher.of(COPY_SETTING))
+    return _replayed(spark, data_dir, Recommendations, index).current()
 
 
 def stream_token_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

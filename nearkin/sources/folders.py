@@ -1,7 +1,8 @@
 """Table folders on any file system that Spark can reach.
 
-A folder counts only once it holds Spark's ``_SUCCESS`` marker. No stored table is ever deleted: it is
-replaced by writing its next version, and what an interrupted write left behind is set aside.
+A folder counts only once it holds Spark's ``_SUCCESS`` marker. No stored table is ever deleted. It is
+replaced by writing its next version, and the earlier ones, like anything that an interrupted write left
+behind, are set aside under names that Spark's readers skip.
 """
 
 from __future__ import annotations
@@ -63,10 +64,13 @@ class Folder:
     def mark_complete(self) -> None:
         self._files.createNewFile((self / _MARKER)._location)
 
+    def subfolders(self) -> list[str]:
+        children = self._files.listStatus(self._location) if self.exists() else []
+        return [child.getPath().getName() for child in children if child.isDirectory()]
+
     def numbers(self, name: str) -> list[int]:
         """The numbers ``n`` of the children called ``name=n``, in ascending order."""
-        children = self._files.listStatus(self._location) if self.exists() else []
-        pieces = (child.getPath().getName().partition("=") for child in children)
+        pieces = (child.partition("=") for child in self.subfolders())
         return sorted(int(number) for key, _, number in pieces if key == name)
 
     def read(self, schema: StructType | str) -> DataFrame:
@@ -97,11 +101,18 @@ class Folder:
             return json.loads(stream.readAllBytes())
 
     @contextmanager
-    def next_version(self) -> Iterator[Folder]:
-        """A new ``version=n`` child, which becomes the current one only if the block finishes."""
-        version = self / f"version={max(self.numbers('version'), default=0) + 1}"
+    def next_version(self, keep_earlier: bool = False) -> Iterator[Folder]:
+        """A new ``version=n`` child, which becomes the current one only if the block finishes.
+
+        The earlier versions then move to ``_retired``, unless they are kept in place for running readers.
+        """
+        earlier = self.numbers("version")
+        version = self / f"version={max(earlier, default=0) + 1}"
         yield version
         version.mark_complete()
+        for number in () if keep_earlier else earlier:
+            (self / "_retired").create()
+            (self / f"version={number}").move_to(self / f"_retired/{number}-{uuid.uuid4().hex}")
 
     def has_version(self) -> bool:
         return any(self._complete_versions())

@@ -37,6 +37,11 @@ class MonthlyTable:
         """For a table that is written month by month, the months whose write completed."""
         return [month for month in self.months() if self.folder(month).is_complete()]
 
+    def require_in_order(self, month: Month) -> None:
+        """For a table whose months build on each other, fail if a later month than this one is finished."""
+        if (newest := max(self.finished_months(), default=month)) > month:
+            raise ValueError(f"{self.root.path} has reached {newest}, so {month} can only go into a new table")
+
     def read(self, *months: Month) -> DataFrame:
         """Read the given months without listing any other. A month without a folder has no rows."""
         if months and not self.root.exists():

@@ -5,6 +5,7 @@ from __future__ import annotations
 from bisect import bisect_left
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from nearkin.sources.folders import Folder
 
@@ -12,12 +13,12 @@ from nearkin.sources.folders import Folder
 class PartLog:
     """Parts 0, 1, 2, ... of a table, each written at most once, so a replayed batch adds no rows.
 
-    A stream adds thousands of parts a day. Every ``fan_in`` parts are therefore copied into one folder,
-    every ``fan_in`` of those again, and so on; a read opens a logarithmic number of folders. Part 0
-    stays by itself, because it may be a bulk load.
+    A stream adds thousands of parts a day. Every ``fan_in`` parts are therefore copied into one folder as
+    they are written. :meth:`merge` does the same with every ``fan_in`` of those, and so on, after which a
+    read opens a logarithmic number of folders. Part 0 stays by itself, because it may be a bulk load.
     """
 
-    def __init__(self, folder: Folder, schema: str, fan_in: int = 16) -> None:
+    def __init__(self, folder: Folder, schema: StructType | str, fan_in: int = 16) -> None:
         self.folder = folder
         self.schema = schema
         self.fan_in = fan_in
@@ -37,9 +38,18 @@ class PartLog:
         target = self._span(part, 1)
         if target.needs_writing():
             target.write(rows)
-        self._roll_up(part)
+        if part and part % self.fan_in == 0:
+            self._merge_span(part - self.fan_in + 1, self.fan_in)
         return self.part(part)
 
+    def merge(self) -> None:
+        """Make the larger merges, which would take too long within a batch. The table's stream may be running."""
+        parts, width = self.count(), self.fan_in**2
+        while width < parts:
+            for first in range(1, parts - width + 1, width):
+                self._merge_span(first, width)
+            width *= self.fan_in
+
     def part(self, part: int) -> DataFrame:
         return self._span(part, 1).read(self.schema)
 
@@ -50,14 +60,10 @@ class PartLog:
     def _span(self, first: int, width: int) -> Folder:
         return self.folder / (f"part={first}" if width == 1 else f"_merged/{first}-{first + width - 1}")
 
-    def _roll_up(self, last: int) -> None:
-        width = self.fan_in
-        while last and last % width == 0:
-            first = last - width + 1
-            merged = self._span(first, width)
-            if merged.needs_writing():
-                merged.write(self._read_range(first, last + 1))
-            width *= self.fan_in
+    def _merge_span(self, first: int, width: int) -> None:
+        merged = self._span(first, width)
+        if merged.needs_writing():
+            merged.write(self._read_range(first, first + width))
 
     def _read_range(self, first: int, end: int) -> DataFrame:
         paths = []

@@ -2,12 +2,12 @@
 
 ::
 
-    <index>/version=N/settings.json   band setting, hash functions, modulus and token hash
+    <index>/version=N/_settings.json  band setting, hash functions and hashing scheme
                       bands/          one sketch per distinct token set, with its band hashes
                       tokens/         the token store
 
-Building or compacting writes the next version, which takes effect only when it is complete. Earlier
-versions are left for running readers, and for their owner to remove. An index has one writer at a time.
+Building or compacting writes the next version, which takes effect only when it is complete, and retires
+the earlier ones. An index has one writer at a time.
 """
 
 from __future__ import annotations
@@ -19,7 +19,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nearkin.functions.hashing import TOKEN_HASH, set_key
+from nearkin.functions.hashing import SET_KEY, TOKEN_HASH, set_key
+from nearkin.functions.minhash import band_mixer_check
 from nearkin.operators.graph import linked_posts
 from nearkin.operators.groups import with_token_sets
 from nearkin.operators.lsh import MinHasher
@@ -31,21 +32,30 @@ from nearkin.sources.folders import Folder
 from nearkin.sources.part_log import PartLog
 from nearkin.sources.token_store import TokenStore
 
-_NOTE = "settings.json"
+_NOTE = "_settings.json"
+
+
+def _hashing_scheme() -> dict:
+    """All that stored hashes depend on beside the setting and the hash functions."""
+    return {"modulus": PRIME, "token_hash": TOKEN_HASH, "set_key": SET_KEY, "band_mixer": band_mixer_check()}
 
 
 def save_hasher(folder: Folder, hasher: MinHasher) -> None:
-    setting = {"k": hasher.setting.k, "r": hasher.setting.r}
-    hashing = {"modulus": PRIME, "token_hash": TOKEN_HASH, "hash_functions": hasher.family.coefficients}
-    folder.write_note(_NOTE, setting | hashing)
+    setting = {"k": hasher.setting.k, "r": hasher.setting.r, "hash_functions": hasher.family.coefficients}
+    folder.write_note(_NOTE, setting | _hashing_scheme())
+
+
+def has_hasher(folder: Folder) -> bool:
+    return (folder / _NOTE).exists()
 
 
 def load_hasher(folder: Folder, setting: LshSetting | None = None, family: HashFamily | None = None) -> MinHasher:
     """The saved hasher. Fails if a given ``setting`` or ``family`` is not the saved one."""
     note = folder.read_note(_NOTE)
     saved = MinHasher(LshSetting(note["k"], note["r"]), HashFamily.of(note["hash_functions"]))
-    if (note["modulus"], note["token_hash"]) != (PRIME, TOKEN_HASH):
-        raise ValueError(f"{folder.path} was built with another modulus or token hash")
+    for name, value in _hashing_scheme().items():
+        if note.get(name) != value:
+            raise ValueError(f"{folder.path} was built with another {name.replace('_', ' ')}")
     if setting not in (None, saved.setting):
         raise ValueError(f"{folder.path} was built with {saved.setting}, not {setting}")
     if family and family.first(saved.setting.k) != saved.family:
@@ -67,11 +77,13 @@ class SearchIndex:
         )
 
     @classmethod
-    def build(cls, posts: DataFrame, path: str, hasher: MinHasher) -> SearchIndex:
+    def build(
+        cls, posts: DataFrame, path: str, hasher: MinHasher, keep_earlier: bool = False, label: str | None = None
+    ) -> SearchIndex:
         """Index ``posts``, which may be empty, in place of whatever index is at ``path``."""
-        with Folder(posts.sparkSession, path).next_version() as version:
+        with Folder(posts.sparkSession, path).next_version(keep_earlier) as version:
             save_hasher(version, hasher)
-            store = TokenStore.create(version, posts)
+            store = TokenStore.create(version, posts, label)
             index = cls(path, version, hasher)
             sketches = sketch_sets(posts, hasher)
             concurrently(version.spark, lambda: store.fill(posts), lambda: index.bands.write(0, sketches))
@@ -92,9 +104,10 @@ class SearchIndex:
             return cls.open(posts.sparkSession, path, hasher.setting, hasher.family)
         return cls.build(posts, path, hasher)
 
-    def compact(self) -> SearchIndex:
+    def compact(self, keep_earlier: bool = False) -> SearchIndex:
         """Write a version with only the current bands and tokens of each post. Stop its stream first."""
-        return self.build(materialize(self.store.current()), self.path, self.hasher)
+        current = materialize(self.store.current())
+        return self.build(current, self.path, self.hasher, keep_earlier, self.store.last_label())
 
     def post_bands(self) -> DataFrame:
         """``(id, band, band_hash, msg_seq, set_size)`` for the current version of every indexed post."""

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from nearkin.functions.minhash import band_hashes
-from nearkin.operators.graph import SimilarityGraph, link_sets
+from nearkin.operators.graph import SimilarityGraph, link_sets, with_jaccard
 from nearkin.operators.groups import Groups, group_equal_sets
 from nearkin.operators.lsh import MinHasher, candidate_pairs
 from nearkin.operators.skew import spread
@@ -45,6 +45,12 @@ class SignatureIndex:
         """Save this index under another setting, which cannot use more hash functions than this one."""
         return self._save(self.groups, path, MinHasher.of(setting, self.hasher.family))
 
+    def candidate_graph(self, posts: DataFrame) -> SimilarityGraph:
+        """All candidates with their ``shared_bands``, and their ``sim`` by the tokens of the indexed ``posts``."""
+        sets = with_token_sets(posts.selectExpr("id AS rep", "tokens")).join(self.groups.sets.drop("signature"), "rep")
+        links = link_sets(candidate_pairs(self.groups, self.bands, self.hasher.setting.bands), sets, sets)
+        return SimilarityGraph(self.groups, self.groups, with_jaccard(links))
+
     def candidate_counts(self) -> DataFrame:
         """``(id, n_candidates)``: the other posts that share a band with each post."""
         sizes = self.groups.sets.select("rep", "copies")

@@ -28,8 +28,10 @@ def register_views(spark: SparkSession, data_dir: str, *names: str) -> None:
         read_table(spark, data_dir, name).createOrReplaceTempView(name)
 
 
-def read_posts(spark: SparkSession, path: str) -> DataFrame:
-    """A table of tokenized posts as the ``(id, tokens)`` rows that operators take."""
+def read_posts(spark: SparkSession, path: str, hashed: bool = False) -> DataFrame:
+    """A table of tokenized posts, or of their token hashes, as the ``(id, tokens)`` rows that operators take."""
+    if hashed:
+        return Folder(spark, path).read(schemas.TABLES["hashed_posts"]).toDF("id", "tokens")
     return Folder(spark, path).read(schemas.POST_TOKENS).selectExpr("post_index AS id", "filtered AS tokens")
 
 
@@ -49,8 +51,10 @@ def read_hash_family(spark: SparkSession, path: str, k: int) -> HashFamily:
     return HashFamily.of((row.coef_a, row.coef_b) for row in rows).first(k)
 
 
-def shared_hash_family(spark: SparkSession, path: str, k: int) -> HashFamily:
-    """The hash functions stored at ``path``. The first run that needs them creates them."""
+def shared_hash_family(spark: SparkSession, path: str | None, k: int) -> HashFamily:
+    """The hash functions stored at ``path``, which the first run that needs them creates; without it, seeded ones."""
+    if not path:
+        return HashFamily.seeded(k)
     folder = Folder(spark, path)
     if not folder.exists():
         rows = [(number, a, b) for number, (a, b) in enumerate(HashFamily.seeded(k).coefficients)]

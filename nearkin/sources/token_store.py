@@ -18,6 +18,7 @@ _NOTE = "store.json"
 class TokenStore:
     """Versions of posts as ``(id, tokens, set_key, msg_seq)``; the highest ``msg_seq`` of an id is current.
 
+    A row also holds the number of streamed versions that it stands for, which survives compaction that way.
     Part 0 is the bulk load, in which ``msg_seq`` may be null. An upsert appends a part, so its cost does
     not grow with the store. Rows are sorted by id, which lets Parquet skip most files in a lookup.
     """
@@ -25,21 +26,24 @@ class TokenStore:
     def __init__(self, folder: Folder) -> None:
         self.folder = folder
         self.id_type = folder.read_note(_NOTE)["id_type"]
-        schema = f"id {self.id_type}, tokens array<string>, set_key binary, msg_seq bigint"
+        schema = f"id {self.id_type}, tokens array<string>, set_key binary, msg_seq bigint, updates bigint"
         self.log = PartLog(folder / "tokens", schema)
 
     @classmethod
-    def load(cls, posts: DataFrame, path: str) -> TokenStore:
+    def load(cls, posts: DataFrame, path: str, keep_earlier: bool = False, label: str | None = None) -> TokenStore:
         """Make ``posts`` the whole content of the store at ``path``."""
-        with Folder(posts.sparkSession, path).next_version() as version:
-            store = cls.create(version, posts)
+        with Folder(posts.sparkSession, path).next_version(keep_earlier) as version:
+            store = cls.create(version, posts, label)
             store.fill(posts)
         return store
 
     @classmethod
-    def create(cls, folder: Folder, like: DataFrame) -> TokenStore:
-        """A store for posts with ids like these, which :meth:`fill` has yet to load."""
-        folder.write_note(_NOTE, {"id_type": like.schema["id"].dataType.simpleString()})
+    def create(cls, folder: Folder, like: DataFrame, label: str | None = None) -> TokenStore:
+        """A store for posts with ids like these, which :meth:`fill` has yet to load.
+
+        ``label`` names the last addition that the load includes, so that repeating it changes nothing.
+        """
+        folder.write_note(_NOTE, {"id_type": like.schema["id"].dataType.simpleString(), "label": label})
         return cls(folder)
 
     @classmethod
@@ -52,7 +56,7 @@ class TokenStore:
     def reserve(self, label: str) -> int:
         """The part for the addition called ``label``. Repeating the last addition gives its part again."""
         part = self.log.count()
-        if part > 1 and self._label(part - 1) == label:
+        if self._label(part - 1) == label:
             return part - 1
         claim = self._claim(part)
         if claim.needs_writing():
@@ -62,11 +66,16 @@ class TokenStore:
             raise RuntimeError(f"finish adding {self._label(part)} to {self.folder.path} before adding {label}")
         return part
 
+    def last_label(self) -> str | None:
+        return self._label(self.log.count() - 1)
+
     def write(self, part: int, posts: DataFrame) -> None:
         """Store posts as a part, unless that part is there already."""
         key = F.when(has_tokens("tokens"), set_key(token_set("tokens"))).alias("set_key")
         seq = F.col("msg_seq") if "msg_seq" in posts.columns else F.lit(None)
-        rows = posts.select("id", token_list("tokens").alias("tokens"), key, seq.cast("bigint").alias("msg_seq"))
+        updates = F.col("updates") if "updates" in posts.columns else seq.isNotNull()
+        counters = seq.cast("bigint").alias("msg_seq"), updates.cast("bigint").alias("updates")
+        rows = posts.select("id", token_list("tokens").alias("tokens"), key, *counters)
         self.log.write(part, rows.sortWithinPartitions("id"))
 
     def upsert(self, label: str, posts: DataFrame) -> None:
@@ -74,13 +83,13 @@ class TokenStore:
         self.write(self.reserve(label), posts)
 
     def current(self) -> DataFrame:
-        """``(id, tokens, msg_seq, updates)`` per post; ``updates`` counts its stored streamed versions."""
+        """``(id, tokens, msg_seq, updates)`` per post; ``updates`` counts its streamed versions."""
         parts = self.log.count()
         versions = self.log.read(parts)
         if parts == 1:
-            return versions.selectExpr("id", "tokens", "msg_seq", "bigint(msg_seq IS NOT NULL) AS updates")
+            return versions.select("id", "tokens", "msg_seq", "updates")
         latest = versions.groupBy("id").agg(
-            F.max(F.struct("msg_seq", "tokens")).alias("latest"), F.count("msg_seq").alias("updates")
+            F.max(F.struct("msg_seq", "tokens")).alias("latest"), F.sum("updates").alias("updates")
         )
         return latest.select("id", "latest.tokens", "latest.msg_seq", "updates")
 
@@ -100,5 +109,5 @@ class TokenStore:
     def _claim(self, part: int) -> Folder:
         return self.folder / f"additions/part={part}"
 
-    def _label(self, part: int) -> str:
-        return self._claim(part).read_note("addition.json")["label"]
+    def _label(self, part: int) -> str | None:
+        return (self._claim(part).read_note("addition.json") if part else self.folder.read_note(_NOTE))["label"]

@@ -8,7 +8,6 @@ part per batch, written at most once, which makes a replayed batch harmless.
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +18,7 @@ from nearkin.scratch import concurrently, scratch_scope
 from nearkin.sources import schemas
 from nearkin.sources.folders import Folder
 from nearkin.sources.part_log import PartLog
+from nearkin.streaming.history import ArrivalOrder, unseen
 
 BATCH_SECONDS = 10
 
@@ -35,7 +35,7 @@ class StreamJob(ABC):
 
         def run(batch: DataFrame, batch_id: int) -> None:
             with scratch_scope(self.spark):
-                self.process_batch(batch, batch_id)
+                self.process_batch(self.in_arrival_order(batch, batch_id), batch_id)
 
         trigger = {"availableNow": True} if until_idle else {"processingTime": f"{BATCH_SECONDS} seconds"}
         writer = messages.writeStream.option("checkpointLocation", (self.folder / "checkpoint").path)
@@ -47,6 +47,10 @@ class StreamJob(ABC):
         query.awaitTermination()
         return query
 
+    def in_arrival_order(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """The batch with a ``msg_seq``, which is assigned here unless the source has one."""
+        return batch if "msg_seq" in batch.columns else ArrivalOrder(self.folder / "arrivals").number(batch, batch_id)
+
     @abstractmethod
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Handle one micro-batch. Spark repeats the last one after a failure."""
@@ -78,7 +82,7 @@ class MessageJob(StreamJob):
         """Work on the valid new messages of a batch; must be safe to repeat. By default they are only stored."""
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        decoded = self.decode(unseen(batch, self.received, batch_id, ["msg_seq"], time="sent_at").distinct())
+        decoded = self.decode(unseen(batch, self.received, batch_id, ["msg_seq"]).distinct())
         decoded = decoded.withColumn("payload", F.expr("if(status = 'corrupt', payload, NULL)"))
         received = self.received.write(batch_id, decoded)
         concurrently(
@@ -104,20 +108,3 @@ class CommentJob(MessageJob):
 
     def decode(self, messages: DataFrame) -> DataFrame:
         return decode_comments(messages)
-
-
-def unseen(rows: DataFrame, log: PartLog, batch_id: int, key: Sequence[str], time: str | None = None) -> DataFrame:
-    """The rows whose key no earlier batch has logged.
-
-    The first key column is a position in the stream, and ``time`` a column in which copies agree too. Only
-    the batch's range of both is read from the log, so Parquet statistics skip nearly all of the history.
-    """
-    if batch_id == 0:
-        return rows
-    ranged = [key[0], time] if time else [key[0]]
-    bounds = rows.agg(*(bound(name).cast("bigint") for name in ranged for bound in (F.min, F.max))).first()
-    logged = log.read(batch_id).where(F.col(key[0]).between(*bounds[:2]))
-    if time:
-        start, end = (F.timestamp_seconds(F.lit(second).cast("bigint") + up) for up, second in enumerate(bounds[2:]))
-        logged = logged.where(F.col(time).isNull() | F.col(time).between(start, end))
-    return rows.join(logged.select(*key), list(key), "left_anti").select(*rows.columns)

@@ -2,20 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nearkin.streaming.job import BATCH_SECONDS, StreamJob, unseen
+from nearkin.streaming.history import ArrivalOrder, unseen
+from nearkin.streaming.job import BATCH_SECONDS, StreamJob
 from nearkin.streaming.windows import window_start
 
 
 def combine_topics(topics: Mapping[str, DataFrame]) -> DataFrame:
-    """One stream of several named topics, with the name in ``topic``."""
-    named = (messages.withColumn("topic", F.lit(name)) for name, messages in topics.items())
-    return reduce(DataFrame.unionByName, named)
+    """One stream of several topics of any kind. Each has a column of its name, which is null for the others."""
+    return _union(messages.select(F.struct("*").alias(name)) for name, messages in topics.items())
+
+
+def _union(frames: Iterable[DataFrame]) -> DataFrame:
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), frames)
 
 
 class ShardProgress(StreamJob):
@@ -29,10 +33,19 @@ class ShardProgress(StreamJob):
             "progress", f"{shard}, deliveries bigint, messages bigint, offsets bigint, lowest bigint, highest bigint"
         )
 
+    def in_arrival_order(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        def numbered(topic: str) -> DataFrame:
+            messages = batch.where(batch[topic].isNotNull()).select(f"{topic}.*")
+            if "msg_seq" not in messages.columns:
+                messages = ArrivalOrder(self.folder / "arrivals" / topic).number(messages, batch_id)
+            return messages.withColumn("topic", F.lit(topic))
+
+        return _union(map(numbered, batch.columns))
+
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         counted = batch.groupBy("topic", "shard", window_start(BATCH_SECONDS), "msg_seq", "shard_offset").count()
         delivered = self.deliveries.write(batch_id, counted.withColumnRenamed("count", "deliveries"))
-        messages = unseen(delivered, self.deliveries, batch_id, ["msg_seq", "topic"], time="window_start")
+        messages = unseen(delivered, self.deliveries, batch_id, ["msg_seq", "topic"])
         offsets = unseen(delivered, self.deliveries, batch_id, ["shard_offset", "topic", "shard"])
         events = (
             delivered,
@@ -40,7 +53,7 @@ class ShardProgress(StreamJob):
             offsets.selectExpr("topic", "shard", "shard_offset AS new_offset").distinct(),
         )
         increments = (
-            reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), events)
+            _union(events)
             .groupBy("topic", "shard", "window_start")
             .agg(
                 F.sum("deliveries").alias("deliveries"),

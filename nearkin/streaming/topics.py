@@ -1,17 +1,17 @@
-"""Streams of messages. Every source gives the columns of :data:`schemas.ENVELOPE`."""
+"""Streams of messages.
+
+Recorded messages have all columns of :data:`schemas.ENVELOPE`. Kafka records and lines of text carry no order of
+arrival, so the job that reads them assigns their ``msg_seq``.
+"""
 
 from __future__ import annotations
 
 from urllib.parse import parse_qsl
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from nearkin.sources import schemas
 
-# Kafka numbers messages per partition. Interleaving this many partitions gives one number per message.
-MAX_SHARDS = 4096
-
 
 def open_topic(spark: SparkSession, source: str) -> DataFrame:
     """Open ``kafka://<servers>/<topic>``, ``lines:<folder>`` of exported posts, or a folder of Parquet messages.
@@ -33,24 +33,13 @@ def open_topic(spark: SparkSession, source: str) -> DataFrame:
 
 
 def from_kafka(records: DataFrame) -> DataFrame:
-    """Messages from Kafka records. ``msg_seq`` is stable across redeliveries and ordered within a shard."""
-    shard = F.when(F.col("partition") < MAX_SHARDS, F.col("partition"))
-    shard = shard.otherwise(F.raise_error(F.lit(f"a topic may have at most {MAX_SHARDS} partitions")))
-    return records.select(
-        (F.col("offset") * MAX_SHARDS + shard).alias("msg_seq"),
-        F.col("partition").alias("shard"),
-        F.col("offset").alias("shard_offset"),
-        F.col("timestamp").alias("sent_at"),
-        F.col("value").cast("string").alias("payload"),
+    """Messages from Kafka records, each known by its ``shard`` and ``shard_offset``."""
+    return records.selectExpr(
+        "partition AS shard", "offset AS shard_offset", "timestamp AS sent_at", "string(value) AS payload"
     )
 
 
 def from_lines(lines: DataFrame) -> DataFrame:
-    """Messages from an exported feed, which holds each post once and has no times.
-
-    A post's index serves as its ``msg_seq``. A line without one gets a negative number from its text.
-    """
-    number = "coalesce(try_cast(get_json_object(value, '$.index') AS bigint), ~shiftrightunsigned(xxhash64(value), 1))"
-    return lines.selectExpr(f"{number} AS msg_seq", "value").selectExpr(
-        "msg_seq", "0 AS shard", "msg_seq AS shard_offset", "timestamp(NULL) AS sent_at", "value AS payload"
-    )
+    """Messages from the lines of text files, with the part of the ``file`` that holds them; older files sort first."""
+    file = "struct(_metadata.file_modification_time, _metadata.file_path, _metadata.file_block_start) AS file"
+    return lines.selectExpr(file, "value AS payload")

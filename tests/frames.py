@@ -21,3 +21,19 @@ def final_plan(df):
     """The physical plan after running ``df``, with adaptive execution's decisions."""
     df.collect()
     return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def rows_scanned(df):
+    """Run ``df`` and count the rows that its file scans deliver, after what the files' statistics let them skip."""
+    df.collect()
+    nodes, rows = [df._jdf.queryExecution().executedPlan()], 0
+    while nodes:
+        node = nodes.pop()
+        if node.nodeName() == "AdaptiveSparkPlan":
+            nodes.append(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            nodes.append(node.plan())
+        elif node.nodeName().startswith(("Scan parquet", "Scan orc")):
+            rows += node.metrics().apply("numOutputRows").value()
+        nodes += [node.children().apply(i) for i in range(node.children().size())]
+    return rows

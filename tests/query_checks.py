@@ -245,13 +245,13 @@ def check_lsh_parameter_sweep(rows, site):
 
 
 def check_batch_time_benchmark(rows, site):
-    brute_force, exact, *banded = rows
-    assert brute_force.projected and brute_force.pairs_to_score == math.comb(len(site.archive.sets), 2)
-    assert exact.pairs_found == sum(sim >= exact.threshold for sim in site.archive_pairs.values())
-    assert len(banded) == 9
-    for row in banded:
-        assert row.seconds > 0 and not row.projected
-        assert row.pairs_found <= min(exact.pairs_found, row.pairs_to_score)
+    assert len(keyed(rows, 2)) == 9
+    for row in rows:
+        assert row.all_pairs == math.comb(len(site.archive.sets), 2) and row.projected_all_pairs_seconds >= 0
+        assert row.exact_pairs == sum(sim >= row.threshold for sim in site.archive_pairs.values())
+        assert row.seconds > 0 and row.speed_up == row.exact_seconds / row.seconds > 0
+        assert row.pairs_found <= min(row.exact_pairs, row.pairs_to_score)
+        assert row.exact_shuffle_bytes > 0 or not site.archive.sets
         # Every band entry shuffles its 8-byte hash; in a row of its own, unless the table is large enough to be packed.
         entries = len(set(site.archive.sets.values())) * row.k // row.r
         assert row.shuffle_bytes >= 8 * entries
@@ -313,7 +313,62 @@ def check_stream_growing_index(rows, site):
     for seq, post in site.arrivals.items():
         scores[seq] = store.scores(post["text"], post["index"])
         store.put(post["index"], post["text"])
-    assert_best_matches(keyed([(row.msg_seq, *row[2:]) for row in rows]), scores)
+    assert_best_matches(keyed([(row.msg_seq, row.match_index, row.sim) for row in rows]), scores)
+
+
+def check_stream_compact_and_resume(rows, site):
+    check_stream_growing_index(rows, site)
+    updates = Counter(post["index"] for post in site.arrivals.values())
+    assert all(row.updates == updates[row.post_index] for row in rows)
+
+
+def check_stream_published_search(rows, site):
+    check_stream_best_match(rows, site)
+    for row in rows:
+        sims = list(site.arrival_scores[row.msg_seq].values())
+        assert 40 * sims.count(1) <= row.hits <= 40 * len(sims) and (row.hits == 0) == (row.match_index is None)
+    expected = sum(40 * sim**10 for scores in site.arrival_scores.values() for sim in scores.values())
+    assert abs(sum(row.hits for row in rows) - expected) <= 0.25 * expected + 200
+
+
+def check_lookup_post_matches(rows, site):
+    streamed = {post["index"] for post in site.arrivals.values()}
+    assert {index: row[0] for index, row in keyed(rows).items()} == {i: i in streamed for i in streamed | set(site.lists)}
+    matches = dict.fromkeys(site.arrivals, (None, None))
+    for row in rows:
+        assert row.match_seqs == sorted(set(row.match_seqs))
+        for seq, match in zip(row.match_seqs, row.matches, strict=True):
+            assert site.arrivals[seq]["index"] == row.post_index
+            matches[seq] = match, site.arrival_scores[seq][match]
+    assert_best_matches(matches, site.arrival_scores)
+
+
+def check_stream_run_totals(rows, site):
+    shards = {row["msg_seq"]: row["shard"] for row in site.rows("post_feed")}
+    assert {row.shard: row.deliveries for row in rows} == Counter(row["shard"] for row in site.rows("post_feed"))
+    messages = site.messages("post_feed")
+    empty = Counter(shards[seq] for seq, post in messages if post.get("text") == [] and type(post.get("index")) is int)
+    for row in rows:
+        arrivals = [seq for seq in site.arrivals if shards[seq] == row.shard]
+        assert row.deliveries - row.repeats == list(shards.values()).count(row.shard) == sum(row[3:6])
+        assert (row.n_empty, row.processed) == (empty[row.shard], len(arrivals))
+        assert row.n_tokens == sum(len(site.arrivals[seq]["text"]) for seq in arrivals)
+        sims = [max(site.arrival_scores[seq].values(), default=0) for seq in arrivals]
+        assert max(sims.count(1), 0.95 * sum(sim >= 0.8 for sim in sims) - 5) <= row.matched <= sum(s > 0.2 for s in sims)
+
+
+def check_refresh_recommendations(rows, site):
+    store = Store(site.archive.sets | {post["index"]: post["text"] for post in site.arrivals.values()})
+    lists, outcomes = defaultdict(list), []
+    for row in sorted(rows, key=lambda row: row.place):
+        lists[row.post_index].append((row.match_index, row.sim))
+        assert row.place == len(lists[row.post_index]) <= 5
+    for index, tokens in store.sets.items():
+        scores = {other: sim for other, sim in store.scores(tokens, index).items() if sim >= 0.6}
+        assert lists[index] == brute.ranked(dict(lists[index])) and set(lists[index]) <= scores.items()
+        outcomes += [(sim, (other, sim) not in lists[index]) for other, sim in brute.ranked(scores)[:5]]
+    assert lists.keys() == store.sets.keys()
+    assert_few_missed(outcomes, {1.0: 0.0, 0.0: 0.05})
 
 
 def check_stream_comment_matches(rows, site):

@@ -6,7 +6,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from nearkin import HashFamily, LshSetting
-from nearkin.functions.hashing import set_key
+from nearkin.functions.hashing import set_key, token_hashes
 from nearkin.functions.messages import parse_message
 from nearkin.functions.minhash import band_hashes, band_layout, equal_positions, minhash
 from nearkin.functions.similarity import bag_overlap, jaccard
@@ -91,6 +91,13 @@ def test_signing_and_banding_share_one_python_call(spark):
     assert final_plan(table(spark, [([1],)], "x array<bigint>").select(column)).count("ArrowEvalPython") == 1
 
 
+def test_the_hashes_that_saved_tables_depend_on_do_not_change(spark):
+    assert evaluate(spark, token_hashes("t"), [["fox"]], "t array<string>") == [[558467290421758165]]
+    assert evaluate(spark, set_key("t"), [["brown", "fox"]], "t array<string>")[0].hex() == "a8ee183e4cf5101d50e27e94029e4968"
+    bands = evaluate(spark, band_hashes("s", LshSetting(4, 2)), [[1, 2, 3, 4]], "s array<int>")
+    assert bands == [[-5424756958247322269, -4259336185225576358]]
+
+
 def test_equal_positions_counts_each_prefix(spark):
     pair = ([1, 2, 3, 4], [1, 0, 3, 4])
     assert evaluate(spark, equal_positions("a", "b", [1, 2, 4]), [pair], "a array<int>, b array<int>") == [[1, 1, 3]]
@@ -101,11 +108,13 @@ def test_only_well_formed_messages_are_parsed(spark):
         ' {"text": ["a", "", "a"], "more": {"index": "x"}, "index": -1}\n': (-1, ["a", "", "a"]),
         '{"index": 9223372036854775807, "text": ["\\ud83d\\ude00\\"\\\\"]}': (2**63 - 1, ['😀"\\']),
         '{"index": 0, "text": []}': (0, []),
+        '{"index": 1, "text": ["a"], "more": {"key": 1, "key": 2}}': (1, ["a"]),
     }
     # Broken payloads, made up for this test.
     broken = [None, "", " ", "ping", "7", "null", "{}", '{"index": 1}', "{'index': 1, 'text': ['a']}"]
     good = '{"index": 1, "text": ["a"]}'
     broken += [good[:-1], good + "x", good + good, f"{good},{good}", f"[{good}]", good + "]", good + ",1]"]
+    broken += [good[:-1] + extra for extra in (', "more": }', ', "more": [1,]}', ', "more": NaN}', ",}")]
     broken += [good.replace("1", index) for index in ('"1"', "1.0", "1e2", "null", "true", "01", str(2**63))]
     broken += [good.replace('["a"]', text) for text in ('"a"', "null", "[1]", '["a", 1]', '["a", null]', "[null]")]
     parsed = evaluate(spark, parse_message("p", POST_MESSAGE), [*well_formed, *broken], "p string")

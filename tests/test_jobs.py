@@ -93,6 +93,37 @@ def test_merging_months_is_incremental_and_restartable(spark, tmp_path):
     assert snapshot(output) == finished
 
 
+def test_a_month_before_a_finished_one_is_refused(spark, months, tmp_path):
+    preparation.prepare_months(spark, months, tmp_path / "prepared", STOP_WORDS, [DECEMBER])
+    with pytest.raises(ValueError, match="new table"):
+        preparation.prepare_months(spark, months, tmp_path / "prepared", STOP_WORDS)
+
+
+def test_a_refetched_post_is_searched_again_without_touching_earlier_months(spark, tmp_path):
+    # Post d is filed under January, but was fetched before its December version.
+    stale, december = [("d", "blue whale", JANUARY)], [(post, "red fox", DECEMBER) for post in "abde"]
+    january = [("b", "blue whale", JANUARY), ("c", "blue whale", JANUARY), ("e", None, JANUARY)]
+    source, output = write_raw(spark, tmp_path / "all", stale + december + january), tmp_path / "monthly"
+    spark.read.parquet(source).where("post_year = 2014").write.parquet(str(tmp_path / "early"))
+    assert indexing.merge_months(spark, tmp_path / "early", output, STOP_WORDS).count() == 6
+    earlier = snapshot(output / "pairs")
+    for folder in (output, tmp_path / "at-once"):
+        merged = indexing.merge_months(spark, source, folder, STOP_WORDS)
+        assert_rows(merged, [("a", "d", 1.0, *DECEMBER), ("b", "c", 1.0, *JANUARY)])
+    assert earlier.items() <= snapshot(output / "pairs").items()
+
+
+def test_batch_commands_use_the_stored_hash_functions(spark, tokenized, tmp_path):
+    # Constant functions put all posts into one bucket, which seeded ones would not.
+    family, settings = str(tmp_path / "family"), [LshSetting(50, 50)]
+    table(spark, [(n, 0, 1) for n in range(50)], schemas.HASH_FAMILY).write.parquet(family)
+    assert search.sweep(spark, tokenized, settings, family).first().candidates == 3
+    assert search.tune(spark, tokenized, settings, hash_family=family).first().candidates == 3
+    options = ["--k", "50", "--r", "50", "--threshold", "0", "--hash-family", family]
+    cli.main(["lsh-pairs", "--source", tokenized, "--output", str(tmp_path / "pairs"), *options])
+    assert spark.read.parquet(str(tmp_path / "pairs")).count() == 3
+
+
 def test_the_whole_run_skips_finished_stages_and_matches_no_post_with_itself(spark, months, tmp_path):
     output, expected = tmp_path / "run", [("c", None, None), ("d", "b", 1.0)]
     assert_rows(end_to_end.match_months(spark, months, DECEMBER, JANUARY, output, STOP_WORDS), expected)

@@ -10,7 +10,7 @@ from threading import Event
 import pytest
 from pyspark.sql import functions as F
 
-from nearkin.operators import bucket_join, buckets, collisions, components, exact, graph, nearest, probe, skew
+from nearkin.operators import bucket_join, buckets, collisions, components, crowds, exact, graph, nearest, probe, skew
 from nearkin.operators.lsh import MinHasher, similar_pairs
 from nearkin.plans import banding, community, evaluation, features, pairs, saved_buckets, search, streams
 from nearkin.scratch import materialize
@@ -24,12 +24,16 @@ TINY_LIMITS = {
     collisions: {"RANGE_ENTRIES": 2000},
     graph: {"SLICE_POSTS": 7},
     components: {"CHUNK_EDGES": 16},
-    probe: {"CROWDED_BUCKET_SETS": 1},
+    crowds: {"FLOOD_SETS": 1, "CROWD_SETS": 2, "FEW_HOLDERS": 1},
     exact: {"RARE_TOKEN_POSTS": 2, "SHORT_SET_TOKENS": 6},
     nearest: {"SHORT_SET_TOKENS": 6, "HOT_KEY_SETS": 2},
     buckets: {"LIST_MEMBERS": 5},
 }
 QUERIES = [
+    streams.refresh_recommendations,
+    search.merge_month_into_pairs,
+    streams.stream_published_search,
+    streams.stream_recent_pairs,
     streams.stream_growing_index,
     streams.stream_comment_matches,
     pairs.widening_search,
@@ -45,6 +49,10 @@ QUERIES = [
     evaluation.choose_lsh_setting,
     features.hashed_tf_idf,
     community.recommend_posts_to_commenters,
+    community.copied_comments_in_thread,
+    community.earliest_similar_post,
+    community.similar_forums,
+    pairs.top_k_similar_posts,
 ]
 
 

@@ -4,6 +4,7 @@ from types import SimpleNamespace
 import pytest
 
 from nearkin import HashFamily, LshSetting
+from nearkin.functions import minhash
 from nearkin.jobs.indexing import compact_tokens
 from nearkin.operators.lsh import MinHasher
 from nearkin.scratch import concurrently, materialize, scratch_scope, shared_folder
@@ -58,6 +59,7 @@ def test_many_parts_are_read_through_few_folders(spark, tmp_path):
     for part in range(12):
         log.write(part, spark.range(part, part + 1, 1, 1))
         assert log.count() == part + 1
+    log.merge()
     assert {Path(file).parent.name for file in log.read().inputFiles()} == {"part=0", "1-8", "9-10", "part=11"}
     (tmp_path / "_merged/1-8/_SUCCESS").unlink()
     for before in (1, 4, 5, 8, 12):
@@ -91,7 +93,7 @@ def test_the_highest_sequence_number_wins_in_any_order_of_upserts(spark, posts,
         store.upsert(label, table(spark, versions[label], VERSIONS))
     assert_rows(store.current(), [(1, ["late"], 9, 2), (2, ["loaded"], None, 0), (3, ["y"], -4, 1)])
     compacted = compact_tokens(spark, tmp_path).log.read().drop("set_key")
-    assert_rows(compacted, [(1, ["late"], 9), (2, ["loaded"], None), (3, ["y"], -4)])
+    assert_rows(compacted, [(1, ["late"], 9, 2), (2, ["loaded"], None, 0), (3, ["y"], -4, 1)])
 
 
 def test_an_unfinished_addition_blocks_other_writers(posts, tmp_path):
@@ -101,7 +103,7 @@ def test_an_unfinished_addition_blocks_other_writers(posts, tmp_path):
         store.reserve("second")
 
 
-def test_an_index_opens_only_with_its_own_settings(spark, posts, tmp_path):
+def test_an_index_opens_only_with_its_own_settings(spark, posts, tmp_path, monkeypatch):
     with pytest.raises(FileNotFoundError):
         SearchIndex.open(spark, tmp_path)
     SearchIndex.build(posts({1: "a"}), tmp_path, HASHER)
@@ -110,6 +112,9 @@ def test_an_index_opens_only_with_its_own_settings(spark, posts, tmp_path):
         SearchIndex.open(spark, tmp_path, LshSetting(12, 4))
     with pytest.raises(ValueError, match="other hash functions"):
         SearchIndex.open(spark, tmp_path, family=HashFamily.seeded(12, seed=1))
+    monkeypatch.setattr(minhash, "_mix", lambda values: values)
+    with pytest.raises(ValueError, match="another band mixer"):
+        SearchIndex.open(spark, tmp_path)
 
 
 def test_a_rebuild_replaces_the_index_and_nothing_else(spark, posts, tmp_path):
@@ -136,7 +141,7 @@ def test_compaction_equals_a_fresh_build_and_survives_a_stop(spark, posts, tmp_p
         compacted = SearchIndex.open(spark, path).compact()
         assert_rows(compacted.post_bands(), fresh)
         assert_rows(compacted.bands.read().select("tokens", "leaders"), [(["f"], [1, 2]), (["c", "d"], [3])])
-        assert compacted.store.log.read().count() == 3
+        assert compacted.store.log.read().count() == 3 and len(list(path.glob("version=*"))) == 1
 
 
 def test_rebanding_equals_a_fresh_build(spark, posts, tmp_path):
@@ -156,3 +161,10 @@ def test_publishing_leaves_no_row_of_the_earlier_table(spark, tmp_path):
     assert_rows(read_band_table(spark, tmp_path), [(0, 5, 2, 2), (0, 5, 3, 2), (1, 5, 2, 1)])
     assert_rows(read_bucket(spark, tmp_path, 1, 5), [(1, 5, 2, 1)])
     assert "EqualTo(band_hash,5)" in final_plan(read_bucket(spark, tmp_path, 1, 5))
+    assert_rows(spark.read.parquet(str(tmp_path)).drop("version"), read_band_table(spark, tmp_path).collect())
+
+
+def test_an_earlier_version_can_be_kept_for_its_readers(posts, tmp_path):
+    reader = TokenStore.load(posts({1: "old"}), tmp_path).current()
+    TokenStore.load(posts({2: "new"}), tmp_path, keep_earlier=True)
+    assert reader.first().tokens == ["old"]

@@ -8,8 +8,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from nearkin import LshSetting, cli
-from nearkin.jobs import streams
-from nearkin.operators import probe
+from nearkin.jobs import reports, streams
+from nearkin.operators import crowds
 from nearkin.operators.decoding import decode_posts
 from nearkin.operators.lsh import MinHasher
 from nearkin.sources import schemas
@@ -18,8 +18,9 @@ from nearkin.sources.token_store import TokenStore
 from nearkin.streaming.job import PostJob
 from nearkin.streaming.matching import CommentMatcher, FrozenIndexMatcher, GrowingIndexMatcher
 from nearkin.streaming.progress import ShardProgress, combine_topics
-from nearkin.streaming.topics import from_kafka, open_topic
-from nearkin.streaming.windows import RecentPairs, WordCounts, sliding_word_counts
+from nearkin.streaming.recommendations import Recommendations
+from nearkin.streaming.topics import open_topic
+from nearkin.streaming.windows import MatchRates, RecentPairs, WordCounts, sliding_word_counts
 from tests import brute_force as brute
 from tests.brute_force import assert_rows
 from tests.frames import snapshot, table
@@ -83,6 +84,7 @@ def test_a_stream_stopped_within_a_batch_resumes_on_the_compacted_index(spark, p
     resumed = GrowingIndexMatcher(spark, tmp_path / "job", index.compact())
     resumed.catch_up(send([post(4, 70, "spark streams posts"), post(5, 80, "red herring")]))
     assert_rows(resumed.log.read().select("msg_seq", "match_index"), [(1, 2), (2, None), (3, 60), (4, 50), (5, 2)])
+    assert resumed.index.store.current().groupBy().sum("updates").first()[0] == 5
 
 
 def test_frozen_search_upserts_the_store_but_leaves_the_index_alone(spark, posts, send, tmp_path):
@@ -104,7 +106,8 @@ def random_text(rng):
 
 @pytest.mark.parametrize("cuts, crowded", [([], 1000), ([1, 70], 1000), ([60], 2)])
 def test_a_growing_index_acts_like_one_message_at_a_time(spark, posts, send, tmp_path, monkeypatch, cuts, crowded):
-    monkeypatch.setattr(probe, "CROWDED_BUCKET_SETS", crowded)
+    for limit in ("FLOOD_SETS", "CROWD_SETS", "FEW_HOLDERS"):
+        monkeypatch.setattr(crowds, limit, crowded)
     rng = random.Random(1)
     archive = {index: random_text(rng) for index in range(0, 20, 2)}
     arrivals = [(seq * seq, rng.randrange(16), random_text(rng)) for seq in range(150)]
@@ -122,7 +125,8 @@ def test_a_growing_index_acts_like_one_message_at_a_time(spark, posts, send, tmp
 
 @pytest.mark.parametrize("crowded", [1000, 2])
 def test_comments_match_the_best_earlier_one_across_restarts(spark, send, tmp_path, monkeypatch, crowded):
-    monkeypatch.setattr(probe, "CROWDED_BUCKET_SETS", crowded)
+    for limit in ("FLOOD_SETS", "CROWD_SETS", "FEW_HOLDERS"):
+        monkeypatch.setattr(crowds, limit, crowded)
     rng = random.Random(2)
     store, expected, messages = brute.Store(), [], []
     for seq in range(100):
@@ -206,7 +210,7 @@ def test_late_words_count_in_their_own_windows(spark, send, tmp_path):
     job = WordCounts(spark, tmp_path / "job")
     job.catch_up(send([post(1, 1, "a a", 0), post(2, 2, "z", 86400)]))
     job.catch_up(send([post(3, 3, "a", 10), post(1, 1, "a a", 0)]))
-    counts = window_rows(job.counts().where("token = 'a'"))
+    counts = window_rows(reports.report_word_counts(spark, job.folder.path).where("token = 'a'"))
     assert_rows(counts, [(-20, "a", 2), (-10, "a", 3), (0, "a", 3), (10, "a", 1)])
 
 
@@ -221,24 +225,54 @@ def test_shard_progress_sees_repeats_across_batches(spark, send, tmp_path):
     job = ShardProgress(spark, tmp_path / "job")
     job.catch_up(combine_topics({"posts": send([post(8, 1, "a"), post(2, 1, "a", 10)])}))
     job.catch_up(combine_topics({"posts": send([post(8, 1, "a"), post(8, 1, "a"), post(4, 1, "a", 9)])}))
-    assert_rows(job.report(), [("posts", 0, 5, 3, 2, 8, 4, 2)])
-
-
-def test_a_folder_of_lines_is_a_topic(spark, tmp_path):
-    (tmp_path / "feed").mkdir()
-    (tmp_path / "feed/posts.json").write_text('{"index": 4, "text": ["a"]}\n{bad\n')
-    (tmp_path / "feed/more.json").write_text('{"index": 4, "text": ["a"]}\nping\n')
-    job = PostJob(spark, tmp_path / "job")
-    job.catch_up(open_topic(spark, f"lines:{tmp_path}/feed?maxFilesPerTrigger=1"))
-    assert job.received.count() == 2
-    assert_rows(job.received.read().where("status = 'ok'").select("msg_seq", "tokens"), [(4, ["a"])])
-    assert_rows(job.quarantine.read().select("payload"), [("{bad",), ("ping",)])
-
-
-def test_kafka_records_become_messages_with_distinct_numbers(spark):
-    records = [(partition, offset, START, "é".encode()) for partition in (0, 3) for offset in (0, 3)]
-    messages = from_kafka(table(spark, records, "partition int, offset bigint, timestamp timestamp, value binary"))
-    assert messages.dtypes == table(spark, [], schemas.ENVELOPE).dtypes
-    assert messages.select("msg_seq").distinct().count() == 4 and messages.first().payload == "é"
-    with pytest.raises(ValueError, match="kafka://"):
-        open_topic(spark, "kafka://no-topic")
+    assert_rows(reports.report_shards(spark, job.folder.path), [("posts", 0, 5, 3, 2, 8, 4, 2)])
+
+
+def test_commands_report_matches_and_totals_without_the_topic(spark, posts, send, tmp_path, capsys):
+    output = str(tmp_path / "job")
+    job = MatchRates(spark, output, SearchIndex.build(posts(ARCHIVE), tmp_path / "index", MinHasher.of()))
+    first = [post(2, -1, "quick brown fox"), post(4, -1, "nothing alike"), post(6, 0, ""), (8, 0, 8, None, "{bad")]
+    job.catch_up(send(first))
+    job.catch_up(send([first[0], post(10, -1, "spark streams posts"), post(11, 5, "unmatched")]))
+    job.process_batch(table(spark, first, schemas.ENVELOPE), 0)
+    job.received.write(2, job.received.part(0))
+    files = snapshot(tmp_path)
+
+    assert_rows(reports.report_totals(spark, output), [(0, 6, 1, 1, 1, 3, 2, 8), (1, 1, 0, 0, 0, 1, 0, 1)])
+    assert_rows(reports.report_match_rates(spark, output).drop("window_start"), [(4, 2, 0.5)])
+    for row in [(-1, True, [2, 10], [0, 2]), (5, True, [], []), (0, False, [], [])]:
+        assert_rows(reports.lookup_matches(spark, output, post=row[0]), [row])
+    cli.main(["lookup-matches", "--output", output, "--post", "-1"])
+    assert "[2, 10]" in capsys.readouterr().out and snapshot(tmp_path) == files
+    with pytest.raises(FileNotFoundError):
+        reports.report_totals(spark, str(tmp_path / "misspelt"))
+
+
+def test_saved_and_published_bands_are_searched_with_their_own_hash_functions(spark, posts, send, tmp_path):
+    archive, lists, bands, store, family = (str(tmp_path / name) for name in ("posts", "lists", "bands", "store", "f"))
+    rows = [(index, "p", text.split()) for index, text in (ARCHIVE | {3: "quick brown fox"}).items()]
+    table(spark, rows, schemas.POST_TOKENS).write.parquet(archive)
+    table(spark, [(n, 7**n % 10**15, n) for n in range(400)], schemas.HASH_FAMILY).write.parquet(family)
+    cli.main(["save-bands", "--source", archive, "--output", lists, "--hash-family", family])
+    cli.main(["publish-bands", "--source", lists, "--output", bands])
+    # Post 0 is listed but has no tokens, and post 9 has tokens but is not listed.
+    TokenStore.load(posts({1: "fox brown quick", 3: "quick brown fox", 9: "unlisted post"}), store)
+    files = snapshot(tmp_path / "bands")
+
+    send([post(1, 1, "quick brown fox"), post(2, 50, "unlisted post")])
+    command = ["match-published", "--topic", str(tmp_path / "topic"), "--bands", bands, "--store", store]
+    command += ["--output", str(tmp_path / "job"), "--until-idle"]
+    with pytest.raises(ValueError, match="other hash functions"):
+        cli.main(command)
+    cli.main([*command, "--hash-family", family])
+    assert_rows(spark.read.parquet(f"{tmp_path}/job/matches").drop("part"), [(1, 1, 80, 3, 1.0), (2, 50, 0, None, None)])
+    assert snapshot(tmp_path / "bands") == files
+
+
+def test_a_list_that_loses_a_replaced_post_is_filled_up_again(spark, posts, send, tmp_path):
+    index = SearchIndex.build(posts({1: "a b c", 2: "a b c", 3: "a b c d", 4: "x y"}), tmp_path / "index", EXHAUSTIVE)
+    job = Recommendations(spark, tmp_path / "job", index, count=1)
+    assert_rows(job.current().select("post_index", "match_index"), [(1, 2), (2, 1), (3, 1)])
+    send([post(1, 1, "x y")])
+    streams.recommend_posts(spark, f"{tmp_path}/topic", index.path, job.folder.path, 1, until_idle=True).awaitTermination()
+    assert_rows(job.current().select("post_index", "match_index"), [(1, 4), (2, 3), (3, 2), (4, 1)])
