@@ -47,7 +47,8 @@ def best_links(posts: DataFrame, threshold: float, count: int, scope: Sequence[s
     keys = _prefix_keys(groups.sets, threshold)
     crowded = crowded_keys(keys) if threshold else None
     sparse = keys if crowded is None else keys.join(crowded, "key", "left_anti")
-    pairs = pairs_within(sparse, ["key"], "rep", _may_reach(threshold), may_be_hot=not threshold).select("rep_a", "rep_b")
+    met = pairs_within(sparse, ["key"], "rep", _may_reach(threshold), may_be_hot=not threshold)
+    pairs = met.select("rep_a", "rep_b")
     if crowded is not None:
         offered = _offers_in_crowds(groups.sets, groups.sets, crowded, threshold, count + 1).where("rep_a != rep_b")
         pairs = pairs.union(offered.selectExpr("least(rep_a, rep_b)", "greatest(rep_a, rep_b)"))

@@ -60,7 +60,7 @@ def probe(sketches: DataFrame, index: DataFrame, bands: int, skipped: DataFrame
         return keys if skipped is None else keys.join(skipped, "bucket", "left_anti")
 
     if slices := _broadcast_slices(probing_keys(bucket_entries(left)), sketches.count() * bands):
-        postings = spread(right.select("rep", "band_hashes")).selectExpr("rep AS rep_b", "explode(band_hashes) AS bucket")
+        postings = spread(right).selectExpr("rep AS rep_b", "explode(band_hashes) AS bucket")
         hits = reduce(DataFrame.union, (postings.join(keys, "bucket") for keys in slices))
     else:
         # A set that is on both sides is entered once, or all its buckets would look shared.

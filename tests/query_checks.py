@@ -333,7 +333,7 @@ def check_stream_published_search(rows, site):
 
 def check_lookup_post_matches(rows, site):
     streamed = {post["index"] for post in site.arrivals.values()}
-    assert {index: row[0] for index, row in keyed(rows).items()} == {i: i in streamed for i in streamed | set(site.lists)}
+    assert keyed([row[:2] for row in rows]) == {index: (index in streamed,) for index in streamed | set(site.lists)}
     matches = dict.fromkeys(site.arrivals, (None, None))
     for row in rows:
         assert row.match_seqs == sorted(set(row.match_seqs))
@@ -354,7 +354,8 @@ def check_stream_run_totals(rows, site):
         assert (row.n_empty, row.processed) == (empty[row.shard], len(arrivals))
         assert row.n_tokens == sum(len(site.arrivals[seq]["text"]) for seq in arrivals)
         sims = [max(site.arrival_scores[seq].values(), default=0) for seq in arrivals]
-        assert max(sims.count(1), 0.95 * sum(sim >= 0.8 for sim in sims) - 5) <= row.matched <= sum(s > 0.2 for s in sims)
+        assert max(sims.count(1), 0.95 * sum(sim >= 0.8 for sim in sims) - 5) <= row.matched
+        assert row.matched <= sum(sim > 0.2 for sim in sims)
 
 
 def check_refresh_recommendations(rows, site):

@@ -37,7 +37,8 @@ def test_neighbours_sources_and_families_of_a_flood_equal_brute_force(posts):
 
     store, earlier = brute.Store(), []
     for key in sorted(texts):
-        earlier.append((key, *brute.best({other: sim for other, sim in store.scores(texts[key]).items() if sim >= 0.6})))
+        similar = {other: sim for other, sim in store.scores(texts[key]).items() if sim >= 0.6}
+        earlier.append((key, *brute.best(similar)))
         store.put(key, texts[key])
     assert_rows(best_earlier(graph.left.members, graph.directed("sim")).select("id", "match_id", "sim"), earlier)
 

@@ -93,7 +93,8 @@ def test_signing_and_banding_share_one_python_call(spark):
 
 def test_the_hashes_that_saved_tables_depend_on_do_not_change(spark):
     assert evaluate(spark, token_hashes("t"), [["fox"]], "t array<string>") == [[558467290421758165]]
-    assert evaluate(spark, set_key("t"), [["brown", "fox"]], "t array<string>")[0].hex() == "a8ee183e4cf5101d50e27e94029e4968"
+    [key] = evaluate(spark, set_key("t"), [["brown", "fox"]], "t array<string>")
+    assert key.hex() == "a8ee183e4cf5101d50e27e94029e4968"
     bands = evaluate(spark, band_hashes("s", LshSetting(4, 2)), [[1, 2, 3, 4]], "s array<int>")
     assert bands == [[-5424756958247322269, -4259336185225576358]]
 

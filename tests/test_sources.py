@@ -91,7 +91,8 @@ def test_equal_comments_are_separate_messages(spark, topic, tmp_path):
     payloads = [json.dumps({"link_id": "p", "body": body}) for body in bodies]
     for delivery in (payloads[:3], [*payloads[3:], "{bad", "{bad"]):
         messages = topic.send(delivery)
-        ingest, matcher = CommentIngest(spark, tmp_path / "ingest", 100), CommentMatcher(spark, tmp_path / "m", EXHAUSTIVE)
+        ingest = CommentIngest(spark, tmp_path / "ingest", start_index=100)
+        matcher = CommentMatcher(spark, tmp_path / "matcher", EXHAUSTIVE)
         for query in [job.start(messages, until_idle=True) for job in (ingest, matcher)]:
             query.awaitTermination()
     assert_rows(ingest.hashes.read().select("comment_index", "n_tokens"), enumerate([2, 2, 1, 2, 1], 100))

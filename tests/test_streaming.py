@@ -265,7 +265,8 @@ def test_saved_and_published_bands_are_searched_with_their_own_hash_functions(sp
     with pytest.raises(ValueError, match="other hash functions"):
         cli.main(command)
     cli.main([*command, "--hash-family", family])
-    assert_rows(spark.read.parquet(f"{tmp_path}/job/matches").drop("part"), [(1, 1, 80, 3, 1.0), (2, 50, 0, None, None)])
+    log = spark.read.parquet(f"{tmp_path}/job/matches").drop("part")
+    assert_rows(log, [(1, 1, 80, 3, 1.0), (2, 50, 0, None, None)])
     assert snapshot(tmp_path / "bands") == files
 
 
@@ -274,5 +275,6 @@ def test_a_list_that_loses_a_replaced_post_is_filled_up_again(spark, posts, send
     job = Recommendations(spark, tmp_path / "job", index, count=1)
     assert_rows(job.current().select("post_index", "match_index"), [(1, 2), (2, 1), (3, 1)])
     send([post(1, 1, "x y")])
-    streams.recommend_posts(spark, f"{tmp_path}/topic", index.path, job.folder.path, 1, until_idle=True).awaitTermination()
+    folders = ["--topic", f"{tmp_path}/topic", "--index", str(index.path), "--output", job.folder.path]
+    cli.main(["recommend-posts", *folders, "--count", "1", "--until-idle"])
     assert_rows(job.current().select("post_index", "match_index"), [(1, 4), (2, 3), (3, 2), (4, 1)])
