@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import os
 from collections.abc import Sequence
-from itertools import batched, islice
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
@@ -21,14 +22,13 @@ WORD_TOKENIZER = "word_bpe_49k.json"
 # Packed ids are little-endian 32-bit integers.
 ID_TYPE = "<i4"
 
-# An encoder remembers the ids of this many words, if they are not longer than this.
-CACHED_WORDS = 1 << 20
-_LONGEST_CACHED_WORD = 32
+# An encoder remembers words and their ids until they take this many bytes. The frequent ones come early.
+CACHE_BYTES = 1 << 26
 
 _WORDS_PER_CALL = 512
 
 # In UTF-8, the last byte but one of every white-space character beyond ASCII is one of these.
-_BEFORE_LAST_OF_SPACE = [0x80, 0x81, 0x9A, 0xC2]
+_BEFORE_LAST_OF_SPACE = np.isin(np.arange(256), [0x80, 0x81, 0x9A, 0xC2])
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -51,7 +51,8 @@ def is_byte_level(tokenizer: Tokenizer) -> bool:
     splitter = tokenizer.pre_tokenizer
     plain = isinstance(splitter, pre_tokenizers.ByteLevel) and splitter.use_regex and not splitter.add_prefix_space
     added = tokenizer.get_added_tokens_decoder().values()
-    return plain and tokenizer.normalizer is None and not any(t.lstrip or t.rstrip or " " in t.content for t in added)
+    spanning = any(token.lstrip or token.rstrip or set(token.content) & set(" \n.,") for token in added)
+    return plain and tokenizer.normalizer is None and not spanning
 
 
 def encode_words(tokenizer: Tokenizer, words: Sequence[str]) -> pa.Array:
@@ -82,47 +83,59 @@ class ByteLevelEncoder:
         if not is_byte_level(tokenizer):
             raise ValueError("a byte-level tokenizer without a normalizer is needed")
         self.tokenizer = tokenizer
-        self._known: dict[str, bytes] = {}
+        self._known = pa.schema({"word": pa.string(), "ids": pa.binary()}).empty_table()
         # A token is written with one character per byte; only added tokens are written as they are.
         lengths = {number: len(token) for token, number in tokenizer.get_vocab().items()}
         lengths |= {number: len(t.content.encode()) for number, t in tokenizer.get_added_tokens_decoder().items()}
         self._token_bytes = np.array([lengths.get(number, 0) for number in range(max(lengths) + 1)])
 
     def encode_texts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """All ids of some non-null texts, and the offsets of each text's ids.
-
-        No token reaches from anything but white space into a following space, so texts are cut there.
-        """
+        """All ids of some non-null texts, and the offsets of each text's ids."""
         data, bounds = unpack(texts, "u1")
-        spaces = np.flatnonzero(data[2:] == ord(" ")) + 2
-        last, before = data[spaces - 1], data[spaces - 2]
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[spaces] = (last > ord(" ")) & ~((last >= 0x80) & np.isin(before, _BEFORE_LAST_OF_SPACE))
-        is_cut[bounds] = True
+        is_cut[_token_boundaries(data)] = is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         words = pack(data, cuts).view(pa.string()).dictionary_encode()
         return self.encode(Words(words.dictionary, words.indices.to_numpy(), cuts.searchsorted(bounds)))
 
     def encode(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """The same for texts that are cut into words already."""
-        vocabulary = words.vocabulary.to_numpy(zero_copy_only=False).tolist()
-        remembered = list(map(self._known.get, vocabulary))
-        new = self._ask([word for word, ids in zip(vocabulary, remembered, strict=True) if ids is None])
-        packed = [ids or new[word] for word, ids in zip(vocabulary, remembered, strict=True)]
-        short = (entry for entry in new.items() if len(entry[0]) <= _LONGEST_CACHED_WORD)
-        self._known.update(islice(short, CACHED_WORDS - len(self._known)))
-        ids, offsets = unpack(pa.array(packed, pa.binary()).take(words.codes), ID_TYPE)
+        vocabulary = words.vocabulary.cast(pa.string())
+        places = pc.index_in(self._known["word"], vocabulary)
+        met = places.drop_null().to_numpy()
+        is_new = np.ones(len(vocabulary), bool)
+        is_new[met] = False
+        new = self._ask(vocabulary.filter(is_new))
+        packed = pa.concat_arrays([*self._known["ids"].filter(places.is_valid()).chunks, *new["ids"].chunks])
+        if self._known.nbytes < CACHE_BYTES:
+            self._known = pa.concat_tables([self._known, new])
+
+        entries = np.empty(len(vocabulary), np.int32)
+        entries[np.concatenate([met, np.flatnonzero(is_new)])] = np.arange(len(vocabulary))
+        ids, offsets = unpack(packed.take(entries).take(words.codes), ID_TYPE)
         return ids, offsets[words.offsets]
 
-    def _ask(self, words: list[str]) -> dict[str, bytes]:
+    def _ask(self, words: pa.Array) -> pa.Table:
         """Words that would be cut apart again are encoded as one text, which is quicker, and told apart by length."""
-        found = {}
-        for some in batched((word for word in words if word[0] == " " and not word[-1].isspace()), _WORDS_PER_CALL):
-            [encoding] = self.tokenizer.encode_batch_fast(["".join(some)], add_special_tokens=False)
-            ids = np.array(encoding.ids, ID_TYPE)
-            word_bounds = offsets_of(list(map(len, map(str.encode, some))))
-            packed = pack(ids, offsets_of(self._token_bytes[ids]).searchsorted(word_bounds))
-            found.update(zip(some, packed.to_numpy(zero_copy_only=False), strict=True))
-        others = [word for word in words if word not in found]
-        found.update(zip(others, encode_words(self.tokenizer, others).to_pylist(), strict=True))
-        return found
+        joinable = pc.and_(pc.starts_with(words, " "), pc.equal(pc.utf8_rtrim_whitespace(words), words))
+        data, bounds = unpack(words.filter(joinable), "u1")
+        texts = pack(data, np.append(bounds[::_WORDS_PER_CALL], len(data))).view(pa.string()).to_pylist()
+        encodings = (self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0] for text in texts)
+        ids = np.concatenate([np.array(encoding.ids, ID_TYPE) for encoding in encodings])
+        joined = pack(ids, offsets_of(self._token_bytes[ids]).searchsorted(bounds))
+        others = encode_words(self.tokenizer, words.filter(pc.invert(joinable)).to_pylist())
+        packed = pc.replace_with_mask(words.cast(pa.binary()), joinable, joined)
+        return pa.table({"word": words, "ids": pc.replace_with_mask(packed, pc.invert(joinable), others)})
+
+
+def _token_boundaries(data: np.ndarray) -> np.ndarray:
+    """Places in UTF-8 text that no byte-level token spans.
+
+    These are a space or line feed after anything but white space, and a full stop or comma after a letter.
+    """
+    places = np.flatnonzero(data[2:] <= ord(".")) + 2
+    here, last, before = data[places], data[places - 1], data[places - 2]
+    after_print = (last > ord(" ")) & ~((last >= 0x80) & _BEFORE_LAST_OF_SPACE[before])
+    after_letter = (last >= ord("a")) & (last <= ord("z"))
+    spacing, stop = (here == ord(" ")) | (here == ord("\n")), (here == ord(".")) | (here == ord(","))
+    return places[spacing & after_print | stop & after_letter]
