@@ -21,17 +21,19 @@ _LONGEST_FREQUENT_WORD = 48
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def stored(df: DataFrame) -> DataFrame:
+def stored(df: DataFrame, dictionaries: bool = True) -> DataFrame:
     """Compute ``df`` once into a compressed table in the shared folder, where it outlives any executor.
 
     The shuffle files that led to it are as large as a corpus, so they are released at once.
+    A table of hashes is written much faster without ``dictionaries``.
     """
     spark = df.sparkSession
     path = scratch_folder(spark, "corpus")
     setting = spark.conf.get(_SHUFFLE_CLEANUP)
     spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
-        df.write.option("parquet.block.size", 1 << 23).parquet(path, compression="zstd")
+        options = {"parquet.block.size": 1 << 23, "parquet.enable.dictionary": dictionaries}
+        df.write.options(**options).parquet(path, compression="zstd")
     finally:
         spark.conf.set(_SHUFFLE_CLEANUP, setting)
     return spark.read.schema(df.schema).parquet(path)

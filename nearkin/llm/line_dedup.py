@@ -4,19 +4,20 @@ A line is the set of its lower-case words, ordered from rare to common. Similar
 short prefixes, so only prefixes are joined, under the length and positional filters of Xiao et al. (2008)
 and the bitmap filter of Sandes et al. (2020). What passes is verified on the words themselves.
 
-One earlier match settles a line, so a family of near copies is never paired in full. Each line first tries
-its predecessors among the holders of its prefix words; only those left unmatched meet all earlier holders.
+One earlier match settles a line, so a family of near copies is never paired in full. Each line first looks
+under one of its prefix words and stops at a match; only those left unmatched meet all their candidates.
 """
 
 from __future__ import annotations
 
 from fractions import Fraction
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nearkin.llm.dataflow import attach, one_row_per_id, stored
-from nearkin.operators.skew import hot_keys, pairs_across, suffixed
+from nearkin.operators.skew import hot_keys, pairs_across, parallelism, suffixed
 
 # Words are counted in this many hash buckets. Any order gives the same result; that of rarity gives it sooner.
 RARITY_BUCKETS = 1 << 20
@@ -24,25 +25,31 @@ RARITY_BUCKETS = 1 << 20
 # The holders of a prefix word are dealt out to stripes of about this many lines.
 STRIPE_LINES = 1 << 10
 
+# A task holds about this many prefix entries in its hash table.
+_HASHED_ENTRIES = 1 << 18
+
+# Lines with more words than this get a bitmap of 256 bits, since 64 would be saturated.
+_NARROW_WORDS = 64
+_QUARTERS = (1, 2, 3)
+
 _LINE = ["doc_id", "line_no"]
 
 
-def kept_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
-    """``(doc_id, line_no)`` of the lines without an earlier match, for documents with unique, non-null ids."""
+def repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
+    """``(doc_id, line_no)`` of the lines that have an earlier match, for documents with unique, non-null ids."""
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be in (0, 1]")
     level = Fraction(threshold).limit_denominator(10**6)
-    lines = docs.select("doc_id", F.posexplode(_lines()).alias("line_no", "line"))
-    originals = stored(_first_copies(lines, level))
-    entries = originals.select(*_LINE, "size", "bits_0", "bits_1", F.posexplode("prefix").alias("position", "token"))
-    suspects, holders = _suspects(entries, level)
-
-    in_stripe = Window.partitionBy("token", "stripe").orderBy(*_LINE)
-    before = (F.lag(name).over(in_stripe).alias(f"{name}_b") for name in entries.drop("token").columns)
-    settled = _verified(docs, holders.select("*", *before), level)
-    unsettled = attach(suspects, settled, _LINE, "left_anti")
-    matched = _verified(docs, pairs_across(unsettled, suffixed(holders.drop("stripe"), "_b", ["token"]), ["token"]), level)
-    return attach(originals.select(*_LINE), settled.union(matched), _LINE, "left_anti")
+    lines = stored(_hashed_lines(docs), dictionaries=False)
+    copies = stored(_later_copies(lines))
+    originals = attach(lines, copies, _LINE, "left_anti")
+    prefixes = stored(_prefixes(originals, _commonness(lines), level), dictionaries=False)
+    entries = prefixes.select("*", F.posexplode("prefix").alias("position", "token")).drop("prefix")
+    crowded = hot_keys(entries, ["token"], STRIPE_LINES)
+    suspects = stored(_suspects(entries, crowded, level))
+    settled = _first_matches(docs, _striped(suspects, crowded), _striped(entries, crowded), level)
+    unsettled = stored(attach(suspects, settled, _LINE, "left_anti"))
+    return copies.union(settled).union(_all_matches(docs, unsettled, entries, level))
 
 
 def remove_repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
@@ -74,82 +81,116 @@ def _lines() -> Column:
     return F.split(F.coalesce("text", F.lit("")), "\n")
 
 
-def _words(line: Column | str) -> Column:
-    return F.regexp_extract_all(F.lower(line), F.lit(r"\S+"), 0)
+def _word_set(line: Column | str) -> Column:
+    """Plain replacements and a split on one character take half the time of a regular expression."""
+    spaced = reduce(lambda text, space: F.replace(text, F.lit(space), F.lit(" ")), "\t\x0b\x0c\r", F.lower(line))
+    return F.array_except(F.split(spaced, " "), F.array(F.lit("")))
 
 
 def _rewritten(docs: DataFrame, threshold: float) -> DataFrame:
     docs = one_row_per_id(docs)
-    texts = docs.select("doc_id", "text")
-    kept = kept_lines(texts, threshold).groupBy("doc_id").agg(F.sort_array(F.collect_list("line_no")).alias("kept"))
-    joined = attach(docs.select("doc_id", F.struct("*").alias("row")), stored(kept), "doc_id", "left")
+    repeated = repeated_lines(docs.select("doc_id", "text"), threshold).groupBy("doc_id")
+    removed = stored(repeated.agg(F.sort_array(F.collect_list("line_no")).alias("removed_lines")))
+    joined = attach(docs.select("doc_id", F.struct("*").alias("row")), removed, "doc_id", "left")
     split = joined.withColumn("text", F.col("row.text")).select(
-        "doc_id", "row", _lines().alias("lines"), F.coalesce("kept", F.array()).alias("kept")
+        "doc_id", "row", _lines().alias("lines"), F.coalesce("removed_lines", F.array()).alias("removed_lines")
     )
-    return split.select(
-        "doc_id",
-        F.array_join(F.transform("kept", lambda number: F.col("lines")[number]), "\n").alias("text"),
-        F.size("lines").alias("n_lines"),
-        F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "kept").alias("removed_lines"),
-        "row",
+    kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "removed_lines")
+    text = F.array_join(F.transform(kept, lambda number: F.col("lines")[number]), "\n")
+    return split.select("doc_id", text.alias("text"), F.size("lines").alias("n_lines"), "removed_lines", "row")
+
+
+def _hashed_lines(docs: DataFrame) -> DataFrame:
+    """The lines with words: a 128-bit digest, and a hash per distinct word. Equal hashes only add candidates."""
+    lines = docs.select("doc_id", F.posexplode_outer(_lines()).alias("line_no", "line")).where(r"line RLIKE '\\S'")
+    digest = (F.xxhash64(F.lit(half), "line").alias(f"digest_{half}") for half in (0, 1))
+    return lines.select(*_LINE, *digest, F.explode_outer(F.array(_word_set("line"))).alias("hashes")).withColumn(
+        "hashes", F.transform("hashes", lambda word: F.shiftright(F.crc32(word), 1).cast("int"))
     )
 
 
+def _later_copies(lines: DataFrame) -> DataFrame:
+    digest = ["digest_0", "digest_1"]
+    groups = lines.groupBy(*digest).agg(F.min(F.struct(*_LINE)).alias("first"), F.count("*").alias("copies"))
+    repeated = attach(lines.drop("hashes"), stored(groups.where("copies > 1").drop("copies")), digest)
+    return repeated.where(F.struct(*_LINE) != F.col("first")).select(*_LINE)
+
+
 def _commonness(lines: DataFrame) -> Column:
-    """An array with a byte for each bucket of words that grows with the logarithm of their count in all lines."""
-    words = lines.select(F.explode_outer(_words("line")).alias("word"))
-    counts = words.groupBy(F.xxhash64("word").bitwiseAND(RARITY_BUCKETS - 1).alias("id")).count()
+    """An array with a byte for each bucket of words, which grows with the logarithm of the lines that have them."""
+    hashes = lines.select(F.explode_outer("hashes").alias("hash"))
+    counts = hashes.groupBy(F.col("hash").bitwiseAND(RARITY_BUCKETS - 1).alias("id")).count()
     unused = lines.sparkSession.range(RARITY_BUCKETS).withColumn("count", F.lit(1))
     buckets = counts.union(unused).groupBy("id").agg(F.floor(2 * F.log2(F.sum("count"))).alias("level"))
     in_order = F.sort_array(F.collect_list(F.col("id") * 128 + F.col("level")))
     return stored(buckets.agg(F.transform(in_order, lambda x: (x % 128).cast("tinyint")).alias("levels"))).scalar()
 
 
-def _first_copies(lines: DataFrame, level: Fraction) -> DataFrame:
-    """The first of each group of identical lines, and all blank ones, with all that the filters need of them."""
-
-    def sort_key(hashed: Column) -> Column:
-        commonness = F.coalesce(F.get("commonness", hashed.bitwiseAND(RARITY_BUCKETS - 1).cast("int")), F.lit(0))
-        return F.shiftleft(commonness.cast("bigint"), 56).bitwiseOR(F.shiftrightunsigned(hashed, 8))
-
-    def bitmap(half: int) -> str:
-        """Every word flips one of 128 bits, so two sets differ in at least as many words as bits."""
-        return f"aggregate(keys, 0L, (bits, key) -> if(key & 64 = {64 * half}, bits ^ (1L << int(key & 63)), bits))"
+def _prefixes(lines: DataFrame, commonness: Column, level: Fraction) -> DataFrame:
+    """Each line with its rarest words and all that the filters need.
 
-    keys = F.transform(F.transform(_words("line"), lambda word: F.xxhash64(word)), sort_key)
-    identity = F.when(F.col("line").rlike(r"\S"), F.col("line")).otherwise(F.concat_ws("\n", *_LINE))
-    sets = lines.withColumn("commonness", _commonness(lines)).select(
-        *_LINE, F.unhex(F.md5(identity)).alias("digest"), F.sort_array(F.array_distinct(keys)).alias("keys")
-    )
-    prefix_length = f"size(keys) * {level.denominator - level.numerator}L div {level.denominator} + 1"
-    described = sets.selectExpr(
+    Every word flips one of 256 bits, so two sets differ in at least as many words as bits. ``bits`` has the four
+    quarters folded into one, from which the first can be recovered.
+    """
+    key = f"shiftleft(bigint(get(commonness, hash & {RARITY_BUCKETS - 1})), 32) + hash"
+    keys = f"sort_array(transform(hashes, hash -> coalesce({key}, 0L)))"
+    length = f"int(size(hashes) * {level.denominator - level.numerator}L div {level.denominator}) + 1"
+    flip = "aggregate({}, 0L, (bits, hash) -> bits ^ (1L << hash))"
+    quarters = {n: flip.format(f"filter(hashes, hash -> hash & 192 = {64 * n})") for n in _QUARTERS}
+    return lines.withColumn("commonness", commonness).selectExpr(
         *_LINE,
-        "size(keys) AS size",
-        f"{bitmap(0)} AS bits_0",
-        f"{bitmap(1)} AS bits_1",
-        f"transform(slice(keys, 1, int({prefix_length})), key -> hash(key)) AS prefix",
-        "digest",
+        "size(hashes) AS size",
+        f"{flip.format('hashes')} AS bits",
+        *(f"if(size(hashes) > {_NARROW_WORDS}, {bits}, NULL) AS bits_{n}" for n, bits in quarters.items()),
+        f"slice({keys}, 1, {length}) AS prefix",
     )
-    first = F.min(F.struct(*described.drop("digest").columns))
-    return described.groupBy("digest").agg(first.alias("first")).select("first.*")
 
 
-def _suspects(entries: DataFrame, level: Fraction) -> tuple[DataFrame, DataFrame]:
-    """The prefix entries that may lead to an earlier match, and all holders of their words with a ``stripe``.
+def _suspects(entries: DataFrame, crowded: DataFrame | None, level: Fraction) -> DataFrame:
+    """The prefix entries that may lead to an earlier match.
 
     The semi join stops at an entry's first plausible partner. The entries of crowded words skip it.
     """
-    crowded = hot_keys(entries, ["token"], STRIPE_LINES)
     sparse = entries if crowded is None else entries.join(crowded, "token", "left_anti")
+    sparse = sparse.repartition(max(parallelism(entries.sparkSession), entries.count() // _HASHED_ENTRIES), "token")
     plausible = (F.col("token") == F.col("token_b")) & _passes_filters(level)
-    suspects = sparse.join(suffixed(sparse, "_b").hint("merge"), plausible, "left_semi")
-    striped = entries.withColumn("stripe", F.lit(0))
-    if crowded is not None:
-        suspects = suspects.unionByName(entries.join(crowded, "token", "left_semi"))
-        striped = entries.join(crowded, "token", "left").withColumn("stripe", F.pmod(F.hash(*_LINE), F.col("stripes")))
-    suspects = stored(suspects)
-    holders = attach(striped.drop("stripes"), stored(suspects.select("token").distinct()), "token", "left_semi")
-    return suspects, stored(holders)
+    suspects = sparse.join(suffixed(sparse, "_b").hint("shuffle_hash"), plausible, "left_semi")
+    return suspects if crowded is None else suspects.unionByName(entries.join(crowded, "token", "left_semi"))
+
+
+def _striped(entries: DataFrame, crowded: DataFrame | None) -> DataFrame:
+    """The entries with each crowded word replaced by one of several that stand for its stripes."""
+    if crowded is None:
+        return entries
+    stripe = F.coalesce(F.pmod(F.hash(*_LINE), F.col("stripes")), F.lit(0)).cast("bigint")
+    marked = entries.join(crowded, "token", "left")
+    return marked.withColumn("token", F.col("token") + F.shiftleft(stripe, 40)).drop("stripes")
+
+
+def _holders(entries: DataFrame, asking: DataFrame) -> DataFrame:
+    return attach(entries, stored(asking.select("token").distinct()), "token", "left_semi")
+
+
+def _first_matches(docs: DataFrame, suspects: DataFrame, entries: DataFrame, level: Fraction) -> DataFrame:
+    """The lines that match an earlier holder of their rarest suspect word. The search stops at the first one."""
+    rarest = F.min_by(F.struct("*"), "position").alias("rarest")
+    asking = stored(suspects.groupBy(*_LINE).agg(rarest).select("rarest.*"))
+    plausible = (F.col("token") == F.col("token_b")) & _passes_filters(level)
+    partners = suffixed(_holders(entries, asking).select(*asking.columns), "_b").join(asking, plausible, "left_semi")
+    partners = stored(partners.toDF(*asking.columns))
+    words = _word_sets(docs, asking.union(partners))
+    asking, partners = asking.join(words, _LINE), suffixed(partners.join(words, _LINE), "_b")
+    return stored(asking.join(partners.hint("merge"), plausible & _matches(level), "left_semi").select(*_LINE))
+
+
+def _all_matches(docs: DataFrame, suspects: DataFrame, entries: DataFrame, level: Fraction) -> DataFrame:
+    """The lines that match an earlier holder of any of their suspect words."""
+    partner = [f"{name}_b" for name in _LINE]
+    pairs = pairs_across(suspects, suffixed(stored(_holders(entries, suspects)), "_b", ["token"]), ["token"])
+    pairs = stored(pairs.where(_passes_filters(level)).select(*_LINE, "size", *partner, "size_b").distinct())
+    words = _word_sets(docs, pairs.select(*_LINE).union(pairs.select(*partner)))
+    compared = pairs.join(words, _LINE).join(suffixed(words, "_b"), partner)
+    return compared.where(_matches(level)).select(*_LINE).distinct()
 
 
 def _reaches(overlap: Column, level: Fraction) -> Column:
@@ -162,20 +203,22 @@ def _passes_filters(level: Fraction) -> Column:
     """Whether the line with the suffix ``_b`` is earlier, and may match if this is the first word that they share."""
     by_length = F.expr("least(size, size_b)")
     by_position = F.expr("least(size - position, size_b - position_b)")
-    by_bitmap = F.expr("(size + size_b - bit_count(bits_0 ^ bits_0_b) - bit_count(bits_1 ^ bits_1_b)) >> 1")
+    folded, *quarters = (f"{name} ^ {name}_b" for name in ("bits", *(f"bits_{n}" for n in _QUARTERS)))
+    wide = " + ".join(f"bit_count({bits})" for bits in (" ^ ".join([folded, *quarters]), *quarters))
+    by_bitmap = F.expr(f"(size + size_b - coalesce({wide}, bit_count({folded}))) >> 1")
     earlier = F.expr("doc_id_b < doc_id OR doc_id_b = doc_id AND line_no_b < line_no")
     return earlier & _reaches(by_length, level) & _reaches(by_position, level) & _reaches(by_bitmap, level)
 
 
-def _verified(docs: DataFrame, pairs: DataFrame, level: Fraction) -> DataFrame:
-    """The later lines of the pairs that pass the filters and whose words are similar enough."""
-    partner = [f"{name}_b" for name in _LINE]
-    pairs = stored(pairs.where(_passes_filters(level)).select(*_LINE, *partner).distinct())
-    ends = pairs.select(*_LINE).union(pairs.select(*partner))
-    wanted = attach(docs, stored(ends.groupBy("doc_id").agg(F.collect_set("line_no").alias("wanted"))), "doc_id")
+def _matches(level: Fraction) -> Column:
+    return _reaches(F.size(F.array_intersect("words", "words_b")), level)
+
+
+def _word_sets(docs: DataFrame, lines: DataFrame) -> DataFrame:
+    """``(doc_id, line_no, words)`` of the given lines, fetched from their documents."""
+    wanted = attach(docs, stored(lines.groupBy("doc_id").agg(F.collect_set("line_no").alias("wanted"))), "doc_id")
+    # Behind a generator, a text is split once and not for each of its wanted lines.
+    split = wanted.select("doc_id", "wanted", F.explode_outer(F.array(_lines())).alias("lines"))
     picked = F.transform("wanted", lambda n: F.struct(n.alias("line_no"), F.col("lines")[n].alias("line")))
-    lines = wanted.select("doc_id", "wanted", F.explode_outer(F.array(_lines())).alias("lines"))
-    sets = stored(lines.select("doc_id", F.inline_outer(picked)).withColumn("line", F.array_distinct(_words("line"))))
-    compared = pairs.join(sets.hint("merge"), _LINE).join(suffixed(sets, "_b").hint("merge"), partner)
-    sized = compared.withColumns({"size": F.size("line"), "size_b": F.size("line_b")})
-    return stored(sized.where(_reaches(F.size(F.array_intersect("line", "line_b")), level)).select(*_LINE).distinct())
+    words = split.select("doc_id", F.inline_outer(picked)).select(*_LINE, _word_set("line").alias("words"))
+    return stored(words, dictionaries=False).hint("merge")

@@ -1,5 +1,4 @@
 import random
-from fractions import Fraction
 
 import pytest
 
@@ -9,12 +8,12 @@ from tests.llm.made_up import AWKWARD_TEXTS, by_id, odd_documents, prose, word
 
 
 def plain_dedup(texts, threshold=0.8):
-    level, seen, rows = Fraction(str(threshold)), [], {}
+    seen, rows = [], {}
     for key in sorted(texts):
         lines, removed = (texts[key] or "").split("\n"), []
         for number, line in enumerate(lines):
             if words := set(line.lower().encode().split()):
-                if any(len(words & other) * level.denominator >= level.numerator * len(words | other) for other in seen):
+                if any(len(words & other) / len(words | other) >= threshold for other in seen):
                     removed.append(number)
                 seen.append(words)
         text = "\n".join(line for number, line in enumerate(lines) if number not in removed)
@@ -27,8 +26,8 @@ def tables(monkeypatch):
     """The plan and result of every table that the operator stores."""
     seen = []
 
-    def record(df):
-        seen.append((df._jdf.queryExecution().sparkPlan().toString(), dataflow.stored(df)))
+    def record(df, **options):
+        seen.append((df._jdf.queryExecution().sparkPlan().toString(), dataflow.stored(df, **options)))
         return seen[-1][1]
 
     monkeypatch.setattr(line_dedup, "RARITY_BUCKETS", 1 << 12)
