@@ -26,14 +26,15 @@ class Words(NamedTuple):
 
 
 def slices(column: pa.Array, size: int = BATCH_BYTES) -> Iterator[slice]:
-    """Cut a string or binary column into runs of about ``size`` bytes. No value is ever cut."""
-    starts = offsets_of(pc.binary_length(column).fill_null(0).to_numpy())[:-1]
+    """Cut a column into runs of about ``size`` bytes, or elements if it holds lists. No value is ever cut."""
+    lengths = pc.list_value_length(column) if pa.types.is_list(column.type) else pc.binary_length(column)
+    starts = offsets_of(lengths.fill_null(0).to_numpy())[:-1]
     cuts = np.flatnonzero(np.diff(starts // size, prepend=-1))
     return (slice(start, stop) for start, stop in pairwise([*cuts.tolist(), len(column)]))
 
 
 def small_batches(batches: Iterable[pa.RecordBatch], column: str, size: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
-    """The same rows in non-empty batches of about ``size`` bytes of ``column``."""
+    """The same rows in non-empty batches, cut by :func:`slices` of ``column``."""
     return (batch[run] for batch in batches for run in slices(batch[column], size))
 
 
@@ -80,6 +81,14 @@ def unpack(column: pa.Array, dtype: str) -> tuple[np.ndarray, np.ndarray]:
     return values, (bounds - bounds[0]) // values.itemsize
 
 
+def rows_in(table: pa.Array | pa.ChunkedArray, vocabulary: pa.Array) -> np.ndarray:
+    """Where each of some distinct words stands in a broadcast table, or -1. The smaller side is the one hashed."""
+    places = pc.index_in(table, vocabulary).fill_null(-1).to_numpy()
+    rows = np.full(len(vocabulary) + 1, -1, np.int32)
+    rows[places] = np.arange(len(places))
+    return rows[:-1]
+
+
 def spaced_words(texts: pa.Array) -> Words:
     """The runs of characters between ASCII white space."""
     chunks, offsets = unnest(pc.ascii_split_whitespace(texts))

@@ -2,7 +2,7 @@
 
 Spark splits the texts into words and counts them, and the tokenizer sees each distinct word once. The ids
 are then joined back to the positions of the words. A bounded number of frequent words, which include every
-hot key, are joined by broadcast; the rare ones are shuffled, and fill the gaps that they left.
+hot key, are broadcast and joined where the texts are read; the rare ones are shuffled, and fill the gaps.
 """
 
 from __future__ import annotations
@@ -19,19 +19,16 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.decoders import Decoder
 
-from nearkin.llm.batches import nest, offsets_of, small_batches, unnest, unpack
+from nearkin.llm.batches import nest, offsets_of, rows_in, small_batches, unnest, unpack
 from nearkin.llm.dataflow import document_texts, most_frequent, ship, stored
 from nearkin.llm.subwords import ID_TYPE, encode_words, is_byte_level, load_tokenizer
-from nearkin.operators.numbering import number_rows
 
 FREQUENT_WORDS = 1 << 19
 
-# Exploded rows are folded back into documents about this many at a time.
-_FOLD_ROWS = 1 << 18
-
-# Packed ranks take about a fifth of the bytes of their ids.
-_PACKED_BYTES = 1 << 19
+# A task handles about this many words, bytes of packed ranks, or ids at a time.
+_BATCH_SIZE = 1 << 19
 
 
 def encode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -43,20 +40,20 @@ def encode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """
     spark = docs.sparkSession
     tokenizer = load_tokenizer(tokenizer_file)
-    placed = document_texts(docs).select("doc_id", F.posexplode_outer(_split(tokenizer)).alias("position", "word"))
+    split = document_texts(docs).select("doc_id", _split(tokenizer).alias("words"))
+    counts = split.select(F.explode_outer("words").alias("word")).groupBy("word").count()
     tokenize = partial(_encode_distinct, tokenizer=ship(spark, tokenizer))
-    words = stored(placed.groupBy("word").count().mapInArrow(tokenize, "word string, count bigint, ids binary"))
-    by_count = most_frequent(words, FREQUENT_WORDS).selectExpr("-count AS rarity", "word", "ids")
-    frequent = stored(number_rows(by_count, ["rarity", "word"], "rank", start=1))
-    ranks = F.broadcast(frequent.selectExpr("word", "int(rank) AS rank"))
-
-    # A document waits for its rare words as the compressed ranks of its frequent ones, with 0 for each gap.
-    ranked = placed.join(ranks, "word", "left").selectExpr("doc_id", "position", "coalesce(rank, 0) AS rank")
-    outlines = ranked.mapInArrow(_pack_ranks, "doc_id bigint, ranks binary")
-    rare = placed.join(ranks, "word", "left_anti").join(words.hint("merge"), "word").select("doc_id", "position", "ids")
+    words = stored(counts.mapInArrow(tokenize, "word string, count bigint, ids binary"))
+    frequent = most_frequent(words, FREQUENT_WORDS).toArrow().sort_by([("count", "descending")])
+    by_rank = ship(spark, frequent["word"])
+
+    placed = split.mapInArrow(partial(_place_rare, frequent=by_rank), "doc_id bigint, position int, word string")
+    rare = stored(placed.join(words.hint("merge"), "word").select("doc_id", "position", "ids"))
     in_order = F.sort_array(F.collect_list(F.struct("position", "ids")))["ids"]
-    fillings = stored(stored(rare).repartition("doc_id").groupBy("doc_id").agg(in_order.alias("rare")))
-    fill = partial(_fill_gaps, frequent=ship(spark, frequent.select("rank", "ids").toArrow().sort_by("rank")["ids"]))
+    fillings = stored(rare.repartition("doc_id").groupBy("doc_id").agg(in_order.alias("rare")))
+    # A document meets its rare words as the compressed ranks of its frequent ones, with 0 for each gap.
+    outlines = split.mapInArrow(partial(_pack_ranks, frequent=by_rank), "doc_id bigint, ranks binary")
+    fill = partial(_fill_gaps, frequent=ship(spark, frequent["ids"].combine_chunks()))
     return outlines.join(fillings.hint("merge"), "doc_id", "left").mapInArrow(fill, "doc_id bigint, ids array<int>")
 
 
@@ -68,11 +65,14 @@ def decode(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
     tokenizer = load_tokenizer(tokenizer_file)
     vocabulary = tokenizer.get_vocab()
     pieces = pa.table({"id": pa.array(vocabulary.values(), pa.int32()), "piece": list(vocabulary)})
-    placed = encoded.select(F.col("doc_id").cast("bigint"), F.posexplode_outer("ids").alias("position", "id"))
-    spelled = placed.join(F.broadcast(encoded.sparkSession.createDataFrame(pieces)), "id", "left")
-    return spelled.selectExpr("doc_id", "coalesce(position, 0) AS position", "piece").mapInArrow(
-        partial(_join_pieces, decoder=tokenizer.decoder), "doc_id bigint, text string"
-    )
+    # A document joins each of its ids once. Its first row, which has no id, carries their order.
+    distinct = F.concat(F.array(F.lit(None)), F.array_distinct(F.coalesce("ids", F.array())))
+    rows = encoded.select("doc_id", "ids", F.posexplode_outer(distinct).alias("number", "id"))
+    document = F.when(F.col("number") == 0, F.coalesce("ids", F.array())).alias("ids")
+    rows = rows.select(F.col("doc_id").cast("bigint"), document, "id")
+    spelled = rows.join(F.broadcast(encoded.sparkSession.createDataFrame(pieces)), "id", "left")
+    join_pieces = partial(_join_pieces, id_count=max(vocabulary.values()) + 1, decoder=tokenizer.decoder)
+    return spelled.mapInArrow(join_pieces, "doc_id bigint, text string")
 
 
 def _split(tokenizer: Tokenizer) -> Column:
@@ -90,54 +90,72 @@ def _encode_distinct(batches: Iterator[pa.RecordBatch], tokenizer: Broadcast) ->
         yield batch.append_column("ids", encode_words(tokenizer.value, batch["word"].to_pylist()))
 
 
-def _whole_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
-    """Exploded rows in batches that end between documents, and the offsets of those documents.
-
-    A broadcast join leaves the rows in place, so grouping them again takes neither a shuffle nor a sort.
-    """
+def _ranked(batches: Iterator[pa.RecordBatch], frequent: Broadcast) -> Iterator[tuple]:
+    """Document ids, their words, each word's rank from 1 or else 0, and the offsets of the documents."""
+    for batch in small_batches(batches, "words", 2 * _BATCH_SIZE):
+        words, offsets = unnest(batch["words"])
+        distinct = words.dictionary_encode()
+        ranks = rows_in(frequent.value, distinct.dictionary) + 1
+        yield batch["doc_id"], words, ranks[distinct.indices.to_numpy()], offsets
 
-    def with_offsets(rows: pa.RecordBatch) -> tuple[pa.RecordBatch, np.ndarray]:
-        positions = rows["position"].to_numpy()
-        if ((positions != 0) & (np.diff(positions, prepend=-1) != 1)).any():
-            raise RuntimeError("the rows of a document were separated")
-        return rows, np.append(np.flatnonzero(positions == 0), len(rows))
 
-    held, count = [], 0
-    for batch in batches:
-        if count >= _FOLD_ROWS and (start := pc.index(batch["position"], 0).as_py()) >= 0:
-            yield with_offsets(pa.concat_batches([*held, batch[:start]]))
-            held, count, batch = [], 0, batch[start:]
-        held.append(batch)
-        count += len(batch)
-    if count:
-        yield with_offsets(pa.concat_batches(held))
+def _place_rare(batches: Iterator[pa.RecordBatch], frequent: Broadcast) -> Iterator[pa.RecordBatch]:
+    for doc_ids, words, ranks, offsets in _ranked(batches, frequent):
+        gaps = np.flatnonzero(ranks == 0)
+        owners = offsets.searchsorted(gaps, "right") - 1
+        positions = (gaps - offsets[owners]).astype(np.int32)
+        yield pa.record_batch({"doc_id": doc_ids.take(owners), "position": positions, "word": words.take(gaps)})
 
 
-def _pack_ranks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _pack_ranks(batches: Iterator[pa.RecordBatch], frequent: Broadcast) -> Iterator[pa.RecordBatch]:
     """The bytes of the ranks are grouped by significance, which lets the high ones compress well."""
     compress = zstandard.ZstdCompressor(level=1).compress
-    for rows, offsets in _whole_documents(batches):
-        planes = rows["rank"].to_numpy().view(np.uint8).reshape(-1, 4).T
+    for doc_ids, _, ranks, offsets in _ranked(batches, frequent):
+        planes = ranks.view(np.uint8).reshape(-1, 4).T
         packed = [compress(planes[:, start:stop].tobytes()) for start, stop in pairwise(offsets)]
-        yield pa.record_batch({"doc_id": rows["doc_id"].take(offsets[:-1]), "ranks": packed})
+        yield pa.record_batch({"doc_id": doc_ids, "ranks": packed})
 
 
 def _fill_gaps(batches: Iterator[pa.RecordBatch], frequent: Broadcast) -> Iterator[pa.RecordBatch]:
     decompress = zstandard.ZstdDecompressor().decompress
-    by_rank = frequent.value.combine_chunks()
-    for batch in small_batches(batches, "ranks", _PACKED_BYTES):
+    for batch in small_batches(batches, "ranks", _BATCH_SIZE):
         planes = [np.frombuffer(decompress(packed), np.uint8).reshape(4, -1) for packed in batch["ranks"].to_pylist()]
         entries = np.hstack(planes).T.ravel().view(np.int32) - 1
         rare = unnest(batch["rare"])[0]
-        entries[entries < 0] = len(by_rank) + np.arange(len(rare))
-        ids, word_offsets = unpack(pa.concat_arrays([by_rank, rare]).take(entries), ID_TYPE)
+        entries[entries < 0] = len(frequent.value) + np.arange(len(rare))
+        ids, word_offsets = unpack(pa.concat_arrays([frequent.value, rare]).take(entries), ID_TYPE)
         offsets = word_offsets[offsets_of([document.shape[1] for document in planes])]
         yield pa.record_batch({"doc_id": batch["doc_id"], "ids": nest(ids, offsets)})
 
 
-def _join_pieces(batches: Iterator[pa.RecordBatch], decoder: object | None) -> Iterator[pa.RecordBatch]:
-    for rows, offsets in _whole_documents(batches):
-        known = offsets_of(rows["piece"].is_valid().to_numpy(zero_copy_only=False))
-        pieces = nest(rows["piece"].drop_null(), known[offsets])
-        texts = pc.binary_join(pieces, " ") if decoder is None else list(map(decoder.decode, pieces.to_pylist()))
-        yield pa.record_batch({"doc_id": rows["doc_id"].take(offsets[:-1]), "text": texts})
+def _whole_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The joined rows in batches that end between documents.
+
+    A broadcast join leaves the rows in place, so grouping them again takes neither a shuffle nor a sort.
+    """
+    held = []
+    for batch in batches:
+        if held and (start := pc.index(batch["ids"].is_valid(), True).as_py()) >= 0:
+            yield pa.concat_batches([*held, batch[:start]])
+            held, batch = [], batch[start:]
+        held.append(batch)
+    if held:
+        yield pa.concat_batches(held)
+
+
+def _join_pieces(batches: Iterator[pa.RecordBatch], id_count: int, decoder: Decoder | None) -> Iterator[pa.RecordBatch]:
+    def slots(ids: pa.Array) -> np.ndarray:
+        """Null and unknown ids share the last slot."""
+        return ids.fill_null(-1).to_numpy().clip(-1, id_count)
+
+    row_of_id = np.zeros(id_count + 1, np.int32)
+    for rows in _whole_documents(batches):
+        documents = rows.filter(rows["ids"].is_valid())
+        ids, offsets = unnest(documents["ids"])
+        row_of_id[slots(rows["id"])] = np.arange(len(rows))
+        pieces = rows["piece"].take(row_of_id[slots(ids)])
+        if pieces.null_count:
+            pieces, offsets = pieces.drop_null(), offsets_of(pieces.is_valid().to_numpy(zero_copy_only=False))[offsets]
+        lists = nest(pieces, offsets)
+        texts = pc.binary_join(lists, " ") if decoder is None else list(map(decoder.decode, lists.to_pylist()))
+        yield pa.record_batch({"doc_id": documents["doc_id"], "text": texts})

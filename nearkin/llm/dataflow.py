@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pickle
+from contextlib import ExitStack
 from typing import Any
 
 from pyspark import Broadcast, cloudpickle
@@ -18,24 +19,26 @@ _ROW_OVERHEAD = 32
 # Longer words never count as frequent, so that a bound on the number of words is also one on their bytes.
 _LONGEST_FREQUENT_WORD = 48
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# While a table is computed, tasks get their rows in modest batches, and shuffle files are released at once.
+_SETTINGS = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": "12m",
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+}
 
 
 def stored(df: DataFrame, dictionaries: bool = True) -> DataFrame:
     """Compute ``df`` once into a compressed table in the shared folder, where it outlives any executor.
 
-    The shuffle files that led to it are as large as a corpus, so they are released at once.
     A table of hashes is written much faster without ``dictionaries``.
     """
     spark = df.sparkSession
     path = scratch_folder(spark, "corpus")
-    setting = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        options = {"parquet.block.size": 1 << 23, "parquet.enable.dictionary": dictionaries}
+    options = {"parquet.block.size": 1 << 23, "parquet.enable.dictionary": dictionaries}
+    with ExitStack() as restore:
+        for name, value in _SETTINGS.items():
+            restore.callback(spark.conf.set, name, spark.conf.get(name))
+            spark.conf.set(name, value)
         df.write.options(**options).parquet(path, compression="zstd")
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, setting)
     return spark.read.schema(df.schema).parquet(path)
 
 
