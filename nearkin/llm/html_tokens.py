@@ -145,8 +145,8 @@ class _Page:
 
     def _end_block(self) -> None:
         if text := " ".join("".join(self.pieces).split()):
-            element = self.elements[-1]
-            self.tokens.append(Token(_role(element.role, text), TEXT, element.block, text, max(0, len(text) - self.linked)))
+            element, prose = self.elements[-1], max(0, len(text) - self.linked)
+            self.tokens.append(Token(_role(element.role, text), TEXT, element.block, text, prose))
         self.pieces, self.linked = [], 0
 
 

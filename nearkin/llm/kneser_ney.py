@@ -41,8 +41,13 @@ class Order(NamedTuple):
     backoff: np.ndarray
 
 
+def key_names(longest: int) -> list[str]:
+    """The columns of :func:`ngram_keys`."""
+    return [f"{kind}_{n}" for n in range(1, longest + 1) for kind in ("context", "gram")]
+
+
 def ngram_keys(symbols: np.ndarray, offsets: np.ndarray, longest: int) -> dict[str, np.ndarray]:
-    """For each position of non-empty runs: ``gram_n``, the ``n`` symbols up to it, and ``context_n``, all but the last."""
+    """Per position of non-empty runs: ``gram_n``, the ``n`` symbols up to it, and ``context_n``, all but the last."""
     keys, context = {}, np.zeros(len(symbols), np.uint64)
     for n in range(1, longest + 1):
         gram = context * _MIXER + symbols
@@ -54,8 +59,7 @@ def ngram_keys(symbols: np.ndarray, offsets: np.ndarray, longest: int) -> dict[s
 
 def continuation_counts(longer: DataFrame, n: int) -> DataFrame:
     """From distinct rows of longer n-grams: in ``n_0`` and ``n_1``, how many symbols precede each n-gram by class."""
-    keys = [f"{kind}_{length}" for length in range(1, n + 1) for kind in ("context", "gram")]
-    return longer.groupBy(*keys).agg(*(F.count_if(F.col(name) > 0).alias(name) for name in ("n_0", "n_1")))
+    return longer.groupBy(*key_names(n)).agg(*(F.count_if(F.col(name) > 0).alias(name) for name in ("n_0", "n_1")))
 
 
 def estimate(counts: DataFrame, longest: int) -> list[Order]:

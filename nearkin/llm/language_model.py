@@ -11,7 +11,7 @@ parameters on its own part of the texts, and Spark averages the results (McMahan
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from typing import NamedTuple
 
@@ -68,7 +68,8 @@ def subword_corpus(docs: DataFrame, tokenizer_file: str) -> Corpus:
     if tokenizer.get_vocab_size() > 1 << 16:
         raise ValueError("the model takes tokenizers of up to 65,536 ids")
     encode = partial(_encode, encoder=ship(docs.sparkSession, ByteLevelEncoder(tokenizer)))
-    return Corpus(stored(document_texts(docs).mapInArrow(encode, "doc_id bigint, ids binary")), tokenizer.get_vocab_size())
+    rows = stored(document_texts(docs).mapInArrow(encode, "doc_id bigint, ids binary"))
+    return Corpus(rows, tokenizer.get_vocab_size())
 
 
 def train(corpus: Corpus, shape: Shape = Shape(), rounds: int = 4, learning_rate: float = 0.02) -> LanguageModel:
@@ -126,8 +127,8 @@ def _counted_model(corpus: Corpus, shape: Shape) -> LanguageModel:
     pairs += shape.classes * totals / totals.sum()
     class_of_symbol = _classes(pairs, shape.classes)
     pairs /= (pairs @ np.eye(shape.classes)[class_of_symbol])[:, class_of_symbol]
-    id_share = np.log(id_counts / totals[symbol_of_id])
-    return LanguageModel(shape, shape.initial(), symbol_of_id, class_of_symbol, id_share, np.log(pairs, dtype=np.float32))
+    shares = np.log(id_counts / totals[symbol_of_id]), np.log(pairs, dtype=np.float32)
+    return LanguageModel(shape, shape.initial(), symbol_of_id, class_of_symbol, *shares)
 
 
 def _classes(pairs: np.ndarray, count: int) -> np.ndarray:
@@ -143,7 +144,7 @@ def _classes(pairs: np.ndarray, count: int) -> np.ndarray:
     return classes
 
 
-def _sum_counts(ids: DataFrame, keys_of: partial, size: int) -> np.ndarray:
+def _sum_counts(ids: DataFrame, keys_of: Callable[[np.ndarray, np.ndarray], np.ndarray], size: int) -> np.ndarray:
     """How often ``keys_of`` yields each number below ``size`` for the whole corpus."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -168,7 +169,8 @@ def _count_pairs(ids: np.ndarray, offsets: np.ndarray, symbol_of_id: np.ndarray,
 def _encode(batches: Iterator[pa.RecordBatch], encoder: Broadcast) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches, "text"):
         words = spaced_words(pc.ascii_lower(batch["text"]))
-        ids, offsets = encoder.value.encode(words._replace(vocabulary=pc.binary_replace_slice(words.vocabulary, 0, 0, " ")))
+        after_space = pc.binary_replace_slice(words.vocabulary, 0, 0, " ")
+        ids, offsets = encoder.value.encode(words._replace(vocabulary=after_space))
         yield pa.record_batch({"doc_id": batch["doc_id"], "ids": pack(ids.astype(_ID_TYPE), offsets)})
 
 
@@ -183,8 +185,8 @@ def _window_batches(stream: np.ndarray, spans: np.ndarray, length: int) -> Itera
     leading = np.tri(length + 1, length, -1, bool)
     for first in range(0, len(spans), WINDOWS_PER_BATCH):
         starts, scored, ends = spans[first : first + WINDOWS_PER_BATCH].T
-        symbols = views[starts]
-        yield symbols[:, :-1].astype(np.intp), symbols[:, 1:].astype(np.intp), leading[ends - starts] ^ leading[scored - starts]
+        symbols, counted = views[starts], leading[ends - starts] ^ leading[scored - starts]
+        yield symbols[:, :-1].astype(np.intp), symbols[:, 1:].astype(np.intp), counted
 
 
 def _train_task(
@@ -220,4 +222,5 @@ def _score_task(batches: Iterator[pa.RecordBatch], model: Broadcast, overlap: in
             logs += model.symbol_share.take(inputs * model.shape.symbols + targets)
             sums.append((logs * counted).sum(axis=1))
         total = run_sums(np.concatenate(sums), span_offsets) + run_sums(model.id_share[ids], offsets)
-        yield pa.record_batch({"doc_id": batch["doc_id"], "n_subwords": np.diff(positions), "score": total / math.log(10)})
+        columns = [batch["doc_id"], np.diff(positions), total / math.log(10)]
+        yield pa.record_batch(columns, names=["doc_id", "n_subwords", "score"])

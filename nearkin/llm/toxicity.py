@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from nearkin.llm.batches import BATCH_BYTES, Words, offsets_of, plain_words, run_sums, slices, small_batches
 from nearkin.llm.dataflow import attach, document_texts, one_row_per_id, ship, stored
-from nearkin.llm.kneser_ney import Order, continuation_counts, estimate, ngram_keys, probabilities
+from nearkin.llm.kneser_ney import Order, continuation_counts, estimate, key_names, ngram_keys, probabilities
 
 _WORD_ORDER, _LETTER_ORDER = 2, 6
 
@@ -49,18 +49,9 @@ def fit(docs: DataFrame, labels: DataFrame, max_bytes_per_class: int = 1 << 24)
     sizes = stored(texts.select("doc_id", (F.octet_length("text") + 1).alias("bytes")).join(labels, "doc_id"))
     documents = dict(sizes.groupBy("toxic").count().collect())
     sample = stored(attach(texts, _sample(sizes, max_bytes_per_class), "doc_id").select("toxic", "text"))
-
-    # An n-gram counts once per word before it, so copies and boilerplate weigh no more than one occurrence.
-    keys = [f"{kind}_{n}" for n in range(1, _WORD_ORDER + 2) for kind in ("context", "gram")]
-    seen = sample.mapInArrow(_word_ngrams, f"toxic int, word string, {' bigint, '.join(keys)} bigint")
-    longest = seen.groupBy("word", *keys[:-2], keys[-1]).agg(F.max(1 - seen.toxic).alias("n_0"), F.max("toxic").alias("n_1"))
-    longest = stored(longest)
-    words = estimate(continuation_counts(longest, _WORD_ORDER), _WORD_ORDER)
-
-    keys = [f"{kind}_{n}" for n in range(1, _LETTER_ORDER + 1) for kind in ("context", "gram")]
-    sums = [F.sum(name).alias(name) for name in ("n_0", "n_1")]
-    spelled = longest.groupBy("word").agg(*sums).mapInArrow(_letter_ngrams, f"{' bigint, '.join(['n_0', 'n_1', *keys])} bigint")
-    letters = estimate(spelled.groupBy(*keys).agg(*sums), _LETTER_ORDER)
+    triples = stored(_distinct_triples(sample))
+    words = estimate(continuation_counts(triples, _WORD_ORDER), _WORD_ORDER)
+    letters = estimate(_letter_counts(triples), _LETTER_ORDER)
     return ToxicityModel(words, letters, math.log((documents.get(1, 0) + 1) / (documents.get(0, 0) + 3)))
 
 
@@ -112,6 +103,22 @@ def _sample(sizes: DataFrame, max_bytes: int) -> DataFrame:
     return stored(lots.join(F.broadcast(chosen), F.expr("key = 2 * lot + toxic")).select("doc_id", "toxic"))
 
 
+def _distinct_triples(sample: DataFrame) -> DataFrame:
+    """Each run of three words once, with its last ``word`` and, in ``n_0`` and ``n_1``, the classes that have it.
+
+    All counts derive from these, so copies and boilerplate weigh no more than one occurrence.
+    """
+    keys = key_names(_WORD_ORDER + 1)
+    seen = sample.mapInArrow(_word_ngrams, ", ".join(["toxic int, word string", *(f"{key} bigint" for key in keys)]))
+    return seen.groupBy("word", *keys).agg(F.max(1 - F.col("toxic")).alias("n_0"), F.max("toxic").alias("n_1"))
+
+
+def _letter_counts(triples: DataFrame) -> DataFrame:
+    keys, sums = key_names(_LETTER_ORDER), [F.sum(name).alias(name) for name in ("n_0", "n_1")]
+    schema = ", ".join(f"{name} bigint" for name in ("n_0", "n_1", *keys))
+    return triples.groupBy("word").agg(*sums).mapInArrow(_letter_ngrams, schema).groupBy(*keys).agg(*sums)
+
+
 def _ended_words(texts: pa.Array) -> tuple[Words, np.ndarray]:
     """The words of the texts, each text ending in the empty word, and the symbol of each distinct word."""
     words = plain_words(texts)
@@ -125,7 +132,8 @@ def _ended_words(texts: pa.Array) -> tuple[Words, np.ndarray]:
 def _ended_letters(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The code points of the words, each word ending in a space, and the offsets of the words."""
     text = " ".join(words.to_numpy(zero_copy_only=False)) + " "
-    return np.frombuffer(text.encode("utf-32-le"), "<u4").astype(np.uint64), offsets_of(pc.utf8_length(words).to_numpy() + 1)
+    letters = np.frombuffer(text.encode("utf-32-le"), "<u4").astype(np.uint64)
+    return letters, offsets_of(pc.utf8_length(words).to_numpy() + 1)
 
 
 def _word_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -153,6 +161,7 @@ def _ratio_per_word(model: ToxicityModel, texts: pa.Array) -> np.ndarray:
     words, symbols = _ended_words(texts)
     runs = slices(words.vocabulary, BATCH_BYTES // 64)
     spellings = np.concatenate([_log_ratios(model.letters, *_ended_letters(words.vocabulary[run])) for run in runs])
-    total = _log_ratios(model.words, symbols[words.codes], words.offsets) + run_sums(spellings[words.codes], words.offsets)
+    total = _log_ratios(model.words, symbols[words.codes], words.offsets)
+    total += run_sums(spellings[words.codes], words.offsets)
     lengths = np.diff(words.offsets)
     return np.where(lengths > 1, total / lengths, 0)

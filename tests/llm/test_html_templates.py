@@ -14,6 +14,7 @@ from tests.frames import table
 from tests.llm.made_up import by_id, prose, with_clashing_columns
 
 PAGES = "page_id bigint, url string, html string"
+FRAGMENTS = "<p> </p> <div> </div> <li> <td> </tr> <b> </b> <a> </body> <nav> </nav> < x &".split()
 
 
 def article(number):
@@ -57,7 +58,7 @@ def alone(html):
         ("<p><b>open<br><p>next</i></div> one</p><!-- <p>no", "open next one"),
         ("<p>a<span hidden>x</span><button>y</button> b<style>p{}</style><svg/> c<script>never ends", "a b c"),
         ("<article><table><tr><td>a<td>b<tr><td>c</table><ul><li>d<li>e</ul></article>", "a b c d e"),
-        ("<h1>Head</h1><div class=x><div class=p>one two</div><div class=p>three four</div></div>", "Head one two three four"),
+        ("<h1>Head</h1><div class=x><div class=p>one two</div><div class=p>three</div></div>", "Head one two three"),
         ("<form><p>menu</p><main><p>kept</p></main></form>", "kept"),
         ("<nav>only a menu</nav>", ""),
         ("&#" + "9" * 5000 + ";", "\N{REPLACEMENT CHARACTER}"),
@@ -68,7 +69,7 @@ def test_markup_of_a_single_page(html, text):
     assert alone(html) == text
 
 
-@given(st.lists(st.sampled_from("<p> </p> <div> </div> <li> <td> </tr> <b> </b> <a> </body> <nav> </nav> < x &".split())))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_tokens_nest_whatever_the_markup(parts):
     tokens, above = tokenize("".join(parts)), []
     for token in tokens:
@@ -88,7 +89,8 @@ def test_unordered_and_interleaved_classes_have_no_place():
 
 def test_tokens_with_equal_occurrence_vectors_form_nested_classes(spark):
     pages = table(spark, [(i, f"http://b.example/{i}", unlabelled_page(i)) for i in range(12)], PAGES)
-    spelled = {token.role: token.text or "/" * (token.kind == CLOSE) + token.tag for token in tokenize(unlabelled_page(3))}
+    example = tokenize(unlabelled_page(3))
+    spelled = {token.role: token.text or "/" * (token.kind == CLOSE) + token.tag for token in example}
     classes = defaultdict(list)
     for row in deduce_templates(pages).orderBy("position").collect():
         classes[row.class_id, spelled.get(row.parent_role)].append(spelled[row.role])

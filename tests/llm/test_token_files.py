@@ -6,6 +6,7 @@ from hypothesis import strategies as st
 
 from nearkin.llm.subwords import ByteLevelEncoder, load_tokenizer, tokenizer_path
 from nearkin.llm.token_files import read_token_files, write_token_files
+from tests.frames import rows_scanned
 from tests.llm.made_up import AWKWARD_TEXTS, odd_documents, prose
 
 FRAGMENTS = [*" \n\t  \u0085　  \x1c", " ", " ", "a", "é", "—", "'s", "7", ".", "<|endoftext|>"]
@@ -30,11 +31,6 @@ def expected_rows(tokenizer, texts):
     return rows
 
 
-def rows_scanned(df):
-    df.collect()
-    return df._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numOutputRows").value()
-
-
 @settings(max_examples=400, deadline=None)
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3), max_size=12).map("".join), min_size=1))
 def test_encoding_by_words_equals_encoding_whole_texts(encoder, texts):

@@ -73,7 +73,8 @@ def test_both_models_are_distributions_and_differ_only_in_what_is_telling(spark)
 
 
 def test_the_training_sample_respects_its_bound(spark):
-    sizes = spark.range(20_000).selectExpr("id AS doc_id", "int(id < 30) AS toxic", "if(id = 7, 10000000, 100) AS bytes")
+    columns = "id AS doc_id", "int(id < 30) AS toxic", "if(id = 7, 10000000, 100) AS bytes"
+    sizes = spark.range(20_000).selectExpr(*columns)
     taken = dict(toxicity._sample(sizes, 50_000).groupBy("toxic").count().collect())
     assert 490 <= taken[0] <= 500 and taken[1] == 29
 

@@ -79,4 +79,5 @@ def test_odd_rows_and_empty_tables(spark):
 def test_quantizing_rounds_down_and_rejects_what_is_not_finite(spark):
     rows = [[0.5, -0.001], [], None, [1.0, None], [math.nan], [1.0, -math.inf]]
     floats = table(spark, [(row,) for row in rows], "embedding array<float>")
-    assert [row[0] for row in floats.select(quantize(F.col("embedding"), 256)).collect()] == [[128, -1], [], *[None] * 4]
+    quantized = floats.select(quantize(F.col("embedding"), 256))
+    assert [row[0] for row in quantized.collect()] == [[128, -1], [], *[None] * 4]

@@ -53,7 +53,7 @@ def test_damage_is_reported_rather_than_skipped(size, damage):
 
 
 @pytest.mark.parametrize(("split_bytes", "broadcast_bytes"), [(None, dataflow.BROADCAST_BYTES), (333, 0)])
-def test_pages_come_back_whole_and_large_copies_are_revisits(spark, tmp_path, monkeypatch, split_bytes, broadcast_bytes):
+def test_pages_come_back_whole_and_large_copies_revisit(spark, tmp_path, monkeypatch, split_bytes, broadcast_bytes):
     monkeypatch.setattr(dataflow, "BROADCAST_BYTES", broadcast_bytes)
     htmls = [*AWKWARD_TEXTS, "\r\n\r\nWARC/1.1\r\n\r\n", prose(1, 300_000), *["é" * 500] * 30, *["y" * 999] * 3]
     folder = tmp_path / "a folder%20"
