@@ -68,8 +68,8 @@ def archive_store(spark: SparkSession, data_dir: str) -> TokenStore:
 def archive_index(spark: SparkSession, data_dir: str, hasher: MinHasher | None = None) -> SearchIndex:
     """Save an index of the archive and load it again, as a later run would."""
     path = scratch_folder(spark, "index")
-    SearchIndex.build(archive(spark, data_dir), path, hasher or MinHasher.of())
-    return SearchIndex.open(spark, path, DEFAULT_SETTING)
+    built = SearchIndex.build(archive(spark, data_dir), path, hasher or MinHasher.of())
+    return SearchIndex.open(spark, path, built.hasher.setting)
 
 
 def words_sql(text: str) -> str:
