@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import pickle
-from contextlib import ExitStack
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import Broadcast, cloudpickle
@@ -34,10 +35,7 @@ def stored(df: DataFrame, dictionaries: bool = True) -> DataFrame:
     spark = df.sparkSession
     path = scratch_folder(spark, "corpus")
     options = {"parquet.block.size": 1 << 23, "parquet.enable.dictionary": dictionaries}
-    with ExitStack() as restore:
-        for name, value in _SETTINGS.items():
-            restore.callback(spark.conf.set, name, spark.conf.get(name))
-            spark.conf.set(name, value)
+    with _lean_settings(spark):
         df.write.options(**options).parquet(path, compression="zstd")
     return spark.read.schema(df.schema).parquet(path)
 
@@ -94,3 +92,16 @@ def most_frequent(words: DataFrame, limit: int) -> DataFrame:
         if taken > limit:
             return short.where(level > row.level)
     return short
+
+
+@contextmanager
+def _lean_settings(spark: SparkSession) -> Iterator[None]:
+    """Apply those of :data:`_SETTINGS` that neither the session's owner nor a concurrent step has set."""
+    unset = [name for name in _SETTINGS if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, _SETTINGS[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)

@@ -4,7 +4,7 @@ The softmax is factored by classes of subwords, since a full one would cost far
 the network predicts the class of the next subword, and corpus counts of the subwords that follow the
 current one divide that probability within the class. All subwords and the end of the text sum to one.
 
-Training is one pass over every training text, in rounds. In a round each task descends from the shared
+Training is one pass over every training text, in phases. In a phase each task descends from the shared
 parameters on its own part of the texts, and Spark averages the results (McMahan et al. 2017).
 """
 
@@ -72,14 +72,14 @@ def subword_corpus(docs: DataFrame, tokenizer_file: str) -> Corpus:
     return Corpus(rows, tokenizer.get_vocab_size())
 
 
-def train(corpus: Corpus, shape: Shape = Shape(), rounds: int = 4, learning_rate: float = 0.02) -> LanguageModel:
+def train(corpus: Corpus, shape: Shape = Shape(), phases: int = 4, learning_rate: float = 0.02) -> LanguageModel:
     """Learn from every token of the corpus once. An empty corpus gives a valid model that knows nothing."""
     model = _counted_model(corpus, shape)
     shipped = ship(corpus.rows.sparkSession, model)
     parameters = model.parameters
-    for number in range(rounds):
-        share = corpus.rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(rounds)) == number).select("ids")
-        step = partial(_train_task, model=shipped, start=parameters, rate=learning_rate * (1 - number / rounds) ** 2)
+    for number in range(phases):
+        share = corpus.rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(phases)) == number).select("ids")
+        step = partial(_train_task, model=shipped, start=parameters, rate=learning_rate * (1 - number / phases) ** 2)
         proposals = share.mapInArrow(step, "slice bigint, tokens double, parameters array<float>")
         mean = Summarizer.mean(array_to_vector(F.col("parameters")), F.col("tokens"))
         if slices := dict(proposals.groupBy("slice").agg(mean).collect()):

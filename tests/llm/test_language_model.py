@@ -115,7 +115,7 @@ def test_odd_rows_and_empty_tables(spark, tokenizer_file):
     assert by_id(word_model.unigram_scores(docs, docs.limit(0))) == plain_unigram_scores(texts, [])
     corpus, nothing = subword_corpus(docs, tokenizer_file), subword_corpus(docs.limit(0), tokenizer_file)
     for training in (corpus, nothing):
-        model = train(training, SMALL, rounds=2)
+        model = train(training, SMALL, phases=2)
         scores = by_id(score(corpus, model, overlap=2))
         assert scores.keys() == texts.keys() and all(-math.inf < row.score < 0 for row in scores.values())
         assert scores[0][1:] == pytest.approx(scores[3][1:]) and scores[2**62].n_subwords > 120_000
