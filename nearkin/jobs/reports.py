@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nearkin.sources.folders import Folder
+from nearkin.sources.search_index import SearchIndex
 from nearkin.streaming.matching import MatchLog, match_history
 from nearkin.streaming.progress import ShardProgress
+from nearkin.streaming.recommendations import Recommendations
 from nearkin.streaming.windows import WordCounts, stored_match_rates
 
 
@@ -28,6 +30,11 @@ def lookup_matches(spark: SparkSession, output: str, post: int | None = None, po
     return match_history(log.where(F.col("post_index") == post), wanted)
 
 
+def report_recommendations(spark: SparkSession, output: str, index: str, count: int = 5) -> DataFrame:
+    """List the current neighbours that recommend-posts keeps for each post of its index."""
+    return Recommendations(spark, _existing(spark, output), SearchIndex.open(spark, index), count).current()
+
+
 def report_totals(spark: SparkSession, output: str) -> DataFrame:
     """Account for the deliveries to online search, per shard: repeated, corrupt, empty, processed and matched."""
     return MatchLog(spark, _existing(spark, output)).totals()

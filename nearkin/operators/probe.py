@@ -24,7 +24,7 @@ from nearkin.operators.skew import pairs_across, restrict, spread, suffixed
 from nearkin.scratch import concurrently, materialize
 
 # Up to this many broadcasts of probing keys, each with a scan of the index, are cheaper than shuffling the index.
-MAX_INDEX_SCANS = 16
+MAX_INDEX_SCANS = 8
 
 _LINK = ["rep_a", "rep_b", "leaders_b", "sim"]
 

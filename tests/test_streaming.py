@@ -273,8 +273,10 @@ def test_saved_and_published_bands_are_searched_with_their_own_hash_functions(sp
 def test_a_list_that_loses_a_replaced_post_is_filled_up_again(spark, posts, send, tmp_path):
     index = SearchIndex.build(posts({1: "a b c", 2: "a b c", 3: "a b c d", 4: "x y"}), tmp_path / "index", EXHAUSTIVE)
     job = Recommendations(spark, tmp_path / "job", index, count=1)
+    job.catch_up(send([]))
     assert_rows(job.current().select("post_index", "match_index"), [(1, 2), (2, 1), (3, 1)])
     send([post(1, 1, "x y")])
     folders = ["--topic", f"{tmp_path}/topic", "--index", str(index.path), "--output", job.folder.path]
     cli.main(["recommend-posts", *folders, "--count", "1", "--until-idle"])
-    assert_rows(job.current().select("post_index", "match_index"), [(1, 4), (2, 3), (3, 2), (4, 1)])
+    current = reports.report_recommendations(spark, job.folder.path, index.path, count=1)
+    assert_rows(current.select("post_index", "match_index"), [(1, 4), (2, 3), (3, 2), (4, 1)])
