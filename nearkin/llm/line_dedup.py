@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nearkin.llm.dataflow import attach, one_row_per_id, stored
-from nearkin.operators.skew import hot_keys, pairs_across, parallelism, suffixed
+from nearkin.operators.skew import hot_keys, pairs_across
 
 # Words are counted in this many hash buckets. Any order gives the same result; that of rarity gives it sooner.
 RARITY_BUCKETS = 1 << 20
@@ -25,14 +25,12 @@ RARITY_BUCKETS = 1 << 20
 # The holders of a prefix word are dealt out to stripes of about this many lines.
 STRIPE_LINES = 1 << 10
 
-# A task holds about this many prefix entries in its hash table.
-_HASHED_ENTRIES = 1 << 18
-
 # Lines with more words than this get a bitmap of 256 bits, since 64 would be saturated.
 _NARROW_WORDS = 64
 _QUARTERS = (1, 2, 3)
 
 _LINE = ["doc_id", "line_no"]
+_DIGEST = ["digest_0", "digest_1"]
 
 
 def repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
@@ -40,11 +38,9 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be in (0, 1]")
     level = Fraction(threshold).limit_denominator(10**6)
-    lines = stored(_hashed_lines(docs), dictionaries=False)
+    lines = stored(_described_lines(docs, level), dictionaries=False).where("size > 0")
     copies = stored(_later_copies(lines))
-    originals = attach(lines, copies, _LINE, "left_anti")
-    prefixes = stored(_prefixes(originals, _commonness(lines), level), dictionaries=False)
-    entries = prefixes.select("*", F.posexplode("prefix").alias("position", "token")).drop("prefix")
+    entries = _prefix_entries(attach(lines, copies, _LINE, "left_anti"), level)
     crowded = hot_keys(entries, ["token"], STRIPE_LINES)
     suspects = stored(_suspects(entries, crowded, level))
     settled = _first_matches(docs, _striped(suspects, crowded), _striped(entries, crowded), level)
@@ -81,10 +77,10 @@ def _lines() -> Column:
     return F.split(F.coalesce("text", F.lit("")), "\n")
 
 
-def _word_set(line: Column | str) -> Column:
-    """Plain replacements and a split on one character take half the time of a regular expression."""
+def _split(line: Column | str) -> Column:
+    """The words of a line, with empty ones where spaces adjoin. This takes a third of the time of a pattern."""
     spaced = reduce(lambda text, space: F.replace(text, F.lit(space), F.lit(" ")), "\t\x0b\x0c\r", F.lower(line))
-    return F.array_except(F.split(spaced, " "), F.array(F.lit("")))
+    return F.split(spaced, " ")
 
 
 def _rewritten(docs: DataFrame, threshold: float) -> DataFrame:
@@ -96,49 +92,42 @@ def _rewritten(docs: DataFrame, threshold: float) -> DataFrame:
         "doc_id", "row", _lines().alias("lines"), F.coalesce("removed_lines", F.array()).alias("removed_lines")
     )
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "removed_lines")
-    text = F.array_join(F.transform(kept, lambda number: F.col("lines")[number]), "\n")
+    shortened = F.array_join(F.transform(kept, lambda number: F.col("lines")[number]), "\n")
+    text = F.when(F.size("removed_lines") > 0, shortened).otherwise(F.coalesce("row.text", F.lit("")))
     return split.select("doc_id", text.alias("text"), F.size("lines").alias("n_lines"), "removed_lines", "row")
 
 
-def _hashed_lines(docs: DataFrame) -> DataFrame:
-    """The lines with words: a 128-bit digest, and a hash per distinct word. Equal hashes only add candidates."""
-    lines = docs.select("doc_id", F.posexplode_outer(_lines()).alias("line_no", "line")).where(r"line RLIKE '\\S'")
-    digest = (F.xxhash64(F.lit(half), "line").alias(f"digest_{half}") for half in (0, 1))
-    return lines.select(*_LINE, *digest, F.explode_outer(F.array(_word_set("line"))).alias("hashes")).withColumn(
-        "hashes", F.transform("hashes", lambda word: F.shiftright(F.crc32(word), 1).cast("int"))
-    )
-
-
-def _later_copies(lines: DataFrame) -> DataFrame:
-    digest = ["digest_0", "digest_1"]
-    groups = lines.groupBy(*digest).agg(F.min(F.struct(*_LINE)).alias("first"), F.count("*").alias("copies"))
-    repeated = attach(lines.drop("hashes"), stored(groups.where("copies > 1").drop("copies")), digest)
-    return repeated.where(F.struct(*_LINE) != F.col("first")).select(*_LINE)
-
-
-def _commonness(lines: DataFrame) -> Column:
-    """An array with a byte for each bucket of words, which grows with the logarithm of the lines that have them."""
-    hashes = lines.select(F.explode_outer("hashes").alias("hash"))
-    counts = hashes.groupBy(F.col("hash").bitwiseAND(RARITY_BUCKETS - 1).alias("id")).count()
-    unused = lines.sparkSession.range(RARITY_BUCKETS).withColumn("count", F.lit(1))
+def _commonness(docs: DataFrame) -> Column:
+    """An array with a byte for each bucket of words, which grows with the logarithm of their count in all texts."""
+    spaced = F.replace(F.lower(F.coalesce("text", F.lit(""))), F.lit("\n"), F.lit(" "))
+    words = docs.select(F.explode_outer(F.split(spaced, " ")).alias("word"))
+    counts = words.groupBy(F.xxhash64("word").bitwiseAND(RARITY_BUCKETS - 1).alias("id")).count()
+    unused = docs.sparkSession.range(RARITY_BUCKETS).withColumn("count", F.lit(1))
     buckets = counts.union(unused).groupBy("id").agg(F.floor(2 * F.log2(F.sum("count"))).alias("level"))
     in_order = F.sort_array(F.collect_list(F.col("id") * 128 + F.col("level")))
     return stored(buckets.agg(F.transform(in_order, lambda x: (x % 128).cast("tinyint")).alias("levels"))).scalar()
 
 
-def _prefixes(lines: DataFrame, commonness: Column, level: Fraction) -> DataFrame:
-    """Each line with its rarest words and all that the filters need.
+def _described_lines(docs: DataFrame, level: Fraction) -> DataFrame:
+    """Each line with a 128-bit digest, its number of distinct words, the rarest of them and a bitmap of all.
 
     Every word flips one of 256 bits, so two sets differ in at least as many words as bits. ``bits`` has the four
     quarters folded into one, from which the first can be recovered.
     """
-    key = f"shiftleft(bigint(get(commonness, hash & {RARITY_BUCKETS - 1})), 32) + hash"
+    hashes = F.array_distinct(F.transform(_split("line"), lambda word: F.xxhash64(word)))
+    lines = docs.select("doc_id", F.posexplode_outer(_lines()).alias("line_no", "line")).select(
+        *_LINE,
+        *(F.xxhash64(F.lit(name), "line").alias(name) for name in _DIGEST),
+        F.array_remove(hashes, F.xxhash64(F.lit(""))).alias("hashes"),
+    )
+    key = f"(bigint(get(commonness, int(hash & {RARITY_BUCKETS - 1}))) << 56) | (hash >>> 32)"
     keys = f"sort_array(transform(hashes, hash -> coalesce({key}, 0L)))"
     length = f"int(size(hashes) * {level.denominator - level.numerator}L div {level.denominator}) + 1"
-    flip = "aggregate({}, 0L, (bits, hash) -> bits ^ (1L << hash))"
+    flip = "aggregate({}, 0L, (bits, hash) -> bits ^ (1L << int(hash & 63)))"
     quarters = {n: flip.format(f"filter(hashes, hash -> hash & 192 = {64 * n})") for n in _QUARTERS}
-    return lines.withColumn("commonness", commonness).selectExpr(
+    return lines.withColumn("commonness", _commonness(docs)).selectExpr(
         *_LINE,
+        *_DIGEST,
         "size(hashes) AS size",
         f"{flip.format('hashes')} AS bits",
         *(f"if(size(hashes) > {_NARROW_WORDS}, {bits}, NULL) AS bits_{n}" for n, bits in quarters.items()),
@@ -146,15 +135,29 @@ def _prefixes(lines: DataFrame, commonness: Column, level: Fraction) -> DataFram
     )
 
 
+def _later_copies(lines: DataFrame) -> DataFrame:
+    groups = lines.groupBy(*_DIGEST).agg(F.min(F.struct(*_LINE)).alias("first"), F.count("*").alias("copies"))
+    repeated = attach(lines, stored(groups.where("copies > 1").drop("copies")), _DIGEST)
+    return repeated.where(F.struct(*_LINE) != F.col("first")).select(*_LINE)
+
+
+def _prefix_entries(lines: DataFrame, level: Fraction) -> DataFrame:
+    """One row per line and prefix word, with the most words of a match that shares no rarer word with the line.
+
+    At the first position ``longest_match`` is the length filter, and further on it is the positional one.
+    """
+    entries = lines.select("*", F.posexplode("prefix").alias("position", "token"))
+    longest = F.expr(f"(size - position) * {level.numerator + level.denominator}L div {level.numerator} - size")
+    return entries.withColumn("longest_match", longest).drop("prefix", "position", *_DIGEST)
+
+
 def _suspects(entries: DataFrame, crowded: DataFrame | None, level: Fraction) -> DataFrame:
     """The prefix entries that may lead to an earlier match.
 
     The semi join stops at an entry's first plausible partner. The entries of crowded words skip it.
     """
     sparse = entries if crowded is None else entries.join(crowded, "token", "left_anti")
-    sparse = sparse.repartition(max(parallelism(entries.sparkSession), entries.count() // _HASHED_ENTRIES), "token")
-    plausible = (F.col("token") == F.col("token_b")) & _passes_filters(level)
-    suspects = sparse.join(suffixed(sparse, "_b").hint("shuffle_hash"), plausible, "left_semi")
+    suspects = sparse.alias("a").join(sparse.alias("b").hint("merge"), _plausible(level), "left_semi")
     return suspects if crowded is None else suspects.unionByName(entries.join(crowded, "token", "left_semi"))
 
 
@@ -173,45 +176,42 @@ def _holders(entries: DataFrame, asking: DataFrame) -> DataFrame:
 
 def _first_matches(docs: DataFrame, suspects: DataFrame, entries: DataFrame, level: Fraction) -> DataFrame:
     """The lines that match an earlier holder of their rarest suspect word. The search stops at the first one."""
-    rarest = F.min_by(F.struct("*"), "position").alias("rarest")
+    rarest = F.max_by(F.struct("*"), "longest_match").alias("rarest")
     asking = stored(suspects.groupBy(*_LINE).agg(rarest).select("rarest.*"))
-    plausible = (F.col("token") == F.col("token_b")) & _passes_filters(level)
-    partners = suffixed(_holders(entries, asking).select(*asking.columns), "_b").join(asking, plausible, "left_semi")
-    partners = stored(partners.toDF(*asking.columns))
-    words = _word_sets(docs, asking.union(partners))
-    asking, partners = asking.join(words, _LINE), suffixed(partners.join(words, _LINE), "_b")
-    return stored(asking.join(partners.hint("merge"), plausible & _matches(level), "left_semi").select(*_LINE))
+    partners = stored(_holders(entries, asking).alias("b").join(asking.alias("a"), _plausible(level), "left_semi"))
+    words = _word_sets(docs, asking.unionByName(partners))
+    asking, partners = asking.join(words, _LINE).alias("a"), partners.join(words, _LINE).alias("b")
+    return stored(asking.join(partners.hint("merge"), _plausible(level) & _matches(level), "left_semi").select(*_LINE))
 
 
 def _all_matches(docs: DataFrame, suspects: DataFrame, entries: DataFrame, level: Fraction) -> DataFrame:
     """The lines that match an earlier holder of any of their suspect words."""
-    partner = [f"{name}_b" for name in _LINE]
-    pairs = pairs_across(suspects, suffixed(stored(_holders(entries, suspects)), "_b", ["token"]), ["token"])
-    pairs = stored(pairs.where(_passes_filters(level)).select(*_LINE, "size", *partner, "size_b").distinct())
-    words = _word_sets(docs, pairs.select(*_LINE).union(pairs.select(*partner)))
-    compared = pairs.join(words, _LINE).join(suffixed(words, "_b"), partner)
-    return compared.where(_matches(level)).select(*_LINE).distinct()
-
-
-def _reaches(overlap: Column, level: Fraction) -> Column:
-    """Whether sets of ``size`` and ``size_b`` words with this overlap are similar enough, in whole numbers."""
-    total = F.col("size").cast("bigint") + F.col("size_b")
-    return overlap.cast("bigint") * (level.numerator + level.denominator) >= total * level.numerator
-
-
-def _passes_filters(level: Fraction) -> Column:
-    """Whether the line with the suffix ``_b`` is earlier, and may match if this is the first word that they share."""
-    by_length = F.expr("least(size, size_b)")
-    by_position = F.expr("least(size - position, size_b - position_b)")
-    folded, *quarters = (f"{name} ^ {name}_b" for name in ("bits", *(f"bits_{n}" for n in _QUARTERS)))
+    sides = {"a": suspects, "b": stored(_holders(entries, suspects))}
+    pairs = pairs_across(*(rows.select("token", F.struct("*").alias(name)) for name, rows in sides.items()), ["token"])
+    ends = (f"struct({name}.doc_id, {name}.line_no) AS line_{name}" for name in sides)
+    pairs = stored(pairs.where(_plausible(level)).selectExpr(*ends).distinct())
+    words = _word_sets(docs, pairs.selectExpr("inline(array(line_a, line_b))"))
+    for name in sides:
+        pairs = pairs.join(words.select(F.struct(*_LINE), F.struct("words")).toDF(f"line_{name}", name), f"line_{name}")
+    return pairs.where(_matches(level)).select("line_a.*").distinct()
+
+
+def _plausible(level: Fraction) -> Column:
+    """Whether the entry ``b`` is of an earlier line than ``a``, and they may match if this is their first word."""
+    folded, *quarters = (f"a.{name} ^ b.{name}" for name in ("bits", *(f"bits_{n}" for n in _QUARTERS)))
     wide = " + ".join(f"bit_count({bits})" for bits in (" ^ ".join([folded, *quarters]), *quarters))
-    by_bitmap = F.expr(f"(size + size_b - coalesce({wide}, bit_count({folded}))) >> 1")
-    earlier = F.expr("doc_id_b < doc_id OR doc_id_b = doc_id AND line_no_b < line_no")
-    return earlier & _reaches(by_length, level) & _reaches(by_position, level) & _reaches(by_bitmap, level)
+    allowed = f"{level.denominator - level.numerator}L * (a.size + b.size) div {level.denominator + level.numerator}"
+    return F.expr(
+        "a.token = b.token AND b.size <= a.longest_match AND a.size <= b.longest_match"
+        " AND (b.doc_id < a.doc_id OR b.doc_id = a.doc_id AND b.line_no < a.line_no)"
+        f" AND coalesce({wide}, bit_count({folded})) <= {allowed}"
+    )
 
 
 def _matches(level: Fraction) -> Column:
-    return _reaches(F.size(F.array_intersect("words", "words_b")), level)
+    """Whether the ``words`` of ``a`` and ``b`` are similar enough, in whole numbers."""
+    overlap, total = "size(array_intersect(a.words, b.words))", "(size(a.words) + size(b.words))"
+    return F.expr(f"{level.numerator + level.denominator}L * {overlap} >= {level.numerator}L * {total}")
 
 
 def _word_sets(docs: DataFrame, lines: DataFrame) -> DataFrame:
@@ -220,5 +220,5 @@ def _word_sets(docs: DataFrame, lines: DataFrame) -> DataFrame:
     # Behind a generator, a text is split once and not for each of its wanted lines.
     split = wanted.select("doc_id", "wanted", F.explode_outer(F.array(_lines())).alias("lines"))
     picked = F.transform("wanted", lambda n: F.struct(n.alias("line_no"), F.col("lines")[n].alias("line")))
-    words = split.select("doc_id", F.inline_outer(picked)).select(*_LINE, _word_set("line").alias("words"))
-    return stored(words, dictionaries=False).hint("merge")
+    words = F.array_except(_split("line"), F.array(F.lit(""))).alias("words")
+    return stored(split.select("doc_id", F.inline_outer(picked)).select(*_LINE, words)).hint("merge")

@@ -63,7 +63,7 @@ def test_a_flood_of_near_copies_is_not_paired_in_full(documents, tables):
     template = [f"fixed{i}" for i in range(30)]
     texts = [" ".join([*template[: i % 30], word(i // 4), *template[i % 30 + 1 :]]) for i in range(4000)]
     assert remove_repeated_lines(documents(texts)).where("text != ''").select("doc_id").collect() == [(0,)]
-    assert sum(table.count() for _, table in tables if "doc_id_b" in table.columns) < 8 * len(texts)
+    assert sum(table.count() for _, table in tables if "line_b" in table.columns) < 8 * len(texts)
 
 
 def test_odd_rows_and_empty_tables(spark, documents, tables):
