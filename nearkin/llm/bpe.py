@@ -22,7 +22,7 @@ from tokenizers import Tokenizer
 from tokenizers.decoders import Decoder
 
 from nearkin.llm.batches import nest, offsets_of, rows_in, small_batches, unnest, unpack
-from nearkin.llm.dataflow import document_texts, most_frequent, ship, stored
+from nearkin.llm.dataflow import document_texts, most_frequent, ship, stored, stored_result
 from nearkin.llm.subwords import ID_TYPE, encode_words, is_byte_level, load_tokenizer
 
 FREQUENT_WORDS = 1 << 19
@@ -48,9 +48,7 @@ def encode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     by_rank = ship(spark, frequent["word"])
 
     placed = split.mapInArrow(partial(_place_rare, frequent=by_rank), "doc_id bigint, position int, word string")
-    rare = stored(placed.join(words.hint("merge"), "word").select("doc_id", "position", "ids"))
-    in_order = F.sort_array(F.collect_list(F.struct("position", "ids")))["ids"]
-    fillings = stored(rare.repartition("doc_id").groupBy("doc_id").agg(in_order.alias("rare")))
+    fillings = stored_result(spark, lambda: _ids_by_position(placed, words))
     # A document meets its rare words as the compressed ranks of its frequent ones, with 0 for each gap.
     outlines = split.mapInArrow(partial(_pack_ranks, frequent=by_rank), "doc_id bigint, ranks binary")
     fill = partial(_fill_gaps, frequent=ship(spark, frequent["ids"].combine_chunks()))
@@ -75,6 +73,13 @@ def decode(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
     return spelled.mapInArrow(join_pieces, "doc_id bigint, text string")
 
 
+def _ids_by_position(placed: DataFrame, words: DataFrame) -> DataFrame:
+    """``(doc_id, rare)``: the packed ids of each document's ``(position, word)`` rows, in order."""
+    joined = stored(placed.join(words.hint("merge"), "word").select("doc_id", "position", "ids"))
+    in_order = F.sort_array(F.collect_list(F.struct("position", "ids")))["ids"]
+    return joined.repartition("doc_id").groupBy("doc_id").agg(in_order.alias("rare"))
+
+
 def _split(tokenizer: Tokenizer) -> Column:
     """Cut a text at places that no token spans, into at least one word."""
     if is_byte_level(tokenizer):

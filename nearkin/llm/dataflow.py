@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pickle
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from typing import Any
 
@@ -11,7 +11,7 @@ from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nearkin.scratch import scratch_folder
+from nearkin.scratch import scratch_folder, scratch_scope
 
 # The most bytes of rows that a join may broadcast, and what a row takes in the broadcast beside its values.
 BROADCAST_BYTES = 1 << 26
@@ -32,12 +32,14 @@ def stored(df: DataFrame, dictionaries: bool = True) -> DataFrame:
 
     A table of hashes is written much faster without ``dictionaries``.
     """
-    spark = df.sparkSession
+    return _write(df, scratch_folder(df.sparkSession, "corpus"), dictionaries)
+
+
+def stored_result(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
+    """Store what ``steps`` return, and remove the tables that they stored on the way."""
     path = scratch_folder(spark, "corpus")
-    options = {"parquet.block.size": 1 << 23, "parquet.enable.dictionary": dictionaries}
-    with _lean_settings(spark):
-        df.write.options(**options).parquet(path, compression="zstd")
-    return spark.read.schema(df.schema).parquet(path)
+    with scratch_scope(spark):
+        return _write(steps(), path, dictionaries=True)
 
 
 def attach(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
@@ -94,6 +96,13 @@ def most_frequent(words: DataFrame, limit: int) -> DataFrame:
     return short
 
 
+def _write(df: DataFrame, path: str, dictionaries: bool) -> DataFrame:
+    options = {"parquet.block.size": 1 << 23, "parquet.enable.dictionary": dictionaries}
+    with _lean_settings(df.sparkSession):
+        df.write.options(**options).parquet(path, compression="zstd")
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 @contextmanager
 def _lean_settings(spark: SparkSession) -> Iterator[None]:
     """Apply those of :data:`_SETTINGS` that neither the session's owner nor a concurrent step has set."""

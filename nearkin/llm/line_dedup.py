@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nearkin.llm.dataflow import attach, one_row_per_id, stored
+from nearkin.llm.dataflow import attach, one_row_per_id, stored, stored_result
 from nearkin.operators.skew import hot_keys, pairs_across
 
 # Words are counted in this many hash buckets. Any order gives the same result; that of rarity gives it sooner.
@@ -85,8 +85,8 @@ def _split(line: Column | str) -> Column:
 
 def _rewritten(docs: DataFrame, threshold: float) -> DataFrame:
     docs = one_row_per_id(docs)
-    repeated = repeated_lines(docs.select("doc_id", "text"), threshold).groupBy("doc_id")
-    removed = stored(repeated.agg(F.sort_array(F.collect_list("line_no")).alias("removed_lines")))
+    texts, numbers = docs.select("doc_id", "text"), F.sort_array(F.collect_list("line_no")).alias("removed_lines")
+    removed = stored_result(docs.sparkSession, lambda: repeated_lines(texts, threshold).groupBy("doc_id").agg(numbers))
     joined = attach(docs.select("doc_id", F.struct("*").alias("row")), removed, "doc_id", "left")
     split = joined.withColumn("text", F.col("row.text")).select(
         "doc_id", "row", _lines().alias("lines"), F.coalesce("removed_lines", F.array()).alias("removed_lines")
