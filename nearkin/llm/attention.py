@@ -6,6 +6,7 @@ attention head with a learned bias per distance feeds one hidden layer, beside t
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable
 from typing import NamedTuple
 
@@ -14,6 +15,12 @@ import numpy as np
 # Attention scores are held within this range, so that their exponentials need no shift.
 _SCORE_LIMIT = 30
 
+# Exponentials are taken as powers of two, which are much faster.
+_LOG2_E = math.log2(math.e)
+
+# Products of up to this many rows take the path of BLAS that does not copy its operands.
+_BLOCK_ROWS = 256
+
 
 class Weights(NamedTuple):
     embedding: np.ndarray
@@ -62,56 +69,71 @@ class Forward:
         window = inputs.shape[1]
         self.distance = np.subtract.outer(np.arange(window), np.arange(window))
         self.embedded = weights.embedding.take(inputs, axis=0)
-        self.probes = _times(self.embedded, weights.query @ weights.key.T)
+        self.by_column = np.ascontiguousarray(self.embedded.mT)
+        self.pairing = weights.query @ weights.key.T * _LOG2_E
+        self.probes = _times(self.embedded, self.pairing)
 
-        attention = self.probes @ np.ascontiguousarray(self.embedded.transpose(0, 2, 1))
-        np.exp(attention.clip(-_SCORE_LIMIT, _SCORE_LIMIT, out=attention), out=attention)
-        attention *= np.exp(weights.distance_bias[self.distance]) * (self.distance >= 0)
+        attention = self.probes @ self.by_column
+        np.exp2(attention.clip(-_SCORE_LIMIT * _LOG2_E, _SCORE_LIMIT * _LOG2_E, out=attention), out=attention)
+        attention *= np.exp(weights.distance_bias)[self.distance] * (self.distance >= 0)
         # The rows are normalized only after they have been applied, where they are narrower.
         self.attention, self.totals = attention, _times(attention, np.ones_like(self.embedded[0]))
-        self.mixed = attention @ self.embedded / self.totals
+        self.mixed = attention @ self.embedded
+        self.mixed /= self.totals
 
-        self.hidden = np.tanh(_flat(self.embedded) @ weights.direct + _flat(self.mixed) @ weights.value)
-        logits = weights.output @ self.hidden.T
-        logits += weights.output_bias
-        self.odds = np.exp(logits, out=logits)
-        self.odds_total = self.odds.sum(axis=0)
+        hidden = _times(self.embedded, weights.direct)
+        hidden += _times(self.mixed, weights.value)
+        self.hidden = np.tanh(hidden, out=hidden)
+        # The bias of a class is a factor of its odds, which is applied where those are summed or picked.
+        logits = _times(hidden, weights.output.T * _LOG2_E)
+        self.odds, self.factors = np.exp2(logits, out=logits), np.exp(weights.output_bias)
+        self.odds_total = _times(self.odds, self.factors).ravel()
 
     def log_probabilities(self, targets: np.ndarray) -> np.ndarray:
         """The natural logarithm of the probability of each position's target class."""
-        return np.log(self.odds.take(self._cells(targets)) / self.odds_total).reshape(targets.shape)
+        picked = self.odds.take(self._cells(targets)) * self.factors.take(targets.ravel())
+        return np.log(picked / self.odds_total).reshape(targets.shape)
 
     def gradient(self, targets: np.ndarray, counted: np.ndarray) -> np.ndarray:
-        """The gradient of the mean cross-entropy of the counted positions, laid out like the parameters."""
+        """The gradient of the mean cross-entropy of the counted positions. This uses the pass up."""
         weights, embedded = self.weights, self.embedded
-        shares = (counted.ravel() / counted.sum()).astype(embedded.dtype)
-        d_logits = self.odds * (shares / self.odds_total)
-        d_logits.ravel()[self._cells(targets)] -= shares
-        d_hidden = d_logits.T @ weights.output * (1 - self.hidden * self.hidden)
-
-        d_mixed = (d_hidden @ weights.value.T).reshape(embedded.shape) / self.totals
-        d_scores = d_mixed @ np.ascontiguousarray(embedded.transpose(0, 2, 1))
-        d_scores -= _times(d_mixed * self.mixed, np.ones_like(embedded[0].T))
+        scale = counted.ravel() / (int(counted.sum()) * self.odds_total)
+        scales = np.repeat(scale, embedded.shape[-1]).reshape(embedded.shape)
+        # Times the factors and the scale, these are the derivatives by the logits.
+        errors = self.odds
+        errors.ravel()[self._cells(targets)] -= self.odds_total / self.factors.take(targets.ravel())
+        scaled_hidden = self.hidden * scales
+        d_output = _sum_of_outer(errors, scaled_hidden) * self.factors
+        scales -= np.multiply(scaled_hidden, self.hidden, out=scaled_hidden)
+        d_hidden = np.multiply(_times(errors, weights.output * self.factors), scales, out=scales)
+
+        d_mixed = _times(d_hidden, weights.value.T)
+        d_mixed /= self.totals
+        per_bit = d_mixed * (1 / _LOG2_E)
+        d_scores = per_bit @ self.by_column
+        d_scores -= _times(np.multiply(per_bit, self.mixed, out=per_bit), np.ones_like(self.by_column[0]))
         d_scores *= self.attention
-        d_probes = _flat(d_scores @ embedded)
-        d_pairing = _flat(embedded).T @ d_probes
+        d_probes = d_scores @ embedded
+        d_pairing = _sum_of_outer(embedded, d_probes) * _LOG2_E
 
-        d_embedded = d_hidden @ weights.direct.T + d_probes @ (weights.key @ weights.query.T)
-        d_embedded += _flat(self.attention.transpose(0, 2, 1) @ d_mixed + d_scores.transpose(0, 2, 1) @ self.probes)
+        d_embedded = _times(d_hidden, weights.direct.T)
+        d_embedded += _times(d_probes, self.pairing.T)
+        d_embedded += self.attention.mT @ d_mixed
+        d_embedded += d_scores.mT @ self.probes
         parts = Weights(
-            embedding=_sum_by_row(self.inputs.ravel(), d_embedded, len(weights.embedding)),
+            embedding=_sum_by_row(self.inputs, d_embedded, len(weights.embedding)),
             query=d_pairing @ weights.key,
             key=d_pairing.T @ weights.query,
-            value=_flat(self.mixed).T @ d_hidden,
-            distance_bias=np.bincount(np.abs(self.distance).ravel(), d_scores.sum(axis=0).ravel()),
-            direct=_flat(embedded).T @ d_hidden,
-            output=d_logits @ self.hidden,
-            output_bias=d_logits.sum(axis=1),
+            value=_sum_of_outer(self.mixed, d_hidden),
+            distance_bias=np.bincount(np.abs(self.distance).ravel(), d_scores.sum(axis=0).ravel()) * _LOG2_E,
+            direct=_sum_of_outer(embedded, d_hidden),
+            output=d_output,
+            output_bias=scale @ errors.reshape(len(scale), -1) * self.factors.T,
         )
         return np.concatenate([part.ravel() for part in parts], dtype=embedded.dtype)
 
     def _cells(self, targets: np.ndarray) -> np.ndarray:
-        return targets.ravel().astype(np.intp) * targets.size + np.arange(targets.size)
+        return np.arange(0, self.odds.size, self.odds.shape[-1]) + targets.ravel()
 
 
 def descend(
@@ -130,19 +152,22 @@ def descend(
     return parameters, positions
 
 
-def _flat(vectors: np.ndarray) -> np.ndarray:
-    return vectors.reshape(-1, vectors.shape[-1])
+def _blocks(vectors: np.ndarray) -> np.ndarray:
+    return vectors.reshape(-1, math.gcd(vectors.size // vectors.shape[-1], _BLOCK_ROWS), vectors.shape[-1])
 
 
 def _times(vectors: np.ndarray, matrix: np.ndarray) -> np.ndarray:
-    """One matrix product for the whole batch instead of one per window."""
-    return (_flat(vectors) @ matrix).reshape(*vectors.shape[:-1], -1)
+    return (_blocks(vectors) @ np.ascontiguousarray(matrix)).reshape(*vectors.shape[:-1], -1)
+
+
+def _sum_of_outer(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return (_blocks(left).mT @ _blocks(right)).sum(axis=0)
 
 
 def _sum_by_row(rows: np.ndarray, vectors: np.ndarray, count: int) -> np.ndarray:
     """Scattering costs per element, so pairs of components are added as complex numbers."""
     pairs = vectors.view(np.result_type(vectors, np.complex64))
-    sums = np.zeros((count, pairs.shape[1]), pairs.dtype)
+    sums = np.zeros((count, pairs.shape[-1]), pairs.dtype)
     cells = np.arange(sums.size).reshape(sums.shape).take(rows, axis=0)
     np.add.at(sums.ravel(), cells.ravel(), pairs.ravel())
     return sums.view(vectors.dtype)

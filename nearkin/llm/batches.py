@@ -10,8 +10,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# A task works on about this many bytes of text at a time, which bounds its memory.
+# A task works on about this many bytes of text at a time, which bounds its memory. A step that keeps little per
+# word affords the larger batch, in which more words repeat.
 BATCH_BYTES = 1 << 22
+LARGE_BATCH_BYTES = 1 << 24
 
 _NOT_A_WORD = r"[^\pL\pM\pN]+"
 _UNSPACED_SCRIPTS = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}])"

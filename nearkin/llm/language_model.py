@@ -25,7 +25,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nearkin.llm.attention import Forward, Shape, descend
-from nearkin.llm.batches import nest, offsets_of, pack, ranges, run_sums, small_batches, spaced_words, unpack
+from nearkin.llm.batches import (
+    LARGE_BATCH_BYTES,
+    nest,
+    offsets_of,
+    pack,
+    ranges,
+    run_sums,
+    small_batches,
+    spaced_words,
+    unpack,
+)
 from nearkin.llm.dataflow import document_texts, ship, stored
 from nearkin.llm.subwords import ByteLevelEncoder, load_tokenizer
 
@@ -162,12 +172,12 @@ def _count_ids(ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 def _count_pairs(ids: np.ndarray, offsets: np.ndarray, symbol_of_id: np.ndarray, symbols: int) -> np.ndarray:
-    stream, _ = _stream(symbol_of_id[ids], offsets)
+    stream, _ = _stream(symbol_of_id.take(ids), offsets)
     return stream[:-1] * symbols + stream[1:]
 
 
 def _encode(batches: Iterator[pa.RecordBatch], encoder: Broadcast) -> Iterator[pa.RecordBatch]:
-    for batch in small_batches(batches, "text"):
+    for batch in small_batches(batches, "text", LARGE_BATCH_BYTES):
         words = spaced_words(pc.ascii_lower(batch["text"]))
         after_space = pc.binary_replace_slice(words.vocabulary, 0, 0, " ")
         ids, offsets = encoder.value.encode(words._replace(vocabulary=after_space))
@@ -197,10 +207,10 @@ def _train_task(
     def shuffled_windows() -> Iterator[tuple[np.ndarray, ...]]:
         for batch in small_batches(batches, "ids"):
             ids, offsets = unpack(batch["ids"], _ID_TYPE)
-            stream, offsets = _stream(model.symbol_of_id[ids], offsets)
+            stream, offsets = _stream(model.symbol_of_id.take(ids), offsets)
             spans = rng.permutation(windows(offsets, model.shape.window, 0)[0])
             for inputs, targets, counted in _window_batches(stream, spans, model.shape.window):
-                yield inputs, model.class_of_symbol[targets], counted
+                yield inputs, model.class_of_symbol.take(targets), counted
 
     parameters, tokens = descend(model.shape, start, shuffled_windows(), rate)
     if tokens:
@@ -214,13 +224,13 @@ def _score_task(batches: Iterator[pa.RecordBatch], model: Broadcast, overlap: in
     weights = model.shape.weights(model.parameters)
     for batch in small_batches(batches, "ids"):
         ids, offsets = unpack(batch["ids"], _ID_TYPE)
-        stream, positions = _stream(model.symbol_of_id[ids], offsets)
+        stream, positions = _stream(model.symbol_of_id.take(ids), offsets)
         spans, span_offsets = windows(positions, model.shape.window, overlap)
         sums = []
         for inputs, targets, counted in _window_batches(stream, spans, model.shape.window):
-            logs = Forward(weights, inputs).log_probabilities(model.class_of_symbol[targets])
+            logs = Forward(weights, inputs).log_probabilities(model.class_of_symbol.take(targets))
             logs += model.symbol_share.take(inputs * model.shape.symbols + targets)
             sums.append((logs * counted).sum(axis=1))
-        total = run_sums(np.concatenate(sums), span_offsets) + run_sums(model.id_share[ids], offsets)
+        total = run_sums(np.concatenate(sums), span_offsets) + run_sums(model.id_share.take(ids), offsets)
         columns = [batch["doc_id"], np.diff(positions), total / math.log(10)]
         yield pa.record_batch(columns, names=["doc_id", "n_subwords", "score"])

@@ -13,15 +13,12 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nearkin.llm.batches import BATCH_BYTES, nest, offsets_of, run_sums, small_batches, spaced_words
+from nearkin.llm.batches import LARGE_BATCH_BYTES, nest, offsets_of, rows_in, run_sums, small_batches, spaced_words
 from nearkin.llm.dataflow import document_texts, most_frequent, ship, stored
 
 # The counts of this many words are broadcast, which covers every hot key. The other words are joined.
 FREQUENT_WORDS = 1 << 19
 
-# Words are only counted here, so a task can afford more of them at a time.
-_BATCH_BYTES = 3 * BATCH_BYTES
-
 
 def unigram_scores(docs: DataFrame, training: DataFrame) -> DataFrame:
     """``(doc_id, n_tokens, n_known, train_tokens, base_score)`` under the token counts of all ``training`` documents.
@@ -41,7 +38,8 @@ def unigram_scores(docs: DataFrame, training: DataFrame) -> DataFrame:
 
     frequent = ship(docs.sparkSession, most_frequent(counts, FREQUENT_WORDS).toArrow().combine_chunks())
     columns = "doc_id bigint, words bigint, known bigint, gain double, rare array<string>"
-    scanned = stored(document_texts(docs).mapInArrow(partial(_sum_frequent, frequent=frequent), columns))
+    scan = partial(_sum_frequent, frequent=frequent)
+    scanned = stored(document_texts(docs).mapInArrow(scan, columns), dictionaries=False)
     rare = (
         scanned.select("doc_id", F.explode("rare").alias("word"))
         .join(counts.hint("merge"), "word")
@@ -58,16 +56,16 @@ def unigram_scores(docs: DataFrame, training: DataFrame) -> DataFrame:
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in small_batches(batches, "text", _BATCH_BYTES):
+    for batch in small_batches(batches, "text", LARGE_BATCH_BYTES):
         words = spaced_words(pc.ascii_lower(batch["text"]))
         yield pa.record_batch({"word": words.vocabulary, "count": np.bincount(words.codes)})
 
 
 def _sum_frequent(batches: Iterator[pa.RecordBatch], frequent: Broadcast) -> Iterator[pa.RecordBatch]:
     gains = np.log10(2 * np.append(frequent.value["count"].to_numpy(), 0) + 1)
-    for batch in small_batches(batches, "text", _BATCH_BYTES):
+    for batch in small_batches(batches, "text", LARGE_BATCH_BYTES):
         words = spaced_words(pc.ascii_lower(batch["text"]))
-        gain = gains[pc.index_in(words.vocabulary, frequent.value["word"]).fill_null(-1).to_numpy()][words.codes]
+        gain = gains[rows_in(frequent.value["word"], words.vocabulary)][words.codes]
         lengths, known = np.diff(words.offsets), run_sums(gain > 0, words.offsets)
         rare = nest(words.vocabulary.take(words.codes[gain == 0]), offsets_of(lengths - known))
         columns = [batch["doc_id"], lengths, known, run_sums(gain, words.offsets), rare]
