@@ -114,11 +114,13 @@ def _described_lines(docs: DataFrame, level: Fraction) -> DataFrame:
     Every word flips one of 256 bits, so two sets differ in at least as many words as bits. ``bits`` has the four
     quarters folded into one, from which the first can be recovered.
     """
+    lines = docs.select("doc_id", F.posexplode_outer(_lines()).alias("line_no", "line"))
     hashes = F.array_distinct(F.transform(_split("line"), lambda word: F.xxhash64(word)))
-    lines = docs.select("doc_id", F.posexplode_outer(_lines()).alias("line_no", "line")).select(
+    lines = lines.withColumn("distinct", F.array_remove(hashes, F.xxhash64(F.lit("")))).select(
         *_LINE,
         *(F.xxhash64(F.lit(name), "line").alias(name) for name in _DIGEST),
-        F.array_remove(hashes, F.xxhash64(F.lit(""))).alias("hashes"),
+        # The generator ends this projection, or the array of all buckets would be copied into each of its rows.
+        F.explode_outer(F.array("distinct")).alias("hashes"),
     )
     key = f"(bigint(get(commonness, int(hash & {RARITY_BUCKETS - 1}))) << 56) | (hash >>> 32)"
     keys = f"sort_array(transform(hashes, hash -> coalesce({key}, 0L)))"
