@@ -9,6 +9,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 
 # A task works on about this many bytes of text at a time, which bounds its memory. A step that keeps little per
 # word affords the larger batch, in which more words repeat.
@@ -74,7 +75,7 @@ def pack(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, bounds, pa.py_buffer(values)])
 
 
-def unpack(column: pa.Array, dtype: str) -> tuple[np.ndarray, np.ndarray]:
+def unpack(column: pa.Array, dtype: str | np.dtype) -> tuple[np.ndarray, np.ndarray]:
     """The reverse of :func:`pack`, for a string or binary column without nulls."""
     column = column.cast(pa.large_binary())
     _, bounds, data = column.buffers()
@@ -83,6 +84,11 @@ def unpack(column: pa.Array, dtype: str) -> tuple[np.ndarray, np.ndarray]:
     return values, (bounds - bounds[0]) // values.itemsize
 
 
+def hashes_of(words: pa.Array) -> np.ndarray:
+    """An unsigned 64-bit hash of each word."""
+    return np.fromiter(map(xxhash.xxh64_intdigest, words.cast(pa.binary()).to_numpy(zero_copy_only=False)), np.uint64)
+
+
 def rows_in(table: pa.Array | pa.ChunkedArray, vocabulary: pa.Array) -> np.ndarray:
     """Where each of some distinct words stands in a broadcast table, or -1. The smaller side is the one hashed."""
     places = pc.index_in(table, vocabulary).fill_null(-1).to_numpy()

@@ -1,0 +1,145 @@
+"""The two steps of line deduplication that touch every word, on arrays instead of rows.
+
+They stand in for their namesakes in :mod:`nearkin.llm.line_dedup`, which use DataFrame functions and cost more.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from fractions import Fraction
+from functools import partial
+from itertools import batched
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+import xxhash
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from nearkin.llm.batches import (
+    LARGE_BATCH_BYTES,
+    hashes_of,
+    nest,
+    offsets_of,
+    pack,
+    ranges,
+    small_batches,
+    spaced_words,
+    unnest,
+    unpack,
+)
+from nearkin.llm.dataflow import ship
+from nearkin.operators.skew import parallelism
+
+# Lines with more words than this get a bitmap of 256 bits, since 64 would be saturated.
+NARROW_WORDS = 64
+BITMAP = ["bits", "bits_1", "bits_2", "bits_3"]
+
+# A task compares about this many prefix entries in memory.
+RANGE_ENTRIES = 1 << 18
+
+# Entries are packed from this many of Spark's batches at a time.
+_BATCHES_PER_PACK = 16
+
+_ENTRY = np.dtype(
+    [(name, "i8") for name in ("token", "doc_id", "longest_match", *BITMAP)] + [("line_no", "i4"), ("size", "i4")]
+)
+
+
+def described_lines(docs: DataFrame, level: Fraction, buckets: int) -> DataFrame:
+    texts = docs.select(F.col("doc_id").cast("bigint"), F.lower(F.coalesce("text", F.lit(""))).alias("text"))
+    by_task = texts.select("text").mapInArrow(partial(_count, buckets=buckets), "bucket bigint, count bigint")
+    levels = by_task.groupBy("bucket").agg(F.expr("tinyint(2 * log2(sum(count) + 1)) AS level")).toArrow()
+    commonness = np.zeros(buckets, np.uint8)
+    commonness[levels["bucket"].to_numpy()] = levels["level"].to_numpy()
+
+    longs = ", ".join(f"{name} bigint" for name in ("digest_0", "digest_1", *BITMAP))
+    describe = partial(_describe, commonness=ship(docs.sparkSession, commonness), level=level)
+    return texts.mapInArrow(describe, f"doc_id bigint, line_no int, size int, prefix array<bigint>, {longs}")
+
+
+def with_plausible_partner(entries: DataFrame, level: Fraction) -> DataFrame:
+    """No word of the entries may be crowded."""
+
+    def compare(packed: pa.Table) -> pa.Table:
+        found = _suspects(unpack(packed["entries"].combine_chunks(), _ENTRY)[0], level)
+        return pa.table({name: found[name] for name in columns})
+
+    columns, tasks = entries.columns, parallelism(entries.sparkSession)
+    count = max(tasks, entries.count() // RANGE_ENTRIES)
+    packed = entries.mapInArrow(partial(_pack_ranges, count=count), "range bigint, entries binary")
+    return packed.repartition(tasks, "range").groupBy("range").applyInArrow(compare, entries.schema)
+
+
+def _count(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
+    counts = np.zeros(buckets, np.int64)
+    for batch in small_batches(batches, "text", LARGE_BATCH_BYTES):
+        words = spaced_words(batch["text"])
+        np.add.at(counts, hashes_of(words.vocabulary) % buckets, np.bincount(words.codes))
+    yield pa.record_batch({"bucket": np.flatnonzero(counts), "count": counts[counts > 0]})
+
+
+def _describe(batches: Iterator[pa.RecordBatch], commonness: Broadcast, level: Fraction) -> Iterator[pa.RecordBatch]:
+    for batch in small_batches(batches, "text"):
+        lines, line_offsets = unnest(pc.split_pattern(batch["text"], "\n"))
+        words, line_counts = spaced_words(lines), np.diff(line_offsets)
+        hashes = hashes_of(words.vocabulary)
+        keys = commonness.value[hashes % len(commonness.value)].astype(np.uint64) << 56 | hashes >> 32
+        order = np.argsort(keys)
+
+        # One sort of (line, rank) pairs orders every line's words and brings their repeats together.
+        pairs = np.sort(np.repeat(np.arange(len(lines)) << 32, np.diff(words.offsets)) | np.argsort(order)[words.codes])
+        pairs = pairs[np.diff(pairs, prepend=-1) != 0]
+        bounds, ranks = pairs.searchsorted(np.arange(len(lines) + 1) << 32), pairs & 0xFFFFFFFF
+        sizes = np.diff(bounds)
+        lengths = np.minimum(sizes, sizes * (level.denominator - level.numerator) // level.denominator + 1)
+        digests = np.frombuffer(b"".join(map(xxhash.xxh128_digest, lines.cast(pa.binary()).to_pylist())), np.int64)
+        columns = {
+            "doc_id": np.repeat(batch["doc_id"].to_numpy(), line_counts),
+            "line_no": ranges(np.zeros_like(line_counts), line_counts).astype(np.int32),
+            "size": sizes.astype(np.int32),
+            "prefix": nest(keys[order][ranks[ranges(bounds[:-1], lengths)]].view(np.int64), offsets_of(lengths)),
+            "digest_0": digests[0::2],
+            "digest_1": digests[1::2],
+        }
+        yield pa.record_batch(columns | dict(zip(BITMAP, _bitmaps(hashes[order], ranks, bounds), strict=True)))
+
+
+def _bitmaps(hashes: np.ndarray, ranks: np.ndarray, bounds: np.ndarray) -> Iterator[np.ndarray]:
+    flips = (np.uint64(1) << (hashes & 63)).view(np.int64)
+    for quarter in range(len(BITMAP)):
+        own = flips * (hashes & 192 == 64 * quarter) if quarter else flips
+        bits = np.bitwise_xor.reduceat(np.append(own.take(ranks), 0), bounds[:-1])
+        yield bits * (np.diff(bounds) > (NARROW_WORDS if quarter else 0))
+
+
+def _pack_ranges(batches: Iterator[pa.RecordBatch], count: int) -> Iterator[pa.RecordBatch]:
+    for some in batched(batches, _BATCHES_PER_PACK):
+        rows = pa.concat_batches(some)
+        targets = (rows["token"].to_numpy() & 0xFFFFFFFF) % count
+        order = np.argsort(targets)
+        entries = np.rec.fromarrays([rows[name].to_numpy().take(order) for name in _ENTRY.names], dtype=_ENTRY)
+        numbers, firsts = np.unique(targets[order], return_index=True)
+        yield pa.record_batch({"range": numbers, "entries": pack(entries, np.append(firsts, len(entries)))})
+
+
+def _suspects(entries: np.ndarray, level: Fraction) -> np.ndarray:
+    """Each entry steps back through the earlier holders of its word until one passes the filters."""
+    entries = entries.take(np.lexsort([entries["line_no"], entries["doc_id"], entries["token"]]))
+    tokens, sizes, longest = (entries[name].astype(np.int64) for name in ("token", "size", "longest_match"))
+    bitmaps, is_first = np.stack([entries[name] for name in BITMAP]), np.diff(tokens, prepend=-1) != 0
+    found = np.zeros(len(entries), bool)
+    later, back = np.flatnonzero(~is_first), 1
+    while len(later):
+        earlier = later - back
+        a = later[(sizes.take(earlier) <= longest.take(later)) & (sizes.take(later) <= longest.take(earlier))]
+        flipped = bitmaps.take(a, axis=1) ^ bitmaps.take(a - back, axis=1)
+        counts = np.bitwise_count(np.vstack([flipped, np.bitwise_xor.reduce(flipped)]).view(np.uint64))
+        size, other = sizes.take(a), sizes.take(a - back)
+        differing = np.where(np.minimum(size, other) > NARROW_WORDS, counts[1:].sum(axis=0, dtype=int), counts[0])
+        allowed = (size + other) * (level.denominator - level.numerator) // (level.denominator + level.numerator)
+        found[a[differing <= allowed]] = True
+        later, back = later[~(found.take(later) | is_first.take(earlier))], back + 1
+    return entries[found]

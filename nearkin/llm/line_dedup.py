@@ -1,4 +1,4 @@
-"""Remove the lines that resemble an earlier one, by an exact set-similarity join in DataFrame functions alone.
+"""Remove the lines that resemble an earlier one, by an exact set-similarity join.
 
 A line is the set of its lower-case words, ordered from rare to common. Similar sets share a word in their
 short prefixes, so only prefixes are joined, under the length and positional filters of Xiao et al. (2008)
@@ -6,6 +6,9 @@ and the bitmap filter of Sandes et al. (2020). What passes is verified on the wo
 
 One earlier match settles a line, so a family of near copies is never paired in full. Each line first looks
 under one of its prefix words and stops at a match; only those left unmatched meet all their candidates.
+
+With ``native``, the whole join is made of DataFrame functions and needs no Python on the executors. Without it,
+the two heaviest steps run on Arrow batches, which gives the same result for less processor time.
 """
 
 from __future__ import annotations
@@ -16,7 +19,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from nearkin.llm import line_arrays
 from nearkin.llm.dataflow import attach, one_row_per_id, stored, stored_result
+from nearkin.llm.line_arrays import BITMAP, NARROW_WORDS
 from nearkin.operators.skew import hot_keys, pairs_across
 
 # Words are counted in this many hash buckets. Any order gives the same result; that of rarity gives it sooner.
@@ -25,30 +30,27 @@ RARITY_BUCKETS = 1 << 20
 # The holders of a prefix word are dealt out to stripes of about this many lines.
 STRIPE_LINES = 1 << 10
 
-# Lines with more words than this get a bitmap of 256 bits, since 64 would be saturated.
-_NARROW_WORDS = 64
-_QUARTERS = (1, 2, 3)
-
 _LINE = ["doc_id", "line_no"]
 _DIGEST = ["digest_0", "digest_1"]
 
 
-def repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
+def repeated_lines(docs: DataFrame, threshold: float = 0.8, native: bool = False) -> DataFrame:
     """``(doc_id, line_no)`` of the lines that have an earlier match, for documents with unique, non-null ids."""
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be in (0, 1]")
     level = Fraction(threshold).limit_denominator(10**6)
-    lines = stored(_described_lines(docs, level), dictionaries=False).where("size > 0")
+    describe = _described_lines if native else line_arrays.described_lines
+    lines = stored(describe(docs, level, RARITY_BUCKETS), dictionaries=False).where("size > 0")
     copies = stored(_later_copies(lines))
     entries = _prefix_entries(attach(lines, copies, _LINE, "left_anti"), level)
     crowded = hot_keys(entries, ["token"], STRIPE_LINES)
-    suspects = stored(_suspects(entries, crowded, level))
+    suspects = stored(_suspects(entries, crowded, level, native))
     settled = _first_matches(docs, _striped(suspects, crowded), _striped(entries, crowded), level)
     unsettled = stored(attach(suspects, settled, _LINE, "left_anti"))
     return copies.union(settled).union(_all_matches(docs, unsettled, entries, level))
 
 
-def remove_repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, threshold: float = 0.8, native: bool = False) -> DataFrame:
     """``(doc_id, text, n_lines, removed_lines)``: each text without the lines that match an earlier one.
 
     Lines end at line feeds and are numbered from 0; they are ordered by document id, then by number. Two
@@ -58,15 +60,15 @@ def remove_repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     A null text is empty. Rows without an id are left out, and rows that share one count once, with their
     greatest text. Other columns are ignored; no rows give no rows.
     """
-    return _rewritten(docs.select("doc_id", "text"), threshold).drop("row")
+    return _rewritten(docs.select("doc_id", "text"), threshold, native).drop("row")
 
 
-def drop_repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, threshold: float = 0.8, native: bool = False) -> DataFrame:
     """The documents with all their columns and the texts of :func:`remove_repeated_lines`.
 
     A document that loses no line is unchanged, even if its text is null. One that loses all its words goes.
     """
-    rewritten = _rewritten(docs, threshold)
+    rewritten = _rewritten(docs, threshold, native)
     unchanged = F.size("removed_lines") == 0
     text = F.when(unchanged, F.col("row.text")).otherwise(F.col("text"))
     remaining = rewritten.where(unchanged | F.col("text").rlike(r"\S"))
@@ -83,10 +85,14 @@ def _split(line: Column | str) -> Column:
     return F.split(spaced, " ")
 
 
-def _rewritten(docs: DataFrame, threshold: float) -> DataFrame:
+def _rewritten(docs: DataFrame, threshold: float, native: bool) -> DataFrame:
     docs = one_row_per_id(docs)
-    texts, numbers = docs.select("doc_id", "text"), F.sort_array(F.collect_list("line_no")).alias("removed_lines")
-    removed = stored_result(docs.sparkSession, lambda: repeated_lines(texts, threshold).groupBy("doc_id").agg(numbers))
+
+    def removals() -> DataFrame:
+        repeated = repeated_lines(docs.select("doc_id", "text"), threshold, native)
+        return repeated.groupBy("doc_id").agg(F.sort_array(F.collect_list("line_no")).alias("removed_lines"))
+
+    removed = stored_result(docs.sparkSession, removals)
     joined = attach(docs.select("doc_id", F.struct("*").alias("row")), removed, "doc_id", "left")
     split = joined.withColumn("text", F.col("row.text")).select(
         "doc_id", "row", _lines().alias("lines"), F.coalesce("removed_lines", F.array()).alias("removed_lines")
@@ -97,18 +103,18 @@ def _rewritten(docs: DataFrame, threshold: float) -> DataFrame:
     return split.select("doc_id", text.alias("text"), F.size("lines").alias("n_lines"), "removed_lines", "row")
 
 
-def _commonness(docs: DataFrame) -> Column:
+def _commonness(docs: DataFrame, buckets: int) -> Column:
     """An array with a byte for each bucket of words, which grows with the logarithm of their count in all texts."""
     spaced = F.replace(F.lower(F.coalesce("text", F.lit(""))), F.lit("\n"), F.lit(" "))
     words = docs.select(F.explode_outer(F.split(spaced, " ")).alias("word"))
-    counts = words.groupBy(F.xxhash64("word").bitwiseAND(RARITY_BUCKETS - 1).alias("id")).count()
-    unused = docs.sparkSession.range(RARITY_BUCKETS).withColumn("count", F.lit(1))
+    counts = words.groupBy(F.xxhash64("word").bitwiseAND(buckets - 1).alias("id")).count()
+    unused = docs.sparkSession.range(buckets).withColumn("count", F.lit(1))
     buckets = counts.union(unused).groupBy("id").agg(F.floor(2 * F.log2(F.sum("count"))).alias("level"))
     in_order = F.sort_array(F.collect_list(F.col("id") * 128 + F.col("level")))
     return stored(buckets.agg(F.transform(in_order, lambda x: (x % 128).cast("tinyint")).alias("levels"))).scalar()
 
 
-def _described_lines(docs: DataFrame, level: Fraction) -> DataFrame:
+def _described_lines(docs: DataFrame, level: Fraction, buckets: int) -> DataFrame:
     """Each line with a 128-bit digest, its number of distinct words, the rarest of them and a bitmap of all.
 
     Every word flips one of 256 bits, so two sets differ in at least as many words as bits. ``bits`` has the four
@@ -122,17 +128,17 @@ def _described_lines(docs: DataFrame, level: Fraction) -> DataFrame:
         # The generator ends this projection, or the array of all buckets would be copied into each of its rows.
         F.explode_outer(F.array("distinct")).alias("hashes"),
     )
-    key = f"(bigint(get(commonness, int(hash & {RARITY_BUCKETS - 1}))) << 56) | (hash >>> 32)"
+    key = f"(bigint(get(commonness, int(hash & {buckets - 1}))) << 56) | (hash >>> 32)"
     keys = f"sort_array(transform(hashes, hash -> coalesce({key}, 0L)))"
     length = f"int(size(hashes) * {level.denominator - level.numerator}L div {level.denominator}) + 1"
     flip = "aggregate({}, 0L, (bits, hash) -> bits ^ (1L << int(hash & 63)))"
-    quarters = {n: flip.format(f"filter(hashes, hash -> hash & 192 = {64 * n})") for n in _QUARTERS}
-    return lines.withColumn("commonness", _commonness(docs)).selectExpr(
+    quarters = {n: flip.format(f"filter(hashes, hash -> hash & 192 = {64 * n})") for n in (1, 2, 3)}
+    return lines.withColumn("commonness", _commonness(docs, buckets)).selectExpr(
         *_LINE,
         *_DIGEST,
         "size(hashes) AS size",
         f"{flip.format('hashes')} AS bits",
-        *(f"if(size(hashes) > {_NARROW_WORDS}, {bits}, NULL) AS bits_{n}" for n, bits in quarters.items()),
+        *(f"if(size(hashes) > {NARROW_WORDS}, {bits}, 0L) AS {BITMAP[n]}" for n, bits in quarters.items()),
         f"slice({keys}, 1, {length}) AS prefix",
     )
 
@@ -153,14 +159,17 @@ def _prefix_entries(lines: DataFrame, level: Fraction) -> DataFrame:
     return entries.withColumn("longest_match", longest).drop("prefix", "position", *_DIGEST)
 
 
-def _suspects(entries: DataFrame, crowded: DataFrame | None, level: Fraction) -> DataFrame:
-    """The prefix entries that may lead to an earlier match.
+def _suspects(entries: DataFrame, crowded: DataFrame | None, level: Fraction, native: bool) -> DataFrame:
+    """The prefix entries that may lead to an earlier match. Those of crowded words are suspect without a test."""
+    screen = _with_plausible_partner if native else line_arrays.with_plausible_partner
+    if crowded is None:
+        return screen(entries, level)
+    sparse, dense = (entries.join(crowded, "token", how) for how in ("left_anti", "left_semi"))
+    return screen(sparse, level).unionByName(dense)
 
-    The semi join stops at an entry's first plausible partner. The entries of crowded words skip it.
-    """
-    sparse = entries if crowded is None else entries.join(crowded, "token", "left_anti")
-    suspects = sparse.alias("a").join(sparse.alias("b").hint("merge"), _plausible(level), "left_semi")
-    return suspects if crowded is None else suspects.unionByName(entries.join(crowded, "token", "left_semi"))
+
+def _with_plausible_partner(entries: DataFrame, level: Fraction) -> DataFrame:
+    return entries.alias("a").join(entries.alias("b").hint("merge"), _plausible(level), "left_semi")
 
 
 def _striped(entries: DataFrame, crowded: DataFrame | None) -> DataFrame:
@@ -200,13 +209,13 @@ def _all_matches(docs: DataFrame, suspects: DataFrame, entries: DataFrame, level
 
 def _plausible(level: Fraction) -> Column:
     """Whether the entry ``b`` is of an earlier line than ``a``, and they may match if this is their first word."""
-    folded, *quarters = (f"a.{name} ^ b.{name}" for name in ("bits", *(f"bits_{n}" for n in _QUARTERS)))
+    folded, *quarters = (f"a.{name} ^ b.{name}" for name in BITMAP)
     wide = " + ".join(f"bit_count({bits})" for bits in (" ^ ".join([folded, *quarters]), *quarters))
     allowed = f"{level.denominator - level.numerator}L * (a.size + b.size) div {level.denominator + level.numerator}"
     return F.expr(
         "a.token = b.token AND b.size <= a.longest_match AND a.size <= b.longest_match"
         " AND (b.doc_id < a.doc_id OR b.doc_id = a.doc_id AND b.line_no < a.line_no)"
-        f" AND coalesce({wide}, bit_count({folded})) <= {allowed}"
+        f" AND if(least(a.size, b.size) > {NARROW_WORDS}, {wide}, bit_count({folded})) <= {allowed}"
     )
 
 
@@ -223,4 +232,5 @@ def _word_sets(docs: DataFrame, lines: DataFrame) -> DataFrame:
     split = wanted.select("doc_id", "wanted", F.explode_outer(F.array(_lines())).alias("lines"))
     picked = F.transform("wanted", lambda n: F.struct(n.alias("line_no"), F.col("lines")[n].alias("line")))
     words = F.array_except(_split("line"), F.array(F.lit(""))).alias("words")
-    return stored(split.select("doc_id", F.inline_outer(picked)).select(*_LINE, words)).hint("merge")
+    sets = split.select("doc_id", F.inline_outer(picked)).select(*_LINE, words)
+    return stored(sets, dictionaries=False).hint("merge")

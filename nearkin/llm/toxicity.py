@@ -13,11 +13,10 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nearkin.llm.batches import BATCH_BYTES, Words, offsets_of, plain_words, run_sums, slices, small_batches
+from nearkin.llm.batches import BATCH_BYTES, Words, hashes_of, offsets_of, plain_words, run_sums, slices, small_batches
 from nearkin.llm.dataflow import attach, document_texts, one_row_per_id, ship, stored
 from nearkin.llm.kneser_ney import Order, continuation_counts, estimate, key_names, ngram_keys, probabilities
 from nearkin.scratch import scratch_scope
@@ -126,9 +125,7 @@ def _ended_words(texts: pa.Array) -> tuple[Words, np.ndarray]:
     words = plain_words(texts)
     vocabulary = pa.concat_arrays([words.vocabulary, pa.array([""], words.vocabulary.type)])
     codes = np.insert(words.codes, words.offsets[1:], len(vocabulary) - 1)
-    spellings = vocabulary.cast(pa.binary()).to_numpy(zero_copy_only=False)
-    symbols = np.fromiter(map(xxhash.xxh64_intdigest, spellings), np.uint64)
-    return Words(vocabulary, codes, words.offsets + np.arange(len(words.offsets))), symbols
+    return Words(vocabulary, codes, words.offsets + np.arange(len(words.offsets))), hashes_of(vocabulary)
 
 
 def _ended_letters(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:

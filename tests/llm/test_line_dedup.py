@@ -35,8 +35,9 @@ def tables(monkeypatch):
     return seen
 
 
+@pytest.mark.parametrize("native", [False, True], ids=["arrays", "native"])
 @pytest.mark.parametrize(("threshold", "at_scale"), [(0.8, False), (0.8, True), (0.55, False), (1.0, False)])
-def test_removed_lines_equal_brute_force(documents, monkeypatch, tables, threshold, at_scale):
+def test_removed_lines_equal_brute_force(documents, monkeypatch, tables, threshold, at_scale, native):
     if at_scale:
         monkeypatch.setattr(dataflow, "BROADCAST_BYTES", 0)
         monkeypatch.setattr(line_dedup, "STRIPE_LINES", 8)
@@ -50,8 +51,9 @@ def test_removed_lines_equal_brute_force(documents, monkeypatch, tables, thresho
         lines.append(rng.choice([" ", "\t "]).join(rng.sample(words, len(words))))
     rng.shuffle(lines)
     texts = dict(enumerate([*AWKWARD_TEXTS, *("\n".join(lines[i : i + 6]) for i in range(0, len(lines), 6))], -20))
-    assert by_id(remove_repeated_lines(documents(texts), threshold)) == plain_dedup(texts, threshold)
-    assert not any(node in plan for plan, _ in tables for node in ("Python", "InArrow", "Cartesian", "NestedLoop"))
+    assert by_id(remove_repeated_lines(documents(texts), threshold, native)) == plain_dedup(texts, threshold)
+    assert not any(node in plan for plan, _ in tables for node in ("Python", "Cartesian", "NestedLoop"))
+    assert any("InArrow" in plan for plan, _ in tables) != native
 
 
 def test_a_match_counts_at_the_threshold_and_even_if_it_is_removed_itself(documents, tables):
