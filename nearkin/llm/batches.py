@@ -37,8 +37,14 @@ def slices(column: pa.Array, size: int = BATCH_BYTES) -> Iterator[slice]:
 
 
 def small_batches(batches: Iterable[pa.RecordBatch], column: str, size: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
-    """The same rows in non-empty batches, cut by :func:`slices` of ``column``."""
-    return (batch[run] for batch in batches for run in slices(batch[column], size))
+    """The same rows in non-empty batches, cut by :func:`slices` of ``column``.
+
+    After the last one, freed memory goes back to the system, since a worker may then lie idle for long.
+    """
+    for batch in batches:
+        yield from (batch[run] for run in slices(batch[column], size))
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:

@@ -21,14 +21,14 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.decoders import Decoder
 
-from nearkin.llm.batches import nest, offsets_of, rows_in, small_batches, unnest, unpack
+from nearkin.llm.batches import BATCH_BYTES, nest, offsets_of, rows_in, small_batches, unnest, unpack
 from nearkin.llm.dataflow import document_texts, most_frequent, ship, stored, stored_result
 from nearkin.llm.subwords import ID_TYPE, encode_words, is_byte_level, load_tokenizer
 
 FREQUENT_WORDS = 1 << 19
 
-# A task handles about this many words, bytes of packed ranks, or ids at a time.
-_BATCH_SIZE = 1 << 19
+# A task unpacks about this many bytes of ranks at a time, which give five times as many bytes of ids.
+_PACKED_BYTES = 1 << 19
 
 
 def encode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -40,8 +40,9 @@ def encode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """
     spark = docs.sparkSession
     tokenizer = load_tokenizer(tokenizer_file)
-    split = document_texts(docs).select("doc_id", _split(tokenizer).alias("words"))
-    counts = split.select(F.explode_outer("words").alias("word")).groupBy("word").count()
+    texts, (as_array, for_tasks) = document_texts(docs), _split(tokenizer)
+    split = texts.select("doc_id", for_tasks.alias("words"))
+    counts = texts.select(F.explode_outer(as_array).alias("word")).groupBy("word").count()
     tokenize = partial(_encode_distinct, tokenizer=ship(spark, tokenizer))
     words = stored(counts.mapInArrow(tokenize, "word string, count bigint, ids binary"))
     frequent = most_frequent(words, FREQUENT_WORDS).toArrow().sort_by([("count", "descending")])
@@ -80,14 +81,18 @@ def _ids_by_position(placed: DataFrame, words: DataFrame) -> DataFrame:
     return joined.repartition("doc_id").groupBy("doc_id").agg(in_order.alias("rare"))
 
 
-def _split(tokenizer: Tokenizer) -> Column:
-    """Cut a text at places that no token spans, into at least one word."""
+def _split(tokenizer: Tokenizer) -> tuple[Column, Column]:
+    """A text cut at places that no token spans, into at least one word: as an array, and in the form for tasks.
+
+    Words that hold no space reach a task much faster as one string with a space between them.
+    """
     if is_byte_level(tokenizer):
-        return F.split("text", "(?<=[!-~])(?= )")
+        return (F.split("text", "(?<=[!-~])(?= )"),) * 2
     whole = tokenizer.encode(" a\t\n\x0b\x0c\r b c ", add_special_tokens=False)
     if whole.ids != tokenizer.encode(list("abc"), is_pretokenized=True, add_special_tokens=False).ids:
         raise ValueError("the tokenizer neither is byte-level nor drops white space")
-    return F.split(F.replace("text", F.lit("\n"), F.lit(" ")), " ")
+    spaced = F.replace("text", F.lit("\n"), F.lit(" "))
+    return F.split(spaced, " "), spaced
 
 
 def _encode_distinct(batches: Iterator[pa.RecordBatch], tokenizer: Broadcast) -> Iterator[pa.RecordBatch]:
@@ -97,8 +102,9 @@ def _encode_distinct(batches: Iterator[pa.RecordBatch], tokenizer: Broadcast) ->
 
 def _ranked(batches: Iterator[pa.RecordBatch], frequent: Broadcast) -> Iterator[tuple]:
     """Document ids, their words, each word's rank from 1 or else 0, and the offsets of the documents."""
-    for batch in small_batches(batches, "words", 2 * _BATCH_SIZE):
-        words, offsets = unnest(batch["words"])
+    for batch in small_batches(batches, "words", 2 * BATCH_BYTES):
+        column = batch["words"]
+        words, offsets = unnest(column if pa.types.is_list(column.type) else pc.split_pattern(column, " "))
         distinct = words.dictionary_encode()
         ranks = rows_in(frequent.value, distinct.dictionary) + 1
         yield batch["doc_id"], words, ranks[distinct.indices.to_numpy()], offsets
@@ -123,7 +129,7 @@ def _pack_ranks(batches: Iterator[pa.RecordBatch], frequent: Broadcast) -> Itera
 
 def _fill_gaps(batches: Iterator[pa.RecordBatch], frequent: Broadcast) -> Iterator[pa.RecordBatch]:
     decompress = zstandard.ZstdDecompressor().decompress
-    for batch in small_batches(batches, "ranks", _BATCH_SIZE):
+    for batch in small_batches(batches, "ranks", _PACKED_BYTES):
         planes = [np.frombuffer(decompress(packed), np.uint8).reshape(4, -1) for packed in batch["ranks"].to_pylist()]
         entries = np.hstack(planes).T.ravel().view(np.int32) - 1
         rare = unnest(batch["rare"])[0]

@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 import pickle
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from typing import Any
 
 from pyspark import Broadcast, cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nearkin.scratch import scratch_folder, scratch_scope
@@ -20,11 +19,8 @@ _ROW_OVERHEAD = 32
 # Longer words never count as frequent, so that a bound on the number of words is also one on their bytes.
 _LONGEST_FREQUENT_WORD = 48
 
-# While a table is computed, tasks get their rows in modest batches, and shuffle files are released at once.
-_SETTINGS = {
-    "spark.sql.execution.arrow.maxBytesPerBatch": "12m",
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-}
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def stored(df: DataFrame, dictionaries: bool = True) -> DataFrame:
@@ -71,10 +67,14 @@ def one_row_per_id(rows: DataFrame, id_column: str = "doc_id", content: str = "t
     return whole.groupBy(id_column).agg(greatest.alias("row")).select("row.*")
 
 
-def document_texts(docs: DataFrame, *more: Column) -> DataFrame:
-    """``(doc_id, text, *more)`` with unique ids and no null id or text."""
-    text = F.coalesce("text", F.lit("")).alias("text")
-    return one_row_per_id(docs.select(F.col("doc_id").cast("bigint"), text, *more))
+def document_texts(docs: DataFrame) -> DataFrame:
+    """``(doc_id, text)`` with unique ids and no null id or text, for tasks that read them through Arrow.
+
+    Unless the session has a limit of its own, Arrow batches are limited to 12 MB from here on. Spark's default
+    is five times that, and both the JVM and the Python worker hold several copies of a batch.
+    """
+    _set_default(docs.sparkSession, _ARROW_BATCH_BYTES, "12m")
+    return one_row_per_id(docs.select(F.col("doc_id").cast("bigint"), F.coalesce("text", F.lit("")).alias("text")))
 
 
 def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
@@ -97,20 +97,18 @@ def most_frequent(words: DataFrame, limit: int) -> DataFrame:
 
 
 def _write(df: DataFrame, path: str, dictionaries: bool) -> DataFrame:
-    options = {"parquet.block.size": 1 << 23, "parquet.enable.dictionary": dictionaries}
-    with _lean_settings(df.sparkSession):
+    """The shuffle files that led to the table can be as large as a corpus, so they are released at once."""
+    spark, options = df.sparkSession, {"parquet.block.size": 1 << 23, "parquet.enable.dictionary": dictionaries}
+    was_unset = _set_default(spark, _SHUFFLE_CLEANUP, "true")
+    try:
         df.write.options(**options).parquet(path, compression="zstd")
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    finally:
+        if was_unset:
+            spark.conf.unset(_SHUFFLE_CLEANUP)
+    return spark.read.schema(df.schema).parquet(path)
 
 
-@contextmanager
-def _lean_settings(spark: SparkSession) -> Iterator[None]:
-    """Apply those of :data:`_SETTINGS` that neither the session's owner nor a concurrent step has set."""
-    unset = [name for name in _SETTINGS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, _SETTINGS[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+def _set_default(spark: SparkSession, name: str, value: str) -> bool:
+    if unset := spark.conf.get(name, None) is None:
+        spark.conf.set(name, value)
+    return unset

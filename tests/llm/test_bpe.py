@@ -38,7 +38,7 @@ def test_a_tokenizer_whose_tokens_may_span_words_is_refused(documents, tmp_path)
 
 def test_odd_rows_and_empty_tables(spark, monkeypatch):
     monkeypatch.setattr(bpe, "FREQUENT_WORDS", 500)
-    monkeypatch.setattr(bpe, "_BATCH_SIZE", 10)
+    monkeypatch.setattr(bpe, "_PACKED_BYTES", 10)
     file = tokenizer_path("word_bpe_49k.json")
     docs, texts = odd_documents(spark)
     assert_like_the_tokenizer(docs, texts, file)
