@@ -89,7 +89,8 @@ def test_batched_scores_equal_scoring_token_by_token(documents, tokenizer_file,
 
 def test_the_probabilities_of_all_next_tokens_sum_to_one(model):
     forward = Forward(model.shape.weights(model.parameters), np.array([[0, 3, 2]]))
-    symbols = (forward.odds / forward.odds_total)[model.class_of_symbol, -1] * np.exp(model.symbol_share[2])
+    classes = [forward.log_probabilities(np.full((1, 3), wanted))[0, -1] for wanted in model.class_of_symbol]
+    symbols = np.exp(classes + model.symbol_share[2])
     assert symbols[0] + symbols[model.symbol_of_id] @ np.exp(model.id_share) == pytest.approx(1, abs=1e-5)
 
 

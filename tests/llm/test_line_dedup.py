@@ -23,12 +23,13 @@ def plain_dedup(texts, threshold=0.8):
 
 @pytest.fixture
 def tables(monkeypatch):
-    """The plan and result of every table that the operator stores."""
+    """The plan of every table that the operator stores, and the number of pairs of lines in it."""
     seen = []
 
     def record(df, **options):
-        seen.append((df._jdf.queryExecution().sparkPlan().toString(), dataflow.stored(df, **options)))
-        return seen[-1][1]
+        table = dataflow.stored(df, **options)
+        seen.append((df._jdf.queryExecution().sparkPlan().toString(), table.count() if "line_b" in df.columns else 0))
+        return table
 
     monkeypatch.setattr(line_dedup, "RARITY_BUCKETS", 1 << 12)
     monkeypatch.setattr(line_dedup, "stored", record)
@@ -65,7 +66,7 @@ def test_a_flood_of_near_copies_is_not_paired_in_full(documents, tables):
     template = [f"fixed{i}" for i in range(30)]
     texts = [" ".join([*template[: i % 30], word(i // 4), *template[i % 30 + 1 :]]) for i in range(4000)]
     assert remove_repeated_lines(documents(texts)).where("text != ''").select("doc_id").collect() == [(0,)]
-    assert sum(table.count() for _, table in tables if "line_b" in table.columns) < 8 * len(texts)
+    assert sum(pairs for _, pairs in tables) < 8 * len(texts)
 
 
 def test_odd_rows_and_empty_tables(spark, documents, tables):
