@@ -69,14 +69,21 @@ def session_conf(spark, conf):
 
 @contextmanager
 def losing_shuffle_output(spark, losses=12, every_seconds=2.5):
-    """Make Spark forget all shuffle output again and again, as it does when an executor is lost."""
+    """Make Spark forget all shuffle output, as it does when an executor is lost, until stages had to be retried.
+
+    Spark remembers only its latest jobs, so the retries are looked for right after the losses.
+    """
     tracker = spark.sparkContext._jsc.sc().env().mapOutputTracker()
     finished = Event()
 
     def lose():
-        for _ in range(losses):
-            if not finished.wait(every_seconds):
-                tracker.removeOutputsOnExecutor(spark.conf.get("spark.executor.id"))
+        lost = 0
+        while not finished.wait(every_seconds):
+            if lost >= losses and retried_stages(spark):
+                return True
+            tracker.removeOutputsOnExecutor(spark.conf.get("spark.executor.id"))
+            lost += 1
+        return retried_stages(spark) > 0
 
     with ThreadPoolExecutor(1) as pool:
         losing = pool.submit(lose)
@@ -84,7 +91,7 @@ def losing_shuffle_output(spark, losses=12, every_seconds=2.5):
             yield
         finally:
             finished.set()
-    losing.result()
+    assert losing.result()
 
 
 def retried_stages(spark):
@@ -109,7 +116,6 @@ def outcomes(spark, tmp_path_factory):
                 patch.setattr(module, name, limit)
         with losing_shuffle_output(spark):
             strained = run_all()
-    assert retried_stages(spark) > 0
     return usual, strained
 
 
