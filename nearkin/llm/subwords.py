@@ -4,14 +4,15 @@ from __future__ import annotations
 
 import os
 from collections.abc import Sequence
-from itertools import batched
+from functools import cached_property
+from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer, pre_tokenizers
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from nearkin.llm.batches import Words, offsets_of, pack, unnest, unpack
 
@@ -26,8 +27,22 @@ ID_TYPE = "<i4"
 CACHE_BYTES = 1 << 26
 
 _WORDS_PER_CALL = 512
+_WORDS_PER_MERGE = 128
 
-# In UTF-8, the last byte but one of every white-space character beyond ASCII is one of these.
+# Latin and Cyrillic characters that every version of Unicode counts as letters, and the byte pairs that end in one.
+_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x80), *range(0xC0, 0x180), *range(0x400, 0x460)])))
+_ENDS_IN_LETTER = np.isin(np.arange(1 << 16), [int.from_bytes(letter.encode()) for letter in _LETTERS]).reshape(256, -1)
+_ENDS_IN_LETTER |= _ENDS_IN_LETTER[0]
+
+# How a byte-level vocabulary writes each byte: a visible one as itself, the others in order from U+0100.
+_IS_HIDDEN = np.array([byte == ord(" ") or not chr(byte).isprintable() for byte in range(256)])
+_ALPHABET = np.where(_IS_HIDDEN, 0xFF + np.cumsum(_IS_HIDDEN), np.arange(256)).astype("<u2")
+
+# The null byte keeps words apart in a vocabulary that never merges it.
+_BARRIER = chr(_ALPHABET[0])
+
+# In UTF-8, the first byte and the last but one of every white-space character beyond ASCII are among these.
+_FIRST_OF_SPACE = np.isin(np.arange(256), [0xC2, 0xE1, 0xE2, 0xE3])
 _BEFORE_LAST_OF_SPACE = np.isin(np.arange(256), [0x80, 0x81, 0x9A, 0xC2])
 
 
@@ -84,10 +99,6 @@ class ByteLevelEncoder:
             raise ValueError("a byte-level tokenizer without a normalizer is needed")
         self.tokenizer = tokenizer
         self._known = pa.schema({"word": pa.string(), "ids": pa.binary()}).empty_table()
-        # A token is written with one character per byte; only added tokens are written as they are.
-        lengths = {number: len(token) for token, number in tokenizer.get_vocab().items()}
-        lengths |= {number: len(t.content.encode()) for number, t in tokenizer.get_added_tokens_decoder().items()}
-        self._token_bytes = np.array([lengths.get(number, 0) for number in range(max(lengths) + 1)])
 
     def encode_texts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of some non-null texts, and the offsets of each text's ids."""
@@ -115,27 +126,48 @@ class ByteLevelEncoder:
         ids, offsets = unpack(packed.take(entries).take(words.codes), ID_TYPE)
         return ids, offsets[words.offsets]
 
+    @cached_property
+    def _merger(self) -> Tokenizer | None:
+        """The tokenizer's merges without its splitting, if they treat a word between barriers as one on its own."""
+        model = self.tokenizer.model
+        if not isinstance(model, models.BPE):
+            return None
+        by_word = model.ignore_merges or model.continuing_subword_prefix or model.end_of_word_suffix
+        never_merged = [token for token in self.tokenizer.get_vocab(False) if _BARRIER in token] == [_BARRIER]
+        within_words = any(token.content.isalpha() for token in self.tokenizer.get_added_tokens_decoder().values())
+        return Tokenizer(model) if never_merged and not by_word and not within_words else None
+
     def _ask(self, words: pa.Array) -> pa.Table:
-        """Words that would be cut apart again are encoded as one text, which is quicker, and told apart by length."""
-        joinable = pc.and_(pc.starts_with(words, " "), pc.equal(pc.utf8_rtrim_whitespace(words), words))
-        data, bounds = unpack(words.filter(joinable), "u1")
-        texts = pack(data, np.append(bounds[::_WORDS_PER_CALL], len(data))).view(pa.string()).to_pylist()
-        encodings = (self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0] for text in texts)
+        """Splitting takes the tokenizer longer than merging, and a run of letters needs none."""
+        if self._merger is None:
+            return pa.table({"word": words, "ids": encode_words(self.tokenizer, words.to_pylist())})
+        unsplit = pc.match_substring_regex(words, f"^ ?[{_LETTERS}]+$")
+        packed = pc.replace_with_mask(words.cast(pa.binary()), unsplit, self._merge(words.filter(unsplit)))
+        others = encode_words(self.tokenizer, words.filter(pc.invert(unsplit)).to_pylist())
+        return pa.table({"word": words, "ids": pc.replace_with_mask(packed, pc.invert(unsplit), others)})
+
+    def _merge(self, words: pa.Array) -> pa.Array:
+        """The packed ids of runs of letters, which are merged many at a time with a barrier after each."""
+        data, bounds = unpack(words, "u1")
+        spelled = _ALPHABET[np.insert(data, bounds[1:], 0)].tobytes().decode("utf-16-le")
+        cuts = [*(bounds + np.arange(len(bounds)))[::_WORDS_PER_MERGE], len(spelled)]
+        encodings = (self._merger.encode_batch_fast([spelled[start:stop]])[0] for start, stop in pairwise(cuts))
         ids = np.concatenate([np.array(encoding.ids, ID_TYPE) for encoding in encodings])
-        joined = pack(ids, offsets_of(self._token_bytes[ids]).searchsorted(bounds))
-        others = encode_words(self.tokenizer, words.filter(pc.invert(joinable)).to_pylist())
-        packed = pc.replace_with_mask(words.cast(pa.binary()), joinable, joined)
-        return pa.table({"word": words, "ids": pc.replace_with_mask(packed, pc.invert(joinable), others)})
+        ends = np.flatnonzero(ids == self._merger.token_to_id(_BARRIER))
+        return pack(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends))))
 
 
 def _token_boundaries(data: np.ndarray) -> np.ndarray:
     """Places in UTF-8 text that no byte-level token spans.
 
-    These are a space or line feed after anything but white space, and a full stop or comma after a letter.
+    These are a space or line feed after anything but white space, the end of such a line feed unless white space
+    may follow, and a full stop or comma after a letter.
     """
     places = np.flatnonzero(data[2:] <= ord(".")) + 2
     here, last, before = data[places], data[places - 1], data[places - 2]
     after_print = (last > ord(" ")) & ~((last >= 0x80) & _BEFORE_LAST_OF_SPACE[before])
-    after_letter = (last >= ord("a")) & (last <= ord("z"))
-    spacing, stop = (here == ord(" ")) | (here == ord("\n")), (here == ord(".")) | (here == ord(","))
-    return places[spacing & after_print | stop & after_letter]
+    spaces, feeds = (places[after_print & (here == ord(space))] for space in " \n")
+    following = data.take(feeds + 1, mode="clip")
+    line_starts = feeds[(following > ord(" ")) & ~_FIRST_OF_SPACE[following]] + 1
+    stops = places[(here == ord(".")) | (here == ord(","))]
+    return np.concatenate([spaces, feeds, line_starts, stops[_ENDS_IN_LETTER[data[stops - 2], data[stops - 1]]]])

@@ -39,6 +39,23 @@ def test_encoding_by_words_equals_encoding_whole_texts(encoder, texts):
     assert found == [encoder.tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
 
 
+def assert_encodes_like(tokenizer, texts):
+    ids, offsets = ByteLevelEncoder(tokenizer).encode_texts(pa.array(texts))
+    found = [ids[offsets[i] : offsets[i + 1]].tolist() for i in range(len(texts))]
+    assert found == [encoding.ids for encoding in tokenizer.encode_batch(texts, add_special_tokens=False)]
+
+
+def test_every_character_is_encoded_alike_at_the_edges_of_words_and_lines(tokenizer_file):
+    texts = [f"ab\n{c}{c}ed a{c}.. {c},\n{c}\n\n{c} {c}'s\n" for c in map(chr, range(0x3100))]
+    assert_encodes_like(load_tokenizer(tokenizer_file), texts)
+
+
+def test_an_added_token_inside_a_word_is_respected(tokenizer_file):
+    tokenizer = load_tokenizer(tokenizer_file)
+    tokenizer.add_tokens(["kalomi"])
+    assert_encodes_like(tokenizer, ["ne kalomi rukalomisa"])
+
+
 def test_other_kinds_of_tokenizer_are_refused():
     with pytest.raises(ValueError, match="byte-level"):
         ByteLevelEncoder(load_tokenizer(tokenizer_path("word_bpe_49k.json")))
