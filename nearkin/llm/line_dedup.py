@@ -7,8 +7,8 @@ and the bitmap filter of Sandes et al. (2020). What passes is verified on the wo
 One earlier match settles a line, so a family of near copies is never paired in full. Each line first looks
 under one of its prefix words and stops at a match; only those left unmatched meet all their candidates.
 
-With ``native``, the whole join is made of DataFrame functions and needs no Python on the executors. Without it,
-the two heaviest steps run on Arrow batches, which gives the same result for less processor time.
+The whole join is made of DataFrame functions and needs no Python on the executors. With ``native=False``, the two
+heaviest steps run on Arrow batches instead, which gives the same result.
 """
 
 from __future__ import annotations
@@ -32,9 +32,10 @@ STRIPE_LINES = 1 << 10
 
 _LINE = ["doc_id", "line_no"]
 _DIGEST = ["digest_0", "digest_1"]
+_OTHER_SPACE = r"[\t\x0b\f\r]"
 
 
-def repeated_lines(docs: DataFrame, threshold: float = 0.8, native: bool = False) -> DataFrame:
+def repeated_lines(docs: DataFrame, threshold: float = 0.8, native: bool = True) -> DataFrame:
     """``(doc_id, line_no)`` of the lines that have an earlier match, for documents with unique, non-null ids."""
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be in (0, 1]")
@@ -50,7 +51,7 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8, native: bool = False
     return copies.union(settled).union(_all_matches(docs, unsettled, entries, level))
 
 
-def remove_repeated_lines(docs: DataFrame, threshold: float = 0.8, native: bool = False) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, threshold: float = 0.8, native: bool = True) -> DataFrame:
     """``(doc_id, text, n_lines, removed_lines)``: each text without the lines that match an earlier one.
 
     Lines end at line feeds and are numbered from 0; they are ordered by document id, then by number. Two
@@ -63,7 +64,7 @@ def remove_repeated_lines(docs: DataFrame, threshold: float = 0.8, native: bool
     return _rewritten(docs.select("doc_id", "text"), threshold, native).drop("row")
 
 
-def drop_repeated_lines(docs: DataFrame, threshold: float = 0.8, native: bool = False) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, threshold: float = 0.8, native: bool = True) -> DataFrame:
     """The documents with all their columns and the texts of :func:`remove_repeated_lines`.
 
     A document that loses no line is unchanged, even if its text is null. One that loses all its words goes.
@@ -79,10 +80,10 @@ def _lines() -> Column:
     return F.split(F.coalesce("text", F.lit("")), "\n")
 
 
-def _split(line: Column | str) -> Column:
-    """The words of a line, with empty ones where spaces adjoin. This takes a third of the time of a pattern."""
-    spaced = reduce(lambda text, space: F.replace(text, F.lit(space), F.lit(" ")), "\t\x0b\x0c\r", F.lower(line))
-    return F.split(spaced, " ")
+def _split(line: str) -> Column:
+    """The words of a line, with empty ones where spaces adjoin. A split at plain spaces is faster than by a pattern."""
+    spaced = F.when(F.col(line).rlike(_OTHER_SPACE), F.regexp_replace(line, _OTHER_SPACE, " ")).otherwise(F.col(line))
+    return F.split(F.lower(spaced), " ")
 
 
 def _rewritten(docs: DataFrame, threshold: float, native: bool) -> DataFrame:
@@ -115,11 +116,7 @@ def _commonness(docs: DataFrame, buckets: int) -> Column:
 
 
 def _described_lines(docs: DataFrame, level: Fraction, buckets: int) -> DataFrame:
-    """Each line with a 128-bit digest, its number of distinct words, the rarest of them and a bitmap of all.
-
-    Every word flips one of 256 bits, so two sets differ in at least as many words as bits. ``bits`` has the four
-    quarters folded into one, from which the first can be recovered.
-    """
+    """Each line with a 128-bit digest, its number of distinct words, the rarest of them and a bitmap of all."""
     lines = docs.select("doc_id", F.posexplode_outer(_lines()).alias("line_no", "line"))
     hashes = F.array_distinct(F.transform(_split("line"), lambda word: F.xxhash64(word)))
     lines = lines.withColumn("distinct", F.array_remove(hashes, F.xxhash64(F.lit("")))).select(
@@ -128,19 +125,35 @@ def _described_lines(docs: DataFrame, level: Fraction, buckets: int) -> DataFram
         # The generator ends this projection, or the array of all buckets would be copied into each of its rows.
         F.explode_outer(F.array("distinct")).alias("hashes"),
     )
-    key = f"(bigint(get(commonness, int(hash & {buckets - 1}))) << 56) | (hash >>> 32)"
+    key = f"(bigint(commonness[hash & {buckets - 1}]) << 56) | (hash >>> 32)"
     keys = f"sort_array(transform(hashes, hash -> coalesce({key}, 0L)))"
     length = f"int(size(hashes) * {level.denominator - level.numerator}L div {level.denominator}) + 1"
-    flip = "aggregate({}, 0L, (bits, hash) -> bits ^ (1L << int(hash & 63)))"
-    quarters = {n: flip.format(f"filter(hashes, hash -> hash & 192 = {64 * n})") for n in (1, 2, 3)}
-    return lines.withColumn("commonness", _commonness(docs, buckets)).selectExpr(
-        *_LINE,
-        *_DIGEST,
-        "size(hashes) AS size",
-        f"{flip.format('hashes')} AS bits",
-        *(f"if(size(hashes) > {NARROW_WORDS}, {bits}, 0L) AS {BITMAP[n]}" for n, bits in quarters.items()),
-        f"slice({keys}, 1, {length}) AS prefix",
+    described = lines.withColumn("commonness", _commonness(docs, buckets)).selectExpr(
+        *_LINE, *_DIGEST, "hashes", "size(hashes) AS size", f"slice({keys}, 1, {length}) AS prefix"
     )
+    return _with_bitmap(described)
+
+
+def _with_bitmap(lines: DataFrame) -> DataFrame:
+    """The lines with a bitmap in place of their ``hashes``.
+
+    Every word flips one of 256 bits, so two sets differ in at least as many words as bits. ``bits`` has the four
+    quarters folded into one, from which the first can be recovered. A narrow line keeps only that fold.
+    """
+    # Sorting marks in among the hashes cuts them into quarters, so that the slow lambda sees each hash only once.
+    marks, size = [F.lit(n << 62).cast("bigint") for n in (-1, 0, 1)], F.size("hashes")
+    marked, is_wide = F.concat("hashes", F.array(*marks)), size > NARROW_WORDS
+    places = (F.when(is_wide, F.array_position("marked", mark)).otherwise(size + n) for n, mark in enumerate(marks, 1))
+    lines = lines.withColumn("marked", F.when(is_wide, F.sort_array(marked)).otherwise(marked))
+    lines = lines.withColumn("cuts", F.array(F.lit(0), *places, size + len(BITMAP)).cast("array<int>"))
+
+    def flipped(n: int) -> Column:
+        quarter = f"slice(marked, cuts[{n}] + 1, cuts[{n + 1}] - cuts[{n}] - 1)"
+        return F.expr(f"aggregate({quarter}, 0L, (bits, hash) -> bits ^ (1L << int(hash & 63)))")
+
+    quarters = {BITMAP[n]: F.when(is_wide, flipped(n)).otherwise(0) for n in (1, 2, 3)}
+    folded = reduce(lambda bits, name: bits.bitwiseXOR(F.col(name)), quarters, flipped(0))
+    return lines.withColumns(quarters).withColumn("bits", folded).drop("hashes", "marked", "cuts")
 
 
 def _later_copies(lines: DataFrame) -> DataFrame:
