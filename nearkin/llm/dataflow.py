@@ -7,7 +7,7 @@ from collections.abc import Callable
 from typing import Any
 
 from pyspark import Broadcast, cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nearkin.scratch import scratch_folder, scratch_scope
@@ -38,7 +38,7 @@ def stored_result(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFr
         return _write(steps(), path, dictionaries=True)
 
 
-def attach(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
+def attach(rows: DataFrame, table: DataFrame, on: str | list[str] | Column, how: str = "inner") -> DataFrame:
     """Join large rows to a stored table: by broadcast if that is measured to be small, else by a shuffle.
 
     In the shuffle, adaptive execution splits the keys that are hot among ``rows``.

@@ -195,7 +195,12 @@ def _striped(entries: DataFrame, crowded: DataFrame | None) -> DataFrame:
 
 
 def _holders(entries: DataFrame, asking: DataFrame) -> DataFrame:
-    return attach(entries, stored(asking.select("token").distinct()), "token", "left_semi")
+    """The entries of the words asked about, without those too long, too short or too late for all lines that ask."""
+    bounds = asking.groupBy(F.col("token").alias("asked")).agg(
+        F.min("size").alias("shortest"), F.max("longest_match").alias("longest"), F.max("doc_id").alias("latest")
+    )
+    suits = F.expr("token = asked AND size <= longest AND shortest <= longest_match AND doc_id <= latest")
+    return attach(entries, stored(bounds), suits, "left_semi")
 
 
 def _first_matches(docs: DataFrame, suspects: DataFrame, entries: DataFrame, level: Fraction) -> DataFrame:
