@@ -37,12 +37,14 @@ def slices(column: pa.Array, size: int = BATCH_BYTES) -> Iterator[slice]:
 
 
 def small_batches(batches: Iterable[pa.RecordBatch], column: str, size: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
-    """The same rows in non-empty batches, cut by :func:`slices` of ``column``.
-
-    After the last one, freed memory goes back to the system, since a worker may then lie idle for long.
-    """
+    """The same rows in non-empty batches, cut by :func:`slices` of ``column``. Memory is released after the last."""
     for batch in batches:
         yield from (batch[run] for run in slices(batch[column], size))
+    release_memory()
+
+
+def release_memory() -> None:
+    """Give freed memory back to the system at the end of a task, since its worker may then lie idle for long."""
     pa.default_memory_pool().release_unused()
     pa.system_memory_pool().release_unused()
 

@@ -7,7 +7,7 @@ hot key, are broadcast and joined where the texts are read; the rare ones are sh
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 from itertools import pairwise
 
@@ -18,10 +18,21 @@ import zstandard
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 from tokenizers.decoders import Decoder
 
-from nearkin.llm.batches import BATCH_BYTES, nest, offsets_of, rows_in, small_batches, unnest, unpack
+from nearkin.llm.batches import (
+    BATCH_BYTES,
+    nest,
+    offsets_of,
+    pack,
+    release_memory,
+    rows_in,
+    small_batches,
+    unnest,
+    unpack,
+)
 from nearkin.llm.dataflow import document_texts, most_frequent, ship, stored, stored_result
 from nearkin.llm.subwords import ID_TYPE, encode_words, is_byte_level, load_tokenizer
 
@@ -31,12 +42,12 @@ FREQUENT_WORDS = 1 << 19
 _PACKED_BYTES = 1 << 19
 
 
-def encode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
+def encode(docs: DataFrame, tokenizer_file: str, with_bytes: bool = False) -> DataFrame:
     """``(doc_id, ids)``: what the tokenizer gives for each whole text, without added special tokens.
 
     The tokenizer has to be byte-level or to drop white space. A null or empty text has no ids. Rows without
     an id are left out, and rows that share one count once, with their greatest text. Other columns are
-    ignored; no rows give no rows.
+    ignored; no rows give no rows. ``with_bytes`` adds ``id_bytes``, the ids as little-endian 32-bit integers.
     """
     spark = docs.sparkSession
     tokenizer = load_tokenizer(tokenizer_file)
@@ -52,26 +63,31 @@ def encode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     fillings = stored_result(spark, lambda: _ids_by_position(placed, words))
     # A document meets its rare words as the compressed ranks of its frequent ones, with 0 for each gap.
     outlines = split.mapInArrow(partial(_pack_ranks, frequent=by_rank), "doc_id bigint, ranks binary")
-    fill = partial(_fill_gaps, frequent=ship(spark, frequent["ids"].combine_chunks()))
-    return outlines.join(fillings.hint("merge"), "doc_id", "left").mapInArrow(fill, "doc_id bigint, ids array<int>")
+    fill = partial(_fill_gaps, frequent=ship(spark, frequent["ids"].combine_chunks()), with_bytes=with_bytes)
+    columns = "doc_id bigint, ids array<int>" + (", id_bytes binary" if with_bytes else "")
+    return outlines.join(fillings.hint("merge"), "doc_id", "left").mapInArrow(fill, columns)
 
 
-def decode(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
-    """``(doc_id, text)``: what the tokenizer decodes from each ``(doc_id, ids)`` row, special tokens included.
+def decode(encoded: DataFrame, tokenizer_file: str, keep: Sequence[str] = ()) -> DataFrame:
+    """``(doc_id, *keep, text)``: what the tokenizer decodes from each ``(doc_id, ids)`` row, special tokens included.
 
     Every row gives one, whatever its id. Null and unknown ids are skipped, and a null list gives an empty text.
+    The columns named in ``keep`` are passed through, and others are ignored.
     """
     tokenizer = load_tokenizer(tokenizer_file)
     vocabulary = tokenizer.get_vocab()
     pieces = pa.table({"id": pa.array(vocabulary.values(), pa.int32()), "piece": list(vocabulary)})
-    # A document joins each of its ids once. Its first row, which has no id, carries their order.
+    # A document joins each of its ids once. Its first row, which has no id, carries their order and its columns.
     distinct = F.concat(F.array(F.lit(None)), F.array_distinct(F.coalesce("ids", F.array())))
-    rows = encoded.select("doc_id", "ids", F.posexplode_outer(distinct).alias("number", "id"))
-    document = F.when(F.col("number") == 0, F.coalesce("ids", F.array())).alias("ids")
-    rows = rows.select(F.col("doc_id").cast("bigint"), document, "id")
+    own = F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), *keep).alias("own")
+    rows = encoded.select(own, "ids").select("own", "ids", F.posexplode_outer(distinct).alias("number", "id"))
+    is_first = F.col("number") == 0
+    order = F.when(is_first, F.coalesce("ids", F.array())).alias("ids")
+    rows = rows.select(F.when(is_first, F.col("own")).alias("own"), order, "id")
     spelled = rows.join(F.broadcast(encoded.sparkSession.createDataFrame(pieces)), "id", "left")
     join_pieces = partial(_join_pieces, id_count=max(vocabulary.values()) + 1, decoder=tokenizer.decoder)
-    return spelled.mapInArrow(join_pieces, "doc_id bigint, text string")
+    columns = StructType([rows.schema["own"]]).add("text", "string")
+    return spelled.mapInArrow(join_pieces, columns).select("own.*", "text")
 
 
 def _ids_by_position(placed: DataFrame, words: DataFrame) -> DataFrame:
@@ -127,7 +143,7 @@ def _pack_ranks(batches: Iterator[pa.RecordBatch], frequent: Broadcast) -> Itera
         yield pa.record_batch({"doc_id": doc_ids, "ranks": packed})
 
 
-def _fill_gaps(batches: Iterator[pa.RecordBatch], frequent: Broadcast) -> Iterator[pa.RecordBatch]:
+def _fill_gaps(batches: Iterator[pa.RecordBatch], frequent: Broadcast, with_bytes: bool) -> Iterator[pa.RecordBatch]:
     decompress = zstandard.ZstdDecompressor().decompress
     for batch in small_batches(batches, "ranks", _PACKED_BYTES):
         planes = [np.frombuffer(decompress(packed), np.uint8).reshape(4, -1) for packed in batch["ranks"].to_pylist()]
@@ -136,7 +152,8 @@ def _fill_gaps(batches: Iterator[pa.RecordBatch], frequent: Broadcast) -> Iterat
         entries[entries < 0] = len(frequent.value) + np.arange(len(rare))
         ids, word_offsets = unpack(pa.concat_arrays([frequent.value, rare]).take(entries), ID_TYPE)
         offsets = word_offsets[offsets_of([document.shape[1] for document in planes])]
-        yield pa.record_batch({"doc_id": batch["doc_id"], "ids": nest(ids, offsets)})
+        filled = pa.record_batch({"doc_id": batch["doc_id"], "ids": nest(ids, offsets)})
+        yield filled.append_column("id_bytes", pack(ids, offsets)) if with_bytes else filled
 
 
 def _whole_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -169,4 +186,5 @@ def _join_pieces(batches: Iterator[pa.RecordBatch], id_count: int, decoder: Deco
             pieces, offsets = pieces.drop_null(), offsets_of(pieces.is_valid().to_numpy(zero_copy_only=False))[offsets]
         lists = nest(pieces, offsets)
         texts = pc.binary_join(lists, " ") if decoder is None else list(map(decoder.decode, lists.to_pylist()))
-        yield pa.record_batch({"doc_id": documents["doc_id"], "text": texts})
+        yield pa.record_batch({"own": documents["own"], "text": texts})
+    release_memory()

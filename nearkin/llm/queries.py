@@ -131,11 +131,10 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document and decode it again, with a digest of its ids and of the decoded text."""
     tokenizer_file = tokenizer_path(WORD_TOKENIZER)
-    encoded = bpe.encode(read_corpus_table(spark, data_dir, "documents"), tokenizer_file)
-    n_tokens = F.size("ids").cast("bigint")
-    ids = encoded.select("doc_id", n_tokens.alias("n_tokens"), F.sha2(packed_ids("ids"), 256).alias("ids_sha256"))
-    texts = bpe.decode(encoded, tokenizer_file).select("doc_id", F.sha2("text", 256).alias("decoded_sha256"))
-    return ids.join(texts.hint("merge"), "doc_id")
+    encoded = bpe.encode(read_corpus_table(spark, data_dir, "documents"), tokenizer_file, with_bytes=True)
+    digests = {"n_tokens": F.size("ids").cast("bigint"), "ids_sha256": F.sha2("id_bytes", 256)}
+    decoded = bpe.decode(encoded.withColumns(digests), tokenizer_file, keep=list(digests))
+    return decoded.select("doc_id", *digests, F.sha2("text", 256).alias("decoded_sha256"))
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

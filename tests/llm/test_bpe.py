@@ -1,3 +1,5 @@
+import struct
+
 import pytest
 from tokenizers import Tokenizer, models
 
@@ -30,6 +32,15 @@ def test_a_byte_level_tokenizer_gives_the_texts_back(documents, monkeypatch):
     assert assert_like_the_tokenizer(documents(texts), texts, tokenizer_path("byte_bpe_50k.json")) == texts
 
 
+def test_ids_come_as_bytes_too_and_columns_pass_through_decoding(documents):
+    file = tokenizer_path("word_bpe_49k.json")
+    tokenizer, texts = load_tokenizer(file), [None, prose(1, 30)]
+    encoded = bpe.encode(documents(texts), file, with_bytes=True).withColumnRenamed("id_bytes", "piece")
+    ids = [tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
+    expected = [(key, struct.pack(f"<{len(own)}I", *own), tokenizer.decode(own)) for key, own in enumerate(ids)]
+    assert sorted(bpe.decode(encoded, file, keep=["piece"]).collect()) == expected
+
+
 def test_a_tokenizer_whose_tokens_may_span_words_is_refused(documents, tmp_path):
     Tokenizer(models.BPE({"a": 0, "b": 1, "c": 2, " ": 3, "b ": 4}, [("b", " ")])).save(str(tmp_path / "own.json"))
     with pytest.raises(ValueError, match="white space"):
