@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,14 +13,16 @@ from nearkin.llm import (
     html_templates,
     language_model,
     line_dedup,
+    pieces,
     simhash,
     token_files,
     toxicity,
+    vector_codes,
     vector_search,
     warc,
     word_model,
 )
-from nearkin.llm.dataflow import stored
+from nearkin.llm.dataflow import attach, stored
 from nearkin.llm.subwords import BYTE_TOKENIZER, WORD_TOKENIZER, packed_ids, tokenizer_path
 from nearkin.llm.tables import read_corpus_table
 from nearkin.scratch import scratch_folder
@@ -143,6 +147,34 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return decontamination.find_leaks(docs, items)
 
 
+def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every document as SentencePiece ids and decode those, with a digest of the ids and of the decoded text."""
+    model_file = tokenizer_path(pieces.PIECE_MODEL)
+    encoded = stored(pieces.encode(read_corpus_table(spark, data_dir, "documents"), model_file))
+    return pieces.decode(encoded, model_file).select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(packed_ids("ids"), 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
+
+
+def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding in 16 bytes, with its error, that of all embeddings of its label, and the codebooks' digest."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    vector = vector_search.quantize(F.col("embedding"), 256).alias("vector")
+    vectors = vector_codes.usable_vectors(embeddings.select("vec_id", vector, "label"))
+    codebooks = vector_codes.fit_codebooks(vectors, parts=16, entries=64, iterations=2)
+    labels = vectors.select("vec_id", "label").hint("merge")
+    codes = stored(vector_codes.encode(vectors, codebooks).join(labels, "vec_id"))
+    label_error = F.coalesce(F.try_sum("error"), F.lit(vector_codes.LARGEST_ERROR)).alias("label_error")
+    totals = stored(codes.groupBy(F.col("label").alias("summed")).agg(label_error))
+    digest = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    return attach(codes, totals, F.expr("label <=> summed")).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
+
+
 def _in_fold(number: int) -> Column:
     """Whether a document lies in this one of five folds."""
     return F.crc32(F.col("doc_id").cast("string")) % 5 == number

@@ -2,21 +2,26 @@
 
 import hashlib
 import html
+import math
 import re
 import zlib
+from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 
 import duckdb
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+import sentencepiece
 
 from nearkin.llm import queries
+from nearkin.llm.pieces import PIECE_MODEL
 from nearkin.llm.subwords import BYTE_TOKENIZER, WORD_TOKENIZER, load_tokenizer, tokenizer_path
 from tests.brute_force import Store, canonical
 from tests.llm.test_language_model import plain_unigram_scores
 from tests.llm.test_simhash import plain_groups
 from tests.llm.test_token_files import expected_rows
+from tests.llm.test_vector_codes import plain_codes
 
 SCHEMAS = {
     queries.deduplicated_lines: "doc_id:bigint,text:string,n_lines:int,removed_lines:array<int>",
@@ -34,6 +39,8 @@ SCHEMAS = {
     ),
     queries.token_file_round_trip: "doc_id:bigint,start:bigint,n_tokens:bigint,ids_crc32:bigint",
     queries.benchmark_leaks: "doc_id:bigint,item_id:bigint,distance:int,start_word:int,end_word:int",
+    queries.piece_round_trip: "doc_id:bigint,n_tokens:bigint,ids_sha256:string,decoded_sha256:string",
+    queries.embedding_codes: "vec_id:bigint,code:string,error:bigint,label_error:bigint,codebooks_sha256:string",
 }
 
 
@@ -143,3 +150,24 @@ def test_every_verbatim_benchmark_item_is_found(result, folder, texts):
     items = column(folder, "benchmark", "text")
     verbatim = {(key, number) for key, text in texts.items() for number, item in items.items() if item in (text or "")}
     assert verbatim and verbatim <= {row[:2] for row in result(queries.benchmark_leaks) if row.distance == 0}
+
+
+def test_piece_digests_equal_those_of_the_library(result, texts):
+    library, expected = sentencepiece.SentencePieceProcessor(model_file=tokenizer_path(PIECE_MODEL)), []
+    for key, text in texts.items():
+        ids = library.encode(text or "", add_bos=True, add_eos=True)
+        decoded = library.decode(ids).encode()
+        expected.append((key, len(ids), hashlib.sha256(packed(ids)).hexdigest(), hashlib.sha256(decoded).hexdigest()))
+    assert result(queries.piece_round_trip) == expected
+
+
+def test_embedding_codes_equal_brute_force(result, folder):
+    embeddings, labels = (column(folder, "embeddings", name) for name in ("embedding", "label"))
+    vectors = {key: [math.floor(256 * x) for x in embedding] for key, embedding in embeddings.items()}
+    codebooks, codes = plain_codes(vectors, 16, 64, 2)
+    digest = hashlib.sha256(",".join(map(str, np.ravel(codebooks))).encode()).hexdigest()
+    totals = Counter()
+    for key, _, error in codes.values():
+        totals[labels[key]] += error
+    expected = [(key, code.hex(), error, totals[labels[key]], digest) for key, code, error in codes.values()]
+    assert result(queries.embedding_codes) == expected
