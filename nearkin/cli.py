@@ -10,7 +10,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from nearkin.jobs import benchmarks, end_to_end, indexing, preparation, reports, search, streams
+from nearkin.jobs import benchmarks, end_to_end, indexing, preparation, reports, search, streams, upkeep
 from nearkin.session import build_session
 from nearkin.settings import LshSetting
 from nearkin.sources.months import Month
@@ -42,7 +42,7 @@ _OPTIONS = {
 def commands() -> dict[str, Callable]:
     return {
         name.replace("_", "-"): job
-        for module in (preparation, search, indexing, streams, reports, end_to_end, benchmarks)
+        for module in (preparation, search, indexing, upkeep, streams, reports, end_to_end, benchmarks)
         for name, job in vars(module).items()
         if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
     }

@@ -1,7 +1,7 @@
 """Starting the streaming jobs.
 
-``topic`` is ``kafka://<servers>/<topic>``, ``lines:<folder>`` or a folder of Parquet messages. A job keeps its
-checkpoint and tables in ``output`` and resumes from there. It takes new messages every ten seconds until
+``topic`` is ``kafka://<servers>/<topic>``, ``lines:<folder>``, ``records:<folder>`` or a folder of Parquet messages. A
+job keeps its checkpoint and tables in ``output`` and resumes from there. It takes new messages every ten seconds until
 it is stopped or, with ``until_idle``, until none are left.
 """
 
@@ -19,6 +19,7 @@ from nearkin.sources.token_store import TokenStore
 from nearkin.streaming.ingest import CommentIngest, IdfWeights, TokenUpserts
 from nearkin.streaming.job import PostJob
 from nearkin.streaming.matching import CommentMatcher, FrozenIndexMatcher, GrowingIndexMatcher, PublishedTableMatcher
+from nearkin.streaming.ordering import OrderedMessages
 from nearkin.streaming.progress import ShardProgress, combine_topics
 from nearkin.streaming.recommendations import Recommendations
 from nearkin.streaming.topics import open_topic
@@ -30,10 +31,18 @@ def decode_posts(spark: SparkSession, topic: str, output: str, until_idle: bool
     return PostJob(spark, output).start(open_topic(spark, topic), until_idle)
 
 
+def order_messages(spark: SparkSession, topic: str, output: str, until_idle: bool = False) -> StreamingQuery:
+    """Store each message of a topic once, with a lasting number that merges its shards by sending time."""
+    return OrderedMessages(spark, output).start(open_topic(spark, topic), until_idle)
+
+
 def match_posts(
     spark: SparkSession, topic: str, index: str, output: str, store: str | None = None, until_idle: bool = False
 ) -> StreamingQuery:
-    """Log each arriving post's best match in a frozen index, and upsert the post into a token store if given."""
+    """Log each arriving post's best match in a frozen index, and upsert the post into a token store if given.
+
+    The index may be rebuilt meanwhile. Each batch is answered by the latest version, and the log says which.
+    """
     tokens = TokenStore.open(spark, store) if store else None
     job = FrozenIndexMatcher(spark, output, SearchIndex.open(spark, index), tokens)
     return job.start(open_topic(spark, topic), until_idle)

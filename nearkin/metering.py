@@ -1,4 +1,4 @@
-"""Elapsed time and shuffle volume of a block of Spark work."""
+"""Elapsed time, shuffle volume and looked-up rows of a block of Spark work."""
 
 from __future__ import annotations
 
@@ -8,7 +8,8 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark import Accumulator
+from pyspark.sql import DataFrame, SparkSession
 
 from nearkin.sources.folders import Folder
 
@@ -22,6 +23,7 @@ class Usage:
 
 
 _running: ContextVar[Usage | None] = ContextVar("usage", default=None)
+_rows_read: ContextVar[Accumulator | None] = ContextVar("rows read", default=None)
 
 
 @contextmanager
@@ -37,6 +39,21 @@ def measure() -> Iterator[Usage]:
         _running.reset(token)
 
 
+@contextmanager
+def count_rows_read(spark: SparkSession) -> Iterator[Accumulator]:
+    """Count the rows that the block's lookups read from keyed tables, whether they were looked for or not."""
+    token = _rows_read.set(spark.sparkContext.accumulator(0))
+    try:
+        yield _rows_read.get()
+    finally:
+        _rows_read.reset(token)
+
+
+def rows_read() -> Accumulator | None:
+    """The counter of the running :func:`count_rows_read`, if there is one."""
+    return _rows_read.get()
+
+
 def write_parquet(df: DataFrame, folder: Folder) -> None:
     """Write ``df`` to a new folder, adding its shuffles to the running measurement if there is one."""
     usage = _running.get()

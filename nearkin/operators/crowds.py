@@ -1,69 +1,145 @@
-"""The best partners within a crowded join key, such as a flood of light edits, without pairing the whole crowd.
+"""The best partners within a crowded join key, such as a flood of form letters, without pairing the whole crowd.
 
-The tokens of each set are split into those that are common in the crowd and the rest. Sets of one size with
-the same common tokens form a *pool*: to any set that shares no other token with them, they are equally
-similar. So a pool needs to offer only its lowest members, and the sets that do share an uncommon token are
-found by a join on it, in which no token has many holders. No best match changes, and nothing is capped.
+The *centre* of a crowd is the tokens that most of its sets have, and each set is reduced to its differences from
+that. Sets of one size with equally many differences form a *pool*: they are equally similar to any set that shares
+no difference with them, so a pool needs to offer only its lowest members. Sets that do share a difference meet under
+a key for it, which has at most half of the crowd. If that is still crowded, it *forks* in the same way.
+
+Two sets thus meet at their exact similarity on the path of their shared differences, and at no more than that
+anywhere else. No best match changes, and nothing is capped.
+
+An *entry* is a set under a key: ``(key, rep, set_size, settled, tail)``. ``tail`` has the differences that it may yet
+share, as sorted 64-bit codes, and ``settled`` counts those that it does not share on this path.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from nearkin.operators.skew import hot_keys, lookup, pairs_across, suffixed
+from nearkin.operators.skew import hot_keys, lookup, pairs_across, restrict, suffixed
 from nearkin.scratch import materialize
 
 # Pools are worth their extra steps once some key has this many sets. Then they serve the smaller crowds too.
 FLOOD_SETS = 96
 CROWD_SETS = 16
 
-# A token is common in a crowd if more sets have it than this, and than the square root of the crowd's size.
-FEW_HOLDERS = 8
 
+def crowded_keys(keys: DataFrame) -> DataFrame | None:
+    """``(key, crowd)`` for the crowded keys of ``(key, rep)`` rows, or ``None`` if a plain join will do.
 
-def crowded_keys(entries: DataFrame) -> DataFrame | None:
-    """The values of ``key`` that are to be searched through pools, or ``None`` if a plain join will do."""
-    if hot_keys(entries, ["key"], FLOOD_SETS) is None:
+    A flood fills many keys with the same sets. These get the same ``crowd``, and are searched as one.
+    """
+    if hot_keys(keys, ["key"], FLOOD_SETS) is None:
         return None
-    return materialize(entries.groupBy("key").count().where(F.col("count") > CROWD_SETS).select("key"))
+    sizes = keys.groupBy("key").agg(F.count("*").alias("sets"), F.bit_xor(F.xxhash64("rep")).alias("crowd"))
+    return materialize(sizes.where(F.col("sets") > CROWD_SETS).drop("sets"))
+
+
+def similarity(differences: str) -> Column:
+    """The Jaccard similarity of sets of ``set_size_a`` and ``set_size_b`` tokens that differ in that many."""
+    return F.expr(f"(set_size_a + set_size_b - ({differences})) / (set_size_a + set_size_b + {differences})")
 
 
 @dataclass(frozen=True)
 class Crowds:
-    """``members`` has ``(key, rep, common)`` for each set under each key; ``uncommon`` has ``(key, rep, token)``."""
+    """The ways of some sets through a tree of forks.
+
+    ``entries`` has them under every key that they reach, and ``forks`` has ``(key, node, centre, ...)`` for those
+    keys that fork. ``pooled`` has their entries at each such ``node``, with the ``distance`` from its centre.
+    """
 
-    members: DataFrame
-    uncommon: DataFrame
+    entries: DataFrame
+    forks: DataFrame
+    pooled: DataFrame
 
     @classmethod
-    def of(cls, holders: DataFrame) -> Crowds:
-        """Split the tokens of stored ``(key, rep, tokens)`` rows."""
-        words = holders.select("key", "rep", F.explode("tokens").alias("token"))
-        sizes = holders.groupBy("key").agg(F.count("*").alias("crowd"))
-        counts = lookup(words.groupBy("key", "token").count(), sizes, "key")
-        is_common = F.col("count") > F.greatest(F.sqrt("crowd"), F.lit(FEW_HOLDERS))
-        common = counts.where(is_common).groupBy("key").agg(F.collect_list("token").alias("common"))
-        split = materialize(
-            holders.join(materialize(common), "key", "left").selectExpr(
-                "key",
-                "rep",
-                "array_intersect(tokens, coalesce(common, array())) AS common",
-                "array_except(tokens, coalesce(common, array())) AS uncommon",
-            )
-        )
-        return cls(split.drop("uncommon"), split.select("key", "rep", F.explode("uncommon").alias("token")))
-
-    def leaders(self, holders: DataFrame, count: int) -> DataFrame:
-        """The ``count`` lowest of each pool among ``(key, rep, set_size, ...)`` rows."""
-        rank = F.row_number().over(Window.partitionBy("key", "common", "set_size").orderBy("rep"))
-        ranked = holders.join(self.members, ["key", "rep"]).withColumn("rank", rank)
-        return materialize(ranked.where(F.col("rank") <= count).select(*holders.columns))
-
-    def acquaintances(self, askers: DataFrame) -> DataFrame:
-        """``(rep_a, rep_b)`` from ``(key, rep, tokens)`` rows to the sets with which they share an uncommon token."""
-        words = askers.select("key", F.col("rep").alias("rep_a"), F.explode("tokens").alias("token"))
-        shared = ["key", "token"]
-        return pairs_across(words, suffixed(self.uncommon, "_b", shared), shared).select("rep_a", "rep_b")
+    def of(cls, roots: DataFrame) -> Crowds | None:
+        """Grow the tree of some entries, whose tails are their tokens. Gives ``None`` if no key is worth forking."""
+        return cls.walk(materialize(roots), lambda entries: materialize(_forks(entries)))
+
+    @classmethod
+    def walk(cls, roots: DataFrame, forks_of: Callable[[DataFrame], DataFrame]) -> Crowds | None:
+        """Take entries down a tree, given how to find the stored forks of their keys; ``None`` if they meet none."""
+        entries, forks, pooled = [roots], [], []
+        while not (found := forks_of(entries[-1])).isEmpty():
+            forks.append(found)
+            pooled.append(materialize(_centred(entries[-1], found)))
+            entries.append(_by_difference(pooled[-1]))
+        return cls(*(reduce(DataFrame.unionByName, levels) for levels in (entries, forks, pooled))) if forks else None
+
+    def follow(self, roots: DataFrame) -> Crowds | None:
+        """The ways of other sets through this tree."""
+        return self.walk(roots, lambda entries: materialize(restrict(self.forks, entries.select("key").hint("merge"))))
+
+    def listed(self) -> DataFrame:
+        """The entries under the keys that do not fork."""
+        return self.entries.join(self.forks.select("key"), "key", "left_anti")
+
+    def offers(self, askers: Crowds, count: int, threshold: float) -> DataFrame:
+        """``(rep_a, rep_b)`` from each asking set to its ``count`` best partners in this tree, from a threshold up.
+
+        An asker also gets the lowest partner for each way of being similar, which keeps every family connected.
+        """
+        pool = Window.partitionBy("node", "set_size", "distance").orderBy("rep")
+        leaders = self.pooled.withColumn("rank", F.row_number().over(pool)).where(F.col("rank") <= count + 1)
+        offered = materialize(self.listed().unionByName(_under_nodes(leaders)))
+        asking = askers.entries.unionByName(_under_nodes(askers.pooled))
+        met = pairs_across(suffixed(asking, "_a", ["key"]), suffixed(offered, "_b", ["key"]), ["key"])
+        if askers is self:
+            met = met.where("rep_a != rep_b")
+        shared = met.withColumn("shared", F.expr("explode(array(array_intersect(tail_a, tail_b)))"))
+        sim = similarity("settled_a + settled_b + size(tail_a) + size(tail_b) - 2 * size(shared)")
+        alike = shared.withColumn("sim", sim).where(F.col("sim") >= threshold)
+        way = F.xxhash64("key", "set_size_b", "sim", "shared").alias("way")
+        alike = materialize(alike.select("rep_a", "rep_b", "sim", way))
+
+        lowest = alike.groupBy("rep_a", "way").agg(F.min("rep_b").alias("rep_b")).drop("way")
+        rank = F.row_number().over(Window.partitionBy("rep_a").orderBy(F.desc("sim"), "rep_b"))
+        ranked = alike.groupBy("rep_a", "rep_b").agg(F.max("sim").alias("sim")).withColumn("rank", rank)
+        return ranked.where(F.col("rank") <= count).select("rep_a", "rep_b").union(lowest)
+
+
+def _forks(entries: DataFrame) -> DataFrame:
+    """``(key, node, centre, sets)`` of the crowded keys under which forking is less work than pairing.
+
+    That is so if the keys of the differences hold far fewer pairs, or if a set has fewer subsets of its differences
+    than partners. A centre has at most twice the tokens of an average entry.
+    """
+    sizes = entries.groupBy("key").agg(F.count("*").alias("sets")).where(F.col("sets") > CROWD_SETS)
+    tokens = lookup(entries, sizes, "key").select("key", "sets", F.explode_outer("tail").alias("token"))
+    held = tokens.groupBy("key", "sets", "token").agg(F.count("token").alias("holders"))
+    differing = "double(least(holders, sets - holders))"
+    crowds = held.groupBy("key", "sets").agg(
+        F.expr("sort_array(collect_list(if(2 * holders > sets, token, NULL))) AS centre"),
+        F.expr(f"sum({differing}) / sets AS differences"),
+        F.expr(f"sum(pow({differing} / sets, 2)) AS pair_share"),
+    )
+    worth_it = crowds.where("pair_share < 0.5 OR differences < log2(sets)")
+    return worth_it.select("key", F.xxhash64("key", F.size("centre"), "centre").alias("node"), "centre", "sets")
+
+
+def _centred(entries: DataFrame, forks: DataFrame) -> DataFrame:
+    at_forks = entries.join(forks.select("key", "node", "centre").hint("merge"), "key").dropDuplicates(["node", "rep"])
+    tail = "sort_array(concat(array_except(tail, centre), array_except(centre, tail))) AS tail"
+    centred = at_forks.selectExpr("node", "rep", "set_size", "settled", tail)
+    return centred.withColumn("distance", F.col("settled") + F.size("tail"))
+
+
+def _by_difference(pooled: DataFrame) -> DataFrame:
+    """An entry for each difference, as the first one that is shared with a partner."""
+    return pooled.selectExpr("*", "posexplode(tail) AS (at, token)").selectExpr(
+        "xxhash64(node, token) AS key",
+        "rep",
+        "set_size",
+        "settled + at AS settled",
+        "slice(tail, at + 2, size(tail)) AS tail",
+    )
+
+
+def _under_nodes(pooled: DataFrame) -> DataFrame:
+    return pooled.selectExpr("node AS key", "rep", "set_size", "settled", "tail")

@@ -46,23 +46,22 @@ def best_links(posts: DataFrame, threshold: float, count: int, scope: Sequence[s
     groups = group_within(posts, scope)
     keys = _prefix_keys(groups.sets, threshold)
     crowded = crowded_keys(keys) if threshold else None
-    sparse = keys if crowded is None else keys.join(crowded, "key", "left_anti")
-    met = pairs_within(sparse, ["key"], "rep", _may_reach(threshold), may_be_hot=not threshold)
+    pooled, offered = _search_crowds(groups.sets, groups.sets, crowded, threshold, count)
+    sparse = keys if pooled is None else keys.join(pooled, "key", "left_anti")
+    met = pairs_within(sparse, ["key"], "rep", _may_reach(threshold), may_be_hot=crowded is not None or not threshold)
     pairs = met.select("rep_a", "rep_b")
-    if crowded is not None:
-        offered = _offers_in_crowds(groups.sets, groups.sets, crowded, threshold, count + 1).where("rep_a != rep_b")
+    if offered is not None:
         pairs = pairs.union(offered.selectExpr("least(rep_a, rep_b)", "greatest(rep_a, rep_b)"))
     return _verified(groups, groups, pairs.distinct().union(self_pairs(groups.sets)), threshold)
 
 
 def flood_links(left: Groups, right: Groups, threshold: float, count: int) -> SimilarityGraph | None:
-    """The ``count`` best links of each left group from a positive ``threshold`` up, if the right side has a flood."""
+    """The ``count`` best links of each left group from a positive ``threshold`` up, if they meet a flood."""
     right_keys = _prefix_keys(right.sets, threshold)
-    if (crowded := crowded_keys(right_keys)) is None:
+    pooled, offered = _search_crowds(left.sets, right.sets, crowded_keys(right_keys), threshold, count)
+    if offered is None:
         return None
-    sparse = _prefix_keys(left.sets, threshold).join(crowded, "key", "left_anti")
-    pairs = _pairs_of_keys(sparse, right_keys, threshold)
-    offered = _offers_in_crowds(left.sets, right.sets, crowded, threshold, count)
+    pairs = _pairs_of_keys(_prefix_keys(left.sets, threshold).join(pooled, "key", "left_anti"), right_keys, threshold)
     return _verified(left, right, pairs.union(offered).distinct(), threshold)
 
 
@@ -99,15 +98,24 @@ def _pairs_of_keys(left: DataFrame, right: DataFrame, threshold: float) -> DataF
     return pairs.where(_may_reach(threshold)).select("rep_a", "rep_b")
 
 
-def _offers_in_crowds(left: DataFrame, right: DataFrame, crowded: DataFrame, threshold: float, count: int) -> DataFrame:
-    def in_crowds(sets: DataFrame) -> DataFrame:
-        keys = restrict(_prefix_keys(sets, threshold), crowded)
-        return materialize(keys.join(sets.select("rep", "tokens"), "rep"))
-
-    holders = in_crowds(right)
-    askers, crowds = holders if left is right else in_crowds(left), Crowds.of(holders)
-    leaders = crowds.leaders(holders.drop("tokens"), count)
-    return _pairs_of_keys(askers.drop("tokens"), leaders, threshold).union(crowds.acquaintances(askers))
+def _search_crowds(
+    left: DataFrame, right: DataFrame, crowded: DataFrame | None, threshold: float, count: int
+) -> tuple[DataFrame, DataFrame] | tuple[None, None]:
+    """Those of the crowded keys that are searched through pools, and the pairs that the pools offer."""
+    if crowded is None:
+        return None, None
+
+    def entries(sets: DataFrame) -> DataFrame:
+        members = _prefix_keys(sets, threshold).join(crowded, "key").selectExpr("crowd AS key", "rep").distinct()
+        whole = sets.selectExpr("rep", "set_size", "set_size - size(tokens) AS settled", "tokens AS tail")
+        return members.join(whole, "rep")
+
+    holders = Crowds.of(entries(right))
+    askers = holders.follow(materialize(entries(left))) if holders and left is not right else holders
+    if askers is None:
+        return None, None
+    pooled = materialize(restrict(crowded, holders.forks.selectExpr("key AS crowd")).select("key"))
+    return pooled, holders.offers(askers, count, threshold)
 
 
 def _verified(left: Groups, right: Groups, pairs: DataFrame, threshold: float) -> SimilarityGraph:

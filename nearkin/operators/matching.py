@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -18,6 +18,8 @@ from nearkin.operators.skew import lookup, restrict, spread
 from nearkin.scratch import materialize
 from nearkin.settings import HashFamily, LshSetting
 
+Lookup = Callable[[DataFrame], DataFrame]
+
 
 def best_matches(posts: DataFrame, index: DataFrame, hasher: MinHasher, own: str | None = None) -> DataFrame:
     """Add ``match_id`` and ``sim`` to posts: their most similar candidate, ties to the lowest id.
@@ -28,20 +30,28 @@ def best_matches(posts: DataFrame, index: DataFrame, hasher: MinHasher, own: str
     return _choose(sketch_members(posts), sketches, index, hasher, own).drop("rep")
 
 
-def table_matches(posts: DataFrame, table: DataFrame, stored: DataFrame, hasher: MinHasher) -> DataFrame:
-    """:func:`best_matches` in a published band table, whose posts have their tokens in ``stored``.
+def choose_best(members: DataFrame, offers: DataFrame, own: str | None) -> DataFrame:
+    """Add ``match_id`` and ``sim`` to ``(rep, ...)`` rows, from the ``leaders_b`` on offer to their set ``rep_a``."""
+    posts = offers.select("rep_a", F.explode("leaders_b").alias("id"), "sim").repartition("rep_a")
+    # A post may lead a pool in every bucket.
+    return best_match(choose_neighbours(members, posts.groupBy("rep_a", "id").agg(F.max("sim").alias("sim")), 1, own))
+
+
+def table_matches(posts: DataFrame, buckets_of: Lookup, tokens_of: Lookup, hasher: MinHasher) -> DataFrame:
+    """:func:`best_matches` in a published band table, given its rows by ``band_hash`` and the tokens by ``id``.
 
     ``posts`` also have a ``post_index``, which is never their match. ``hits`` counts the table's rows of other
     posts in their buckets; a listed post without stored tokens counts there, but cannot be scored.
     """
     sketches = materialize(sketch_sets(posts, hasher))
     asked = sketches.selectExpr("set_key AS rep", "explode(band_hashes) AS band_hash")
-    rows = materialize(restrict(table, materialize(asked.select("band_hash").distinct())))
+    rows = buckets_of(asked.select("band_hash"))
     listed = rows.groupBy("post_index").agg(F.expr("map_from_entries(collect_list(struct(band, band_hash))) AS hit"))
     # In the bands that were not hit, a post gets a bucket that nothing asks for.
     buckets = f"transform(sequence(0L, {hasher.setting.bands - 1}L), band -> coalesce(hit[band], band))"
     listed = materialize(listed.selectExpr("post_index AS id", f"{buckets} AS band_hashes"))
 
+    stored = tokens_of(listed.select("id")).select("id", "tokens")
     candidates = with_token_sets(stored.join(listed, "id")).withColumn("sketch", F.struct("tokens", "band_hashes"))
     key = set_key(F.concat("sketch.tokens", F.col("sketch.band_hashes").cast("array<string>"))).alias("set_key")
     index = lowest_ids(candidates, "sketch", 2).select(key, "sketch.*", "leaders")
@@ -100,9 +110,4 @@ def widening_matches(posts: DataFrame, settings: Sequence[LshSetting], family: H
 
 
 def _choose(members: DataFrame, sketches: DataFrame, index: DataFrame, hasher: MinHasher, own: str | None) -> DataFrame:
-    offers = probe_for_best(sketches, index, hasher.setting.bands)
-    posts = offers.links.select("rep_a", F.explode("leaders_b").alias("id"), "sim")
-    if offers.pools is not None:
-        # A post may be in a pool of every bucket.
-        posts = posts.groupBy("rep_a", "id").agg(F.max("sim").alias("sim"))
-    return best_match(choose_neighbours(members, posts, 1, own))
+    return choose_best(members, probe_for_best(sketches, index, hasher.setting.bands).links, own)

@@ -5,7 +5,7 @@ one or two tokens needs to offer only its few shortest posts, however many hold
 near shares a further token, and is found under the longer key. A query thus meets a bounded number of
 posts per key, instead of every post with which it shares a frequent word.
 
-Long sets have too many token combinations. They meet others on single tokens, which are then counted.
+Long sets have too many token combinations. Their pairs are found by :mod:`nearkin.operators.block_max`.
 
 If the corpus has a flood of light edits, a join with a threshold comes first. It settles the queries that
 have enough close neighbours, and those are the ones that would meet the whole flood.
@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from nearkin.operators import block_max
 from nearkin.operators.exact import flood_links
 from nearkin.operators.graph import SimilarityGraph
 from nearkin.operators.skew import hot_keys, pairs_across, restrict, spread, suffixed
@@ -35,10 +36,9 @@ CROWDED = 2
 HOT_KEY_SETS = 512
 UNFOLDED_TAIL_TOKENS = 9
 
-# A key is a ``first`` token and a number for the ``rest``. These two stand for "no further token", on the
-# keys of short and of long queries.
+# A key is a ``first`` token and a number for the ``rest``, which has this value if there is no further token.
 _KEY = ["first", "rest"]
-_FOR_SHORT, _FOR_LONG = -1, -2
+_NO_REST = -1
 
 
 def nearest_neighbours(queries: DataFrame, corpus: DataFrame, count: int, own: str | None = None) -> DataFrame:
@@ -61,6 +61,15 @@ def nearest_neighbours(queries: DataFrame, corpus: DataFrame, count: int, own: s
 
 def _nearest_links(left: DataFrame, right: DataFrame, wanted: int) -> DataFrame:
     short = F.col("set_size") <= SHORT_SET_TOKENS
+    links = _short_links(left.where(short), right.where(short), wanted).select(*block_max.LINK)
+    if left.select("set_size").union(right.select("set_size")).where(~short).isEmpty():
+        return links
+    # The right sets fall into two scopes by whether they are long. A short left set has met the short ones.
+    scopes = F.when(short, F.array(F.lit(True))).otherwise(F.array(F.lit(False), F.lit(True)))
+    return block_max.best_links(left.withColumn("scopes", scopes), right.withColumn("scope", ~short), links, wanted)
+
+
+def _short_links(left: DataFrame, right: DataFrame, wanted: int) -> DataFrame:
     # Judged from the tokens alone, so that both sides agree on which keys of two are extended.
     expected = frequency_of("first") * frequency_of("rest") / max(1, right.count())
     crowded = F.expr("depth = 1") | (F.expr("depth = 2") & (expected > CROWDED * wanted))
@@ -69,23 +78,19 @@ def _nearest_links(left: DataFrame, right: DataFrame, wanted: int) -> DataFrame:
         return _extended(_extended(singles, crowded), crowded & F.expr("depth = 2"))
 
     held = all_keys(_single_keys(spread(right)))
-    leaders = materialize(_shortest(held.where(short & crowded), wanted))
+    leaders = materialize(_shortest(held.where(crowded), wanted))
     asking = materialize(_with_floor(spread(left), leaders.where("depth = 1"), wanted))
-    probes = all_keys(_single_keys(asking).withColumn("rest", F.when(short, F.col("rest")).otherwise(_FOR_LONG)))
-
-    asked_by_long = asking.where(~short).select(F.explode("tokens").alias("first"))
-    for_long = restrict(_single_keys(right), asked_by_long).withColumn("rest", F.lit(_FOR_LONG))
-    probes, unranked = _unfold_hot_keys(probes, held.where(~(short & crowded)), wanted)
-    offers = unranked.unionByName(leaders).unionByName(for_long)
+    probes, unranked = _unfold_hot_keys(all_keys(_single_keys(asking)), held.where(~crowded), wanted)
+    offers = unranked.unionByName(leaders)
     hits = pairs_across(suffixed(probes, "_a", _KEY), suffixed(offers, "_b", _KEY), _KEY)
     return _links(hits)
 
 
 def _single_keys(sets: DataFrame) -> DataFrame:
-    """A key per token. In a short set, ``tail`` has the more frequent tokens, by which the key can be extended."""
+    """A key per token. Its ``tail`` has the more frequent tokens, by which the key can be extended."""
     keys = sets.selectExpr("*", "posexplode(tokens) AS (at, first)")
-    tail = f"slice(tokens, at + 2, if(set_size <= {SHORT_SET_TOKENS}, set_size, 0)) AS tail"
-    return keys.selectExpr("*", f"bigint({_FOR_SHORT}) AS rest", "1 AS depth", tail).drop("tokens", "at")
+    tail = "slice(tokens, at + 2, set_size) AS tail"
+    return keys.selectExpr("*", f"bigint({_NO_REST}) AS rest", "1 AS depth", tail).drop("tokens", "at")
 
 
 def _extended(keys: DataFrame, condition: Column) -> DataFrame:
@@ -142,17 +147,12 @@ def _with_floor(sets: DataFrame, leaders: DataFrame, count: int) -> DataFrame:
 
 def _links(hits: DataFrame) -> DataFrame:
     """Score the sets that met. Under the key of their rarest shared tokens, the tails hold all the others."""
-    counted = f"greatest(set_size_a, set_size_b) > {SHORT_SET_TOKENS}"
     in_tails = "if(size(tail_a) = 0 OR size(tail_b) = 0, 0, size(array_intersect(tail_a, tail_b)))"
     sim = F.expr("overlap / (set_size_a + set_size_b - overlap)")
     return (
-        hits.withColumn("overlap", F.expr(f"if({counted}, least(set_size_a, set_size_b), depth_a + {in_tails})"))
+        hits.withColumn("overlap", F.expr(f"depth_a + {in_tails}"))
         .where(sim >= F.col("floor_a"))
         .groupBy("rep_a", "rep_b", "set_size_a", "set_size_b")
-        .agg(
-            F.expr(f"if({counted}, count(*), max(overlap)) AS overlap"),
-            F.max("copies_a").alias("copies_a"),
-            F.max("copies_b").alias("copies_b"),
-        )
+        .agg(*(F.max(name).alias(name) for name in ("overlap", "copies_a", "copies_b")))
         .withColumn("sim", sim)
     )

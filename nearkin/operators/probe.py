@@ -16,12 +16,12 @@ from pyspark.sql import functions as F
 from nearkin.functions.hashing import set_key
 from nearkin.operators import skew
 from nearkin.operators.collisions import bucket_entries, colliding_entries
-from nearkin.operators.crowds import Crowds, crowded_keys
 from nearkin.operators.graph import with_jaccard
 from nearkin.operators.groups import lowest_ids, with_token_sets
 from nearkin.operators.lsh import MinHasher
+from nearkin.operators.postings import best_offers, bucket_rows, set_rows
 from nearkin.operators.skew import pairs_across, restrict, spread, suffixed
-from nearkin.scratch import concurrently, materialize
+from nearkin.scratch import materialize
 
 # Up to this many broadcasts of probing keys, each with a scan of the index, are cheaper than shuffling the index.
 MAX_INDEX_SCANS = 8
@@ -46,18 +46,17 @@ def sketch_members(posts: DataFrame) -> DataFrame:
     return with_token_sets(posts).withColumn("rep", set_key("tokens")).drop("tokens", "set_size")
 
 
-def probe(sketches: DataFrame, index: DataFrame, bands: int, skipped: DataFrame | None = None) -> DataFrame:
+def probe(sketches: DataFrame, index: DataFrame, bands: int) -> DataFrame:
     """Link stored ``sketches`` (``rep_a``) to all token-sharing sets of a stored index (``rep_b``) in their buckets.
 
-    Links have ``leaders_b``, the exact ``sim`` and ``shared_bands``. In ``skipped`` buckets only equal sets meet.
-    The index stays where it is: its band hashes are scanned for the keys, and its tokens fetched for the sets
-    that were hit. Only a bulk of probing sets, far beyond any micro-batch, is joined through a shuffle.
+    Links have ``leaders_b``, the exact ``sim`` and ``shared_bands``. This is the join for an index that is searched
+    once: its band hashes are scanned for the keys, and its tokens fetched for the sets that were hit. A bulk of
+    probing sets is joined through a shuffle. A saved index has :mod:`nearkin.operators.postings` instead.
     """
     left, right = (side.withColumnRenamed("set_key", "rep") for side in (sketches, index))
 
     def probing_keys(entries: DataFrame) -> DataFrame:
-        keys = entries.selectExpr("rep AS rep_a", "bucket")
-        return keys if skipped is None else keys.join(skipped, "bucket", "left_anti")
+        return entries.selectExpr("rep AS rep_a", "bucket")
 
     if slices := _broadcast_slices(probing_keys(bucket_entries(left)), sketches.count() * bands):
         postings = spread(right).selectExpr("rep AS rep_b", "explode(band_hashes) AS bucket")
@@ -69,7 +68,7 @@ def probe(sketches: DataFrame, index: DataFrame, bands: int, skipped: DataFrame
         indexed = entries.where("indexed").selectExpr("rep AS rep_b", "bucket")
         hits = pairs_across(probing_keys(restrict(entries, left.select("rep"))), indexed, ["bucket"])
     pairs = hits.groupBy("rep_a", "rep_b").agg(F.count("*").alias("shared_bands"))
-    if not slices or skipped is not None:
+    if not slices:
         pairs = pairs.where("rep_a != rep_b").union(left.selectExpr("rep", "rep", f"{bands}L"))
     return _scored(pairs, left, right).select(*_LINK, "shared_bands")
 
@@ -78,8 +77,8 @@ def probe(sketches: DataFrame, index: DataFrame, bands: int, skipped: DataFrame
 class Offers:
     """Enough of the candidates to choose every best match.
 
-    ``links`` are those of :func:`probe`, except that ``rep_b`` may name a *pool* of interchangeable index sets.
-    ``pools`` has ``(rep, pool)`` for each set in a pool, and is ``None`` if there are no pools.
+    ``links`` are those of :func:`probe`, except that ``rep_b`` may name a *pool* of sets that are at least
+    as similar. ``pools`` has ``(rep, pool)`` for the sets that matter in it, and is ``None`` if there are no pools.
     """
 
     links: DataFrame
@@ -99,35 +98,19 @@ class Offers:
 
 
 def probe_for_best(sketches: DataFrame, index: DataFrame, bands: int) -> Offers:
-    """Like :func:`probe`, but without pairing all sets of a crowded bucket, such as a flood of form letters.
-
-    The index sets of such a bucket are offered as pools, at the similarity of their common tokens, and singly
-    to the probing sets with which they share another token.
-    """
-    left, right = (side.withColumnRenamed("set_key", "rep") for side in (sketches, index))
-    keys = left.select("rep", "tokens", F.explode("band_hashes").alias("key"))
-    crowded = crowded_keys(keys)
-    if crowded is None:
+    """Like :func:`probe`, but the sets of a crowded index bucket, such as a flood of form letters, come in pools."""
+    tables = bucket_rows(index)
+    if "crowds" not in tables:
         return Offers(probe(sketches, index, bands).select(*_LINK))
+    tables["sets"] = set_rows(index)
 
-    entries = materialize(restrict(right.select("rep", F.explode("band_hashes").alias("key")), crowded))
-    holders = materialize(right.drop("band_hashes").join(entries, "rep"))
-    askers, crowds = restrict(keys, crowded), Crowds.of(holders)
-    # Sets with equal common tokens are interchangeable only for those that ask for one of their buckets.
-    pool = F.concat(set_key("common"), F.concat_ws(":", F.size("common"), "set_size", "key").cast("binary"))
-    pooled = materialize(holders.drop("tokens").join(crowds.members, ["key", "rep"]).withColumn("pool", pool))
-    leaders = lowest_ids(pooled.select("pool", F.explode("leaders").alias("id")), "pool", 2)
-    pools = pooled.select("pool", "key", "common", "set_size").distinct().join(leaders, "pool")
-    pools = materialize(pools.withColumnsRenamed({"pool": "rep", "common": "tokens"}))
-
-    to_pools = pairs_across(askers.selectExpr("key", "rep AS rep_a"), pools.selectExpr("key", "rep AS rep_b"), ["key"])
-    links = concurrently(
-        index.sparkSession,
-        lambda: probe(sketches, index, bands, skipped=crowded.toDF("bucket")),
-        lambda: _scored(to_pools, left, pools),
-        lambda: _scored(crowds.acquaintances(askers).distinct(), left, right),
-    )
-    return Offers(reduce(DataFrame.union, (part.select(*_LINK) for part in links)), pooled.select("rep", "pool"))
+    def fetch(name: str, keys: DataFrame) -> DataFrame:
+        found = restrict(tables[name], materialize(keys.select("key").distinct()))
+        return materialize(found.withColumn("span", F.lit(0)))
+
+    links = best_offers(sketches, fetch)
+    leaders = links.selectExpr("explode(leader_sets) AS rep", "rep_b AS pool").where("rep != pool")
+    return Offers(links.select(*_LINK), leaders.distinct())
 
 
 def _broadcast_slices(rows: DataFrame, count: int) -> list[DataFrame]:

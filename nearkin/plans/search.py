@@ -4,16 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nearkin.jobs import indexing, search
+from nearkin.functions.text import DELETED
+from nearkin.jobs import indexing, search, upkeep
 from nearkin.operators import matching
 from nearkin.operators.evaluation import match_quality
 from nearkin.operators.graph import best_match, neighbour_rows
 from nearkin.operators.lsh import MinHasher
 from nearkin.operators.nearest import nearest_neighbours
 from nearkin.operators.probe import sketch_sets
+from nearkin.plans import inputs
 from nearkin.plans.inputs import ARCHIVE_SQL, ARRIVALS_SQL, archive, archive_index, new_posts, scored_sql, stop_words
 from nearkin.scratch import concurrently, materialize, scratch_folder
-from nearkin.settings import COPY_LEVEL, DEFAULT_SETTING
+from nearkin.settings import COPY_LEVEL, COPY_SETTING, DEFAULT_SETTING
+from nearkin.sources.folders import Folder
 from nearkin.sources.search_index import SearchIndex
 from nearkin.sources.tables import table_path
 
@@ -103,6 +106,17 @@ def merge_month_into_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return indexing.merge_months(spark, source, output, stop_words(spark, data_dir))
 
 
+def purge_deleted_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each remaining post's match before and after the deleted posts were purged from the saved tables."""
+    posts = materialize(inputs.titles(spark, data_dir, "selftext"))
+    index, matches, deleted = (scratch_folder(spark, name) for name in ("index", "matches", "deleted"))
+    SearchIndex.build(posts.select("id", "tokens"), index, MinHasher.of(COPY_SETTING))
+    before = materialize(upkeep.match_index(spark, index, matches).selectExpr("id", "match_id AS old_match_id"))
+    Folder(spark, deleted).write(posts.where(posts.selftext == DELETED).select("id"))
+    after = upkeep.purge_posts(spark, deleted, index, matches)
+    return after.join(before, "id").selectExpr("id AS post_id", "old_match_id", "match_id", "sim")
+
+
 def _banded_matches(queries: DataFrame, corpus: DataFrame) -> DataFrame:
     hasher = MinHasher.of()
     return matching.best_matches(queries, materialize(sketch_sets(corpus, hasher)), hasher, own="post_index")

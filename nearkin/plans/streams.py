@@ -1,18 +1,21 @@
 """Queries that replay a recorded topic through a streaming job and return what the job has stored.
 
-Each replay stops the job halfway and resumes it from its checkpoint.
+Unless a query says otherwise, its replay stops the job halfway and resumes it from its checkpoint.
 """
 
 from __future__ import annotations
 
+from functools import partial
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from nearkin.jobs import reports
+from nearkin.jobs import reports, upkeep
 from nearkin.jobs.end_to_end import match_months
-from nearkin.jobs.indexing import compact_index, fit_idf, publish_bands, save_bands
+from nearkin.jobs.indexing import compact_index, fit_idf, publish_bands, republish_index, save_bands
 from nearkin.operators.lsh import MinHasher
+from nearkin.operators.numbering import first_posts
 from nearkin.operators.skew import lookup
 from nearkin.plans import inputs
 from nearkin.plans.inputs import ARCHIVE_SQL, ARRIVALS_SQL, archive_index, archive_store, scored_sql
@@ -24,9 +27,10 @@ from nearkin.sources.tables import read_table, table_path
 from nearkin.streaming.ingest import CommentIngest, IdfWeights, TokenUpserts
 from nearkin.streaming.job import CommentJob, MessageJob, PostJob
 from nearkin.streaming.matching import CommentMatcher, FrozenIndexMatcher, GrowingIndexMatcher, PublishedTableMatcher
+from nearkin.streaming.ordering import OrderedMessages
 from nearkin.streaming.progress import ShardProgress, combine_topics
 from nearkin.streaming.recommendations import Recommendations
-from nearkin.streaming.replay import deliver, replay
+from nearkin.streaming.replay import deliver, replay, replay_records, running
 from nearkin.streaming.windows import MatchRates, RecentPairs, WordCounts, stored_match_rates
 
 Job = TypeVar("Job", bound=MessageJob)
@@ -65,11 +69,38 @@ STREAM_QUARANTINED_POSTS_SQL = f"""
 
 def stream_best_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main online search: each arriving post's most similar post in the frozen index of the archive."""
-    hasher = inputs.stored_hasher(spark, data_dir)
-    index, store = concurrently(
-        spark, lambda: archive_index(spark, data_dir, hasher), lambda: archive_store(spark, data_dir)
+    index = archive_index(spark, data_dir, inputs.stored_hasher(spark, data_dir))
+    return _replayed(spark, data_dir, FrozenIndexMatcher, index, index.store).log.read().drop("index_version")
+
+
+def stream_live_republish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log of one uninterrupted online search, whose index is rebuilt with the first half of the arrivals."""
+    index, store, arrivals = concurrently(
+        spark, *(partial(load, spark, data_dir) for load in (archive_index, archive_store, inputs.new_posts))
     )
-    return _replayed(spark, data_dir, FrozenIndexMatcher, index, store).log.read()
+    halfway = first_posts(arrivals.select("id"), arrivals.count() // 2).agg(F.max("id")).first()[0]
+    in_first_half = F.coalesce(F.col("msg_seq") <= F.lit(halfway), F.lit(False))
+    messages = read_table(spark, data_dir, "post_feed")
+    job = FrozenIndexMatcher(spark, scratch_folder(spark, "stream"), index, store)
+    with running(job) as send:
+        send(messages.where(in_first_half))
+        republish_index(spark, store.folder.parent.path, index.path)
+        send(messages.where(~in_first_half))
+    return job.log.read().select("msg_seq", "post_index", "index_version", "match_index", "sim")
+
+
+def audit_index_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which posts need indexing again, after the post topic was upserted into the archive index's token store alone."""
+    index = archive_index(spark, data_dir)
+    _replayed(spark, data_dir, TokenUpserts, index.store)
+    return upkeep.audit_index(spark, index.path)
+
+
+def stream_arrival_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every message of the post topic with its lasting number, from its shard, offset and sending time alone."""
+    job = OrderedMessages(spark, scratch_folder(spark, "stream"))
+    replay_records(read_table(spark, data_dir, "post_feed"), job)
+    return job.messages.read().drop("payload")
 
 
 def stream_growing_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,7 +133,7 @@ def stream_published_search(spark: SparkSession, data_dir: str) -> DataFrame:
     save_bands(spark, table_path(data_dir, "post_tokens"), lists, hash_family=table_path(data_dir, "hash_family"))
     _, store = concurrently(spark, lambda: publish_bands(spark, lists, bands), lambda: archive_store(spark, data_dir))
     hasher = inputs.stored_hasher(spark, data_dir)
-    return _replayed(spark, data_dir, PublishedTableMatcher, bands, store, hasher).log.read()
+    return _replayed(spark, data_dir, PublishedTableMatcher, bands, store, hasher).log.read().drop("index_version")
 
 
 def stream_compact_and_resume(spark: SparkSession, data_dir: str) -> DataFrame:

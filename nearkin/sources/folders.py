@@ -30,6 +30,10 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path}/{name}")
 
+    @property
+    def parent(self) -> Folder:
+        return Folder(self.spark, self.path.rpartition("/")[0] or ".")
+
     @cached_property
     def _location(self) -> Any:
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
@@ -114,6 +118,15 @@ class Folder:
             (self / "_retired").create()
             (self / f"version={number}").move_to(self / f"_retired/{number}-{uuid.uuid4().hex}")
 
+    @property
+    def version(self) -> int:
+        """The number of a ``version=n`` folder."""
+        return int(self.path.rpartition("version=")[2])
+
+    def latest_sibling(self) -> Folder:
+        """The current version of the table of which this folder is or was a version."""
+        return self.parent.current_version()
+
     def has_version(self) -> bool:
         return any(self._complete_versions())
 

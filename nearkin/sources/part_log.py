@@ -1,8 +1,10 @@
-"""A Parquet table that grows by one numbered part at a time."""
+"""Tables that grow by one numbered part at a time."""
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from bisect import bisect_left
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
@@ -10,17 +12,16 @@ from pyspark.sql.types import StructType
 from nearkin.sources.folders import Folder
 
 
-class PartLog:
-    """Parts 0, 1, 2, ... of a table, each written at most once, so a replayed batch adds no rows.
+class Parts(ABC):
+    """Folders for parts 0, 1, 2, ..., each written at most once, so a replayed batch adds nothing.
 
     A stream adds thousands of parts a day. Every ``fan_in`` parts are therefore copied into one folder as
     they are written. :meth:`merge` does the same with every ``fan_in`` of those, and so on, after which a
     read opens a logarithmic number of folders. Part 0 stays by itself, because it may be a bulk load.
     """
 
-    def __init__(self, folder: Folder, schema: StructType | str, fan_in: int = 16) -> None:
+    def __init__(self, folder: Folder, fan_in: int) -> None:
         self.folder = folder
-        self.schema = schema
         self.fan_in = fan_in
 
     def has(self, part: int) -> bool:
@@ -33,29 +34,22 @@ class PartLog:
             bound *= 2
         return bisect_left(range(bound - 1), True, lo=bound // 2, key=lambda part: not self.has(part))
 
-    def write(self, part: int, rows: DataFrame) -> DataFrame:
-        """Write a part unless it is complete already, and return it as stored."""
-        target = self._span(part, 1)
-        if target.needs_writing():
-            target.write(rows)
+    def merge_latest(self, part: int) -> None:
+        """Make the small merge that ends with this part, if there is one."""
         if part and part % self.fan_in == 0:
             self._merge_span(part - self.fan_in + 1, self.fan_in)
-        return self.part(part)
 
-    def merge(self) -> None:
+    def merge(self, before: int | None = None) -> None:
         """Make the larger merges, which would take too long within a batch. The table's stream may be running."""
-        parts, width = self.count(), self.fan_in**2
+        parts, width = self.count() if before is None else before, self.fan_in**2
         while width < parts:
             for first in range(1, parts - width + 1, width):
                 self._merge_span(first, width)
             width *= self.fan_in
 
-    def part(self, part: int) -> DataFrame:
-        return self._span(part, 1).read(self.schema)
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """All parts, or those numbered below ``before``."""
-        return self._read_range(0, self.count() if before is None else before)
+    @abstractmethod
+    def _write_merged(self, target: Folder, first: int, end: int) -> None:
+        """Write the content of the parts from ``first`` to below ``end``, and mark it complete."""
 
     def _span(self, first: int, width: int) -> Folder:
         return self.folder / (f"part={first}" if width == 1 else f"_merged/{first}-{first + width - 1}")
@@ -63,19 +57,45 @@ class PartLog:
     def _merge_span(self, first: int, width: int) -> None:
         merged = self._span(first, width)
         if merged.needs_writing():
-            merged.write(self._read_range(first, first + width))
+            self._write_merged(merged, first, first + width)
 
-    def _read_range(self, first: int, end: int) -> DataFrame:
-        paths = []
+    def _spans(self, first: int, end: int) -> Iterator[Folder]:
+        """The fewest folders that cover a range of parts."""
         while first < end:
             width = 1
             while first and first + width * self.fan_in <= end and (first - 1) % (width * self.fan_in) == 0:
                 width *= self.fan_in
             while width > 1 and not self._span(first, width).is_complete():
                 width //= self.fan_in
-            paths.append(self._span(first, width).path)
+            yield self._span(first, width)
             first += width
+
+
+class PartLog(Parts):
+    """A Parquet table in parts."""
+
+    def __init__(self, folder: Folder, schema: StructType | str, fan_in: int = 16) -> None:
+        super().__init__(folder, fan_in)
+        self.schema = schema
+
+    def write(self, part: int, rows: DataFrame) -> DataFrame:
+        """Write a part unless it is complete already, and return it as stored."""
+        target = self._span(part, 1)
+        if target.needs_writing():
+            target.write(rows)
+        self.merge_latest(part)
+        return self.part(part)
+
+    def part(self, part: int) -> DataFrame:
+        return self._span(part, 1).read(self.schema)
+
+    def read(self, before: int | None = None, first: int = 0) -> DataFrame:
+        """The parts from ``first`` on: all of them, or those numbered below ``before``."""
+        paths = [span.path for span in self._spans(first, self.count() if before is None else before)]
         spark = self.folder.spark
         if not paths:
             return spark.createDataFrame([], self.schema).limit(0)
         return spark.read.schema(self.schema).parquet(*paths)
+
+    def _write_merged(self, target: Folder, first: int, end: int) -> None:
+        target.write(self.read(end, first))

@@ -11,8 +11,9 @@ BAND_GROUPS = "band_key struct<band: bigint, band_hash: bigint>, members array<b
 HASH_FAMILY = "fn_no bigint, coef_a bigint, coef_b bigint"
 STOP_WORDS = "word string"
 
-# One delivery of a topic message. Deliveries with the same msg_seq are copies.
-ENVELOPE = "msg_seq bigint, shard int, shard_offset bigint, sent_at timestamp, payload string"
+# One delivery of a topic message, without and with its order of arrival. Deliveries with the same msg_seq are copies.
+RECORD = "shard int, shard_offset bigint, sent_at timestamp, payload string"
+ENVELOPE = f"msg_seq bigint, {RECORD}"
 
 TABLES = {
     "submissions": SUBMISSIONS,

@@ -4,6 +4,7 @@
 
     <index>/version=N/_settings.json  band setting, hash functions and hashing scheme
                       bands/          one sketch per distinct token set, with its band hashes
+                      postings/       the same by bucket, set and post, which is all that a search reads
                       tokens/         the token store
 
 Building or compacting writes the next version, which takes effect only when it is complete, and retires
@@ -15,6 +16,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,13 +26,15 @@ from nearkin.functions.minhash import band_mixer_check
 from nearkin.operators.graph import linked_posts
 from nearkin.operators.groups import with_token_sets
 from nearkin.operators.lsh import MinHasher
-from nearkin.operators.probe import Offers, probe, probe_for_best, sketch_members, sketch_sets
-from nearkin.operators.skew import restrict, spread
+from nearkin.operators.matching import choose_best
+from nearkin.operators.probe import Offers, sketch_members, sketch_sets
+from nearkin.operators.skew import spread
 from nearkin.scratch import concurrently, materialize
 from nearkin.settings import PRIME, HashFamily, LshSetting
 from nearkin.sources.folders import Folder
 from nearkin.sources.part_log import PartLog
-from nearkin.sources.token_store import TokenStore
+from nearkin.sources.posting_log import PostingLog, Postings
+from nearkin.sources.token_store import TokenStore, stored_rows
 
 _NOTE = "_settings.json"
 
@@ -68,6 +72,7 @@ class SearchIndex:
 
     def __init__(self, path: str, version: Folder, hasher: MinHasher) -> None:
         self.path = path
+        self.version = version.version
         self.hasher = hasher
         self.store = TokenStore(version)
         self.bands = PartLog(
@@ -75,6 +80,7 @@ class SearchIndex:
             "set_key binary, tokens array<string>, set_size int, "
             f"leaders array<{self.store.id_type}>, band_hashes array<bigint>",
         )
+        self.postings = PostingLog(version / "postings", self.bands, self.store.log, hasher.setting.bands)
 
     @classmethod
     def build(
@@ -87,6 +93,7 @@ class SearchIndex:
             index = cls(path, version, hasher)
             sketches = sketch_sets(posts, hasher)
             concurrently(version.spark, lambda: store.fill(posts), lambda: index.bands.write(0, sketches))
+            index.postings.write(0, index.bands.part(0), store.log.part(0))
         return index
 
     @classmethod
@@ -104,22 +111,52 @@ class SearchIndex:
             return cls.open(posts.sparkSession, path, hasher.setting, hasher.family)
         return cls.build(posts, path, hasher)
 
+    def latest(self) -> SearchIndex:
+        """This index, or the version that has been published in its place."""
+        folder = self.store.folder.latest_sibling()
+        return self if folder.version == self.version else SearchIndex(self.path, folder, load_hasher(folder))
+
     def compact(self, keep_earlier: bool = False) -> SearchIndex:
         """Write a version with only the current bands and tokens of each post. Stop its stream first."""
         current = materialize(self.store.current())
         return self.build(current, self.path, self.hasher, keep_earlier, self.store.last_label())
 
+    def indexed_posts(self) -> DataFrame:
+        """The posts as their bands know them, without any later upserts into the token store alone."""
+        return self.store.current(min(self.bands.count(), self.store.log.count()))
+
+    def sketches(self) -> DataFrame:
+        """One sketch for each set that was ever indexed."""
+        return self.bands.part(0) if self.bands.count() == 1 else self.bands.read().dropDuplicates(["set_key"])
+
     def post_bands(self) -> DataFrame:
         """``(id, band, band_hash, msg_seq, set_size)`` for the current version of every indexed post."""
-        posts = with_token_sets(self.store.current()).select("id", "msg_seq", set_key("tokens").alias("set_key"))
-        banded = posts.join(spread(self.bands.read()), "set_key")
+        posts = with_token_sets(self.indexed_posts()).select("id", "msg_seq", set_key("tokens").alias("set_key"))
+        banded = posts.join(spread(self.sketches()), "set_key")
         return banded.select("id", F.posexplode("band_hashes").alias("band", "band_hash"), "msg_seq", "set_size")
 
+    @cached_property
+    def built(self) -> Postings:
+        """The lookups in the index as it was built."""
+        return self.postings.open(before=1)
+
+    def require_frozen(self) -> None:
+        if self.bands.count() > 1:
+            raise ValueError(f"{self.path} has grown since it was built; compact it first")
+
+    def best_matches(self, posts: DataFrame, own: str | None = None) -> DataFrame:
+        """Add ``match_id`` and ``sim`` to posts: their best candidate in the index as it was built, ties to the lowest.
+
+        No threshold applies. The indexed post that the column ``own`` names is never the match.
+        """
+        offers = self.built.offers(materialize(sketch_sets(posts, self.hasher)))
+        return choose_best(sketch_members(posts), offers, own).drop("rep")
+
     def candidates(self, posts: DataFrame) -> DataFrame:
         """``(id_a, id_b, shared_bands, sim)`` for each of ``posts`` and each indexed post in its buckets."""
-        sketches = materialize(sketch_sets(posts, self.hasher))
-        links = materialize(probe(sketches, self.bands.read(), self.hasher.setting.bands))
-        holders = self.store.holders(links.select("rep_b"))
+        postings = self.postings.open(min(self.postings.count(), self.store.log.count()))
+        links = materialize(postings.links(materialize(sketch_sets(posts, self.hasher))))
+        holders = materialize(postings.holders(links.selectExpr("rep_b AS rep")))
         return linked_posts(links, sketch_members(posts), holders, "shared_bands", "sim")
 
     def add(self, label: str, posts: DataFrame) -> None:
@@ -130,30 +167,42 @@ class SearchIndex:
     @contextmanager
     def adding(self, label: str, posts: DataFrame) -> Iterator[Addition]:
         """Like :meth:`add`, but the posts count as added only once the block has stored what it found out."""
-        part = self.store.reserve(label)
-        sketches = materialize(sketch_sets(posts, self.hasher))
-        known = restrict(self.bands.read(part).select("set_key"), sketches.select("set_key"))
-        self.bands.write(part, sketches.join(known, "set_key", "left_anti"))
-        yield Addition(self, part, sketches)
+        if self.store.log.count() > self.postings.count():
+            raise ValueError(f"the tokens of {self.path} were upserted without their bands; compact it first")
+        part, posts = self.store.reserve(label), posts.withColumn("id", F.col("id").cast(self.store.id_type))
+        # An addition that a compaction has taken in already is part 0, whose sketches are not its own.
+        sketches = sketch_sets(posts, self.hasher)
+        sketches = self.bands.write(part, sketches) if part else materialize(sketches)
+        self.postings.write(part, sketches, stored_rows(posts))
+        yield Addition(posts, sketches, self.postings.open(max(1, part)), self.postings.open(part, and_part=True))
         self.store.write(part, posts)
+        self.postings.merge_latest(part)
+
+    def merge(self) -> None:
+        """Merge the many small additions of a stream, which may be running."""
+        finished = min(self.postings.count(), self.store.log.count())
+        self.store.log.merge()
+        self.bands.merge()
+        self.postings.merge(finished)
 
 
 @dataclass(frozen=True)
 class Addition:
-    """The sets of some new posts, together with the index up to and including them."""
+    """Some new posts and their sets, with the lookups in the index ``before`` and ``after`` they are added."""
 
-    index: SearchIndex
-    part: int
+    posts: DataFrame
     sketches: DataFrame
+    before: Postings
+    after: Postings
 
     def links(self) -> DataFrame:
         """All links from the added sets to the earlier sets and to each other."""
-        return probe(self.sketches, self.index.bands.read(self.part + 1), self.index.hasher.setting.bands)
+        return self.after.links(self.sketches)
 
-    def offers(self) -> Offers:
-        """Those of the links that a choice of best matches needs."""
-        return probe_for_best(self.sketches, self.index.bands.read(self.part + 1), self.index.hasher.setting.bands)
+    def offers(self) -> DataFrame:
+        """Those of the links that a choice of best matches needs, if no post is ever replaced."""
+        return self.after.offers(self.sketches)
 
-    def earlier_holders(self, keys: DataFrame) -> DataFrame:
-        """``(id, rep)`` of the posts that held one of these sets before the addition."""
-        return self.index.store.holders(keys, self.part)
+    def offers_with_holders(self) -> tuple[Offers, DataFrame]:
+        """The offers, and ``(id, rep)`` of the earlier posts that can be their lowest holder during the addition."""
+        return self.after.resolve(materialize(self.offers()), self.before, changing=self.posts)

@@ -2,17 +2,32 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nearkin.functions.hashing import set_key
 from nearkin.functions.text import has_tokens, token_list, token_set
-from nearkin.operators.skew import lookup, restrict
-from nearkin.scratch import materialize
+from nearkin.operators import skew
+from nearkin.operators.postings import key_of
+from nearkin.scratch import concurrently
 from nearkin.sources.folders import Folder
+from nearkin.sources.keyed_table import KeyedTable, look_up
 from nearkin.sources.part_log import PartLog
 
 _NOTE = "store.json"
+_KEYED = "_by_id"
+_CURRENT = ["id", "tokens", "msg_seq", "updates"]
+
+
+def stored_rows(posts: DataFrame) -> DataFrame:
+    """Posts, with or without ``msg_seq`` and ``updates``, as the rows of a store."""
+    key = F.when(has_tokens("tokens"), set_key(token_set("tokens"))).alias("set_key")
+    seq = F.col("msg_seq") if "msg_seq" in posts.columns else F.lit(None)
+    updates = F.col("updates") if "updates" in posts.columns else seq.isNotNull()
+    counters = seq.cast("bigint").alias("msg_seq"), updates.cast("bigint").alias("updates")
+    return posts.select("id", token_list("tokens").alias("tokens"), key, *counters)
 
 
 class TokenStore:
@@ -20,7 +35,8 @@ class TokenStore:
 
     A row also holds the number of streamed versions that it stands for, which survives compaction that way.
     Part 0 is the bulk load, in which ``msg_seq`` may be null. An upsert appends a part, so its cost does
-    not grow with the store. Rows are sorted by id, which lets Parquet skip most files in a lookup.
+    not grow with the store, and a read merges only the upserted posts. Rows are sorted by id, which lets Parquet
+    skip most files for a range of ids. For scattered ids, the bulk load is also kept as a keyed table.
     """
 
     def __init__(self, folder: Folder) -> None:
@@ -34,7 +50,9 @@ class TokenStore:
         """Make ``posts`` the whole content of the store at ``path``."""
         with Folder(posts.sparkSession, path).next_version(keep_earlier) as version:
             store = cls.create(version, posts, label)
-            store.fill(posts)
+            keyed = stored_rows(posts).drop("set_key").select(key_of("id"), "*")
+            write_keyed = partial(KeyedTable.write, version / _KEYED, keyed)
+            concurrently(version.spark, lambda: store.fill(posts), lambda: write_keyed(posts.count()))
         return store
 
     @classmethod
@@ -50,6 +68,11 @@ class TokenStore:
     def open(cls, spark: SparkSession, path: str) -> TokenStore:
         return cls(Folder(spark, path).current_version())
 
+    def latest(self) -> TokenStore:
+        """This store, or the one that has replaced it."""
+        folder = self.folder.latest_sibling()
+        return self if folder.path == self.folder.path else TokenStore(folder)
+
     def fill(self, posts: DataFrame) -> None:
         self.write(0, posts.repartitionByRange("id"))
 
@@ -71,43 +94,43 @@ class TokenStore:
 
     def write(self, part: int, posts: DataFrame) -> None:
         """Store posts as a part, unless that part is there already."""
-        key = F.when(has_tokens("tokens"), set_key(token_set("tokens"))).alias("set_key")
-        seq = F.col("msg_seq") if "msg_seq" in posts.columns else F.lit(None)
-        updates = F.col("updates") if "updates" in posts.columns else seq.isNotNull()
-        counters = seq.cast("bigint").alias("msg_seq"), updates.cast("bigint").alias("updates")
-        rows = posts.select("id", token_list("tokens").alias("tokens"), key, *counters)
-        self.log.write(part, rows.sortWithinPartitions("id"))
+        self.log.write(part, stored_rows(posts).sortWithinPartitions("id"))
 
     def upsert(self, label: str, posts: DataFrame) -> None:
         """Add new versions ``(id, tokens, msg_seq)``. Doing so again under the same label changes nothing."""
         self.write(self.reserve(label), posts)
 
-    def current(self) -> DataFrame:
-        """``(id, tokens, msg_seq, updates)`` per post; ``updates`` counts its streamed versions."""
-        parts = self.log.count()
-        versions = self.log.read(parts)
+    def current(self, before: int | None = None) -> DataFrame:
+        """``(id, tokens, msg_seq, updates)`` per post, as of part ``before``; ``updates`` counts streamed versions.
+
+        The bulk load is only filtered by the upserted ids, which are broadcast unless it is time for a compaction.
+        """
+        parts = self.log.count() if before is None else before
+        loaded, streamed = self.log.part(0).select(*_CURRENT), self.log.read(parts, first=1).select(*_CURRENT)
         if parts == 1:
-            return versions.select("id", "tokens", "msg_seq", "updates")
-        latest = versions.groupBy("id").agg(
-            F.max(F.struct("msg_seq", "tokens")).alias("latest"), F.sum("updates").alias("updates")
-        )
-        return latest.select("id", "latest.tokens", "latest.msg_seq", "updates")
+            return loaded
+        upserted = streamed.select("id").hint("broadcast" if streamed.count() <= skew.BROADCAST_ROWS else "merge")
+        untouched, replaced = (loaded.join(upserted, "id", how) for how in ("left_anti", "left_semi"))
+        return untouched.union(_merged(replaced.union(streamed)))
+
+    def fetch(self, ids: DataFrame) -> DataFrame:
+        """The current posts among a stored column ``id``. The bulk load is looked up in, and the upserts scanned."""
+        if (keyed := KeyedTable.open(self.folder / _KEYED)) is None:
+            return _merged(skew.restrict(self.log.read(), ids))
+        loaded = look_up({0: keyed}, ids.select(key_of(F.col("id").cast(self.id_type)))).select(*_CURRENT)
+        return _merged(skew.restrict(loaded.union(self.log.read(first=1).select(*_CURRENT)), ids))
 
     def fetch_range(self, first: int, count: int) -> DataFrame:
         """The current posts among the ``count`` ids from ``first`` on."""
         return self.current().where((F.col("id") >= first) & (F.col("id") < first + count))
 
-    def holders(self, keys: DataFrame, before: int | None = None) -> DataFrame:
-        """``(id, rep)`` of the posts whose current token set ``rep``, as of part ``before``, is among ``keys``."""
-        versions = self.log.read(before).select("id", "set_key", "msg_seq")
-        held = materialize(lookup(versions, keys.toDF("set_key").distinct(), "set_key", "left_semi"))
-        streamed = restrict(versions.where("msg_seq IS NOT NULL"), held.select("id"))
-        latest = streamed.groupBy(F.col("id").alias("post")).agg(F.max("msg_seq").alias("latest"))
-        replaced = F.expr("id = post AND NOT msg_seq <=> latest")
-        return held.join(latest.hint("rebalance"), replaced, "left_anti").selectExpr("id", "set_key AS rep")
-
     def _claim(self, part: int) -> Folder:
         return self.folder / f"additions/part={part}"
 
     def _label(self, part: int) -> str | None:
         return (self._claim(part).read_note("addition.json") if part else self.folder.read_note(_NOTE))["label"]
+
+
+def _merged(versions: DataFrame) -> DataFrame:
+    latest, updates = F.max(F.struct("msg_seq", "tokens")).alias("latest"), F.sum("updates").alias("updates")
+    return versions.groupBy("id").agg(latest, updates).select("id", "latest.tokens", "latest.msg_seq", "updates")

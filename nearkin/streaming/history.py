@@ -17,7 +17,10 @@ from nearkin.sources.part_log import PartLog
 # The most ranges in a filter that is pushed down to the history.
 MAX_RANGES = 32
 
-_PLACE = ["shard_offset", "shard"]
+# The offsets of a shard that one task puts in order.
+BLOCK_OFFSETS = 1 << 16
+
+PLACE = ["shard_offset", "shard"]
 _ENVELOPE = ["msg_seq", "shard", "shard_offset", "sent_at", "payload"]
 
 
@@ -52,8 +55,9 @@ class ArrivalOrder:
     """
 
     def __init__(self, folder: Folder) -> None:
-        self.numbers = PartLog(folder / "numbers", "msg_seq bigint, shard int, shard_offset bigint")
-        self.marks = PartLog(folder / "marks", "shard int, last_offset bigint, last_seq bigint")
+        place = "msg_seq bigint, shard int, shard_offset bigint"
+        self.numbers = PartLog(folder / "numbers", f"{place}, sent_at timestamp, shard_time timestamp")
+        self.marks = PartLog(folder / "marks", "shard int, last_offset bigint, last_seq bigint, last_time timestamp")
 
     def number(self, batch: DataFrame, batch_id: int) -> DataFrame:
         marks = self.marks.part(batch_id - 1) if batch_id else self.marks.read(before=0)
@@ -62,8 +66,8 @@ class ArrivalOrder:
             messages = numbers = self._lines(batch, start)
         else:
             messages, numbers = self._records(batch, batch_id, marks, start)
-        reached = marks.union(numbers.select("shard", "shard_offset", "msg_seq")).groupBy("shard")
-        self.marks.write(batch_id, reached.agg(*(F.max(name).alias(name) for name in ("last_offset", "last_seq"))))
+        reached = marks.union(numbers.select("shard", "shard_offset", "msg_seq", "sent_at")).groupBy("shard")
+        self.marks.write(batch_id, reached.agg(*(F.max(name).alias(name) for name in marks.columns[1:])))
         return messages.select(*_ENVELOPE)
 
     @staticmethod
@@ -77,9 +81,23 @@ class ArrivalOrder:
         """A record is known by its shard and offset. Shards are merged by sending time, each in its own order."""
         doubtful = batch.join(marks, "shard").where("shard_offset <= last_offset")
         known = self.numbers.read(batch_id).where(within_ranges_of(doubtful, "shard_offset", 1024))
-        new = batch.groupBy(*_PLACE).agg(F.min("sent_at").alias("sent_at")).join(known, _PLACE, "left_anti")
-        # One batch of one shard is what a Kafka task reads anyway.
-        clock = F.max("sent_at").over(Window.partitionBy("shard").orderBy("shard_offset"))
-        numbered = number_rows(new.withColumn("clock", clock), ["clock", "shard", "shard_offset"], "msg_seq", start)
+        sent = batch.groupBy(*PLACE).agg(F.max("sent_at").alias("sent_at"))
+        new = _with_shard_time(materialize(sent.join(known, PLACE, "left_anti")), marks)
+        numbered = number_rows(new, ["shard_time", "shard", "shard_offset"], "msg_seq", start)
         numbers = self.numbers.write(batch_id, numbered.select(*known.columns))
-        return batch.join(numbers.union(known), _PLACE), numbers
+        return batch.join(numbers.union(known).select(*PLACE, "msg_seq"), PLACE), numbers
+
+
+def _with_shard_time(messages: DataFrame, marks: DataFrame) -> DataFrame:
+    """Add the latest ``sent_at`` of the shard up to each offset, which late and missing times cannot turn back.
+
+    A backlog may be mostly one shard. Its running maximum is taken within blocks of offsets, and then over the blocks.
+    """
+    blocked = messages.withColumn("block", F.expr(f"shard_offset div {BLOCK_OFFSETS}"))
+    earlier = Window.partitionBy("shard").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocked.groupBy("shard", "block").agg(F.max("sent_at").alias("latest")).join(marks, "shard", "left")
+    starts = blocks.select("shard", "block", F.greatest(F.max("latest").over(earlier), "last_time").alias("start"))
+    within = F.max("sent_at").over(Window.partitionBy("shard", "block").orderBy("shard_offset"))
+    return blocked.join(starts, ["shard", "block"]).select(
+        *messages.columns, F.greatest(within, "start").alias("shard_time")
+    )

@@ -26,9 +26,12 @@ BATCH_SECONDS = 10
 class StreamJob(ABC):
     """A job whose checkpoint and tables live together in the folder ``path``."""
 
+    batch_seconds = BATCH_SECONDS
+
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.folder = Folder(spark, path)
+        self.arrival_order = ArrivalOrder(self.folder / "arrivals")
 
     def start(self, messages: DataFrame, until_idle: bool = False) -> StreamingQuery:
         """Take new messages every ten seconds until stopped or, with ``until_idle``, until none are left."""
@@ -37,7 +40,7 @@ class StreamJob(ABC):
             with scratch_scope(self.spark):
                 self.process_batch(self.in_arrival_order(batch, batch_id), batch_id)
 
-        trigger = {"availableNow": True} if until_idle else {"processingTime": f"{BATCH_SECONDS} seconds"}
+        trigger = {"availableNow": True} if until_idle else {"processingTime": f"{self.batch_seconds} seconds"}
         writer = messages.writeStream.option("checkpointLocation", (self.folder / "checkpoint").path)
         return writer.trigger(**trigger).foreachBatch(run).start()
 
@@ -49,7 +52,7 @@ class StreamJob(ABC):
 
     def in_arrival_order(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """The batch with a ``msg_seq``, which is assigned here unless the source has one."""
-        return batch if "msg_seq" in batch.columns else ArrivalOrder(self.folder / "arrivals").number(batch, batch_id)
+        return batch if "msg_seq" in batch.columns else self.arrival_order.number(batch, batch_id)
 
     @abstractmethod
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from nearkin.operators.skew import lookup
 from nearkin.sources.folders import Folder
 from nearkin.streaming.job import StreamJob
 from nearkin.streaming.topics import open_topic
@@ -33,3 +35,37 @@ def replay(recorded: DataFrame, job: StreamJob, shares: Sequence[float] = (0.5,)
     """Stream recorded messages through ``job``, which stops after each delivery and resumes for the next."""
     for messages in deliver(recorded, job.folder / "inbox", shares):
         job.catch_up(messages)
+
+
+def replay_records(recorded: DataFrame, job: StreamJob) -> None:
+    """Like :func:`replay`, but without ``msg_seq``: the job stops about halfway through the offsets of each shard."""
+    middles = recorded.groupBy("shard").agg(F.expr("min(shard_offset) div 2 + max(shard_offset) div 2 AS middle"))
+    records, inbox = lookup(recorded.drop("msg_seq"), middles, "shard"), job.folder / "inbox"
+    for number, half in enumerate(("shard_offset <= middle", "shard_offset > middle")):
+        if (delivery := inbox / f"delivery-{number}").needs_writing():
+            delivery.write(records.where(half).drop("middle"))
+        job.catch_up(open_topic(job.spark, f"records:{inbox.path}"))
+
+
+@contextmanager
+def running(job: StreamJob) -> Iterator[Callable[[DataFrame], None]]:
+    """Keep a job running without pauses during the block, which can send it messages and wait until they are done."""
+    inbox = job.folder / "inbox"
+    inbox.create()
+    job.batch_seconds = 0
+    query = job.start(open_topic(job.spark, inbox.path))
+
+    def send(messages: DataFrame) -> None:
+        # A delivery appears at once, by a move, so that the stream never sees half of it.
+        name = f"delivery-{len(inbox.subfolders())}"
+        if (staged := job.folder / f"_outbox/{name}").needs_writing():
+            staged.write(messages)
+        staged.move_to(inbox / name)
+        # The first wait may end with a look at the inbox that began before the move.
+        for _ in range(2):
+            query.processAllAvailable()
+
+    try:
+        yield send
+    finally:
+        query.stop()

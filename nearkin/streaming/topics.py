@@ -16,6 +16,7 @@ from nearkin.sources import schemas
 def open_topic(spark: SparkSession, source: str) -> DataFrame:
     """Open ``kafka://<servers>/<topic>``, ``lines:<folder>`` of exported posts, or a folder of Parquet messages.
 
+    ``records:<folder>`` is a folder of Parquet messages that have no ``msg_seq``, like the records of Kafka.
     Options for Spark's reader may follow as in a URL: ``?startingOffsets=earliest&maxOffsetsPerTrigger=20000``.
     """
     source, _, options = source.partition("?")
@@ -29,6 +30,8 @@ def open_topic(spark: SparkSession, source: str) -> DataFrame:
     reader = reader.option("recursiveFileLookup", "true")
     if source.startswith("lines:"):
         return from_lines(reader.text(source.removeprefix("lines:")))
+    if source.startswith("records:"):
+        return reader.schema(schemas.RECORD).parquet(source.removeprefix("records:"))
     return reader.schema(schemas.ENVELOPE).parquet(source)
 
 

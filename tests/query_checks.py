@@ -13,6 +13,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from nearkin.operators.collisions import RANGE_ENTRIES
+from nearkin.sources.keyed_table import GROUP_ROWS
 from tests import brute_force as brute
 from tests.brute_force import Store, best, jaccard, token_list, token_sets
 
@@ -479,3 +480,74 @@ def check_tf_idf_forum_classifier(rows, site):
     if forums.total() >= 500:
         by_nearest = sum([forum] == nearest for _, forum, nearest in known)
         assert sum(predicted == forum for predicted, forum, _ in known) >= by_nearest
+
+
+def check_stream_live_republish(rows, site):
+    assert_indexes_kept(rows, site)
+    arrivals, store = list(site.arrivals.items()), Store(site.archive.sets)
+    halves = {1: arrivals[: len(arrivals) // 2], 2: arrivals[len(arrivals) // 2 :]}
+    assert len(rows) == len(arrivals)
+    for version, half in halves.items():
+        answered = keyed([(row.msg_seq, row.match_index, row.sim) for row in rows if row.index_version == version])
+        assert_best_matches(answered, {seq: store.scores(post["text"], post["index"]) for seq, post in half})
+        for _, post in half:
+            store.put(post["index"], post["text"])
+
+
+def check_purge_deleted_posts(rows, site):
+    posts = site.latest()
+    before = site.title_sets(posts)
+    after = {key: tokens for key, tokens in before.items() if posts[key]["selftext"] != "[deleted]"}
+    assert keyed(rows).keys() == after.keys()
+    assert all(row.match_id == row.old_match_id for row in rows if row.old_match_id in after)
+    assert all(row.sim == (row.match_id and jaccard(after[row.post_id], after[row.match_id])) for row in rows)
+    for column, store in (("old_match_id", Store(before)), ("match_id", Store(after))):
+        outcomes = []
+        for row in rows:
+            scores = {key: sim for key, sim in store.scores(after[row.post_id], row.post_id).items() if sim >= 0.6}
+            assert row[column] is None or row[column] in scores
+            outcomes += [(sim, row[column] != match) for match, sim in brute.ranked(scores)[:1]]
+        assert_few_missed(outcomes, {1.0: 0.0, 0.0: 0.05})
+
+
+def check_audit_index_drift(rows, site):
+    indexed = site.archive.sets
+    stored = site.lists | {post["index"]: post["text"] for post in site.arrivals.values()}
+    assert keyed(rows).keys() == stored.keys()
+    sims = {index: jaccard(tokens, stored[index]) for index, tokens in indexed.items()}
+    for index, status, stale_bands in rows:
+        if index in indexed:
+            assert status == ("stale" if stale_bands else "current")
+            assert (stale_bands > 0 or sims[index] > 0.9) and (stale_bands == 0 or sims[index] < 1)
+        else:
+            assert (status, stale_bands) == ("unindexed" if stored[index] else "empty", None)
+    expected = sum(40 * (1 - sim**10) for sim in sims.values())
+    assert abs(sum(row.stale_bands or 0 for row in rows) - expected) <= 0.1 * expected + 40
+
+
+def check_index_lookup_benchmark(rows, site):
+    sizes = [-(-len(site.lists) // 10), len(site.lists)]
+    batches = [min(10, len(site.arrivals)), len(site.arrivals)]
+    assert [(row.arrivals, row.index_posts) for row in rows] == [(batch, size) for batch in batches for size in sizes]
+    assert all(row.matched <= row.arrivals and row.rows_read <= row.index_rows and row.seconds > 0 for row in rows)
+    # A key costs a row group, or two where its rows straddle them; each candidate is one more key.
+    assert rows[1].rows_read <= 2 * GROUP_ROWS * 40 * rows[1].arrivals + len(site.lists)
+    assert rows[3].matched >= sum(1 in scores.values() for scores in site.arrival_scores.values())
+
+
+def check_stream_arrival_order(rows, site):
+    def seconds(moment):
+        return moment.timestamp() if moment else -math.inf
+
+    sent = defaultdict(lambda: -math.inf)
+    for message in site.rows("post_feed"):
+        place = message["shard"], message["shard_offset"]
+        sent[place] = max(sent[place], seconds(message["sent_at"]))
+    assert {place: seconds(rest[0]) for place, rest in keyed(rows, 2).items()} == sent
+    clocks = defaultdict(lambda: -math.inf)
+    for row in sorted(rows, key=lambda row: row[:2]):
+        clocks[row.shard] = max(clocks[row.shard], sent[row[:2]])
+        assert seconds(row.shard_time) == clocks[row.shard]
+    ordered = sorted(rows, key=lambda row: (row.batch_no, seconds(row.shard_time), *row[:2]))
+    assert [row.arrival_no for row in ordered] == list(range(len(rows)))
+    assert sorted(ordered, key=lambda row: row.shard) == sorted(rows, key=lambda row: row[:2])

@@ -1,15 +1,17 @@
 """Floods of light edits: one title in which a word is swapped for another that a few posts share. All made up."""
 
 import random
+from functools import partial
 
 import pytest
 
-from nearkin.operators import exact, nearest, probe, skew
+from nearkin.operators import block_max, crowds, exact, nearest, probe, skew
 from nearkin.operators.components import post_families
 from nearkin.operators.graph import best_earlier, neighbour_rows
 from nearkin.operators.lsh import MinHasher
 from nearkin.operators.matching import best_matches
 from nearkin.scratch import concurrently, materialize
+from nearkin.sources.search_index import SearchIndex
 from tests import brute_force as brute
 from tests.brute_force import assert_rows
 
@@ -22,6 +24,12 @@ def edits(count, words=10, seed=0):
     return texts
 
 
+def form_letters(count, seed=0):
+    """One template of 14 words and four slots, each filled with one of twelve values."""
+    rng, fixed = random.Random(seed), [f"fixed{at}" for at in range(14)]
+    return {key: fixed + [f"slot{slot}={rng.randrange(12)}" for slot in range(4)] for key in range(count)}
+
+
 def true_neighbours(queries, corpus, count, own=False):
     store = brute.Store(corpus)
     rankings = {key: brute.ranked(store.scores(tokens, key if own else None)) for key, tokens in queries.items()}
@@ -55,10 +63,35 @@ def test_doubling_a_flood_at_most_doubles_the_scored_links_and_a_bit(spark, post
     assert counts[1] <= 2.5 * counts[0] and counts[3] <= 2.5 * counts[2] and max(counts) < 2000 * 100
 
 
+def test_a_template_with_several_slots_needs_links_in_proportion_to_its_posts(spark, posts):
+    def search(flood):
+        return exact.best_links(posts(flood), 0.6, 5).stored("sim")
+
+    floods = [form_letters(count) for count in (500, 1000)]
+    graphs = concurrently(spark, *(partial(search, flood) for flood in floods))
+    small, large = (graph.links.count() for graph in graphs)
+    assert large <= 2.5 * small and large < 1000 * 30
+    found = neighbour_rows(graphs[1].top_neighbours(5)).select("id", "match_id", "sim")
+    assert_rows(found, true_neighbours(floods[1], floods[1], 5, own=True))
+
+
+def test_a_few_arrivals_read_no_more_of_an_indexed_flood_as_it_grows(spark, posts, tmp_path):
+    hasher = MinHasher.of()
+    sketches = materialize(probe.sketch_sets(posts(edits(100, seed=1)), hasher))
+
+    def offers(count):
+        index = SearchIndex.build(posts(edits(count)), tmp_path / str(count), hasher)
+        return index.built.offers(sketches).count()
+
+    small, large = concurrently(spark, lambda: offers(2000), lambda: offers(8000))
+    assert large <= 1.5 * small and large < 100 * 100
+
+
 def test_pools_change_no_best_match(posts):
-    hasher, queries = MinHasher.of(), posts(edits(1600, seed=1))
-    index, sketches = (materialize(probe.sketch_sets(side, hasher)) for side in (posts(edits(800)), queries))
-    assert probe.crowded_keys(sketches.selectExpr("explode(band_hashes) AS key")) is not None
+    mixed = [dict(enumerate([*edits(n, seed=n).values(), *form_letters(n, n).values()])) for n in (800, 900)]
+    hasher, queries = MinHasher.of(), posts(mixed[0])
+    index, sketches = (materialize(probe.sketch_sets(side, hasher)) for side in (posts(mixed[1]), queries))
+    assert crowds.crowded_keys(index.selectExpr("explode(band_hashes) AS key", "set_key AS rep")) is not None
     plain = probe.probe(sketches, index, 40).selectExpr("rep_a AS rep", "struct(-sim, leaders_b[0] AS id, sim) AS best")
     expected = probe.sketch_members(queries).join(plain.groupBy("rep").agg({"best": "min"}).toDF("rep", "best"), "rep")
     found = best_matches(queries, index, hasher).select("id", "match_id", "sim")
@@ -77,6 +110,25 @@ def test_exact_nearest_neighbours_do_not_meet_the_whole_flood(posts, monkeypatch
     assert met[0].select("rep_a").distinct().count() <= 2
 
 
+def test_long_queries_do_not_meet_every_holder_of_their_common_words(posts, monkeypatch):
+    rng = random.Random(4)
+
+    def words(count):
+        chosen = set()
+        while len(chosen) < count:
+            chosen.add(f"w{int(5000 ** rng.random())}")
+        return sorted(chosen)
+
+    queries = {key: words(100) for key in range(40)} | {40: words(5)}
+    corpus = {key: words(90 if key % 300 == 0 else rng.randint(3, 12)) for key in range(6000)}
+    met, score = [], block_max._scored
+    monkeypatch.setattr(block_max, "_scored", lambda rows, *sides: met.append(rows) or score(rows, *sides))
+    found = neighbour_rows(nearest.nearest_neighbours(posts(queries), posts(corpus), 3))
+    assert_rows(found.select("id", "match_id", "sim"), true_neighbours(queries, corpus, 3))
+    holders = brute.Store(corpus).by_token
+    assert sum(rows.count() for rows in met) < sum(len(holders[word]) for text in queries.values() for word in text) / 8
+
+
 @pytest.mark.parametrize("broadcast_rows", [skew.BROADCAST_ROWS, 1000])
 def test_probing_neither_shuffles_the_index_nor_reads_tokens_with_its_buckets(posts, monkeypatch, broadcast_rows):
     monkeypatch.setattr(skew, "BROADCAST_ROWS", broadcast_rows)

@@ -4,7 +4,7 @@ import random
 from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from itertools import combinations
+from itertools import combinations, product
 from threading import Event
 
 import pytest
@@ -14,20 +14,24 @@ from nearkin.operators import bucket_join, buckets, collisions, components, crow
 from nearkin.operators.lsh import MinHasher, similar_pairs
 from nearkin.plans import banding, community, evaluation, features, pairs, saved_buckets, search, streams
 from nearkin.scratch import materialize
+from nearkin.sources import keyed_table
+from nearkin.streaming import history
 from tests.brute_force import assert_rows, canonical
 from tests.frames import final_plan, table
 from tests.made_up_site import write_site
 
 TINY_LIMITS = {
     skew: {"TILE_ROWS": 4, "WINDOW_ROWS": 8, "BROADCAST_ROWS": 0, "FEW_HOT_KEYS": 20},
-    bucket_join: {"LARGE_BUCKET_SETS": 2, "NUMBERED_BUCKETS": 70},
+    bucket_join: {"LARGE_BUCKET_SETS": 2, "MAX_LANES": 70},
     collisions: {"RANGE_ENTRIES": 2000},
     graph: {"SLICE_POSTS": 7},
     components: {"CHUNK_EDGES": 16},
-    crowds: {"FLOOD_SETS": 1, "CROWD_SETS": 2, "FEW_HOLDERS": 1},
+    crowds: {"FLOOD_SETS": 1, "CROWD_SETS": 2},
     exact: {"RARE_TOKEN_POSTS": 2, "SHORT_SET_TOKENS": 6},
     nearest: {"SHORT_SET_TOKENS": 6, "HOT_KEY_SETS": 2},
     buckets: {"LIST_MEMBERS": 5},
+    keyed_table: {"GROUP_ROWS": 20, "FEWEST_SHARD_ROWS": 2000},
+    history: {"BLOCK_OFFSETS": 7},
 }
 QUERIES = [
     streams.refresh_recommendations,
@@ -36,6 +40,7 @@ QUERIES = [
     streams.stream_recent_pairs,
     streams.stream_growing_index,
     streams.stream_comment_matches,
+    streams.stream_arrival_order,
     pairs.widening_search,
     search.match_with_exact_fallback,
     search.index_probe_candidates,
@@ -133,18 +138,33 @@ def test_the_pairs_of_a_hot_key_are_spread_over_tasks(spark, monkeypatch):
     assert max(canonical(row[2:] for row in rows).values()) < len(rows) / 5
 
 
+def shared_buckets(spark, members):
+    """Entries for ``{(band, bucket): reps}``, and each pair's number of buckets and its flags by band."""
+    shared = defaultdict(list)
+    for (band, _), reps in members.items():
+        for pair in combinations(sorted(reps), 2):
+            shared[pair].append(1 << band % 9)
+    entries = table(spark, [(rep, *key) for key in members for rep in members[key]], "rep int, band int, bucket int")
+    return entries, [(*pair, len(flags), sum(set(flags))) for pair, flags in shared.items()]
+
+
 def test_pairs_of_numbered_and_plain_buckets_add_up(spark, monkeypatch):
     monkeypatch.setattr(bucket_join, "LARGE_BUCKET_SETS", 2)
-    monkeypatch.setattr(bucket_join, "NUMBERED_BUCKETS", 130)
+    monkeypatch.setattr(bucket_join, "MAX_LANES", 70)
     rng = random.Random(0)
-    members = {bucket: sorted(rng.sample(range(60), rng.randint(1, 12))) for bucket in range(220)}
-    shared = defaultdict(list)
-    for bucket, reps in members.items():
-        for pair in combinations(reps, 2):
-            shared[pair].append(1 << bucket % 9)
-    entries = table(spark, [(rep, bucket) for bucket in members for rep in members[bucket]], "rep int, bucket int")
-    found = bucket_join.sharing_pairs(entries, ["bucket"], "shiftleft(1L, bucket % 9)")
-    assert_rows(found, [(*pair, len(flags), sum(set(flags))) for pair, flags in shared.items()])
+    members = {(bucket % 140, bucket): rng.sample(range(60), rng.randint(1, 12)) for bucket in range(220)}
+    entries, expected = shared_buckets(spark, members)
+    assert_rows(bucket_join.sharing_pairs(entries, ["band", "bucket"], "shiftleft(1L, band % 9)"), expected)
+
+
+def test_a_thousand_large_buckets_emit_each_pair_once(spark, monkeypatch):
+    monkeypatch.setattr(bucket_join, "LARGE_BUCKET_SETS", 2)
+    rng, members = random.Random(1), defaultdict(list)
+    for band, rep in product(range(40), range(25 * 12)):
+        members[band, rep // 12 if rng.random() < 0.9 else rng.randrange(25)].append(rep)
+    entries, expected = shared_buckets(spark, members)
+    assert len(members) == 1000
+    assert_rows(bucket_join.emitted_pairs(entries, ["band", "bucket"], "shiftleft(1L, band % 9)"), expected)
 
 
 def test_a_lookup_on_a_hot_key_is_split(spark):

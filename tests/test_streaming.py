@@ -61,7 +61,8 @@ def test_a_crash_and_a_redelivery_leave_the_log_as_it_would_be(spark, posts, sen
 
     job = kind(spark, tmp_path / "job", SearchIndex.open(spark, tmp_path / "index"))
     job.catch_up(send([first[0], post(4, 103, "purple teapot"), post(4, 103, "purple teapot"), post(5, 104, "")]))
-    assert_rows(job.log.read(), [(1, 100, 0, 1.0), (2, 0, 1, 1.0), (3, 102, None, None), (4, 103, *last_match)])
+    log = job.log.read().drop("index_version")
+    assert_rows(log, [(1, 100, 0, 1.0), (2, 0, 1, 1.0), (3, 102, None, None), (4, 103, *last_match)])
     assert job.processed_indexes().count() == 4
     assert job.matched_indexes().count() == 2 + (kind is GrowingIndexMatcher)
 
@@ -106,7 +107,7 @@ def random_text(rng):
 
 @pytest.mark.parametrize("cuts, crowded", [([], 1000), ([1, 70], 1000), ([60], 2)])
 def test_a_growing_index_acts_like_one_message_at_a_time(spark, posts, send, tmp_path, monkeypatch, cuts, crowded):
-    for limit in ("FLOOD_SETS", "CROWD_SETS", "FEW_HOLDERS"):
+    for limit in ("FLOOD_SETS", "CROWD_SETS"):
         monkeypatch.setattr(crowds, limit, crowded)
     rng = random.Random(1)
     archive = {index: random_text(rng) for index in range(0, 20, 2)}
@@ -125,7 +126,7 @@ def test_a_growing_index_acts_like_one_message_at_a_time(spark, posts, send, tmp
 
 @pytest.mark.parametrize("crowded", [1000, 2])
 def test_comments_match_the_best_earlier_one_across_restarts(spark, send, tmp_path, monkeypatch, crowded):
-    for limit in ("FLOOD_SETS", "CROWD_SETS", "FEW_HOLDERS"):
+    for limit in ("FLOOD_SETS", "CROWD_SETS"):
         monkeypatch.setattr(crowds, limit, crowded)
     rng = random.Random(2)
     store, expected, messages = brute.Store(), [], []
@@ -153,6 +154,7 @@ def test_corrupt_messages_are_quarantined_once(spark, send, tmp_path):
     "command, prepare, result, rows",
     [
         ("decode-posts", None, "received", 2),
+        ("order-messages", None, "messages", 2),
         ("grow-index", ("build-index", "--index"), "matches", 2),
         ("watch-match-rate", ("build-index", "--index"), "rates", 1),
         ("upsert-tokens", ("load-tokens", "--store"), "../saved/version=1/tokens", 3),
@@ -266,7 +268,7 @@ def test_saved_and_published_bands_are_searched_with_their_own_hash_functions(sp
         cli.main(command)
     cli.main([*command, "--hash-family", family])
     log = spark.read.parquet(f"{tmp_path}/job/matches").drop("part")
-    assert_rows(log, [(1, 1, 80, 3, 1.0), (2, 50, 0, None, None)])
+    assert_rows(log, [(1, 1, 80, 3, 1.0, 1), (2, 50, 0, None, None, 1)])
     assert snapshot(tmp_path / "bands") == files
 
 
