@@ -81,9 +81,9 @@ class Crowds:
         return self.entries.join(self.forks.select("key"), "key", "left_anti")
 
     def offers(self, askers: Crowds, count: int, threshold: float) -> DataFrame:
-        """``(rep_a, rep_b)`` from each asking set to its ``count`` best partners in this tree, from a threshold up.
+        """``(rep_a, rep_b, sim, way)`` from a threshold up, with the ``count`` best partners of each asking set.
 
-        An asker also gets the lowest partner for each way of being similar, which keeps every family connected.
+        ``sim`` is exact for those, and never too high. Offers with the same ``way`` are alike to their asker.
         """
         pool = Window.partitionBy("node", "set_size", "distance").orderBy("rep")
         leaders = self.pooled.withColumn("rank", F.row_number().over(pool)).where(F.col("rank") <= count + 1)
@@ -96,12 +96,19 @@ class Crowds:
         sim = similarity("settled_a + settled_b + size(tail_a) + size(tail_b) - 2 * size(shared)")
         alike = shared.withColumn("sim", sim).where(F.col("sim") >= threshold)
         way = F.xxhash64("key", "set_size_b", "sim", "shared").alias("way")
-        alike = materialize(alike.select("rep_a", "rep_b", "sim", way))
+        return alike.select("rep_a", "rep_b", "sim", way)
 
-        lowest = alike.groupBy("rep_a", "way").agg(F.min("rep_b").alias("rep_b")).drop("way")
-        rank = F.row_number().over(Window.partitionBy("rep_a").orderBy(F.desc("sim"), "rep_b"))
-        ranked = alike.groupBy("rep_a", "rep_b").agg(F.max("sim").alias("sim")).withColumn("rank", rank)
-        return ranked.where(F.col("rank") <= count).select("rep_a", "rep_b").union(lowest)
+
+def thinned(offers: DataFrame, count: int) -> DataFrame:
+    """``(rep_a, rep_b)`` of each asker's ``count`` best offers, and of its lowest in every way of being similar.
+
+    The latter keep families connected: two similar sets lead to lower ones that are as similar to each other.
+    """
+    offers = materialize(offers)
+    lowest = offers.groupBy("rep_a", "way").agg(F.min("rep_b").alias("rep_b")).drop("way")
+    rank = F.row_number().over(Window.partitionBy("rep_a").orderBy(F.desc("sim"), "rep_b"))
+    ranked = offers.groupBy("rep_a", "rep_b").agg(F.max("sim").alias("sim")).withColumn("rank", rank)
+    return ranked.where(F.col("rank") <= count).select("rep_a", "rep_b").union(lowest)
 
 
 def _forks(entries: DataFrame) -> DataFrame:

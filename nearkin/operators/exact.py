@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nearkin.operators.crowds import Crowds, crowded_keys
+from nearkin.operators.crowds import Crowds, crowded_keys, thinned
 from nearkin.operators.graph import SimilarityGraph, link_sets, self_pairs, with_jaccard
 from nearkin.operators.groups import Groups
 from nearkin.operators.skew import pairs_across, pairs_within, restrict, spread, suffixed
@@ -51,7 +51,11 @@ def best_links(posts: DataFrame, threshold: float, count: int, scope: Sequence[s
     met = pairs_within(sparse, ["key"], "rep", _may_reach(threshold), may_be_hot=crowded is not None or not threshold)
     pairs = met.select("rep_a", "rep_b")
     if offered is not None:
-        pairs = pairs.union(offered.selectExpr("least(rep_a, rep_b)", "greatest(rep_a, rep_b)"))
+        both_ways = pairs.distinct().selectExpr("stack(2, rep_a, rep_b, rep_b, rep_a) AS (rep_a, rep_b)")
+        way = F.expr("xxhash64(set_size_b, array_intersect(tokens_a, tokens_b))")
+        plain = _verified(groups, groups, both_ways, threshold).links.select("rep_a", "rep_b", "sim", way)
+        kept = thinned(offered.union(plain), count)
+        pairs = kept.selectExpr("least(rep_a, rep_b) AS rep_a", "greatest(rep_a, rep_b) AS rep_b")
     return _verified(groups, groups, pairs.distinct().union(self_pairs(groups.sets)), threshold)
 
 
@@ -62,7 +66,14 @@ def flood_links(left: Groups, right: Groups, threshold: float, count: int) -> Si
     if offered is None:
         return None
     pairs = _pairs_of_keys(_prefix_keys(left.sets, threshold).join(pooled, "key", "left_anti"), right_keys, threshold)
-    return _verified(left, right, pairs.union(offered).distinct(), threshold)
+    return _verified(left, right, pairs.union(thinned(offered, count)).distinct(), threshold)
+
+
+def all_links_of(groups: Groups, reps: DataFrame, threshold: float) -> DataFrame:
+    """``(rep_a, copies_a, rep_b, copies_b, sim)`` from the groups ``rep`` of :func:`best_links` to all similar ones."""
+    asking = Groups(materialize(restrict(groups.sets, reps)), groups.members)
+    pairs = _pairs_of_keys(_prefix_keys(asking.sets, threshold), _prefix_keys(groups.sets, threshold), threshold)
+    return _verified(asking, groups, pairs.distinct(), threshold).directed("sim")
 
 
 def exact_graph_of_sets(groups: Groups, threshold: float) -> SimilarityGraph:
@@ -101,7 +112,7 @@ def _pairs_of_keys(left: DataFrame, right: DataFrame, threshold: float) -> DataF
 def _search_crowds(
     left: DataFrame, right: DataFrame, crowded: DataFrame | None, threshold: float, count: int
 ) -> tuple[DataFrame, DataFrame] | tuple[None, None]:
-    """Those of the crowded keys that are searched through pools, and the pairs that the pools offer."""
+    """Those of the crowded keys that are searched through pools, and what the pools offer."""
     if crowded is None:
         return None, None
 

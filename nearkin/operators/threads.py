@@ -9,13 +9,17 @@ from pyspark.sql import functions as F
 
 from nearkin.functions.similarity import bag_overlap, jaccard
 from nearkin.functions.text import DELETED, split_words, tokenize
-from nearkin.operators.graph import SimilarityGraph
+from nearkin.operators.block_max import first_links
+from nearkin.operators.exact import all_links_of, best_links
 from nearkin.operators.numbering import number_rows
 from nearkin.operators.preparation import without_deleted
 from nearkin.operators.reposts import closest_sources
-from nearkin.operators.skew import lookup, pairs_across
+from nearkin.operators.skew import lookup, pairs_across, restrict
 from nearkin.scratch import materialize
 
+# Neighbours that a group lists beyond those wanted, for the authors who have seen some of them.
+SPARE_NEIGHBOURS = 5
+
 # Comments are reduced to one row per thread before the join, and distinct authors are counted in two steps.
 _THREAD_SUMMARY = """
     WITH comments AS (
@@ -58,18 +62,29 @@ def copied_comments(comments: DataFrame, threshold: float) -> DataFrame:
     return closest_sources(materialize(posts), threshold, ["link_id"])
 
 
-def recommend_unseen(comments: DataFrame, graph: SimilarityGraph, count: int) -> DataFrame:
+def recommend_unseen(comments: DataFrame, posts: DataFrame, threshold: float, count: int) -> DataFrame:
     """``(author_id, id, place, sim)``: the unseen posts that most resemble those an author commented on.
 
     Authors are matched to groups, whose members are numbered in order. The lowest ``count`` unseen members
     come within ``count`` places after the group's start or after a seen member, so only those are fetched.
+
+    A group lists only its best neighbours. It is searched in full only if an author has seen too many of those.
     """
+    listed = count + SPARE_NEIGHBOURS
+    graph = best_links(posts, threshold, listed)
+    links = materialize(first_links(graph.directed("sim"), listed))
     members = number_rows(materialize(graph.left.members.select("rep", "id")), ["rep", "id"], "position")
     visits = comments.selectExpr("author_id", "link_id AS id").dropna().distinct()
     seen = materialize(visits.join(members, "id").drop("id"))
 
     seen_groups = seen.selectExpr("author_id", "rep AS rep_a").distinct()
-    reached = pairs_across(seen_groups, materialize(graph.directed("sim")), ["rep_a"])
+    cut_short = links.join(links.where(F.col("rank") == listed).select("rep_a"), "rep_a", "left_semi")
+    used_up = restrict(lookup(seen_groups, cut_short, "rep_a"), seen_groups.toDF("author_id", "rep_b"))
+    lacking = used_up.groupBy("author_id", "rep_a").count().where(F.col("count") > SPARE_NEIGHBOURS)
+    links, lacking = links.drop("rank"), materialize(lacking.selectExpr("rep_a AS rep").distinct())
+    if not lacking.isEmpty():
+        links = links.unionByName(materialize(all_links_of(graph.left, lacking, threshold)))
+    reached = pairs_across(seen_groups, links, ["rep_a"])
     liked = materialize(
         reached.groupBy("author_id", F.col("rep_b").alias("rep"), "copies_b")
         .agg(F.max("sim").alias("sim"))

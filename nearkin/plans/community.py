@@ -146,9 +146,8 @@ COPIED_COMMENTS_IN_THREAD_SQL = f"""
 
 def recommend_posts_to_commenters(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
     """For each commenter, the unseen posts whose titles most resemble those they commented on."""
-    graph = exact_graph(titles(spark, data_dir), COPY_LEVEL)
-    comments = read_table(spark, data_dir, "post_comments")
-    return threads.recommend_unseen(comments, graph, count).withColumnRenamed("id", "post_id")
+    comments, posts = read_table(spark, data_dir, "post_comments"), titles(spark, data_dir)
+    return threads.recommend_unseen(comments, posts, COPY_LEVEL, count).withColumnRenamed("id", "post_id")
 
 
 RECOMMEND_POSTS_TO_COMMENTERS_SQL = f"""

@@ -10,7 +10,19 @@ from threading import Event
 import pytest
 from pyspark.sql import functions as F
 
-from nearkin.operators import bucket_join, buckets, collisions, components, crowds, exact, graph, nearest, probe, skew
+from nearkin.operators import (
+    bucket_join,
+    buckets,
+    collisions,
+    components,
+    crowds,
+    exact,
+    graph,
+    nearest,
+    probe,
+    skew,
+    threads,
+)
 from nearkin.operators.lsh import MinHasher, similar_pairs
 from nearkin.plans import banding, community, evaluation, features, pairs, saved_buckets, search, streams
 from nearkin.scratch import materialize
@@ -31,6 +43,7 @@ TINY_LIMITS = {
     nearest: {"SHORT_SET_TOKENS": 6, "HOT_KEY_SETS": 2},
     buckets: {"LIST_MEMBERS": 5},
     keyed_table: {"GROUP_ROWS": 20, "FEWEST_SHARD_ROWS": 2000},
+    threads: {"SPARE_NEIGHBOURS": 0},
     history: {"BLOCK_OFFSETS": 7},
 }
 QUERIES = [
