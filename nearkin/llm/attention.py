@@ -7,7 +7,7 @@ attention head with a learned bias per distance feeds one hidden layer, beside t
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from typing import NamedTuple
 
 import numpy as np
@@ -36,7 +36,7 @@ class Weights(NamedTuple):
 class Shape(NamedTuple):
     """The numbers of input symbols and output classes, the even width of vectors and the length of a window."""
 
-    symbols: int = 2048
+    symbols: int
     classes: int = 32
     width: int = 16
     window: int = 32
@@ -137,19 +137,31 @@ class Forward:
 
 
 def descend(
-    shape: Shape, start: np.ndarray, batches: Iterable[tuple[np.ndarray, np.ndarray, np.ndarray]], rate: float
-) -> tuple[np.ndarray, int]:
-    """Take an Adam step for each batch of inputs, targets and counted positions. Also returns their number."""
-    parameters, mean, square, positions = start.copy(), np.zeros_like(start), np.zeros_like(start), 0
-    weights = shape.weights(parameters)
+    shape: Shape, start: np.ndarray, batches: Iterable[tuple[np.ndarray, ...]], rate_after: Callable[[int], float]
+) -> np.ndarray:
+    """Take an Adam step for each batch of inputs, targets and counted positions, at a rate that follows their number.
+
+    A step touches only the embeddings of its own inputs, so its cost does not depend on the number of symbols.
+    """
+    parameters, means, squares, positions = start.copy(), np.zeros_like(start), np.zeros_like(start), 0
+    weights, place = shape.weights(parameters), np.zeros(shape.symbols, np.intp)
+    shared_cells = np.arange(weights.embedding.size, len(parameters))
     for step, (inputs, targets, counted) in enumerate(batches, 1):
-        # The tiny offset keeps the moments of unused symbols from decaying into slow subnormal numbers.
-        gradient = Forward(weights, inputs).gradient(targets, counted) + 1e-15
-        mean += 0.1 * (gradient - mean)
-        square += 0.01 * (gradient * gradient - square)
-        parameters -= rate * (1 - 0.99**step) ** 0.5 / (1 - 0.9**step) * mean / (np.sqrt(square) + 1e-7)
-        positions += int(counted.sum())
-    return parameters, positions
+        is_used = np.zeros(shape.symbols, bool)
+        is_used[inputs] = True
+        used = np.flatnonzero(is_used)
+        place[used] = np.arange(len(used))
+        own = weights._replace(embedding=weights.embedding.take(used, axis=0))
+        # The tiny offset keeps the moments of idle parameters from decaying into slow subnormal numbers.
+        gradient = Forward(own, place.take(inputs)).gradient(targets, counted) + 1e-15
+
+        cells = np.append(np.add.outer(used * shape.width, np.arange(shape.width)), shared_cells)
+        means[cells] = mean = 0.9 * means.take(cells) + 0.1 * gradient
+        squares[cells] = square = 0.99 * squares.take(cells) + 0.01 * gradient * gradient
+        rate = rate_after(positions) * (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
+        parameters[cells] -= rate * mean / (np.sqrt(square) + 1e-7)
+        positions += np.count_nonzero(counted)
+    return parameters
 
 
 def _blocks(vectors: np.ndarray) -> np.ndarray:

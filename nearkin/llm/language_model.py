@@ -4,14 +4,16 @@ The softmax is factored by classes of subwords, since a full one would cost far
 the network predicts the class of the next subword, and corpus counts of the subwords that follow the
 current one divide that probability within the class. All subwords and the end of the text sum to one.
 
-Training is one pass over every training text, in phases. In a phase each task descends from the shared
-parameters on its own part of the texts, and Spark averages the results (McMahan et al. 2017).
+Training is one pass over every training text, in phases. The texts of a phase are dealt to shards of about equal
+size, each shard descends from the shared parameters, and Spark averages the results (McMahan et al. 2017). Shards
+and their order follow from the ids alone, and sums are taken in integers, so the model does not depend on how the
+corpus is partitioned or on the size of the cluster.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import partial
 from typing import NamedTuple
 
@@ -19,36 +21,26 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nearkin.llm.attention import Forward, Shape, descend
-from nearkin.llm.batches import (
-    LARGE_BATCH_BYTES,
-    nest,
-    offsets_of,
-    pack,
-    ranges,
-    run_sums,
-    small_batches,
-    spaced_words,
-    unpack,
-)
+from nearkin.llm.batches import LARGE_BATCH_BYTES, nest, offsets_of, pack, ranges, run_sums, small_batches, spaced_words
 from nearkin.llm.dataflow import document_texts, ship, stored
+from nearkin.llm.subword_pairs import ID_TYPE, PairModel, count_pairs, symbol_stream
 from nearkin.llm.subwords import ByteLevelEncoder, load_tokenizer
 
 WINDOWS_PER_BATCH = 128
 
-# A corpus holds its ids in 16 bits.
-_ID_TYPE = "<u2"
+# A shard has about this many tokens, and more only where a phase would have too many shards to average.
+SHARD_TOKENS = 1 << 21
+MAX_SHARDS = 1 << 14
 
-# The end of a text, which is also the input at its start, and the subwords too rare for a symbol of their own.
-_END, _RARE = 0, 1
+# Changes to parameters are added up as multiples of this.
+_GRAIN = 2.0**-24
 
-# Parameters are averaged in slices of this many, so that no task receives all of them from all others.
-_SLICE = 1 << 10
+# The ids of a task are scored in batches whose arrays stay in the processor's cache.
+_SCORED_BYTES = 1 << 18
 
 
 class Corpus(NamedTuple):
@@ -61,11 +53,7 @@ class Corpus(NamedTuple):
 class LanguageModel(NamedTuple):
     shape: Shape
     parameters: np.ndarray
-    symbol_of_id: np.ndarray
-    class_of_symbol: np.ndarray
-    # Natural logarithms: of an id within its symbol, and of a symbol within its class after another symbol.
-    id_share: np.ndarray
-    symbol_share: np.ndarray
+    counted: PairModel
 
 
 def subword_corpus(docs: DataFrame, tokenizer_file: str) -> Corpus:
@@ -75,26 +63,39 @@ def subword_corpus(docs: DataFrame, tokenizer_file: str) -> Corpus:
     their greatest text. Other columns are ignored; no rows give no rows.
     """
     tokenizer = load_tokenizer(tokenizer_file)
-    if tokenizer.get_vocab_size() > 1 << 16:
-        raise ValueError("the model takes tokenizers of up to 65,536 ids")
+    if tokenizer.get_vocab_size() >= 1 << 16:
+        raise ValueError("the model takes tokenizers of up to 65,535 ids")
     encode = partial(_encode, encoder=ship(docs.sparkSession, ByteLevelEncoder(tokenizer)))
     rows = stored(document_texts(docs).mapInArrow(encode, "doc_id bigint, ids binary"))
     return Corpus(rows, tokenizer.get_vocab_size())
 
 
-def train(corpus: Corpus, shape: Shape = Shape(), phases: int = 4, learning_rate: float = 0.02) -> LanguageModel:
-    """Learn from every token of the corpus once. An empty corpus gives a valid model that knows nothing."""
-    model = _counted_model(corpus, shape)
-    shipped = ship(corpus.rows.sparkSession, model)
-    parameters = model.parameters
+def train(
+    corpus: Corpus, classes: int = 32, width: int = 16, window: int = 32, phases: int = 8, learning_rate: float = 0.02
+) -> LanguageModel:
+    """Learn from every token of the corpus once, with an embedding for every id of its tokenizer.
+
+    A small corpus takes fewer phases. An empty one gives a valid model that knows nothing.
+    """
+    spark, shape = corpus.rows.sparkSession, Shape(corpus.id_count + 1, classes, width, window)
+    counted, parameters = count_pairs(corpus.rows, shape.symbols, classes), shape.initial()
+    phases = min(phases, math.ceil(counted.tokens / SHARD_TOKENS))
     for number in range(phases):
-        share = corpus.rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(phases)) == number).select("ids")
-        step = partial(_train_task, model=shipped, start=parameters, rate=learning_rate * (1 - number / phases) ** 2)
-        proposals = share.mapInArrow(step, "slice bigint, tokens double, parameters array<float>")
-        mean = Summarizer.mean(array_to_vector(F.col("parameters")), F.col("tokens"))
-        if slices := dict(proposals.groupBy("slice").agg(mean).collect()):
-            parameters = np.concatenate([slices[index].toArray() for index in sorted(slices)], dtype=np.float32)
-    return model._replace(parameters=parameters)
+        shards = min(MAX_SHARDS, math.ceil(counted.tokens / phases / SHARD_TOKENS))
+        own = corpus.rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(phases)) == number)
+        dealt = own.repartitionById(shards, F.pmod(F.hash("doc_id"), F.lit(shards)))
+        start = ship(spark, (shape, parameters, counted.class_of_symbol))
+        rates = [learning_rate * (1 - (number + end) / phases) for end in (0, 0.95)]
+        step = partial(_train_shard, start=start, rates=rates, tokens=counted.tokens / phases / shards)
+        ordered = dealt.sortWithinPartitions(F.xxhash64("doc_id"), "doc_id")
+        proposals = ordered.mapInArrow(step, "row bigint, change array<bigint>")
+        sums = (F.sum(F.col("change")[at]) for at in range(width))
+        rows, voters, *changes = proposals.groupBy("row").agg(F.count("*"), *sums).toArrow().columns
+        start.destroy()
+        moved = _rows(parameters, width)
+        moved[rows.to_numpy()] += np.array(changes).T * _GRAIN / voters.to_numpy()[:, None]
+        parameters = moved.ravel()[: len(parameters)]
+    return LanguageModel(shape, parameters, counted)
 
 
 def score(corpus: Corpus, model: LanguageModel, overlap: int = 8) -> DataFrame:
@@ -121,72 +122,17 @@ def windows(offsets: np.ndarray, length: int, overlap: int) -> tuple[np.ndarray,
     return np.stack([starts, starts + overlap * (number > 0), ends], axis=1), offsets_of(counts)
 
 
-def _counted_model(corpus: Corpus, shape: Shape) -> LanguageModel:
-    """The parts of a model that are counted. Both tables are bounded: by the ids, and by the symbols squared."""
-    ids = corpus.rows.select("ids")
-    id_counts = _sum_counts(ids, _count_ids, corpus.id_count) + 0.01
-    frequent = np.argsort(-id_counts, kind="stable")[: shape.symbols - 2]
-    symbol_of_id = np.full(corpus.id_count, _RARE, np.int32)
-    symbol_of_id[frequent] = np.arange(2, shape.symbols)
-    count_pairs = partial(_count_pairs, symbol_of_id=symbol_of_id, symbols=shape.symbols)
-    pairs = _sum_counts(ids, count_pairs, shape.symbols**2).reshape(shape.symbols, -1)
-
-    totals = np.bincount(symbol_of_id, id_counts, shape.symbols)
-    totals[_END] = pairs[:, _END].sum() + 1
-    # Every context is smoothed with as many further tokens as there are classes, in the corpus's proportions.
-    pairs += shape.classes * totals / totals.sum()
-    class_of_symbol = _classes(pairs, shape.classes)
-    pairs /= (pairs @ np.eye(shape.classes)[class_of_symbol])[:, class_of_symbol]
-    shares = np.log(id_counts / totals[symbol_of_id]), np.log(pairs, dtype=np.float32)
-    return LanguageModel(shape, shape.initial(), symbol_of_id, class_of_symbol, *shares)
-
-
-def _classes(pairs: np.ndarray, count: int) -> np.ndarray:
-    """Group the symbols that follow the same ones, by k-means under cross-entropy, so that context predicts classes."""
-    classes = np.arange(len(pairs)) % count
-    for _ in range(10):
-        before = pairs @ np.eye(count)[classes] + 1e-9
-        classes = (np.log(before / before.sum(axis=0)).T @ pairs).argmax(axis=0)
-    # Classes that fell empty go to the most frequent symbols that would have to share one.
-    sharing = np.setdiff1d(np.arange(len(pairs)), np.unique(classes, return_index=True)[1])
-    empty = np.setdiff1d(np.arange(count), classes)[: len(sharing)]
-    classes[sharing[: len(empty)]] = empty
-    return classes
-
-
-def _sum_counts(ids: DataFrame, keys_of: Callable[[np.ndarray, np.ndarray], np.ndarray], size: int) -> np.ndarray:
-    """How often ``keys_of`` yields each number below ``size`` for the whole corpus."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(size, np.int64)
-        for batch in small_batches(batches, "ids"):
-            np.add.at(counts, keys_of(*unpack(batch["ids"], _ID_TYPE)), 1)
-        yield pa.record_batch({"key": np.flatnonzero(counts), "count": counts[counts > 0]})
-
-    sums = ids.mapInArrow(count, "key bigint, count bigint").groupBy("key").agg(F.sum("count").alias("count")).toArrow()
-    return np.bincount(sums["key"].to_numpy(), sums["count"].to_numpy(), size).astype(np.float64)
-
-
-def _count_ids(ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    return ids
-
-
-def _count_pairs(ids: np.ndarray, offsets: np.ndarray, symbol_of_id: np.ndarray, symbols: int) -> np.ndarray:
-    stream, _ = _stream(symbol_of_id.take(ids), offsets)
-    return stream[:-1] * symbols + stream[1:]
-
-
 def _encode(batches: Iterator[pa.RecordBatch], encoder: Broadcast) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches, "text", LARGE_BATCH_BYTES):
         words = spaced_words(pc.ascii_lower(batch["text"]))
         after_space = pc.binary_replace_slice(words.vocabulary, 0, 0, " ")
         ids, offsets = encoder.value.encode(words._replace(vocabulary=after_space))
-        yield pa.record_batch({"doc_id": batch["doc_id"], "ids": pack(ids.astype(_ID_TYPE), offsets)})
+        yield pa.record_batch({"doc_id": batch["doc_id"], "ids": pack(ids.astype(ID_TYPE), offsets)})
 
 
-def _stream(symbols: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The texts with the end symbol around each. At position ``i``, ``stream[i]`` is read and the next predicted."""
-    return np.insert(symbols, offsets, _END), offsets + np.arange(len(offsets))
+def _rows(parameters: np.ndarray, width: int) -> np.ndarray:
+    """A copy of the parameters in rows, which are embeddings as far as those go. A row is averaged where it changed."""
+    return np.pad(parameters, (0, -len(parameters) % width)).reshape(-1, width)
 
 
 def _window_batches(stream: np.ndarray, spans: np.ndarray, length: int) -> Iterator[tuple[np.ndarray, ...]]:
@@ -199,38 +145,34 @@ def _window_batches(stream: np.ndarray, spans: np.ndarray, length: int) -> Itera
         yield symbols[:, :-1].astype(np.intp), symbols[:, 1:].astype(np.intp), counted
 
 
-def _train_task(
-    batches: Iterator[pa.RecordBatch], model: Broadcast, start: np.ndarray, rate: float
+def _train_shard(
+    batches: Iterator[pa.RecordBatch], start: Broadcast, rates: list[float], tokens: float
 ) -> Iterator[pa.RecordBatch]:
-    model, rng = model.value, np.random.default_rng(0)
+    (shape, parameters, class_of_symbol), rng = start.value, np.random.default_rng(0)
 
     def shuffled_windows() -> Iterator[tuple[np.ndarray, ...]]:
         for batch in small_batches(batches, "ids"):
-            ids, offsets = unpack(batch["ids"], _ID_TYPE)
-            stream, offsets = _stream(model.symbol_of_id.take(ids), offsets)
-            spans = rng.permutation(windows(offsets, model.shape.window, 0)[0])
-            for inputs, targets, counted in _window_batches(stream, spans, model.shape.window):
-                yield inputs, model.class_of_symbol.take(targets), counted
+            stream, offsets = symbol_stream(batch["ids"], shape.symbols)
+            spans = rng.permutation(windows(offsets, shape.window, 0)[0])
+            for inputs, targets, counted in _window_batches(stream, spans, shape.window):
+                yield inputs, class_of_symbol.take(targets), counted
 
-    parameters, tokens = descend(model.shape, start, shuffled_windows(), rate)
-    if tokens:
-        slices = nest(parameters, np.append(np.arange(0, len(parameters), _SLICE), len(parameters)))
-        numbers = np.arange(len(slices))
-        yield pa.record_batch({"slice": numbers, "tokens": np.full(len(slices), float(tokens)), "parameters": slices})
+    reached = descend(shape, parameters, shuffled_windows(), lambda done: float(np.interp(done, [0, tokens], rates)))
+    changes = np.rint(_rows(reached - parameters, shape.width) / _GRAIN).astype(np.int64)
+    rows = np.flatnonzero(changes.any(axis=1))
+    yield pa.record_batch({"row": rows, "change": nest(changes[rows].ravel(), np.arange(len(rows) + 1) * shape.width)})
 
 
 def _score_task(batches: Iterator[pa.RecordBatch], model: Broadcast, overlap: int) -> Iterator[pa.RecordBatch]:
-    model = model.value
-    weights = model.shape.weights(model.parameters)
-    for batch in small_batches(batches, "ids"):
-        ids, offsets = unpack(batch["ids"], _ID_TYPE)
-        stream, positions = _stream(model.symbol_of_id.take(ids), offsets)
-        spans, span_offsets = windows(positions, model.shape.window, overlap)
-        sums = []
-        for inputs, targets, counted in _window_batches(stream, spans, model.shape.window):
-            logs = Forward(weights, inputs).log_probabilities(model.class_of_symbol.take(targets))
-            logs += model.symbol_share.take(inputs * model.shape.symbols + targets)
-            sums.append((logs * counted).sum(axis=1))
-        total = run_sums(np.concatenate(sums), span_offsets) + run_sums(model.id_share.take(ids), offsets)
+    shape, parameters, pair_model = model.value
+    weights, shares_of = shape.weights(parameters), pair_model.shares()
+    for batch in small_batches(batches, "ids", _SCORED_BYTES):
+        stream, positions = symbol_stream(batch["ids"], shape.symbols)
+        spans, span_offsets = windows(positions, shape.window, overlap)
+        sums = [
+            (Forward(weights, inputs).log_probabilities(pair_model.class_of_symbol.take(targets)) * counted).sum(axis=1)
+            for inputs, targets, counted in _window_batches(stream, spans, shape.window)
+        ]
+        total = run_sums(np.concatenate(sums), span_offsets) + run_sums(shares_of(stream), positions)
         columns = [batch["doc_id"], np.diff(positions), total / math.log(10)]
         yield pa.record_batch(columns, names=["doc_id", "n_subwords", "score"])

@@ -1,6 +1,8 @@
 import math
 import random
 from collections import Counter
+from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -9,9 +11,11 @@ from nearkin.llm import language_model, word_model
 from nearkin.llm.attention import Forward, Shape
 from nearkin.llm.language_model import score, subword_corpus, train, windows
 from nearkin.llm.subwords import load_tokenizer, tokenizer_path
+from nearkin.scratch import concurrently
 from tests.llm.made_up import AWKWARD_TEXTS, by_id, odd_documents, prose
 
-SMALL = Shape(symbols=24, classes=12, width=8, window=8)
+SIZES = {"classes": 12, "width": 8, "window": 8}
+SMALL = Shape(symbols=24, **SIZES)
 
 # Made up so that a word is settled by the one two places before it, and not by its neighbour.
 PHRASES = ["red and green", "up and down", "salt and pepper", "cat and dog"]
@@ -21,16 +25,43 @@ def phrases(seed):
     return " ".join(random.Random(seed).choices(PHRASES, k=60))
 
 
+def softmax(scores):
+    return np.exp(scores - scores.max()) / np.exp(scores - scores.max()).sum()
+
+
+def next_symbol_probabilities(model, context):
+    """Attention as a textbook writes it, for the last position alone, and then each class shared out by its weights."""
+    w, counted = model.shape.weights(model.parameters), model.counted
+    x = w.embedding[context].astype(np.float64)
+    attention = softmax((x @ w.key) @ (x[-1] @ w.query) + w.distance_bias[: len(x)][::-1])
+    classes = softmax(w.output @ np.tanh(x[-1] @ w.direct + attention @ (x @ w.value)) + w.output_bias[:, 0])
+    odds, own = np.exp(counted.weights, dtype=np.float64), counted.pairs >> 16 == context[-1]
+    odds[counted.pairs[own] & 0xFFFF] *= np.exp(counted.gains[own], dtype=np.float64)
+    return odds * (classes / np.bincount(counted.class_of_symbol, odds))[counted.class_of_symbol]
+
+
 def plain_score(model, ids, overlap):
-    """One forward pass per token, over just the context that its window offers."""
-    symbols, stride = [0, *model.symbol_of_id[ids], 0], model.shape.window - overlap
-    total = model.id_share[ids].sum()
+    """One pass per token, over just the context that its window offers."""
+    symbols, stride, total = [model.shape.symbols - 1, *ids, model.shape.symbols - 1], model.shape.window - overlap, 0
     for position in range(len(ids) + 1):
-        context = np.array([symbols[max(0, (position - overlap) // stride) * stride : position + 1]])
-        wanted = np.full_like(context, model.class_of_symbol[symbols[position + 1]])
-        total += Forward(model.shape.weights(model.parameters), context).log_probabilities(wanted)[0, -1]
-        total += model.symbol_share[symbols[position], symbols[position + 1]]
-    return total / math.log(10)
+        context = symbols[max(0, (position - overlap) // stride) * stride : position + 1]
+        total += math.log10(next_symbol_probabilities(model, context)[symbols[position + 1]])
+    return total
+
+
+def subword_ids(tokenizer, text):
+    return tokenizer.encode(b"".join(b" " + word for word in (text or "").encode().lower().split()).decode()).ids
+
+
+def plain_bigram_score(training, held_out, ids):
+    """The log10 probability of lists of ids under Witten-Bell bigrams."""
+    pairs = Counter(pair for text in training for pair in pairwise([None, *text, None]))
+    counts, followers = Counter(first for first, _ in pairs.elements()), Counter(first for first, _ in pairs)
+    total, score = counts.total() + 0.5 * (ids + 1), 0
+    for first, second in (pair for text in held_out for pair in pairwise([None, *text, None])):
+        spare = followers[first] or 1
+        score += math.log10((pairs[first, second] + spare * (counts[second] + 0.5) / total) / (counts[first] + spare))
+    return score
 
 
 def plain_unigram_scores(texts, training):
@@ -53,7 +84,7 @@ def tokenizer_file():
 def model(documents, tokenizer_file):
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(language_model, "WINDOWS_PER_BATCH", 8)
-        return train(subword_corpus(documents([phrases(i) for i in range(1500)]), tokenizer_file), SMALL)
+        return train(subword_corpus(documents([phrases(i) for i in range(1500)]), tokenizer_file), **SIZES)
 
 
 def test_the_gradient_equals_finite_differences():
@@ -82,16 +113,28 @@ def test_batched_scores_equal_scoring_token_by_token(documents, tokenizer_file,
     texts = [*AWKWARD_TEXTS, phrases(-1), phrases(-1).upper()]
     scores = by_id(score(subword_corpus(documents(texts).coalesce(2), tokenizer_file), model, overlap))
     for key, text in enumerate(texts):
-        spaced = b"".join(b" " + word for word in (text or "").encode().lower().split()).decode()
-        ids = tokenizer.encode(spaced).ids
+        ids = subword_ids(tokenizer, text)
         assert scores[key] == (key, len(ids) + 1, pytest.approx(plain_score(model, ids, overlap), rel=1e-4))
 
 
-def test_the_probabilities_of_all_next_tokens_sum_to_one(model):
-    forward = Forward(model.shape.weights(model.parameters), np.array([[0, 3, 2]]))
-    classes = [forward.log_probabilities(np.full((1, 3), wanted))[0, -1] for wanted in model.class_of_symbol]
-    symbols = np.exp(classes + model.symbol_share[2])
-    assert symbols[0] + symbols[model.symbol_of_id] @ np.exp(model.id_share) == pytest.approx(1, abs=1e-5)
+def test_every_id_has_an_embedding_and_all_next_symbols_sum_to_one(model, tokenizer_file):
+    weights, counted = model.shape.weights(model.parameters), model.counted
+    symbols = load_tokenizer(tokenizer_file).get_vocab_size() + 1
+    assert len(np.unique(weights.embedding, axis=0)) == symbols
+    context = np.array([subword_ids(load_tokenizer(tokenizer_file), "up and")])
+    classes = [Forward(weights, context).log_probabilities(np.full((1, 2), wanted))[0, -1] for wanted in range(12)]
+    stream = np.column_stack([np.full(symbols, context[0, -1]), np.arange(symbols)]).astype(np.uint16).ravel()
+    logs = np.take(classes, counted.class_of_symbol) + counted.shares()(stream)[::2]
+    assert np.exp(logs).sum() == pytest.approx(1, abs=1e-5)
+
+
+def test_the_model_does_not_depend_on_how_the_corpus_is_partitioned(spark, documents, tokenizer_file, monkeypatch):
+    monkeypatch.setattr(language_model, "SHARD_TOKENS", 8000)
+    corpus = subword_corpus(documents([phrases(i) for i in range(250)]), tokenizer_file)
+    layouts = corpus.rows.coalesce(1), corpus.rows.repartition(16)
+    one, many = concurrently(spark, *(partial(train, corpus._replace(rows=rows), phases=2) for rows in layouts))
+    assert (one.parameters == many.parameters).all() and (one.parameters != one.shape.initial()).any()
+    assert all(map(np.array_equal, one.counted, many.counted))
 
 
 def test_attention_learns_what_the_previous_token_cannot_tell(documents, tokenizer_file, model):
@@ -116,7 +159,7 @@ def test_odd_rows_and_empty_tables(spark, tokenizer_file):
     assert by_id(word_model.unigram_scores(docs, docs.limit(0))) == plain_unigram_scores(texts, [])
     corpus, nothing = subword_corpus(docs, tokenizer_file), subword_corpus(docs.limit(0), tokenizer_file)
     for training in (corpus, nothing):
-        model = train(training, SMALL, phases=2)
+        model = train(training, **SIZES)
         scores = by_id(score(corpus, model, overlap=2))
         assert scores.keys() == texts.keys() and all(-math.inf < row.score < 0 for row in scores.values())
         assert scores[0][1:] == pytest.approx(scores[3][1:]) and scores[2**62].n_subwords > 120_000
