@@ -73,7 +73,9 @@ def best_offers(sketches: DataFrame, fetch: Fetch) -> DataFrame:
         ways = Crowds.walk(roots, lambda entries: first_forks if entries is roots else fetch("crowds", entries))
     keys = (ways.entries if ways else roots).selectExpr("key", "rep AS rep_a")
     listed = fetch("buckets", keys).withColumnRenamed("rep", "rep_b")
-    pairs = keys.join(listed.hint("merge"), "key").select("rep_a", "rep_b", "span").distinct()
+    # Only a crowd that was not worth forking can still be a hot key.
+    hits = keys.join(listed.hint("merge"), "key") if first_forks is None else pairs_across(keys, listed, ["key"])
+    pairs = hits.select("rep_a", "rep_b", "span").distinct()
     offers = _scored(pairs, sketches, fetch("sets", listed.select(key_of("rep_b"))))
     offers = offers.withColumn("leader_sets", F.array_repeat("rep_b", F.size("leaders_b"))).select(*_OFFER)
     if ways is None:

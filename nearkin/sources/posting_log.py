@@ -29,15 +29,15 @@ class PostingLog(Parts):
         super().__init__(folder, sketches.fan_in)
         self.sketches, self.versions, self.bands = sketches, versions, bands
 
-    def write(self, part: int, sketches: DataFrame, versions: DataFrame) -> None:
+    def write(self, part: int, sketches: DataFrame, versions: DataFrame) -> Folder:
         """Lay out a part from its stored sketches and its ``(id, set_key, msg_seq)`` rows, unless that is done."""
         if (target := self._span(part, 1)).needs_writing():
             self._lay_out(target, sketches, versions)
+        return target
 
-    def open(self, before: int | None = None, and_part: bool = False) -> Postings:
-        """The lookups in all parts, or in those below ``before``. With ``and_part``, that one is the last span."""
-        before = self.count() if before is None else before
-        return Postings([*self._spans(0, before), *[self._span(before, 1)] * and_part])
+    def open(self, before: int | None = None) -> Postings:
+        """The lookups in all parts, or in those below ``before``."""
+        return Postings(list(self._spans(0, self.count() if before is None else before)))
 
     def _write_merged(self, target: Folder, first: int, end: int) -> None:
         lowest = F.expr("slice(sort_array(flatten(collect_list(leaders))), 1, 2) AS leaders")

@@ -173,8 +173,8 @@ class SearchIndex:
         # An addition that a compaction has taken in already is part 0, whose sketches are not its own.
         sketches = sketch_sets(posts, self.hasher)
         sketches = self.bands.write(part, sketches) if part else materialize(sketches)
-        self.postings.write(part, sketches, stored_rows(posts))
-        yield Addition(posts, sketches, self.postings.open(max(1, part)), self.postings.open(part, and_part=True))
+        before, added = self.postings.open(max(1, part)), self.postings.write(part, sketches, stored_rows(posts))
+        yield Addition(posts, sketches, before, Postings([*before.spans, added]))
         self.store.write(part, posts)
         self.postings.merge_latest(part)
 
