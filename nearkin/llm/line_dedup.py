@@ -2,26 +2,27 @@
 
 A line is the set of its lower-case words, ordered from rare to common. Similar sets share a word in their
 short prefixes, so only prefixes are joined, under the length and positional filters of Xiao et al. (2008)
-and the bitmap filter of Sandes et al. (2020). What passes is verified on the words themselves.
+and the bitmap filter of Sandes et al. (2020). A prefix word that many lines have is joined together with the next
+shared one, which is far more selective (Wang, Li and Feng 2012). What passes is verified on the words themselves.
 
 One earlier match settles a line, so a family of near copies is never paired in full. Each line first looks
 under one of its prefix words and stops at a match; only those left unmatched meet all their candidates.
 
-The whole join is made of DataFrame functions and needs no Python on the executors. With ``native=False``, the two
-heaviest steps run on Arrow batches instead, which gives the same result.
+The whole join is made of DataFrame functions and needs no Python on the executors.
 """
 
 from __future__ import annotations
 
+import math
+import operator
 from fractions import Fraction
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from nearkin.llm import line_arrays
 from nearkin.llm.dataflow import attach, one_row_per_id, stored, stored_result
-from nearkin.llm.line_arrays import BITMAP, NARROW_WORDS
 from nearkin.operators.skew import hot_keys, pairs_across
 
 # Words are counted in this many hash buckets. Any order gives the same result; that of rarity gives it sooner.
@@ -30,28 +31,42 @@ RARITY_BUCKETS = 1 << 20
 # The holders of a prefix word are dealt out to stripes of about this many lines.
 STRIPE_LINES = 1 << 10
 
+# Lines of up to this many words pair their prefix words from this many lines on. Longer ones have too many pairs.
+SHORT_LINE_WORDS = 64
+COMMON_WORD_LINES = 1 << 10
+
+# Up to this many words, a bitmap of 64 bits tells lines apart.
+NARROW_WORDS = 64
+
 _LINE = ["doc_id", "line_no"]
 _DIGEST = ["digest_0", "digest_1"]
-_OTHER_SPACE = r"[\t\x0b\f\r]"
+_BITMAP = ["bits", "bits_1", "bits_2", "bits_3"]
+_OTHER_SPACE = "\t\x0b\f\r"
+_LEVEL_SHIFT = 56
 
 
-def repeated_lines(docs: DataFrame, threshold: float = 0.8, native: bool = True) -> DataFrame:
+def repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """``(doc_id, line_no)`` of the lines that have an earlier match, for documents with unique, non-null ids."""
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be in (0, 1]")
     level = Fraction(threshold).limit_denominator(10**6)
-    describe = _described_lines if native else line_arrays.described_lines
-    lines = stored(describe(docs, level, RARITY_BUCKETS), dictionaries=False).where("size > 0")
-    copies = stored(_later_copies(lines))
-    entries = _prefix_entries(attach(lines, copies, _LINE, "left_anti"), level)
+    # Three passes need the hashes. A cache takes them as they are, and a lost block of it is hashed again.
+    hashed = _hashed_lines(docs).persist(StorageLevel.DISK_ONLY)
+    try:
+        marked = _with_copies_marked(hashed.where("size > 0"))
+        lines = stored(_described_lines(marked, _commonness(marked, RARITY_BUCKETS), level), dictionaries=False)
+    finally:
+        hashed.unpersist(blocking=True)
+    entries = _prefix_entries(lines.where("NOT is_copy"), level)
     crowded = hot_keys(entries, ["token"], STRIPE_LINES)
-    suspects = stored(_suspects(entries, crowded, level, native))
-    settled = _first_matches(docs, _striped(suspects, crowded), _striped(entries, crowded), level)
-    unsettled = stored(attach(suspects, settled, _LINE, "left_anti"))
-    return copies.union(settled).union(_all_matches(docs, unsettled, entries, level))
+    suspects = stored(_suspects(entries, crowded, level), dictionaries=False)
+    words = _word_sets(docs, suspects)
+    settled = _first_matches(_striped(suspects, crowded), words, level)
+    others = _all_matches(stored(attach(suspects, settled, _LINE, "left_anti")), suspects, words, level)
+    return lines.where("is_copy").select(*_LINE).union(settled).union(others)
 
 
-def remove_repeated_lines(docs: DataFrame, threshold: float = 0.8, native: bool = True) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """``(doc_id, text, n_lines, removed_lines)``: each text without the lines that match an earlier one.
 
     Lines end at line feeds and are numbered from 0; they are ordered by document id, then by number. Two
@@ -61,15 +76,15 @@ def remove_repeated_lines(docs: DataFrame, threshold: float = 0.8, native: bool
     A null text is empty. Rows without an id are left out, and rows that share one count once, with their
     greatest text. Other columns are ignored; no rows give no rows.
     """
-    return _rewritten(docs.select("doc_id", "text"), threshold, native).drop("row")
+    return _rewritten(docs.select("doc_id", "text"), threshold).drop("row")
 
 
-def drop_repeated_lines(docs: DataFrame, threshold: float = 0.8, native: bool = True) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """The documents with all their columns and the texts of :func:`remove_repeated_lines`.
 
     A document that loses no line is unchanged, even if its text is null. One that loses all its words goes.
     """
-    rewritten = _rewritten(docs, threshold, native)
+    rewritten = _rewritten(docs, threshold)
     unchanged = F.size("removed_lines") == 0
     text = F.when(unchanged, F.col("row.text")).otherwise(F.col("text"))
     remaining = rewritten.where(unchanged | F.col("text").rlike(r"\S"))
@@ -82,15 +97,16 @@ def _lines() -> Column:
 
 def _split(line: str) -> Column:
     """The words of a line, with empty ones where spaces adjoin. A split at plain spaces is faster than by a pattern."""
-    spaced = F.when(F.col(line).rlike(_OTHER_SPACE), F.regexp_replace(line, _OTHER_SPACE, " ")).otherwise(F.col(line))
+    has_others = reduce(operator.or_, (F.col(line).contains(space) for space in _OTHER_SPACE))
+    spaced = F.when(has_others, F.regexp_replace(line, f"[{_OTHER_SPACE}]", " ")).otherwise(F.col(line))
     return F.split(F.lower(spaced), " ")
 
 
-def _rewritten(docs: DataFrame, threshold: float, native: bool) -> DataFrame:
+def _rewritten(docs: DataFrame, threshold: float) -> DataFrame:
     docs = one_row_per_id(docs)
 
     def removals() -> DataFrame:
-        repeated = repeated_lines(docs.select("doc_id", "text"), threshold, native)
+        repeated = repeated_lines(docs.select("doc_id", "text"), threshold)
         return repeated.groupBy("doc_id").agg(F.sort_array(F.collect_list("line_no")).alias("removed_lines"))
 
     removed = stored_result(docs.sparkSession, removals)
@@ -104,34 +120,45 @@ def _rewritten(docs: DataFrame, threshold: float, native: bool) -> DataFrame:
     return split.select("doc_id", text.alias("text"), F.size("lines").alias("n_lines"), "removed_lines", "row")
 
 
-def _commonness(docs: DataFrame, buckets: int) -> Column:
-    """An array with a byte for each bucket of words, which grows with the logarithm of their count in all texts."""
-    spaced = F.replace(F.lower(F.coalesce("text", F.lit(""))), F.lit("\n"), F.lit(" "))
-    words = docs.select(F.explode_outer(F.split(spaced, " ")).alias("word"))
-    counts = words.groupBy(F.xxhash64("word").bitwiseAND(buckets - 1).alias("id")).count()
-    unused = docs.sparkSession.range(buckets).withColumn("count", F.lit(1))
+def _hashed_lines(docs: DataFrame) -> DataFrame:
+    """Each line with a 128-bit digest, the ``hashes`` of its distinct words and their number."""
+    lines = docs.select("doc_id", F.posexplode_outer(_lines()).alias("line_no", "line"))
+    hashes = F.array_except(F.transform(_split("line"), lambda word: F.xxhash64(word)), F.array(F.xxhash64(F.lit(""))))
+    digest = (F.xxhash64(F.lit(name), "line").alias(name) for name in _DIGEST)
+    return lines.select(*_LINE, *digest, hashes.alias("hashes")).withColumn("size", F.size("hashes"))
+
+
+def _with_copies_marked(lines: DataFrame) -> DataFrame:
+    """Add ``is_copy``: whether an earlier document has the very same line. Such a line needs no hashes."""
+    holders = lines.groupBy(*_DIGEST).agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"))
+    marked = attach(lines, stored(holders.where("first_doc < last_doc").drop("last_doc")), _DIGEST, "left")
+    # The generator ends this projection, or the array of all buckets would later be copied into each of its rows.
+    return marked.withColumn("is_copy", F.expr("coalesce(first_doc < doc_id, false)")).selectExpr(
+        *_LINE, "is_copy", "size", "explode(array(if(is_copy, array(), hashes))) AS hashes"
+    )
+
+
+def _commonness(lines: DataFrame, buckets: int) -> Column:
+    """An array with a byte for each bucket of words: twice the binary logarithm of the lines that have them."""
+    words = lines.select(F.explode_outer("hashes").alias("hash"))
+    counts = words.groupBy(F.col("hash").bitwiseAND(buckets - 1).alias("id")).count()
+    unused = lines.sparkSession.range(buckets).withColumn("count", F.lit(1))
     buckets = counts.union(unused).groupBy("id").agg(F.floor(2 * F.log2(F.sum("count"))).alias("level"))
     in_order = F.sort_array(F.collect_list(F.col("id") * 128 + F.col("level")))
     return stored(buckets.agg(F.transform(in_order, lambda x: (x % 128).cast("tinyint")).alias("levels"))).scalar()
 
 
-def _described_lines(docs: DataFrame, level: Fraction, buckets: int) -> DataFrame:
-    """Each line with a 128-bit digest, its number of distinct words, the rarest of them and a bitmap of all."""
-    lines = docs.select("doc_id", F.posexplode_outer(_lines()).alias("line_no", "line"))
-    hashes = F.array_distinct(F.transform(_split("line"), lambda word: F.xxhash64(word)))
-    lines = lines.withColumn("distinct", F.array_remove(hashes, F.xxhash64(F.lit("")))).select(
-        *_LINE,
-        *(F.xxhash64(F.lit(name), "line").alias(name) for name in _DIGEST),
-        # The generator ends this projection, or the array of all buckets would be copied into each of its rows.
-        F.explode_outer(F.array("distinct")).alias("hashes"),
-    )
-    key = f"(bigint(commonness[hash & {buckets - 1}]) << 56) | (hash >>> 32)"
+def _described_lines(lines: DataFrame, commonness: Column, level: Fraction) -> DataFrame:
+    """Each line with its ``prefix`` of rarest words and one more, and a bitmap of all its words."""
+    key = f"(bigint(commonness[hash & {RARITY_BUCKETS - 1}]) << {_LEVEL_SHIFT}) | (hash >>> 24)"
     keys = f"sort_array(transform(hashes, hash -> coalesce({key}, 0L)))"
-    length = f"int(size(hashes) * {level.denominator - level.numerator}L div {level.denominator}) + 1"
-    described = lines.withColumn("commonness", _commonness(docs, buckets)).selectExpr(
-        *_LINE, *_DIGEST, "hashes", "size(hashes) AS size", f"slice({keys}, 1, {length}) AS prefix"
-    )
-    return _with_bitmap(described)
+    prefix = f"slice({keys}, 1, {_spare_words(level)} + 2) AS prefix"
+    return _with_bitmap(lines.withColumn("commonness", commonness).selectExpr(*lines.columns, prefix))
+
+
+def _spare_words(level: Fraction) -> str:
+    """How many of a line's words a match may lack."""
+    return f"int(size * {level.denominator - level.numerator}L div {level.denominator})"
 
 
 def _with_bitmap(lines: DataFrame) -> DataFrame:
@@ -145,44 +172,51 @@ def _with_bitmap(lines: DataFrame) -> DataFrame:
     marked, is_wide = F.concat("hashes", F.array(*marks)), size > NARROW_WORDS
     places = (F.when(is_wide, F.array_position("marked", mark)).otherwise(size + n) for n, mark in enumerate(marks, 1))
     lines = lines.withColumn("marked", F.when(is_wide, F.sort_array(marked)).otherwise(marked))
-    lines = lines.withColumn("cuts", F.array(F.lit(0), *places, size + len(BITMAP)).cast("array<int>"))
+    lines = lines.withColumn("cuts", F.array(F.lit(0), *places, size + len(_BITMAP)).cast("array<int>"))
 
     def flipped(n: int) -> Column:
         quarter = f"slice(marked, cuts[{n}] + 1, cuts[{n + 1}] - cuts[{n}] - 1)"
         return F.expr(f"aggregate({quarter}, 0L, (bits, hash) -> bits ^ (1L << int(hash & 63)))")
 
-    quarters = {BITMAP[n]: F.when(is_wide, flipped(n)).otherwise(0) for n in (1, 2, 3)}
+    quarters = {_BITMAP[n]: F.when(is_wide, flipped(n)).otherwise(0) for n in (1, 2, 3)}
     folded = reduce(lambda bits, name: bits.bitwiseXOR(F.col(name)), quarters, flipped(0))
     return lines.withColumns(quarters).withColumn("bits", folded).drop("hashes", "marked", "cuts")
 
 
-def _later_copies(lines: DataFrame) -> DataFrame:
-    groups = lines.groupBy(*_DIGEST).agg(F.min(F.struct(*_LINE)).alias("first"), F.count("*").alias("copies"))
-    repeated = attach(lines, stored(groups.where("copies > 1").drop("copies")), _DIGEST)
-    return repeated.where(F.struct(*_LINE) != F.col("first")).select(*_LINE)
-
-
 def _prefix_entries(lines: DataFrame, level: Fraction) -> DataFrame:
-    """One row per line and prefix word, with the most words of a match that shares no rarer word with the line.
+    """One row per line and ``token``, which stands for the rarest word that it shares with a match, or the rarest two.
 
-    At the first position ``longest_match`` is the length filter, and further on it is the positional one.
+    ``longest_match`` is the most words of such a match: at the first position the length filter, and further on the
+    positional one.
     """
-    entries = lines.select("*", F.posexplode("prefix").alias("position", "token"))
-    longest = F.expr(f"(size - position) * {level.numerator + level.denominator}L div {level.numerator} - size")
-    return entries.withColumn("longest_match", longest).drop("prefix", "position", *_DIGEST)
+    spared = lines.withColumn("spare", F.expr(_spare_words(level)))
+    firsts = spared.selectExpr("*", "posexplode_outer(prefix) AS (at, first)").where("at <= spare")
+    is_common = f"first >= {int(2 * math.log2(COMMON_WORD_LINES)) << _LEVEL_SHIFT}L AND size <= {SHORT_LINE_WORDS}"
+    later = firsts.selectExpr("*", f"posexplode_outer(if({is_common}, prefix, NULL)) AS (paired_at, second)")
+    # A common word also stands alone where one shared word may do, or where the match may be a long line.
+    alone = f"size - spare = 1 OR size > {int(SHORT_LINE_WORDS * level)}"
+    reach = "if(paired_at > at, size - paired_at + 1, size - at)"
+    return later.where(f"paired_at IS NULL OR paired_at > at OR paired_at = at AND ({alone})").selectExpr(
+        # Joins move their key to the front. If it is there already, both sides of the self-join share one shuffle.
+        "coalesce(if(paired_at > at, xxhash64(first, second), first), 0L) AS token",
+        *_LINE,
+        "size",
+        *_BITMAP,
+        f"{reach} * {level.numerator + level.denominator}L div {level.numerator} - size AS longest_match",
+    )
 
 
-def _suspects(entries: DataFrame, crowded: DataFrame | None, level: Fraction, native: bool) -> DataFrame:
-    """The prefix entries that may lead to an earlier match. Those of crowded words are suspect without a test."""
-    screen = _with_plausible_partner if native else line_arrays.with_plausible_partner
+def _suspects(entries: DataFrame, crowded: DataFrame | None, level: Fraction) -> DataFrame:
+    """The prefix entries that may lead to a match, earlier or later. Those of crowded tokens are not tested."""
     if crowded is None:
-        return screen(entries, level)
+        return _with_plausible_partner(entries, level)
     sparse, dense = (entries.join(crowded, "token", how) for how in ("left_anti", "left_semi"))
-    return screen(sparse, level).unionByName(dense)
+    return _with_plausible_partner(sparse, level).unionByName(dense)
 
 
 def _with_plausible_partner(entries: DataFrame, level: Fraction) -> DataFrame:
-    return entries.alias("a").join(entries.alias("b").hint("merge"), _plausible(level), "left_semi")
+    is_other = F.expr("a.doc_id != b.doc_id OR a.line_no != b.line_no")
+    return entries.alias("a").join(entries.alias("b").hint("merge"), _plausible(level) & is_other, "left_semi")
 
 
 def _striped(entries: DataFrame, crowded: DataFrame | None) -> DataFrame:
@@ -191,52 +225,53 @@ def _striped(entries: DataFrame, crowded: DataFrame | None) -> DataFrame:
         return entries
     stripe = F.coalesce(F.pmod(F.hash(*_LINE), F.col("stripes")), F.lit(0)).cast("bigint")
     marked = entries.join(crowded, "token", "left")
-    return marked.withColumn("token", F.col("token") + F.shiftleft(stripe, 40)).drop("stripes")
-
-
-def _holders(entries: DataFrame, asking: DataFrame) -> DataFrame:
-    """The entries of the words asked about, without those too long, too short or too late for all lines that ask."""
-    bounds = asking.groupBy(F.col("token").alias("asked")).agg(
-        F.min("size").alias("shortest"), F.max("longest_match").alias("longest"), F.max("doc_id").alias("latest")
-    )
-    suits = F.expr("token = asked AND size <= longest AND shortest <= longest_match AND doc_id <= latest")
-    return attach(entries, stored(bounds), suits, "left_semi")
+    return marked.withColumn("token", F.col("token").bitwiseXOR(F.shiftleft(stripe, 40))).drop("stripes")
 
 
-def _first_matches(docs: DataFrame, suspects: DataFrame, entries: DataFrame, level: Fraction) -> DataFrame:
-    """The lines that match an earlier holder of their rarest suspect word. The search stops at the first one."""
-    rarest = F.max_by(F.struct("*"), "longest_match").alias("rarest")
-    asking = stored(suspects.groupBy(*_LINE).agg(rarest).select("rarest.*"))
-    partners = stored(_holders(entries, asking).alias("b").join(asking.alias("a"), _plausible(level), "left_semi"))
-    words = _word_sets(docs, asking.unionByName(partners))
+def _first_matches(suspects: DataFrame, words: DataFrame, level: Fraction) -> DataFrame:
+    """The lines that match an earlier holder of their rarest suspect token. The search stops at the first one."""
+    rarest = F.row_number().over(Window.partitionBy(*_LINE).orderBy(F.desc("longest_match"), "token"))
+    asking = stored(suspects.withColumn("rank", rarest).where("rank = 1").drop("rank"), dictionaries=False)
+    partners = suspects.join(asking.select("token"), "token", "left_semi")
     asking, partners = asking.join(words, _LINE).alias("a"), partners.join(words, _LINE).alias("b")
-    return stored(asking.join(partners.hint("merge"), _plausible(level) & _matches(level), "left_semi").select(*_LINE))
+    is_match = _plausible(level) & _is_earlier() & _matches(level)
+    return stored(asking.join(partners.hint("merge"), is_match, "left_semi").select(*_LINE))
 
 
-def _all_matches(docs: DataFrame, suspects: DataFrame, entries: DataFrame, level: Fraction) -> DataFrame:
-    """The lines that match an earlier holder of any of their suspect words."""
-    sides = {"a": suspects, "b": stored(_holders(entries, suspects))}
+def _all_matches(asking: DataFrame, suspects: DataFrame, words: DataFrame, level: Fraction) -> DataFrame:
+    """The asking lines that match an earlier holder of any of their tokens."""
+    sides = {"a": asking, "b": stored(suspects.join(asking.select("token"), "token", "left_semi"), dictionaries=False)}
     pairs = pairs_across(*(rows.select("token", F.struct("*").alias(name)) for name, rows in sides.items()), ["token"])
     ends = (f"struct({name}.doc_id, {name}.line_no) AS line_{name}" for name in sides)
-    pairs = stored(pairs.where(_plausible(level)).selectExpr(*ends).distinct())
-    words = _word_sets(docs, pairs.selectExpr("inline(array(line_a, line_b))"))
+    pairs = stored(pairs.where(_plausible(level) & _is_earlier()).selectExpr(*ends).distinct())
     for name in sides:
         pairs = pairs.join(words.select(F.struct(*_LINE), F.struct("words")).toDF(f"line_{name}", name), f"line_{name}")
     return pairs.where(_matches(level)).select("line_a.*").distinct()
 
 
 def _plausible(level: Fraction) -> Column:
-    """Whether the entry ``b`` is of an earlier line than ``a``, and they may match if this is their first word."""
-    folded, *quarters = (f"a.{name} ^ b.{name}" for name in BITMAP)
+    """Whether the lines of the entries ``a`` and ``b`` may match, if this is the first token that they share.
+
+    Nearly all pairs fail, but each filter alone fails unpredictably. So the first test is on the sign of all together.
+    """
+    folded, *quarters = (f"a.{name} ^ b.{name}" for name in _BITMAP)
     wide = " + ".join(f"bit_count({bits})" for bits in (" ^ ".join([folded, *quarters]), *quarters))
-    allowed = f"{level.denominator - level.numerator}L * (a.size + b.size) div {level.denominator + level.numerator}"
+
+    def slack(differences: str) -> str:
+        allowed = f"{level.denominator - level.numerator}L * (a.size + b.size)"
+        return f"({allowed} - {level.denominator + level.numerator}L * ({differences}))"
+
     return F.expr(
-        "a.token = b.token AND b.size <= a.longest_match AND a.size <= b.longest_match"
-        " AND (b.doc_id < a.doc_id OR b.doc_id = a.doc_id AND b.line_no < a.line_no)"
-        f" AND if(least(a.size, b.size) > {NARROW_WORDS}, {wide}, bit_count({folded})) <= {allowed}"
+        "a.token = b.token"
+        f" AND ((a.longest_match - b.size) | (b.longest_match - a.size) | {slack(f'bit_count({folded})')}) >= 0"
+        f" AND (least(a.size, b.size) <= {NARROW_WORDS} OR {slack(wide)} >= 0)"
     )
 
 
+def _is_earlier() -> Column:
+    return F.expr("b.doc_id < a.doc_id OR b.doc_id = a.doc_id AND b.line_no < a.line_no")
+
+
 def _matches(level: Fraction) -> Column:
     """Whether the ``words`` of ``a`` and ``b`` are similar enough, in whole numbers."""
     overlap, total = "size(array_intersect(a.words, b.words))", "(size(a.words) + size(b.words))"
@@ -245,7 +280,8 @@ def _matches(level: Fraction) -> Column:
 
 def _word_sets(docs: DataFrame, lines: DataFrame) -> DataFrame:
     """``(doc_id, line_no, words)`` of the given lines, fetched from their documents."""
-    wanted = attach(docs, stored(lines.groupBy("doc_id").agg(F.collect_set("line_no").alias("wanted"))), "doc_id")
+    numbers = lines.select(*_LINE).distinct().groupBy("doc_id").agg(F.collect_list("line_no").alias("wanted"))
+    wanted = attach(docs, stored(numbers), "doc_id")
     # Behind a generator, a text is split once and not for each of its wanted lines.
     split = wanted.select("doc_id", "wanted", F.explode_outer(F.array(_lines())).alias("lines"))
     picked = F.transform("wanted", lambda n: F.struct(n.alias("line_no"), F.col("lines")[n].alias("line")))

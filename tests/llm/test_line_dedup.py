@@ -36,12 +36,13 @@ def tables(monkeypatch):
     return seen
 
 
-@pytest.mark.parametrize("native", [False, True], ids=["arrays", "native"])
-@pytest.mark.parametrize(("threshold", "at_scale"), [(0.8, False), (0.8, True), (0.55, False), (1.0, False)])
-def test_removed_lines_equal_brute_force(documents, monkeypatch, tables, threshold, at_scale, native):
+@pytest.mark.parametrize("threshold, at_scale", [(0.8, False), (0.8, True), (0.55, False), (0.5, True), (1.0, False)])
+def test_removed_lines_equal_brute_force(documents, monkeypatch, tables, threshold, at_scale):
     if at_scale:
         monkeypatch.setattr(dataflow, "BROADCAST_BYTES", 0)
         monkeypatch.setattr(line_dedup, "STRIPE_LINES", 8)
+        monkeypatch.setattr(line_dedup, "COMMON_WORD_LINES", 32)
+        monkeypatch.setattr(line_dedup, "SHORT_LINE_WORDS", 11)
     rng = random.Random(3)
     lines = ["", " ", *(prose(i, rng.choice([1, 2, 5, 6, 12, 30, 400]), 500) for i in range(150))]
     for _ in range(750):
@@ -52,9 +53,10 @@ def test_removed_lines_equal_brute_force(documents, monkeypatch, tables, thresho
         lines.append(rng.choice([" ", "\t "]).join(rng.sample(words, len(words))))
     rng.shuffle(lines)
     texts = dict(enumerate([*AWKWARD_TEXTS, *("\n".join(lines[i : i + 6]) for i in range(0, len(lines), 6))], -20))
-    assert by_id(remove_repeated_lines(documents(texts), threshold, native)) == plain_dedup(texts, threshold)
-    assert not any(node in plan for plan, _ in tables for node in ("Python", "Cartesian", "NestedLoop"))
-    assert any("InArrow" in plan for plan, _ in tables) != native
+    assert by_id(remove_repeated_lines(documents(texts), threshold)) == plain_dedup(texts, threshold)
+    assert not any(node in plan for plan, _ in tables for node in ("Python", "InArrow", "Cartesian", "NestedLoop"))
+    # As a column, the table of word frequencies would be copied into every row.
+    assert not any("AS commonness" in plan for plan, _ in tables)
 
 
 def test_a_match_counts_at_the_threshold_and_even_if_it_is_removed_itself(documents, tables):
@@ -69,6 +71,21 @@ def test_a_flood_of_near_copies_is_not_paired_in_full(documents, tables):
     assert sum(pairs for _, pairs in tables) < 8 * len(texts)
 
 
+def test_dissimilar_lines_over_a_small_vocabulary_seldom_meet(documents, monkeypatch, tables):
+    rng, screen, met = random.Random(4), line_dedup._with_plausible_partner, []
+    texts = [" ".join(map(word, rng.sample(range(400), 12))) for _ in range(5000)]
+
+    def count_pairs(entries, level):
+        met.append(entries.groupBy("token").count().selectExpr("sum(count * (count - 1) div 2)").first()[0])
+        return screen(entries, level)
+
+    monkeypatch.setattr(line_dedup, "COMMON_WORD_LINES", 64)
+    monkeypatch.setattr(line_dedup, "_with_plausible_partner", count_pairs)
+    assert line_dedup.repeated_lines(documents(texts)).isEmpty()
+    # On single words, the three prefix words of each line would give at least this many pairs.
+    assert met[0] < 400 * (3 * len(texts) / 400) ** 2 / 2 / 5
+
+
 def test_odd_rows_and_empty_tables(spark, documents, tables):
     docs, texts = odd_documents(spark)
     copies = {4: f"{texts[1]}\n\nnew", 5: f"{texts[1]}\n", 2**62 + 1: texts[2**62] + " more"}
