@@ -58,8 +58,8 @@ class PieceModel:
         self.scores = {self.texts[number]: scores[number] for number in np.flatnonzero(self.kinds == NORMAL)}
         if not set(self.kinds) <= {NORMAL, UNKNOWN, CONTROL, BYTE}:
             raise ValueError(f"{model_file} has user-defined or unused pieces")
-        if any(" " in text.lstrip(" ") or not self.scores.keys() >= set(text) for text in self.scores):
-            raise ValueError(f"{model_file} has pieces that span words or hold unknown characters")
+        if not self.scores.keys() >= set("".join(self.scores)):
+            raise ValueError(f"{model_file} has pieces with characters that are no pieces themselves")
 
         ids = {text: number for number, text in enumerate(self.texts)}
         self.unknown_text = settings[2].get(44, [" \N{DOUBLE QUESTION MARK} ".encode()])[0].decode()
@@ -71,11 +71,15 @@ class PieceModel:
         reachable = {text: ids[text] for text in self.scores if len(merged(text, self.scores)) == 1}
         self._lengths = [len(text) for text in self.texts]
         self._next_shorter = [-1] * len(self.texts)
-        # Reading backwards, the automaton reports the pieces that start at each position.
+        # Reading backwards, the automaton reports the longer pieces that start at each position.
         self._automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
+        self._of_character = np.full(max(map(ord, "".join(reachable))) + 2, -1, np.int32)
         for text, number in reachable.items():
+            if len(text) == 1:
+                self._of_character[ord(text)] = number
+                continue
             prefixes = (text[:length] for length in range(len(text) - 1, 0, -1))
-            self._next_shorter[number] = next((reachable[prefix] for prefix in prefixes if prefix in reachable), -1)
+            self._next_shorter[number] = next(reachable[prefix] for prefix in prefixes if prefix in reachable)
             self._automaton.add_word(text[::-1], len(text) * len(self.texts) + number)
         self._automaton.make_automaton()
         self._separator = next(character for character in map(chr, count(1)) if character not in self.scores)
@@ -100,7 +104,7 @@ class PieceModel:
     def _longest_matches(self, text: str) -> list[int]:
         """The longest piece that starts at each position, or -1."""
         matches = np.fromiter(chain.from_iterable(self._automaton.iter(text[::-1])), np.int32)
-        best = np.full(len(text), -1, np.int32)
+        best = self._of_character.take(np.frombuffer(text.encode("utf-32-le"), "<u4")[::-1], mode="clip")
         np.maximum.at(best, matches[::2], matches[1::2])
         return np.where(best < 0, -1, best % len(self.texts))[::-1].tolist()
 

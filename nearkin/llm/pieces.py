@@ -1,8 +1,9 @@
 """Texts to SentencePiece ids and back, exactly as that library does it for a model of the merge type.
 
-No piece reaches across the start of a run of spaces. A task therefore cuts its texts there, searches the pieces
-of each distinct word of a batch once, and puts the ids together again. Only the model is broadcast, and nothing
-is shuffled, so copies and frequent words make a task cheaper rather than hotter.
+Where two bytes are adjacent in no piece, as a letter and a following space are, merging never joins the two sides. A
+task cuts its texts into *words* at all such places, searches the pieces of each word that it has not met lately, and
+puts the ids together again. Only the model is broadcast and nothing is shuffled, so copies and frequent words make a
+task cheaper rather than hotter.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +20,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nearkin.llm.batches import LARGE_BATCH_BYTES, nest, pack, slices, small_batches, unnest, unpack
+from nearkin.llm.batches import nest, pack, rows_in, slices, small_batches, unnest, unpack
 from nearkin.llm.dataflow import document_texts, ship
 from nearkin.llm.piece_model import BYTE, CONTROL, NORMAL, SPACE_MARK, UNKNOWN, PieceModel
 
@@ -27,6 +29,9 @@ PIECE_MODEL = "piece_bpe_32k.model"
 # The automaton reports several matches per character, so it is given only this many bytes of words at a time.
 SEARCH_BYTES = 1 << 17
 
+# A worker remembers up to about this many bytes of words and their ids.
+REMEMBERED_BYTES = 1 << 25
+
 # Ids that are decoded at a time.
 _DECODED_IDS = 1 << 20
 
@@ -44,7 +49,7 @@ def encode(docs: DataFrame, model_file: str, with_ends: bool = True) -> DataFram
     if with_ends and None in (model.begin_id, model.end_id):
         raise ValueError(f"{model_file} has no ids for the begin and the end")
     texts = document_texts(docs).withColumn("text", F.make_valid_utf8("text"))
-    task = partial(_encode_task, model=ship(docs.sparkSession, model), with_ends=with_ends)
+    task = partial(_encode_task, encoder=ship(docs.sparkSession, _Encoder(model)), with_ends=with_ends)
     return texts.mapInArrow(task, "doc_id bigint, ids array<int>")
 
 
@@ -63,31 +68,50 @@ def decode(encoded: DataFrame, model_file: str) -> DataFrame:
     return encoded.withColumn("text", texts("ids"))
 
 
-def _encode_task(batches: Iterator[pa.RecordBatch], model: Broadcast, with_ends: bool) -> Iterator[pa.RecordBatch]:
-    model = model.value
-    for batch in small_batches(batches, "text", LARGE_BATCH_BYTES):
-        words, word_offsets = _words(batch["text"])
-        known = [pa.array([], pa.list_(pa.int32()))]
-        for run in slices(words.dictionary, SEARCH_BYTES):
-            ids, offsets = model.encode_words(words.dictionary[run].cast(pa.string()).to_numpy(zero_copy_only=False))
-            known.append(nest(pa.array(ids, pa.int32()), offsets))
-        ids, offsets = unnest(pa.concat_arrays(known).take(words.indices))
-        ids, offsets = ids.to_numpy(), offsets[word_offsets]
+def _encode_task(batches: Iterator[pa.RecordBatch], encoder: Broadcast, with_ends: bool) -> Iterator[pa.RecordBatch]:
+    ends = encoder.value.model.begin_id, encoder.value.model.end_id
+    for batch in small_batches(batches, "text"):
+        ids, offsets = encoder.value.encode(batch["text"])
         if with_ends:
-            ids = np.insert(ids, np.repeat(offsets, 2)[1:-1], np.tile([model.begin_id, model.end_id], len(batch)))
+            ids = np.insert(ids, np.repeat(offsets, 2)[1:-1], np.tile(ends, len(batch)))
             offsets += 2 * np.arange(len(offsets))
         yield pa.record_batch({"doc_id": batch["doc_id"], "ids": nest(ids, offsets)})
 
 
-def _words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
-    """The words with the spaces before them, and where those of each text begin. A text gets one space in front."""
-    spaced = pc.binary_replace_slice(pc.replace_substring(texts, SPACE_MARK, " "), 0, 0, " ")
-    characters, offsets = unpack(pc.if_else(pc.equal(texts, ""), texts, spaced), np.uint8)
-    is_space = characters == ord(" ")
-    is_start = np.append(is_space & ~np.roll(is_space, 1), True)
-    is_start[offsets] = True
-    starts = np.flatnonzero(is_start)
-    return pack(characters, starts).dictionary_encode(), starts.searchsorted(offsets)
+class _Encoder:
+    """A model with the pairs of bytes that lie within its pieces or within a character, and the words met lately."""
+
+    def __init__(self, model: PieceModel) -> None:
+        self.model, self.words, self.ids = model, pa.array([], pa.binary()), pa.array([], pa.list_(pa.int32()))
+        self.is_cut = np.ones((256, 256), bool)
+        self.is_cut[:, 0x80:0xC0] = False
+        self.is_cut[*np.transpose([pair for text in model.scores for pair in pairwise(text.encode())])] = False
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, and where those of each text begin."""
+        words, word_offsets = self._cut(texts)
+        rows = rows_in(self.words, words.dictionary)
+        new, found = words.dictionary.filter(rows < 0), [self.ids]
+        for run in slices(new, SEARCH_BYTES):
+            ids, offsets = self.model.encode_words(new[run].cast(pa.string()).to_numpy(zero_copy_only=False))
+            found.append(nest(np.array(ids, np.int32), offsets))
+        rows[rows < 0] = len(self.words) + np.arange(len(new))
+        self.words, self.ids = pa.concat_arrays([self.words, new]), pa.concat_arrays(found)
+        own = self.ids.take(rows)
+        if self.words.nbytes + self.ids.nbytes > REMEMBERED_BYTES:
+            self.words, self.ids = words.dictionary, own
+        ids, offsets = unnest(own.take(words.indices))
+        return ids.to_numpy(), offsets[word_offsets]
+
+    def _cut(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+        """The words, and where those of each text begin. A text that is not empty gets a space in front."""
+        spaced = pc.binary_replace_slice(pc.replace_substring(texts, SPACE_MARK, " "), 0, 0, " ")
+        data, offsets = unpack(pc.if_else(pc.equal(texts, ""), texts, spaced), np.uint8)
+        is_start = np.ones(len(data) + 1, bool)
+        is_start[1:-1] = self.is_cut.take(data[:-1].astype(np.uint16) << 8 | data[1:])
+        is_start[offsets] = True
+        starts = np.flatnonzero(is_start)
+        return pack(data, starts).dictionary_encode(), starts.searchsorted(offsets)
 
 
 class _Spelling:

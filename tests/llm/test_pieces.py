@@ -1,6 +1,7 @@
 import random
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 import sentencepiece
 from hypothesis import given, settings
@@ -46,6 +47,15 @@ def test_the_search_stays_linear_where_it_has_to_step_back(model, monkeypatch):
     assert len(text) // 20 < asked.count(False) and len(asked) < 3 * len(text)
 
 
+def test_words_that_were_forgotten_are_searched_again(library, model, monkeypatch):
+    monkeypatch.setattr(pieces, "REMEMBERED_BYTES", 3000)
+    encoder, sizes = pieces._Encoder(model), []
+    for text in (prose(seed, 60) for seed in range(12)):
+        assert encoder.encode(pa.array([text]))[0].tolist() == library.encode(text)
+        sizes.append(len(encoder.words))
+    assert sizes != sorted(sizes) and max(sizes) > 60
+
+
 def test_ids_and_decoded_texts_equal_those_of_the_library(documents, model_file, library, model):
     rng = random.Random(1)
     texts = [*AWKWARD_TEXTS, *("".join(rng.choices(FRAGMENTS, k=rng.randrange(40))) for _ in range(1500))]
