@@ -2,15 +2,12 @@
 
 from __future__ import annotations
 
-import math
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from typing import NamedTuple
 
-from nearkin.llm.html_tokens import CLOSE, HEADINGS, OPEN, TEXT, Token
-
-# The elements that can hold a whole article. Text in any other one counts for the nearest of these above it.
-_CONTAINERS = {"article", "body", "center", "div", "main", "section", "td"}
+from nearkin.llm.html_articles import article_blocks
+from nearkin.llm.html_tokens import TEXT, Token
 
 
 class Place(NamedTuple):
@@ -53,36 +50,15 @@ def place_classes(roles: Sequence[int], candidates: Mapping[int, dict]) -> Itera
             del orders[role]
 
 
-def prose_by_container(tokens: Sequence[Token]) -> dict[int, int]:
-    """The prose of each container's role. A role that repeats, as comments and teasers do, counts for less."""
-    containers, repeats, prose = [], Counter(), Counter()
-    for token in tokens:
-        if token.kind == TEXT:
-            prose[containers[-1]] += token.prose
-        elif token.tag in _CONTAINERS and token.kind == OPEN:
-            containers.append(token.role)
-            repeats[token.role] += 1
-        elif token.tag in _CONTAINERS:
-            containers.pop()
-    return {role: math.ceil(prose[role] / math.sqrt(count)) for role, count in repeats.items()}
-
-
 def fill_slots(tokens: Sequence[Token], template: Mapping[int, dict]) -> list[Slot]:
-    """The blocks of a page that are not in its template, which has the average ``prose`` of each of its roles."""
-    varying = [token for token in tokens if token.kind != TEXT or token.role not in template]
-    whole, own = prose_by_container(tokens), prose_by_container(varying)
-    # What the slots of each template container usually hold, beside the text that the template writes there.
-    usual = {role: template[role]["prose"] - whole[role] + own[role] for role in whole if role in template}
-    if any(prose > 0 for prose in (own | usual).values()):
-        main = _article(varying, own | usual)
-    else:
-        # All pages of the host are alike, so their article looks like a part of the template.
-        varying, main = tokens, _article(tokens, whole)
-
-    slots, after_role = [], None
-    for index, token in enumerate(varying):
-        if token.kind == TEXT:
-            slots.append(Slot(after_role, token.tag, token.text, index in main))
+    """The blocks of a page that its template does not write, and those that it writes as a part of the article.
+
+    ``template`` has the average ``prose`` and ``repeats`` of each of its roles.
+    """
+    main, slots, after_role = article_blocks(tokens, template), [], None
+    for position, token in enumerate(tokens):
+        if token.kind == TEXT and (position in main or token.role not in template):
+            slots.append(Slot(after_role, token.tag, token.text, position in main))
         elif token.role in template:
             after_role = token.role
     return slots
@@ -102,31 +78,3 @@ def _nest(roles: Sequence[int], orders: Mapping[int, list[int]]) -> tuple[dict[i
         if role == order[-1]:
             unfinished.pop()
     return parents, ()
-
-
-def _article(tokens: Sequence[Token], prose: Mapping[int, float]) -> set[int]:
-    """The positions of the article's blocks: those in the fullest container, or in the ``article`` around it.
-
-    Blocks that only hold links are left out, unless they are paragraphs or headings. A headline just above
-    the container is taken in.
-    """
-    around, above = {}, [None]
-    for token in tokens:
-        if token.kind == OPEN:
-            above.append(token.role if token.tag == "article" else above[-1])
-            around[token.role] = above[-1]
-        elif token.kind == CLOSE:
-            above.pop()
-    fullness = Counter()
-    for role, characters in prose.items():
-        fullness[around[role] or role] += characters
-
-    chosen = max(fullness, key=fullness.get)
-    bounds = [index for index, token in enumerate(tokens) if token.role in (chosen, ~chosen)]
-    blocks = [index for index, token in enumerate(tokens) if token.kind == TEXT]
-    inside = [index for index in blocks if bounds[0] < index < bounds[-1]]
-    main = {index for index in inside if tokens[index].prose or tokens[index].tag in {"p", *HEADINGS}}
-    if all(tokens[index].tag != "h1" for index in main):
-        nearby = [index for index in blocks if index < bounds[0]][-3:]
-        main.update([index for index in nearby if tokens[index].tag == "h1"][-1:])
-    return main

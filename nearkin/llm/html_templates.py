@@ -3,13 +3,14 @@
 Tokens that one part of a template writes occur equally often on every page: they share an *occurrence
 vector*. Spark groups a host's tokens by that vector into equivalence classes, keeps the frequent classes
 that are ordered and nest alike on their pages, and links them into a template. What lies between template
-tokens are *slots*; the article is the slots of the element that holds most of the host's prose.
+tokens are *slots*; the article is in the slots that occur once per page, see :mod:`nearkin.llm.html_articles`.
 
 Vectors are compared by a hash that can be summed page by page, so no host is ever gathered in one task.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -19,7 +20,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from nearkin.llm.batches import BATCH_BYTES, small_batches
 from nearkin.llm.dataflow import attach, one_row_per_id, stored
-from nearkin.llm.html_slots import fill_slots, place_classes, prose_by_container
+from nearkin.llm.html_articles import boxes_of
+from nearkin.llm.html_slots import fill_slots, place_classes
 from nearkin.llm.html_tokens import TEXT, tokenize
 
 # A class is valid if this share of its pages agree on the order of its tokens and on the slot that it fills.
@@ -30,15 +32,16 @@ _TOKEN = pa.struct({"role": pa.int64(), "count": pa.int64(), "is_tag": pa.bool_(
 _LAYOUT = pa.schema({"host": pa.string(), "page_id": pa.int64(), "roles": _LONGS, "tokens": pa.list_(_TOKEN)})
 _PLACE = pa.schema({"host": pa.string(), "class_id": pa.int64(), "roles": _LONGS, "parent_role": pa.int64()})
 _SLOT = pa.struct({"after_role": pa.int64(), "tag": pa.string(), "text": pa.string(), "is_main": pa.bool_()})
-_PAGE = pa.schema({"page_id": pa.int64(), "url": pa.string(), "slots": pa.list_(_SLOT)})
+_PAGE = pa.schema({"page_id": pa.int64(), "url": pa.string(), "slots": pa.list_(_SLOT), "has_template": pa.bool_()})
 
 
-def deduce_templates(pages: DataFrame, min_pages: int = 4, min_support: float = 0.1) -> DataFrame:
-    """One row per template token: ``(host, role, class_id, position, parent_role, is_tag, prose)``.
+def deduce_templates(pages: DataFrame, min_pages: int = 2, min_support: float = 0.1) -> DataFrame:
+    """One row per template token: ``(host, role, class_id, position, parent_role, is_tag, prose, repeats)``.
 
     A class fills the slot after the token ``parent_role`` of the class around it. It needs a tag among its
     tokens, and ``min_pages`` pages that are ``min_support`` of its host's. So a template has at most
-    ``1 / min_support`` times the tokens of an average page. ``prose`` is what an element holds on average.
+    ``1 / min_support`` times the tokens of an average page. ``prose`` is what an element holds on average, and
+    ``repeats`` how often its class occurs on a page that has it.
     """
     if not 0 < min_support <= 1:
         raise ValueError("the support must be in (0, 1]")
@@ -51,11 +54,12 @@ def deduce_templates(pages: DataFrame, min_pages: int = 4, min_support: float =
         F.count("*").alias("pages"),
         F.max("is_tag").alias("is_tag"),
         (F.sum("prose") / F.count("*")).alias("prose"),
+        F.avg("count").alias("repeats"),
     )
     frequent = attach(tokens.where(F.col("pages") >= min_pages), host_sizes, "host")
     classes = frequent.where(F.col("pages") >= min_support * F.col("host_pages")).groupBy("host", "class_id", "pages")
     candidates = stored(
-        classes.agg(F.collect_list(F.struct("role", "is_tag", "prose")).alias("tokens"))
+        classes.agg(F.collect_list(F.struct("role", "is_tag", "prose", "repeats")).alias("tokens"))
         .where(F.exists("tokens", lambda token: token.is_tag))
         .select("host", "class_id", "pages", F.inline("tokens"))
     )
@@ -67,30 +71,30 @@ def deduce_templates(pages: DataFrame, min_pages: int = 4, min_support: float =
     )
     ordered = valid.select("host", "parent_role", F.posexplode("roles").alias("position", "role"))
     template = ordered.join(candidates, ["host", "role"])
-    return stored(template.select("host", "role", "class_id", "position", "parent_role", "is_tag", "prose"))
+    return stored(template.select("host", "role", "class_id", "position", "parent_role", "is_tag", "prose", "repeats"))
 
 
 def extract_slots(pages: DataFrame, templates: DataFrame) -> DataFrame:
-    """``(page_id, url, slots)``: the blocks of text that the template does not write, in page order.
+    """``(page_id, url, slots, has_template)``: the blocks of text that fill the template, in page order.
 
     Each has the template token that it follows, its tag, and whether it belongs to the article. A page without
     a template, or an element that is not in it, is judged by its own prose instead of the host's.
     """
-    with_template = attach(_with_hosts(pages), _by_host(templates, "role", "prose"), "host", "left")
+    with_template = attach(_with_hosts(pages), _by_host(templates, "role", "prose", "repeats"), "host", "left")
     return with_template.mapInArrow(_extract, from_arrow_schema(_PAGE))
 
 
-def main_texts(pages: DataFrame, min_pages: int = 4, min_support: float = 0.1) -> DataFrame:
-    """``(page_id, url, text)``: the blocks of each page's article, decoded and joined by single spaces.
+def main_texts(pages: DataFrame, min_pages: int = 2, min_support: float = 0.1) -> DataFrame:
+    """``(page_id, url, text, has_template)``: the blocks of each page's article, decoded and joined by single spaces.
 
-    Null or empty HTML, or a page without an article, gives an empty text. A page without a host has no
-    template. Of equally full elements the first is the article, and an article that all pages of a host
-    repeat is still extracted. Rows without an id are left out, and rows that share one count once, with
-    their greatest HTML. Other columns are ignored; no rows give no rows.
+    Null or empty HTML, or a page without an article, gives an empty text. A page without a host, or alone on its
+    host, has no template. Of equally full elements the first is the article, and an article that all pages of a host
+    repeat is still extracted. Rows without an id are left out, and rows that share one count once, with their
+    greatest HTML. Other columns are ignored; no rows give no rows.
     """
     slots = extract_slots(pages, deduce_templates(pages, min_pages, min_support))
     text = F.array_join(F.filter("slots", lambda slot: slot.is_main)["text"], " ")
-    return slots.select("page_id", "url", text.alias("text"))
+    return slots.select("page_id", "url", text.alias("text"), "has_template")
 
 
 def host_of(url: Column | str) -> Column:
@@ -121,7 +125,9 @@ def _lay_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = batch.to_pylist()
         for row in rows:
             tokens = tokenize(row["html"])
-            prose, distinct = prose_by_container(tokens), {}
+            prose, distinct = Counter(), {}
+            for box in boxes_of(tokens, {}):
+                prose[box.token.role] += box.varying
             for token in tokens:
                 distinct.setdefault(token.role, [token.role, 0, token.kind != TEXT, prose.get(token.role, 0)])[1] += 1
             row |= {"roles": [token.role for token in tokens], "tokens": list(map(tuple, distinct.values()))}
@@ -140,6 +146,8 @@ def _place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches, "html", BATCH_BYTES // 4):
-        rows = _rows_with_templates(batch)
-        pages = [row | {"slots": fill_slots(tokenize(row["html"]), template)} for row, template in rows]
+        pages = [
+            row | {"slots": fill_slots(tokenize(row["html"]), template), "has_template": bool(template)}
+            for row, template in _rows_with_templates(batch)
+        ]
         yield pa.RecordBatch.from_pylist(pages, _PAGE)

@@ -15,6 +15,9 @@ import xxhash
 
 OPEN, CLOSE, TEXT = "open", "close", "text"
 
+# How much of an element's name is words for side parts.
+PARTLY, WHOLLY = 1, 2
+
 # HTML elements: those that break the flow of text, those without an end, and those whose content is no markup.
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 _BLOCKS = HEADINGS | set(
@@ -28,7 +31,7 @@ _RAW = "iframe noembed noframes noscript script style textarea title".split()
 _CELLS = {"td", "th"}
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": _CELLS, "th": _CELLS, "tr": _CELLS | {"tr"}}
 
-# Elements, and words in a class, id or ARIA role, by which a page declares that a part is not its article.
+# Elements that are never the article, and words in a class, id or ARIA role that suggest a side part.
 _SIDE_ELEMENTS = set(
     "aside audio button canvas dialog footer form label menu nav object select svg template video".split()
 )
@@ -60,6 +63,8 @@ class Token(NamedTuple):
     # For a block of text: the text, and how many of its characters lie outside links.
     text: str = ""
     prose: int = 0
+    # For a start tag: whether it is named as a side part.
+    named: int = 0
 
 
 class _Element(NamedTuple):
@@ -67,10 +72,12 @@ class _Element(NamedTuple):
     role: int
     block: str
     aside: bool
+    # An inline element that is named as a side part hides its own text, but no block within it.
+    muted: bool = False
 
 
 def tokenize(html: str) -> list[Token]:
-    """The tokens of a page inside a ``body`` element, without the text that is hidden or declared a side part."""
+    """The tokens of a page inside a ``body`` element, without the text that is hidden or in a side element."""
     page, position = _Page(), 0
     for markup in _MARKUP.finditer(html):
         if markup.start() > position:
@@ -94,7 +101,7 @@ class _Page:
         self.linked = 0
 
     def add_text(self, raw: str) -> None:
-        if self.elements[-1].aside:
+        if self.elements[-1].aside or self.elements[-1].muted:
             return
         text = unescape(_OVERLONG_REFERENCE.sub(r"&#\1", raw)) if "&" in raw else raw
         self.pieces.append(text)
@@ -107,19 +114,19 @@ class _Page:
             return
         if tag == "a":
             self.close(tag)
-        name, declared_aside = _describe(attributes) if attributes else ("", False)
+        name, hidden, named = _describe(attributes) if attributes else ("", False, 0)
         if tag in _BLOCKS:
             self._end_block()
             while (block := self.elements[-1].block) == "p" or block in _ENDS.get(tag, ()):
                 self.close(block)
         parent = self.elements[-1]
         is_banner = tag == "header" and not (self.open_tags["article"] or self.open_tags["main"])
-        aside = tag != "main" and (parent.aside or declared_aside or is_banner or tag in _SIDE_ELEMENTS)
+        aside = tag != "main" and (parent.aside or hidden or is_banner or tag in _SIDE_ELEMENTS)
         if tag in _BLOCKS:
             self.elements.append(_Element(tag, _role(parent.role, f"<{tag} {name}"), tag, aside))
-            self.tokens.append(Token(self.elements[-1].role, OPEN, tag))
+            self.tokens.append(Token(self.elements[-1].role, OPEN, tag, named=named))
         else:
-            self.elements.append(_Element(tag, parent.role, parent.block, aside))
+            self.elements.append(_Element(tag, parent.role, parent.block, aside, parent.muted or named > 0))
         self.open_tags[tag] += 1
 
     def close(self, tag: str) -> None:
@@ -154,11 +161,12 @@ def _role(parent: int, text: str) -> int:
     return xxhash.xxh64_intdigest(text.encode(), parent) >> 1
 
 
-def _describe(attributes: str) -> tuple[str, bool]:
-    """An element's first class or its id, without digits, and whether it is hidden or named as a side part."""
+def _describe(attributes: str) -> tuple[str, bool, int]:
+    """An element's first class or its id, without digits, whether it is hidden, and whether named as a side part."""
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     names = [name for key in ("class", "id", "role") for name in values.get(key, "").split()]
     worded = [words for name in names if (words := [word.lower() for word in _NAME_WORD.findall(name)])]
     hidden = "hidden" in values or values.get("aria-hidden") == "true" or _INVISIBLE.search(values.get("style", ""))
-    named = any(words[0] not in _DESCRIPTIVE and not _SIDE_WORDS.isdisjoint(words) for words in worded)
-    return "-".join(worded[0]) if worded else "", bool(hidden) or named
+    sides = [words for words in worded if words[0] not in _DESCRIPTIVE and not _SIDE_WORDS.isdisjoint(words)]
+    named = max((WHOLLY if _SIDE_WORDS.issuperset(words) else PARTLY for words in sides), default=0)
+    return "-".join(worded[0]) if worded else "", bool(hidden), named

@@ -54,7 +54,7 @@ QUALIFY rank <= 5
 def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of every page, found through the template of its host."""
     texts = html_templates.main_texts(read_corpus_table(spark, data_dir, "pages"))
-    return texts.withColumn("n_chars", F.length("text").cast("bigint"))
+    return texts.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"), "has_template")
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:

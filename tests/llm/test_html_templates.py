@@ -1,6 +1,8 @@
 """All pages here are made up for the tests."""
 
-from collections import defaultdict
+import re
+import zlib
+from collections import Counter, defaultdict
 
 import pytest
 from hypothesis import given
@@ -11,7 +13,7 @@ from nearkin.llm.html_slots import fill_slots, place_classes
 from nearkin.llm.html_templates import deduce_templates, main_texts
 from nearkin.llm.html_tokens import CLOSE, OPEN, tokenize
 from tests.frames import table
-from tests.llm.made_up import by_id, prose, with_clashing_columns
+from tests.llm.made_up import by_id, prose, with_clashing_columns, word
 
 PAGES = "page_id bigint, url string, html string"
 FRAGMENTS = "<p> </p> <div> </div> <li> <td> </tr> <b> </b> <a> </body> <nav> </nav> < x &".split()
@@ -45,6 +47,37 @@ def unlabelled_page(number):
     )
 
 
+LAYOUTS = [
+    "<div class=content-sidebar-wrap><article>{head}{lead}{body}</article><div class=sidebar>{links}</div></div>",
+    "<article class='post comments-open'>{head}{lead}{body}</article><div class=ad>{advert}</div>",
+    "<main><div class='widget Blog'><article>{head}{lead}{body}</article></div></main>",
+    "<article>{head}{lead}<section id=related-work>{body}</section></article>",
+    "<div class=story>{head}<div class=lead>{lead}</div><div class=text>{body}</div></div><div class=k>{remarks}</div>",
+    "<div class=top>{head}{lead}</div><div class=text>{body}</div><div class=promo>{advert}</div>",
+    "<article>{head}{lead}{body}</article><div class=kommentare>{remarks}</div>",
+    "{head}<div class=tools>{links}</div><div class=text>{lead}{body}</div><div class=k>{remarks}</div>",
+]
+
+
+def laid_out(layout, number):
+    """A page and its article. The heading in the middle of the article is the same on all pages."""
+    lead, *body = (prose(f"{number} {i}", words) for i, words in enumerate([30, 40, 40]))
+    remarks = (f"<div class=eintrag><b>r{i}</b><p>{prose(i + 9 * number, 70)}</p></div>" for i in range(3 + number % 4))
+    parts = {
+        "head": f"<h1>Title {number}</h1>",
+        "lead": f"<p>{lead}</p>",
+        "body": f"<h2>Related work</h2><p>{'</p><p>'.join(body)}</p>",
+        "links": "".join(f"<li><a href=/{i}>{prose(number + i, 4)}</a></li>" for i in range(5)),
+        "advert": prose(f"advert {number}", 12),
+        "remarks": "".join(remarks),
+    }
+    return layout.format(**parts), " ".join([f"Title {number}", lead, "Related work", *body])
+
+
+def without_names(html):
+    return re.sub("(class|id)=('.*?'|[^ >]+)", lambda name: f"{name[1]}={word(zlib.crc32(name[2].encode()))}", html)
+
+
 def alone(html):
     return " ".join(slot.text for slot in fill_slots(tokenize(html), {}) if slot.is_main)
 
@@ -91,14 +124,25 @@ def test_tokens_with_equal_occurrence_vectors_form_nested_classes(spark):
     pages = table(spark, [(i, f"http://b.example/{i}", unlabelled_page(i)) for i in range(12)], PAGES)
     example = tokenize(unlabelled_page(3))
     spelled = {token.role: token.text or "/" * (token.kind == CLOSE) + token.tag for token in example}
-    classes = defaultdict(list)
-    for row in deduce_templates(pages).orderBy("position").collect():
+    classes, template = defaultdict(list), deduce_templates(pages).orderBy("position").collect()
+    for row in template:
         classes[row.class_id, spelled.get(row.parent_role)].append(spelled[row.role])
     [frame] = [tokens for (_, parent), tokens in classes.items() if parent is None]
     assert frame[:4] == ["body", "div", "ul", "Home"] and "Join our list." in frame and frame[-1] == "/body"
     inner = [(parent, tokens) for (_, parent), tokens in classes.items() if parent is not None]
     assert ("div", ["div", "h4", "/h4", "p", "/p", "/div"]) in inner
 
+    counts = [Counter(token.role for token in tokenize(unlabelled_page(i))) for i in range(12)]
+    vectors = {(row.class_id, tuple(page[row.role] for page in counts)) for row in template}
+    assert len(vectors) == len(dict(vectors)) == len({vector for _, vector in vectors})
+
+
+def test_the_template_finds_the_article_whatever_the_classes_are_called(spark):
+    sites = [(dress(layout), count) for layout in LAYOUTS for dress in (str, without_names) for count in (2, 20)]
+    pages = [(f"//h{host}/{i}", *laid_out(site[0], i)) for host, site in enumerate(sites) for i in range(site[1])]
+    found = by_id(main_texts(table(spark, [(key, *page[:2]) for key, page in enumerate(pages)], PAGES)))
+    assert found == {key: (key, url, text, True) for key, (url, _, text) in enumerate(pages)}
+
 
 @pytest.mark.parametrize("broadcast_bytes", [dataflow.BROADCAST_BYTES, 0])
 def test_articles_are_extracted_from_every_kind_of_host(spark, monkeypatch, broadcast_bytes):
@@ -107,7 +151,8 @@ def test_articles_are_extracted_from_every_kind_of_host(spark, monkeypatch, broa
     pages = [(f"https://{host}/{i}", page(i), i) for host, page, count in sites for i in range(count)]
     pages += [(f"https://copies.example/{i}", semantic_page(2), 2) for i in range(6)]
     found = by_id(main_texts(table(spark, [(key, *page[:2]) for key, page in enumerate(pages)], PAGES)))
-    assert found == {key: (key, url, " ".join(article(number))) for key, (url, _, number) in enumerate(pages)}
+    expected = [(url, " ".join(article(number)), "//c." not in url) for url, _, number in pages]
+    assert found == {key: (key, *row) for key, row in enumerate(expected)}
     assert alone(unlabelled_page(5)) != " ".join(article(5))
 
 
@@ -117,5 +162,5 @@ def test_odd_rows_and_empty_tables(spark):
     rows += [(4, "//h", "<div>" * 20_000 + long_text)] * 2 + [(5, "//h", "<div id=x>tie</div><div id=y>too</div>")]
     pages = with_clashing_columns(table(spark, rows, PAGES))
     expected = [(1, None, ""), (2, "no host", ""), (3, None, "b"), (4, "//h", long_text), (5, "//h", "tie")]
-    assert sorted(main_texts(pages).collect()) == expected
+    assert sorted(main_texts(pages).drop("has_template").collect()) == expected
     assert main_texts(pages.limit(0)).isEmpty()
