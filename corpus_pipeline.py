@@ -26,7 +26,10 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that resemble an earlier one, and the documents that this leaves without words."""
+    """Remove the lines that resemble an earlier one, and the documents that this leaves without words.
+
+    A column ``n_chars`` is set to the length of the remaining text.
+    """
     kept = line_dedup.drop_repeated_lines(docs, threshold=0.8)
     if "n_chars" not in kept.columns:
         return kept

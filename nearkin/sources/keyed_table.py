@@ -41,6 +41,9 @@ GROUP_ROWS = 64
 FEWEST_SHARD_ROWS = 1 << 13
 MOST_SHARD_ROWS = 1 << 18
 
+# With this many keys per row group of a file, hardly any group could be skipped.
+_KEYS_TO_READ_ALL = 4
+
 _GROUPS_PER_READ = 256
 _NOTE = "_layout.json"
 
@@ -148,6 +151,9 @@ def _row_groups(files: fs.FileSystem, shard: str, keys: list[int]) -> Iterator[p
 def _groups_with(footer: pq.FileMetaData, keys: list[int]) -> Iterator[int]:
     """The row groups whose range holds one of the sorted keys. Both sides are skipped through by bisection."""
     column, groups = footer.schema.names.index("key"), range(footer.num_row_groups)
+    if len(keys) >= _KEYS_TO_READ_ALL * len(groups):
+        yield from groups
+        return
 
     @cache
     def bounds(group: int) -> tuple[int, int]:
