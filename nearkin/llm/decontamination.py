@@ -2,16 +2,20 @@
 
 An item that may differ in ``k`` words is cut into ``k + 1`` pieces, of which any such occurrence keeps one
 intact. One automaton finds the pieces, and Myers's bit-parallel algorithm (1999) measures the edit
-distance around each hit. Documents are only scanned, never shuffled.
+distance around each hit that has enough of the item's words. Documents are only scanned, never shuffled.
+
+Items often share a stem such as "which of the following". The cuts are placed so that every piece has words of
+the item's own, or each such phrase in a document would be a hit for all those items.
 """
 
 from __future__ import annotations
 
 import math
-from collections import defaultdict
+from bisect import bisect_left
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from functools import partial, reduce
-from itertools import pairwise
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 import ahocorasick
@@ -29,6 +33,9 @@ from nearkin.llm.dataflow import document_texts, one_row_per_id, stored, without
 # A larger benchmark is broadcast in blocks of about this many bytes, with one scan of the documents each.
 BLOCK_BYTES = 1 << 22
 
+# Whether items share a phrase is judged by runs of this many words.
+_PHRASE_WORDS = 3
+
 _LEAK = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -36,6 +43,7 @@ _LEAK = pa.schema(
         "distance": pa.int32(),
         "start_word": pa.int32(),
         "end_word": pa.int32(),
+        "item_words": pa.int32(),
     }
 )
 
@@ -46,19 +54,19 @@ class _Item(NamedTuple):
     item_ids: list[int]
 
 
-def find_leaks(docs: DataFrame, items: DataFrame, error_rate: float = 0.2, min_item_words: int = 8) -> DataFrame:
-    """``(doc_id, item_id, distance, start_word, end_word)`` for each ``(item_id, text)`` that a document holds.
+def find_leaks(docs: DataFrame, items: DataFrame, error_rate: float = 0.2) -> DataFrame:
+    """``(doc_id, item_id, distance, start_word, end_word, item_words)`` for each ``(item_id, text)`` in a document.
 
     A document holds an item if inserting, deleting or replacing at most ``error_rate`` of the item's words
     turns it into a passage of the document. Case, punctuation and spacing do not count. The row gives the
     closest passage, the first to end of equally close ones, as a half-open range of word positions.
 
-    Items of fewer than ``min_item_words`` words, null ones included, turn up by chance and are no evidence.
+    Every item that has a word is searched. Very short ones turn up by chance, which ``item_words`` lets a caller weigh.
     Null and empty documents hold nothing. On both sides rows without an id are left out, rows that share
     one count once with their greatest text, and other columns are ignored. An empty side gives no rows.
     """
-    if not 0 <= error_rate < 1 or min_item_words < 1:
-        raise ValueError("the error rate must be in [0, 1) and an item needs at least one word")
+    if not 0 <= error_rate < 1:
+        raise ValueError("the error rate must be in [0, 1)")
     texts = document_texts(docs)
     items = one_row_per_id(items.select(F.col("item_id").cast("bigint"), "text"), "item_id").dropna()
     blocks = math.ceil((items.agg(F.sum(F.octet_length("text") + 16)).first()[0] or 1) / BLOCK_BYTES)
@@ -67,16 +75,16 @@ def find_leaks(docs: DataFrame, items: DataFrame, error_rate: float = 0.2, min_i
     for block in range(blocks):
         own = items.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block)
         shipped = docs.sparkSession.sparkContext.broadcast(own.toArrow())
-        scan = partial(_scan, shipped=shipped, error_rate=error_rate, min_item_words=min_item_words)
+        scan = partial(_scan, shipped=shipped, error_rate=error_rate)
         found.append(stored(texts.mapInArrow(scan, from_arrow_schema(_LEAK))))
         shipped.destroy()
     return reduce(DataFrame.union, found)
 
 
-def drop_contaminated(docs: DataFrame, items: DataFrame, error_rate: float = 0.2, min_item_words: int = 8) -> DataFrame:
-    """The documents in which :func:`find_leaks` finds nothing, with all their columns."""
+def drop_contaminated(docs: DataFrame, items: DataFrame, error_rate: float = 0.2, min_item_words: int = 1) -> DataFrame:
+    """The documents in which :func:`find_leaks` finds no item of at least that length, with all their columns."""
     docs = one_row_per_id(docs)
-    return without_documents(docs, find_leaks(docs, items, error_rate, min_item_words))
+    return without_documents(docs, find_leaks(docs, items, error_rate).where(F.col("item_words") >= min_item_words))
 
 
 def closest_passage(pattern: Sequence[str], text: Sequence[str], anchored: bool = False) -> tuple[int, int]:
@@ -103,10 +111,8 @@ def closest_passage(pattern: Sequence[str], text: Sequence[str], anchored: bool
     return best
 
 
-def _scan(
-    batches: Iterator[pa.RecordBatch], shipped: Broadcast, error_rate: float, min_item_words: int
-) -> Iterator[pa.RecordBatch]:
-    items = [item for item in _distinct_items(shipped.value, error_rate) if len(item.words) >= min_item_words]
+def _scan(batches: Iterator[pa.RecordBatch], shipped: Broadcast, error_rate: float) -> Iterator[pa.RecordBatch]:
+    items = [item for item in _distinct_items(shipped.value, error_rate) if item.words]
     if not items:
         return
     automaton = _piece_automaton(items)
@@ -117,7 +123,8 @@ def _scan(
         for (row, number), starts in _piece_hits(automaton, words, spelled).items():
             item, document = items[number], spelled[words.offsets[row] : words.offsets[row + 1]]
             if passage := _verify(item, document, starts):
-                leaks += [(batch["doc_id"][row].as_py(), item_id, *passage) for item_id in item.item_ids]
+                doc_id = batch["doc_id"][row].as_py()
+                leaks += [(doc_id, item_id, *passage, len(item.words)) for item_id in item.item_ids]
         if leaks:
             yield pa.record_batch([list(column) for column in zip(*leaks, strict=True)], schema=_LEAK)
 
@@ -133,10 +140,9 @@ def _distinct_items(table: pa.Table, error_rate: float) -> list[_Item]:
 
 def _piece_automaton(items: list[_Item]) -> ahocorasick.Automaton:
     """Each piece leads to the items that have it, and to the number of their words up to its end."""
-    owners = defaultdict(list)
+    owners, sharing = defaultdict(list), Counter(phrase for item in items for phrase in set(_phrases(item.words)))
     for number, item in enumerate(items):
-        pieces = item.budget + 1
-        for start, end in pairwise(len(item.words) * cut // pieces for cut in range(pieces + 1)):
+        for start, end in pairwise(_cuts(item, sharing)):
             owners[" ".join(item.words[start:end])].append((number, end))
     automaton = ahocorasick.Automaton()
     for piece, places in owners.items():
@@ -145,6 +151,21 @@ def _piece_automaton(items: list[_Item]) -> ahocorasick.Automaton:
     return automaton
 
 
+def _phrases(words: tuple[str, ...]) -> list[int]:
+    return [hash(words[at : at + _PHRASE_WORDS]) for at in range(len(words) - _PHRASE_WORDS + 1)]
+
+
+def _cuts(item: _Item, sharing: Counter[int]) -> list[int]:
+    """The bounds of pieces of about equal weight. A word weighs less the more items share a phrase around it."""
+    size, pieces, shared = len(item.words), item.budget + 1, [sharing[phrase] for phrase in _phrases(item.words)]
+    weights = (1 / max(shared[max(0, at + 1 - _PHRASE_WORDS) : at + 1], default=1) for at in range(size))
+    before, shortest, cuts = [0, *accumulate(weights)], min(2, size // pieces), [0]
+    for piece in range(1, pieces):
+        even = bisect_left(before, before[-1] * piece / pieces)
+        cuts.append(min(max(even, cuts[-1] + shortest), size - (pieces - piece) * shortest))
+    return [*cuts, size]
+
+
 def _piece_hits(automaton: ahocorasick.Automaton, words: Words, spelled: pa.Array) -> dict[tuple[int, int], set[int]]:
     """By document and item, the word positions at which an intact piece says that the item would start."""
     text = pc.binary_join(nest(spelled, np.array([0, len(spelled)])), pa.scalar(" ", spelled.type))[0].as_py()
@@ -167,8 +188,13 @@ def _verify(item: _Item, document: pa.Array, starts: Iterable[int]) -> tuple[int
             windows[-1][1] = high
         else:
             windows.append([low, high])
-    passages = ((closest_passage(item.words, document[low:high].to_pylist()), low) for low, high in windows)
-    distance, end = min((distance, low + end) for (distance, end), low in passages)
+    distance, end, own = item.budget + 1, 0, set(item.words)
+    for low, high in windows:
+        text = document[low:high].to_pylist()
+        # Each word of the item that the window lacks takes an edit.
+        if sum(word in own for word in text) >= len(item.words) - item.budget:
+            edits, length = closest_passage(item.words, text)
+            distance, end = min((distance, end), (edits, low + length))
     if distance > item.budget:
         return None
     before = document[max(0, end - len(item.words) - distance) : end].to_pylist()

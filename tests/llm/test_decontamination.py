@@ -1,10 +1,12 @@
 import random
 
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from nearkin.llm import decontamination
+from nearkin.llm.batches import plain_words
 from nearkin.llm.decontamination import closest_passage, drop_contaminated, find_leaks
 from tests.frames import table
 from tests.llm.made_up import AWKWARD_TEXTS, by_id, odd_documents, prose, with_clashing_columns
@@ -34,8 +36,8 @@ def test_bit_parallel_distance_equals_the_table(pattern, text, anchored):
 def test_leaks_equal_brute_force(spark, documents, monkeypatch, error_rate, block_bytes):
     monkeypatch.setattr(decontamination, "BLOCK_BYTES", block_bytes)
     rng = random.Random(5)
-    items = [prose(i, size, 30).split() for i, size in enumerate([8, 9, 10, 15, 20, 20, 33, 70])]
-    items.append(items[3])
+    items = [prose(i, size, 30).split() for i, size in enumerate([8, 9, 10, 15, 20, 20, 33, 70, 2, 4, 7])]
+    items += [items[3], *(items[4][:9] + own for own in items[:3])]
     texts = []
     for number in range(120):
         passage = list(rng.choice(items))
@@ -74,12 +76,24 @@ def test_case_punctuation_and_script_do_not_hide_an_item(spark, documents):
     assert sorted(leaks.select("doc_id", "item_id", "distance", "start_word").collect()) == [(0, 1, 0, 1), (1, 2, 0, 1)]
 
 
+def test_items_with_one_stem_are_not_all_hit_by_it():
+    # Made-up questions, and texts that use their stem but hold only one of them.
+    stem = "which of the following statements is true"
+    questions = [f"{stem} {prose(f'item {number}', 9 + number % 9)}" for number in range(1000)]
+    items = decontamination._distinct_items(pa.table({"item_id": range(1000), "text": questions}), 0.2)
+    words = plain_words(pa.array([*(f"{stem} of text {number}" for number in range(50)), questions[7]]))
+    automaton = decontamination._piece_automaton(items)
+    hits = decontamination._piece_hits(automaton, words, words.vocabulary.take(words.codes))
+    assert (50, 7) in hits and len(hits) < 50
+
+
 def test_odd_rows_and_empty_tables(spark):
     docs, texts = odd_documents(spark)
     ending = " ".join(texts[2**62].split()[-30:])
     rows = [(1, ending), (1, ending), (2, texts[1]), (3, None), (4, ""), (5, "zz"), (None, texts[-7])]
     items = with_clashing_columns(items_table(spark, rows))
-    assert sorted(find_leaks(docs, items).collect()) == [(1, 2, 0, 0, 30), (2**62, 1, 0, 119_970, 120_000)]
-    kept = drop_contaminated(docs, items)
+    expected = [(1, 2, 0, 0, 30, 30), (2, 5, 0, 0, 1, 1), (2**62, 1, 0, 119_970, 120_000, 30)]
+    assert sorted(find_leaks(docs, items).collect()) == expected
+    kept = drop_contaminated(docs, items, min_item_words=2)
     assert kept.columns == docs.columns and by_id(kept).keys() == texts.keys() - {1, 2**62}
     assert find_leaks(docs.limit(0), items).isEmpty() and find_leaks(docs, items.limit(0)).isEmpty()

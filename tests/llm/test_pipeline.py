@@ -10,17 +10,19 @@ from nearkin.scratch import concurrently
 from tests.frames import table
 from tests.llm.made_up import by_id, odd_documents, prose
 from tests.llm.test_toxicity import insulting
+from tests.test_scale import losing_shuffle_output
 
-ITEM, PASSAGE = prose("item", 30), prose("passage", 60)
+ITEM, SHORT_ITEM, PASSAGE = prose("item", 30), prose("short item", 7), prose("passage", 60)
 CLEAN = {key: prose(key, 80) for key in range(200)} | {200: None, 201: f"{PASSAGE}\nfirst own line", 202: "la " * 99}
 TOXIC = {key: insulting(key, lambda _: "snarfle") for key in range(300, 330)}
-# A repeated passage, an exact copy, a near copy that has other words, another empty text, and an edited item.
+# A repeated passage, an exact copy, a near copy that has other words, another empty text, and two benchmark items.
 PLANTED = {
     400: f"second text\n{PASSAGE} extra",
     401: CLEAN[7],
     402: "la " * 98 + "di da",
     403: "",
     404: f"{prose(404, 50)} {ITEM.replace(' ', ' edit ', 2)}",
+    405: f"{prose(405, 50)} {SHORT_ITEM}",
 }
 
 
@@ -30,7 +32,7 @@ def folder(spark, tmp_path_factory):
     rows = {
         "documents": [(key, text, "xx", None, len(text or "")) for key, text in (CLEAN | TOXIC | PLANTED).items()],
         "labels": [(key, 1, int(key in TOXIC)) for key in [*CLEAN, *TOXIC][:-5]],
-        "benchmark": [(0, ITEM)],
+        "benchmark": [(0, ITEM), (1, SHORT_ITEM)],
     }
     for name, own in rows.items():
         table(spark, own, SCHEMAS[name]).coalesce(2).write.parquet(str(folder / f"{name}.parquet"))
@@ -39,10 +41,12 @@ def folder(spark, tmp_path_factory):
         yield str(folder)
 
 
-def test_planted_cases_go_and_clean_documents_are_encoded_whole(spark, folder):
+def test_planted_cases_go_and_clean_documents_are_encoded_whole_although_executors_are_lost(spark, folder):
     tokenizer = load_tokenizer(tokenizer_path(WORD_TOKENIZER))
     expected = {key: tokenizer.encode(text or "").ids for key, text in (CLEAN | {400: "second text"}).items()}
-    assert by_id(corpus_pipeline.run(spark, folder)) == {key: (key, ids, len(ids)) for key, ids in expected.items()}
+    with losing_shuffle_output(spark, losses=30, every_seconds=1):
+        encoded = by_id(corpus_pipeline.run(spark, folder))
+    assert encoded == {key: (key, ids, len(ids)) for key, ids in expected.items()}
 
 
 def test_every_stage_takes_odd_rows_and_empty_tables(spark, folder):

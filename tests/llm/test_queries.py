@@ -4,6 +4,7 @@ import hashlib
 import html
 import math
 import re
+import unicodedata
 import zlib
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
@@ -18,7 +19,8 @@ from nearkin.llm import queries
 from nearkin.llm.pieces import PIECE_MODEL
 from nearkin.llm.subwords import BYTE_TOKENIZER, WORD_TOKENIZER, load_tokenizer, tokenizer_path
 from tests.brute_force import Store, canonical
-from tests.llm.test_language_model import plain_unigram_scores
+from tests.llm.test_decontamination import distances_by_end
+from tests.llm.test_language_model import plain_bigram_score, plain_unigram_scores, subword_ids
 from tests.llm.test_simhash import plain_groups
 from tests.llm.test_token_files import expected_rows
 from tests.llm.test_vector_codes import plain_codes
@@ -32,13 +34,13 @@ SCHEMAS = {
     ),
     queries.bpe_round_trip: "doc_id:bigint,n_tokens:bigint,ids_sha256:string,decoded_sha256:string",
     queries.simhash_groups: "doc_id:bigint,fingerprint:string,component_id:bigint",
-    queries.page_main_texts: "page_id:bigint,url:string,text:string,n_chars:bigint",
+    queries.page_main_texts: "page_id:bigint,url:string,text:string,n_chars:bigint,has_template:boolean",
     queries.top_inner_products: "query_id:bigint,rank:int,vec_id:bigint,score:bigint",
     queries.warc_round_trip: (
         "page_id:bigint,payload_bytes:bigint,payload_digest:string,record_type:string,refers_to:bigint"
     ),
     queries.token_file_round_trip: "doc_id:bigint,start:bigint,n_tokens:bigint,ids_crc32:bigint",
-    queries.benchmark_leaks: "doc_id:bigint,item_id:bigint,distance:int,start_word:int,end_word:int",
+    queries.benchmark_leaks: "doc_id:bigint,item_id:bigint,distance:int,start_word:int,end_word:int,item_words:int",
     queries.piece_round_trip: "doc_id:bigint,n_tokens:bigint,ids_sha256:string,decoded_sha256:string",
     queries.embedding_codes: "vec_id:bigint,code:string,error:bigint,label_error:bigint,codebooks_sha256:string",
 }
@@ -95,13 +97,16 @@ def test_main_texts_are_the_articles(result, folder):
     assert [(row.page_id, row.text, row.n_chars) for row in result(queries.page_main_texts)] == expected
 
 
-def test_language_model_scores_come_close_to_those_of_the_word_model(result, texts):
+def test_the_language_model_beats_subword_bigrams_on_held_out_texts(result, texts):
     rows = result(queries.language_model_scores)
     training = [key for key in texts if zlib.crc32(str(key).encode()) % 5 != 1]
     assert {row.doc_id: (row.doc_id, *row[2:6]) for row in rows} == plain_unigram_scores(texts, training)
     assert [row.doc_id for row in rows if not row.held_out] == training
     held_out = [row for row in rows if row.held_out]
-    assert 0.8 < sum(row.score for row in held_out) / sum(row.base_score for row in held_out) < 1.25
+    assert 0.8 < sum(row.score for row in held_out) / sum(row.base_score for row in held_out) < 1.1
+    tokenizer = load_tokenizer(tokenizer_path(BYTE_TOKENIZER))
+    folds = ([subword_ids(tokenizer, texts[row.doc_id]) for row in rows if row.held_out == side] for side in (0, 1))
+    assert sum(row.score for row in held_out) > plain_bigram_score(*folds, tokenizer.get_vocab_size())
 
 
 def test_token_files_hold_the_tokenizers_ids(result, texts):
@@ -146,11 +151,23 @@ def test_bpe_digests_equal_those_of_the_tokenizer(result, texts):
     assert result(queries.bpe_round_trip) == expected
 
 
-def test_every_verbatim_benchmark_item_is_found(result, folder, texts):
+def test_benchmark_leaks_equal_brute_force(result, folder, texts):
     items = column(folder, "benchmark", "text")
     verbatim = {(key, number) for key, text in texts.items() for number, item in items.items() if item in (text or "")}
     assert verbatim and verbatim <= {row[:2] for row in result(queries.benchmark_leaks) if row.distance == 0}
 
+    def words(text):
+        return re.findall(r"(?:[^\W_]|[\u0300-\u036f])+", unicodedata.normalize("NFKD", text or "").lower())
+
+    expected, asked = [], {number: words(item) for number, item in items.items()}
+    for key, text in texts.items():
+        held = set(text := words(text))
+        for number, item in asked.items():
+            if sum(word not in held for word in item) <= len(item) // 5:
+                distance = min(distances_by_end(item, text))
+                expected += [(key, number, distance)] * (distance <= len(item) // 5)
+    assert [row[:3] for row in result(queries.benchmark_leaks)] == expected
+
 
 def test_piece_digests_equal_those_of_the_library(result, texts):
     library, expected = sentencepiece.SentencePieceProcessor(model_file=tokenizer_path(PIECE_MODEL)), []
