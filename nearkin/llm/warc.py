@@ -80,7 +80,8 @@ def read_records(spark: SparkSession, path: str, split_bytes: int | None = None)
 
     The columns are ``file``, ``offset``, ``record_type``, ``record_id``, ``refers_to``, ``url``, ``headers`` (by
     lower-case name) and ``payload``, the record's content after any HTTP header. A damaged file fails the job.
-    By default a range is as long as Spark's own file splits, or shorter if that would leave cores idle.
+    By default a range is as long as Spark's own file splits, or shorter if that would leave cores idle. A folder
+    without archives gives no rows.
     """
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.warc.gz").load(path).select("path", "length")
     total = files.agg(F.sum("length")).first()[0] or 0

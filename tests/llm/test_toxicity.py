@@ -1,4 +1,6 @@
 import random
+from collections import Counter, defaultdict
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -93,3 +95,24 @@ def test_odd_rows_and_empty_tables(spark, documents, model):
     assert scores[0].score == scores[3].score == pytest.approx(2 / 7)
     untrained = toxicity.score_documents(docs, toxicity.fit(docs, labels.limit(0))).collect()
     assert [row.score for row in untrained] == pytest.approx([0.25] * len(scores))
+
+
+def test_probabilities_equal_kneser_ney_from_dictionaries(spark):
+    rng = np.random.default_rng(1)
+    training, asked = rng.zipf(1.6, 3000) % 40 + 2, rng.integers(2, 50, 400)
+    keys = kneser_ney.ngram_keys(training.astype(np.uint64), np.array([0, len(training)]), 2)
+    # Both classes get the same text, so no n-gram is telling and each count is pooled from the two.
+    counts = spark.createDataFrame(pa.table(keys)).groupBy(*keys).agg(*(F.count("*").alias(n) for n in ("n_0", "n_1")))
+    found = kneser_ney.probabilities(kneser_ney.estimate(counts, 2), asked.astype(np.uint64), np.array([0, len(asked)]))
+
+    followers, continuations = defaultdict(Counter), Counter()
+    for before, symbol in pairwise([None, *training]):
+        continuations[symbol] += 2 * (symbol not in followers[before])
+        followers[before][symbol] += 2
+
+    def interpolated(own, symbol, lower):
+        return (max(own[symbol] - 1, 0) + len(own) * lower) / own.total() if own else lower
+
+    pairs = pairwise([None, *asked])
+    expected = [interpolated(followers[a], b, interpolated(continuations, b, 1 / 0x110000)) for a, b in pairs]
+    assert found[0] == pytest.approx(expected) and found[1] == pytest.approx(expected)
