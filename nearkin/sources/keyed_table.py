@@ -41,7 +41,7 @@ GROUP_ROWS = 64
 FEWEST_SHARD_ROWS = 1 << 13
 MOST_SHARD_ROWS = 1 << 18
 
-# With this many keys per row group of a file, hardly any group could be skipped.
+# With this many keys per row group, hardly any group between the first and the last could be skipped.
 _KEYS_TO_READ_ALL = 4
 
 _GROUPS_PER_READ = 256
@@ -151,17 +151,18 @@ def _row_groups(files: fs.FileSystem, shard: str, keys: list[int]) -> Iterator[p
 def _groups_with(footer: pq.FileMetaData, keys: list[int]) -> Iterator[int]:
     """The row groups whose range holds one of the sorted keys. Both sides are skipped through by bisection."""
     column, groups = footer.schema.names.index("key"), range(footer.num_row_groups)
-    if len(keys) >= _KEYS_TO_READ_ALL * len(groups):
-        yield from groups
-        return
 
     @cache
     def bounds(group: int) -> tuple[int, int]:
         statistics = footer.row_group(group).column(column).statistics
         return statistics.min_raw, statistics.max_raw
 
-    group = at = 0
-    while at < len(keys) and (group := bisect_left(groups, keys[at], group, key=lambda g: bounds(g)[1])) in groups:
+    group, at = bisect_left(groups, keys[0], key=lambda g: bounds(g)[1]), 0
+    end = bisect_right(groups, keys[-1], key=lambda g: bounds(g)[0])
+    if len(keys) >= _KEYS_TO_READ_ALL * (end - group):
+        yield from range(group, end)
+        return
+    while at < len(keys) and (group := bisect_left(groups, keys[at], group, end, key=lambda g: bounds(g)[1])) < end:
         low, high = bounds(group)
         if bisect_left(keys, low, at) < bisect_right(keys, high, at):
             yield group

@@ -527,12 +527,14 @@ def check_audit_index_drift(rows, site):
 
 def check_index_lookup_benchmark(rows, site):
     sizes = [-(-len(site.lists) // 10), len(site.lists)]
-    batches = [min(10, len(site.arrivals)), len(site.arrivals)]
+    batches = [min(size, len(site.arrivals)) for size in (1, 10, math.inf)]
     assert [(row.arrivals, row.index_posts) for row in rows] == [(batch, size) for batch in batches for size in sizes]
-    assert all(row.matched <= row.arrivals and row.rows_read <= row.index_rows and row.seconds > 0 for row in rows)
+    assert all(row.matched <= row.arrivals and row.seconds > 0 for row in rows)
+    # The row group on the border between two tasks may be read by both.
+    assert all(row.rows_read <= 1.05 * row.index_rows for row in rows)
     # A key costs a row group, or two where its rows straddle them; each candidate is one more key.
-    assert rows[1].rows_read <= 2 * GROUP_ROWS * 40 * rows[1].arrivals + len(site.lists)
-    assert rows[3].matched >= sum(1 in scores.values() for scores in site.arrival_scores.values())
+    assert all(row.rows_read <= 2 * GROUP_ROWS * 40 * row.arrivals + row.index_posts for row in rows)
+    assert rows[-1].matched >= sum(1 in scores.values() for scores in site.arrival_scores.values())
 
 
 def check_stream_arrival_order(rows, site):
