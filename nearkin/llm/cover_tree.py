@@ -113,7 +113,8 @@ class Search:
         right = data.points[data.centre[nodes]].astype(np.float64)
         left_norm, right_norm = np.linalg.norm(left, axis=1), np.linalg.norm(right, axis=1)
         reach = np.outer(left_norm + self.queries.radius[groups], (right_norm + data.radius[nodes]) * (1 + 1e-9))
-        return left @ right.T + reach - np.outer(left_norm, right_norm)
+        # Scores are clamped to the range of a long, so no bound may lie below that.
+        return np.maximum(left @ right.T + reach - np.outer(left_norm, right_norm), _LONG.min)
 
     def _worst_kth(self, groups: np.ndarray) -> np.ndarray:
         kth = self.scores[_points_of(self.queries, groups), -1]

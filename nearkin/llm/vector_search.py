@@ -1,8 +1,11 @@
 """Exact top-k search by inner product, with cover trees over both the queries and the data.
 
-Both sides are cut into blocks by id, so that copies of a vector spread evenly, and each block is indexed
-once. A task holds one query tree and streams a share of the data trees past it; the scores found in one
-tree prune the next.
+The data is divided into the cells of a shared top level, and each query goes to the cell whose centre scores best. A
+large cell is cut into blocks by id, so that copies of a vector spread evenly, and each block gets a tree. A task
+holds one query tree and streams data trees past it; the scores found in one tree prune the next.
+
+A block of queries first meets its own cell. That gives each query a k-th score, and further cells are shuffled to the
+block only if their covering radius leaves room for a better one.
 """
 
 from __future__ import annotations
@@ -17,15 +20,19 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from nearkin.llm.batches import nest, unnest
+from nearkin.llm.batches import nest, offsets_of
 from nearkin.llm.cover_tree import CoverTree, Search, build
-from nearkin.llm.dataflow import one_row_per_id, stored
+from nearkin.llm.dataflow import attach, one_row_per_id, stored
+from nearkin.llm.vector_cells import Cells, as_points, choose_centres, with_cells
 from nearkin.operators.skew import parallelism
 
 # A tree indexes about this many vectors, and fewer if they would have more than this many components in all.
 BLOCK_VECTORS = 1 << 13
 BLOCK_COMPONENTS = 1 << 20
 
+# The most cells. Their centres are broadcast, and their sizes collected.
+MAX_CELLS = 1 << 10
+
 _TREE = ", ".join(f"{name} array<{'double' if name == 'radius' else 'bigint'}>" for name in CoverTree._fields)
 
 
@@ -52,23 +59,20 @@ def top_inner_products(queries: DataFrame, data: DataFrame, k: int, skip_own_id:
     shapes = [side.agg(F.count("*"), F.max(F.size("vector"))).first() for side in (queries, data)]
     width = max(1, *(size or 0 for _, size in shapes))
     per_block = max(1, min(BLOCK_VECTORS, BLOCK_COMPONENTS // width))
-    query_blocks, data_blocks = (max(1, math.ceil(count / per_block)) for count, _ in shapes)
-    data_blocks = max(data_blocks, data.sparkSession.sparkContext.defaultParallelism)
-    tasks = parallelism(data.sparkSession)
-    lanes = min(data_blocks, math.ceil(4 * tasks / query_blocks))
-
-    query_trees = _trees(queries, query_blocks, width).selectExpr(
-        "block AS query_block", f"explode(sequence(0, {lanes - 1})) AS lane", "false AS is_data", *CoverTree._fields
-    )
-    data_trees = _trees(data, data_blocks, width).selectExpr(
-        f"explode(sequence(0, {query_blocks - 1}))", f"block % {lanes}", "true", *CoverTree._fields
-    )
-    dealt = query_trees.union(data_trees).repartition(tasks, "query_block", "lane")
-    found = dealt.sortWithinPartitions("query_block", "lane", "is_data").mapInArrow(
-        partial(_search_lanes, k=k, skip_own_id=skip_own_id), "query_id bigint, vec_id bigint, score bigint"
-    )
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    if not all(count for count, _ in shapes):
+        return data.sparkSession.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score bigint")
+    cells = max(math.ceil(shapes[1][0] / per_block), data.sparkSession.sparkContext.defaultParallelism)
+    centres = choose_centres(data, min(cells, MAX_CELLS), width)
+    queries, _ = _with_blocks(with_cells(queries, centres, by_distance=False), len(centres), per_block)
+    data, radii = _with_blocks(with_cells(data, centres, by_distance=True), len(centres), per_block)
+    meet = partial(_meet, queries, data, width=width, k=k, skip_own_id=skip_own_id)
+
+    own_cells = stored(queries.select("block", "cell").distinct())
+    first = stored(_ranked(meet(own_cells), k))
+    # A score that was clamped from below bounds nothing.
+    floors = first.where(f"rank = {k} AND score > {1 - (1 << 63)}L").selectExpr("query_id", "double(score) AS floor")
+    reached = Cells(centres, radii).within_reach(queries.join(floors, F.expr("vec_id = query_id"), "left"))
+    return _ranked(first.drop("rank").union(meet(stored(reached.join(own_cells, ["block", "cell"], "left_anti")))), k)
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -76,28 +80,54 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return stored(one_row_per_id(typed, "vec_id", "vector")).where(F.forall("vector", lambda x: x.isNotNull()))
 
 
-def _trees(vectors: DataFrame, blocks: int, width: int) -> DataFrame:
+def _with_blocks(vectors: DataFrame, cells: int, per_block: int) -> tuple[DataFrame, np.ndarray]:
+    """The vectors with the number of their ``block``, and the radius of each cell."""
+    summary = vectors.groupBy("cell").agg(F.count("*"), F.max("distance")).toArrow()
+    sizes, radii = (np.bincount(summary[0].to_numpy(), column.to_numpy(), cells) for column in summary.columns[1:])
+    bounds, cell = F.lit(offsets_of(np.ceil(sizes / per_block).astype(np.int64))), F.col("cell").cast("int")
+    block = bounds[cell] + F.pmod(F.xxhash64("vec_id"), bounds[cell + 1] - bounds[cell])
+    return vectors.withColumn("block", block), radii
+
+
+def _trees(vectors: DataFrame, width: int) -> DataFrame:
     """One row per block, with the arrays of its tree."""
 
     def index(block: pa.Table) -> pa.Table:
-        components, offsets = unnest(block["vector"].combine_chunks())
-        points = np.zeros((len(block), width), np.int64)
-        points[np.arange(width) < np.diff(offsets)[:, None]] = components.to_numpy()
-        tree = build(block["vec_id"].to_numpy(), points)
+        tree = build(block["vec_id"].to_numpy(), as_points(block["vector"].combine_chunks(), width))
         arrays = {name: nest(array.ravel(), np.array([0, array.size])) for name, array in tree._asdict().items()}
         return pa.table({"block": block["block"][:1], **arrays})
 
-    numbered = vectors.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int"))
-    return numbered.groupBy("block").applyInArrow(index, f"block int, {_TREE}")
+    return vectors.groupBy("block").applyInArrow(index, f"block bigint, {_TREE}")
+
+
+def _meet(queries: DataFrame, data: DataFrame, visits: DataFrame, width: int, k: int, skip_own_id: bool) -> DataFrame:
+    """The matches of each query ``block`` in the ``cell``s that it visits. Few blocks are searched in several lanes."""
+    tasks, visitors = parallelism(visits.sparkSession), visits.select("block").distinct()
+    lanes = math.ceil(4 * tasks / max(1, visitors.count()))
+    pairs = visits.toDF("query_block", "cell").join(data.select("block", "cell").distinct(), "cell")
+    pairs = stored(pairs.selectExpr("query_block", f"block % {lanes} AS lane", "block"))
+    own_trees = pairs.selectExpr("query_block", "lane", "query_block AS block").distinct()
+
+    def sent(vectors: DataFrame, wanted: DataFrame, is_data: bool) -> DataFrame:
+        trees = _trees(vectors.join(wanted.select("block").distinct(), "block", "left_semi"), width)
+        return attach(trees, wanted, "block").drop("block").withColumn("is_data", F.lit(is_data))
+
+    dealt = sent(queries, own_trees, False).unionByName(sent(data, pairs, True))
+    ordered = dealt.repartition(tasks, "query_block", "lane").sortWithinPartitions("query_block", "lane", "is_data")
+    search = partial(_search_lanes, k=k, skip_own_id=skip_own_id)
+    return ordered.mapInArrow(search, "query_id bigint, vec_id bigint, score bigint")
+
+
+def _ranked(found: DataFrame, k: int) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
 def _search_lanes(batches: Iterator[pa.RecordBatch], k: int, skip_own_id: bool) -> Iterator[pa.RecordBatch]:
-    """The rows of a lane arrive together: its query tree, unless that block is empty, and then its data trees."""
+    """The rows of a lane arrive together: its query tree, and then its data trees."""
     rows = (row for batch in batches for row in batch.to_struct_array())
     for _, lane in groupby(rows, lambda row: (row["query_block"].as_py(), row["lane"].as_py())):
-        if (first := next(lane))["is_data"].as_py():
-            continue
-        search = Search(_tree_of(first), k, skip_own_id)
+        search = Search(_tree_of(next(lane)), k, skip_own_id)
         for row in lane:
             search.meet(_tree_of(row))
         yield pa.record_batch(list(search.matches()), names=["query_id", "vec_id", "score"])

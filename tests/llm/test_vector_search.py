@@ -68,6 +68,18 @@ def test_search_equals_brute_force_across_blocks(spark, monkeypatch, kind, skip_
     assert sorted(found.collect()) == plain_top(queries, data, 7, skip_own_id)
 
 
+def test_most_pairs_of_clustered_blocks_are_never_shipped(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "BLOCK_VECTORS", 40)
+    tables, store = [], vector_search.stored
+    monkeypatch.setattr(vector_search, "stored", lambda df: tables.append(store(df)) or tables[-1])
+    data = dict(enumerate(clustered(2000, 6, 6).tolist()))
+    queries = dict(list(data.items())[::10])
+    found = top_inner_products(vectors(spark, queries.items()), vectors(spark, data.items()), 5)
+    assert sorted(found.collect()) == plain_top(queries, data, 5)
+    shipped = [row for stored in tables if "lane" in stored.columns for row in stored.collect()]
+    assert len(shipped) < len({row.query_block for row in shipped}) * (2000 / 40) / 4
+
+
 def test_odd_rows_and_empty_tables(spark):
     usable = {-1: [2**31 + 1, 3], 0: [], 1: [5], 2: [2**31 - 1, 1, 9], 3: [0, 0], 4: [2**62, 0], 5: [-(2**62)]}
     rows = [*usable.items(), (1, [5]), (2, [-4]), (6, None), (7, [1, None]), (None, [9])]
