@@ -61,17 +61,19 @@ class Shape(NamedTuple):
 class Forward:
     """One pass over a batch of windows, with what the gradient needs of it.
 
-    Each position sees only itself and earlier ones, so whatever pads the end of a window changes nothing.
+    Each position sees only itself and earlier ones, so whatever pads the end of a window changes nothing. The first
+    ``context`` positions are only looked at and predict nothing; such a pass has no gradient.
     """
 
-    def __init__(self, weights: Weights, inputs: np.ndarray) -> None:
+    def __init__(self, weights: Weights, inputs: np.ndarray, context: int = 0) -> None:
         self.weights, self.inputs = weights, inputs
         window = inputs.shape[1]
-        self.distance = np.subtract.outer(np.arange(window), np.arange(window))
+        self.distance = np.subtract.outer(np.arange(context, window), np.arange(window))
         self.embedded = weights.embedding.take(inputs, axis=0)
         self.by_column = np.ascontiguousarray(self.embedded.mT)
         self.pairing = weights.query @ weights.key.T * _LOG2_E
-        self.probes = _times(self.embedded, self.pairing)
+        asking = np.ascontiguousarray(self.embedded[:, context:])
+        self.probes = _times(asking, self.pairing)
 
         attention = self.probes @ self.by_column
         np.exp2(attention.clip(-_SCORE_LIMIT * _LOG2_E, _SCORE_LIMIT * _LOG2_E, out=attention), out=attention)
@@ -81,7 +83,7 @@ class Forward:
         self.mixed = attention @ self.embedded
         self.mixed /= self.totals
 
-        hidden = _times(self.embedded, weights.direct)
+        hidden = _times(asking, weights.direct)
         hidden += _times(self.mixed, weights.value)
         self.hidden = np.tanh(hidden, out=hidden)
         # The bias of a class is a factor of its odds, which is applied where those are summed or picked.
@@ -143,9 +145,11 @@ def descend(
 
     A step touches only the embeddings of its own inputs, so its cost does not depend on the number of symbols.
     """
-    parameters, means, squares, positions = start.copy(), np.zeros_like(start), np.zeros_like(start), 0
+    parameters, positions = start.copy(), 0
     weights, place = shape.weights(parameters), np.zeros(shape.symbols, np.intp)
-    shared_cells = np.arange(weights.embedding.size, len(parameters))
+    embedding, shared = weights.embedding, parameters[weights.embedding.size :]
+    # The running mean of each gradient and of its square.
+    moments, shared_moments = (np.zeros((len(part), 2, *part.shape[1:]), start.dtype) for part in (embedding, shared))
     for step, (inputs, targets, counted) in enumerate(batches, 1):
         is_used = np.zeros(shape.symbols, bool)
         is_used[inputs] = True
@@ -155,15 +159,22 @@ def descend(
         # The tiny offset keeps the moments of idle parameters from decaying into slow subnormal numbers.
         gradient = Forward(own, place.take(inputs)).gradient(targets, counted) + 1e-15
 
-        cells = np.append(np.add.outer(used * shape.width, np.arange(shape.width)), shared_cells)
-        means[cells] = mean = 0.9 * means.take(cells) + 0.1 * gradient
-        squares[cells] = square = 0.99 * squares.take(cells) + 0.01 * gradient * gradient
         rate = rate_after(positions) * (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
-        parameters[cells] -= rate * mean / (np.sqrt(square) + 1e-7)
+        own_gradient, shared_gradient = np.split(gradient, [own.embedding.size])
+        own_moments = moments.take(used, axis=0)
+        embedding[used] -= rate * _direction(own_gradient.reshape(own.embedding.shape), own_moments)
+        moments[used] = own_moments
+        shared -= rate * _direction(shared_gradient, shared_moments)
         positions += np.count_nonzero(counted)
     return parameters
 
 
+def _direction(gradient: np.ndarray, moments: np.ndarray) -> np.ndarray:
+    moments[:, 0] = mean = 0.9 * moments[:, 0] + 0.1 * gradient
+    moments[:, 1] = square = 0.99 * moments[:, 1] + 0.01 * gradient * gradient
+    return mean / (np.sqrt(square) + 1e-7)
+
+
 def _blocks(vectors: np.ndarray) -> np.ndarray:
     return vectors.reshape(-1, math.gcd(vectors.size // vectors.shape[-1], _BLOCK_ROWS), vectors.shape[-1])
 

@@ -23,12 +23,12 @@ _ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def stored(df: DataFrame, dictionaries: bool = True) -> DataFrame:
+def stored(df: DataFrame, dictionaries: bool = True, by: str | None = None) -> DataFrame:
     """Compute ``df`` once into a compressed table in the shared folder, where it outlives any executor.
 
-    A table of hashes is written much faster without ``dictionaries``.
+    A table of hashes is written much faster without ``dictionaries``. Each value of ``by`` gets files of its own.
     """
-    return _write(df, scratch_folder(df.sparkSession, "corpus"), dictionaries)
+    return _write(df, scratch_folder(df.sparkSession, "corpus"), dictionaries, by)
 
 
 def stored_result(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
@@ -96,12 +96,12 @@ def most_frequent(words: DataFrame, limit: int) -> DataFrame:
     return short
 
 
-def _write(df: DataFrame, path: str, dictionaries: bool) -> DataFrame:
+def _write(df: DataFrame, path: str, dictionaries: bool, by: str | None = None) -> DataFrame:
     """The shuffle files that led to the table can be as large as a corpus, so they are released at once."""
     spark, options = df.sparkSession, {"parquet.block.size": 1 << 23, "parquet.enable.dictionary": dictionaries}
     was_unset = _set_default(spark, _SHUFFLE_CLEANUP, "true")
     try:
-        df.write.options(**options).parquet(path, compression="zstd")
+        df.write.options(**options).parquet(path, partitionBy=by, compression="zstd")
     finally:
         if was_unset:
             spark.conf.unset(_SHUFFLE_CLEANUP)

@@ -25,13 +25,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nearkin.llm.attention import Forward, Shape, descend
-from nearkin.llm.batches import LARGE_BATCH_BYTES, nest, offsets_of, pack, ranges, run_sums, small_batches, spaced_words
+from nearkin.llm.batches import (
+    LARGE_BATCH_BYTES,
+    nest,
+    offsets_of,
+    pack,
+    ranges,
+    run_sums,
+    small_batches,
+    spaced_words,
+    unpack,
+)
 from nearkin.llm.dataflow import document_texts, ship, stored
 from nearkin.llm.subword_pairs import ID_TYPE, PairModel, count_pairs, symbol_stream
 from nearkin.llm.subwords import ByteLevelEncoder, load_tokenizer
 
 WINDOWS_PER_BATCH = 128
 
+# Texts are stored in this many lots by their id. A phase trains on one lot, or on several if the corpus is small.
+LOTS = 8
+
 # A shard has about this many tokens, and more only where a phase would have too many shards to average.
 SHARD_TOKENS = 1 << 21
 MAX_SHARDS = 1 << 14
@@ -44,7 +57,7 @@ _SCORED_BYTES = 1 << 18
 
 
 class Corpus(NamedTuple):
-    """Stored ``(doc_id, ids)`` rows, and the number of ids that their tokenizer has."""
+    """Stored ``(doc_id, ids, lot)`` rows, and the number of ids that their tokenizer has."""
 
     rows: DataFrame
     id_count: int
@@ -66,23 +79,24 @@ def subword_corpus(docs: DataFrame, tokenizer_file: str) -> Corpus:
     if tokenizer.get_vocab_size() >= 1 << 16:
         raise ValueError("the model takes tokenizers of up to 65,535 ids")
     encode = partial(_encode, encoder=ship(docs.sparkSession, ByteLevelEncoder(tokenizer)))
-    rows = stored(document_texts(docs).mapInArrow(encode, "doc_id bigint, ids binary"))
+    rows = document_texts(docs).mapInArrow(encode, "doc_id bigint, ids binary")
+    rows = stored(rows.withColumn("lot", F.pmod(F.xxhash64("doc_id"), F.lit(LOTS))), dictionaries=False, by="lot")
     return Corpus(rows, tokenizer.get_vocab_size())
 
 
 def train(
-    corpus: Corpus, classes: int = 32, width: int = 16, window: int = 32, phases: int = 8, learning_rate: float = 0.02
+    corpus: Corpus, classes: int = 32, width: int = 16, window: int = 32, learning_rate: float = 0.02
 ) -> LanguageModel:
     """Learn from every token of the corpus once, with an embedding for every id of its tokenizer.
 
-    A small corpus takes fewer phases. An empty one gives a valid model that knows nothing.
+    An empty corpus gives a valid model that knows nothing.
     """
     spark, shape = corpus.rows.sparkSession, Shape(corpus.id_count + 1, classes, width, window)
     counted, parameters = count_pairs(corpus.rows, shape.symbols, classes), shape.initial()
-    phases = min(phases, math.ceil(counted.tokens / SHARD_TOKENS))
-    for number in range(phases):
+    phases = min(LOTS, 1 << (counted.tokens // SHARD_TOKENS).bit_length())
+    for number in range(phases if counted.tokens else 0):
         shards = min(MAX_SHARDS, math.ceil(counted.tokens / phases / SHARD_TOKENS))
-        own = corpus.rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(phases)) == number)
+        own = corpus.rows.where(F.col("lot") % phases == number)
         dealt = own.repartitionById(shards, F.pmod(F.hash("doc_id"), F.lit(shards)))
         start = ship(spark, (shape, parameters, counted.class_of_symbol))
         rates = [learning_rate * (1 - (number + end) / phases) for end in (0, 0.95)]
@@ -126,8 +140,10 @@ def _encode(batches: Iterator[pa.RecordBatch], encoder: Broadcast) -> Iterator[p
     for batch in small_batches(batches, "text", LARGE_BATCH_BYTES):
         words = spaced_words(pc.ascii_lower(batch["text"]))
         after_space = pc.binary_replace_slice(words.vocabulary, 0, 0, " ")
-        ids, offsets = encoder.value.encode(words._replace(vocabulary=after_space))
-        yield pa.record_batch({"doc_id": batch["doc_id"], "ids": pack(ids.astype(ID_TYPE), offsets)})
+        # As texts of their own, the words are cut from their punctuation, and far fewer of them are new.
+        word_ids, bounds = encoder.value.encode_texts(after_space)
+        ids, offsets = unpack(pack(word_ids.astype(ID_TYPE), bounds).take(words.codes), ID_TYPE)
+        yield pa.record_batch({"doc_id": batch["doc_id"], "ids": pack(ids, offsets[words.offsets])})
 
 
 def _rows(parameters: np.ndarray, width: int) -> np.ndarray:
@@ -169,10 +185,14 @@ def _score_task(batches: Iterator[pa.RecordBatch], model: Broadcast, overlap: in
     for batch in small_batches(batches, "ids", _SCORED_BYTES):
         stream, positions = symbol_stream(batch["ids"], shape.symbols)
         spans, span_offsets = windows(positions, shape.window, overlap)
-        sums = [
-            (Forward(weights, inputs).log_probabilities(pair_model.class_of_symbol.take(targets)) * counted).sum(axis=1)
-            for inputs, targets, counted in _window_batches(stream, spans, shape.window)
-        ]
-        total = run_sums(np.concatenate(sums), span_offsets) + run_sums(shares_of(stream), positions)
+        sums, contexts = np.zeros(len(spans)), spans[:, 1] - spans[:, 0]
+        for context in np.unique(contexts):
+            found = []
+            for inputs, targets, counted in _window_batches(stream, spans[contexts == context], shape.window):
+                classes = pair_model.class_of_symbol.take(targets[:, context:])
+                logs = Forward(weights, inputs, context).log_probabilities(classes)
+                found.append((logs * counted[:, context:]).sum(axis=1))
+            sums[contexts == context] = np.concatenate(found)
+        total = run_sums(sums, span_offsets) + run_sums(shares_of(stream), positions)
         columns = [batch["doc_id"], np.diff(positions), total / math.log(10)]
         yield pa.record_batch(columns, names=["doc_id", "n_subwords", "score"])

@@ -130,9 +130,10 @@ def test_every_id_has_an_embedding_and_all_next_symbols_sum_to_one(model, tokeni
 
 def test_the_model_does_not_depend_on_how_the_corpus_is_partitioned(spark, documents, tokenizer_file, monkeypatch):
     monkeypatch.setattr(language_model, "SHARD_TOKENS", 8000)
+    monkeypatch.setattr(language_model, "LOTS", 2)
     corpus = subword_corpus(documents([phrases(i) for i in range(250)]), tokenizer_file)
     layouts = corpus.rows.coalesce(1), corpus.rows.repartition(16)
-    one, many = concurrently(spark, *(partial(train, corpus._replace(rows=rows), phases=2) for rows in layouts))
+    one, many = concurrently(spark, *(partial(train, corpus._replace(rows=rows)) for rows in layouts))
     assert (one.parameters == many.parameters).all() and (one.parameters != one.shape.initial()).any()
     assert all(map(np.array_equal, one.counted, many.counted))
 
