@@ -59,10 +59,10 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
         hashed.unpersist(blocking=True)
     entries = _prefix_entries(lines.where("NOT is_copy"), level)
     crowded = hot_keys(entries, ["token"], STRIPE_LINES)
-    suspects = stored(_suspects(entries, crowded, level), dictionaries=False)
-    words = _word_sets(docs, suspects)
-    settled = _first_matches(_striped(suspects, crowded), words, level)
-    others = _all_matches(stored(attach(suspects, settled, _LINE, "left_anti")), suspects, words, level)
+    suspects = _screened(entries, crowded, _plausible(level) & F.expr("a.doc_id != b.doc_id OR a.line_no != b.line_no"))
+    asking, words = _screened(suspects, crowded, _plausible(level) & _is_earlier()), _word_sets(docs, suspects)
+    settled = _first_matches(_striped(asking, crowded), _striped(suspects, crowded), words, level)
+    others = _all_matches(stored(attach(asking, settled, _LINE, "left_anti")), suspects, words, level)
     return lines.where("is_copy").select(*_LINE).union(settled).union(others)
 
 
@@ -187,36 +187,37 @@ def _prefix_entries(lines: DataFrame, level: Fraction) -> DataFrame:
     """One row per line and ``token``, which stands for the rarest word that it shares with a match, or the rarest two.
 
     ``longest_match`` is the most words of such a match: at the first position the length filter, and further on the
-    positional one.
+    positional one. A token also holds the length class of the longer line, which is the line's own or the next.
     """
-    spared = lines.withColumn("spare", F.expr(_spare_words(level)))
+    class_bits = max(1, math.ceil(-math.log2(level)))
+    own_class = f"int((length(bin(size)) - 1) div {class_bits}) AS class"
+    spared = lines.selectExpr("*", f"{_spare_words(level)} AS spare", own_class)
     firsts = spared.selectExpr("*", "posexplode_outer(prefix) AS (at, first)").where("at <= spare")
     is_common = f"first >= {int(2 * math.log2(COMMON_WORD_LINES)) << _LEVEL_SHIFT}L AND size <= {SHORT_LINE_WORDS}"
     later = firsts.selectExpr("*", f"posexplode_outer(if({is_common}, prefix, NULL)) AS (paired_at, second)")
     # A common word also stands alone where one shared word may do, or where the match may be a long line.
     alone = f"size - spare = 1 OR size > {int(SHORT_LINE_WORDS * level)}"
     reach = "if(paired_at > at, size - paired_at + 1, size - at)"
-    return later.where(f"paired_at IS NULL OR paired_at > at OR paired_at = at AND ({alone})").selectExpr(
+    longest = f"coalesce({reach} * {level.numerator + level.denominator}L div {level.numerator} - size, 0L)"
+    keyed = later.where(f"paired_at IS NULL OR paired_at > at OR paired_at = at AND ({alone})")
+    steps = f"if(shiftright(longest_match, {class_bits} * (class + 1)) > 0, array(0L, 1L), array(0L))"
+    classed = keyed.selectExpr("*", f"{longest} AS longest_match").selectExpr("*", f"explode_outer({steps}) AS step")
+    return classed.selectExpr(
         # Joins move their key to the front. If it is there already, both sides of the self-join share one shuffle.
-        "coalesce(if(paired_at > at, xxhash64(first, second), first), 0L) AS token",
-        *_LINE,
-        "size",
-        *_BITMAP,
-        f"{reach} * {level.numerator + level.denominator}L div {level.numerator} - size AS longest_match",
+        "coalesce(if(paired_at > at, xxhash64(first, second), first) ^ ((class + step) << 50), 0L) AS token",
+        # Columns that cannot be null are read without a test in the join's inner loop.
+        *(f"coalesce({name}, 0) AS {name}" for name in (*_LINE, "size", *_BITMAP)),
+        "longest_match",
     )
 
 
-def _suspects(entries: DataFrame, crowded: DataFrame | None, level: Fraction) -> DataFrame:
-    """The prefix entries that may lead to a match, earlier or later. Those of crowded tokens are not tested."""
-    if crowded is None:
-        return _with_plausible_partner(entries, level)
-    sparse, dense = (entries.join(crowded, "token", how) for how in ("left_anti", "left_semi"))
-    return _with_plausible_partner(sparse, level).unionByName(dense)
-
-
-def _with_plausible_partner(entries: DataFrame, level: Fraction) -> DataFrame:
-    is_other = F.expr("a.doc_id != b.doc_id OR a.line_no != b.line_no")
-    return entries.alias("a").join(entries.alias("b").hint("merge"), _plausible(level) & is_other, "left_semi")
+def _screened(entries: DataFrame, crowded: DataFrame | None, is_partner: Column) -> DataFrame:
+    """Store the entries ``a`` that have a partner ``b``. Those of crowded tokens pass without a test."""
+    sparse = entries if crowded is None else entries.join(crowded, "token", "left_anti")
+    passed = sparse.alias("a").join(sparse.alias("b").hint("merge"), is_partner, "left_semi")
+    if crowded is not None:
+        passed = passed.unionByName(entries.join(crowded, "token", "left_semi"))
+    return stored(passed, dictionaries=False)
 
 
 def _striped(entries: DataFrame, crowded: DataFrame | None) -> DataFrame:
@@ -228,11 +229,11 @@ def _striped(entries: DataFrame, crowded: DataFrame | None) -> DataFrame:
     return marked.withColumn("token", F.col("token").bitwiseXOR(F.shiftleft(stripe, 40))).drop("stripes")
 
 
-def _first_matches(suspects: DataFrame, words: DataFrame, level: Fraction) -> DataFrame:
-    """The lines that match an earlier holder of their rarest suspect token. The search stops at the first one."""
+def _first_matches(asking: DataFrame, suspects: DataFrame, words: DataFrame, level: Fraction) -> DataFrame:
+    """The lines that match an earlier holder of their rarest asking token. The search stops at the first one."""
     rarest = F.row_number().over(Window.partitionBy(*_LINE).orderBy(F.desc("longest_match"), "token"))
-    asking = stored(suspects.withColumn("rank", rarest).where("rank = 1").drop("rank"), dictionaries=False)
-    partners = suspects.join(asking.select("token"), "token", "left_semi")
+    asking = stored(asking.withColumn("rank", rarest).where("rank = 1").drop("rank"), dictionaries=False)
+    partners = suspects.alias("b").join(asking.alias("a").hint("merge"), _plausible(level) & _is_earlier(), "left_semi")
     asking, partners = asking.join(words, _LINE).alias("a"), partners.join(words, _LINE).alias("b")
     is_match = _plausible(level) & _is_earlier() & _matches(level)
     return stored(asking.join(partners.hint("merge"), is_match, "left_semi").select(*_LINE))
@@ -242,11 +243,12 @@ def _all_matches(asking: DataFrame, suspects: DataFrame, words: DataFrame, level
     """The asking lines that match an earlier holder of any of their tokens."""
     sides = {"a": asking, "b": stored(suspects.join(asking.select("token"), "token", "left_semi"), dictionaries=False)}
     pairs = pairs_across(*(rows.select("token", F.struct("*").alias(name)) for name, rows in sides.items()), ["token"])
-    ends = (f"struct({name}.doc_id, {name}.line_no) AS line_{name}" for name in sides)
-    pairs = stored(pairs.where(_plausible(level) & _is_earlier()).selectExpr(*ends).distinct())
+    ends = (f"{name}.{column} AS {column}_{name}" for name in sides for column in _LINE)
+    pairs = stored(pairs.where(_plausible(level) & _is_earlier()).selectExpr(*ends).distinct(), dictionaries=False)
     for name in sides:
-        pairs = pairs.join(words.select(F.struct(*_LINE), F.struct("words")).toDF(f"line_{name}", name), f"line_{name}")
-    return pairs.where(_matches(level)).select("line_a.*").distinct()
+        side = words.select(*(F.col(column).alias(f"{column}_{name}") for column in _LINE), F.struct("*").alias(name))
+        pairs = pairs.join(side, side.columns[:-1])
+    return pairs.where(_matches(level)).select(*(f"a.{column}" for column in _LINE)).distinct()
 
 
 def _plausible(level: Fraction) -> Column:
@@ -274,17 +276,18 @@ def _is_earlier() -> Column:
 
 def _matches(level: Fraction) -> Column:
     """Whether the ``words`` of ``a`` and ``b`` are similar enough, in whole numbers."""
-    overlap, total = "size(array_intersect(a.words, b.words))", "(size(a.words) + size(b.words))"
+    overlap, total = "size(array_intersect(split(a.words, ' '), split(b.words, ' ')))", "(a.n_words + b.n_words)"
     return F.expr(f"{level.numerator + level.denominator}L * {overlap} >= {level.numerator}L * {total}")
 
 
 def _word_sets(docs: DataFrame, lines: DataFrame) -> DataFrame:
-    """``(doc_id, line_no, words)`` of the given lines, fetched from their documents."""
+    """``(doc_id, line_no, words, n_words)`` of the given lines. The distinct words travel best as one string."""
     numbers = lines.select(*_LINE).distinct().groupBy("doc_id").agg(F.collect_list("line_no").alias("wanted"))
     wanted = attach(docs, stored(numbers), "doc_id")
     # Behind a generator, a text is split once and not for each of its wanted lines.
     split = wanted.select("doc_id", "wanted", F.explode_outer(F.array(_lines())).alias("lines"))
     picked = F.transform("wanted", lambda n: F.struct(n.alias("line_no"), F.col("lines")[n].alias("line")))
-    words = F.array_except(_split("line"), F.array(F.lit(""))).alias("words")
+    words = F.explode_outer(F.array(F.array_except(_split("line"), F.array(F.lit(""))))).alias("words")
     sets = split.select("doc_id", F.inline_outer(picked)).select(*_LINE, words)
+    sets = sets.select(*_LINE, F.concat_ws(" ", "words").alias("words"), F.size("words").alias("n_words"))
     return stored(sets, dictionaries=False).hint("merge")

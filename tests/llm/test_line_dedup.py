@@ -28,7 +28,8 @@ def tables(monkeypatch):
 
     def record(df, **options):
         table = dataflow.stored(df, **options)
-        seen.append((df._jdf.queryExecution().sparkPlan().toString(), table.count() if "line_b" in df.columns else 0))
+        pairs = table.count() if "line_no_b" in df.columns else 0
+        seen.append((df._jdf.queryExecution().sparkPlan().toString(), pairs))
         return table
 
     monkeypatch.setattr(line_dedup, "RARITY_BUCKETS", 1 << 12)
@@ -72,15 +73,15 @@ def test_a_flood_of_near_copies_is_not_paired_in_full(documents, tables):
 
 
 def test_dissimilar_lines_over_a_small_vocabulary_seldom_meet(documents, monkeypatch, tables):
-    rng, screen, met = random.Random(4), line_dedup._with_plausible_partner, []
+    rng, screen, met = random.Random(4), line_dedup._screened, []
     texts = [" ".join(map(word, rng.sample(range(400), 12))) for _ in range(5000)]
 
-    def count_pairs(entries, level):
+    def count_pairs(entries, *rest):
         met.append(entries.groupBy("token").count().selectExpr("sum(count * (count - 1) div 2)").first()[0])
-        return screen(entries, level)
+        return screen(entries, *rest)
 
     monkeypatch.setattr(line_dedup, "COMMON_WORD_LINES", 64)
-    monkeypatch.setattr(line_dedup, "_with_plausible_partner", count_pairs)
+    monkeypatch.setattr(line_dedup, "_screened", count_pairs)
     assert line_dedup.repeated_lines(documents(texts)).isEmpty()
     # On single words, the three prefix words of each line would give at least this many pairs.
     assert met[0] < 400 * (3 * len(texts) / 400) ** 2 / 2 / 5
