@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nearkin.llm import bpe, decontamination, line_dedup, simhash, toxicity
+from nearkin.llm.batches import release_memory
 from nearkin.llm.subwords import WORD_TOKENIZER, tokenizer_path
 from nearkin.llm.tables import read_corpus_table
 from nearkin.scratch import scratch_folder, scratch_scope
@@ -21,8 +22,11 @@ from nearkin.sources.folders import Folder
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep what the toxicity models accept. They learn from the folder's labelled documents."""
-    model = toxicity.fit(read_corpus_table(spark, sf_dir, "documents"), read_corpus_table(spark, sf_dir, "labels"))
-    return toxicity.drop_toxic(docs, model)
+    labelled = (read_corpus_table(spark, sf_dir, name) for name in ("documents", "labels"))
+    accepted = toxicity.drop_toxic(docs, toxicity.fit(*labelled))
+    # The models live on in their broadcast, and the later stages need the memory that fitting them took.
+    release_memory()
+    return accepted
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
