@@ -4,7 +4,7 @@ The data is divided into the cells of a shared top level, and each query goes to
 large cell is cut into blocks by id, so that copies of a vector spread evenly, and each block gets a tree. A task
 holds one query tree and streams data trees past it; the scores found in one tree prune the next.
 
-A block of queries first meets its own cell. That gives each query a k-th score, and further cells are shuffled to the
+A block of queries first meets its own cells. That gives each query a k-th score, and further cells are shuffled to the
 block only if their covering radius leaves room for a better one.
 """
 
@@ -63,8 +63,11 @@ def top_inner_products(queries: DataFrame, data: DataFrame, k: int, skip_own_id:
         return data.sparkSession.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score bigint")
     cells = max(math.ceil(shapes[1][0] / per_block), data.sparkSession.sparkContext.defaultParallelism)
     centres = choose_centres(data, min(cells, MAX_CELLS), width)
-    queries, _ = _with_blocks(with_cells(queries, centres, by_distance=False), len(centres), per_block)
-    data, radii = _with_blocks(with_cells(data, centres, by_distance=True), len(centres), per_block)
+    queries, data = with_cells(queries, centres, by_distance=False), with_cells(data, centres, by_distance=True)
+    (query_counts, _), (data_counts, radii) = (_counts_and_radii(side, len(centres)) for side in (queries, data))
+    # A block of data lies in one cell. The queries of small cells share a block, which is then sent the data once.
+    queries = queries.withColumn("block", F.floor(_place_in_cell(query_counts) / per_block))
+    data = data.withColumn("block", _place_in_cell(np.ceil(data_counts / per_block)))
     meet = partial(_meet, queries, data, width=width, k=k, skip_own_id=skip_own_id)
 
     own_cells = stored(queries.select("block", "cell").distinct())
@@ -80,13 +83,15 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return stored(one_row_per_id(typed, "vec_id", "vector")).where(F.forall("vector", lambda x: x.isNotNull()))
 
 
-def _with_blocks(vectors: DataFrame, cells: int, per_block: int) -> tuple[DataFrame, np.ndarray]:
-    """The vectors with the number of their ``block``, and the radius of each cell."""
+def _counts_and_radii(vectors: DataFrame, cells: int) -> list[np.ndarray]:
     summary = vectors.groupBy("cell").agg(F.count("*"), F.max("distance")).toArrow()
-    sizes, radii = (np.bincount(summary[0].to_numpy(), column.to_numpy(), cells) for column in summary.columns[1:])
-    bounds, cell = F.lit(offsets_of(np.ceil(sizes / per_block).astype(np.int64))), F.col("cell").cast("int")
-    block = bounds[cell] + F.pmod(F.xxhash64("vec_id"), bounds[cell + 1] - bounds[cell])
-    return vectors.withColumn("block", block), radii
+    return [np.bincount(summary[0].to_numpy(), column.to_numpy(), cells) for column in summary.columns[1:]]
+
+
+def _place_in_cell(places: np.ndarray) -> Column:
+    """One of a row's cell's places, chosen by its id. The places of all cells are numbered through."""
+    bounds, cell = F.lit(offsets_of(places.astype(np.int64))), F.col("cell").cast("int")
+    return bounds[cell] + F.pmod(F.xxhash64("vec_id"), bounds[cell + 1] - bounds[cell])
 
 
 def _trees(vectors: DataFrame, width: int) -> DataFrame:

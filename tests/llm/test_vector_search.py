@@ -73,7 +73,7 @@ def test_most_pairs_of_clustered_blocks_are_never_shipped(spark, monkeypatch):
     tables, store = [], vector_search.stored
     monkeypatch.setattr(vector_search, "stored", lambda df: tables.append(store(df)) or tables[-1])
     data = dict(enumerate(clustered(2000, 6, 6).tolist()))
-    queries = dict(list(data.items())[::10])
+    queries = dict(list(data.items())[::3])
     found = top_inner_products(vectors(spark, queries.items()), vectors(spark, data.items()), 5)
     assert sorted(found.collect()) == plain_top(queries, data, 5)
     shipped = [row for stored in tables if "lane" in stored.columns for row in stored.collect()]
