@@ -4,8 +4,36 @@ import gc
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
+from nearkin import metering
+from nearkin.operators import crowds, threads
+from nearkin.scratch import materialize
 from nearkin.sources import keyed_table
+from tests.brute_force import assert_rows
+
+
+@pytest.fixture
+def broadcasts(monkeypatch):
+    """The column names of every broadcast behind the tables that a test materializes."""
+    found, write = [], metering.write_parquet
+
+    def record(df, folder):
+        rows = df.toArrow()
+        nodes = [df._jdf.queryExecution().executedPlan()]
+        while nodes:
+            node = nodes.pop()
+            if node.nodeName() == "AdaptiveSparkPlan":
+                nodes.append(node.executedPlan())
+            elif node.nodeName().endswith("QueryStage"):
+                nodes.append(node.plan())
+            elif node.nodeName() == "BroadcastExchange":
+                found.append(set(node.schema().fieldNames()))
+            nodes += [node.children().apply(i) for i in range(node.children().size())]
+        write(df.sparkSession.createDataFrame(rows, df.schema), folder)
+
+    monkeypatch.setattr(metering, "write_parquet", record)
+    return found
 
 
 def one_shard(folder, rows):
@@ -31,3 +59,18 @@ def test_a_lookup_frees_its_footers_without_the_garbage_collector(tmp_path):
     finally:
         gc.enable()
     assert found.drop_columns("span") == rows
+
+
+def test_the_entries_of_a_crowd_are_not_broadcast(spark, broadcasts):
+    sets = materialize(spark.range(0, 20, 1, 1).selectExpr("id AS rep", "array(-1L, id) AS tail"))
+    entries = sets.selectExpr("explode(array_append(sequence(rep * 500 + 1, rep * 500 + 500), 0L)) AS key", "tail")
+    assert_rows(materialize(crowds._forks(entries)).drop("node"), [(0, [-1], 20)])
+    assert not any("tail" in columns for columns in broadcasts)
+
+
+def test_what_commenters_have_seen_is_not_broadcast(spark, posts, broadcasts, monkeypatch):
+    monkeypatch.setattr(threads, "SPARE_NEIGHBOURS", 0)
+    titles = posts({0: "a b c d", 1: "a b c d e", 2: "a b c d e f"})
+    comments = spark.range(3).selectExpr("id div 2 AS author_id", "id % 2 AS link_id")
+    assert_rows(materialize(threads.recommend_unseen(comments, titles, 0.6, 1)), [(0, 2, 1, 5 / 6), (1, 1, 1, 0.8)])
+    assert not any("author_id" in columns and {"rep", "rep_a", "rep_b"} & columns for columns in broadcasts)
