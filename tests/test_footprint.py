@@ -1,6 +1,7 @@
 """What searches hold in memory, broadcast and shuffle. All posts and comments are made up."""
 
 import gc
+import random
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -8,8 +9,10 @@ import pytest
 
 from nearkin import metering
 from nearkin.operators import crowds, threads
+from nearkin.operators.lsh import MinHasher
 from nearkin.scratch import materialize
 from nearkin.sources import keyed_table
+from nearkin.sources.search_index import SearchIndex
 from tests.brute_force import assert_rows
 
 
@@ -36,6 +39,10 @@ def broadcasts(monkeypatch):
     return found
 
 
+def lone_posts(spark, count):
+    return spark.range(count).selectExpr("id", "array('a' || id, 'b' || id) AS tokens")
+
+
 def one_shard(folder, rows):
     """What the readers of a keyed table are told about one that has these sorted rows."""
     (folder / "shard=0").mkdir()
@@ -74,3 +81,29 @@ def test_what_commenters_have_seen_is_not_broadcast(spark, posts, broadcasts, mo
     comments = spark.range(3).selectExpr("id div 2 AS author_id", "id % 2 AS link_id")
     assert_rows(materialize(threads.recommend_unseen(comments, titles, 0.6, 1)), [(0, 2, 1, 5 / 6), (1, 1, 1, 0.8)])
     assert not any("author_id" in columns and {"rep", "rep_a", "rep_b"} & columns for columns in broadcasts)
+
+
+@pytest.mark.parametrize("keys_per_read", [1, 7, 1000])
+def test_meetings_give_each_pair_of_a_join_once_wherever_the_entries_are_cut(tmp_path, monkeypatch, keys_per_read):
+    def pairs(left, right):
+        return sorted((key, a, str(b)) for key, a in left for other, b in right if key == other and a != b)
+
+    def as_table(rows):
+        return pa.table(list(zip(*rows, strict=True)), names=["key", "member"])
+
+    monkeypatch.setattr(keyed_table, "KEYS_PER_READ", keys_per_read)
+    rng, alone = random.Random(0), [(key, 9) for key in range(100, 200)]
+    asked, held = (sorted({(rng.randrange(60), rng.randrange(4)) for _ in range(90)}) + alone for _ in range(2))
+    asked, held = [(-1, 0), *asked], [(-1, None), *held]
+    batches = keyed_table._read_meetings(as_table(asked).to_batches(1), **one_shard(tmp_path, as_table(held)))
+    found = [tuple(row.values()) for row in pa.Table.from_batches(batches).to_pylist()]
+    assert pairs(*([row[:2] for row in found if row[2] == span] for span in (None, 0))) == pairs(asked, held)
+    assert sum(row[0] >= 100 for row in found) <= 2 * (1 + len(alone) // keys_per_read)
+
+
+def test_searching_an_index_for_its_own_posts_shuffles_each_key_once(spark, tmp_path):
+    index = SearchIndex.build(lone_posts(spark, 1000), tmp_path, MinHasher.of())
+    with metering.measure() as usage:
+        matches = materialize(index.best_matches(lone_posts(spark, 1000)))
+    assert_rows(matches, [(key, key, 1.0) for key in range(1000)])
+    assert usage.shuffle_rows < 1.5 * 1000 * index.hasher.setting.bands
