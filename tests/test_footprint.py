@@ -7,8 +7,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from nearkin import metering
-from nearkin.operators import crowds, threads
+from nearkin import LshSetting, metering
+from nearkin.operators import collisions, crowds, matching, threads
 from nearkin.operators.lsh import MinHasher
 from nearkin.scratch import materialize
 from nearkin.sources import keyed_table
@@ -43,6 +43,11 @@ def lone_posts(spark, count):
     return spark.range(count).selectExpr("id", "array('a' || id, 'b' || id) AS tokens")
 
 
+def form_letters(spark, first, count):
+    tokens = "split('dear reader you have won the grand prize of this fine year no' || id, ' ') AS tokens"
+    return spark.range(first, first + count).selectExpr("id", tokens)
+
+
 def one_shard(folder, rows):
     """What the readers of a keyed table are told about one that has these sorted rows."""
     (folder / "shard=0").mkdir()
@@ -107,3 +112,12 @@ def test_searching_an_index_for_its_own_posts_shuffles_each_key_once(spark, tmp_
         matches = materialize(index.best_matches(lone_posts(spark, 1000)))
     assert_rows(matches, [(key, key, 1.0) for key in range(1000)])
     assert usage.shuffle_rows < 1.5 * 1000 * index.hasher.setting.bands
+
+
+def test_a_flood_does_not_make_a_widening_search_shuffle_the_lone_keys(spark, monkeypatch):
+    monkeypatch.setattr(collisions, "RANGE_ENTRIES", 100_000)
+    setting, texts = LshSetting(900, 6), lone_posts(spark, 4000).union(form_letters(spark, -300, 300))
+    with metering.measure() as usage:
+        matches = materialize(matching.widening_matches(texts, [setting]))
+    assert_rows(matches.dropna(), [(key, 1, -300 + (key == -300), 12 / 14) for key in range(-300, 0)])
+    assert matches.count() == 4300 and usage.shuffle_rows < 4000 * setting.bands
