@@ -8,8 +8,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from nearkin import LshSetting, metering
-from nearkin.operators import collisions, crowds, matching, threads
-from nearkin.operators.lsh import MinHasher
+from nearkin.operators import buckets, collisions, crowds, matching, threads
+from nearkin.operators.lsh import MinHasher, band_keys, signatures
+from nearkin.operators.skew import restrict
 from nearkin.scratch import materialize
 from nearkin.sources import keyed_table
 from nearkin.sources.search_index import SearchIndex
@@ -121,3 +122,18 @@ def test_a_flood_does_not_make_a_widening_search_shuffle_the_lone_keys(spark, mo
         matches = materialize(matching.widening_matches(texts, [setting]))
     assert_rows(matches.dropna(), [(key, 1, -300 + (key == -300), 12 / 14) for key in range(-300, 0)])
     assert matches.count() == 4300 and usage.shuffle_rows < 4000 * setting.bands
+
+
+def test_posts_that_are_hit_in_few_bands_of_a_published_table_form_no_crowd(spark, monkeypatch):
+    def texts(words):
+        return spark.range(400).selectExpr("id", f"transform(sequence(1, {words}), n -> id || ':' || n) AS tokens")
+
+    hasher = MinHasher.of(LshSetting(120, 4))
+    entries = materialize(band_keys(signatures(texts(5), hasher), hasher.setting).drop("band_values"))
+    published = buckets.with_bucket_sizes(entries).withColumnRenamed("id", "post_index")
+    monkeypatch.setattr(crowds.Crowds, "of", lambda _: pytest.fail("unrelated posts were taken for a flood"))
+    arrivals = texts(6).selectExpr("*", "-1L AS post_index")
+    found = matching.table_matches(
+        arrivals, lambda keys: materialize(restrict(published, keys)), lambda ids: restrict(texts(5), ids), hasher
+    )
+    assert_rows(found.select("id", "match_id", "sim"), [(key, key, 5 / 6) for key in range(400)])
