@@ -137,3 +137,10 @@ def test_posts_that_are_hit_in_few_bands_of_a_published_table_form_no_crowd(spar
         arrivals, lambda keys: materialize(restrict(published, keys)), lambda ids: restrict(texts(5), ids), hasher
     )
     assert_rows(found.select("id", "match_id", "sim"), [(key, key, 5 / 6) for key in range(400)])
+
+
+def test_crowded_keys_are_found_without_counting_the_lone_ones(spark):
+    keys = spark.range(50_000).selectExpr("if(id < 500, 0L, id) AS key", "id AS rep")
+    with metering.measure() as usage:
+        crowded = crowds.crowded_keys(keys)
+    assert [row.key for row in crowded.collect()] == [0] and usage.shuffle_rows < 50_000 / 2
