@@ -37,7 +37,7 @@ from nearkin.llm.batches import (
     unpack,
 )
 from nearkin.llm.dataflow import document_texts, ship, stored
-from nearkin.llm.subword_pairs import ID_TYPE, PairModel, count_pairs, symbol_stream
+from nearkin.llm.subword_pairs import ID_TYPE, PairModel, count_pairs, rest_gains, symbol_stream
 from nearkin.llm.subwords import ByteLevelEncoder, load_tokenizer
 
 WINDOWS_PER_BATCH = 128
@@ -120,8 +120,13 @@ def score(corpus: Corpus, model: LanguageModel, overlap: int = 8) -> DataFrame:
     """
     if not 0 <= overlap < model.shape.window:
         raise ValueError("the overlap must be shorter than a window")
-    apply = partial(_score_task, model=ship(corpus.rows.sparkSession, model), overlap=overlap)
-    return corpus.rows.mapInArrow(apply, "doc_id bigint, n_subwords bigint, score double")
+    held = model._replace(counted=model.counted._replace(rest=None))
+    apply = partial(_score_task, model=ship(corpus.rows.sparkSession, held), overlap=overlap)
+    scores = corpus.rows.mapInArrow(apply, "doc_id bigint, n_subwords bigint, score double")
+    if model.counted.rest is None:
+        return scores
+    scores = scores.join(rest_gains(corpus.rows, model.counted).hint("merge"), "doc_id", "left")
+    return scores.selectExpr("doc_id", "n_subwords", "score + coalesce(gain, 0) / ln(10) AS score")
 
 
 def windows(offsets: np.ndarray, length: int, overlap: int) -> tuple[np.ndarray, np.ndarray]:

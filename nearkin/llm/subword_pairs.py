@@ -1,8 +1,8 @@
 """Classes of subwords, and how the probability of a class is divided among them after a given subword.
 
 A *symbol* is a subword id, or the end of a text, which comes after the last id. Every pair of adjacent symbols in the
-corpus is counted. So that the model can be broadcast, pairs compete for a fixed number of slots, and the counts of
-those that lose go to the smoothing of their context (Witten and Bell 1991).
+corpus is counted, and all counts enter the probabilities, smoothed as by Witten and Bell (1991). The most frequent
+pairs travel with the model. If there are more than it can hold, the rest stay in a table and are joined to the texts.
 """
 
 from __future__ import annotations
@@ -13,16 +13,20 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nearkin.llm.batches import LARGE_BATCH_BYTES, small_batches, unpack
-from nearkin.llm.dataflow import stored
+from nearkin.llm.dataflow import ship, stored
 
 # A corpus holds its ids in 16 bits, and a pair in 32.
 ID_TYPE = "<u2"
 
-# There are 2^22 slots, which bounds a model's pairs to 32 MB. The factor spreads pairs over them.
+# The pairs that a model holds itself, in 32 MB.
+HELD_PAIRS = 1 << 22
+
+# Most of those are found at once in one of 2^22 slots, and the others by bisection. The factor spreads pairs.
 SLOT_BITS = 22
 _SLOT_FACTOR = 1640531527
 
@@ -35,17 +39,30 @@ class PairModel(NamedTuple):
     pairs: np.ndarray
     gains: np.ndarray
     totals: np.ndarray
+    # Stored ``(pair, gain)`` rows of the pairs that are not held, if there are any.
+    rest: DataFrame | None = None
 
     def shares(self) -> Callable[[np.ndarray], np.ndarray]:
-        """A function from a stream of symbols to the logarithm of each one's share of its class, but for the first."""
-        table = np.zeros(1 << SLOT_BITS, [("pair", np.uint32), ("gain", np.float32)])
-        table["pair"][_slots(self.pairs)], table["gain"][_slots(self.pairs)] = self.pairs, self.gains
+        """A function from a stream of symbols to the logarithm of each one's share of its class, but for the first.
+
+        It lacks the gains of the ``rest``, which :func:`rest_gains` adds up.
+        """
+        held = np.empty(len(self.pairs), [("pair", np.uint32), ("gain", np.float32)])
+        held["pair"], held["gain"] = self.pairs, self.gains
+        slots, first = np.unique(_slots(self.pairs), return_index=True)
+        table = np.zeros(1 << SLOT_BITS, held.dtype)
+        table[slots], others = held[first], np.delete(held, first)
+        other_pairs, other_gains = (others[name][np.argsort(others["pair"])] for name in ("pair", "gain"))
 
         def of(stream: np.ndarray) -> np.ndarray:
             pairs, following = _pairs(stream), stream[1:].astype(np.intp)
             found = table.take(_slots(pairs))
+            gains, missed = found["gain"], np.flatnonzero(found["pair"] != pairs)
+            at, known = _find(other_pairs, pairs[missed])
+            gains[missed] = 0
+            gains[missed[known]] = other_gains[at[known]]
             cells = stream[:-1] * np.intp(self.totals.shape[1]) + self.class_of_symbol.take(following)
-            return found["gain"] * (found["pair"] == pairs) + self.weights.take(following) - self.totals.take(cells)
+            return gains + self.weights.take(following) - self.totals.take(cells)
 
         return of
 
@@ -60,27 +77,75 @@ def symbol_stream(texts: pa.Array, symbols: int) -> tuple[np.ndarray, np.ndarray
 
 
 def count_pairs(texts: DataFrame, symbols: int, classes: int) -> PairModel:
-    """The model of a column ``ids``. What reaches the session is bounded by the symbols and the slots."""
+    """The model of a column ``ids``. What reaches the session is bounded by the symbols, classes and held pairs.
+
+    The held pairs come most frequent first. They alone choose the classes; any choice gives a valid model.
+    """
     partial_counts = texts.select("ids").mapInArrow(partial(_count, symbols=symbols), "pair bigint, count bigint")
     counts = stored(partial_counts.groupBy("pair").agg(F.sum("count").alias("count")), dictionaries=False)
     contexts = counts.groupBy(F.shiftright("pair", 16)).agg(F.sum("count"), F.count("*")).toArrow()
-    slot = F.expr(f"((pair * {_SLOT_FACTOR}L) & {(1 << 32) - 1}L) >> {32 - SLOT_BITS}")
-    winners = counts.groupBy(slot).agg(F.max(F.struct("count", "pair")).alias("winner")).select("winner.*")
-    count, pairs = (column.to_numpy() for column in winners.toArrow().sort_by("pair").columns)
 
     # A symbol is read as often as it is predicted.
     seen, occurrences, followers = (column.to_numpy() for column in contexts.columns)
     occurrences, followers = (np.bincount(seen, column, symbols) for column in (occurrences, followers))
-    weights = (occurrences + 0.01) / (occurrences + 0.01).sum()
+    weights, smoothing = (occurrences + 0.01) / (occurrences + 0.01).sum(), 1 + followers
+    rare = _highest_rare_count(counts) if followers.sum() > HELD_PAIRS else 0
+    held = counts.where(F.col("count") > rare).toArrow().sort_by([("count", "descending"), ("pair", "ascending")])
+    pairs, count = (column.to_numpy() for column in held.columns)
+
+    class_of = _classes(*np.divmod(pairs, 1 << 16), count, weights, classes)
+    weigh = partial(_weigh, weights=weights, smoothing=smoothing, class_of=class_of, classes=classes)
+    (gains, cells), rest = weigh(pairs, count), None
+    if rare:
+        columns = "pair bigint, count bigint, gain float, cell bigint"
+        weighed = stored(counts.where(F.col("count") <= rare).mapInArrow(partial(_weigh_rows, weigh=weigh), columns))
+        more_cells, more = (column.to_numpy() for column in weighed.groupBy("cell").sum("count").toArrow().columns)
+        cells, count, rest = np.append(cells, more_cells), np.append(count, more), weighed.select("pair", "gain")
+    evidence = np.bincount(cells, count, symbols * classes).reshape(symbols, classes) / smoothing[:, None]
+    logs, totals = (np.log(own).astype(np.float32) for own in (weights, evidence + np.bincount(class_of, weights)))
+    return PairModel(int(occurrences.sum()), class_of, logs, pairs.astype(np.uint32), gains, totals, rest)
+
+
+def rest_gains(texts: DataFrame, model: PairModel) -> DataFrame:
+    """``(doc_id, gain)``: the sum of the gains of a text's pairs in the model's ``rest``, if it has any of them."""
+    find = partial(_pairs_not_held, symbols=len(model.weights), held=ship(texts.sparkSession, np.sort(model.pairs)))
+    wanted = texts.select("doc_id", "ids").mapInArrow(find, "doc_id bigint, pair bigint")
+    return wanted.join(model.rest.hint("merge"), "pair").groupBy("doc_id").agg(F.sum("gain").alias("gain"))
+
+
+def _highest_rare_count(counts: DataFrame) -> int:
+    """The lowest count above which the pairs are few enough to hold. ``n`` tokens give under ``sqrt(2n)`` counts."""
+    tally = counts.groupBy("count").agg(F.count("*").alias("pairs")).toArrow().sort_by([("count", "descending")])
+    count, pairs = (column.to_numpy() for column in tally.columns)
+    return int(count[np.cumsum(pairs) > HELD_PAIRS][0])
+
+
+def _weigh(
+    pairs: np.ndarray, count: np.ndarray, weights: np.ndarray, smoothing: np.ndarray, class_of: np.ndarray, classes: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The gain of each pair, and its cell in the totals."""
     before, after = np.divmod(pairs, 1 << 16)
-    smoothing = 1 + followers + occurrences - np.bincount(before, count, symbols)
-    evidence = count / smoothing[before]
-
-    class_of = _classes(before, after, count, weights, classes)
-    totals = np.bincount(before * classes + class_of[after], evidence, symbols * classes).reshape(symbols, classes)
-    logs = np.log(weights), np.log1p(evidence / weights[after]), np.log(totals + np.bincount(class_of, weights))
-    weights, gains, totals = (values.astype(np.float32) for values in logs)
-    return PairModel(int(occurrences.sum()), class_of, weights, pairs.astype(np.uint32), gains, totals)
+    return np.log1p(count / smoothing[before] / weights[after]).astype(np.float32), before * classes + class_of[after]
+
+
+def _weigh_rows(batches: Iterator[pa.RecordBatch], weigh: Callable) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        gains, cells = weigh(batch["pair"].to_numpy(), batch["count"].to_numpy())
+        yield pa.record_batch({"pair": batch["pair"], "count": batch["count"], "gain": gains, "cell": cells})
+
+
+def _pairs_not_held(batches: Iterator[pa.RecordBatch], symbols: int, held: Broadcast) -> Iterator[pa.RecordBatch]:
+    for batch in small_batches(batches, "ids"):
+        stream, positions = symbol_stream(batch["ids"], symbols)
+        pairs, owners = _pairs(stream), np.repeat(batch["doc_id"].to_numpy(), np.diff(positions))
+        missing = ~_find(held.value, pairs)[1]
+        yield pa.record_batch({"doc_id": owners[missing], "pair": pairs[missing].astype(np.int64)})
+
+
+def _find(ordered: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the wanted values belong among the ordered ones, and whether they are there."""
+    at = np.searchsorted(ordered, wanted)
+    return at, ordered.take(at, mode="clip") == wanted if len(ordered) else np.zeros(len(wanted), bool)
 
 
 def _classes(before: np.ndarray, after: np.ndarray, count: np.ndarray, weights: np.ndarray, wanted: int) -> np.ndarray:

@@ -7,7 +7,7 @@ from itertools import pairwise
 import numpy as np
 import pytest
 
-from nearkin.llm import language_model, word_model
+from nearkin.llm import language_model, subword_pairs, word_model
 from nearkin.llm.attention import Forward, Shape
 from nearkin.llm.language_model import score, subword_corpus, train, windows
 from nearkin.llm.subwords import load_tokenizer, tokenizer_path
@@ -128,6 +128,25 @@ def test_every_id_has_an_embedding_and_all_next_symbols_sum_to_one(model, tokeni
     assert np.exp(logs).sum() == pytest.approx(1, abs=1e-5)
 
 
+@pytest.mark.parametrize("held", [0, 40, 1 << 22])
+def test_every_pair_counts_however_few_have_a_slot_or_are_held(documents, tokenizer_file, monkeypatch, held):
+    monkeypatch.setattr(subword_pairs, "SLOT_BITS", 3)
+    monkeypatch.setattr(subword_pairs, "HELD_PAIRS", held)
+    tokenizer, texts = load_tokenizer(tokenizer_file), [f"{phrases(i)[:90]} {prose(i, i)}" for i in range(12)]
+    corpus, end = subword_corpus(documents(texts).coalesce(2), tokenizer_file), tokenizer.get_vocab_size()
+    model = train(corpus._replace(rows=corpus.rows.where("doc_id < 10")), **SIZES)
+    ids = [subword_ids(tokenizer, text) for text in texts]
+    counts = Counter(pair for own in ids[:10] for pair in pairwise([end, *own, end]))
+    assert len(model.counted.pairs) <= held and (model.counted.rest is None) == (len(counts) <= held)
+
+    followers, weights = Counter(first for first, _ in counts), np.exp(model.counted.weights, dtype=np.float64)
+    gains = [math.log1p(count / (1 + followers[a]) / weights[b]) for (a, b), count in counts.items()]
+    whole = model.counted._replace(pairs=np.array([a << 16 | b for a, b in counts]), gains=np.array(gains))
+    scores = by_id(score(corpus, model, overlap=0))
+    for key in (0, 9, 11):
+        assert scores[key].score == pytest.approx(plain_score(model._replace(counted=whole), ids[key], 0), rel=1e-4)
+
+
 def test_the_model_does_not_depend_on_how_the_corpus_is_partitioned(spark, documents, tokenizer_file, monkeypatch):
     monkeypatch.setattr(language_model, "SHARD_TOKENS", 8000)
     monkeypatch.setattr(language_model, "LOTS", 2)
