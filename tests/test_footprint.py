@@ -10,6 +10,7 @@ import pytest
 from nearkin import LshSetting, metering
 from nearkin.operators import buckets, collisions, crowds, matching, threads
 from nearkin.operators.lsh import MinHasher, band_keys, signatures
+from nearkin.operators.probe import sketch_sets
 from nearkin.operators.skew import restrict
 from nearkin.scratch import materialize
 from nearkin.sources import keyed_table
@@ -144,3 +145,14 @@ def test_crowded_keys_are_found_without_counting_the_lone_ones(spark):
     with metering.measure() as usage:
         crowded = crowds.crowded_keys(keys)
     assert [row.key for row in crowded.collect()] == [0] and usage.shuffle_rows < 50_000 / 2
+
+
+def test_a_flood_does_not_make_best_matches_shuffle_the_lone_keys(spark, monkeypatch):
+    monkeypatch.setattr(collisions, "RANGE_ENTRIES", 100_000)
+    hasher = MinHasher.of(LshSetting(900, 6))
+    index = materialize(sketch_sets(lone_posts(spark, 4000).union(form_letters(spark, -300, 300)), hasher))
+    arrivals = lone_posts(spark, 4100).where("id >= 3999").union(form_letters(spark, 0, 2))
+    with metering.measure() as usage:
+        matches = materialize(matching.best_matches(arrivals, index, hasher))
+    assert_rows(matches.dropna(), [(3999, 3999, 1.0), (0, -300, 12 / 14), (1, -300, 12 / 14)])
+    assert matches.count() == 103 and usage.shuffle_rows < 4000 * hasher.setting.bands
