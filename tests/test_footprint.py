@@ -2,13 +2,14 @@
 
 import gc
 import random
+from itertools import combinations
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from nearkin import LshSetting, metering
-from nearkin.operators import buckets, collisions, crowds, matching, threads
+from nearkin.operators import buckets, collisions, crowds, evaluation, matching, threads
 from nearkin.operators.lsh import MinHasher, band_keys, signatures
 from nearkin.operators.probe import sketch_sets
 from nearkin.operators.skew import restrict
@@ -156,3 +157,15 @@ def test_a_flood_does_not_make_best_matches_shuffle_the_lone_keys(spark, monkeyp
         matches = materialize(matching.best_matches(arrivals, index, hasher))
     assert_rows(matches.dropna(), [(3999, 3999, 1.0), (0, -300, 12 / 14), (1, -300, 12 / 14)])
     assert matches.count() == 103 and usage.shuffle_rows < 4000 * hasher.setting.bands
+
+
+def test_the_candidates_of_a_few_narrow_bands_are_counted_without_pairing_them(posts, monkeypatch):
+    rng, setting = random.Random(3), LshSetting(10, 2)
+    texts = {key: rng.sample("abcdefghij", rng.randint(1, 5)) for key in range(150)}
+    signed = dict(signatures(posts(texts), MinHasher.of(setting)).collect())
+    bands = {key: {(at, *values[at : at + 2]) for at in range(0, 10, 2)} for key, values in signed.items()}
+    pairs = [({*texts[a]}, {*texts[b]}) for a, b in combinations(texts, 2) if bands[a] & bands[b]]
+    monkeypatch.setattr(evaluation, "sharing_pairs", lambda *_: pytest.fail("the candidates were listed"))
+    [row] = evaluation.precision_by_setting(posts(texts), [setting]).collect()
+    assert row.candidates == len(pairs)
+    assert row.passing == sum(len(a & b) / len(a | b) >= setting.threshold for a, b in pairs)
