@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from nearkin import LshSetting, metering
-from nearkin.operators import buckets, collisions, crowds, evaluation, matching, threads
+from nearkin.operators import buckets, collisions, crowds, evaluation, exact, matching, threads
 from nearkin.operators.lsh import MinHasher, band_keys, signatures
 from nearkin.operators.probe import sketch_sets
 from nearkin.operators.skew import restrict
@@ -169,3 +169,14 @@ def test_the_candidates_of_a_few_narrow_bands_are_counted_without_pairing_them(p
     [row] = evaluation.precision_by_setting(posts(texts), [setting]).collect()
     assert row.candidates == len(pairs)
     assert row.passing == sum(len(a & b) / len(a | b) >= setting.threshold for a, b in pairs)
+
+
+def test_unrelated_sets_with_a_word_in_common_are_not_forked(posts, monkeypatch):
+    monkeypatch.setattr(crowds, "FLOOD_SETS", 16)
+    rng = random.Random(2)
+    texts = {key: [f"w{word}" for word in rng.sample(range(150), 20)] for key in range(400)}
+    texts[400] = texts[7][1:]
+    monkeypatch.setattr(crowds.Crowds, "of", lambda _: pytest.fail("unrelated posts were taken for a flood"))
+    graph = exact.best_links(posts(texts), 0.6, 1)
+    assert crowds.crowded_keys(exact._prefix_keys(graph.left.sets, 0.6)) is not None
+    assert_rows(graph.links.select("rep_a", "rep_b", "sim"), [(7, 400, 0.95)])
