@@ -6,11 +6,12 @@ import pyarrow as pa
 import pytest
 
 from nearkin import metering
-from nearkin.operators import nearest, tails
+from nearkin.operators import exact, nearest, tails
 from nearkin.operators.graph import neighbour_rows
+from nearkin.operators.vocabulary import group_across
 from nearkin.scratch import materialize
 from tests.brute_force import assert_rows
-from tests.test_floods import true_neighbours
+from tests.test_floods import edits, true_neighbours
 
 ROWS = pa.schema({"tile": pa.int64(), "rep": pa.string(), "set_size": pa.int32(), "tail": pa.list_(pa.int64())})
 
@@ -54,3 +55,10 @@ def test_frequent_words_do_not_multiply_the_rows_that_a_search_shuffles(posts):
         found = materialize(neighbour_rows(nearest.nearest_neighbours(posts(queries), posts(corpus), 2)))
     assert_rows(found.select("id", "match_id", "sim"), true_neighbours(queries, corpus, 2))
     assert usage.shuffle_rows < 6 * sum(map(len, texts.values()))
+
+
+def test_only_the_queries_that_meet_a_flood_are_joined_with_a_threshold(posts):
+    others = {key: [f"a{key}", f"b{key}"] for key in range(1000, 1050)}
+    left, right = group_across(posts(edits(5, seed=1) | others), posts(edits(400) | others))
+    linked = {row.rep_a for row in exact.flood_links(left, right, 0.6, 2).links.select("rep_a").collect()}
+    assert linked and linked <= set(range(5))
