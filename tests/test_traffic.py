@@ -37,3 +37,8 @@ def test_the_exact_fallback_shuffles_a_few_rows_per_token(posts):
         found = materialize(matching.with_exact_fallback(unmatched, posts(queries), posts(corpus)))
     assert_rows(found, [(*match, "scan") for match in true_neighbours(queries, corpus, 1)])
     assert usage.shuffle_rows < 5 * 10 * 1500
+
+
+def test_a_banded_search_stores_only_the_hashes_of_shared_buckets(posts, stored_columns):
+    assert_rows(lsh.similar_pairs(posts(one_near_copy()), lsh.MinHasher.of(LshSetting(100, 5))), [(0, 1, 0.9)])
+    assert "bucket" in stored_columns and "band_hashes" not in stored_columns
