@@ -42,3 +42,9 @@ def test_the_exact_fallback_shuffles_a_few_rows_per_token(posts):
 def test_a_banded_search_stores_only_the_hashes_of_shared_buckets(posts, stored_columns):
     assert_rows(lsh.similar_pairs(posts(one_near_copy()), lsh.MinHasher.of(LshSetting(100, 5))), [(0, 1, 0.9)])
     assert "bucket" in stored_columns and "band_hashes" not in stored_columns
+
+
+def test_a_sweep_stores_only_the_hashes_of_shared_buckets(posts, stored_columns):
+    report = evaluation.precision_by_setting(posts(one_near_copy()), [LshSetting(100, 5), LshSetting(80, 4)])
+    assert_rows(report.select("k", "candidates", "passing"), [(100, 1, 1), (80, 1, 1)])
+    assert "bucket" in stored_columns and "band_hashes" not in stored_columns
