@@ -48,3 +48,13 @@ def test_a_sweep_stores_only_the_hashes_of_shared_buckets(posts, stored_columns)
     report = evaluation.precision_by_setting(posts(one_near_copy()), [LshSetting(100, 5), LshSetting(80, 4)])
     assert_rows(report.select("k", "candidates", "passing"), [(100, 1, 1), (80, 1, 1)])
     assert "bucket" in stored_columns and "band_hashes" not in stored_columns
+
+
+def test_a_vote_of_many_neighbours_shuffles_a_few_rows_per_token(posts):
+    tests, training = (common_words([f"p{n}" for n in keys]) for keys in (range(300), range(300, 1500)))
+    labelled = posts(training, "string").selectExpr("*", "id AS label")
+    with metering.measure() as usage:
+        votes = materialize(classify.neighbour_votes(labelled, posts(tests, "string"), [1, 15]))
+    nearest = true_neighbours(tests, training, 1)
+    assert_rows(votes, [(key, size, match) for key, match, _ in nearest for size in (1, 15)])
+    assert usage.shuffle_rows < 6 * 10 * 1500
