@@ -97,7 +97,9 @@ def _lines() -> Column:
 
 def _split(line: str) -> Column:
     """The words of a line, with empty ones where spaces adjoin. A split at plain spaces is faster than by a pattern."""
-    has_others = reduce(operator.or_, (F.col(line).contains(space) for space in _OTHER_SPACE))
+    # Spark searches bytes much faster than a string.
+    data = F.col(line).cast("binary")
+    has_others = reduce(operator.or_, (F.contains(data, F.lit(space.encode())) for space in _OTHER_SPACE))
     spaced = F.when(has_others, F.regexp_replace(line, f"[{_OTHER_SPACE}]", " ")).otherwise(F.col(line))
     return F.split(F.lower(spaced), " ")
 

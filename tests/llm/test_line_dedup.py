@@ -96,3 +96,10 @@ def test_odd_rows_and_empty_tables(spark, documents, tables):
     assert kept.columns == docs.columns
     assert {key: row.text for key, row in by_id(kept).items()} == texts | {0: None, 4: "\nnew"}
     assert remove_repeated_lines(docs.limit(0)).isEmpty()
+
+
+def test_every_kind_of_space_is_found_without_a_string_search(documents):
+    lines = documents([f"É{space}b" for space in " \t\x0b\f\r"]).repartition(1)
+    words = lines.select(line_dedup._split("text"))
+    assert [row[0] for row in words.collect()] == [["é", "b"]] * 5
+    assert "Contains(" not in words._jdf.queryExecution().optimizedPlan().toString()
