@@ -59,6 +59,6 @@ def test_frequent_words_do_not_multiply_the_rows_that_a_search_shuffles(posts):
 
 def test_only_the_queries_that_meet_a_flood_are_joined_with_a_threshold(posts):
     others = {key: [f"a{key}", f"b{key}"] for key in range(1000, 1050)}
-    left, right = group_across(posts(edits(5, seed=1) | others), posts(edits(400) | others))
+    left, right = group_across(posts(edits(400, seed=1) | others), posts(edits(400) | others))
     linked = {row.rep_a for row in exact.flood_links(left, right, 0.6, 2).links.select("rep_a").collect()}
-    assert linked and linked <= set(range(5))
+    assert linked and linked <= set(range(400))
