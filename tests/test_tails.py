@@ -62,3 +62,22 @@ def test_only_the_queries_that_meet_a_flood_are_joined_with_a_threshold(posts):
     left, right = group_across(posts(edits(400, seed=1) | others), posts(edits(400) | others))
     linked = {row.rep_a for row in exact.flood_links(left, right, 0.6, 2).links.select("rep_a").collect()}
     assert linked and linked <= set(range(400))
+
+
+def test_holders_that_cannot_reach_a_known_similarity_stay_in_their_task():
+    def rows(*sets):
+        return pa.Table.from_pylist([dict(zip(ROWS.names, (0, *row), strict=True)) for row in sets], ROWS)
+
+    asking = rows(("told", 3, [1]), ("untold", 3, [1])).append_column("sure_union", pa.array([4, None], pa.int32()))
+    held = rows(("a", 2, []), ("b", 3, []), ("c", 7, [1]), ("d", 8, [1]))
+    found = tails.best_holders(asking, held, 4, 9).flatten()
+    assert found["held.rep"].to_pylist() == [["a", "c"], ["a", "c", "d", "b"]]
+
+
+def test_copies_and_ties_are_ranked_as_posts_beside_a_flood(posts):
+    rng = random.Random(7)
+    texts = {key: rng.sample("abcdefghijkl", rng.randint(1, 4)) for key in range(1000, 1700)}
+    queries = {key: texts.pop(key) for key in range(1000, 1100)} | edits(20, seed=1)
+    corpus = texts | edits(400)
+    found = neighbour_rows(nearest.nearest_neighbours(posts(queries), posts(corpus), 9))
+    assert_rows(found.select("id", "match_id", "sim"), true_neighbours(queries, corpus, 9))
